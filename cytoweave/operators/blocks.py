@@ -86,12 +86,12 @@ def pack_cells(
     if key != ["cell_id"]:
         cells = cells.withColumn("cell_id", F.col("_position"))
     spans = cells.groupBy("unit").agg(F.min("_position").alias("_first"), F.count("*").alias("unit_cells"))
-    units = Lookup(spans, ["unit"], total=F.sum("unit_cells"), least=F.min("unit_cells"), most=F.max("unit_cells"))
+    units = Lookup(spans, ["unit"])
+    least, most, total = units.extent("unit_cells")
 
-    total = units.facts.total or 1
-    n_tasks = max(min(task_count(spark), units.facts.n_rows + total // block_cells), math.ceil(total / TASK_CELLS))
+    n_tasks = max(task_count(spark), math.ceil(total / TASK_CELLS))
     block = F.floor((F.col("_position") - F.col("_first")) / block_cells)
-    task = F.floor((F.col("_first") + block * block_cells) / total * n_tasks).cast("int")
+    task = F.floor((F.col("_first") + block * block_cells) / max(total, 1) * n_tasks).cast("int")
     cells = units.attach(cells).withColumns({"block": block, "task": task}).drop("_position", "_first")
 
     place = ["unit", "block", "task"]
@@ -115,7 +115,6 @@ def pack_cells(
         return materialize(metadata.join(totals, "cell_id", "left" if keep_empty else "inner").fillna(0, ["n_count"]))
 
     packed, measured = concurrently(spark, pack, measure)
-    least, most = units.facts.least or 0, units.facts.most or 0
     return CellBlocks(measured, counts.drop("block", "task"), packed, block_cells, n_tasks, least, most)
 
 

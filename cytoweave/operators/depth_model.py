@@ -7,6 +7,7 @@ A model gives each unit and feature ``mu = rate * depth`` and ``variance = mu +
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +23,7 @@ MIN_CELLS = 5
 CELLS_PER_SQUARED_CLIP = 30
 SMOOTHING_KNOTS = 256
 BANDWIDTH_FACTOR = 3
+OUTLIER_MISFITS = 5
 
 
 def fixed_dispersion_model(blocks: CellBlocks, theta: float = 100.0, min_cells: int = MIN_CELLS) -> DataFrame:
@@ -104,20 +106,27 @@ def _regularise(features: Columns) -> Output:
     gmean, seen = features.gmean, features.rate > 0
     rate, dispersion = gmean / features.mean_depth, np.zeros(len(gmean))
     if seen.any():
-        flattened = np.column_stack([np.log(features.rate[seen] / gmean[seen]), np.log1p(gmean * features.dispersion)[seen]])
-        log_ratio, log_inflation = _kernel_smooth(np.log10(gmean[seen]), flattened, np.log10(gmean))
-        rate, dispersion = np.exp(log_ratio) * gmean, np.expm1(log_inflation) / gmean
+        smooth = partial(_robust_trend, np.log10(gmean[seen]), at=np.log10(gmean))
+        rate = np.exp(smooth(np.log(features.rate[seen] / gmean[seen]))) * gmean
+        dispersion = np.expm1(smooth(np.log1p(gmean * features.dispersion)[seen])) / gmean
     yield {**vars(features), "rate": rate, "dispersion": dispersion}
 
 
-def _kernel_smooth(x: np.ndarray, columns: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
-    """Gaussian kernel regression of each column on `x`, with a multiple of the rule-of-thumb bandwidth."""
+def _robust_trend(x: np.ndarray, y: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Gaussian kernel regression, repeated without the points that lie far from it, as marker genes do."""
     bandwidth = max(BANDWIDTH_FACTOR * 0.9 * x.std() * len(x) ** -0.2, 1e-3)
     knots = np.linspace(at.min(), at.max(), SMOOTHING_KNOTS)
     exponent = -0.5 * ((knots[:, None] - x) / bandwidth) ** 2
-    weights = np.exp(exponent - exponent.max(axis=1, keepdims=True))
-    fitted = weights @ columns / weights.sum(axis=1, keepdims=True)
-    return [np.interp(at, knots, column) for column in fitted.T]
+    kernel = np.exp(exponent - exponent.max(axis=1, keepdims=True))
+
+    def smooth(values: np.ndarray, trust: np.ndarray, where: np.ndarray) -> np.ndarray:
+        return np.interp(where, knots, kernel @ (trust * values) / (kernel @ trust))
+
+    trust = np.ones(len(x))
+    for _ in range(2):
+        misfit = np.abs(y - smooth(y, trust, x))
+        trust = np.where(misfit <= OUTLIER_MISFITS * smooth(misfit, trust, x), 1.0, 1e-9)
+    return smooth(y, trust, at)
 
 
 def raw_residuals(counts: np.ndarray, depths: np.ndarray, model: Columns) -> np.ndarray:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytoweave.arrow import ragged
-from cytoweave.runtime import task_count
+from cytoweave.runtime import Lookup, task_count
 
 MIN_OVERLAP = 1 / 15
 CHOOSERS_PER_ROW = 512
@@ -25,14 +25,16 @@ def shared_neighbor_edges(lists: DataFrame, min_weight: float = MIN_OVERLAP) ->
     several rows, and the rows travel packed to the task of ``src``, which counts overlaps without another shuffle.
     """
     choices = lists.select("unit", "cell_id", F.size("neighbors").alias("k"), F.explode("neighbors").alias("via"))
-    popular = choices.groupBy("unit", "via").count().filter(F.col("count") > CHOOSERS_PER_ROW)
-    n_parts = F.coalesce(F.ceil(F.col("count") / CHOOSERS_PER_ROW), F.lit(1))
-    choices = choices.join(popular, ["unit", "via"], "left")
-
-    choosers = choices.groupBy("unit", "via", F.pmod(F.xxhash64("cell_id"), n_parts).alias("part"))
-    choosers = choosers.agg(F.collect_list("cell_id").alias("others"))
-    askers = choices.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-    met = askers.join(choosers, ["unit", "via", "part"]).select("unit", F.col("cell_id").alias("src"), "k", "others")
+    n_parts = F.ceil(F.count("*") / CHOOSERS_PER_ROW).alias("n_parts")
+    popular = Lookup(choices.groupBy("unit", "via").agg(n_parts).filter(F.col("n_parts") > 1), ["unit", "via"])
+    parts = popular.attach(choices, "left").withColumn("part", F.pmod(F.xxhash64("cell_id"), F.col("n_parts")))
+    choosers = parts.groupBy("unit", "via", "k", "part").agg(F.collect_list("cell_id").alias("others"))
+
+    met = choosers.filter(F.col("part").isNull()).select("unit", F.explode("others").alias("src"), "k", "others")
+    if not popular.is_empty:
+        askers = popular.attach(choices).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+        across = askers.join(choosers, ["unit", "via", "k", "part"]).withColumnRenamed("cell_id", "src")
+        met = met.unionByName(across.select(*met.columns))
 
     met = met.repartition(task_count(lists.sparkSession), "unit", "src")
     pairs = met.select("unit", "src", "k", F.explode("others").alias("dst")).filter(F.col("src") < F.col("dst"))

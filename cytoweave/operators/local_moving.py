@@ -1,0 +1,131 @@
+"""What one task does for `cytoweave.operators.clustering`: greedy moves of the vertices of a bounded block."""
+
+from __future__ import annotations
+
+from collections import deque
+from dataclasses import dataclass
+
+import numpy as np
+
+from cytoweave.arrow import Columns, Output
+
+MIN_SHARE_IN_BLOCK = 0.3
+# A small graph is cheap to cluster and depends more on the visiting order, so it gets several attempts.
+ATTEMPTED_VERTICES = 3000
+MAX_ATTEMPTS = 5
+
+
+@dataclass(frozen=True)
+class _Graph:
+    """Edges between vertices numbered from 0. `degrees` are those in the whole graph, not just in the block."""
+
+    src: np.ndarray
+    dst: np.ndarray
+    weights: np.ndarray
+    degrees: np.ndarray
+    penalty: float
+
+    @classmethod
+    def steady(cls, src, dst, weights, degrees, penalty: float) -> _Graph:
+        """Fix the edge order and drop the last bits of shuffled sums, so that every run decides alike."""
+        order = np.lexsort((dst, src))
+        weights, degrees = (values.astype(np.float32).astype(float) for values in (weights[order], degrees))
+        return cls(src[order], dst[order], weights, degrees, float(np.float32(penalty)))
+
+    def contracted(self, labels: np.ndarray) -> _Graph:
+        count = labels.max() + 1
+        pairs, pair_of = np.unique(labels[self.src] * count + labels[self.dst], return_inverse=True)
+        weights, degrees = np.bincount(pair_of, self.weights), np.bincount(labels, self.degrees)
+        return _Graph(pairs // count, pairs % count, weights, degrees, self.penalty)
+
+    def score(self, labels: np.ndarray) -> float:
+        inside = self.weights[labels[self.src] == labels[self.dst]].sum()
+        return 2 * inside - self.penalty * (np.bincount(labels, self.degrees) ** 2).sum()
+
+
+def gather_block(vertices: Columns, edges: Columns) -> Output:
+    """Group the single vertices of one block into communities."""
+    order = np.argsort(vertices.vertex)
+    ids, degrees = vertices.vertex[order], vertices.degree[order]
+    src, dst = np.searchsorted(ids, edges.src), np.searchsorted(ids, edges.dst)
+    # A vertex whose ties lead mostly out of the block waits for a later level, where it meets its real neighbours.
+    at_home = _degrees(src, dst, edges.weight, len(ids)) >= MIN_SHARE_IN_BLOCK * degrees
+    usable = (at_home[src] & at_home[dst]) | (at_home.mean() < 0.5)
+    graph = _Graph.steady(src[usable], dst[usable], edges.weight[usable], degrees, vertices.penalty[0])
+    yield _named_after_least(ids, _move(graph, np.arange(len(ids)), len(ids), seed=0))
+
+
+def refine_block(members: Columns, links: Columns) -> Output:
+    """Move one block's vertices between existing communities, whose outside parts act as fixed vertices."""
+    order = np.argsort(members.vertex)
+    ids, degrees = members.vertex[order], members.degree[order]
+    names, first = np.unique(np.append(members.community, links.community), return_index=True)
+    labels = np.searchsorted(names, members.community[order])
+    outside = np.append(members.total, links.total)[first] - np.bincount(labels, degrees, len(names))
+    dst = np.where(links.leaves, len(ids) + np.searchsorted(names, links.community), np.searchsorted(ids, links.dst))
+    degrees = np.append(degrees, outside.round(6))
+    graph = _Graph.steady(np.searchsorted(ids, links.src), dst, links.weight, degrees, members.penalty[0])
+    moved = _move(graph, np.append(labels, np.arange(len(names))), len(ids), seed=0)
+    yield {"vertex": ids, "community": names[moved[: len(ids)]]}
+
+
+def cluster_block(edges: Columns) -> Output:
+    """Finish a graph that fits one block."""
+    ids, ends = np.unique(np.append(edges.src, edges.dst), return_inverse=True)
+    src, dst = ends.reshape(2, -1)
+    degrees = _degrees(src, dst, edges.weight, len(ids))
+    graph = _Graph.steady(src, dst, edges.weight, degrees, edges.resolution[0] / degrees.sum())
+    seeds = range(np.clip(ATTEMPTED_VERTICES // len(ids), 1, MAX_ATTEMPTS))
+    yield _named_after_least(ids, max((_multilevel(graph, seed) for seed in seeds), key=graph.score))
+
+
+def _multilevel(graph: _Graph, seed: int) -> np.ndarray:
+    """Move vertices, then whole communities, and repeat until no two communities are worth merging."""
+    size = len(graph.degrees)
+    labels = np.arange(size)
+    while True:
+        names, labels = np.unique(_move(graph, labels, size, seed), return_inverse=True)
+        if len(names) == size:
+            return labels
+        merged = _multilevel(graph.contracted(labels), seed)
+        if merged.max() + 1 == len(names):
+            return labels
+        labels = merged[labels]
+
+
+def _move(graph: _Graph, labels: np.ndarray, n_moving: int, seed: int) -> np.ndarray:
+    """Move each of the first vertices to the community that gains most, revisiting the neighbours of any that moved."""
+    heads, tails = np.append(graph.src, graph.dst), np.append(graph.dst, graph.src)
+    by_head = np.argsort(heads, kind="stable")
+    cuts = np.searchsorted(heads[by_head], np.arange(1, len(labels)))
+    neighbors = np.split(tails[by_head], cuts)
+    strengths = np.split(np.where(heads == tails, 0, np.tile(graph.weights, 2))[by_head], cuts)
+
+    labels, totals = labels.copy(), np.bincount(labels, graph.degrees, len(labels))
+    queue, queued = deque(np.random.default_rng(seed).permutation(n_moving).tolist()), np.ones(len(labels), bool)
+    while queue:
+        vertex = queue.popleft()
+        queued[vertex] = False
+        own, degree, around = labels[vertex], graph.degrees[vertex], labels[neighbors[vertex]]
+        if len(around) == 0:
+            continue
+        totals[own] -= degree
+        links, cost = np.bincount(around, strengths[vertex], own + 1), graph.penalty * degree
+        gains = links[around] - cost * totals[around]
+        best = gains.argmax()
+        if gains[best] > links[own] - cost * totals[own] + 1e-9 * degree:
+            own = labels[vertex] = around[best]
+            waiting = neighbors[vertex][(around != own) & ~queued[neighbors[vertex]]]
+            queued[waiting] = True
+            queue.extend(waiting.tolist())
+        totals[own] += degree
+    return labels
+
+
+def _degrees(src: np.ndarray, dst: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
+    return np.bincount(src, weights, size) + np.bincount(dst, weights, size)
+
+
+def _named_after_least(ids: np.ndarray, labels: np.ndarray) -> dict:
+    _, first, community = np.unique(labels, return_index=True, return_inverse=True)
+    return {"vertex": ids, "community": ids[first][community]}

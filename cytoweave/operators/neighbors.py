@@ -69,7 +69,7 @@ class PointIndex:
         self.located = _at_root(points)
         self.sizes = _bucket_sizes(self.located)
         self._levels: list[DataFrame] = []
-        largest = self.sizes.facts.largest or 0
+        largest = self.sizes.extent("n_points").most
         if largest > tiling.tile_points:
             for _ in range(math.ceil(math.log(largest / tiling.bucket_points, tiling.fanout))):
                 self._levels.append(checkpoint(self._learn_centres(is_root=not self._levels)))
@@ -180,12 +180,11 @@ def neighbor_rows(lists: DataFrame) -> DataFrame:
 
 
 def _at_root(points: DataFrame) -> DataFrame:
-    # Stored, so that constant keys are not folded away and joins on them stay equi-joins.
-    return materialize(points.select("unit", F.lit(0).cast("bigint").alias("bucket"), "cell_id", "vec"))
+    return points.select("unit", F.lit(0).cast("bigint").alias("bucket"), "cell_id", "vec")
 
 
 def _bucket_sizes(points: DataFrame) -> Lookup:
-    return Lookup(points.groupBy(*BUCKET).agg(F.count("*").alias("n_points")), BUCKET, largest=F.max("n_points"))
+    return Lookup(points.groupBy(*BUCKET).agg(F.count("*").alias("n_points")), BUCKET)
 
 
 def _own_tile(n_tiles: Column) -> Column:

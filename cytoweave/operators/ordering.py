@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cytoweave.runtime import Lookup, checkpoint
+from cytoweave.runtime import Lookup, materialize
 
 # monotonically_increasing_id keeps the partition number above this bit and the row number below it.
 _ROW_BITS = 33
@@ -20,7 +20,7 @@ def with_position(frame: DataFrame, order_by: Sequence[Column | str], name: str,
     Rows are sorted into ranges and numbered within each; only the size of each range is collected.
     """
     ranged = frame.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    ranged = checkpoint(ranged.withColumn(name, F.monotonically_increasing_id()))
+    ranged = materialize(ranged.withColumn(name, F.monotonically_increasing_id()))
     range_no = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(ranged.groupBy(range_no).count().collect())
     offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)

@@ -13,6 +13,7 @@ from cytoweave.operators.markers import (
     find_all_markers,
     find_markers,
     group_fold_changes,
+    level_by_stored_total,
     top_markers,
 )
 from cytoweave.operators.names import resolve_symbols
@@ -96,4 +97,5 @@ def _good_gated_cells(spark: SparkSession, data_dir: str) -> Dataset:
 
 
 def _top_markers(cells: Dataset) -> DataFrame:
-    return top_markers(find_all_markers(cells, "gate", MarkerLimits(min_log2fc=1, only_positive=True)), "gate", "gene_idx")
+    limits = MarkerLimits(min_log2fc=1, only_positive=True)
+    return top_markers(find_all_markers(cells, "gate", limits, level=level_by_stored_total()), "gate", "gene_idx")

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import atexit
+import json
 import shutil
 import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
-from typing import Any
+from functools import cache, cached_property
+from typing import Any, Literal, NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, AtomicType
 
 MAX_MODEL_ROWS = 1_000_000
-MAX_BROADCAST_ROWS = 500_000
+MAX_CONSTANT_ROWS = 16
+MAX_BROADCAST_ROWS = 100_000
 SALTS = 32
 
 _folder_lock = threading.Lock()
@@ -97,26 +100,62 @@ def once(step: Callable[[], Any]) -> Callable[[], Any]:
     return result
 
 
+class Extent(NamedTuple):
+    least: int
+    most: int
+    total: int
+
+
 class Lookup:
     """A narrow table with one row per key, to be joined onto rows among which one key may be very common.
 
-    The table is computed once and counted. It is broadcast if it is small enough, and joined on a salted key if not.
-    Without keys it must have a single row. Named aggregates over it are computed along the way, into `facts`.
+    The table is computed up front and its size decides how it travels: a few rows become a constant of the plan, up
+    to `MAX_BROADCAST_ROWS` are broadcast, and more are stored and joined on a salted key. None of these ways sends all
+    rows of a key to one task. A table without keys must have a single row.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], **facts: Column) -> None:
+    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
         self.keys = list(keys)
-        self.table = checkpoint(table)
-        named = [fact.alias(name) for name, fact in facts.items()]
-        self.facts = self.table.agg(F.count("*").alias("n_rows"), *named).first()
-
-    def attach(self, frame: DataFrame, how: str = "inner") -> DataFrame:
+        rows = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+        self._rows = rows if len(rows) <= MAX_BROADCAST_ROWS else None
+        self._source = materialize(table) if self._rows is None else table
+
+    @cached_property
+    def table(self) -> DataFrame:
+        source = self._source
+        return source if self._rows is None else source.sparkSession.createDataFrame(self._rows, source.schema)
+
+    @property
+    def is_empty(self) -> bool:
+        return self._rows is not None and len(self._rows) == 0
+
+    def extent(self, column: str) -> Extent:
+        """The least, the greatest and the sum of a column of counts; all 0 without rows."""
+        if self._rows is None:
+            return Extent(*self._source.agg(F.min(column), F.max(column), F.sum(column)).first())
+        values = self._rows[column].to_pylist() or [0]
+        return Extent(min(values), max(values), sum(values))
+
+    def attach(self, frame: DataFrame, how: Literal["inner", "left"] = "inner") -> DataFrame:
         """Add the table's columns to the rows of `frame` that have its key."""
-        if not self.keys:
-            only_row = self.table.select(F.struct("*")).scalar()
-            return frame.withColumn("_row", only_row).select(*frame.columns, "_row.*")
-        if self.facts.n_rows <= MAX_BROADCAST_ROWS:
+        if self._rows is None:
+            copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+            salted = frame.withColumn("_salt", F.pmod(F.hash(*_atomic_columns(frame)), F.lit(SALTS)))
+            return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
+        if len(self._rows) > MAX_CONSTANT_ROWS:
             return frame.join(F.broadcast(self.table), self.keys, how)
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        salted = frame.withColumn("_salt", F.pmod(F.hash("*"), F.lit(SALTS)))
-        return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
+        matched = frame.withColumn("_match", self._constant_match)
+        matched = matched if how == "left" else matched.filter("_match IS NOT NULL")
+        added = (f"_match.{name}" for name in self._rows.column_names if name not in self.keys)
+        return matched.selectExpr(*(f"`{name}`" for name in dict.fromkeys(self.keys + frame.columns)), *added)
+
+    @cached_property
+    def _constant_match(self) -> Column:
+        rows = F.from_json(F.lit(json.dumps(self._rows.to_pylist(), default=str)), ArrayType(self._source.schema))
+        if not self.keys:
+            return rows[0]
+        return F.map_from_arrays(F.arrays_zip(*(rows[key].alias(key) for key in self.keys)), rows)[F.struct(*self.keys)]
+
+
+def _atomic_columns(frame: DataFrame) -> list[str]:
+    return [field.name for field in frame.schema if isinstance(field.dataType, AtomicType)]

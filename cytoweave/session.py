@@ -24,6 +24,9 @@ def local_session(cores: int = 8, memory: str = "12g", **settings: str) -> Spark
     """A single-machine session that spreads even small files over all its cores."""
     local = {
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m",
+        # Planning and tasks share one JVM, so without isolation they also share their generated code.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "128k",
     }

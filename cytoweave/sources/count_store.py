@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytoweave.operators.normalize import with_log_values
-from cytoweave.runtime import Lookup
+from cytoweave.runtime import materialize
 from cytoweave.sources.store import UpsertFolder, newest_by_key
 
 
@@ -36,7 +36,7 @@ class CountStore:
 
 def split_runs(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Separate each cell's first run, its rows with the earliest or no ``sequenced_at``, from its top-ups."""
-    starts = Lookup(rows.groupBy("cell_id").agg(F.min("sequenced_at").alias("_start")), ["cell_id"])
-    timed = starts.attach(rows)
+    starts = materialize(rows.groupBy("cell_id").agg(F.min("sequenced_at").alias("_start")))
+    timed = rows.join(starts, "cell_id")
     is_topup = F.coalesce(F.col("sequenced_at") > F.col("_start"), F.lit(False))
     return timed.filter(~is_topup).drop("_start"), timed.filter(is_topup).drop("_start")
