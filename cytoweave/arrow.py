@@ -93,7 +93,9 @@ def _spread(frame: DataFrame, keys: Sequence[str], placement: tuple[int, Column]
         last = F.col(keys[-1])
         placement = tasks, F.pmod(F.hash(*keys[:-1], F.floor(last / tasks)) % tasks + last % tasks, F.lit(tasks))
     tasks, task = placement
-    return frame.withColumn("_task", task.cast("int")).repartitionById(tasks, "_task").groupBy("_task", *keys)
+    placed = frame.withColumn("_task", task.cast("int")).repartitionById(tasks, "_task")
+    # Spark sorts fastest on the first grouping column, so the finest key leads.
+    return placed.groupBy(*reversed(keys), "_task")
 
 
 def _with_keys(frame: DataFrame, keys: Sequence[str], schema: str) -> tuple[StructType, pa.Schema]:
@@ -103,7 +105,7 @@ def _with_keys(frame: DataFrame, keys: Sequence[str], schema: str) -> tuple[Stru
 
 
 def _keyed(outputs: Output, keys: Sequence[str], key: tuple, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    key_values = {name: value.as_py() for name, value in zip(keys, key[1:])}
+    key_values = {name: value.as_py() for name, value in zip(reversed(keys), key)}
     return (_to_batch({**key_values, **output}, schema) for output in outputs)
 
 

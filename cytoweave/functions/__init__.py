@@ -1 +1 @@
-"""Column expressions: geometry, vectors and statistics, all evaluated inside the JVM."""
+"""Column expressions: expression values, geometry, vectors and statistics."""

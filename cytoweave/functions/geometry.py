@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,15 +40,15 @@ def grid_bin(value: Column, low: Column, high: Column, cuts: int) -> Column:
 def hilbert_index(bin_x: Column, bin_y: Column, bits: int) -> Column:
     """The place of a bin on the Hilbert curve through a grid of side 2**bits. Any stretch of the curve is compact."""
 
-    def state(x: Column, y: Column, index: Column) -> Column:
-        return F.struct(x.alias("x"), y.alias("y"), index.alias("index"))
-
-    def descend(at: Column, bit: Column) -> Column:
-        right, up = F.getbit(at["x"], bit) == 1, F.getbit(at["y"], bit) == 1
-        quadrant = F.when(up & right, 2).when(up, 1).when(right, 3).otherwise(0)
-        turned_x = F.when(up, at["x"]).when(right, F.bitwise_not(at["y"])).otherwise(at["y"])
-        turned_y = F.when(up, at["y"]).when(right, F.bitwise_not(at["x"])).otherwise(at["x"])
-        return state(turned_x, turned_y, at["index"] * 4 + quadrant)
-
-    start = state(bin_x, bin_y, F.lit(0).cast("bigint"))
-    return F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0)), start, descend)["index"]
+    @F.arrow_udf("bigint")
+    def index_of(bins_x: pa.Array, bins_y: pa.Array) -> pa.Array:
+        x, y = (bins.fill_null(0).to_numpy() for bins in (bins_x, bins_y))
+        index = np.zeros(len(x), np.int64)
+        for bit in reversed(range(bits)):
+            right, up = x >> bit & 1, y >> bit & 1
+            index = 4 * index + (3 * right ^ up)
+            # The curve runs through the two lower quadrants mirrored along one diagonal or the other.
+            x, y = np.where(up, x, y ^ -right), np.where(up, y, x ^ -right)
+        return pa.array(index, mask=bins_x.is_null().to_numpy(zero_copy_only=False))
+
+    return index_of(bin_x, bin_y)

@@ -91,31 +91,33 @@ def pack_cells(
 
     n_tasks = max(task_count(spark), math.ceil(total / TASK_CELLS))
     block = F.floor((F.col("_position") - F.col("_first")) / block_cells)
-    task = F.floor((F.col("_first") + block * block_cells) / max(total, 1) * n_tasks).cast("int")
-    cells = units.attach(cells).withColumns({"block": block, "task": task}).drop("_position", "_first")
+    cells = units.attach(cells).withColumns({"_block": block, "_start": F.col("_first") + block * block_cells})
+    cells = materialize(cells.drop("_position", "_first"))
+    task = F.floor(F.col("_start") / max(total, 1) * n_tasks).cast("int")
 
-    place = ["unit", "block", "task"]
-    rows = dataset.count_rows.join(cells.select(*dict.fromkeys([*key, "cell_id", *place])), key)
-    counts = rows.groupBy(*place, "cell_id", F.col(dataset.feature_key).alias("feature"))
+    rows = dataset.count_rows.join(cells.select(*dict.fromkeys([*key, "unit", "cell_id", "_start"])), key)
+    counts = rows.groupBy("unit", "_start", "cell_id", F.col(dataset.feature_key).alias("feature"))
     counts = materialize(counts.agg(F.sum("umis").alias("umis")))
 
     def pack() -> DataFrame:
-        members = cells.select(*place, "unit_cells", "cell_id", *(F.col(name).cast("double") for name in carry))
+        carried = (F.col(name).cast("double") for name in carry)
+        members = cells.select("_start", "unit", F.col("_block").alias("block"), "unit_cells", "cell_id", *carried)
         schema = (
-            "unit_cells bigint, cell_ids array<bigint>, depths array<double>, "
+            "unit bigint, block bigint, unit_cells bigint, cell_ids array<bigint>, depths array<double>, "
             f"features array<{counts.schema['feature'].dataType.simpleString()}>, starts array<int>, "
-            "rows array<int>, umis array<double>" + "".join(f", {name} array<double>" for name in carry)
+            "rows array<int>, umis binary" + "".join(f", {name} array<double>" for name in carry)
         )
         kernel = _packer(carry, keep_empty)
-        return checkpoint(map_cogroups(members, counts, place, kernel, schema, (n_tasks, F.col("task"))))
+        blocks = map_cogroups(members, counts.drop("unit"), ["_start"], kernel, schema, (n_tasks, task))
+        return checkpoint(blocks.withColumn("task", task).drop("_start"))
 
     def measure() -> DataFrame:
         totals = counts.groupBy("cell_id").agg(F.sum("umis").alias("n_count"))
-        metadata = cells.drop("n_count", "block", "task", "unit_cells")
+        metadata = cells.drop("n_count", "_block", "_start", "unit_cells")
         return materialize(metadata.join(totals, "cell_id", "left" if keep_empty else "inner").fillna(0, ["n_count"]))
 
     packed, measured = concurrently(spark, pack, measure)
-    return CellBlocks(measured, counts.drop("block", "task"), packed, block_cells, n_tasks, least, most)
+    return CellBlocks(measured, counts.drop("_start"), packed, block_cells, n_tasks, least, most)
 
 
 def _packer(carry: Sequence[str], keep_empty: bool) -> Callable[[Columns, Columns], Output]:
@@ -127,10 +129,12 @@ def _packer(carry: Sequence[str], keep_empty: bool) -> Callable[[Columns, Column
             order = order[pd.Index(cells.cell_id[order]).isin(counts.cell_id)]
         if len(order) == 0:
             return
-        rows = np.searchsorted(cells.cell_id[order], counts.cell_id)
+        rows = pd.Index(cells.cell_id[order]).get_indexer(counts.cell_id)
         columns, features = pd.factorize(counts.feature)
-        by_feature = np.argsort(columns, kind="stable")
+        by_feature = np.argsort(columns.astype(np.min_scalar_type(len(features))), kind="stable")
         yield {
+            "unit": cells.unit[0],
+            "block": cells.block[0],
             "unit_cells": cells.unit_cells[0],
             "cell_ids": [cells.cell_id[order]],
             "depths": [np.bincount(rows, counts.umis, len(order)).astype(float)],

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import atexit
-import json
 import shutil
 import tempfile
 import threading
@@ -16,10 +15,10 @@ from typing import Any, Literal, NamedTuple
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType
+from pyspark.sql.types import ArrayType, AtomicType, StructType
 
 MAX_MODEL_ROWS = 1_000_000
-MAX_CONSTANT_ROWS = 16
+MAX_CONSTANT_BYTES = 400
 MAX_BROADCAST_ROWS = 100_000
 SALTS = 32
 
@@ -142,7 +141,7 @@ class Lookup:
             copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
             salted = frame.withColumn("_salt", F.pmod(F.hash(*_atomic_columns(frame)), F.lit(SALTS)))
             return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
-        if len(self._rows) > MAX_CONSTANT_ROWS:
+        if self._rows.nbytes > MAX_CONSTANT_BYTES:
             return frame.join(F.broadcast(self.table), self.keys, how)
         matched = frame.withColumn("_match", self._constant_match)
         matched = matched if how == "left" else matched.filter("_match IS NOT NULL")
@@ -151,10 +150,19 @@ class Lookup:
 
     @cached_property
     def _constant_match(self) -> Column:
-        rows = F.from_json(F.lit(json.dumps(self._rows.to_pylist(), default=str)), ArrayType(self._source.schema))
+        rows, fields = self._rows.to_pylist(), self._source.schema.toNullable()
+        values = _literal(rows).cast(ArrayType(fields))
         if not self.keys:
-            return rows[0]
-        return F.map_from_arrays(F.arrays_zip(*(rows[key].alias(key) for key in self.keys)), rows)[F.struct(*self.keys)]
+            return values[0]
+        keys = _literal([{key: row[key] for key in self.keys} for row in rows])
+        keys = keys.cast(ArrayType(StructType([fields[key] for key in self.keys])))
+        return F.map_from_arrays(keys, values)[F.struct(*self.keys)]
+
+
+def _literal(value: Any) -> Column:
+    if isinstance(value, dict):
+        return F.struct(*map(_literal, value.values()))
+    return F.array(*map(_literal, value)) if isinstance(value, list) else F.lit(value)
 
 
 def _atomic_columns(frame: DataFrame) -> list[str]:
