@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cytoweave.dataset import Dataset
 from cytoweave.functions.geometry import Point, beyond_line, coordinate, grid_bin, hilbert_index, is_placed
 from cytoweave.operators.subset import filter_cells
-from cytoweave.runtime import Lookup
+from cytoweave.runtime import Lookup, materialize
 
 BOUNDS = ("x_min", "x_max", "y_min", "y_max")
 BIN_KEY = ("slice_id", "bin_x", "bin_y")
@@ -63,7 +63,7 @@ def with_curve_order(cells: DataFrame, by: str = "slice_id") -> DataFrame:
 
 def grid_averages(dataset: Dataset, cuts: int = GRID_CUTS) -> DataFrame:
     """Per occupied bin and feature detected in it: ``n_beads``, their mean position and their ``mean_count``."""
-    binned = with_grid_bins(dataset.cells.filter(is_placed()), cuts)
+    binned = materialize(with_grid_bins(dataset.cells.filter(is_placed()), cuts))
     bins = binned.groupBy(*BIN_KEY).agg(
         F.count("*").alias("n_beads"), F.avg("x").alias("mean_x"), F.avg("y").alias("mean_y")
     )

@@ -70,7 +70,7 @@ def gene_moments(rows: DataFrame, cells: DataFrame, genes: DataFrame) -> TableSt
 
     usable = usable_rows(rows, cells, ["cell_id"], "gene_idx", genes).select(*pair, "umis")
     merge = newest_by_key(pairs=pair, genes=["gene_idx"])
-    return TableStream(usable, changes, merge, lambda tables: tables["genes"].drop("squares"))
+    return TableStream(usable, changes, merge, lambda tables: tables["genes"].drop("squares"), is_aggregated=False)
 
 
 def daily_yield(rows: DataFrame) -> TableStream:
@@ -114,8 +114,11 @@ def cell_annotations(notes: DataFrame, cells: DataFrame) -> TableStream:
         merged = {"notes": latest_notes(tables["notes"]), "quarantine": tables["quarantine"].drop(VERSION).distinct()}
         return {name: table.withColumn(VERSION, F.lit(0)) for name, table in merged.items()}
 
+    def current_values(tables: Tables) -> DataFrame:
+        return tables["notes"].dropna(subset=["field_value"])
+
     marked = notes.join(cells.select("cell_id", F.lit(True).alias("listed")), "cell_id", "left")
-    return TableStream(marked, changes, merge, lambda tables: tables["notes"].dropna(subset=["field_value"]))
+    return TableStream(marked, changes, merge, current_values, is_aggregated=False)
 
 
 def bead_depth_grid(rows: DataFrame, beads: DataFrame, cuts: int = GRID_CUTS) -> TableStream:

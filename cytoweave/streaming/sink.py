@@ -23,22 +23,24 @@ class TableStream:
         changes: turns a batch and the tables stored so far, if any, into changed rows per table.
         merge: the rule by which changed rows replace stored ones.
         result: picks the table to report from the stored ones.
+        is_aggregated: whether `updates` is an aggregation, which keeps state.
     """
 
     updates: DataFrame
     changes: Callable[[DataFrame, Tables | None], Tables]
     merge: Callable[[Tables], Tables]
     result: Callable[[Tables], DataFrame]
+    is_aggregated: bool = True
 
     def start(self, output: str, **trigger) -> StreamingQuery:
         """Start or resume the stream. Without a trigger it handles what has arrived and then stops."""
 
         def store_batch(batch: DataFrame, batch_id: int) -> None:
             store = UpsertFolder(batch.sparkSession, f"{output}/tables", self.merge)
-            batch.persist()
             try:
-                # Even a replayed batch must be read to its end, because that is what commits the stream's state.
-                batch.count()
+                if self.is_aggregated:
+                    # Reading a batch commits its state, which must happen exactly once, also for a replayed batch.
+                    batch.persist().count()
                 store.apply(self.changes(batch, None if store.is_empty() else store.tables()), str(batch_id))
             finally:
                 batch.unpersist()
