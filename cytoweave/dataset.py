@@ -16,8 +16,8 @@ class Assay:
     """One kind of measurement over a dataset's cells, such as genes or predicted classes.
 
     A layer has one row per cell and feature; an absent row means zero. The ``counts`` layer holds whole numbers in
-    ``umis`` and every other layer holds doubles in ``value``. `unsummed` optionally holds the rows that ``counts``
-    adds up, which lets plain sums skip that shuffle.
+    ``umis`` and every other layer holds doubles in ``value``. `unsummed` optionally holds the raw rows behind
+    ``counts``; see `Dataset.count_rows`.
     """
 
     feature_key: str
@@ -32,8 +32,7 @@ class Assay:
 
     def map_layers(self, change: Callable[[DataFrame], DataFrame]) -> Assay:
         """Apply a row filter or a change of keys to every layer."""
-        layers = {name: change(layer) for name, layer in self.layers.items()}
-        return replace(self, layers=layers, unsummed=None if self.unsummed is None else change(self.unsummed))
+        return replace(self, layers={name: change(layer) for name, layer in self.layers.items()}, unsummed=None)
 
 
 @dataclass(frozen=True)
@@ -78,7 +77,10 @@ class Dataset:
 
     @property
     def count_rows(self) -> DataFrame:
-        """The counts, but a cell and feature may be split over several rows. Cheaper wherever only sums matter."""
+        """The counts for steps that only add them up per cell and then join `cells`, which saves them a shuffle.
+
+        A count may still be split over several rows, and rows of other cells than the dataset's may be present.
+        """
         unsummed = self.assay().unsummed
         return self.counts if unsummed is None else unsummed
 

@@ -26,6 +26,11 @@ def leading_dims(vector: Column, n_dims: int | Column) -> Column:
     return F.slice(vector, 1, n_dims)
 
 
+def array_sum(numbers: Column) -> Column:
+    """The sum of an array of doubles."""
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
 def unit_length(vector: Column) -> Column:
     """The vector scaled to length 1; a zero vector stays zero."""
     length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, number: total + number * number))

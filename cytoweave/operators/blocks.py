@@ -89,15 +89,16 @@ def pack_cells(
     units = Lookup(spans, ["unit"])
     least, most, total = units.extent("unit_cells")
 
-    n_tasks = max(task_count(spark), math.ceil(total / TASK_CELLS))
+    # More tasks than this could not each get a block.
+    useful_tasks = math.ceil(total / max(1, min(least, block_cells)))
+    n_tasks = max(1, min(task_count(spark), useful_tasks), math.ceil(total / TASK_CELLS))
     block = F.floor((F.col("_position") - F.col("_first")) / block_cells)
     cells = units.attach(cells).withColumns({"_block": block, "_start": F.col("_first") + block * block_cells})
     cells = materialize(cells.drop("_position", "_first"))
     task = F.floor(F.col("_start") / max(total, 1) * n_tasks).cast("int")
 
-    rows = dataset.count_rows.join(cells.select(*dict.fromkeys([*key, "unit", "cell_id", "_start"])), key)
-    counts = rows.groupBy("unit", "_start", "cell_id", F.col(dataset.feature_key).alias("feature"))
-    counts = materialize(counts.agg(F.sum("umis").alias("umis")))
+    counts = dataset.counts.join(cells.select(*dict.fromkeys([*key, "unit", "cell_id", "_start"])), key)
+    counts = materialize(counts.select("unit", "_start", "cell_id", F.col(dataset.feature_key).alias("feature"), "umis"))
 
     def pack() -> DataFrame:
         carried = (F.col(name).cast("double") for name in carry)

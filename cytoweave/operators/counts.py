@@ -3,23 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytoweave.dataset import COUNTS, Assay, Dataset
-from cytoweave.runtime import materialize
+from cytoweave.runtime import Lookup, materialize
 
 ACCEPTED = "ok"
 
 
-def usable_rows(
-    rows: DataFrame, cells: DataFrame, cell_key: Sequence[str], feature_key: str, features: DataFrame | None = None
-) -> DataFrame:
-    """The rows with positive ``umis``, a listed cell and a feature, which must be listed if there is a list."""
+def usable_rows(rows: DataFrame, feature_key: str, features: DataFrame | None = None) -> DataFrame:
+    """The rows with positive ``umis`` and a feature, which must be listed if there is a list.
+
+    Cells are not checked here. Their list is too long to broadcast, so rows are added up before they meet it;
+    otherwise a cell with very many repeated rows would send them all to one task.
+    """
     rows = rows.filter((F.col("umis") > 0) & F.col(feature_key).isNotNull())
-    if features is not None:
-        rows = rows.join(features.select(feature_key), feature_key, "left_semi")
+    return rows if features is None else Lookup(features.select(feature_key), [feature_key]).attach(rows)
+
+
+def of_listed_cells(rows: DataFrame, cells: DataFrame, cell_key: Sequence[str] = ("cell_id",)) -> DataFrame:
+    """The rows whose cell occurs in `cells`."""
     return rows.join(cells.select(*cell_key), list(cell_key), "left_semi")
 
 
@@ -37,11 +43,11 @@ def build_dataset(
     assay: str = "rna",
 ) -> Dataset:
     """A dataset from a cell list and raw count rows. Without a feature list, the features are those detected."""
-    usable = usable_rows(rows, cells, cell_key, feature_key, features).select(*cell_key, feature_key, "umis")
+    usable = usable_rows(rows, feature_key, features).select(*cell_key, feature_key, "umis")
+    counts = of_listed_cells(sum_repeats(usable, [*cell_key, feature_key]), cells, cell_key)
     if features is None:
-        features = usable.select(feature_key).distinct()
-    layers = {COUNTS: sum_repeats(usable, [*cell_key, feature_key])}
-    return Dataset(cells, tuple(cell_key)).with_assay(assay, Assay(feature_key, features, layers, usable))
+        features = counts.select(feature_key).distinct()
+    return Dataset(cells, tuple(cell_key)).with_assay(assay, Assay(feature_key, features, {COUNTS: counts}, usable))
 
 
 def with_stored_counts(dataset: Dataset) -> Dataset:
@@ -49,30 +55,51 @@ def with_stored_counts(dataset: Dataset) -> Dataset:
     return dataset.with_layer(COUNTS, materialize(dataset.counts))
 
 
-def with_verdict(
-    rows: DataFrame, cells: DataFrame, cell_key: Sequence[str], feature_key: str, features: DataFrame | None = None
-) -> DataFrame:
-    """Every raw row with a ``verdict``: ``ok``, or the first reason why it can't be used."""
-    marked = rows.join(cells.select(*cell_key, F.lit(True).alias("_cell")), list(cell_key), "left")
-    verdict = F.when(F.col("_cell").isNull(), "unknown_cell")
-    if features is None:
-        verdict = verdict.when(F.col(feature_key).isNull(), "null_feature")
-    else:
-        marked = marked.join(features.select(feature_key, F.lit(True).alias("_gene")), feature_key, "left")
-        verdict = verdict.when(F.col("_gene").isNull(), "unknown_gene")
-    umis = F.col("umis")
-    verdict = verdict.when(umis.isNull(), "null_umis").when(umis < 0, "negative_umis").when(umis == 0, "zero_umis")
-    return marked.select(*rows.columns, verdict.otherwise(ACCEPTED).alias("verdict"))
-
-
-def verdict_totals(judged: DataFrame, by: Sequence[str], pair: Sequence[str]) -> DataFrame:
-    """Rows, distinct pairs of cell and feature, and molecules for each group and verdict of `with_verdict`."""
-    pairs = judged.groupBy(*by, "verdict", *pair).agg(F.count("*").alias("n_rows"), F.sum("umis").alias("umis"))
-    return pairs.groupBy(*by, "verdict").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.count("*").alias("n_pairs"),
-        F.coalesce(F.sum("umis"), F.lit(0)).alias("total_umis"),
-    )
+class RowAudit:
+    """Tells for each raw count row whether it is usable (``ok``) or, if not, the first reason why.
+
+    The rows are never shuffled to meet the cell list. The few cells that the list lacks are found first instead.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        cells: DataFrame,
+        cell_key: Sequence[str],
+        feature_key: str,
+        features: DataFrame | None = None,
+    ) -> None:
+        self._rows, self._cell_key, self._feature_key = rows, list(cell_key), feature_key
+        strangers = rows.select(*cell_key).distinct().join(cells, self._cell_key, "left_anti")
+        self._strangers = Lookup(strangers.withColumn("_stranger", F.lit(True)), cell_key)
+        self._genes = None
+        if features is not None:
+            self._genes = Lookup(features.select(feature_key, F.lit(True).alias("_listed")), [feature_key])
+
+    def rejected_rows(self) -> DataFrame:
+        """The unusable rows with their ``verdict``."""
+        return self._judged().filter(F.col("verdict") != ACCEPTED)
+
+    def totals(self, by: str) -> DataFrame:
+        """Rows, distinct pairs of cell and feature, and molecules for each group and verdict."""
+        pairs = self._judged().groupBy(by, "verdict", *self._cell_key, self._feature_key)
+        pairs = pairs.agg(F.count("*").alias("n_rows"), F.sum("umis").alias("umis"))
+        return pairs.groupBy(by, "verdict").agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.count("*").alias("n_pairs"),
+            F.coalesce(F.sum("umis"), F.lit(0)).alias("total_umis"),
+        )
+
+    def _judged(self) -> DataFrame:
+        marked, umis = self._strangers.attach(self._rows, "left"), F.col("umis")
+        verdict = F.when(F.col("_stranger"), "unknown_cell")
+        if self._genes is None:
+            verdict = verdict.when(F.col(self._feature_key).isNull(), "null_feature")
+        else:
+            marked = self._genes.attach(marked, "left")
+            verdict = verdict.when(F.col("_listed").isNull(), "unknown_gene")
+        verdict = verdict.when(umis.isNull(), "null_umis").when(umis < 0, "negative_umis").when(umis == 0, "zero_umis")
+        return marked.select(*self._rows.columns, verdict.otherwise(ACCEPTED).alias("verdict"))
 
 
 def matrix_totals(counts: DataFrame, feature_key: str, by: Sequence[str] = ()) -> DataFrame:
@@ -91,3 +118,21 @@ def matrix_summary(dataset: Dataset) -> DataFrame:
     totals = matrix_totals(dataset.counts, dataset.feature_key).select(n_cells.alias("n_cells"), "*")
     size = F.col("n_cells").cast("double") * F.col("n_features")
     return totals.withColumn("density", F.try_divide(F.col("n_entries"), size))
+
+
+def assay_overview(dataset: Dataset) -> DataFrame:
+    """One row per assay: whether it is the default, its layers, and its numbers of cells, features and variable ones."""
+    rows = []
+    for name, assay in dataset.assays.items():
+        is_variable = F.col("is_variable") if "is_variable" in assay.features.columns else F.lit(False)
+        sizes = assay.features.agg(F.count("*").alias("n_features"), F.count_if(is_variable).alias("n_variable"))
+        rows.append(
+            sizes.select(
+                F.lit(name).alias("assay"),
+                F.lit(name == dataset.default_assay).alias("is_default"),
+                F.lit(list(assay.layers)).alias("layers"),
+                dataset.cells.agg(F.count("*")).scalar().alias("n_cells"),
+                "*",
+            )
+        )
+    return reduce(DataFrame.unionByName, rows)

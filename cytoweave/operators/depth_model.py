@@ -17,7 +17,7 @@ from cytoweave.arrow import Columns, Output, map_groups
 from cytoweave.functions.expression import SCALE_FACTOR
 from cytoweave.operators.blocks import CellBlocks, DenseLayer
 from cytoweave.operators.ordering import repeatable_sample
-from cytoweave.runtime import checkpoint
+from cytoweave.runtime import Lookup, checkpoint
 
 MIN_CELLS = 5
 CELLS_PER_SQUARED_CLIP = 30
@@ -172,6 +172,11 @@ def residual_layer(blocks: CellBlocks, model: DataFrame) -> DenseLayer:
     return replace(layer, model=checkpoint(described.drop(*names)), formula=centred_residuals)
 
 
+def analytic_residuals(blocks: CellBlocks) -> DenseLayer:
+    """The residuals under the closed-form depth model, which needs no sample and no smoothing."""
+    return residual_layer(blocks, fixed_dispersion_model(blocks))
+
+
 def most_variable(residuals: DenseLayer, n_features: int) -> DenseLayer:
     """A `residual_layer` over each unit's `n_features` most variable features."""
     return residuals.where(F.col("rank") <= n_features)
@@ -179,7 +184,7 @@ def most_variable(residuals: DenseLayer, n_features: int) -> DenseLayer:
 
 def stored_residuals(cells: DataFrame, counts: DataFrame, model: DataFrame) -> DataFrame:
     """``mu`` and the centred ``residual`` of each positive count, with its cell's and its feature's columns."""
-    rows = counts.join(cells.drop("unit"), "cell_id").join(model, ["unit", "feature"])
+    rows = Lookup(model, ["unit", "feature"]).attach(counts.join(cells.drop("unit"), "cell_id"))
     mu = F.col("n_count") * F.col("rate")
     residual = (F.col("umis") - mu) / F.sqrt(F.greatest(mu * (1 + F.col("dispersion") * mu), "min_variance"))
     clipped = F.greatest(F.least(residual, "clip"), -F.col("clip"))

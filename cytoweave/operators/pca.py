@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytoweave.arrow import Columns, Output, fold_groups, map_rows
+from cytoweave.functions.vectors import array_sum
 from cytoweave.operators.blocks import DenseLayer, Formula, expand
 from cytoweave.operators.eigen import leading_eigenpairs
 from cytoweave.operators.ordering import top_per_group
@@ -41,7 +42,7 @@ class Components:
     def spread(self) -> DataFrame:
         """Per unit and ``dim``: ``stdev``, and ``variance_share`` and ``cumulative_share`` of the sum of squares."""
         rows = self.fitted.select("*", F.posexplode("eigenvalues").alias("at", "eigenvalue"))
-        so_far = F.aggregate(F.slice("eigenvalues", 1, F.col("at") + 1), F.lit(0.0), lambda total, value: total + value)
+        so_far = array_sum(F.slice("eigenvalues", 1, F.col("at") + 1))
         return rows.select(
             "unit",
             (F.col("at") + 1).alias("dim"),

@@ -11,7 +11,7 @@ from cytoweave.dataset import Dataset
 from cytoweave.functions.expression import name_matches
 from cytoweave.operators.counts import with_stored_counts
 from cytoweave.operators.subset import filter_cells, keep_cells, keep_features
-from cytoweave.runtime import materialize
+from cytoweave.runtime import Lookup, materialize
 
 METRICS = ("n_count", "n_feature", "percent_mt")
 KEPT = "kept"
@@ -59,7 +59,7 @@ def with_cell_totals(dataset: Dataset, **feature_sets: Column) -> Dataset:
     counts = dataset.counts
     if feature_sets:
         flags = [condition.alias(name) for name, condition in feature_sets.items()]
-        counts = counts.join(dataset.features.select(dataset.feature_key, *flags), dataset.feature_key)
+        counts = Lookup(dataset.features.select(dataset.feature_key, *flags), [dataset.feature_key]).attach(counts)
     totals = counts.groupBy(*dataset.cell_key).agg(
         F.sum("umis").alias("n_count"),
         F.count("*").alias("n_feature"),
@@ -86,7 +86,7 @@ def filter_min_support(dataset: Dataset, min_features: int = 200, min_cells: int
         dataset = keep_cells(dataset, materialize(dataset.cells.join(rich, key, "left_semi")))
     if min_cells > 0:
         common = dataset.counts.groupBy(dataset.feature_key).count().filter(F.col("count") >= min_cells)
-        dataset = keep_features(dataset, materialize(common))
+        dataset = keep_features(dataset, common)
     return dataset
 
 

@@ -39,6 +39,11 @@ def crop(dataset: Dataset, area: TissueCrop = TissueCrop()) -> Dataset:
     return filter_cells(dataset, area.contains())
 
 
+def tissue_coordinates(dataset: Dataset) -> DataFrame:
+    """Each cell's key, slice, barcode and position, without the rest of its metadata."""
+    return dataset.cells.select(*dict.fromkeys([*dataset.cell_key, "slice_id", "barcode", "x", "y"]))
+
+
 def slice_bounds(cells: DataFrame, by: str = "slice_id") -> Lookup:
     """The `BOUNDS` of each slice's placed cells."""
     extremes = (F.min("x"), F.max("x"), F.min("y"), F.max("y"))
@@ -67,6 +72,6 @@ def grid_averages(dataset: Dataset, cuts: int = GRID_CUTS) -> DataFrame:
     bins = binned.groupBy(*BIN_KEY).agg(
         F.count("*").alias("n_beads"), F.avg("x").alias("mean_x"), F.avg("y").alias("mean_y")
     )
-    rows = dataset.count_rows.join(binned, list(dataset.cell_key))
+    rows = dataset.counts.join(binned, list(dataset.cell_key))
     sums = rows.groupBy(*BIN_KEY, dataset.feature_key).agg(F.sum("umis").alias("umis"))
     return sums.join(bins, list(BIN_KEY)).withColumn("mean_count", F.col("umis") / F.col("n_beads")).drop("umis")

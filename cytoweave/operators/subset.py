@@ -8,7 +8,8 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cytoweave.dataset import Dataset
+from cytoweave.dataset import Assay, Dataset
+from cytoweave.runtime import Lookup
 
 
 def keep_cells(dataset: Dataset, cells: DataFrame) -> Dataset:
@@ -18,10 +19,13 @@ def keep_cells(dataset: Dataset, cells: DataFrame) -> Dataset:
     def restrict(table: DataFrame) -> DataFrame:
         return table.join(keys, list(dataset.cell_key), "left_semi")
 
+    def restrict_assay(assay: Assay) -> Assay:
+        return replace(assay.map_layers(restrict), unsummed=assay.unsummed)
+
     return replace(
         dataset,
         cells=cells,
-        assays={name: assay.map_layers(restrict) for name, assay in dataset.assays.items()},
+        assays={name: restrict_assay(assay) for name, assay in dataset.assays.items()},
         cell_tables={name: restrict(table) for name, table in dataset.cell_tables.items()},
         graphs={},
     )
@@ -42,11 +46,17 @@ def filter_identities(dataset: Dataset, identities: Sequence, column: str = "ide
     return filter_cells(dataset, F.col(column).isin(*identities))
 
 
+def cells_by_identity(dataset: Dataset, identities: Sequence, column: str = "ident") -> DataFrame:
+    """The keys of the cells in each listed group, as rows beside their group."""
+    return filter_identities(dataset, identities, column).cells.select(column, *dataset.cell_key)
+
+
 def keep_features(dataset: Dataset, keys: DataFrame) -> Dataset:
     """Keep the default assay's features whose key occurs in `keys`."""
+    kept = Lookup(keys.select(dataset.feature_key).distinct(), [dataset.feature_key])
 
     def restrict(table: DataFrame) -> DataFrame:
-        return table.join(keys.select(dataset.feature_key), dataset.feature_key, "left_semi").select(*table.columns)
+        return kept.attach(table).select(*table.columns)
 
     assay = replace(dataset.assay().map_layers(restrict), features=restrict(dataset.features))
     return dataset.with_assay(dataset.default_assay, assay)

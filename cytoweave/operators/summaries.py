@@ -7,11 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cytoweave.dataset import Dataset
+from cytoweave.dataset import DATA, Dataset
 from cytoweave.functions.expression import log_level
 from cytoweave.operators.normalize import scaling_model, with_scaled_values
 from cytoweave.operators.ordering import exact_quantiles, top_per_group, with_position
-from cytoweave.operators.subset import keep_cells
+from cytoweave.operators.subset import keep_cells, keep_features
 from cytoweave.runtime import Lookup, collect_bounded, materialize
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
@@ -35,6 +35,21 @@ def feature_values(dataset: Dataset, features: Sequence[str] | Mapping) -> DataF
     return rows.withColumns({"umis": umis, "value": log_level(umis, F.col("_total"))}).drop("_total", "_chosen", "_at")
 
 
+def layer_values(dataset: Dataset, chosen: DataFrame, by: Sequence[str] = (), layer: str = DATA) -> DataFrame:
+    """One row per cell and chosen feature of any stored layer, such as class scores, with ``value`` 0 where absent.
+
+    `chosen` lists a few features, with any further columns. With `by`, each group of cells, such as a slice, has
+    its own list.
+    """
+    key = [*dataset.cell_key, dataset.feature_key]
+    listed = F.collect_list(F.struct(*(name for name in chosen.columns if name not in by))).alias("_chosen")
+    lists = Lookup(chosen.groupBy(*by).agg(listed), by)
+    features = lists.table.select(F.inline("_chosen"))
+    stored = keep_features(dataset, features).layer(layer).select(*key, "value")
+    grid = lists.attach(dataset.cells).select("*", F.inline("_chosen")).drop("_chosen")
+    return grid.join(stored, key, "left").fillna(0.0, ["value"])
+
+
 def matrix_corner(dataset: Dataset, by: str, label: str, n_features: int = 3, n_cells: int = 10) -> DataFrame:
     """The first features by the first cells of each group, zeros included, with ``gene_pos`` and ``cell_pos``."""
     first = dataset.features.orderBy(dataset.feature_key).limit(n_features).collect()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cytoweave.dataset import Dataset
 from cytoweave.functions.vectors import unit_length
 from cytoweave.operators.blocks import CellBlocks, DenseLayer, pack_cells
+from cytoweave.operators.counts import with_stored_counts
 from cytoweave.operators.deconvolution import (
     Platform,
     deep_placed_beads,
@@ -137,13 +138,14 @@ def marker_profiles(beads: Dataset, atlas: Dataset) -> tuple[DataFrame, DataFram
         atlas.cells.sparkSession,
         lambda: materialize(type_profiles(atlas)),
         type_sizes(atlas).count,
-        lambda: materialize(beads.features),
+        lambda: materialize(beads.counts.select("feature").distinct()),
     )
     return profiles, specific_features(profiles, n_types, seen)
 
 
 def calibrate_platform(beads: Dataset, atlas: Dataset) -> tuple[Dataset, Platform]:
     """The beads that can be decomposed, and the atlas's profiles as each of their slices would capture them."""
+    beads = with_stored_counts(beads)
     deep, (profiles, features) = concurrently(
         atlas.cells.sparkSession, lambda: deep_placed_beads(with_depth(beads)), lambda: marker_profiles(beads, atlas)
     )

@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytoweave.operators.deconvolution import classify_doublets, deep_placed_beads, mixture_weights, type_profiles
+from cytoweave.operators.deconvolution import (
+    classify_doublets,
+    deep_placed_beads,
+    mixture_weights,
+    split_counts,
+    type_profiles,
+)
 from cytoweave.operators.metadata import add_metadata
 from cytoweave.operators.quality import with_cell_totals, with_depth
 from cytoweave.plans.annotation import calibrate_platform, decomposable_blocks, marker_profiles
 from cytoweave.plans.bead_analysis import DECOMPOSITION
+from cytoweave.runtime import materialize
 from cytoweave.sources.datasets import save_dataset
 from cytoweave.sources.store import save_tables
 from cytoweave.sources.tables import SPATIAL_KEY, read_atlas, read_beads
@@ -55,3 +62,10 @@ def deconvolve_doublets(spark: SparkSession, data_dir: str, output: str | None =
     classified = classify_doublets(*decomposable_blocks(beads, read_atlas(spark, data_dir))).select(*columns)
     stored = save_tables(output, beads=add_metadata(beads, classified).cells)["beads"]
     return stored.filter(F.col("spot_class").isNotNull()).select(*columns)
+
+
+def split_doublet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts of type-specific genes per bead and cell type, so that a doublet can be analysed as two cells."""
+    blocks, platform = decomposable_blocks(read_beads(spark, data_dir), read_atlas(spark, data_dir))
+    split = split_counts(blocks, materialize(classify_doublets(blocks, platform)), platform)
+    return split.select(*SPATIAL_KEY, "celltype", "feature", "expected_umis")

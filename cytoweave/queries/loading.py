@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 from cytoweave.dataset import DATA, Dataset
 from cytoweave.functions.expression import name_matches
 from cytoweave.operators.counts import (
-    ACCEPTED,
+    RowAudit,
+    build_dataset,
     matrix_summary,
     matrix_totals,
-    sum_repeats,
     usable_rows,
-    verdict_totals,
     with_stored_counts,
-    with_verdict,
 )
 from cytoweave.operators.merge import merged_slices
 from cytoweave.operators.metadata import (
@@ -93,14 +91,10 @@ def save_and_restore_dataset(spark: SparkSession, data_dir: str, output: str | N
 def count_row_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the usable count rows, quarantine the others, and tally every verdict per delivered sample."""
     cells, rows, genes = read_tables(spark, data_dir, "droplets", "droplet_counts", "genes")
-    pair, is_accepted = ["cell_id", "gene_idx"], F.col("verdict") == ACCEPTED
-    judged = with_verdict(rows, cells, ["cell_id"], "gene_idx", genes)
-    return save_tables(
-        output,
-        counts=sum_repeats(judged.filter(is_accepted), pair),
-        quarantine=judged.filter(~is_accepted),
-        audit=verdict_totals(judged, ["sample_id"], pair),
-    )["audit"]
+    audit = RowAudit(rows, cells, ["cell_id"], "gene_idx", genes)
+    counts = build_dataset(cells, rows, feature_key="gene_idx", features=genes).counts
+    tables = save_tables(output, counts=counts, quarantine=audit.rejected_rows(), audit=audit.totals("sample_id"))
+    return tables["audit"]
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +160,7 @@ def merge_slices(spark: SparkSession, data_dir: str, output: str | None = None)
 def upsert_topup_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every cell's first sequencing run, merge the later runs into it, and return the renormalised matrix."""
     cells, rows, genes = read_tables(spark, data_dir, "droplets", "droplet_counts", "genes")
-    first_runs, topups = split_runs(usable_rows(rows, cells, ["cell_id"], "gene_idx", genes))
+    first_runs, topups = split_runs(usable_rows(rows, "gene_idx", genes), cells)
     store = CountStore(spark, output_folder(spark, output))
     store.add(first_runs, f"first runs of {data_dir}")
     store.add(topups, f"top-ups of {data_dir}")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytoweave.dataset import Dataset
+from cytoweave.operators.counts import with_stored_counts
 from cytoweave.operators.markers import (
     ROC_COLUMNS,
     WILCOXON_COLUMNS,
@@ -69,7 +70,8 @@ def marker_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genes that differ between regions 5 and 6, tested in every slice separately."""
-    markers = find_markers(read_spots(spark, data_dir), "region_no", [5], [6], by=["slice_id"])
+    spots = with_stored_counts(read_spots(spark, data_dir))
+    markers = find_markers(spots, "region_no", [5], [6], by=["slice_id"])
     return markers.select("slice_id", "feature", *WILCOXON_COLUMNS)
 
 

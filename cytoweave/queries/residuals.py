@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cytoweave.dataset import Dataset
 from cytoweave.operators.blocks import CellBlocks, DenseLayer, pack_cells
 from cytoweave.operators.depth_model import (
+    analytic_residuals,
     depth_corrected_counts,
     depth_correlations,
     fixed_dispersion_model,
@@ -30,11 +31,6 @@ N_COMPONENTS = 30
 N_SAMPLED_BEADS = 3000
 
 
-def analytic_residuals(blocks: CellBlocks) -> DenseLayer:
-    """The residuals under the closed-form depth model, which needs no sample and no smoothing."""
-    return residual_layer(blocks, fixed_dispersion_model(blocks))
-
-
 def model_fit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeatable sample of up to 3,000 non-empty beads per slice from which its depth model is learned."""
     beads = with_depth(read_beads(spark, data_dir)).cells.select(*SPATIAL_KEY, "n_count")

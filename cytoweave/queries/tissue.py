@@ -14,15 +14,18 @@ from cytoweave.operators.autocorrelation import (
     most_significant,
     pack_along_curve,
     pack_by_grid,
+    strongest_patterns,
     weight_moments,
 )
 from cytoweave.operators.blocks import BLOCK_CELLS, CellBlocks, DenseLayer
-from cytoweave.operators.depth_model import most_variable
+from cytoweave.operators.counts import with_stored_counts
+from cytoweave.operators.depth_model import analytic_residuals, most_variable
+from cytoweave.operators.markers import find_markers, most_significant_markers
+from cytoweave.operators.normalize import log_normalized
 from cytoweave.operators.quality import with_cell_totals, with_depth
 from cytoweave.operators.spatial import BOUNDS, crop, grid_averages, slice_bounds
-from cytoweave.operators.summaries import cap_at_quantile, feature_values, label_positions
+from cytoweave.operators.summaries import cap_at_quantile, distributions, feature_values, label_positions, layer_values
 from cytoweave.queries.neighborhoods import BRAIN_MARKERS
-from cytoweave.queries.residuals import analytic_residuals
 from cytoweave.sources.datasets import save_dataset
 from cytoweave.sources.slices import with_image_positions
 from cytoweave.sources.store import save_tables
@@ -39,6 +42,13 @@ def bead_depth_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return beads.cells.select(*SPATIAL_KEY, "x", "y", "n_count", "log_n_count")
 
 
+def region_depth_violins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distribution of spot depth in each region of each slice. Depth follows anatomy, so it is not mere noise."""
+    spots = with_depth(read_spots(spark, data_dir)).cells.dropna(subset=["region_no"])
+    depths = spots.select(*SPATIAL_KEY, "region_no", F.col("n_count").cast("double").alias("value"))
+    return distributions(depths, ["slice_id", "region_no"], ["barcode"]).withColumnRenamed("n_cells", "n_spots")
+
+
 def crop_cortex(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the cortex of every slice, cut out by region, a box and a slanted line; return its spots."""
     cortex = save_dataset(crop(read_spots(spark, data_dir)), output)
@@ -52,6 +62,15 @@ def spatial_feature_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return mapped.select(*SPATIAL_KEY, F.col("name").alias("feature"), "image_x", "image_y", "value")
 
 
+def region_marker_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three genes that differ most clearly between regions 5 and 6 of a slice, at each of its placed spots."""
+    spots = with_stored_counts(read_spots(spark, data_dir))
+    markers = find_markers(spots, "region_no", [5], [6], by=["slice_id"])
+    best = most_significant_markers(markers, "slice_id", "feature", 3).select("slice_id", "rank", "feature")
+    values = layer_values(log_normalized(spots), best, ["slice_id"]).filter(is_placed())
+    return values.select(*SPATIAL_KEY, "rank", "feature", "x", "y", "value")
+
+
 def spatial_group_map(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every placed spot with its region, and give each region's label position, highlight and slice bounds."""
     highlighted = F.coalesce(F.col("region_no").isin(*HIGHLIGHTED_GROUPS), F.lit(False)).alias("highlighted")
@@ -93,6 +112,16 @@ def morans_i_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_slice(statistics).withColumnRenamed("n_points", "n_bins")
 
 
+def spatial_gene_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bead slice's six genes with the highest binned Moran's I, at every placed bead, capped like other maps."""
+    beads = with_stored_counts(read_beads(spark, data_dir))
+    ranked = strongest_patterns(binned_morans_i(_candidates(pack_by_grid(beads))), 6)
+    best = ranked.filter("is_top").select(F.col("unit").alias("slice_id"), "rank", "feature")
+    values = layer_values(log_normalized(beads), best, ["slice_id"]).filter(is_placed())
+    capped = cap_at_quantile(values, ["slice_id", "feature"], ["barcode"], 0.95)
+    return capped.select(*SPATIAL_KEY, "rank", "feature", "x", "y", "capped")
+
+
 def morans_i_beads_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moran's I of each bead slice's 1,000 most variable genes over single beads, with distant ones summarised."""
     blocks = pack_along_curve(read_beads(spark, data_dir), BLOCK_CELLS)

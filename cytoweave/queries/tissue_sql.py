@@ -2,12 +2,30 @@
 
 from cytoweave.queries.common_sql import BEAD_BINS, BEAD_COUNTS, IS_PLACED, NEG_LOG10_TAIL, SPOT_COUNTS
 from cytoweave.queries.loading_sql import SCALE_FACTOR
+from cytoweave.queries.markers_sql import REGION_MARKERS
 from cytoweave.queries.residuals_sql import RESIDUALS
 
 BEAD_DEPTHS = f"""
 WITH {BEAD_COUNTS}
 SELECT slice_id, barcode, x, y, n_count, ln(nullif(n_count, 0)) AS log_n_count FROM totals"""
 
+REGION_DEPTHS = f"""
+WITH {SPOT_COUNTS}
+SELECT slice_id, region_no, count(*) AS n_spots, min(n_count)::DOUBLE AS minimum,
+       quantile_cont(n_count, 0.25) AS q25, quantile_cont(n_count, 0.5) AS median,
+       quantile_cont(n_count, 0.75) AS q75, max(n_count)::DOUBLE AS maximum, avg(n_count) AS mean
+FROM totals WHERE region_no IS NOT NULL GROUP BY ALL"""
+
+REGION_MARKER_VALUES = f"""
+WITH best AS (
+    SELECT slice_id, feature, row_number() OVER (
+               PARTITION BY slice_id ORDER BY round(neg_log10_p, 6) DESC, round(avg_log2fc, 6) DESC, feature
+           )::INT AS rank
+    FROM ({REGION_MARKERS}) QUALIFY rank <= 3
+), {SPOT_COUNTS}
+SELECT slice_id, barcode, rank, feature, x, y, coalesce(value, 0) AS value
+FROM spots JOIN best USING (slice_id) LEFT JOIN normalized USING (slice_id, barcode, feature) WHERE {IS_PLACED}"""
+
 CORTEX_SPOTS = f"""
 WITH {SPOT_COUNTS}
 SELECT slice_id, barcode, region_no, x, y, n_count, n_feature FROM totals
@@ -115,3 +133,12 @@ measured AS (
 ),
 {_MORANS_I}
 SELECT slice_id, feature, n AS n_bins, morans_i FROM statistics"""
+
+SPATIAL_GENE_VALUES = f"""
+WITH best AS (
+    SELECT slice_id, feature, row_number() OVER (PARTITION BY slice_id ORDER BY morans_i DESC, feature)::INT AS rank
+    FROM ({BINNED_AUTOCORRELATION}) WHERE morans_i IS NOT NULL QUALIFY rank <= 6
+), {BEAD_COUNTS}
+SELECT slice_id, barcode, rank, feature, x, y,
+       least(coalesce(value, 0), quantile_cont(value, 0.95) OVER (PARTITION BY slice_id, feature)) AS capped
+FROM beads JOIN best USING (slice_id) LEFT JOIN normalized USING (slice_id, barcode, feature) WHERE {IS_PLACED}"""

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cytoweave.operators.counts import of_listed_cells
 from cytoweave.operators.normalize import with_log_values
-from cytoweave.runtime import materialize
-from cytoweave.sources.store import UpsertFolder, newest_by_key
+from cytoweave.runtime import Lookup, materialize
+from cytoweave.sources.store import UpsertFolder, newest_parts
 
 
 class CountStore:
@@ -18,25 +19,28 @@ class CountStore:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._folder = UpsertFolder(spark, path, newest_by_key(counts=["cell_id"]))
+        self._folder = UpsertFolder(spark, path, newest_parts("cells", "cell_id"))
 
     def add(self, rows: DataFrame, delivery: str) -> None:
         """Add usable count rows. Adding the same delivery again, as after a stop, changes nothing."""
-        sides = rows.select("cell_id", "gene_idx", "umis", F.lit(not self._folder.is_empty()).alias("topup"))
-        if not self._folder.is_empty():
-            touched = self.read().join(rows.select("cell_id").distinct(), "cell_id", "left_semi")
-            sides = sides.unionByName(touched.select("cell_id", "gene_idx", "umis", F.lit(False).alias("topup")))
+        if self._folder.has(delivery):
+            return
+        is_topup, cells = not self._folder.is_empty(), materialize(rows.select("cell_id").distinct())
+        sides = rows.select("cell_id", "gene_idx", "umis", F.lit(is_topup).alias("topup"))
+        if is_topup:
+            stored = of_listed_cells(self.read(), cells).withColumn("topup", F.lit(False))
+            sides = sides.unionByName(stored.select(*sides.columns))
         outcome = F.when(F.every("topup"), "inserted").when(F.some("topup"), "updated").otherwise("kept")
         merged = sides.groupBy("cell_id", "gene_idx").agg(F.sum("umis").alias("umis"), outcome.alias("outcome"))
-        self._folder.apply({"counts": with_log_values(merged)}, delivery)
+        self._folder.apply({"cells": cells, "counts": with_log_values(merged)}, delivery)
 
     def read(self) -> DataFrame:
         return self._folder.tables()["counts"].select("cell_id", "gene_idx", "umis", "value", "outcome")
 
 
-def split_runs(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Separate each cell's first run, its rows with the earliest or no ``sequenced_at``, from its top-ups."""
-    starts = materialize(rows.groupBy("cell_id").agg(F.min("sequenced_at").alias("_start")))
-    timed = rows.join(starts, "cell_id")
+def split_runs(rows: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Separate each listed cell's first run, its rows with the earliest or no ``sequenced_at``, from its top-ups."""
+    starts = rows.groupBy("cell_id").agg(F.min("sequenced_at").alias("_start"))
+    timed = Lookup(of_listed_cells(starts, cells), ["cell_id"]).attach(rows)
     is_topup = F.coalesce(F.col("sequenced_at") > F.col("_start"), F.lit(False))
     return timed.filter(~is_topup).drop("_start"), timed.filter(is_topup).drop("_start")

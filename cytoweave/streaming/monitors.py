@@ -1,7 +1,7 @@
 """Running summaries of count rows and cell notes.
 
 Top-up runs add to a cell days later and some rows arrive weeks late, and all of them count. So there is no watermark:
-state is kept per cell or bin for as long as the stream lives. Use the RocksDB state store for large cohorts.
+state is kept per cell for as long as the stream lives. Use the RocksDB state store for large cohorts.
 """
 
 from __future__ import annotations
@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from cytoweave.functions.expression import name_matches
 from cytoweave.functions.geometry import is_placed
-from cytoweave.operators.counts import sum_repeats, usable_rows
+from cytoweave.operators.counts import of_listed_cells, sum_repeats, usable_rows
 from cytoweave.operators.metadata import latest_notes
-from cytoweave.operators.quality import QualityLimits, percent_of_total
+from cytoweave.operators.quality import METRICS, QualityLimits, percent_of_total
 from cytoweave.operators.spatial import BIN_KEY, GRID_CUTS, with_grid_bins
-from cytoweave.runtime import materialize
+from cytoweave.runtime import Lookup, materialize
 from cytoweave.sources.store import VERSION, Tables, newest_by_key
 from cytoweave.sources.tables import SPATIAL_KEY
 from cytoweave.streaming.sink import TableStream
@@ -28,15 +28,19 @@ MICROS_PER_DAY = 86_400_000_000
 def cell_quality(rows: DataFrame, cells: DataFrame, genes: DataFrame, limits: QualityLimits = QualityLimits()) -> TableStream:
     """Each cell's quality metrics and verdict. Its state is bounded by the gene list."""
     flags = genes.select("gene_idx", name_matches(F.col("symbol")).alias("is_mito"))
-    metrics = usable_rows(rows, cells, ["cell_id"], "gene_idx").join(flags, "gene_idx").groupBy("cell_id")
+    metrics = Lookup(flags, ["gene_idx"]).attach(usable_rows(rows, "gene_idx")).groupBy("cell_id")
     metrics = metrics.agg(
         F.sum("umis").alias("n_count"),
         F.size(F.collect_set("gene_idx")).cast("bigint").alias("n_feature"),
         percent_of_total(F.col("is_mito")).alias("percent_mt"),
         F.max("sequenced_at").alias("last_sequenced_at"),
     )
-    judged = metrics.select("cell_id", "n_count", "n_feature", "percent_mt", limits.passes().alias("passes"), "last_sequenced_at")
-    return TableStream(judged, lambda batch, _: {"cells": batch}, newest_by_key(cells=["cell_id"]), itemgetter("cells"))
+    judged = metrics.select("cell_id", *METRICS, limits.passes().alias("passes"), "last_sequenced_at")
+
+    def changes(batch: DataFrame, _: Tables | None) -> Tables:
+        return {"cells": of_listed_cells(batch, cells)}
+
+    return TableStream(judged, changes, newest_by_key(cells=["cell_id"]), itemgetter("cells"))
 
 
 def gene_moments(rows: DataFrame, cells: DataFrame, genes: DataFrame) -> TableStream:
@@ -49,7 +53,7 @@ def gene_moments(rows: DataFrame, cells: DataFrame, genes: DataFrame) -> TableSt
     running = ("n_detected", "total_umis", "squares")
 
     def changes(batch: DataFrame, stored: Tables | None) -> Tables:
-        pairs = sum_repeats(batch, pair).withColumn("old", F.lit(0))
+        pairs = of_listed_cells(sum_repeats(batch, pair), cells).withColumn("old", F.lit(0))
         if stored is not None:
             old = stored["pairs"].withColumnRenamed("umis", "old").join(batch.select("cell_id").distinct(), "cell_id", "left_semi")
             pairs = pairs.drop("old").join(old, pair, "left").fillna(0, ["old"])
@@ -68,7 +72,7 @@ def gene_moments(rows: DataFrame, cells: DataFrame, genes: DataFrame) -> TableSt
             "genes": sums.withColumns({"mean": F.col("total_umis") / n_cells, "variance": variance}),
         }
 
-    usable = usable_rows(rows, cells, ["cell_id"], "gene_idx", genes).select(*pair, "umis")
+    usable = usable_rows(rows, "gene_idx", genes).select(*pair, "umis")
     merge = newest_by_key(pairs=pair, genes=["gene_idx"])
     return TableStream(usable, changes, merge, lambda tables: tables["genes"].drop("squares"), is_aggregated=False)
 
@@ -107,8 +111,8 @@ def cell_annotations(notes: DataFrame, cells: DataFrame) -> TableStream:
     """
 
     def changes(batch: DataFrame, _: Tables | None) -> Tables:
-        strangers = batch.filter(F.col("listed").isNull()).drop("listed").distinct()
-        return {"notes": latest_notes(batch.filter("listed")), "quarantine": strangers}
+        strangers = batch.distinct().join(cells, "cell_id", "left_anti")
+        return {"notes": of_listed_cells(latest_notes(batch), cells), "quarantine": strangers}
 
     def merge(tables: Tables) -> Tables:
         merged = {"notes": latest_notes(tables["notes"]), "quarantine": tables["quarantine"].drop(VERSION).distinct()}
@@ -117,15 +121,21 @@ def cell_annotations(notes: DataFrame, cells: DataFrame) -> TableStream:
     def current_values(tables: Tables) -> DataFrame:
         return tables["notes"].dropna(subset=["field_value"])
 
-    marked = notes.join(cells.select("cell_id", F.lit(True).alias("listed")), "cell_id", "left")
-    return TableStream(marked, changes, merge, current_values, is_aggregated=False)
+    return TableStream(notes, changes, merge, current_values, is_aggregated=False)
 
 
 def bead_depth_grid(rows: DataFrame, beads: DataFrame, cuts: int = GRID_CUTS) -> TableStream:
-    """Molecules and mean depth per grid bin of every bead slice."""
+    """Molecules and mean depth per grid bin of every bead slice. A batch is summed per bead, then added to its bins."""
     binned = with_grid_bins(beads.filter(is_placed()), cuts).select(*BIN_KEY, "barcode")
     binned = materialize(binned.join(binned.groupBy(*BIN_KEY).agg(F.count("*").alias("n_beads")), list(BIN_KEY)))
-    usable = rows.filter((F.col("umis") > 0) & F.col("feature").isNotNull()).join(binned, list(SPATIAL_KEY))
-    bins = usable.groupBy(*BIN_KEY, "n_beads").agg(F.sum("umis").alias("total_umis"))
-    bins = bins.withColumn("mean_depth", F.col("total_umis") / F.col("n_beads"))
-    return TableStream(bins, lambda batch, _: {"bins": batch}, newest_by_key(bins=BIN_KEY), itemgetter("bins"))
+
+    def changes(batch: DataFrame, stored: Tables | None) -> Tables:
+        added = sum_repeats(batch, SPATIAL_KEY).join(binned, list(SPATIAL_KEY))
+        added = added.select(*BIN_KEY, "n_beads", F.col("umis").alias("total_umis"))
+        if stored is not None:
+            added = added.unionByName(stored["bins"].join(added, list(BIN_KEY), "left_semi").drop("mean_depth"))
+        bins = added.groupBy(*BIN_KEY, "n_beads").agg(F.sum("total_umis").alias("total_umis"))
+        return {"bins": bins.withColumn("mean_depth", F.col("total_umis") / F.col("n_beads"))}
+
+    merge = newest_by_key(bins=BIN_KEY)
+    return TableStream(usable_rows(rows, "feature"), changes, merge, itemgetter("bins"), is_aggregated=False)

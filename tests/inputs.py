@@ -101,6 +101,9 @@ def _awkward_rows(tables: Mapping[str, pa.Table]) -> dict[str, list[tuple]]:
         "slices": [
             (-3, "quoted", "other", '{"spot": "91", "hires": 1e-1, "lowres": 2}', None),
             (8, "list", "spot", '[{"lowres": 0.5}]', None),
+            (9, "trailing", "spot", '{"spot": 1, "lowres": 0.5} }', None),
+            (10, "twice", "spot", '{"note": 1, "note": 2, "lowres": 12345678901234567890123}', None),
+            (11, "single quotes", "spot", "{'lowres': 0.5}", None),
             (12, "nested", "bead", '{"spot": {"lowres": 1}, "hires": null, "lowres": true}', None),
         ],
         "spots": [*spots, (10, "no counts", 5000.0, 5000.0, 1)],

@@ -7,6 +7,7 @@ import pytest
 from cytoweave.operators import blocks as blocks_module
 from cytoweave.operators import pca
 from cytoweave.operators.blocks import pack_cells
+from cytoweave.operators.depth_model import analytic_residuals
 from cytoweave.operators.eigen import leading_eigenpairs
 from cytoweave.queries import expression, expression_sql, residuals
 from tests import dense
@@ -108,7 +109,7 @@ def test_large_and_small_units_side_by_side(spark, monkeypatch):
     monkeypatch.setattr(blocks_module, "MAX_BROADCAST_MODEL_ROWS", 0)
     random = np.random.default_rng(1)
     counts, units = random.poisson(random.gamma(1.0, size=(340, 300))), np.repeat([4, 9], [300, 40])
-    layer = residuals.analytic_residuals(pack_cells(dataset_of(spark, counts, part=units), "part", block_cells=32))
+    layer = analytic_residuals(pack_cells(dataset_of(spark, counts, part=units), "part", block_cells=32))
     expected = [dense.centred_residuals(pd.DataFrame(counts[units == unit]))[0].to_numpy() for unit in (4, 9)]
 
     def scores(loadings) -> np.ndarray:

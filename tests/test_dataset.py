@@ -6,13 +6,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cytoweave.operators.counts import assay_overview
 from cytoweave.operators.merge import stack_datasets, with_single_key
 from cytoweave.operators.metadata import add_metadata, attach_assay, rename_levels, set_identity
-from cytoweave.operators.names import with_unique_names
+from cytoweave.operators.names import matching_features, with_unique_names
 from cytoweave.operators.normalize import log_normalized
-from cytoweave.operators.quality import filter_min_support, with_cell_totals
+from cytoweave.operators.quality import filter_min_support, with_cell_totals, with_depth
 from cytoweave.operators.spatial import TissueCrop
-from cytoweave.operators.subset import drop_cells, filter_cells
+from cytoweave.operators.subset import cells_by_identity, drop_cells, filter_cells
+from cytoweave.operators.summaries import layer_values
 from cytoweave.queries import quality, quality_sql
 from cytoweave.sources.datasets import load_dataset
 from tests.compare import frame_of
@@ -32,7 +34,8 @@ def test_subsets_reach_every_table_and_drop_graphs(spark, small):
     full = log_normalized(small).with_cell_tables(notes=small.cells).with_graphs(snn=spark.range(1))
     kept, rest = filter_cells(full, F.col("kind") == 10), drop_cells(full, F.col("kind") == 10)
     assert (ids(kept.cells), ids(kept.cell_tables["notes"]), ids(rest.cells)) == ({0, 3}, {0, 3}, {1, 2})
-    assert ids(kept.counts) == ids(kept.count_rows) == ids(kept.layer("data")) == {0}
+    assert ids(kept.counts) == ids(kept.layer("data")) == {0}
+    assert dict(with_depth(kept).cells.select("cell_id", "n_count").collect()) == {0: 3, 3: 0}
     assert kept.graphs == {} and kept.features.count() == 3
 
 
@@ -53,6 +56,19 @@ def test_added_metadata_replace_columns_and_keep_all_cells(spark, small):
     assert dict(cells.collect()) == {0: None, 1: "x", 2: None, 3: None}
 
 
+def test_a_second_assay_can_be_described_and_fetched_like_genes(spark, small):
+    scores = spark.createDataFrame([(1, "B1/2", 0.75), (1, "other", 0.25)], "cell_id bigint, feature string, value double")
+    flagged = small.with_features(small.features.withColumn("is_variable", F.col("feature") > "f000"))
+    both = attach_assay(flagged, "scores", scores).with_default_assay("scores")
+    assert sorted(assay_overview(both).collect()) == [("rna", False, ["counts"], 4, 3, 2), ("scores", True, ["data"], 4, 2, 0)]
+    values = layer_values(both, matching_features(both.features, "^B", "feature"))
+    assert dict(values.select("cell_id", "value").collect()) == {0: 0.0, 1: 0.75, 2: 0.0, 3: 0.0}
+
+
+def test_cells_are_listed_by_identity(small):
+    assert sorted(cells_by_identity(set_identity(small, "kind"), ["10", "11"]).collect()) == [("10", 0), ("10", 3)]
+
+
 def test_unknown_cells_assays_and_layers_are_refused(spark, small):
     with pytest.raises(ValueError, match="99"):
         attach_assay(small, "scores", spark.createDataFrame([(99, "a", 1.0)], "cell_id bigint, feature string, value double"))

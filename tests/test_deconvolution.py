@@ -6,10 +6,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cytoweave.operators.deconvolution import classify_doublets
+from cytoweave.operators.deconvolution import classify_doublets, split_counts
 from cytoweave.operators.mixtures import LOG_MEANS, PairFitter, lognormal_poisson_table, poisson_weights
 from cytoweave.plans.annotation import decomposable_blocks
 from cytoweave.queries import deconvolution, deconvolution_sql
+from cytoweave.runtime import materialize
 from cytoweave.sources.store import load_tables
 from tests import dense
 from tests.compare import frame_of
@@ -73,6 +74,15 @@ def test_doublet_calls_agree_with_the_full_mixtures(spark, data_dir, bead_weight
     assert (beads["first_type"] != beads["second_type"]).all() and beads["first_share"].between(0.5, 1).all()
 
 
+def test_split_counts_add_up_to_the_beads_counts(spark, data_dir, slices):
+    split = deconvolution.split_doublet_counts(spark, data_dir).toPandas()
+    assert set(split.groupby(["slice_id", "barcode"])["celltype"].nunique()) == {1, 2}
+    for slice_id, rows in split.groupby("slice_id"):
+        summed = rows.pivot_table("expected_umis", "barcode", "feature", "sum", fill_value=0.0)
+        counts = slices[slice_id][0].loc[summed.index]
+        np.testing.assert_allclose(summed.reindex(columns=counts.columns, fill_value=0.0), counts)
+
+
 def test_planted_mixtures_are_recovered_across_platforms(spark):
     random, types = np.random.default_rng(0), np.array(["A", "B", "C", "D"])
     profiles = random.gamma(0.3, size=(4, 300))
@@ -87,12 +97,19 @@ def test_planted_mixtures_are_recovered_across_platforms(spark):
     counts = random.poisson(800 * mixed * random.lognormal(0, 0.4, 300) * random.lognormal(0, 0.3, mixed.shape))
     beads = dataset_of(spark, counts, slice_id=np.ones(240, int), x=np.zeros(240), y=np.zeros(240))
 
-    found = classify_doublets(*decomposable_blocks(beads, atlas)).toPandas().sort_values("cell_id")
+    blocks, platform = decomposable_blocks(beads, atlas)
+    classified = materialize(classify_doublets(blocks, platform))
+    found = classified.toPandas().sort_values("cell_id")
     assert list(found["first_type"]) == list(types[first])
     assert list(found["second_type"][120:]) == list(types[second[120:]])
     assert list(found["spot_class"]) == ["singlet"] * 120 + ["doublet_certain"] * 120
     assert found["first_share"][120:].mean() == pytest.approx(0.7, abs=0.03)
 
+    split = split_counts(blocks, classified, platform).filter("celltype = first_type").toPandas()
+    bead, gene = split["cell_id"], split["feature"].str[1:].astype(int)
+    planted = share[bead] * profiles[first[bead], gene] / mixed[bead, gene]
+    assert np.abs(split["expected_umis"] / split["umis"] - planted).mean() < 0.02
+
 
 @settings(max_examples=60, deadline=None, database=None, derandomize=True)
 @given(st.integers(0, 10**6), st.integers(1, 40), st.integers(1, 9), st.sampled_from([0.3, 30.0, 1e6]))

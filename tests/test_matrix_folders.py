@@ -7,6 +7,9 @@ import pytest
 
 from cytoweave.queries import loading_sql
 from cytoweave.sources.matrix_folders import folder_store, load_folders, named_counts, read_folder_lines
+from cytoweave.sources.slice_folders import read_slice_folders
+from cytoweave.sources.slices import with_image_positions
+from cytoweave.sources.tables import SCHEMAS, require_columns
 from tests.compare import assert_same_rows, frame_of, run_sql
 
 
@@ -48,3 +51,24 @@ def test_loading_a_folder_again_replaces_its_rows_even_by_none(spark, delivery,
     store.apply(load_folders(read_folder_lines(spark, str(tmp_path / "second"))))
     assert before.filter("folder = 'size line repeated'").count() == 2
     assert_same_rows(named_counts(store.tables()), before.filter("folder <> 'size line repeated'"))
+
+
+def test_slice_folders_become_the_input_tables_of_the_spot_job(spark, tmp_path):
+    files = {
+        "genes.tsv": "A1\tQelm\nA2\n",
+        "barcodes.tsv": "AAA-1\nCCC-1\nGGG-1\n",
+        "matrix.mtx": "2 3 2\n1 1 5\n2 2 7\n",
+        "positions.csv": "barcode,x,y\r\nAAA-1,10,20.5\r\nCCC-1,,oops\r\nOFF-TISSUE,1,1\r\n",
+    }
+    for folder in ("front", "rear"):
+        (tmp_path / folder).mkdir()
+        for name, text in files.items():
+            (tmp_path / folder / name).write_text(text)
+    (tmp_path / "rear" / "scale_factors.json").write_text('{\n "lowres": 0.5\n}\n')
+
+    tables = read_slice_folders(spark, str(tmp_path))
+    for name in ("slices", "spots", "spot_counts"):
+        require_columns(tables[name], SCHEMAS[name], name)
+    spots = with_image_positions(tables["spots"], tables["slices"]).select("slice_id", "barcode", "image_x", "image_y")
+    assert spots.count() == 6 and spots.dropna().collect() == [(1, "AAA-1", 5.0, 10.25)]
+    assert sorted(tables["spot_counts"].filter("slice_id = 0").collect()) == [(0, "AAA-1", "Qelm", 5), (0, "CCC-1", "A2", 7)]
