@@ -41,7 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except Exception:
         log.exception("Job %s failed after %.0f s", options.job, time.monotonic() - started)
         return 1
-    log.info("Job %s ended after %.0f s with %d rows in %s", options.job, time.monotonic() - started, n_rows, options.output)
+    log.info("Job %s ended after %.0f s with %d result rows", options.job, time.monotonic() - started, n_rows)
     return 0
 
 

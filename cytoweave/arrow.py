@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from types import SimpleNamespace
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,13 @@ Columns = SimpleNamespace
 Output = Iterable[Mapping[str, Any]]
 
 
+class Placement(NamedTuple):
+    """A number of tasks, and each group's task as an expression on the grouping keys."""
+
+    n_tasks: int
+    task: Column
+
+
 def ragged(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """An ``array`` column whose rows take `lengths` consecutive items of `values` each."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
@@ -69,12 +76,9 @@ def map_cogroups(
     keys: Sequence[str],
     kernel: Callable[[Columns, Columns], Output],
     schema: str,
-    placement: tuple[int, Column] | None = None,
+    placement: Placement | None = None,
 ) -> DataFrame:
-    """Call `kernel` on each bounded group of `left` with the rows of `right` that share its keys, possibly none.
-
-    `placement` gives a number of tasks and each group's task, as an expression over the keys.
-    """
+    """Call `kernel` on each bounded group of `left` with the rows of `right` that share its keys, possibly none."""
     keyed, arrow_schema = _with_keys(left, keys, schema)
 
     def run(key, left_table, right_table):
@@ -86,18 +90,20 @@ def map_cogroups(
     return _spread(left, keys, placement).cogroup(_spread(right, keys, placement)).applyInArrow(run, keyed)
 
 
-def _spread(frame: DataFrame, keys: Sequence[str], placement: tuple[int, Column] | None = None) -> GroupedData:
-    """Group by whole-number keys, dealing consecutive values of the last key out to different tasks."""
-    if placement is None:
-        tasks = task_count(frame.sparkSession)
-        last = F.col(keys[-1])
-        placement = tasks, F.pmod(F.hash(*keys[:-1], F.floor(last / tasks)) % tasks + last % tasks, F.lit(tasks))
-    tasks, task = placement
-    placed = frame.withColumn("_task", task.cast("int")).repartitionById(tasks, "_task")
+def _spread(frame: DataFrame, keys: Sequence[str], placement: Placement | None = None) -> GroupedData:
+    n_tasks, task = placement or _dealt_out(keys, task_count(frame.sparkSession))
+    placed = frame.withColumn("_task", task.cast("int")).repartitionById(n_tasks, "_task")
     # Spark sorts fastest on the first grouping column, so the finest key leads.
     return placed.groupBy(*reversed(keys), "_task")
 
 
+def _dealt_out(keys: Sequence[str], n_tasks: int) -> Placement:
+    """Send consecutive values of the last, whole-number key to different tasks, which a plain hash often would not."""
+    last = F.col(keys[-1])
+    first_task = F.hash(*keys[:-1], F.floor(last / n_tasks)) % n_tasks
+    return Placement(n_tasks, F.pmod(first_task + last % n_tasks, F.lit(n_tasks)))
+
+
 def _with_keys(frame: DataFrame, keys: Sequence[str], schema: str) -> tuple[StructType, pa.Schema]:
     key_fields = [StructField(key, frame.schema[key].dataType) for key in keys]
     keyed = StructType(key_fields + StructType.fromDDL(schema).fields)

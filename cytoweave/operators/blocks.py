@@ -10,16 +10,18 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cytoweave.arrow import Columns, Output, map_cogroups, map_rows
+from cytoweave.arrow import Columns, Output, Placement, map_cogroups, map_rows
 from cytoweave.dataset import COUNTS, Assay, Dataset
+from cytoweave.functions.columns import long_zero, type_of
 from cytoweave.operators.ordering import with_position
-from cytoweave.runtime import Lookup, checkpoint, concurrently, materialize, task_count
+from cytoweave.runtime import Extent, Lookup, checkpoint, concurrently, materialize, task_count
 
 BLOCK_CELLS = 1024
 TASK_CELLS = 128 * BLOCK_CELLS
@@ -43,6 +45,7 @@ class CellBlocks:
     cells: DataFrame
     counts: DataFrame
     packed: DataFrame
+    assay: str
     block_cells: int
     n_tasks: int
     smallest_unit: int
@@ -50,17 +53,17 @@ class CellBlocks:
 
     @property
     def feature_type(self) -> str:
-        return self.counts.schema["feature"].dataType.simpleString()
+        return type_of(self.counts, "feature")
 
     @property
     def most_blocks(self) -> int:
         """The number of blocks of the largest unit."""
         return math.ceil(self.largest_unit / self.block_cells)
 
-    def as_dataset(self, assay: str) -> Dataset:
+    def as_dataset(self) -> Dataset:
         """The cells and their counts, keyed by ``cell_id``."""
         counts = Assay.of_layers("feature", **{COUNTS: self.counts.drop("unit")})
-        return Dataset(self.cells, ("cell_id",)).with_assay(assay, counts)
+        return Dataset(self.cells, ("cell_id",)).with_assay(self.assay, counts)
 
 
 def pack_cells(
@@ -81,72 +84,83 @@ def pack_cells(
         keep_empty: whether cells without counts take part.
     """
     spark, key = dataset.cells.sparkSession, list(dataset.cell_key)
-    cells = dataset.cells.withColumn("unit", (F.col(unit) if unit else F.lit(0)).cast("bigint"))
-    cells = with_position(cells, ["unit", *order_by, *key], "_position")
-    if key != ["cell_id"]:
+    cells, sizes = _assign_blocks(dataset, unit, order_by, block_cells)
+    places = cells.select(*dict.fromkeys([*key, "unit", "cell_id", "_start"]))
+    counts = dataset.counts.withColumnRenamed(dataset.feature_key, "feature").join(places, key)
+    counts = materialize(counts.select("unit", "_start", "cell_id", "feature", "umis"))
+
+    # Any more tasks than `useful` could not each get a block.
+    useful = math.ceil(sizes.total / max(1, min(sizes.least, block_cells)))
+    n_tasks = max(1, min(task_count(spark), useful), math.ceil(sizes.total / TASK_CELLS))
+    placement = Placement(n_tasks, F.floor(F.col("_start") / max(sizes.total, 1) * n_tasks).cast("int"))
+    packed, measured = concurrently(
+        spark,
+        lambda: checkpoint(_packed_blocks(cells, counts, placement, carry, keep_empty)),
+        lambda: materialize(_with_totals(cells, counts, keep_empty)),
+    )
+    counts = counts.drop("_start")
+    return CellBlocks(measured, counts, packed, dataset.default_assay, block_cells, n_tasks, sizes.least, sizes.most)
+
+
+def _assign_blocks(
+    dataset: Dataset, unit: str | None, order_by: Sequence[Column | str], block_cells: int
+) -> tuple[DataFrame, Extent]:
+    """The cells with their ``_block`` within the unit and its ``_start`` among all cells, and the units' sizes."""
+    cells = dataset.cells.withColumn("unit", F.col(unit).cast("bigint") if unit else long_zero())
+    cells = with_position(cells, ["unit", *order_by, *dataset.cell_key], "_position")
+    if dataset.cell_key != ("cell_id",):
         cells = cells.withColumn("cell_id", F.col("_position"))
     spans = cells.groupBy("unit").agg(F.min("_position").alias("_first"), F.count("*").alias("unit_cells"))
     units = Lookup(spans, ["unit"])
-    least, most, total = units.extent("unit_cells")
 
-    # More tasks than this could not each get a block.
-    useful_tasks = math.ceil(total / max(1, min(least, block_cells)))
-    n_tasks = max(1, min(task_count(spark), useful_tasks), math.ceil(total / TASK_CELLS))
     block = F.floor((F.col("_position") - F.col("_first")) / block_cells)
     cells = units.attach(cells).withColumns({"_block": block, "_start": F.col("_first") + block * block_cells})
-    cells = materialize(cells.drop("_position", "_first"))
-    task = F.floor(F.col("_start") / max(total, 1) * n_tasks).cast("int")
-
-    counts = dataset.counts.join(cells.select(*dict.fromkeys([*key, "unit", "cell_id", "_start"])), key)
-    counts = materialize(counts.select("unit", "_start", "cell_id", F.col(dataset.feature_key).alias("feature"), "umis"))
-
-    def pack() -> DataFrame:
-        carried = (F.col(name).cast("double") for name in carry)
-        members = cells.select("_start", "unit", F.col("_block").alias("block"), "unit_cells", "cell_id", *carried)
-        schema = (
-            "unit bigint, block bigint, unit_cells bigint, cell_ids array<bigint>, depths array<double>, "
-            f"features array<{counts.schema['feature'].dataType.simpleString()}>, starts array<int>, "
-            "rows array<int>, umis binary" + "".join(f", {name} array<double>" for name in carry)
-        )
-        kernel = _packer(carry, keep_empty)
-        blocks = map_cogroups(members, counts.drop("unit"), ["_start"], kernel, schema, (n_tasks, task))
-        return checkpoint(blocks.withColumn("task", task).drop("_start"))
-
-    def measure() -> DataFrame:
-        totals = counts.groupBy("cell_id").agg(F.sum("umis").alias("n_count"))
-        metadata = cells.drop("n_count", "_block", "_start", "unit_cells")
-        return materialize(metadata.join(totals, "cell_id", "left" if keep_empty else "inner").fillna(0, ["n_count"]))
-
-    packed, measured = concurrently(spark, pack, measure)
-    return CellBlocks(measured, counts.drop("_start"), packed, block_cells, n_tasks, least, most)
-
-
-def _packer(carry: Sequence[str], keep_empty: bool) -> Callable[[Columns, Columns], Output]:
-    """A kernel that stores a block's counts feature by feature: ``starts`` points into ``rows`` and ``umis``."""
-
-    def pack(cells: Columns, counts: Columns) -> Output:
-        order = np.argsort(cells.cell_id)
-        if not keep_empty:
-            order = order[pd.Index(cells.cell_id[order]).isin(counts.cell_id)]
-        if len(order) == 0:
-            return
-        rows = pd.Index(cells.cell_id[order]).get_indexer(counts.cell_id)
-        columns, features = pd.factorize(counts.feature)
-        by_feature = np.argsort(columns.astype(np.min_scalar_type(len(features))), kind="stable")
-        yield {
-            "unit": cells.unit[0],
-            "block": cells.block[0],
-            "unit_cells": cells.unit_cells[0],
-            "cell_ids": [cells.cell_id[order]],
-            "depths": [np.bincount(rows, counts.umis, len(order)).astype(float)],
-            "features": [features],
-            "starts": [np.append(0, np.cumsum(np.bincount(columns))).astype(np.int32)],
-            "rows": [rows[by_feature].astype(np.int32)],
-            "umis": [counts.umis[by_feature].astype(float)],
-            **{name: [getattr(cells, name)[order]] for name in carry},
-        }
-
-    return pack
+    return materialize(cells.drop("_position", "_first")), units.extent("unit_cells")
+
+
+def _with_totals(cells: DataFrame, counts: DataFrame, keep_empty: bool) -> DataFrame:
+    totals = counts.groupBy("cell_id").agg(F.sum("umis").alias("n_count"))
+    metadata = cells.drop("n_count", "_block", "_start", "unit_cells")
+    return metadata.join(totals, "cell_id", "left" if keep_empty else "inner").fillna(0, ["n_count"])
+
+
+def _packed_blocks(
+    cells: DataFrame, counts: DataFrame, placement: Placement, carry: Sequence[str], keep_empty: bool
+) -> DataFrame:
+    carried = (F.col(name).cast("double") for name in carry)
+    members = cells.select("_start", "unit", F.col("_block").alias("block"), "unit_cells", "cell_id", *carried)
+    fields = [
+        "unit bigint, block bigint, unit_cells bigint, cell_ids array<bigint>, depths array<double>",
+        f"features array<{type_of(counts, 'feature')}>, starts array<int>, rows array<int>, umis binary",
+        *(f"{name} array<double>" for name in carry),
+    ]
+    kernel = partial(_pack_block, carry=carry, keep_empty=keep_empty)
+    blocks = map_cogroups(members, counts.drop("unit"), ["_start"], kernel, ", ".join(fields), placement)
+    return blocks.withColumn("task", placement.task).drop("_start")
+
+
+def _pack_block(cells: Columns, counts: Columns, carry: Sequence[str], keep_empty: bool) -> Output:
+    """Store a block's counts feature by feature: ``starts`` points into ``rows`` and ``umis``."""
+    order = np.argsort(cells.cell_id)
+    if not keep_empty:
+        order = order[pd.Index(cells.cell_id[order]).isin(counts.cell_id)]
+    if len(order) == 0:
+        return
+    rows = pd.Index(cells.cell_id[order]).get_indexer(counts.cell_id)
+    columns, features = pd.factorize(counts.feature)
+    by_feature = np.argsort(columns.astype(np.min_scalar_type(len(features))), kind="stable")
+    yield {
+        "unit": cells.unit[0],
+        "block": cells.block[0],
+        "unit_cells": cells.unit_cells[0],
+        "cell_ids": [cells.cell_id[order]],
+        "depths": [np.bincount(rows, counts.umis, len(order)).astype(float)],
+        "features": [features],
+        "starts": [np.append(0, np.cumsum(np.bincount(columns))).astype(np.int32)],
+        "rows": [rows[by_feature].astype(np.int32)],
+        "umis": [counts.umis[by_feature]],
+        **{name: [getattr(cells, name)[order]] for name in carry},
+    }
 
 
 def dense_counts(block: Columns, slots: np.ndarray) -> np.ndarray:

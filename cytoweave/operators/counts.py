@@ -121,7 +121,7 @@ def matrix_summary(dataset: Dataset) -> DataFrame:
 
 
 def assay_overview(dataset: Dataset) -> DataFrame:
-    """One row per assay: whether it is the default, its layers, and its numbers of cells, features and variable ones."""
+    """Per assay: whether it is the default, its layers, and its numbers of cells, features and variable ones."""
     rows = []
     for name, assay in dataset.assays.items():
         is_variable = F.col("is_variable") if "is_variable" in assay.features.columns else F.lit(False)

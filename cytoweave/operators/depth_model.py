@@ -14,13 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cytoweave.arrow import Columns, Output, map_groups
+from cytoweave.functions.columns import summed
 from cytoweave.functions.expression import SCALE_FACTOR
 from cytoweave.operators.blocks import CellBlocks, DenseLayer
 from cytoweave.operators.ordering import repeatable_sample
-from cytoweave.runtime import Lookup, checkpoint
+from cytoweave.runtime import Lookup, checkpoint, materialize
 
 MIN_CELLS = 5
 CELLS_PER_SQUARED_CLIP = 30
+MAX_RARE_RESIDUAL = 5
 SMOOTHING_KNOTS = 256
 BANDWIDTH_FACTOR = 3
 OUTLIER_MISFITS = 5
@@ -56,44 +58,15 @@ def regularised_model(
 
     Each feature's own estimates come from its moments and would absorb its biology. Sharing them among features of
     similar abundance leaves only what depth explains. With `floor_variance`, a typical count in a rare gene can't
-    give a residual above 5.
+    give a residual above `MAX_RARE_RESIDUAL`.
     """
-    cells, counts = blocks.cells, blocks.counts
-    sample = cells
+    sample = blocks.cells
     if blocks.largest_unit > n_sample:
-        sample = checkpoint(repeatable_sample(cells, ["unit"], sample_key, n_sample))
-    sample = sample.select("unit", "cell_id", F.col("n_count").cast("double").alias("depth"))
-
-    umis, depth = F.col("umis").cast("double"), F.col("depth")
-    sampled = F.when(depth.isNotNull(), umis).otherwise(0.0)
-    features = counts.join(sample.drop("unit"), "cell_id", "left").groupBy("unit", "feature")
-    features = features.agg(
-        F.count("*").alias("n_detected"),
-        F.sum(F.log1p(umis)).alias("log_sum"),
-        F.sum(sampled).alias("total"),
-        F.sum(sampled * (sampled - 1)).alias("excess"),
-        F.sum(F.coalesce(umis * depth, F.lit(0.0))).alias("cross"),
-    )
-    units = cells.groupBy("unit").agg(F.count("*").alias("n_cells"))
-    depths = sample.groupBy("unit").agg(F.sum(depth).alias("depths"), F.sum(depth * depth).alias("depth_squares"))
-    floor = F.pow(F.median("umis") / 5, 2) if floor_variance else F.lit(0.0)
-    floors = counts.groupBy("unit").agg(floor.alias("min_variance"))
-
-    rate = F.col("total") / F.col("depths")
-    mu_squares = rate * rate * F.col("depth_squares")
-    beyond_poisson = F.col("excess") - 2 * rate * F.col("cross") + mu_squares
-    estimates = features.filter(F.col("n_detected") >= min_cells).join(units, "unit").join(depths, "unit")
-    estimates = estimates.join(floors, "unit").select(
-        "unit",
-        "feature",
-        "n_cells",
-        "n_detected",
-        "min_variance",
-        F.expm1(F.round("log_sum", 10) / F.col("n_cells")).alias("gmean"),
-        rate.alias("rate"),
-        F.greatest(F.try_divide(beyond_poisson, mu_squares), F.lit(0.0)).alias("dispersion"),
-        (F.col("depths") / F.least("n_cells", F.lit(n_sample))).alias("mean_depth"),
-    )
+        sample = materialize(repeatable_sample(blocks.cells, ["unit"], sample_key, n_sample))
+    # Counts take few distinct values, so the median's partial aggregates stay small.
+    floor = F.pow(F.median("umis") / MAX_RARE_RESIDUAL, 2) if floor_variance else F.lit(0.0)
+    floors = blocks.counts.groupBy("unit").agg(floor.alias("min_variance"))
+    estimates = _moment_estimates(blocks, sample).filter(F.col("n_detected") >= min_cells).join(floors, "unit")
     schema = (
         f"feature {blocks.feature_type}, n_cells bigint, n_detected bigint, gmean double, "
         "rate double, dispersion double, min_variance double"
@@ -101,6 +74,39 @@ def regularised_model(
     return map_groups(estimates, ["unit"], _regularise, schema)
 
 
+def _moment_estimates(blocks: CellBlocks, sample: DataFrame) -> DataFrame:
+    """Per unit and feature: the geometric mean over all cells, and rate and dispersion over the sampled ones."""
+    sample = sample.select("unit", "cell_id", F.col("n_count").cast("double").alias("depth"))
+    depth = F.col("depth")
+    sampled = F.when(depth.isNotNull(), F.col("umis")).otherwise(0.0)
+    features = (
+        blocks.counts.join(sample.drop("unit"), "cell_id", "left")
+        .groupBy("unit", "feature")
+        .agg(
+            F.count("*").alias("n_detected"),
+            # Dropping the last digits gives equal counts an equal mean, whatever their order.
+            F.round(F.sum(F.log1p("umis")), 10).alias("log_sum"),
+            F.sum(sampled).alias("total"),
+            F.sum(sampled * (sampled - 1)).alias("excess"),
+            F.sum(sampled * depth).alias("cross"),
+        )
+    )
+    units = blocks.cells.groupBy("unit").agg(F.count("*").alias("n_cells"))
+    depths = sample.groupBy("unit").agg(
+        F.sum(depth).alias("depths"), F.sum(depth * depth).alias("depth_squares"), F.avg(depth).alias("mean_depth")
+    )
+    # The sum of (count - mu)^2 - count has the expectation dispersion * the sum of mu^2.
+    rate = F.col("total") / F.col("depths")
+    mu_squares = rate * rate * F.col("depth_squares")
+    beyond_poisson = F.col("excess") - 2 * rate * F.col("cross") + mu_squares
+    estimates = {
+        "gmean": F.expm1(F.col("log_sum") / F.col("n_cells")),
+        "rate": rate,
+        "dispersion": F.greatest(F.try_divide(beyond_poisson, mu_squares), F.lit(0.0)),
+    }
+    return features.join(units, "unit").join(depths, "unit").withColumns(estimates)
+
+
 def _regularise(features: Columns) -> Output:
     """Smooth one unit's estimates. Each is first put on a scale on which it barely depends on the mean."""
     gmean, seen = features.gmean, features.rate > 0
@@ -146,7 +152,8 @@ def residual_layer(blocks: CellBlocks, model: DataFrame) -> DenseLayer:
     For N cells the layer's model gains ``clip`` = sqrt(N/30), ``centre``, ``residual_variance`` (of residuals clipped
     to sqrt(N)) and ``rank``, from 1 within the unit by falling residual variance.
     """
-    layer = DenseLayer.of(blocks, model.withColumn("clip", F.sqrt(F.col("n_cells") / CELLS_PER_SQUARED_CLIP)), raw_residuals)
+    clip = F.sqrt(F.col("n_cells") / CELLS_PER_SQUARED_CLIP)
+    layer = DenseLayer.of(blocks, model.withColumn("clip", clip), raw_residuals)
 
     def block_sums(block: Columns, model: Columns, residuals: np.ndarray) -> dict:
         limit = np.sqrt(model.n_cells[0])
@@ -160,7 +167,7 @@ def residual_layer(blocks: CellBlocks, model: DataFrame) -> DenseLayer:
 
     names = ("wide", "wide_squares", "narrow")
     sums = layer.map_pieces(block_sums, f"feature {blocks.feature_type}, " + ", ".join(f"{n} double" for n in names))
-    sums = sums.groupBy("unit", "feature").agg(*(F.sum(name).alias(name) for name in names))
+    sums = sums.groupBy("unit", "feature").agg(*summed(*names))
     n = F.col("n_cells")
     variance = F.try_divide(F.greatest(F.col("wide_squares") - F.pow("wide", 2) / n, F.lit(0.0)), n - 1)
     by_variance = Window.partitionBy("unit").orderBy(F.round("residual_variance", 9).desc(), "feature")
@@ -205,7 +212,8 @@ def depth_corrected_counts(blocks: CellBlocks, model: DataFrame) -> DataFrame:
         mu = model.rate * model.median_depth
         corrected = np.floor(mu + residuals * np.sqrt(mu * (1 + model.dispersion * mu)) + 0.5)
         cells, features = np.nonzero(corrected > 0)
-        return {"cell_id": block.cell_ids[cells], "feature": model.feature[features], "umis": corrected[cells, features]}
+        umis = corrected[cells, features]
+        return {"cell_id": block.cell_ids[cells], "feature": model.feature[features], "umis": umis}
 
     layer = DenseLayer.of(blocks, unfloored.join(medians, "unit"), raw_residuals)
     return layer.map_pieces(restate, f"cell_id bigint, feature {blocks.feature_type}, umis bigint")
@@ -241,7 +249,8 @@ def depth_correlations(blocks: CellBlocks, model: DataFrame) -> DataFrame:
         F.avg("n_count").alias("mean_depth"), F.var_pop("n_count").alias("depth_variance")
     )
     layer = DenseLayer.of(blocks, model.join(depths, "unit"), lambda counts, depths, model: counts)
-    parts = [f"{name}_{part} double" for name in ("log", "residual") for part in ("sum", "squares", "cross", "min", "max")]
+    statistics = ("sum", "squares", "cross", "min", "max")
+    parts = [f"{name}_{statistic} double" for name in ("log", "residual") for statistic in statistics]
     sums = layer.map_pieces(block_sums, ", ".join([f"feature {blocks.feature_type}", *parts]))
     grouped = sums.join(layer.model, ["unit", "feature"]).groupBy(*model.columns)
     return grouped.agg(pearson("log").alias("r_log"), pearson("residual").alias("r_residual"))

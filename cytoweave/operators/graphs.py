@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytoweave.arrow import ragged
-from cytoweave.runtime import Lookup, task_count
+from cytoweave.functions.columns import each_below
+from cytoweave.runtime import Lookup, materialize, task_count
 
 MIN_OVERLAP = 1 / 15
 CHOOSERS_PER_ROW = 512
+COPY_SHARDS = 64
 SAME_PLACE = 1e-9
 BISECTIONS = 56
 
@@ -32,7 +34,7 @@ def shared_neighbor_edges(lists: DataFrame, min_weight: float = MIN_OVERLAP) ->
 
     met = choosers.filter(F.col("part").isNull()).select("unit", F.explode("others").alias("src"), "k", "others")
     if not popular.is_empty:
-        askers = popular.attach(choices).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+        askers = popular.attach(choices).withColumn("part", each_below(F.col("n_parts")))
         across = askers.join(choosers, ["unit", "via", "k", "part"]).withColumnRenamed("cell_id", "src")
         met = met.unionByName(across.select(*met.columns))
 
@@ -43,6 +45,47 @@ def shared_neighbor_edges(lists: DataFrame, min_weight: float = MIN_OVERLAP) ->
     return weighted.filter(F.col("weight") >= min_weight).drop("k")
 
 
+def graph_with_folded_copies(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each cell's ``vertex``, and the stored shared-neighbour graph of the vertices.
+
+    Among identical points, all but the first k have the same neighbours apart from themselves and are nobody's
+    neighbour. They would form a clique of quadratic size. They are folded into at most `COPY_SHARDS` vertices that
+    carry their summed weights instead, which leaves the modularity of every partition of the vertices unchanged.
+    """
+    sharded = _with_copy_shards(lists)
+    if sharded is None:
+        vertex_of = lists.select("unit", "cell_id", F.col("cell_id").alias("vertex"))
+        return vertex_of, materialize(shared_neighbor_edges(lists).drop("shared"))
+
+    shard_key, copies, k = ["unit", "copy_of", "shard"], F.col("copies"), F.col("k")
+    shards = sharded.dropna(subset=["shard"]).groupBy(*shard_key, F.size("neighbors").alias("k"))
+    shards = Lookup(shards.agg(F.min("cell_id").alias("vertex"), F.count("*").alias("copies")), shard_key)
+    folded = shards.attach(sharded, "left").withColumn("vertex", F.coalesce("vertex", "cell_id"))
+    folded = materialize(folded.select("unit", "cell_id", "neighbors", "vertex"))
+
+    edges = shared_neighbor_edges(folded.filter(F.col("vertex") == F.col("cell_id"))).drop("shared")
+    for end in ("src", "dst"):
+        sizes = Lookup(shards.table.select("unit", F.col("vertex").alias(end), copies), ["unit", end])
+        weight = F.col("weight") * F.coalesce(copies, F.lit(1))
+        edges = sizes.attach(edges, "left").withColumn("weight", weight).drop("copies")
+    among_copies = copies / 2 * (copies - 1) * (k - 1) / (k + 1)
+    loops = shards.table.select("unit", "vertex", "vertex", among_copies).toDF("unit", "src", "dst", "weight")
+    return folded.drop("neighbors"), materialize(edges.unionByName(loops))
+
+
+def _with_copy_shards(lists: DataFrame) -> DataFrame | None:
+    """Give the surplus copies in large groups their group, ``copy_of``, and a ``shard``; None if there are none."""
+    is_late_copy = (F.array_max("distances") == 0) & (F.array_max("neighbors") == F.col("cell_id"))
+    marked = lists.withColumn("copy_of", F.when(is_late_copy, F.get("neighbors", 1)))
+    groups = marked.dropna(subset=["copy_of"]).groupBy("unit", "copy_of")
+    groups = groups.agg(F.min("cell_id").alias("kth_copy"), F.count("*").alias("n_late"))
+    crowds = Lookup(groups.filter(F.col("n_late") > COPY_SHARDS), ["unit", "copy_of"])
+    if crowds.is_empty:
+        return None
+    shard = F.when(F.col("cell_id") > F.col("kth_copy"), F.pmod(F.xxhash64("cell_id"), F.lit(COPY_SHARDS)))
+    return crowds.attach(marked, "left").withColumn("shard", shard)
+
+
 def fuzzy_edges(lists: DataFrame, k: int) -> DataFrame:
     """The symmetric, locally scaled graph of `neighbor_lists` over unit vectors, by cosine distance.
 
@@ -59,10 +102,10 @@ def fuzzy_edges(lists: DataFrame, k: int) -> DataFrame:
     others = F.slice("neighbors", 2, k - 1).alias("other")
     scaled = lists.select("unit", "cell_id", others, strengths(F.slice("distances", 2, k - 1)).alias("strength"))
     choices = scaled.select("unit", "cell_id", F.inline(F.arrays_zip("other", "strength")))
-    pairs = choices.groupBy("unit", F.least("cell_id", "other").alias("src"), F.greatest("cell_id", "other").alias("dst"))
+    ends = F.least("cell_id", "other").alias("src"), F.greatest("cell_id", "other").alias("dst")
     both = F.when(F.count("*") == 2, F.min("strength") * F.max("strength")).otherwise(0.0)
     choosers = F.array_distinct(F.array(F.min("cell_id"), F.max("cell_id")))
-    return pairs.agg((F.sum("strength") - both).alias("weight"), choosers.alias("choosers"))
+    return choices.groupBy("unit", *ends).agg((F.sum("strength") - both).alias("weight"), choosers.alias("choosers"))
 
 
 def _membership_strengths(distances: np.ndarray, lengths: np.ndarray, target: float) -> np.ndarray:

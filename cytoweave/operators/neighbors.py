@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytoweave.arrow import Columns, Output, map_cogroups, map_groups, ragged
+from cytoweave.functions.columns import each_below, long_zero
 from cytoweave.functions.vectors import is_complete
 from cytoweave.operators.ordering import top_per_group
 from cytoweave.runtime import Lookup, checkpoint, materialize
@@ -53,7 +54,7 @@ def points_of(cells: DataFrame, column: str, length: int) -> DataFrame:
     """The cells whose array column holds exactly `length` finite numbers, as the points of unit 0."""
     usable = cells.filter(is_complete(F.col(column), length))
     vec = F.col(column).cast("array<double>")
-    return usable.select(F.lit(0).cast("bigint").alias("unit"), "cell_id", vec.alias("vec"))
+    return usable.select(long_zero().alias("unit"), "cell_id", vec.alias("vec"))
 
 
 class PointIndex:
@@ -84,37 +85,53 @@ class PointIndex:
         """
         if not self._levels:
             probes, sizes = (self.located, self.sizes) if queries is None else (_at_root(queries), None)
-            return self._scan(probes, self.located, k, sizes).select("unit", "cell_id", "neighbors", "distances")
+            return self._scan(probes, self.located, k, sizes)
 
         # Of identical points only the k with the lowest ids can ever be returned.
         members = materialize(top_per_group(self.located, [*BUCKET, "vec"], ["cell_id"], k).drop("rank"))
         homes = self.located if queries is None else self._route(_at_root(queries))
         if recall < 1:
             homes = self._calibrate(homes, members, k, recall).attach(homes)
-        return self._search_buckets(homes if recall < 1 else homes.withColumn("reach", F.lit(1.0)), members, k)
+        else:
+            homes = homes.withColumn("reach", F.lit(1.0))
+        return self._search_buckets(homes, members, k)
 
     def _search_buckets(self, homes: DataFrame, members: DataFrame, k: int) -> DataFrame:
         """Search each query's own bucket, then all others within ``reach`` times its k-th distance so far."""
         first = materialize(_closest(self._scan(homes.drop("reach"), members, k), k))
-        radius = F.coalesce(F.get("distances", k - 1), F.lit(float("inf")))
-        outgoing = homes.drop("radius").join(first, ["unit", "cell_id"], "left")
-        outgoing = outgoing.select("unit", "cell_id", "vec", "reach", F.col("bucket").alias("home"), radius.alias("radius"))
-        away = self._route(outgoing.withColumn("bucket", F.lit(0).cast("bigint")))
-        second = self._scan(away.filter(F.col("bucket") != F.col("home")), members, k)
-        return _closest(first.unionByName(second.select(*first.columns)), k)
+        outgoing = homes.join(first, ["unit", "cell_id"], "left").select(
+            "unit",
+            long_zero().alias("bucket"),
+            F.col("bucket").alias("home"),
+            "cell_id",
+            "vec",
+            "reach",
+            F.coalesce(F.get("distances", k - 1), F.lit(math.inf)).alias("radius"),
+        )
+        away = self._route(outgoing).filter(F.col("bucket") != F.col("home"))
+        return _closest(first.unionByName(self._scan(away, members, k)), k)
 
     def _calibrate(self, homes: DataFrame, members: DataFrame, k: int, recall: float) -> Lookup:
-        """Per unit, the least ``reach`` on the ladder with which sampled queries find the wanted share of neighbours."""
-        sample = top_per_group(homes, ["unit"], [F.xxhash64("cell_id"), "cell_id"], RECALL_SAMPLE)
+        """Per unit, the least ``reach`` with which a sample of the queries finds the wanted share of its neighbours.
+
+        Every sampled query is asked once per step of the ladder, under an id of its own. The last step is exact.
+        """
+        sample = top_per_group(homes, ["unit"], [F.xxhash64("cell_id"), "cell_id"], RECALL_SAMPLE, "query")
         trials = sample.select("*", F.posexplode(F.lit(list(REACH_LADDER))).alias("step", "reach"))
-        trials = materialize(trials.withColumn("cell_id", (F.col("rank") * len(REACH_LADDER) + F.col("step")).cast("bigint")))
-        found = self._search_buckets(trials.drop("rank", "step"), members, k)
-        found = checkpoint(found.join(trials.select("unit", "cell_id", "rank", "reach"), ["unit", "cell_id"]))
-        truth = found.filter(F.col("reach") == 1).select("unit", "rank", F.array_max("distances").alias("limit"))
+        trial_id = F.col("query").cast("bigint") * len(REACH_LADDER) + F.col("step")
+        trials = materialize(trials.withColumn("cell_id", trial_id).drop("step"))
+
+        found = self._search_buckets(trials.drop("query"), members, k)
+        found = materialize(found.join(trials.drop("vec"), ["unit", "cell_id"]))
+        truth = found.filter(F.col("reach") == 1).select("unit", "query", F.array_max("distances").alias("limit"))
         hits = F.size(F.filter("distances", lambda distance: distance <= F.col("limit")))
-        rates = found.join(truth, ["unit", "rank"]).groupBy("unit", "reach")
-        rates = rates.agg((F.sum(hits) / F.sum(F.size("distances"))).alias("recall"))
-        return Lookup(rates.filter(F.col("recall") >= recall).groupBy("unit").agg(F.min("reach").alias("reach")), ["unit"])
+        sufficient = (
+            found.join(truth, ["unit", "query"])
+            .groupBy("unit", "reach")
+            .agg((F.sum(hits) / F.sum(F.size("distances"))).alias("recall"))
+            .filter(F.col("recall") >= recall)
+        )
+        return Lookup(sufficient.groupBy("unit").agg(F.min("reach").alias("reach")), ["unit"])
 
     def _learn_centres(self, is_root: bool) -> DataFrame:
         """k-means centres from a bounded sample of each bucket. One that is small enough gets a single centre."""
@@ -136,7 +153,7 @@ class PointIndex:
         carried = [field for field in probes.schema if field.name not in BUCKET]
         schema = ", ".join(["child int", *(f"{field.name} {field.dataType.simpleString()}" for field in carried)])
         left = sizes.attach(probes).withColumn("tile", _own_tile(tiles))
-        right = sizes.attach(centres).withColumn("tile", _every_tile(tiles))
+        right = sizes.attach(centres).withColumn("tile", each_below(tiles))
         moved = map_cogroups(left, right, [*BUCKET, "tile"], _choose_children, schema)
         return moved.withColumn("bucket", F.col("bucket") * self.tiling.fanout + F.col("child")).drop("child", "tile")
 
@@ -151,8 +168,9 @@ class PointIndex:
             side = side.withColumn("probe_tile", probe_tile(F.ceil(F.col("n_points") / self.tiling.tile_queries)))
             return side.drop("n_points")
 
-        left, right = tiled(probes, _every_tile, _own_tile), tiled(members, _own_tile, _every_tile)
-        return map_cogroups(left, right, [*BUCKET, "member_tile", "probe_tile"], partial(_nearest, k=k), _LISTS)
+        left, right = tiled(probes, each_below, _own_tile), tiled(members, _own_tile, each_below)
+        lists = map_cogroups(left, right, [*BUCKET, "member_tile", "probe_tile"], partial(_nearest, k=k), _LISTS)
+        return lists.drop("bucket", "member_tile", "probe_tile")
 
 
 def neighbor_lists(points: DataFrame, k: int, recall: float = 1.0, tiling: Tiling = Tiling()) -> DataFrame:
@@ -180,7 +198,7 @@ def neighbor_rows(lists: DataFrame) -> DataFrame:
 
 
 def _at_root(points: DataFrame) -> DataFrame:
-    return points.select("unit", F.lit(0).cast("bigint").alias("bucket"), "cell_id", "vec")
+    return points.select("unit", long_zero().alias("bucket"), "cell_id", "vec")
 
 
 def _bucket_sizes(points: DataFrame) -> Lookup:
@@ -191,10 +209,6 @@ def _own_tile(n_tiles: Column) -> Column:
     return F.pmod(F.xxhash64("cell_id", "bucket"), n_tiles)
 
 
-def _every_tile(n_tiles: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), n_tiles - 1))
-
-
 def _closest(lists: DataFrame, k: int) -> DataFrame:
     """Merge the partial neighbour lists of each query."""
     entries = F.flatten(F.collect_list(F.arrays_zip("distances", "neighbors")))

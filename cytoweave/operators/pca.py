@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytoweave.arrow import Columns, Output, fold_groups, map_rows
+from cytoweave.functions.columns import long_zero
 from cytoweave.functions.vectors import array_sum
 from cytoweave.operators.blocks import DenseLayer, Formula, expand
 from cytoweave.operators.eigen import leading_eigenpairs
@@ -78,7 +80,7 @@ def fit_joint_components(
     spark = layer.model.sparkSession
     chosen = spark.createDataFrame([(feature,) for feature in features], f"feature {layer.blocks.feature_type}")
     layer = replace(layer, model=layer.model.join(F.broadcast(chosen), "feature", "left_semi"))
-    rows = layer.rows().withColumn("unit", F.lit(0).cast("bigint"))
+    rows = layer.rows().withColumn("unit", long_zero())
     solve = partial(leading_eigenpairs, count=n_components, tolerance=tolerance)
     return Components(checkpoint(_fit_by_gram(layer, rows, pd.Index(features), solve)))
 
@@ -146,30 +148,47 @@ def _fit_few_cells(blocks: Iterator[Columns], formula: Formula, solve: Callable)
 
 
 def _fit_by_gram(layer: DenseLayer, rows: DataFrame, features: pd.Index | None, solve: Callable) -> DataFrame:
-    """Sum Z'Z in strips of its upper triangle: per task, then per strip if there are many tasks, then per unit."""
-    strip = f"sums binary, n_cells bigint, features array<{layer.blocks.feature_type}>"
+    """Sum Z'Z in strips of its upper triangle: first within each task, then over a tree of tasks, then per unit."""
+    blocks = layer.blocks
+    strip = f"sums binary, n_cells bigint, features array<{blocks.feature_type}>"
     kernel = partial(_partial_grams, formula=layer.formula, features=features)
-    strips = map_rows(rows, kernel, f"unit bigint, strip int, {strip}")
-    if min(layer.blocks.n_tasks, layer.blocks.most_blocks if features is None else np.inf) > MAX_DIRECT_PARTIALS:
-        strips = fold_groups(strips, ["unit", "strip"], _add_strips, strip)
+    strips = map_rows(rows, kernel, f"unit bigint, task int, strip int, {strip}")
+
+    n_partials = min(blocks.n_tasks, blocks.most_blocks) if features is None else blocks.n_tasks
+    while n_partials > MAX_DIRECT_PARTIALS:
+        branches = strips.withColumn("task", F.floor(F.col("task") / MAX_DIRECT_PARTIALS))
+        strips = fold_groups(branches, ["unit", "task", "strip"], _add_strips, strip)
+        n_partials = math.ceil(n_partials / MAX_DIRECT_PARTIALS)
     return fold_groups(strips, ["unit"], partial(_fit_gram, solve=solve), _fit_schema(layer))
 
 
 def _partial_grams(blocks: Iterator[Columns], formula: Formula, features: pd.Index | None) -> Output:
-    for unit, unit_blocks in groupby(blocks, attrgetter("unit")):
+    for (unit, task), run in groupby(blocks, attrgetter("unit", "task")):
         strips, n_cells = {}, 0
-        for block in unit_blocks:
-            names, values = block.model.feature, expand(block, formula)
-            if features is not None:
-                own, names, values = values, features.to_numpy(), np.zeros((len(values), len(features)))
-                values[:, features.get_indexer(block.model.feature)] = own
+        for block in run:
+            names, values = _in_columns(block, formula, features)
             n_cells += len(values)
             for top in range(0, len(names), GRAM_STRIP_ROWS):
                 strips[top] = strips.get(top, 0) + values[:, top : top + GRAM_STRIP_ROWS].T @ values[:, top:]
         for top, sums in strips.items():
-            strip_names = names[top : top + GRAM_STRIP_ROWS]
-            number = top // GRAM_STRIP_ROWS
-            yield {"unit": unit, "strip": number, "sums": [sums], "n_cells": n_cells, "features": [strip_names]}
+            yield {
+                "unit": unit,
+                "task": task,
+                "strip": top // GRAM_STRIP_ROWS,
+                "sums": [sums],
+                "n_cells": n_cells,
+                "features": [names[top : top + GRAM_STRIP_ROWS]],
+            }
+
+
+def _in_columns(block: Columns, formula: Formula, features: pd.Index | None) -> tuple[np.ndarray, np.ndarray]:
+    """A block's feature names and dense values: for its own model, or spread out over a common list of `features`."""
+    own = expand(block, formula)
+    if features is None:
+        return block.model.feature, own
+    values = np.zeros((len(own), len(features)))
+    values[:, features.get_indexer(block.model.feature)] = own
+    return features.to_numpy(), values
 
 
 def _add_strips(parts: Iterator[Columns]) -> Output:
@@ -193,7 +212,10 @@ def _fit_gram(parts: Iterator[Columns], solve: Callable) -> Output:
     yield _fit_row(features, *solve(gram), np.trace(gram), n_cells)
 
 
-def _fit_row(features: np.ndarray, eigenvalues: np.ndarray, directions: np.ndarray, squares: float, n_cells: int) -> dict:
+def _fit_row(
+    features: np.ndarray, eigenvalues: np.ndarray, directions: np.ndarray, squares: float, n_cells: int
+) -> dict:
+    """Drop the negligible components, then give the others unit length and their sign."""
     kept = eigenvalues > max(NEGLIGIBLE_EIGENVALUE * eigenvalues[0], NEGLIGIBLE_EIGENVALUE**2)
     loadings = directions[:, kept] / np.linalg.norm(directions[:, kept], axis=0)
     largest = np.abs(loadings).round(12).argmax(axis=0)

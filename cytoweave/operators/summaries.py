@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytoweave.dataset import DATA, Dataset
+from cytoweave.functions.columns import type_of
 from cytoweave.functions.expression import log_level
 from cytoweave.operators.normalize import scaling_model, with_scaled_values
 from cytoweave.operators.ordering import exact_quantiles, top_per_group, with_position
@@ -118,7 +119,7 @@ def group_heatmap(dataset: Dataset, markers: DataFrame, column: str) -> DataFram
     feature = dataset.feature_key
     listed = sorted(collect_bounded(markers.select(column, "rank", feature), "heat map genes", limit=10_000))
     genes = list(dict.fromkeys(row[feature] for row in listed))
-    gene_list = F.lit(genes).cast(f"array<{markers.schema[feature].dataType.simpleString()}>")
+    gene_list = F.lit(genes).cast(f"array<{type_of(markers, feature)}>")
 
     cells = dataset.cells.select(*dataset.cell_key, column, "n_count")
     cells = with_position(cells, [column, *dataset.cell_key], "cell_pos", start=1)

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cytoweave.functions.columns import long_zero
 from cytoweave.operators.neighbors import PointIndex, neighbor_rows
 from cytoweave.operators.ordering import top_per_group
 from cytoweave.runtime import Lookup, concurrently, materialize
@@ -30,48 +31,52 @@ def find_anchors(
         atlas, query: stored points in one space.
         atlas_unit: the atlas unit that serves a query ``unit``, as an expression on it; by default unit 0.
 
-    Returns the query's ``unit``, ``ref_cell_id``, ``query_cell_id``, ``shared`` and ``score``. ``shared`` is the overlap
-    of the two cells' neighbourhoods, `k_score` cells on either side, and ``score`` rescales it to 0..1 between the
-    unit's 1st and 90th percentiles. Only atlas cells that some query cell picked search back, so the work follows
+    Returns the query's ``unit``, ``ref_cell_id``, ``query_cell_id``, ``shared`` and ``score``. ``shared`` is the
+    overlap of the two cells' neighbourhoods, `k_score` cells on either side, and ``score`` rescales it to 0..1 between
+    the unit's 1st and 90th percentiles. Only atlas cells that some query cell picked search back, so the work follows
     the number of query cells however many units share the atlas.
     """
-    spark = query.sparkSession
-    atlas_unit = (F.lit(0) if atlas_unit is None else atlas_unit).cast("bigint")
+    if k_anchor > k_score:
+        raise ValueError("k_anchor must not exceed k_score.")
+    spark, home = query.sparkSession, long_zero() if atlas_unit is None else atlas_unit.cast("bigint")
     atlas_index, query_index = concurrently(spark, lambda: PointIndex(atlas), lambda: PointIndex(query))
 
     def around(index: PointIndex, points: DataFrame | None, key: str, name: str) -> DataFrame:
-        lists = index.search(max(k_anchor, k_score), points, recall)
+        lists = index.search(k_score, points, recall)
         return materialize(lists.select("unit", F.col("cell_id").alias(key), F.col("neighbors").alias(name)))
 
-    def pick_and_search_back() -> list[DataFrame]:
-        forward = around(atlas_index, query.withColumn("unit", atlas_unit), "query_cell_id", "query_in_atlas")
-        forward = forward.drop("unit").join(query.select("unit", F.col("cell_id").alias("query_cell_id")), "query_cell_id")
-        picked = forward.select("unit", F.explode(F.slice("query_in_atlas", 1, k_anchor)).alias("cell_id")).distinct()
-        picked = picked.withColumn("home", atlas_unit).join(atlas.withColumnRenamed("unit", "home"), ["home", "cell_id"])
-        at_home = atlas.join(picked.select(F.col("home").alias("unit"), "cell_id"), ["unit", "cell_id"], "left_semi")
-        return [forward] + concurrently(
-            spark,
-            lambda: around(query_index, picked, "ref_cell_id", "ref_in_query"),
-            lambda: around(atlas_index, at_home, "ref_cell_id", "ref_in_atlas").withColumnRenamed("unit", "home"),
-        )
-
-    (forward, backward, ref_own), query_own = concurrently(
-        spark, pick_and_search_back, lambda: around(query_index, None, "query_cell_id", "query_in_query")
+    def closest(name: str) -> Column:
+        return F.slice(name, 1, k_anchor)
+
+    query_in_atlas, query_in_query = concurrently(
+        spark,
+        lambda: around(atlas_index, query.withColumn("unit", home), "query_cell_id", "query_in_atlas"),
+        lambda: around(query_index, None, "query_cell_id", "query_in_query"),
     )
-    pairs = (
-        backward.withColumn("home", atlas_unit)
-        .join(ref_own, ["home", "ref_cell_id"])
-        .withColumn("query_cell_id", F.explode(F.slice("ref_in_query", 1, k_anchor)))
-        .join(forward, ["unit", "query_cell_id"])
-        .filter(F.array_contains(F.slice("query_in_atlas", 1, k_anchor), F.col("ref_cell_id")))
-        .join(query_own, ["unit", "query_cell_id"])
+    query_side = query_in_query.join(query_in_atlas.drop("unit"), "query_cell_id")
+
+    picks = query_side.select("unit", home.alias("home"), F.explode(closest("query_in_atlas")).alias("cell_id"))
+    picked = materialize(picks.distinct().join(atlas.withColumnRenamed("unit", "home"), ["home", "cell_id"]))
+    picked_once = atlas.join(picked.select(F.col("home").alias("unit"), "cell_id"), ["unit", "cell_id"], "left_semi")
+    ref_in_query, ref_in_atlas = concurrently(
+        spark,
+        lambda: around(query_index, picked, "ref_cell_id", "ref_in_query"),
+        lambda: around(atlas_index, picked_once, "ref_cell_id", "ref_in_atlas"),
     )
-    in_atlas, in_query = (
-        F.size(F.array_intersect(F.slice(f"ref_in_{side}", 1, k_score), F.slice(f"query_in_{side}", 1, k_score)))
-        for side in ("atlas", "query")
+    ref_side = ref_in_query.join(ref_in_atlas.drop("unit"), "ref_cell_id")
+
+    in_atlas = F.size(F.array_intersect("ref_in_atlas", "query_in_atlas"))
+    in_query = F.size(F.array_intersect("ref_in_query", "query_in_query"))
+    anchors = (
+        ref_side.withColumn("query_cell_id", F.explode(closest("ref_in_query")))
+        .join(query_side, ["unit", "query_cell_id"])
+        .filter(F.array_contains(closest("query_in_atlas"), F.col("ref_cell_id")))
+        .select("unit", "ref_cell_id", "query_cell_id", (in_atlas + in_query).alias("shared"))
     )
-    anchors = materialize(pairs.select("unit", "ref_cell_id", "query_cell_id", (in_atlas + in_query).alias("shared")))
+    return _with_scores(materialize(anchors))
+
 
+def _with_scores(anchors: DataFrame) -> DataFrame:
     # An overlap takes at most 2 * k_score + 1 values, which bounds the state of these exact percentiles.
     limits = anchors.groupBy("unit").agg(F.percentile("shared", [0.01, 0.9]).alias("limits"))
     low, high = F.col("limits")[0], F.col("limits")[1]

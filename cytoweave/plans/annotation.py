@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cytoweave.dataset import Dataset
 from cytoweave.functions.vectors import unit_length
 from cytoweave.operators.blocks import CellBlocks, DenseLayer, pack_cells
-from cytoweave.operators.counts import with_stored_counts
+from cytoweave.operators.counts import of_listed_cells, with_stored_counts
 from cytoweave.operators.deconvolution import (
     Platform,
     deep_placed_beads,
@@ -20,19 +20,20 @@ from cytoweave.operators.deconvolution import (
     type_sizes,
 )
 from cytoweave.operators.depth_model import most_variable
-from cytoweave.operators.metadata import attach_assay
+from cytoweave.operators.metadata import attach_assay, levels_of
 from cytoweave.operators.pca import embed_all_cells, fit_components
 from cytoweave.operators.quality import with_depth
-from cytoweave.operators.transfer import anchor_weights, class_scores, find_anchors, with_all_classes
+from cytoweave.operators.subset import keep_cells
+from cytoweave.operators.transfer import anchor_weights, best_classes, class_scores, find_anchors, with_all_classes
 from cytoweave.plans.reduction import (
     COMPONENT_TOLERANCE,
-    N_RESIDUAL_FEATURES,
     NEIGHBOR_RECALL,
+    N_RESIDUAL_FEATURES,
     normalized,
     reduce_units,
     with_layout,
 )
-from cytoweave.runtime import concurrently, materialize
+from cytoweave.runtime import Lookup, concurrently, materialize
 
 ATLAS_SAMPLE = 3000
 PREDICTIONS = "predictions"
@@ -55,7 +56,7 @@ def normalized_atlas(atlas: Dataset) -> DenseLayer:
 def prepared_atlas(residuals: DenseLayer, n_dims: int = 30) -> Dataset:
     """The atlas with its depth model and feature ranks, its components and a layout."""
     reduction = reduce_units(residuals, n_dims)
-    return with_layout(reduction.attach_to(residuals.blocks.as_dataset("rna")), reduction.points)
+    return with_layout(reduction.attach_to(residuals.blocks.as_dataset()), reduction.points)
 
 
 def shared_space(
@@ -95,10 +96,13 @@ def labels_of(cells: DataFrame, column: str) -> DataFrame:
     return cells.select("cell_id", F.col(column).alias("label")).dropna()
 
 
-def anchors_between(atlas: DenseLayer, query: DenseLayer, labels: DataFrame, atlas_unit: Column | None = None) -> DataFrame:
+def anchors_between(
+    atlas: DenseLayer, query: DenseLayer, labels: DataFrame, atlas_unit: Column | None = None
+) -> DataFrame:
     """The anchors between each query unit and the labelled atlas cells, from the residuals of both."""
     space = shared_space(atlas, query, atlas_unit)
-    return find_anchors(space.atlas.join(labels, "cell_id", "left_semi"), space.query, atlas_unit, recall=NEIGHBOR_RECALL)
+    labelled = materialize(of_listed_cells(space.atlas, labels))
+    return find_anchors(labelled, space.query, atlas_unit, recall=NEIGHBOR_RECALL)
 
 
 def anchor_votes(anchors: DataFrame, points: DataFrame, labels: DataFrame) -> DataFrame:
@@ -128,10 +132,28 @@ def transfer_labels(atlas: DenseLayer, query: DenseLayer, column: str, n_dims: i
     anchors, own = concurrently(
         labels.sparkSession, lambda: anchors_between(atlas, query, labels), lambda: reduce_units(query, n_dims)
     )
-    dataset = own.attach_to(query.blocks.as_dataset("spatial"))
+    dataset = own.attach_to(query.blocks.as_dataset())
     return with_predictions(dataset, transferred_scores(anchors, own.points, labels), anchors)
 
 
+def held_out_predictions(atlas: Dataset, column: str = "celltype", split_by: str = "donor") -> DataFrame:
+    """Deal the values of `split_by` into two folds and label each fold's cells from the other's, by counts alone."""
+    known = atlas.cells.select("cell_id", split_by, column).dropna()
+    known = materialize(of_listed_cells(known, atlas.count_rows.select("cell_id").distinct()))
+    folds = levels_of(known, split_by).select(split_by, (F.col("level_idx") % 2).alias("fold"))
+    cells = Lookup(folds, [split_by]).attach(known)
+
+    residuals = normalized(pack_cells(keep_cells(atlas, cells), "fold"), ATLAS_SAMPLE)
+    labels = labels_of(known, column)
+    anchors, own = concurrently(
+        labels.sparkSession,
+        lambda: anchors_between(residuals, residuals, labels, atlas_unit=1 - F.col("unit")),
+        lambda: reduce_units(residuals),
+    )
+    best = best_classes(anchor_votes(anchors, own.points, labels)).withColumnRenamed("top_label", "predicted")
+    return cells.join(best, "cell_id", "left").select("cell_id", "fold", column, "predicted", "top_score")
+
+
 def marker_profiles(beads: Dataset, atlas: Dataset) -> tuple[DataFrame, DataFrame]:
     """The atlas's stored type profiles, and its type-specific features among those that the beads detect."""
     profiles, n_types, seen = concurrently(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytoweave.dataset import Dataset
+from cytoweave.functions.columns import long_zero
 from cytoweave.functions.expression import log_level
 from cytoweave.functions.vectors import leading_dims
 from cytoweave.operators.blocks import CellBlocks, DenseLayer
@@ -41,8 +42,9 @@ class Reduction:
 
     def attach_to(self, dataset: Dataset) -> Dataset:
         """Add the scores as the cell table ``pca``, and the models ``features``, ``loadings`` and ``spread``."""
-        dataset = dataset.with_cell_tables(pca=self.points)
-        return dataset.with_models(features=self.layer.model, loadings=self.components.loadings, spread=self.components.spread)
+        return dataset.with_cell_tables(pca=self.points).with_models(
+            features=self.layer.model, loadings=self.components.loadings, spread=self.components.spread
+        )
 
 
 def scaled_variable_layer(blocks: CellBlocks, n_features: int = 2000) -> tuple[DenseLayer, DataFrame]:
@@ -53,7 +55,7 @@ def scaled_variable_layer(blocks: CellBlocks, n_features: int = 2000) -> tuple[D
     ranking, scaling = concurrently(
         blocks.cells.sparkSession,
         lambda: rank_variable_features(blocks.counts, "feature", n_cells),
-        lambda: materialize(scaling_model(values, "feature", n_cells).withColumn("unit", F.lit(0).cast("bigint"))),
+        lambda: materialize(scaling_model(values, "feature", n_cells).withColumn("unit", long_zero())),
     )
     model = scaling.join(ranking.filter(F.col("rank") <= n_features), "feature", "left_semi")
     return DenseLayer(blocks, model, scaled_block, n_features), ranking
@@ -82,7 +84,7 @@ def reduce_jointly(residuals: DenseLayer, n_dims: int = 30) -> Reduction:
     features = consensus_features(residuals.model, N_RESIDUAL_FEATURES)
     components = fit_joint_components(residuals, features, n_dims, COMPONENT_TOLERANCE)
     points = embed_all_cells(residuals, components.loadings.drop("unit"), n_dims)
-    return Reduction(residuals, components, materialize(points.withColumn("unit", F.lit(0).cast("bigint"))))
+    return Reduction(residuals, components, materialize(points.withColumn("unit", long_zero())))
 
 
 def cluster_points(points: DataFrame, resolution: float) -> Clustering:
@@ -103,9 +105,9 @@ def with_clusters_and_layout(dataset: Dataset, points: DataFrame, resolution: fl
     return add_metadata(laid_out, clustering.clusters.drop("unit")).with_graphs(snn=clustering.edges)
 
 
-def clustered_dataset(reduction: Reduction, assay: str, resolution: float, n_dims: int = 30) -> Dataset:
+def clustered_dataset(reduction: Reduction, resolution: float, n_dims: int = 30) -> Dataset:
     """The cells of a reduction with its models, clustered and laid out on its first `n_dims` components."""
-    dataset = reduction.attach_to(reduction.layer.blocks.as_dataset(assay))
+    dataset = reduction.attach_to(reduction.layer.blocks.as_dataset())
     return with_clusters_and_layout(dataset, reduction.leading(n_dims), resolution)
 
 

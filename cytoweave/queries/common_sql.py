@@ -54,14 +54,18 @@ totals AS (
 SPOT_COUNTS = _SPATIAL_COUNTS.format(kind="spot")
 BEAD_COUNTS = _SPATIAL_COUNTS.format(kind="bead")
 
+_GRID_BIN = """least(99, floor(coalesce(
+    100 * ({axis} - min({axis}) OVER s) / nullif(max({axis}) OVER s - min({axis}) OVER s, 0), 0
+)))::INT AS bin_{axis}"""
+
 BEAD_BINS = f"""
 binned AS (
-    SELECT slice_id, barcode, x, y,
-           least(99, floor(coalesce(100 * (x - min(x) OVER s) / nullif(max(x) OVER s - min(x) OVER s, 0), 0)))::INT AS bin_x,
-           least(99, floor(coalesce(100 * (y - min(y) OVER s) / nullif(max(y) OVER s - min(y) OVER s, 0), 0)))::INT AS bin_y
+    SELECT slice_id, barcode, x, y, {_GRID_BIN.format(axis="x")}, {_GRID_BIN.format(axis="y")}
     FROM beads WHERE {IS_PLACED} WINDOW s AS (PARTITION BY slice_id)
 ),
-bins AS (SELECT slice_id, bin_x, bin_y, count(*) AS n_beads, avg(x) AS mean_x, avg(y) AS mean_y FROM binned GROUP BY ALL)"""
+bins AS (
+    SELECT slice_id, bin_x, bin_y, count(*) AS n_beads, avg(x) AS mean_x, avg(y) AS mean_y FROM binned GROUP BY ALL
+)"""
 
 # -log10 of the two-sided normal tail beyond z >= 0. The tail is sqrt(2/pi) * exp(-z^2/2) times the integral of
 # exp(-z*t - t^2/2) over t > 0, taken here by the trapezoid rule after substituting t = exp(u).

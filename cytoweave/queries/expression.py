@@ -8,8 +8,21 @@ from pyspark.sql import functions as F
 from cytoweave.dataset import DATA
 from cytoweave.functions.expression import log_level
 from cytoweave.operators.blocks import DenseLayer, pack_cells
-from cytoweave.operators.normalize import feature_moments, log_normalized, scaling_model, with_log_values, with_scaled_values
-from cytoweave.operators.pca import Components, by_dim, component_scores, extreme_cells, fit_components, strongest_loadings
+from cytoweave.operators.normalize import (
+    feature_moments,
+    log_normalized,
+    scaling_model,
+    with_log_values,
+    with_scaled_values,
+)
+from cytoweave.operators.pca import (
+    Components,
+    by_dim,
+    component_scores,
+    extreme_cells,
+    fit_components,
+    strongest_loadings,
+)
 from cytoweave.operators.variable import rank_variable_features
 from cytoweave.plans.reduction import scaled_variable_layer
 from cytoweave.runtime import materialize

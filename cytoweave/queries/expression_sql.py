@@ -32,7 +32,9 @@ pairs AS (
            sum(other.copies) OVER (PARTITION BY own.x ORDER BY abs(other.x - own.x)) AS nearer
     FROM points own, points other
 ),
-reaches AS (SELECT x, min(abs(d)) AS h FROM pairs WHERE nearer >= (SELECT ceil(0.3 * count(*)) FROM varying) GROUP BY x),
+reaches AS (
+    SELECT x, min(abs(d)) AS h FROM pairs WHERE nearer >= (SELECT ceil(0.3 * count(*)) FROM varying) GROUP BY x
+),
 weighted AS (
     SELECT x, y, d, if(d = 0, 0, d / h) AS u, copies * pow(1 - pow(abs(u), 3), 3) AS w
     FROM pairs JOIN reaches USING (x) WHERE abs(d) < h OR d = 0
@@ -44,7 +46,8 @@ sums AS (
 ),
 trend AS (
     SELECT x, s2 * s4 - s3 * s3 AS c0, s2 * s3 - s1 * s4 AS c1, s1 * s3 - s2 * s2 AS c2,
-           pow(10, if(n <= 3, own_y, (t0 * c0 + t1 * c1 + t2 * c2) / (s0 * c0 + s1 * c1 + s2 * c2))) AS expected_variance
+           if(n <= 3, own_y, (t0 * c0 + t1 * c1 + t2 * c2) / (s0 * c0 + s1 * c1 + s2 * c2)) AS fit,
+           pow(10, fit) AS expected_variance
     FROM sums
 ),
 scored AS (

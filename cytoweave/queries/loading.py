@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,7 @@ from cytoweave.operators.quality import filter_min_support, with_cell_totals
 from cytoweave.operators.subset import filter_identities
 from cytoweave.operators.summaries import feature_values, matrix_corner
 from cytoweave.plans.guided_clustering import BLOOD_CELL_TYPES
+from cytoweave.runtime import concurrently
 from cytoweave.sources.count_store import CountStore, split_runs
 from cytoweave.sources.datasets import load_dataset, save_dataset
 from cytoweave.sources.matrix_folders import folder_report
@@ -77,7 +78,8 @@ def load_atlas(spark: SparkSession, data_dir: str, output: str | None = None) ->
 def save_and_restore_dataset(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the normalised atlas and describe each cell from the restored copy alone, which shows nothing was lost."""
     atlas = log_normalized(with_stored_counts(read_atlas(spark, data_dir)))
-    atlas = atlas.with_cell_tables(latent=atlas.cells.select("cell_id", "latent")).with_cells(atlas.cells.drop("latent"))
+    latent = atlas.cells.select("cell_id", "latent")
+    atlas = atlas.with_cell_tables(latent=latent).with_cells(atlas.cells.drop("latent"))
     output = output_folder(spark, output)
     save_dataset(atlas, output)
 
@@ -100,7 +102,8 @@ def count_row_audit(spark: SparkSession, data_dir: str, output: str | None = Non
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and density of each of the four count matrices."""
     readers = {"droplet": read_droplets, "spot": read_spots, "bead": read_beads, "atlas": read_atlas}
-    rows = (matrix_summary(read(spark, data_dir)).select(F.lit(name).alias("assay"), "*") for name, read in readers.items())
+    datasets = concurrently(spark, *(partial(read, spark, data_dir) for read in readers.values()))
+    rows = (matrix_summary(dataset).select(F.lit(name).alias("assay"), "*") for name, dataset in zip(readers, datasets))
     return reduce(DataFrame.unionByName, rows)
 
 
@@ -142,7 +145,8 @@ def fetch_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subset_by_identity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the cells of the `CHOSEN_GATES` with their counts and notes, and tell how much of both each one has."""
-    dataset = read_droplets(spark, data_dir).with_cell_tables(notes=read_table(spark, data_dir, "cell_notes").distinct())
+    all_notes = read_table(spark, data_dir, "cell_notes").distinct()
+    dataset = read_droplets(spark, data_dir).with_cell_tables(notes=all_notes)
     subset = save_dataset(filter_identities(dataset, CHOSEN_GATES, "gate"), output)
     notes = subset.cell_tables["notes"].groupBy("cell_id").agg(F.count("*").alias("n_notes"))
     cells = with_cell_totals(add_metadata(subset, notes)).cells.fillna(0, ["n_notes"])

@@ -54,7 +54,8 @@ SELECT cell_id, sample_id, barcode, coalesce(sum(umis), 0)::BIGINT AS n_count, c
 FROM droplets SEMI JOIN rich USING (cell_id) LEFT JOIN kept USING (cell_id) GROUP BY ALL"""
 
 SCALE_FACTOR = """CASE WHEN json_valid(scale_factors) THEN
-    if(json_type(scale_factors, '$.{key}') IN ('DOUBLE', 'BIGINT', 'UBIGINT'), (scale_factors ->> '$.{key}')::DOUBLE, NULL)
+    if(json_type(scale_factors, '$.{key}') IN ('DOUBLE', 'BIGINT', 'UBIGINT'),
+       (scale_factors ->> '$.{key}')::DOUBLE, NULL)
 END"""
 
 SLICE_REPORT = f"""
@@ -67,14 +68,16 @@ delivered AS (
     UNION ALL SELECT bead_counts.* FROM bead_counts JOIN slices USING (slice_id) WHERE platform = 'bead'
 ),
 accepted AS (
-    SELECT slice_id, count(*) AS n, count(DISTINCT feature) AS n_features, count(DISTINCT (barcode, feature)) AS n_entries,
+    SELECT slice_id, count(*) AS n, count(DISTINCT feature) AS n_features,
+           count(DISTINCT (barcode, feature)) AS n_entries,
            sum(umis)::BIGINT AS total_umis
     FROM delivered SEMI JOIN positions USING (slice_id, barcode) WHERE umis > 0 AND feature IS NOT NULL GROUP BY ALL
 )
 SELECT slice_id, platform,
        (SELECT count(*) FROM positions p WHERE p.slice_id = slices.slice_id) AS n_positions,
        (SELECT count(*) FROM positions p WHERE p.slice_id = slices.slice_id AND {IS_PLACED}) AS n_placed,
-       coalesce(n_features, 0) AS n_features, coalesce(n_entries, 0) AS n_entries, coalesce(total_umis, 0) AS total_umis,
+       coalesce(n_features, 0) AS n_features, coalesce(n_entries, 0) AS n_entries,
+       coalesce(total_umis, 0) AS total_umis,
        (SELECT count(*) FROM delivered d WHERE d.slice_id = slices.slice_id) - coalesce(n, 0) AS rejected_rows,
        {SCALE_FACTOR.format(key="spot")} AS spot_scale,
        {SCALE_FACTOR.format(key="hires")} AS hires_scale,
@@ -88,7 +91,8 @@ stacked AS (
     UNION ALL SELECT cell_id, 'celltype', celltype FROM atlas_cells
 )
 SELECT label_column, label, (row_number() OVER (PARTITION BY label_column ORDER BY label) - 1)::INT AS level_idx,
-       count(DISTINCT cell_id) AS n_cells, count(DISTINCT feature) AS n_features, coalesce(sum(umis), 0)::BIGINT AS total_umis
+       count(DISTINCT cell_id) AS n_cells, count(DISTINCT feature) AS n_features,
+       coalesce(sum(umis), 0)::BIGINT AS total_umis
 FROM stacked LEFT JOIN atlas USING (cell_id) WHERE label IS NOT NULL GROUP BY label_column, label"""
 
 ATLAS_CELL_TOTALS = f"""
@@ -119,7 +123,8 @@ SELECT sample_id,
 FROM droplet_counts GROUP BY 1, 2"""
 
 _MATRIX_SIZE = """(WITH {counts} SELECT '{assay}' AS assay, (SELECT count(*) FROM {cells}) AS n_cells,
-    count(DISTINCT {feature}) AS n_features, count(*) AS n_entries, coalesce(sum(umis), 0)::BIGINT AS total_umis FROM {table})"""
+    count(DISTINCT {feature}) AS n_features, count(*) AS n_entries, coalesce(sum(umis), 0)::BIGINT AS total_umis
+    FROM {table})"""
 
 MATRIX_SIZES = f"""
 SELECT *, n_entries / nullif(n_cells * n_features, 0) AS density FROM (
@@ -191,8 +196,10 @@ FROM droplets LEFT JOIN counts USING (cell_id) WHERE gate IN (1, 2, 3, 4, 6, 7)
 
 MERGED_SPOTS = f"""
 WITH {SPOT_COUNTS}
-SELECT slice_id, barcode, dense_rank() OVER (ORDER BY slice_id)::INT AS slice_pos, barcode || '_' || slice_pos AS cell_name,
-       row_number() OVER (ORDER BY slice_id, barcode) - 1 AS merged_id, slice_name AS orig_ident, x, y, n_count, n_feature
+SELECT slice_id, barcode, dense_rank() OVER (ORDER BY slice_id)::INT AS slice_pos,
+       barcode || '_' || slice_pos AS cell_name,
+       row_number() OVER (ORDER BY slice_id, barcode) - 1 AS merged_id, slice_name AS orig_ident, x, y, n_count,
+       n_feature
 FROM totals LEFT JOIN slices USING (slice_id)"""
 
 TOPPED_UP_COUNTS = """
@@ -205,4 +212,5 @@ merged AS (
            CASE WHEN bool_and(topup) THEN 'inserted' WHEN bool_or(topup) THEN 'updated' ELSE 'kept' END AS outcome
     FROM runs GROUP BY ALL
 )
-SELECT cell_id, gene_idx, umis, ln(1 + 10000 * (umis / sum(umis) OVER (PARTITION BY cell_id))) AS value, outcome FROM merged"""
+SELECT cell_id, gene_idx, umis, ln(1 + 10000 * (umis / sum(umis) OVER (PARTITION BY cell_id))) AS value, outcome
+FROM merged"""

@@ -92,10 +92,14 @@ TOP_MARKERS = f"WITH {_TOP_MARKERS} SELECT * FROM best"
 MARKER_HEATMAP = f"""
 WITH {_TOP_MARKERS},
 shown AS (
-    SELECT gene_idx AS feature, row_number() OVER (ORDER BY min([gate, rank]))::INT AS gene_pos FROM best GROUP BY gene_idx
+    SELECT gene_idx AS feature, row_number() OVER (ORDER BY min([gate, rank]))::INT AS gene_pos FROM best
+    GROUP BY gene_idx
 ),
 placed AS (SELECT *, row_number() OVER (ORDER BY side, cell) AS cell_pos FROM members),
-grid AS (SELECT *, ln(1 + coalesce(level, 0)) AS value FROM (FROM placed, shown) LEFT JOIN levels USING (scope, cell, feature))
+grid AS (
+    SELECT *, ln(1 + coalesce(level, 0)) AS value
+    FROM (FROM placed, shown) LEFT JOIN levels USING (scope, cell, feature)
+)
 SELECT cell AS cell_id, feature AS gene_idx, side AS gate, cell_pos, gene_pos,
        if(sd > 0, least((value - mean) / sd, 10), 0) AS scaled
 FROM grid JOIN (SELECT feature, avg(value) AS mean, stddev_samp(value) AS sd FROM grid GROUP BY ALL) USING (feature)"""

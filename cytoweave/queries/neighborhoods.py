@@ -78,8 +78,9 @@ def neighbor_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_label_positions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every cell's position and groups, and find where each group's label belongs: at its median position."""
-    cells = save_tables(output, cells=_positioned(_cells(spark, data_dir)).select("cell_id", "pos_1", "pos_2", *GROUPINGS))
-    labelled = stack_labels(cells["cells"], GROUPINGS, ["cell_id", "pos_1", "pos_2"], "group_by")
+    point = ["cell_id", "pos_1", "pos_2"]
+    cells = save_tables(output, cells=_positioned(_cells(spark, data_dir)).select(*point, *GROUPINGS))["cells"]
+    labelled = stack_labels(cells, GROUPINGS, point, "group_by")
     return label_positions(labelled, ["group_by", "label"], ["cell_id"], {"pos_1": "label_1", "pos_2": "label_2"})
 
 

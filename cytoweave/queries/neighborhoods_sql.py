@@ -4,7 +4,8 @@ from cytoweave.queries.common_sql import ATLAS_COUNTS, LATENT_CELLS
 
 _NEAREST = f"""{LATENT_CELLS},
 nearest AS (
-    SELECT cell_id, row_number() OVER (PARTITION BY cell_id ORDER BY cell_id <> neighbor_id, distance, neighbor_id)::INT AS rank,
+    SELECT cell_id,
+           row_number() OVER (PARTITION BY cell_id ORDER BY cell_id <> neighbor_id, distance, neighbor_id)::INT AS rank,
            neighbor_id, distance
     FROM (
         SELECT a.cell_id, b.cell_id AS neighbor_id, list_distance(a.vec[:10], b.vec[:10]) AS distance

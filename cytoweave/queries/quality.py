@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from cytoweave.functions.statistics import correlation
 from cytoweave.operators.counts import with_stored_counts
-from cytoweave.operators.quality import KEPT, METRICS, QualityLimits, filter_quality, with_quality_metrics, with_stored_cells
+from cytoweave.operators.quality import (
+    KEPT,
+    METRICS,
+    QualityLimits,
+    filter_quality,
+    with_quality_metrics,
+    with_stored_cells,
+)
 from cytoweave.operators.summaries import approximate_percentiles, distributions, stack_metrics
 from cytoweave.sources.datasets import save_dataset
 from cytoweave.sources.store import save_tables
@@ -15,7 +22,7 @@ from cytoweave.sources.tables import read_droplets
 
 
 def cell_qc_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cell's molecules, detected genes and mitochondrial percentage, which reveal empty, clumped and dying cells."""
+    """Each cell's molecules, detected genes and mitochondrial percentage, which reveal the unusable ones."""
     return with_quality_metrics(read_droplets(spark, data_dir)).cells.select("cell_id", "sample_id", *METRICS)
 
 

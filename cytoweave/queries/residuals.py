@@ -34,7 +34,8 @@ N_SAMPLED_BEADS = 3000
 def model_fit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeatable sample of up to 3,000 non-empty beads per slice from which its depth model is learned."""
     beads = with_depth(read_beads(spark, data_dir)).cells.select(*SPATIAL_KEY, "n_count")
-    return repeatable_sample(materialize(beads.filter(F.col("n_count") > 0)), ["slice_id"], ["barcode"], N_SAMPLED_BEADS)
+    eligible = materialize(beads.filter(F.col("n_count") > 0))
+    return repeatable_sample(eligible, ["slice_id"], ["barcode"], N_SAMPLED_BEADS)
 
 
 def depth_model_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

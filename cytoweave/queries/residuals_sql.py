@@ -25,7 +25,8 @@ ranked AS (
 CENTRED_RESIDUALS = f"""
 WITH {SPOT_COUNTS}, {RESIDUALS}
 SELECT slice_id, barcode, feature, mu, centre, narrow - centre AS residual
-FROM residuals JOIN (SELECT slice_id, feature, avg(narrow) AS centre FROM residuals GROUP BY ALL) USING (slice_id, feature)
+FROM residuals JOIN (SELECT slice_id, feature, avg(narrow) AS centre FROM residuals GROUP BY ALL)
+USING (slice_id, feature)
 WHERE observed > 0"""
 
 RESIDUAL_RANKING = f"WITH {SPOT_COUNTS}, {RESIDUALS} SELECT * FROM ranked WHERE rank <= 3000"
@@ -33,7 +34,8 @@ RESIDUAL_RANKING = f"WITH {SPOT_COUNTS}, {RESIDUALS} SELECT * FROM ranked WHERE
 CORRECTED_COUNTS = f"""
 WITH {SPOT_COUNTS}, {RESIDUALS},
 restated AS (
-    SELECT *, median_depth * total / all_depth AS m, floor(m + residual * sqrt(m + m * m / 100) + 0.5)::BIGINT AS corrected
+    SELECT *, median_depth * total / all_depth AS m,
+           floor(m + residual * sqrt(m + m * m / 100) + 0.5)::BIGINT AS corrected
     FROM residuals
 )
 SELECT slice_id, barcode, feature, corrected, ln(1 + corrected) AS value FROM restated WHERE corrected > 0"""
@@ -45,7 +47,8 @@ firsts AS (
            count(*) = (SELECT count(DISTINCT slice_id) FROM ranked) AS in_all_slices
     FROM ranked GROUP BY feature
 )
-SELECT feature, row_number() OVER (ORDER BY place)::INT AS merged_rank, place[1] AS first_slice_id, n_lists, in_all_slices
+SELECT feature, row_number() OVER (ORDER BY place)::INT AS merged_rank, place[1] AS first_slice_id, n_lists,
+       in_all_slices
 FROM firsts WHERE n_lists > 0"""
 
 DEPTH_CORRELATIONS = f"""

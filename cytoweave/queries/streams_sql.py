@@ -1,6 +1,6 @@
 """What the tables of `cytoweave.queries.streams` hold once all input has arrived, stated in SQL."""
 
-from cytoweave.queries.common_sql import BEAD_BINS, BEAD_COUNTS, DROPLET_METRICS, DROPLET_COUNTS
+from cytoweave.queries.common_sql import BEAD_BINS, BEAD_COUNTS, DROPLET_COUNTS, DROPLET_METRICS
 
 CELL_VERDICTS = f"""
 WITH {DROPLET_METRICS},
@@ -19,8 +19,10 @@ SELECT gene_idx, count(*) AS n_detected, sum(umis)::BIGINT AS total_umis, sum(um
 FROM counts, (SELECT count(*) AS n FROM droplets) GROUP BY gene_idx, n"""
 
 DAILY_YIELD = """
-SELECT sample_id, coalesce(strftime(sequenced_at AT TIME ZONE 'UTC', '%Y-%m-%d'), 'unknown') AS run_day, count(*) AS n_rows,
-       count(*) FILTER ((umis > 0) IS NOT TRUE) AS n_unusable, coalesce(sum(umis) FILTER (umis > 0), 0)::BIGINT AS total_umis,
+SELECT sample_id, coalesce(strftime(sequenced_at AT TIME ZONE 'UTC', '%Y-%m-%d'), 'unknown') AS run_day,
+       count(*) AS n_rows,
+       count(*) FILTER ((umis > 0) IS NOT TRUE) AS n_unusable,
+       coalesce(sum(umis) FILTER (umis > 0), 0)::BIGINT AS total_umis,
        count(DISTINCT cell_id) FILTER (umis > 0) AS n_cells
 FROM droplet_counts GROUP BY ALL"""
 

@@ -51,7 +51,8 @@ CAPPED_EXPRESSION = f"""
 WITH {BEAD_COUNTS},
 dense AS (
     SELECT slice_id, barcode, feature, x, y, value
-    FROM (SELECT *, unnest(['Qelm', 'Zuvr', 'Vyxo1', 'Jarq2', 'Wolx3', 'Xemb4']) AS feature FROM beads WHERE {IS_PLACED})
+    FROM (SELECT *, unnest(['Qelm', 'Zuvr', 'Vyxo1', 'Jarq2', 'Wolx3', 'Xemb4']) AS feature
+          FROM beads WHERE {IS_PLACED})
     LEFT JOIN normalized USING (slice_id, barcode, feature)
 ),
 cutoffs AS (SELECT slice_id, feature, quantile_cont(value, 0.95) AS cutoff FROM dense GROUP BY ALL)
@@ -61,14 +62,16 @@ FROM dense JOIN cutoffs USING (slice_id, feature)"""
 GRID_AVERAGES = f"""
 WITH {BEAD_COUNTS}, {BEAD_BINS}
 SELECT slice_id, bin_x, bin_y, feature, n_beads, mean_x, mean_y, sum(umis) / n_beads AS mean_count
-FROM counts JOIN binned USING (slice_id, barcode) JOIN bins USING (slice_id, bin_x, bin_y) GROUP BY 1, 2, 3, 4, 5, 6, 7"""
+FROM counts JOIN binned USING (slice_id, barcode) JOIN bins USING (slice_id, bin_x, bin_y)
+GROUP BY 1, 2, 3, 4, 5, 6, 7"""
 
 # Expects ranked from RESIDUALS, points(slice_id, point, x, y) and measured(slice_id, point, feature, value).
 _MORANS_I = """
 weights AS (
     SELECT slice_id, point, other, closeness / nullif(sum(closeness) OVER (PARTITION BY slice_id, point), 0) AS w
     FROM (
-        SELECT slice_id, a.point, b.point AS other, coalesce(1 / nullif((a.x - b.x) ^ 2 + (a.y - b.y) ^ 2, 0), 0) AS closeness
+        SELECT slice_id, a.point, b.point AS other,
+               coalesce(1 / nullif((a.x - b.x) ^ 2 + (a.y - b.y) ^ 2, 0), 0) AS closeness
         FROM points a JOIN points b USING (slice_id)
     )
 ),
@@ -79,7 +82,8 @@ centred AS (SELECT *, value - avg(value) OVER (PARTITION BY slice_id, feature) A
 profiles AS (SELECT slice_id, feature, list(v ORDER BY point) AS vs FROM centred GROUP BY ALL),
 summed AS (
     SELECT slice_id, feature, count(*) AS n, count(*) * sum(v ^ 4) / sum(v * v) ^ 2 AS kurtosis,
-           if(bool_and(linked) AND max(v) - min(v) > 1e-12, sum(v * list_dot_product(ws, vs)) / sum(v * v), NULL) AS morans_i
+           if(bool_and(linked) AND max(v) - min(v) > 1e-12,
+              sum(v * list_dot_product(ws, vs)) / sum(v * v), NULL) AS morans_i
     FROM centred JOIN weight_rows USING (slice_id, point) JOIN profiles USING (slice_id, feature) GROUP BY ALL
 ),
 statistics AS (
@@ -110,12 +114,15 @@ both_ways AS (
     FROM weights a JOIN weights b ON a.slice_id = b.slice_id AND a.point = b.other AND a.other = b.point GROUP BY ALL
 ),
 spread AS (
-    SELECT *, (n * ((n * n - 3 * n + 3) * s1 - n * s2 + 3 * n * n) - kurtosis * (n * (n - 1) * s1 - 2 * n * s2 + 6 * n * n))
+    SELECT *, (n * ((n * n - 3 * n + 3) * s1 - n * s2 + 3 * n * n)
+               - kurtosis * (n * (n - 1) * s1 - 2 * n * s2 + 6 * n * n))
               / ((n - 1) * (n - 2) * (n - 3)) / (n * n) - 1 / (n - 1) ^ 2 AS variance
     FROM statistics JOIN (SELECT slice_id, sum(s1) AS s1, sum(s2) AS s2 FROM both_ways GROUP BY ALL) USING (slice_id)
     WHERE n >= 4 AND morans_i IS NOT NULL
 ),
-scored AS (SELECT *, (morans_i + 1 / (n - 1)) / sqrt(variance) AS z_score, abs(z_score) AS z FROM spread WHERE variance > 1e-13),
+scored AS (
+    SELECT *, (morans_i + 1 / (n - 1)) / sqrt(variance) AS z_score, abs(z_score) AS z FROM spread WHERE variance > 1e-13
+),
 best AS (
     SELECT *, row_number() OVER (PARTITION BY slice_id ORDER BY round(z, 9) DESC, feature)::INT AS rank FROM scored
     QUALIFY rank <= 6

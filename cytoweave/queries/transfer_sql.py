@@ -32,10 +32,12 @@ taken AS (
     QUALIFY row_number() OVER (PARTITION BY cell.cell_id ORDER BY d, query_cell_id, ref_cell_id) <= 50
 ),
 weighted AS (
-    SELECT *, coalesce(1 - exp(-(1 - d / nullif(max(d) OVER (PARTITION BY cell_id), 0)) * score / 4), 0) AS weight FROM taken
+    SELECT *, coalesce(1 - exp(-(1 - d / nullif(max(d) OVER (PARTITION BY cell_id), 0)) * score / 4), 0) AS weight
+    FROM taken
 ),
 shares AS (
-    SELECT weighted.cell_id, subclass, if(sum(weight) OVER c > 0, weight / sum(weight) OVER c, 1 / count(*) OVER c) AS share
+    SELECT weighted.cell_id, subclass,
+           if(sum(weight) OVER c > 0, weight / sum(weight) OVER c, 1 / count(*) OVER c) AS share
     FROM weighted JOIN sides ON sides.cell_id = ref_cell_id WINDOW c AS (PARTITION BY weighted.cell_id)
 ),
 scores AS (
@@ -50,5 +52,6 @@ CLASS_SCORES = f"WITH {_SCORES} SELECT * FROM scores"
 
 BEST_CLASSES = f"""
 WITH {_SCORES}
-SELECT cell_id, subclass AS top_subclass, score AS top_score, if(round(score, 9) > 0.75, subclass, 'Unassigned') AS predicted_id
+SELECT cell_id, subclass AS top_subclass, score AS top_score,
+       if(round(score, 9) > 0.75, subclass, 'Unassigned') AS predicted_id
 FROM scores QUALIFY row_number() OVER (PARTITION BY cell_id ORDER BY round(score, 9) DESC, subclass) = 1"""

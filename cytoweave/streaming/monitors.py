@@ -11,6 +11,7 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cytoweave.functions.columns import summed
 from cytoweave.functions.expression import name_matches
 from cytoweave.functions.geometry import is_placed
 from cytoweave.operators.counts import of_listed_cells, sum_repeats, usable_rows
@@ -22,10 +23,13 @@ from cytoweave.sources.store import VERSION, Tables, newest_by_key
 from cytoweave.sources.tables import SPATIAL_KEY
 from cytoweave.streaming.sink import TableStream
 
+EXACT = "decimal(19, 0)"
 MICROS_PER_DAY = 86_400_000_000
 
 
-def cell_quality(rows: DataFrame, cells: DataFrame, genes: DataFrame, limits: QualityLimits = QualityLimits()) -> TableStream:
+def cell_quality(
+    rows: DataFrame, cells: DataFrame, genes: DataFrame, limits: QualityLimits = QualityLimits()
+) -> TableStream:
     """Each cell's quality metrics and verdict. Its state is bounded by the gene list."""
     flags = genes.select("gene_idx", name_matches(F.col("symbol")).alias("is_mito"))
     metrics = Lookup(flags, ["gene_idx"]).attach(usable_rows(rows, "gene_idx")).groupBy("cell_id")
@@ -50,25 +54,31 @@ def gene_moments(rows: DataFrame, cells: DataFrame, genes: DataFrame) -> TableSt
     old counts of its own pairs and moves each gene's exact running sums by the difference.
     """
     n_cells, pair = F.lit(cells.count()), ["cell_id", "gene_idx"]
-    running = ("n_detected", "total_umis", "squares")
 
     def changes(batch: DataFrame, stored: Tables | None) -> Tables:
-        pairs = of_listed_cells(sum_repeats(batch, pair), cells).withColumn("old", F.lit(0))
-        if stored is not None:
-            old = stored["pairs"].withColumnRenamed("umis", "old").join(batch.select("cell_id").distinct(), "cell_id", "left_semi")
-            pairs = pairs.drop("old").join(old, pair, "left").fillna(0, ["old"])
+        pairs = of_listed_cells(sum_repeats(batch, pair), cells)
+        if stored is None:
+            pairs = pairs.withColumn("old", F.lit(0))
+        else:
+            known = of_listed_cells(stored["pairs"], batch.select("cell_id").distinct())
+            pairs = pairs.join(known.withColumnRenamed("umis", "old"), pair, "left").fillna(0, ["old"])
         pairs = materialize(pairs)
-        added = F.col("umis").cast("decimal(19, 0)")
-        steps = (F.col("old") == 0).cast("bigint"), F.col("umis"), added * (F.col("umis") + 2 * F.col("old"))
-        sums = pairs.select("gene_idx", *(step.alias(name) for step, name in zip(steps, running)))
+
+        added, old = F.col("umis"), F.col("old")
+        steps = pairs.select(
+            "gene_idx",
+            (old == 0).cast("bigint").alias("n_detected"),
+            added.alias("total_umis"),
+            (added.cast(EXACT) * (added + 2 * old)).alias("squares"),
+        )
         if stored is not None:
-            sums = sums.unionByName(stored["genes"].select("gene_idx", *running))
-        sums = sums.groupBy("gene_idx").agg(*(F.sum(name).alias(name) for name in running))
+            steps = steps.unionByName(stored["genes"].select(*steps.columns))
+        sums = steps.groupBy("gene_idx").agg(*summed("n_detected", "total_umis", "squares"))
 
-        total = F.col("total_umis").cast("decimal(19, 0)")
+        total = F.col("total_umis").cast(EXACT)
         variance = F.try_divide((F.col("squares") * n_cells - total * total).cast("double") / n_cells, n_cells - 1)
         return {
-            "pairs": pairs.select(*pair, (F.col("umis") + F.col("old")).alias("umis")),
+            "pairs": pairs.select(*pair, (added + old).alias("umis")),
             "genes": sums.withColumns({"mean": F.col("total_umis") / n_cells, "variance": variance}),
         }
 
@@ -80,7 +90,7 @@ def gene_moments(rows: DataFrame, cells: DataFrame, genes: DataFrame) -> TableSt
 def daily_yield(rows: DataFrame) -> TableStream:
     """Rows, unusable rows, molecules and distinct cells per sample and UTC day of sequencing.
 
-    State is kept per cell and day, so a large sample is spread over all tasks; a batch re-adds only the days it touches.
+    State is kept per cell and day, so a large sample is spread over all tasks. A batch adds up only its own days.
     """
     day_no = F.floor(F.unix_micros("sequenced_at") / MICROS_PER_DAY).cast("int")
     usable = F.coalesce(F.col("umis") > 0, F.lit(False))
@@ -89,7 +99,8 @@ def daily_yield(rows: DataFrame) -> TableStream:
         F.count_if(~usable).alias("n_unusable"),
         F.sum(F.when(usable, F.col("umis")).otherwise(0)).alias("total_umis"),
     )
-    per_cell = per_cell.withColumn("run_day", F.coalesce(F.date_from_unix_date("run_day").cast("string"), F.lit("unknown")))
+    day_name = F.coalesce(F.date_from_unix_date("run_day").cast("string"), F.lit("unknown"))
+    per_cell = per_cell.withColumn("run_day", day_name)
     day = ["sample_id", "run_day"]
 
     def changes(batch: DataFrame, stored: Tables | None) -> Tables:
@@ -97,7 +108,7 @@ def daily_yield(rows: DataFrame) -> TableStream:
         if stored is not None:
             same_days = stored["cell_days"].join(batch.select(*day).distinct(), day, "left_semi")
             current = batch.unionByName(same_days.join(batch, [*day, "cell_id"], "left_anti"))
-        totals = [F.sum(name).alias(name) for name in ("n_rows", "n_unusable", "total_umis")]
+        totals = summed("n_rows", "n_unusable", "total_umis")
         days = current.groupBy(*day).agg(*totals, F.count_if(F.col("total_umis") > 0).alias("n_cells"))
         return {"cell_days": batch, "days": days}
 

@@ -52,7 +52,9 @@ class TableStream:
         """All stored tables, empty if no batch has arrived yet."""
         spark = self.updates.sparkSession
         store = UpsertFolder(spark, f"{output}/tables", self.merge)
-        return self.changes(spark.createDataFrame([], self.updates.schema), None) if store.is_empty() else store.tables()
+        if store.is_empty():
+            return self.changes(spark.createDataFrame([], self.updates.schema), None)
+        return store.tables()
 
     def catch_up(self, output: str) -> DataFrame:
         """Handle everything that has arrived and return the stored result."""

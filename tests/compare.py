@@ -46,5 +46,7 @@ def _comparable(table: DataFrame | pa.Table) -> pa.Table:
         return pa.list_(kind.value_type) if pa.types.is_list(kind) else kind
 
     table = table.cast(pa.schema((field.name, plain(field.type)) for field in table.schema))
-    exact = [field.name for field in table.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))]
+    exact = [
+        field.name for field in table.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))
+    ]
     return table.sort_by([(name, "ascending") for name in exact])

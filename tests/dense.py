@@ -48,7 +48,8 @@ def loadings_of(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]
     values, vectors = np.linalg.eigh(matrix.T @ matrix)
     values, vectors = values[::-1][:count], vectors[:, ::-1][:, :count]
     vectors = vectors[:, values > 1e-9 * values[0]]
-    return vectors * np.sign(vectors[np.abs(vectors).argmax(axis=0), range(vectors.shape[1])]), values[: vectors.shape[1]]
+    signs = np.sign(vectors[np.abs(vectors).argmax(axis=0), range(vectors.shape[1])])
+    return vectors * signs, values[: vectors.shape[1]]
 
 
 def distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:

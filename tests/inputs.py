@@ -22,7 +22,9 @@ AWKWARD_FOLDERS = {
     "size line repeated": {
         "genes.tsv": "A1\tAlpha\n\n A2\tAlpha\tExtra\r\nA3\n",
         "barcodes.tsv": "AAA-1\nCCC-1\nEMPTY-1\n",
-        "matrix.mtx": "%%header\n\n3 3 8\n3 3 8\n% remark\n1\t1  2\r\n1 1 3\n2 2 0\n4 1 1\n1 0 1\n1 2 x\n1 2 0000000000001\n",
+        "matrix.mtx": (
+            "%%header\n\n3 3 8\n3 3 8\n% remark\n1\t1  2\r\n1 1 3\n2 2 0\n4 1 1\n1 0 1\n1 2 x\n1 2 0000000000001\n"
+        ),
     },
     "bad size/line": {"genes.tsv": "A1\tAlpha\n", "barcodes.tsv": "AAA-1\n", "matrix.mtx": "1 1\n1 1 1\n"},
     "cut off": {"genes.tsv": "A1\tAlpha\n", "barcodes.tsv": "AAA-1\n", "matrix.mtx": "1 1 2\n1 1 1\n"},
@@ -43,7 +45,9 @@ def dataset_of(spark: SparkSession, matrix: np.ndarray, **columns) -> Dataset:
 
 def points_frame(spark: SparkSession, units: Mapping[int, np.ndarray]) -> DataFrame:
     """Points from one matrix per unit. A point's id is 100,000 times its unit plus its row."""
-    rows = [(unit, unit * 100_000 + row, vec.tolist()) for unit, matrix in units.items() for row, vec in enumerate(matrix)]
+    rows = [
+        (unit, unit * 100_000 + row, vec.tolist()) for unit, matrix in units.items() for row, vec in enumerate(matrix)
+    ]
     return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=["unit", "cell_id", "vec"]))
 
 
@@ -68,7 +72,8 @@ def _awkward_rows(tables: Mapping[str, pa.Table]) -> dict[str, list[tuple]]:
 
     def copied_counts(name: str, targets: list[tuple]) -> list[tuple]:
         """Give each target the counts of one of the deepest existing spots or beads."""
-        sizes = tables[name].group_by(["slice_id", "barcode"]).aggregate([("umis", "sum")]).sort_by([("umis_sum", "descending")])
+        sizes = tables[name].group_by(["slice_id", "barcode"]).aggregate([("umis", "sum")])
+        sizes = sizes.sort_by([("umis_sum", "descending")])
         source_of = dict(zip(zip(sizes["slice_id"].to_pylist(), sizes["barcode"].to_pylist()), targets))
         return [(*source_of[row[:2]][:2], *row[2:]) for row in rows_of(name) if row[:2] in source_of]
 
@@ -88,7 +93,9 @@ def _awkward_rows(tables: Mapping[str, pa.Table]) -> dict[str, list[tuple]]:
         "genes": [(-5, "X1", "TWIN_A"), (9001, "X2", "TWIN-A"), (9002, "X3", "TWIN-A.1"), (9003, "X4", "TWIN_A.1")]
         + [(9004, "X5", "TWIN-A"), (9005, "X6", "TWIN-A.03"), (9006, "X7", "QIZ"), (9007, "X8", "")],
         "droplets": [(-1, -7, "empty", 40), (-2, -7, "", None), (-3, -8, "one gene", -1)],
-        "droplet_counts": [(-8, -3, -5, 4, None), (-8, -3, -5, 4, None), (-9, -3, -5, 1, NOON), (-7, -1, 9001, None, NOON)]
+        "droplet_counts": [
+            (-8, -3, -5, 4, None), (-8, -3, -5, 4, None), (-9, -3, -5, 1, NOON), (-7, -1, 9001, None, NOON)
+        ]
         + [(-7, -1, 9001, -2, NOON), (-7, -99, 9001, 3, NOON), (-7, -2, 123456, 3, NOON)],
         "cell_notes": [(-1, -1, "review", "", None), (-3, -2, "review", "old", NOON), (-2, -2, "review", None, NOON)]
         + [(-4, -99, "review", "stranger", NOON)] * 2,

@@ -56,7 +56,9 @@ def test_graphs_that_span_many_blocks(spark):
     units = {0: planted_points(1200, 6, 6)[0], 1: np.random.default_rng(1).normal(size=(1200, 6)), 2: copies}
     clustering, cells = cluster(spark, units, 1.2, block_vertices=256)
     for unit, rows in cells.groupby("unit"):
-        assert_good_partition(dense.overlap_graph(units[unit]), rows["cluster"].to_numpy(), rows["modularity"].max(), 1.2)
+        assert_good_partition(
+            dense.overlap_graph(units[unit]), rows["cluster"].to_numpy(), rows["modularity"].max(), 1.2
+        )
     assert clustering.edges.filter("unit = 2").count() < np.count_nonzero(dense.overlap_graph(copies)) / 4
 
 
@@ -77,7 +79,8 @@ def test_a_lone_cell_is_its_own_cluster(spark):
 
 
 def test_slice_clusters_follow_the_regions(spark, data_dir, tmp_path):
-    spots = slice_clusters.slice_clustering(spark, data_dir, tmp_path).toPandas().merge(frame_of("FROM spots", data_dir))
+    spots = slice_clusters.slice_clustering(spark, data_dir, tmp_path).toPandas()
+    spots = spots.merge(frame_of("FROM spots", data_dir))
     assert np.isfinite(spots[LAYOUT]).all(axis=None)
     for _, rows in spots.groupby("slice_id"):
         assert dense.is_numbered_by_size(rows["cluster"])

@@ -119,7 +119,9 @@ def test_large_and_small_units_side_by_side(spark, monkeypatch):
     np.testing.assert_allclose(scores(pca.fit_components(layer, 5).loadings), separate, atol=1e-8)
 
     joint, stacked = pca.fit_joint_components(layer, [f"f{n:03d}" for n in range(300)], 5), np.vstack(expected)
-    np.testing.assert_allclose(scores(joint.loadings.drop("unit")), stacked @ dense.loadings_of(stacked, 5)[0], atol=1e-8)
+    np.testing.assert_allclose(
+        scores(joint.loadings.drop("unit")), stacked @ dense.loadings_of(stacked, 5)[0], atol=1e-8
+    )
 
 
 @pytest.mark.parametrize("leading", [np.linspace(9, 2, 12), np.full(12, 5.0), [3.0, 2.0], []], ids=str)

@@ -57,10 +57,14 @@ def test_added_metadata_replace_columns_and_keep_all_cells(spark, small):
 
 
 def test_a_second_assay_can_be_described_and_fetched_like_genes(spark, small):
-    scores = spark.createDataFrame([(1, "B1/2", 0.75), (1, "other", 0.25)], "cell_id bigint, feature string, value double")
+    scores = spark.createDataFrame(
+        [(1, "B1/2", 0.75), (1, "other", 0.25)], "cell_id bigint, feature string, value double"
+    )
     flagged = small.with_features(small.features.withColumn("is_variable", F.col("feature") > "f000"))
     both = attach_assay(flagged, "scores", scores).with_default_assay("scores")
-    assert sorted(assay_overview(both).collect()) == [("rna", False, ["counts"], 4, 3, 2), ("scores", True, ["data"], 4, 2, 0)]
+    assert sorted(assay_overview(both).collect()) == [
+        ("rna", False, ["counts"], 4, 3, 2), ("scores", True, ["data"], 4, 2, 0)
+    ]
     values = layer_values(both, matching_features(both.features, "^B", "feature"))
     assert dict(values.select("cell_id", "value").collect()) == {0: 0.0, 1: 0.75, 2: 0.0, 3: 0.0}
 
@@ -71,7 +75,9 @@ def test_cells_are_listed_by_identity(small):
 
 def test_unknown_cells_assays_and_layers_are_refused(spark, small):
     with pytest.raises(ValueError, match="99"):
-        attach_assay(small, "scores", spark.createDataFrame([(99, "a", 1.0)], "cell_id bigint, feature string, value double"))
+        attach_assay(
+            small, "scores", spark.createDataFrame([(99, "a", 1.0)], "cell_id bigint, feature string, value double")
+        )
     with pytest.raises(KeyError, match="scores"):
         small.with_default_assay("scores")
     with pytest.raises(KeyError, match="data"):
@@ -82,14 +88,18 @@ def test_stacked_datasets_keep_colliding_cells_apart(spark, small):
     other = log_normalized(dataset_of(spark, np.array([[0, 0, 0, 7]]), extra=["z"]))
     stacked = with_single_key(stack_datasets({"a": small, "b": other}), "merged_id")
     totals = with_cell_totals(stacked).cells.select("merged_id", "orig_ident", "n_count", "extra")
-    assert sorted(totals.collect()) == [(0, "a", 3, None), (1, "a", 3, None), (2, "a", 15, None), (3, "a", 0, None), (4, "b", 7, "z")]
+    assert sorted(totals.collect()) == [
+        (0, "a", 3, None), (1, "a", 3, None), (2, "a", 15, None), (3, "a", 0, None), (4, "b", 7, "z")
+    ]
     assert stacked.features.count() == 4 and list(stacked.assay().layers) == ["counts"]
 
 
 def test_crop_keeps_its_edges_and_spots_without_a_position(spark):
     kept = [(5000, 2719), (7835, 3000), (6000, 8000), (7715, 5747), (4960, 9395), (None, None), (INF, 9000), (NAN, NAN)]
     dropped = [(5000, 2718), (7836, 3000), (6000, 8100), (7715, 5748), (None, 100), (9000, NAN)]
-    rows = [(1, x and float(x), y and float(y)) for x, y in kept + dropped] + [(None, 5000.0, 5000.0), (5, 5000.0, 5000.0)]
+    rows = [(1, x and float(x), y and float(y)) for x, y in kept + dropped] + [
+        (None, 5000.0, 5000.0), (5, 5000.0, 5000.0)
+    ]
     inside = spark.createDataFrame(rows, "region_no int, x double, y double").select(TissueCrop().contains())
     assert [row[0] for row in inside.collect()] == [True] * len(kept) + [False] * (len(dropped) + 2)
 

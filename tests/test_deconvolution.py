@@ -32,7 +32,8 @@ def log_likelihood(counts: np.ndarray, means: np.ndarray) -> np.ndarray:
 def slices(data_dir) -> dict:
     """Per slice: the deep beads' counts of the specific features, the types' profiles and the platform factors."""
     features = sorted(set(frame_of(deconvolution_sql.SPECIFIC_FEATURES, data_dir)["feature"]))
-    profiles = dense.wide(frame_of(deconvolution_sql.TYPE_PROFILES, data_dir), "feature", "celltype", "profile").loc[features]
+    profiles = dense.wide(frame_of(deconvolution_sql.TYPE_PROFILES, data_dir), "feature", "celltype", "profile")
+    profiles = profiles.loc[features]
     matrices, result = dense.slice_matrices(data_dir, "bead"), {}
     for slice_id, deep in frame_of(deconvolution_sql.DEEP_PLACED_BEADS, data_dir).groupby("slice_id"):
         counts = matrices[slice_id].loc[sorted(deep["barcode"])].reindex(columns=features, fill_value=0.0)
@@ -52,7 +53,9 @@ def test_platform_factors(spark, data_dir, slices, tmp_path):
         rows = found[found["slice_id"] == slice_id]
         np.testing.assert_array_equal(rows["observed"], counts.sum())
         np.testing.assert_allclose(rows["factor"], factors, rtol=1e-9)
-    np.testing.assert_allclose(load_tables(spark, tmp_path)["proportions"].toPandas().groupby("slice_id")["proportion"].sum(), 1)
+    np.testing.assert_allclose(
+        load_tables(spark, tmp_path)["proportions"].toPandas().groupby("slice_id")["proportion"].sum(), 1
+    )
 
 
 def test_bead_weights_maximise_the_likelihood(data_dir, slices, bead_weights):
@@ -61,13 +64,15 @@ def test_bead_weights_maximise_the_likelihood(data_dir, slices, bead_weights):
         counts, corrected = counts[features].to_numpy(), profiles.mul(factors, axis=0).loc[features].to_numpy() + 1e-6
         rows = bead_weights[bead_weights["slice_id"] == slice_id].eval("molecules = weight * n_count")
         reached = log_likelihood(counts, dense.wide(rows, "barcode", "celltype", "molecules").to_numpy() @ corrected.T)
-        assert (reached >= log_likelihood(counts, expectation_maximisation(counts, corrected, 400) @ corrected.T) - 0.002).all()
+        slow = log_likelihood(counts, expectation_maximisation(counts, corrected, 400) @ corrected.T)
+        assert (reached >= slow - 0.002).all()
         assert (rows["weight"] >= 0).all()
         np.testing.assert_allclose(rows.groupby("barcode")["share"].sum(), 1)
 
 
 def test_doublet_calls_agree_with_the_full_mixtures(spark, data_dir, bead_weights):
-    beads = deconvolution.deconvolve_doublets(spark, data_dir).toPandas().set_index(["slice_id", "barcode"]).sort_index()
+    beads = deconvolution.deconvolve_doublets(spark, data_dir).toPandas()
+    beads = beads.set_index(["slice_id", "barcode"]).sort_index()
     heaviest = dense.wide(bead_weights, ["slice_id", "barcode"], "celltype", "weight").idxmax(axis=1)
     assert 0.5 <= (beads["spot_class"] == "singlet").mean() <= 0.99
     assert (beads["first_type"] == heaviest).mean() >= 0.85

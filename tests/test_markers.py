@@ -27,7 +27,8 @@ def test_a_small_table(spark, depth):
 def test_auc_is_the_share_of_pairs_won(spark):
     random = np.random.default_rng(0)
     counts, groups = random.poisson(random.gamma(0.5, 4, (90, 12))), random.integers(3, size=90)
-    found = compare_groups(dataset_of(spark, counts, side=groups), F.col("side"), EVERYTHING, level=F.col("umis")).collect()
+    dataset = dataset_of(spark, counts, side=groups)
+    found = compare_groups(dataset, F.col("side"), EVERYTHING, level=F.col("umis")).collect()
     assert len(found) == 36
     for row in found:
         values = counts[:, int(row.feature[1:])]
@@ -37,11 +38,16 @@ def test_auc_is_the_share_of_pairs_won(spark):
 
 def test_normal_tail_from_the_centre_to_far_beyond_underflow(spark):
     scores = [*np.linspace(-36, 36, 289).tolist(), 2.8284, 2.8285]
-    tails = dict(spark.createDataFrame([(z,) for z in [*scores, 5000.0]], "z double").select("z", log_two_sided_p(F.col("z"))).collect())
-    assert [tails[z] for z in scores] == pytest.approx([math.log(math.erfc(abs(z) / 2**0.5)) for z in scores], abs=1e-11)
+    rows = spark.createDataFrame([(z,) for z in [*scores, 5000.0]], "z double")
+    tails = dict(rows.select("z", log_two_sided_p(F.col("z"))).collect())
+    assert [tails[z] for z in scores] == pytest.approx(
+        [math.log(math.erfc(abs(z) / 2**0.5)) for z in scores], abs=1e-11
+    )
     assert tails[5000.0] == pytest.approx(-(5000.0**2) / 2 - math.log(5000 * math.sqrt(math.pi / 2)), abs=1e-6)
 
 
 def test_adjusted_p_values_are_capped_and_flushed_to_zero(spark):
-    adjusted = spark.range(1).select(*(bonferroni(F.lit(value), F.lit(1000)) for value in (0.0, 5.0, 302.0, 304.0, 1e6)))
+    adjusted = spark.range(1).select(
+        *(bonferroni(F.lit(value), F.lit(1000)) for value in (0.0, 5.0, 302.0, 304.0, 1e6))
+    )
     assert list(adjusted.first()) == pytest.approx([1, 1e-2, 1e-299, 0, 0], abs=0)

@@ -71,4 +71,6 @@ def test_slice_folders_become_the_input_tables_of_the_spot_job(spark, tmp_path):
         require_columns(tables[name], SCHEMAS[name], name)
     spots = with_image_positions(tables["spots"], tables["slices"]).select("slice_id", "barcode", "image_x", "image_y")
     assert spots.count() == 6 and spots.dropna().collect() == [(1, "AAA-1", 5.0, 10.25)]
-    assert sorted(tables["spot_counts"].filter("slice_id = 0").collect()) == [(0, "AAA-1", "Qelm", 5), (0, "CCC-1", "A2", 7)]
+    assert sorted(tables["spot_counts"].filter("slice_id = 0").collect()) == [
+        (0, "AAA-1", "Qelm", 5), (0, "CCC-1", "A2", 7)
+    ]

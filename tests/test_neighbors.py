@@ -49,7 +49,9 @@ def test_approximate_search_reaches_its_recall_on_unstructured_points(spark):
     tiling = Tiling(bucket_points=50, tile_points=200)
     found = neighbor_lists(points_frame(spark, {0: points}), 20, 0.95, tiling).toPandas().sort_values("cell_id")
     apart = dense.distances(points, points)
-    np.testing.assert_allclose(np.vstack(found["distances"]), np.take_along_axis(apart, np.vstack(found["neighbors"]), 1))
+    np.testing.assert_allclose(
+        np.vstack(found["distances"]), np.take_along_axis(apart, np.vstack(found["neighbors"]), 1)
+    )
     assert 0.93 <= (np.vstack(found["distances"])[:, 1:] <= np.sort(apart)[:, 19:20] + 1e-12).mean() < 1
 
 
@@ -87,7 +89,9 @@ def test_fuzzy_graph(spark, request, folder):
     edges = neighborhoods.fuzzy_neighbor_graph(spark, folder).toPandas().sort_values(["src", "dst"])
     src, dst = np.nonzero(np.triu(chosen | chosen.T))
     np.testing.assert_array_equal(edges[["src", "dst"]].T, [ids[src], ids[dst]])
-    np.testing.assert_allclose(edges["weight"], (strengths + strengths.T - strengths * strengths.T)[src, dst], atol=1e-9)
+    np.testing.assert_allclose(
+        edges["weight"], (strengths + strengths.T - strengths * strengths.T)[src, dst], atol=1e-9
+    )
 
 
 def test_fuzzy_graph_of_too_few_cells_has_full_strength(spark):

@@ -21,29 +21,37 @@ def many_partitions(spark):
 
 def test_positions_run_on_across_partitions(spark, many_partitions):
     rows = spark.range(1000).withColumn("group", F.least(F.col("id") % 7, F.lit(2)))
-    assert dict(with_position(rows.drop("group"), [F.desc("id")], "place", 1).collect()) == {n: 1000 - n for n in range(1000)}
+    falling = with_position(rows.drop("group"), [F.desc("id")], "place", start=1)
+    assert dict(falling.collect()) == {n: 1000 - n for n in range(1000)}
     grouped = with_position_in_group(rows, ["group"], ["id"], "place").toPandas().sort_values("id")
     assert list(grouped["place"]) == list(grouped.groupby("group").cumcount())
 
 
 def test_exact_quantiles_of_a_hot_group_that_is_mostly_zero(spark, many_partitions):
     value = F.when(F.col("id") % 50 > 0, F.greatest(F.sin("id") - 0.5, F.lit(0.0)))
-    rows = spark.range(3000).select("id", F.least(F.floor(F.log2(F.col("id") + 1) / 2), F.lit(3)).alias("group"), value.alias("v"))
+    rows = spark.range(3000).select(
+        "id", F.least(F.floor(F.log2(F.col("id") + 1) / 2), F.lit(3)).alias("group"), value.alias("v")
+    )
     shares = {"low": 0.0, "middle": 0.5, "high": 0.83, "top": 1.0}
     found = exact_quantiles(rows, ["group"], "v", ["id"], shares).toPandas().set_index("group").sort_index()
     np.testing.assert_allclose(found, rows.toPandas().groupby("group")["v"].quantile(list(shares.values())).unstack())
 
 
-@pytest.mark.parametrize("constant_bytes, broadcast_rows", [(400, 100), (0, 100), (0, 1)], ids=["constant", "broadcast", "salted"])
+@pytest.mark.parametrize(
+    "constant_bytes, broadcast_rows", [(400, 100), (0, 100), (0, 1)], ids=["constant", "broadcast", "salted"]
+)
 def test_every_way_of_a_lookup_is_a_plain_join(spark, monkeypatch, constant_bytes, broadcast_rows):
     monkeypatch.setattr(runtime, "MAX_CONSTANT_BYTES", constant_bytes)
     monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", broadcast_rows)
-    table = spark.createDataFrame([(0, "a", 5, None), (1, "a", 2, "x"), (1, "b", 9, "y")], "k bigint, s string, n int, t string")
+    table = spark.createDataFrame(
+        [(0, "a", 5, None), (1, "a", 2, "x"), (1, "b", 9, "y")], "k bigint, s string, n int, t string"
+    )
     rows = spark.range(200).selectExpr("id", "if(id = 7, NULL, least(id div 90, 2)) AS k", "'a' AS s")
     lookup = runtime.Lookup(table, ["k", "s"])
     assert lookup.extent("n") == (2, 9, 16)
     for how in ("inner", "left"):
-        assert lookup.attach(rows, how).orderBy("id").collect() == rows.join(table, ["k", "s"], how).orderBy("id").collect()
+        joined = rows.join(table, ["k", "s"], how)
+        assert lookup.attach(rows, how).orderBy("id").collect() == joined.orderBy("id").collect()
 
 
 def test_oversized_collects_are_refused(spark):

@@ -41,7 +41,9 @@ def test_a_dataset_survives_being_saved_over_itself(spark, awkward_dir, tmp_path
 def test_an_interrupted_save_is_never_read(spark, tmp_path):
     def interrupted():
         with pytest.raises(Exception, match="stopped"):
-            save_tables(tmp_path, numbers=spark.range(9), broken=spark.range(1).selectExpr("int(raise_error('stopped')) AS n"))
+            save_tables(
+                tmp_path, numbers=spark.range(9), broken=spark.range(1).selectExpr("int(raise_error('stopped')) AS n")
+            )
 
     interrupted()
     with pytest.raises(IncompleteSaveError):
@@ -93,7 +95,9 @@ def test_a_topup_renormalises_only_its_cells_and_only_once(spark, tmp_path):
 
 
 def test_loading_a_slice_again_replaces_only_that_slice(spark, awkward_dir, tmp_path):
-    slices, spots, counts, *beads = read_tables(spark, awkward_dir, "slices", "spots", "spot_counts", "beads", "bead_counts")
+    slices, spots, counts, *beads = read_tables(
+        spark, awkward_dir, "slices", "spots", "spot_counts", "beads", "bead_counts"
+    )
     store, again = slice_store(spark, tmp_path), F.col("slice_id") == 8
     store.apply(load_slices(slices, spots, counts, *beads))
     before = slice_report(store.tables())

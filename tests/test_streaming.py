@@ -26,7 +26,9 @@ def test_shuffled_batches_with_a_stop_between_saving_and_committing(spark, awkwa
     rows, inbox, output = pq.read_table(f"{awkward_dir}/{name}.parquet"), tmp_path / f"{name}.parquet", tmp_path / "out"
     deliveries = np.array_split(np.random.default_rng(0).permutation(len(rows)), 3)
     inbox.mkdir()
-    stream = monitor(stream_table(spark, str(tmp_path), name, files_per_batch=1), *read_tables(spark, awkward_dir, *static))
+    stream = monitor(
+        stream_table(spark, str(tmp_path), name, files_per_batch=1), *read_tables(spark, awkward_dir, *static)
+    )
     assert stream.catch_up(output).isEmpty()
 
     pq.write_table(rows.take(deliveries[0]), inbox / "0.parquet")
