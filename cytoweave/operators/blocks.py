@@ -85,9 +85,10 @@ def pack_cells(
     """
     spark, key = dataset.cells.sparkSession, list(dataset.cell_key)
     cells, sizes = _assign_blocks(dataset, unit, order_by, block_cells)
-    places = cells.select(*dict.fromkeys([*key, "unit", "cell_id", "_start"]))
-    counts = dataset.counts.withColumnRenamed(dataset.feature_key, "feature").join(places, key)
-    counts = materialize(counts.select("unit", "_start", "cell_id", "feature", "umis"))
+    counts = dataset.counts.withColumnRenamed(dataset.feature_key, "feature")
+    counts = counts.join(cells.select(*key, "unit", "_id", "_start"), key)
+    counts = materialize(counts.select("unit", "_start", F.col("_id").alias("cell_id"), "feature", "umis"))
+    cells = cells.withColumn("cell_id", F.col("_id")).drop("_id")
 
     # Any more tasks than `useful` could not each get a block.
     useful = math.ceil(sizes.total / max(1, min(sizes.least, block_cells)))
@@ -108,8 +109,7 @@ def _assign_blocks(
     """The cells with their ``_block`` within the unit and its ``_start`` among all cells, and the units' sizes."""
     cells = dataset.cells.withColumn("unit", F.col(unit).cast("bigint") if unit else long_zero())
     cells = with_position(cells, ["unit", *order_by, *dataset.cell_key], "_position")
-    if dataset.cell_key != ("cell_id",):
-        cells = cells.withColumn("cell_id", F.col("_position"))
+    cells = cells.withColumn("_id", F.col("cell_id" if dataset.cell_key == ("cell_id",) else "_position"))
     spans = cells.groupBy("unit").agg(F.min("_position").alias("_first"), F.count("*").alias("unit_cells"))
     units = Lookup(spans, ["unit"])
 

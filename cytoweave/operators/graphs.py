@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,13 @@ SAME_PLACE = 1e-9
 BISECTIONS = 56
 
 
+class CellGraph(NamedTuple):
+    """Weighted ``edges`` between vertices, and the ``vertex`` of every cell. Most cells are their own vertex."""
+
+    vertex_of: DataFrame
+    edges: DataFrame
+
+
 def shared_neighbor_edges(lists: DataFrame, min_weight: float = MIN_OVERLAP) -> DataFrame:
     """Every pair ``src`` < ``dst`` whose neighbour sets have a Jaccard ``weight`` of at least `min_weight`.
 
@@ -45,17 +53,18 @@ def shared_neighbor_edges(lists: DataFrame, min_weight: float = MIN_OVERLAP) ->
     return weighted.filter(F.col("weight") >= min_weight).drop("k")
 
 
-def graph_with_folded_copies(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each cell's ``vertex``, and the stored shared-neighbour graph of the vertices.
+def graph_with_folded_copies(lists: DataFrame) -> CellGraph:
+    """The stored shared-neighbour graph of `neighbor_lists`, in the form that is clustered.
 
     Among identical points, all but the first k have the same neighbours apart from themselves and are nobody's
     neighbour. They would form a clique of quadratic size. They are folded into at most `COPY_SHARDS` vertices that
     carry their summed weights instead, which leaves the modularity of every partition of the vertices unchanged.
     """
+    lists = materialize(lists)
     sharded = _with_copy_shards(lists)
     if sharded is None:
         vertex_of = lists.select("unit", "cell_id", F.col("cell_id").alias("vertex"))
-        return vertex_of, materialize(shared_neighbor_edges(lists).drop("shared"))
+        return CellGraph(vertex_of, materialize(shared_neighbor_edges(lists).drop("shared")))
 
     shard_key, copies, k = ["unit", "copy_of", "shard"], F.col("copies"), F.col("k")
     shards = sharded.dropna(subset=["shard"]).groupBy(*shard_key, F.size("neighbors").alias("k"))
@@ -70,7 +79,7 @@ def graph_with_folded_copies(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
         edges = sizes.attach(edges, "left").withColumn("weight", weight).drop("copies")
     among_copies = copies / 2 * (copies - 1) * (k - 1) / (k + 1)
     loops = shards.table.select("unit", "vertex", "vertex", among_copies).toDF("unit", "src", "dst", "weight")
-    return folded.drop("neighbors"), materialize(edges.unionByName(loops))
+    return CellGraph(folded.drop("neighbors"), materialize(edges.unionByName(loops)))
 
 
 def _with_copy_shards(lists: DataFrame) -> DataFrame | None:

@@ -152,9 +152,10 @@ def _fit_by_gram(layer: DenseLayer, rows: DataFrame, features: pd.Index | None,
     blocks = layer.blocks
     strip = f"sums binary, n_cells bigint, features array<{blocks.feature_type}>"
     kernel = partial(_partial_grams, formula=layer.formula, features=features)
-    strips = map_rows(rows, kernel, f"unit bigint, task int, strip int, {strip}")
+    strips = map_rows(rows, kernel, f"unit bigint, strip int, {strip}").withColumn("task", F.spark_partition_id())
 
-    n_partials = min(blocks.n_tasks, blocks.most_blocks) if features is None else blocks.n_tasks
+    has_few_blocks = features is None and blocks.most_blocks <= MAX_DIRECT_PARTIALS
+    n_partials = blocks.most_blocks if has_few_blocks else blocks.n_tasks
     while n_partials > MAX_DIRECT_PARTIALS:
         branches = strips.withColumn("task", F.floor(F.col("task") / MAX_DIRECT_PARTIALS))
         strips = fold_groups(branches, ["unit", "task", "strip"], _add_strips, strip)
@@ -163,7 +164,7 @@ def _fit_by_gram(layer: DenseLayer, rows: DataFrame, features: pd.Index | None,
 
 
 def _partial_grams(blocks: Iterator[Columns], formula: Formula, features: pd.Index | None) -> Output:
-    for (unit, task), run in groupby(blocks, attrgetter("unit", "task")):
+    for unit, run in groupby(blocks, attrgetter("unit")):
         strips, n_cells = {}, 0
         for block in run:
             names, values = _in_columns(block, formula, features)
@@ -173,7 +174,6 @@ def _partial_grams(blocks: Iterator[Columns], formula: Formula, features: pd.Ind
         for top, sums in strips.items():
             yield {
                 "unit": unit,
-                "task": task,
                 "strip": top // GRAM_STRIP_ROWS,
                 "sums": [sums],
                 "n_cells": n_cells,

@@ -14,6 +14,7 @@ from cytoweave.functions.vectors import leading_dims
 from cytoweave.operators.blocks import CellBlocks, DenseLayer
 from cytoweave.operators.clustering import Clustering, find_clusters
 from cytoweave.operators.depth_model import most_variable, regularised_model, residual_layer
+from cytoweave.operators.graphs import graph_with_folded_copies
 from cytoweave.operators.layout import neighbor_layout
 from cytoweave.operators.metadata import add_metadata
 from cytoweave.operators.neighbors import neighbor_lists
@@ -89,7 +90,8 @@ def reduce_jointly(residuals: DenseLayer, n_dims: int = 30) -> Reduction:
 
 def cluster_points(points: DataFrame, resolution: float) -> Clustering:
     """Modularity clusters of each unit's shared-neighbour graph."""
-    return find_clusters(points, materialize(neighbor_lists(points, N_NEIGHBORS, NEIGHBOR_RECALL)), resolution)
+    graph = graph_with_folded_copies(neighbor_lists(points, N_NEIGHBORS, NEIGHBOR_RECALL))
+    return find_clusters(points, graph, resolution)
 
 
 def with_layout(dataset: Dataset, points: DataFrame) -> Dataset:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cytoweave.functions.vectors import has_direction, is_complete, leading_dims, unit_length
 from cytoweave.operators import layout
 from cytoweave.operators.clustering import find_clusters, sweep_clusters
-from cytoweave.operators.graphs import fuzzy_edges, shared_neighbor_edges
+from cytoweave.operators.graphs import fuzzy_edges, graph_with_folded_copies, shared_neighbor_edges
 from cytoweave.operators.metadata import stack_labels
 from cytoweave.operators.neighbors import neighbor_lists, neighbor_rows, points_of
 from cytoweave.operators.summaries import feature_values, label_positions
@@ -56,7 +56,8 @@ def snn_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 def modularity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's community in the shared-neighbour graph at resolution 0.5, with the modularity reached."""
     points = materialize(latent_points(_cells(spark, data_dir), GRAPH_DIMS))
-    clustering = find_clusters(points, materialize(neighbor_lists(points, GRAPH_NEIGHBORS)), resolution=0.5)
+    graph = graph_with_folded_copies(neighbor_lists(points, GRAPH_NEIGHBORS))
+    clustering = find_clusters(points, graph, resolution=0.5)
     return Lookup(clustering.quality(), ["unit"]).attach(clustering.clusters).select("cell_id", "cluster", "modularity")
 
 

@@ -15,7 +15,7 @@ from typing import Any, Literal, NamedTuple
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, StructType
+from pyspark.sql.types import ArrayType, IntegralType, StringType, StructType
 
 MAX_MODEL_ROWS = 1_000_000
 MAX_CONSTANT_BYTES = 400
@@ -139,9 +139,9 @@ class Lookup:
         """Add the table's columns to the rows of `frame` that have its key."""
         if self._rows is None:
             copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-            salted = frame.withColumn("_salt", F.pmod(F.hash(*_atomic_columns(frame)), F.lit(SALTS)))
+            salted = frame.withColumn("_salt", F.pmod(F.hash(*_exact_columns(frame)), F.lit(SALTS)))
             return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
-        if self._rows.nbytes > MAX_CONSTANT_BYTES:
+        if self.keys and self._rows.nbytes > MAX_CONSTANT_BYTES:
             return frame.join(F.broadcast(self.table), self.keys, how)
         matched = frame.withColumn("_match", self._constant_match)
         matched = matched if how == "left" else matched.filter("_match IS NOT NULL")
@@ -150,6 +150,9 @@ class Lookup:
 
     @cached_property
     def _constant_match(self) -> Column:
+        """The matching row as a struct, without a join."""
+        if self._rows.nbytes > MAX_CONSTANT_BYTES:
+            return self.table.select(F.struct("*")).scalar()
         rows, fields = self._rows.to_pylist(), self._source.schema.toNullable()
         values = _literal(rows).cast(ArrayType(fields))
         if not self.keys:
@@ -165,5 +168,6 @@ def _literal(value: Any) -> Column:
     return F.array(*map(_literal, value)) if isinstance(value, list) else F.lit(value)
 
 
-def _atomic_columns(frame: DataFrame) -> list[str]:
-    return [field.name for field in frame.schema if isinstance(field.dataType, AtomicType)]
+def _exact_columns(frame: DataFrame) -> list[str]:
+    """The columns that a recomputed task reproduces bit for bit, as a salt must; summed doubles may differ."""
+    return [field.name for field in frame.schema if isinstance(field.dataType, IntegralType | StringType)]

@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 
 from cytoweave.operators.clustering import find_clusters
+from cytoweave.operators.graphs import graph_with_folded_copies
 from cytoweave.operators.neighbors import neighbor_lists
 from cytoweave.queries import neighborhoods, slice_clusters
-from cytoweave.runtime import materialize
 from cytoweave.sources.datasets import load_dataset
 from tests import dense
 from tests.compare import frame_of
@@ -28,7 +28,7 @@ def assert_good_partition(graph: np.ndarray, labels: np.ndarray, reported: float
 
 def cluster(spark, units, resolution, **options):
     points = points_frame(spark, units)
-    clustering = find_clusters(points, materialize(neighbor_lists(points, 20)), resolution, **options)
+    clustering = find_clusters(points, graph_with_folded_copies(neighbor_lists(points, 20)), resolution, **options)
     return clustering, clustering.clusters.join(clustering.quality(), "unit").toPandas().sort_values("cell_id")
 
 

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cytoweave.operators.blocks import pack_cells
 from cytoweave.operators.counts import assay_overview
 from cytoweave.operators.merge import stack_datasets, with_single_key
 from cytoweave.operators.metadata import add_metadata, attach_assay, rename_levels, set_identity
@@ -94,6 +95,11 @@ def test_stacked_datasets_keep_colliding_cells_apart(spark, small):
     assert stacked.features.count() == 4 and list(stacked.assay().layers) == ["counts"]
 
 
+def test_stacked_datasets_can_be_packed_under_their_compound_key(small):
+    blocks = pack_cells(stack_datasets({"a": small, "b": small}))
+    assert dict(blocks.cells.select("cell_id", "n_count").collect()) == {0: 3, 1: 3, 2: 15, 4: 3, 5: 3, 6: 15}
+
+
 def test_crop_keeps_its_edges_and_spots_without_a_position(spark):
     kept = [(5000, 2719), (7835, 3000), (6000, 8000), (7715, 5747), (4960, 9395), (None, None), (INF, 9000), (NAN, NAN)]
     dropped = [(5000, 2718), (7836, 3000), (6000, 8100), (7715, 5748), (None, 100), (9000, NAN)]

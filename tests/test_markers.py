@@ -24,12 +24,13 @@ def test_a_small_table(spark, depth):
     np.testing.assert_allclose(found["avg_log2fc"], [3.905545, -4.168563, 0, 1.321495], atol=1e-6)
 
 
-def test_auc_is_the_share_of_pairs_won(spark):
+@pytest.mark.parametrize("n_groups", [3, 45])
+def test_auc_is_the_share_of_pairs_won(spark, n_groups):
     random = np.random.default_rng(0)
-    counts, groups = random.poisson(random.gamma(0.5, 4, (90, 12))), random.integers(3, size=90)
+    counts, groups = random.poisson(random.gamma(0.5, 4, (90, 12))), np.arange(90) % n_groups
     dataset = dataset_of(spark, counts, side=groups)
     found = compare_groups(dataset, F.col("side"), EVERYTHING, level=F.col("umis")).collect()
-    assert len(found) == 36
+    assert len(found) == 12 * n_groups
     for row in found:
         values = counts[:, int(row.feature[1:])]
         signs = np.sign(values[groups == row.group][:, None] - values[groups != row.group])

@@ -54,6 +54,12 @@ def test_every_way_of_a_lookup_is_a_plain_join(spark, monkeypatch, constant_byte
         assert lookup.attach(rows, how).orderBy("id").collect() == joined.orderBy("id").collect()
 
 
+@pytest.mark.parametrize("length", [3, 3000])
+def test_a_lookup_without_keys_gives_its_row_to_all(spark, length):
+    lookup = runtime.Lookup(spark.range(length).agg(F.collect_list("id").alias("all")), [])
+    assert lookup.attach(spark.range(2)).select(F.explode("all")).count() == 2 * length
+
+
 def test_oversized_collects_are_refused(spark):
     with pytest.raises(ValueError, match="at most 3 labels"):
         runtime.collect_bounded(spark.range(4), "labels", limit=3)
