@@ -1,4 +1,4 @@
-"""Annotate spots and beads from a labelled atlas, by label transfer or by deconvolution."""
+"""Annotate cells, spots and beads by transferring the labels of an atlas, from raw counts on both sides."""
 
 from __future__ import annotations
 
@@ -9,20 +9,11 @@ from pyspark.sql import functions as F
 
 from cytoweave.dataset import Dataset
 from cytoweave.functions.vectors import unit_length
-from cytoweave.operators.blocks import CellBlocks, DenseLayer, pack_cells
-from cytoweave.operators.counts import of_listed_cells, with_stored_counts
-from cytoweave.operators.deconvolution import (
-    Platform,
-    deep_placed_beads,
-    fit_platform,
-    specific_features,
-    type_profiles,
-    type_sizes,
-)
+from cytoweave.operators.blocks import DenseLayer, pack_cells
+from cytoweave.operators.counts import of_listed_cells
 from cytoweave.operators.depth_model import most_variable
 from cytoweave.operators.metadata import attach_assay, levels_of
 from cytoweave.operators.pca import embed_all_cells, fit_components
-from cytoweave.operators.quality import with_depth
 from cytoweave.operators.subset import keep_cells
 from cytoweave.operators.transfer import anchor_weights, best_classes, class_scores, find_anchors, with_all_classes
 from cytoweave.plans.reduction import (
@@ -152,29 +143,3 @@ def held_out_predictions(atlas: Dataset, column: str = "celltype", split_by: str
     )
     best = best_classes(anchor_votes(anchors, own.points, labels)).withColumnRenamed("top_label", "predicted")
     return cells.join(best, "cell_id", "left").select("cell_id", "fold", column, "predicted", "top_score")
-
-
-def marker_profiles(beads: Dataset, atlas: Dataset) -> tuple[DataFrame, DataFrame]:
-    """The atlas's stored type profiles, and its type-specific features among those that the beads detect."""
-    profiles, n_types, seen = concurrently(
-        atlas.cells.sparkSession,
-        lambda: materialize(type_profiles(atlas)),
-        type_sizes(atlas).count,
-        lambda: materialize(beads.counts.select("feature").distinct()),
-    )
-    return profiles, specific_features(profiles, n_types, seen)
-
-
-def calibrate_platform(beads: Dataset, atlas: Dataset) -> tuple[Dataset, Platform]:
-    """The beads that can be decomposed, and the atlas's profiles as each of their slices would capture them."""
-    beads = with_stored_counts(beads)
-    deep, (profiles, features) = concurrently(
-        atlas.cells.sparkSession, lambda: deep_placed_beads(with_depth(beads)), lambda: marker_profiles(beads, atlas)
-    )
-    return deep, fit_platform(deep, profiles, features)
-
-
-def decomposable_blocks(beads: Dataset, atlas: Dataset) -> tuple[CellBlocks, Platform]:
-    """Like `calibrate_platform`, with the beads packed for fitting."""
-    deep, platform = calibrate_platform(beads, atlas)
-    return pack_cells(deep, "slice_id", block_cells=512), platform

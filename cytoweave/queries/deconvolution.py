@@ -14,8 +14,8 @@ from cytoweave.operators.deconvolution import (
 )
 from cytoweave.operators.metadata import add_metadata
 from cytoweave.operators.quality import with_cell_totals, with_depth
-from cytoweave.plans.annotation import calibrate_platform, decomposable_blocks, marker_profiles
 from cytoweave.plans.bead_analysis import DECOMPOSITION
+from cytoweave.plans.decomposition import calibrate_platform, decomposable_blocks, marker_profiles
 from cytoweave.runtime import materialize
 from cytoweave.sources.datasets import save_dataset
 from cytoweave.sources.store import save_tables
@@ -40,7 +40,7 @@ def deconvolution_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def platform_factors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How much better each slice captures each gene than the atlas; stored with type proportions and new profiles."""
-    _, platform = calibrate_platform(read_beads(spark, data_dir), read_atlas(spark, data_dir))
+    platform = calibrate_platform(read_beads(spark, data_dir), read_atlas(spark, data_dir))
     return save_tables(
         output,
         factors=platform.factors.select("slice_id", "feature", "observed", "factor"),

@@ -42,7 +42,7 @@ def depth_model_fit(spark: SparkSession, data_dir: str, output: str | None = Non
     """Learn and store each slice's regularised depth model, with the variance of the residuals it leaves per gene."""
     blocks = _spot_blocks(spark, data_dir)
     model = residual_layer(blocks, regularised_model(blocks, ("barcode",), floor_variance=False)).model
-    model = model.withColumnRenamed("unit", "slice_id").withColumn("intercept", F.log("rate"))
+    model = model.withColumns({"slice_id": F.col("unit"), "intercept": F.log("rate")})
     columns = ["slice_id", "feature", "n_detected", "gmean", "intercept", "dispersion", "residual_variance"]
     return save_tables(output, model=model)["model"].select(*columns)
 

@@ -27,6 +27,7 @@ def local_session(cores: int = 8, memory: str = "12g", **settings: str) -> Spark
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m",
         # Planning and tasks share one JVM, so without isolation they also share their generated code.
         "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "128k",
     }

@@ -58,11 +58,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return concurrently(spark, *(lambda name=name: read_table(spark, data_dir, name) for name in names))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """An input table as a stream of the Parquet files that arrive in it, under its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder; as a pattern it may also be a single file.
     literal_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir)
     return reader.parquet(f"{literal_dir}/{{{name}.parquet}}")

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from cytoweave.operators.deconvolution import classify_doublets, split_counts
 from cytoweave.operators.mixtures import LOG_MEANS, PairFitter, lognormal_poisson_table, poisson_weights
-from cytoweave.plans.annotation import decomposable_blocks
+from cytoweave.plans.decomposition import decomposable_blocks
 from cytoweave.queries import deconvolution, deconvolution_sql
 from cytoweave.runtime import materialize
 from cytoweave.sources.store import load_tables

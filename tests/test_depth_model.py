@@ -8,8 +8,10 @@ from cytoweave.operators.blocks import pack_cells
 from cytoweave.operators.depth_model import regularised_model, residual_layer
 from cytoweave.operators.ordering import repeatable_sample
 from cytoweave.queries import residuals, tissue_sql
+from cytoweave.sources.store import load_tables
+from cytoweave.sources.tables import read_spots
 from tests import dense
-from tests.compare import frame_of
+from tests.compare import assert_same_rows, frame_of
 from tests.inputs import dataset_of
 
 
@@ -32,6 +34,13 @@ def test_fitted_models_describe_the_slices(spark, data_dir):
         assert (mu.sum(axis=0) / counts.sum()).between(0.5, 2).mean() >= 0.75
 
 
+def test_a_saved_model_can_be_applied_again(spark, tiny_dir, tmp_path):
+    residuals.depth_model_fit(spark, tiny_dir, tmp_path)
+    model = load_tables(spark, tmp_path)["model"]
+    applied = residual_layer(pack_cells(read_spots(spark, tiny_dir), "slice_id"), model)
+    assert_same_rows(applied.model, model)
+
+
 def test_planted_dispersion_is_recovered_from_a_sample_and_markers_stand_out(spark):
     random = np.random.default_rng(0)
     means = np.outer(np.exp(random.uniform(-1, 1, 1500)), np.exp(random.uniform(-2, 2, 300)))
