@@ -4,7 +4,8 @@ A kernel receives columns as attributes and yields dictionaries of output column
 
 * a plain column is a 1-D array; a scalar in the output is repeated for every row;
 * an ``array`` column is a 2-D array; the output may also be a list of 1-D arrays or a `ragged` column;
-* a ``binary`` column carries dense doubles, which is much cheaper than ``array<double>`` for large matrices.
+* a ``binary`` column carries dense doubles, which is much cheaper than ``array<double>`` for large matrices;
+* a ``map`` column arrives as its distinct ``keys`` and, for each entry, its ``row``, ``key_no`` and ``value``.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from cytoweave.runtime import task_count
 Columns = SimpleNamespace
 Output = Iterable[Mapping[str, Any]]
 
+CHUNK_ROWS = 500_000
+
 
 class Placement(NamedTuple):
     """A number of tasks, and each group's task as an expression on the grouping keys."""
@@ -48,14 +51,31 @@ def map_rows(frame: DataFrame, kernel: Callable[[Iterator[Columns]], Output], sc
     return frame.mapInArrow(run, schema)
 
 
-def map_groups(frame: DataFrame, keys: Sequence[str], kernel: Callable[[Columns], Output], schema: str) -> DataFrame:
+def map_chunks(frame: DataFrame, kernel: Callable[[pa.Table], Output], schema: str) -> DataFrame:
+    """Call `kernel` on Arrow tables of about `CHUNK_ROWS` consecutive rows, wherever they lie: nothing is shuffled."""
+    arrow_schema, chunk_rows = to_arrow_schema(StructType.fromDDL(schema)), CHUNK_ROWS
+
+    def run(batches):
+        for chunk in _chunks(batches, chunk_rows):
+            yield from (_to_batch(output, arrow_schema) for output in kernel(chunk))
+
+    return frame.mapInArrow(run, schema)
+
+
+def map_groups(
+    frame: DataFrame,
+    keys: Sequence[str],
+    kernel: Callable[[Columns], Output],
+    schema: str,
+    placement: Placement | None = None,
+) -> DataFrame:
     """Call `kernel` on each group, which the caller must have bounded. The keys are added to its output."""
     keyed, arrow_schema = _with_keys(frame, keys, schema)
 
     def run(key, table):
         return pa.Table.from_batches(_keyed(kernel(_columns(table)), keys, key, arrow_schema), arrow_schema)
 
-    return _spread(frame, keys).applyInArrow(run, keyed)
+    return _spread(frame, keys, placement).applyInArrow(run, keyed)
 
 
 def fold_groups(
@@ -71,12 +91,7 @@ def fold_groups(
 
 
 def map_cogroups(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    kernel: Callable[[Columns, Columns], Output],
-    schema: str,
-    placement: Placement | None = None,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], kernel: Callable[[Columns, Columns], Output], schema: str
 ) -> DataFrame:
     """Call `kernel` on each bounded group of `left` with the rows of `right` that share its keys, possibly none."""
     keyed, arrow_schema = _with_keys(left, keys, schema)
@@ -87,7 +102,7 @@ def map_cogroups(
 
     # Fresh aliases keep the two sides apart when both descend from one DataFrame.
     right = right.select([F.col(name).alias(name) for name in right.columns])
-    return _spread(left, keys, placement).cogroup(_spread(right, keys, placement)).applyInArrow(run, keyed)
+    return _spread(left, keys).cogroup(_spread(right, keys)).applyInArrow(run, keyed)
 
 
 def _spread(frame: DataFrame, keys: Sequence[str], placement: Placement | None = None) -> GroupedData:
@@ -119,6 +134,17 @@ def _columns(table: pa.Table) -> Columns:
     return Columns(**{name: _to_numpy(table[name].combine_chunks()) for name in table.column_names})
 
 
+def _chunks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= n_rows:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         for index in range(len(batch)):
@@ -136,6 +162,11 @@ def _to_value(scalar: pa.Scalar) -> Any:
 def _to_numpy(column: pa.Array) -> Any:
     if pa.types.is_struct(column.type):
         return Columns(**{field.name: _to_numpy(child) for field, child in zip(column.type, column.flatten())})
+    if pa.types.is_map(column.type):
+        offsets = column.offsets.to_numpy()
+        entries, rows = slice(offsets[0], offsets[-1]), np.repeat(np.arange(len(column)), np.diff(offsets))
+        keys, values = column.keys[entries].dictionary_encode(), _to_numpy(column.items[entries])
+        return Columns(keys=_to_numpy(keys.dictionary), row=rows, key_no=keys.indices.to_numpy(), value=values)
     if pa.types.is_list(column.type):
         return _to_numpy(column.flatten()).reshape(len(column), -1 if len(column) else 0)
     return column.to_numpy(zero_copy_only=False)

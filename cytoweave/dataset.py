@@ -16,19 +16,26 @@ class Assay:
     """One kind of measurement over a dataset's cells, such as genes or predicted classes.
 
     A layer has one row per cell and feature; an absent row means zero. The ``counts`` layer holds whole numbers in
-    ``umis`` and every other layer holds doubles in ``value``. `unsummed` optionally holds the raw rows behind
-    ``counts``; see `Dataset.count_rows`.
+    ``umis`` and every other layer holds doubles in ``value``.
+
+    Attributes:
+        feature_key: the column that identifies a feature.
+        layers: the layers, by name.
+        feature_list: one row of metadata per feature, if the features were given and not just detected.
+        unsummed: optionally the raw rows behind ``counts``; see `Dataset.count_rows`.
     """
 
     feature_key: str
-    features: DataFrame
     layers: Mapping[str, DataFrame]
+    feature_list: DataFrame | None = None
     unsummed: DataFrame | None = None
 
-    @classmethod
-    def of_layers(cls, feature_key: str, **layers: DataFrame) -> Assay:
-        """An assay whose features are those that occur in its first layer."""
-        return cls(feature_key, next(iter(layers.values())).select(feature_key).distinct(), layers)
+    @property
+    def features(self) -> DataFrame:
+        """The listed features or, without a list, those that occur in the first layer."""
+        if self.feature_list is not None:
+            return self.feature_list
+        return next(iter(self.layers.values())).select(self.feature_key).distinct()
 
     def map_layers(self, change: Callable[[DataFrame], DataFrame]) -> Assay:
         """Apply a row filter or a change of keys to every layer."""
@@ -115,7 +122,7 @@ class Dataset:
 
     def with_features(self, features: DataFrame) -> Dataset:
         """Replace the default assay's feature table by another table about the same features."""
-        return self.with_assay(self.default_assay, replace(self.assay(), features=features))
+        return self.with_assay(self.default_assay, replace(self.assay(), feature_list=features))
 
     def with_cell_tables(self, **tables: DataFrame) -> Dataset:
         return replace(self, cell_tables={**self.cell_tables, **tables})

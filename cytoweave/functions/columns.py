@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,3 +26,8 @@ def long_zero() -> Column:
 def type_of(frame: DataFrame, column: str) -> str:
     """A column's type as it is written in a schema."""
     return frame.schema[column].dataType.simpleString()
+
+
+def schema_of(frame: DataFrame, columns: Iterable[str]) -> str:
+    """Some of a table's columns as they are written in a schema."""
+    return ", ".join(f"`{column}` {type_of(frame, column)}" for column in columns)

@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SMALLEST_P = 1e-300
+WORD_BITS = 64
+PAGE_BITS = 512
 
 
 def log_two_sided_p(z: Column) -> Column:
@@ -52,3 +54,16 @@ def sparse_variance(value: Column, n_cells: Column) -> Column:
     stored = F.count(value)
     between = F.try_divide(n_cells - stored, n_cells) * F.pow(F.avg(value), 2)
     return F.try_divide(stored * (F.var_pop(value) + between), n_cells - 1)
+
+
+def bit_page(number: Column) -> Column:
+    """The page of `PAGE_BITS` consecutive whole numbers on which a number lies."""
+    return F.shiftright(number, PAGE_BITS.bit_length() - 1)
+
+
+def distinct_on_page(number: Column) -> Column:
+    """Aggregate: the exact count of distinct numbers that share a `bit_page`, with a state of a few machine words."""
+    place = F.pmod(number, F.lit(PAGE_BITS)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % WORD_BITS)
+    in_words = (place.between(low, low + WORD_BITS - 1) for low in range(0, PAGE_BITS, WORD_BITS))
+    return sum(F.bit_count(F.bit_or(F.when(in_word, bit).otherwise(0))) for in_word in in_words)

@@ -10,21 +10,24 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cytoweave.arrow import Columns, Output, Placement, map_cogroups, map_rows
+from cytoweave.arrow import Columns, Output, Placement, map_chunks, map_groups, map_rows
 from cytoweave.dataset import COUNTS, Assay, Dataset
-from cytoweave.functions.columns import long_zero, type_of
-from cytoweave.operators.ordering import with_position
-from cytoweave.runtime import Extent, Lookup, checkpoint, concurrently, materialize, task_count
+from cytoweave.functions.columns import long_zero, schema_of, summed, type_of
+from cytoweave.operators.counts import sum_repeats
+from cytoweave.operators.ordering import sample_draw, with_position
+from cytoweave.runtime import Extent, Lookup, checkpoint, task_count
 
 BLOCK_CELLS = 1024
 TASK_CELLS = 128 * BLOCK_CELLS
+MAX_ROWS_PER_CELL = 20_000
 FEATURES_AT_ONCE = 256
 MAX_BROADCAST_MODEL_ROWS = 100_000
 
@@ -33,36 +36,72 @@ Formula = Callable[[np.ndarray, np.ndarray, Columns], np.ndarray]
 
 @dataclass(frozen=True)
 class CellBlocks:
-    """A dataset's counts in long and in packed form.
+    """A dataset's counts, packed into blocks of consecutive cells of one unit.
 
     Attributes:
         cells: the metadata with ``unit``, ``cell_id`` and ``n_count``.
-        counts: ``unit``, ``cell_id``, ``feature`` and ``umis``.
-        packed: one row per block, a run of consecutive cells of one unit, numbered from 0 within it.
-        smallest_unit, largest_unit: numbers of listed cells, which decide the strategy of later steps.
+        units: per unit, its numbers of listed cells (``unit_listed``) and of those that take part (``unit_cells``),
+            and its molecules (``unit_depth``).
+        packed: one row per ``unit`` and ``block``, numbered from 0 within it. Per cell it has ``cell_ids``, ``depths``,
+            ``draws`` and the carried columns. The counts run feature by feature: for each of ``features``, ``starts``
+            points into ``rows``, which are places among the block's cells, and into ``umis``.
+        sample_key: the columns that tell a unit's cells apart, from which their `sample_draw` is made.
     """
 
     cells: DataFrame
-    counts: DataFrame
+    units: Lookup
     packed: DataFrame
+    sample_key: tuple[str, ...]
     assay: str
     block_cells: int
     n_tasks: int
-    smallest_unit: int
-    largest_unit: int
 
     @property
     def feature_type(self) -> str:
-        return type_of(self.counts, "feature")
+        return self.packed.schema["features"].dataType.elementType.simpleString()
+
+    @cached_property
+    def sizes(self) -> Extent:
+        """The numbers of cells of the smallest unit, the largest and all, which decide the strategy of later steps."""
+        return self.units.extent("unit_cells")
 
     @property
     def most_blocks(self) -> int:
         """The number of blocks of the largest unit."""
-        return math.ceil(self.largest_unit / self.block_cells)
+        return math.ceil(self.units.extent("unit_listed").most / self.block_cells)
+
+    def entry_schema(self, carried: Sequence[str]) -> str:
+        """The schema of `entries` with the given carried columns."""
+        added = (f"{name} {self.packed.schema[name].dataType.elementType.simpleString()}" for name in carried)
+        return ", ".join([f"cell_id bigint, n_count bigint, feature {self.feature_type}, umis bigint", *added])
+
+    def counts(self, *carried: str) -> DataFrame:
+        """The counts as rows of ``unit``, ``cell_id``, ``n_count``, ``feature``, ``umis`` and any carried columns."""
+
+        def unpack(blocks: Iterator[Columns]) -> Output:
+            for block in blocks:
+                columns = np.repeat(np.arange(len(block.features)), np.diff(block.starts))
+                features = pa.array(block.features).take(columns)
+                yield {"unit": block.unit, **entries(block, block.rows, features, block.umis, carried)}
+
+        return map_rows(self.packed, unpack, f"unit bigint, {self.entry_schema(carried)}")
+
+    def feature_sums(self, **terms: Callable[[Columns], np.ndarray]) -> DataFrame:
+        """Per unit and detected feature: ``n_detected`` and the sum of each term, which maps a block's counts."""
+
+        def add_up(blocks: Iterator[Columns]) -> Output:
+            for block in blocks:
+                sums = {name: np.add.reduceat(term(block), block.starts[:-1]) for name, term in terms.items()}
+                yield {"unit": block.unit, "feature": block.features, "n_detected": np.diff(block.starts), **sums}
+
+        fields = [f"unit bigint, feature {self.feature_type}, n_detected bigint", *(f"{name} double" for name in terms)]
+        sums = map_rows(self.packed, add_up, ", ".join(fields))
+        return sums.groupBy("unit", "feature").agg(*summed("n_detected", *terms))
 
     def as_dataset(self) -> Dataset:
         """The cells and their counts, keyed by ``cell_id``."""
-        counts = Assay.of_layers("feature", **{COUNTS: self.counts.drop("unit")})
+        features = self.packed.select(F.explode("features").alias("feature")).distinct()
+        counts = Assay("feature", {COUNTS: self.counts().select("cell_id", "feature", "umis")}, features)
         return Dataset(self.cells, ("cell_id",)).with_assay(self.assay, counts)
 
 
@@ -76,90 +115,130 @@ def pack_cells(
 ) -> CellBlocks:
     """Cut each unit into blocks of at most `block_cells` cells and give every task an equal share of cells.
 
+    The count rows are not shuffled one by one. The task that reads them gathers those of each cell into one row,
+    and only these meet the cell list and travel to their block.
+
     Args:
         unit: the metadata column that divides the cells into units; without it they all form unit 0.
         order_by: which cells should share a block. The cell key breaks ties. A dataset that is not keyed by
             ``cell_id`` gets this order, from 0, as its ``cell_id``.
-        carry: numeric metadata columns that kernels need, such as positions.
+        carry: metadata columns that kernels need, such as positions. Numbers are carried as doubles.
         keep_empty: whether cells without counts take part.
     """
-    spark, key = dataset.cells.sparkSession, list(dataset.cell_key)
-    cells, sizes = _assign_blocks(dataset, unit, order_by, block_cells)
-    counts = dataset.counts.withColumnRenamed(dataset.feature_key, "feature")
-    counts = counts.join(cells.select(*key, "unit", "_id", "_start"), key)
-    counts = materialize(counts.select("unit", "_start", F.col("_id").alias("cell_id"), "feature", "umis"))
-    cells = cells.withColumn("cell_id", F.col("_id")).drop("_id")
+    key, takes_part = list(dataset.cell_key), F.lit(keep_empty) | (F.col("n_count") > 0)
+    listed = _numbered_cells(dataset, unit, order_by)
+    units, cells = _unit_sizes(listed, takes_part), listed.filter(takes_part)
+    placement = _equal_shares(units.extent("unit_listed"), block_cells, task_count(cells.sparkSession))
+
+    rows = dataset.count_rows.select(*key, F.col(dataset.feature_key).alias("feature"), "umis")
+    if units.extent("_most_rows").most > MAX_ROWS_PER_CELL:
+        rows = _with_repeats_summed(rows, cells.filter(F.col("_n_rows") > MAX_ROWS_PER_CELL).select(*key))
+    members = _gathered_by_cell(rows, key).join(cells, key)
+    if keep_empty:
+        members = members.unionByName(cells, allowMissingColumns=True)
+
+    sample_key = tuple(name for name in key if name != unit)
+    block = F.floor((F.col("_position") - F.col("_first")) / block_cells)
+    places = {"_block": block, "_start": F.col("_first") + block * block_cells, "_draw": sample_draw(sample_key)}
+    packed = checkpoint(_packed_blocks(units.attach(members).withColumns(places), placement, carry))
+
+    cells = cells.withColumn("cell_id", F.col("_id")).drop("_id", "_n_rows", "_position")
+    return CellBlocks(cells, units, packed, sample_key, dataset.default_assay, block_cells, placement.n_tasks)
+
+
+def _numbered_cells(dataset: Dataset, unit: str | None, order_by: Sequence[Column | str]) -> DataFrame:
+    """The stored metadata with each cell's ``unit``, ``n_count``, number of count rows, position and id."""
+    key = list(dataset.cell_key)
+    totals = dataset.count_rows.groupBy(*key).agg(F.sum("umis").alias("n_count"), F.count("*").alias("_n_rows"))
+    cells = dataset.cells.drop("n_count").join(totals, key, "left").fillna(0, ["n_count", "_n_rows"])
+    cells = cells.withColumn("unit", F.col(unit).cast("bigint") if unit else long_zero())
+    cells = with_position(cells, ["unit", *order_by, *key], "_position")
+    return cells.withColumn("_id", F.col("cell_id" if key == ["cell_id"] else "_position"))
+
+
+def _unit_sizes(numbered: DataFrame, takes_part: Column) -> Lookup:
+    sizes = numbered.groupBy("unit").agg(
+        F.count("*").alias("unit_listed"),
+        F.count_if(takes_part).alias("unit_cells"),
+        F.sum("n_count").alias("unit_depth"),
+        F.min("_position").alias("_first"),
+        F.max("_n_rows").alias("_most_rows"),
+    )
+    return Lookup(sizes, ["unit"])
 
+
+def _equal_shares(sizes: Extent, block_cells: int, n_slots: int) -> Placement:
+    """Give each task a run of blocks with the same number of cells."""
     # Any more tasks than `useful` could not each get a block.
     useful = math.ceil(sizes.total / max(1, min(sizes.least, block_cells)))
-    n_tasks = max(1, min(task_count(spark), useful), math.ceil(sizes.total / TASK_CELLS))
-    placement = Placement(n_tasks, F.floor(F.col("_start") / max(sizes.total, 1) * n_tasks).cast("int"))
-    packed, measured = concurrently(
-        spark,
-        lambda: checkpoint(_packed_blocks(cells, counts, placement, carry, keep_empty)),
-        lambda: materialize(_with_totals(cells, counts, keep_empty)),
-    )
-    counts = counts.drop("_start")
-    return CellBlocks(measured, counts, packed, dataset.default_assay, block_cells, n_tasks, sizes.least, sizes.most)
+    n_tasks = max(1, min(n_slots, useful), math.ceil(sizes.total / TASK_CELLS))
+    return Placement(n_tasks, F.floor(F.col("_start") / max(sizes.total, 1) * n_tasks).cast("int"))
 
 
-def _assign_blocks(
-    dataset: Dataset, unit: str | None, order_by: Sequence[Column | str], block_cells: int
-) -> tuple[DataFrame, Extent]:
-    """The cells with their ``_block`` within the unit and its ``_start`` among all cells, and the units' sizes."""
-    cells = dataset.cells.withColumn("unit", F.col(unit).cast("bigint") if unit else long_zero())
-    cells = with_position(cells, ["unit", *order_by, *dataset.cell_key], "_position")
-    cells = cells.withColumn("_id", F.col("cell_id" if dataset.cell_key == ("cell_id",) else "_position"))
-    spans = cells.groupBy("unit").agg(F.min("_position").alias("_first"), F.count("*").alias("unit_cells"))
-    units = Lookup(spans, ["unit"])
+def _with_repeats_summed(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Add up the rows of the `crowded` cells over all tasks, so that no block receives an unbounded number."""
+    marked = Lookup(crowded.withColumn("_crowded", F.lit(True)), crowded.columns).attach(rows, "left")
+    added_up = sum_repeats(marked.filter("_crowded"), [*crowded.columns, "feature"])
+    return marked.filter("_crowded IS NULL").drop("_crowded").unionByName(added_up)
 
-    block = F.floor((F.col("_position") - F.col("_first")) / block_cells)
-    cells = units.attach(cells).withColumns({"_block": block, "_start": F.col("_first") + block * block_cells})
-    return materialize(cells.drop("_position", "_first")), units.extent("unit_cells")
 
+def _gathered_by_cell(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per cell and chunk of rows in which it occurs, with its ``_counts`` there as a map by feature."""
+
+    def gather(chunk: pa.Table) -> Output:
+        pairs = chunk.group_by([*key, "feature"], use_threads=False).aggregate([("umis", "sum")])
+        lists = pairs.group_by(key, use_threads=False).aggregate([("feature", "list"), ("umis_sum", "list")])
+        cells = {name: lists[name].combine_chunks() for name in lists.column_names}
+        features, umis = cells["feature_list"], cells["umis_sum_list"]
+        yield {**cells, "_counts": pa.MapArray.from_arrays(features.offsets, features.values, umis.values)}
 
-def _with_totals(cells: DataFrame, counts: DataFrame, keep_empty: bool) -> DataFrame:
-    totals = counts.groupBy("cell_id").agg(F.sum("umis").alias("n_count"))
-    metadata = cells.drop("n_count", "_block", "_start", "unit_cells")
-    return metadata.join(totals, "cell_id", "left" if keep_empty else "inner").fillna(0, ["n_count"])
+    return map_chunks(rows, gather, f"{schema_of(rows, key)}, _counts map<{type_of(rows, 'feature')}, bigint>")
 
 
-def _packed_blocks(
-    cells: DataFrame, counts: DataFrame, placement: Placement, carry: Sequence[str], keep_empty: bool
-) -> DataFrame:
-    carried = (F.col(name).cast("double") for name in carry)
-    members = cells.select("_start", "unit", F.col("_block").alias("block"), "unit_cells", "cell_id", *carried)
+def _packed_blocks(members: DataFrame, placement: Placement, carry: Sequence[str]) -> DataFrame:
+    kinds = {name: "string" if type_of(members, name) == "string" else "double" for name in carry}
     fields = [
-        "unit bigint, block bigint, unit_cells bigint, cell_ids array<bigint>, depths array<double>",
-        f"features array<{type_of(counts, 'feature')}>, starts array<int>, rows array<int>, umis binary",
-        *(f"{name} array<double>" for name in carry),
+        "unit bigint, block bigint, unit_cells bigint",
+        "cell_ids array<bigint>, depths array<double>, draws array<bigint>",
+        *(f"{name} array<{kind}>" for name, kind in kinds.items()),
+        f"features array<{members.schema['_counts'].dataType.keyType.simpleString()}>",
+        "starts array<int>, rows array<int>, umis binary",
     ]
-    kernel = partial(_pack_block, carry=carry, keep_empty=keep_empty)
-    blocks = map_cogroups(members, counts.drop("unit"), ["_start"], kernel, ", ".join(fields), placement)
+    carried = (F.col(name).cast(kind) for name, kind in kinds.items())
+    members = members.select("_start", "unit", "_block", "unit_cells", "_id", "n_count", "_draw", "_counts", *carried)
+    blocks = map_groups(members, ["_start"], partial(_pack_block, carry=carry), ", ".join(fields), placement)
     return blocks.withColumn("task", placement.task).drop("_start")
 
 
-def _pack_block(cells: Columns, counts: Columns, carry: Sequence[str], keep_empty: bool) -> Output:
-    """Store a block's counts feature by feature: ``starts`` points into ``rows`` and ``umis``."""
-    order = np.argsort(cells.cell_id)
-    if not keep_empty:
-        order = order[pd.Index(cells.cell_id[order]).isin(counts.cell_id)]
-    if len(order) == 0:
-        return
-    rows = pd.Index(cells.cell_id[order]).get_indexer(counts.cell_id)
-    columns, features = pd.factorize(counts.feature)
-    by_feature = np.argsort(columns.astype(np.min_scalar_type(len(features))), kind="stable")
+def _pack_block(members: Columns, carry: Sequence[str]) -> Output:
+    """Add up what is still repeated among a block's counts and store them feature by feature."""
+    counts = members._counts
+    cell_ids, first, place = np.unique(members._id, return_index=True, return_inverse=True)
+    pairs, pair_no = np.unique(counts.key_no.astype(np.int64) * len(cell_ids) + place[counts.row], return_inverse=True)
+    columns, rows = np.divmod(pairs, len(cell_ids))
     yield {
-        "unit": cells.unit[0],
-        "block": cells.block[0],
-        "unit_cells": cells.unit_cells[0],
-        "cell_ids": [cells.cell_id[order]],
-        "depths": [np.bincount(rows, counts.umis, len(order)).astype(float)],
-        "features": [features],
-        "starts": [np.append(0, np.cumsum(np.bincount(columns))).astype(np.int32)],
-        "rows": [rows[by_feature].astype(np.int32)],
-        "umis": [counts.umis[by_feature]],
-        **{name: [getattr(cells, name)[order]] for name in carry},
+        "unit": members.unit[0],
+        "block": members._block[0],
+        "unit_cells": members.unit_cells[0],
+        "cell_ids": [cell_ids],
+        "depths": [members.n_count[first].astype(float)],
+        "draws": [members._draw[first]],
+        **{name: [getattr(members, name)[first]] for name in carry},
+        "features": [counts.keys],
+        "starts": [np.searchsorted(columns, np.arange(len(counts.keys) + 1)).astype(np.int32)],
+        "rows": [rows.astype(np.int32)],
+        "umis": [np.bincount(pair_no, counts.value)],
+    }
+
+
+def entries(block: Columns, rows: np.ndarray, features: pa.Array, umis: np.ndarray, carried: Sequence[str]) -> dict:
+    """Counts of the cells at the places `rows` in a block, as the columns of a long table."""
+    return {
+        "cell_id": block.cell_ids[rows],
+        "n_count": block.depths.astype(np.int64)[rows],
+        "feature": features,
+        "umis": umis.astype(np.int64),
+        **{name: pa.array(getattr(block, name)).take(rows) for name in carried},
     }
 
 

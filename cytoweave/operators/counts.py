@@ -45,9 +45,7 @@ def build_dataset(
     """A dataset from a cell list and raw count rows. Without a feature list, the features are those detected."""
     usable = usable_rows(rows, feature_key, features).select(*cell_key, feature_key, "umis")
     counts = of_listed_cells(sum_repeats(usable, [*cell_key, feature_key]), cells, cell_key)
-    if features is None:
-        features = counts.select(feature_key).distinct()
-    return Dataset(cells, tuple(cell_key)).with_assay(assay, Assay(feature_key, features, {COUNTS: counts}, usable))
+    return Dataset(cells, tuple(cell_key)).with_assay(assay, Assay(feature_key, {COUNTS: counts}, features, usable))
 
 
 def with_stored_counts(dataset: Dataset) -> Dataset:
@@ -71,7 +69,7 @@ class RowAudit:
     ) -> None:
         self._rows, self._cell_key, self._feature_key = rows, list(cell_key), feature_key
         strangers = rows.select(*cell_key).distinct().join(cells, self._cell_key, "left_anti")
-        self._strangers = Lookup(strangers.withColumn("_stranger", F.lit(True)), cell_key)
+        self._strangers = Lookup(strangers.withColumn("_stranger", F.lit(True)), cell_key, expect_large=True)
         self._genes = None
         if features is not None:
             self._genes = Lookup(features.select(feature_key, F.lit(True).alias("_listed")), [feature_key])

@@ -6,18 +6,22 @@ A model gives each unit and feature ``mu = rate * depth`` and ``variance = mu +
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
+from operator import attrgetter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cytoweave.arrow import Columns, Output, map_groups
+from cytoweave.arrow import Columns, Output, map_groups, map_rows
+from cytoweave.dataset import COUNTS, Assay
 from cytoweave.functions.columns import summed
 from cytoweave.functions.expression import SCALE_FACTOR
-from cytoweave.operators.blocks import CellBlocks, DenseLayer
-from cytoweave.operators.ordering import repeatable_sample
+from cytoweave.operators.blocks import CellBlocks, DenseLayer, entries
+from cytoweave.operators.ordering import repeatable_sample, sample_draw
 from cytoweave.runtime import Lookup, checkpoint, materialize
 
 MIN_CELLS = 5
@@ -30,29 +34,20 @@ OUTLIER_MISFITS = 5
 
 def fixed_dispersion_model(blocks: CellBlocks, theta: float = 100.0, min_cells: int = MIN_CELLS) -> DataFrame:
     """The closed-form model: a feature's rate is its share of the unit's molecules, and all share one dispersion."""
-    units = blocks.cells.groupBy("unit").agg(F.count("*").alias("n_cells"), F.sum("n_count").alias("depth"))
-    features = blocks.counts.groupBy("unit", "feature").agg(F.count("*").alias("n"), F.sum("umis").alias("total"))
-    return (
-        features.filter(F.col("n") >= min_cells)
-        .join(units, "unit")
-        .select(
-            "unit",
-            "feature",
-            "n_cells",
-            (F.col("total") / F.col("n_cells")).alias("mean_count"),
-            (F.col("total") / F.col("depth")).alias("rate"),
-            F.lit(1 / theta).alias("dispersion"),
-            F.lit(0.0).alias("min_variance"),
-        )
+    features = blocks.feature_sums(total=attrgetter("umis")).filter(F.col("n_detected") >= min_cells)
+    return blocks.units.attach(features).select(
+        "unit",
+        "feature",
+        F.col("unit_cells").alias("n_cells"),
+        (F.col("total") / F.col("unit_cells")).alias("mean_count"),
+        (F.col("total") / F.col("unit_depth")).alias("rate"),
+        F.lit(1 / theta).alias("dispersion"),
+        F.lit(0.0).alias("min_variance"),
     )
 
 
 def regularised_model(
-    blocks: CellBlocks,
-    sample_key: tuple[str, ...] = ("cell_id",),
-    n_sample: int = 5000,
-    min_cells: int = MIN_CELLS,
-    floor_variance: bool = True,
+    blocks: CellBlocks, n_sample: int = 5000, min_cells: int = MIN_CELLS, floor_variance: bool = True
 ) -> DataFrame:
     """Learn rate and dispersion from up to `n_sample` cells per unit, then smooth both along the geometric mean.
 
@@ -60,51 +55,68 @@ def regularised_model(
     similar abundance leaves only what depth explains. With `floor_variance`, a typical count in a rare gene can't
     give a residual above `MAX_RARE_RESIDUAL`.
     """
-    sample = blocks.cells
-    if blocks.largest_unit > n_sample:
-        sample = materialize(repeatable_sample(blocks.cells, ["unit"], sample_key, n_sample))
-    # Counts take few distinct values, so the median's partial aggregates stay small.
-    floor = F.pow(F.median("umis") / MAX_RARE_RESIDUAL, 2) if floor_variance else F.lit(0.0)
-    floors = blocks.counts.groupBy("unit").agg(floor.alias("min_variance"))
-    estimates = _moment_estimates(blocks, sample).filter(F.col("n_detected") >= min_cells).join(floors, "unit")
+    estimates = _moment_estimates(blocks, n_sample).filter(F.col("n_detected") >= min_cells)
+    floor = F.lit(0.0)
+    if floor_variance:
+        estimates = estimates.join(_median_counts(blocks), "unit")
+        floor = F.pow(F.col("median_count") / MAX_RARE_RESIDUAL, 2)
     schema = (
         f"feature {blocks.feature_type}, n_cells bigint, n_detected bigint, gmean double, "
         "rate double, dispersion double, min_variance double"
     )
-    return map_groups(estimates, ["unit"], _regularise, schema)
-
-
-def _moment_estimates(blocks: CellBlocks, sample: DataFrame) -> DataFrame:
-    """Per unit and feature: the geometric mean over all cells, and rate and dispersion over the sampled ones."""
-    sample = sample.select("unit", "cell_id", F.col("n_count").cast("double").alias("depth"))
-    depth = F.col("depth")
-    sampled = F.when(depth.isNotNull(), F.col("umis")).otherwise(0.0)
-    features = (
-        blocks.counts.join(sample.drop("unit"), "cell_id", "left")
-        .groupBy("unit", "feature")
-        .agg(
-            F.count("*").alias("n_detected"),
-            # Dropping the last digits gives equal counts an equal mean, whatever their order.
-            F.round(F.sum(F.log1p("umis")), 10).alias("log_sum"),
-            F.sum(sampled).alias("total"),
-            F.sum(sampled * (sampled - 1)).alias("excess"),
-            F.sum(sampled * depth).alias("cross"),
-        )
+    return map_groups(estimates.withColumn("min_variance", floor), ["unit"], _regularise, schema)
+
+
+def _median_counts(blocks: CellBlocks) -> DataFrame:
+    """Each unit's ``median_count`` among its positive counts, from a tally of their few distinct values."""
+
+    def tally(packed: Iterator[Columns]) -> Output:
+        for block in packed:
+            values, frequencies = np.unique(block.umis, return_counts=True)
+            yield {"unit": block.unit, "umis": values, "n": frequencies}
+
+    tallies = map_rows(blocks.packed.select("unit", "umis"), tally, "unit bigint, umis double, n bigint")
+    return tallies.groupBy("unit").agg(F.percentile("umis", 0.5, F.col("n")).alias("median_count"))
+
+
+def _moment_estimates(blocks: CellBlocks, n_sample: int) -> DataFrame:
+    """Per unit and feature: the geometric mean over all cells, and rate and dispersion over the sampled ones.
+
+    A block tells its sampled cells by the highest draw that won, so the counts are never joined with the sample.
+    """
+    sample = blocks.cells
+    if blocks.sizes.most > n_sample:
+        sample = repeatable_sample(sample, ["unit"], blocks.sample_key, n_sample)
+    depth = F.col("n_count").cast("double")
+    samples = sample.groupBy("unit").agg(
+        F.max(sample_draw(blocks.sample_key)).alias("last_draw"),
+        F.sum(depth).alias("sample_depth"),
+        F.sum(depth * depth).alias("depth_squares"),
+        F.avg(depth).alias("mean_depth"),
     )
-    units = blocks.cells.groupBy("unit").agg(F.count("*").alias("n_cells"))
-    depths = sample.groupBy("unit").agg(
-        F.sum(depth).alias("depths"), F.sum(depth * depth).alias("depth_squares"), F.avg(depth).alias("mean_depth")
+    samples = Lookup(samples, ["unit"])
+
+    def sampled(block: Columns) -> np.ndarray:
+        return block.umis * (block.draws <= block.last_draw)[block.rows]
+
+    features = replace(blocks, packed=samples.attach(blocks.packed)).feature_sums(
+        log_sum=lambda block: np.log1p(block.umis),
+        total=sampled,
+        excess=lambda block: sampled(block) * (block.umis - 1),
+        cross=lambda block: sampled(block) * block.depths[block.rows],
     )
     # The sum of (count - mu)^2 - count has the expectation dispersion * the sum of mu^2.
-    rate = F.col("total") / F.col("depths")
+    rate = F.col("total") / F.col("sample_depth")
     mu_squares = rate * rate * F.col("depth_squares")
     beyond_poisson = F.col("excess") - 2 * rate * F.col("cross") + mu_squares
     estimates = {
-        "gmean": F.expm1(F.col("log_sum") / F.col("n_cells")),
+        "n_cells": F.col("unit_cells"),
+        # Dropping the last digits gives equal counts an equal mean, whatever their order.
+        "gmean": F.expm1(F.round("log_sum", 10) / F.col("unit_cells")),
         "rate": rate,
         "dispersion": F.greatest(F.try_divide(beyond_poisson, mu_squares), F.lit(0.0)),
     }
-    return features.join(units, "unit").join(depths, "unit").withColumns(estimates)
+    return samples.attach(blocks.units.attach(features)).withColumns(estimates)
 
 
 def _regularise(features: Columns) -> Output:
@@ -189,17 +201,18 @@ def most_variable(residuals: DenseLayer, n_features: int) -> DenseLayer:
     return residuals.where(F.col("rank") <= n_features)
 
 
-def stored_residuals(cells: DataFrame, counts: DataFrame, model: DataFrame) -> DataFrame:
-    """``mu`` and the centred ``residual`` of each positive count, with its cell's and its feature's columns."""
-    rows = Lookup(model, ["unit", "feature"]).attach(counts.join(cells.drop("unit"), "cell_id"))
+def stored_residuals(counts: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``mu``, the centred ``residual`` and the feature's parameters to the rows of `CellBlocks.counts`."""
+    parameters = model.select("unit", "feature", "rate", "dispersion", "min_variance", "clip", "centre")
+    rows = Lookup(parameters, ["unit", "feature"]).attach(counts)
     mu = F.col("n_count") * F.col("rate")
     residual = (F.col("umis") - mu) / F.sqrt(F.greatest(mu * (1 + F.col("dispersion") * mu), "min_variance"))
     clipped = F.greatest(F.least(residual, "clip"), -F.col("clip"))
     return rows.withColumns({"mu": mu, "residual": clipped - F.col("centre")})
 
 
-def depth_corrected_counts(blocks: CellBlocks, model: DataFrame) -> DataFrame:
-    """Every cell's counts as if it had its unit's median depth: ``unit``, ``cell_id``, ``feature`` and ``umis``.
+def depth_corrected_counts(blocks: CellBlocks, model: DataFrame, *carried: str) -> DataFrame:
+    """Every cell's counts as if it had its unit's median depth, with the columns of `CellBlocks.counts`.
 
     Each residual is turned back into a whole count at that depth. Only positive results are kept, and a zero count
     in a shallow cell can give one.
@@ -211,12 +224,17 @@ def depth_corrected_counts(blocks: CellBlocks, model: DataFrame) -> DataFrame:
     def restate(block: Columns, model: Columns, residuals: np.ndarray) -> dict:
         mu = model.rate * model.median_depth
         corrected = np.floor(mu + residuals * np.sqrt(mu * (1 + model.dispersion * mu)) + 0.5)
-        cells, features = np.nonzero(corrected > 0)
-        umis = corrected[cells, features]
-        return {"cell_id": block.cell_ids[cells], "feature": model.feature[features], "umis": umis}
+        rows, columns = np.nonzero(corrected > 0)
+        return entries(block, rows, pa.array(model.feature).take(columns), corrected[rows, columns], carried)
 
     layer = DenseLayer.of(blocks, unfloored.join(medians, "unit"), raw_residuals)
-    return layer.map_pieces(restate, f"cell_id bigint, feature {blocks.feature_type}, umis bigint")
+    return layer.map_pieces(restate, blocks.entry_schema(carried))
+
+
+def corrected_assay(blocks: CellBlocks, model: DataFrame) -> Assay:
+    """The stored `depth_corrected_counts`, as an assay of `CellBlocks.as_dataset`."""
+    corrected = depth_corrected_counts(blocks, model).select("cell_id", "feature", "umis")
+    return Assay("feature", {COUNTS: materialize(corrected)})
 
 
 def depth_correlations(blocks: CellBlocks, model: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def stack_datasets(datasets: Mapping[str, Dataset], origin: str = "orig_ident")
         features = stack(lambda dataset: dataset.assay(name).features).select(key).distinct()
         shared = set.intersection(*(set(dataset.assay(name).layers) for dataset in datasets.values()))
         layers = {layer: stack(partial(Dataset.layer, name=layer, assay=name)) for layer in sorted(shared)}
-        return Assay(key, features, layers)
+        return Assay(key, layers, features)
 
     names = [name for name in first.assays if all(name in dataset.assays for dataset in datasets.values())]
     default = first.default_assay if first.default_assay in names else next(iter(names), None)

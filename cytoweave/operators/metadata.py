@@ -79,4 +79,4 @@ def attach_assay(dataset: Dataset, name: str, values: DataFrame, feature_key: st
     stranger = values.select(*key).join(dataset.cells, key, "left_anti").first()
     if stranger is not None:
         raise ValueError(f"Assay {name!r} has values for cells that the dataset lacks, such as {stranger.asDict()}.")
-    return dataset.with_assay(name, Assay.of_layers(feature_key, **{DATA: values.select(*key, feature_key, "value")}))
+    return dataset.with_assay(name, Assay(feature_key, {DATA: values.select(*key, feature_key, "value")}))

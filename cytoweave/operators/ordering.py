@@ -21,10 +21,12 @@ def with_position(frame: DataFrame, order_by: Sequence[Column | str], name: str,
     """
     ranged = frame.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     ranged = materialize(ranged.withColumn(name, F.monotonically_increasing_id()))
-    range_no = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(ranged.groupBy(range_no).count().collect())
-    offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
-    offset = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})")[range_no]
+    offset = F.lit(start)
+    if len(ranged.inputFiles()) > 1:
+        range_no = F.shiftright(name, _ROW_BITS).cast("int")
+        sizes = dict(ranged.groupBy(range_no).count().collect())
+        offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
+        offset = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})")[range_no]
     return ranged.withColumn(name, offset + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1))
 
 
@@ -73,6 +75,11 @@ def exact_quantiles(
     return found.groupBy(*by).agg(*map(interpolated, quantiles))
 
 
+def sample_draw(row_key: Sequence[str], seed: int = 0) -> Column:
+    """A row's lot in `repeatable_sample`, where the lowest win."""
+    return F.xxhash64(F.lit(seed), *row_key)
+
+
 def repeatable_sample(frame: DataFrame, by: Sequence[str], row_key: Sequence[str], n: int, seed: int = 0) -> DataFrame:
     """Draw `n` rows of each group, or all of a smaller one. The draw depends on nothing but the group's keys.
 
@@ -80,6 +87,6 @@ def repeatable_sample(frame: DataFrame, by: Sequence[str], row_key: Sequence[str
     than twenty standard deviations, so a large group is never shuffled whole.
     """
     sizes = Lookup(frame.groupBy(*by).agg(F.count("*").alias("_size")), by)
-    draw = F.xxhash64(F.lit(seed), *row_key)
+    draw = sample_draw(row_key, seed)
     contenders = sizes.attach(frame).filter((draw / 2.0**64 + 0.5) * F.col("_size") <= 2 * n + 200)
     return top_per_group(contenders, by, [draw, *row_key], n, "_rank").drop("_size", "_rank")

@@ -65,10 +65,10 @@ def fit_components(layer: DenseLayer, n_components: int, tolerance: float = 1e-1
     solve = partial(leading_eigenpairs, count=n_components, tolerance=tolerance)
     is_small = F.col("unit_cells") <= SMALL_UNIT_CELLS
     fits = []
-    if blocks.smallest_unit <= SMALL_UNIT_CELLS:
+    if blocks.sizes.least <= SMALL_UNIT_CELLS:
         kernel = partial(_fit_few_cells, formula=layer.formula, solve=solve)
         fits.append(fold_groups(rows.filter(is_small), ["unit"], kernel, _fit_schema(layer)))
-    if blocks.largest_unit > SMALL_UNIT_CELLS:
+    if blocks.sizes.most > SMALL_UNIT_CELLS:
         fits.append(_fit_by_gram(layer, rows.filter(~is_small), None, solve))
     return Components(checkpoint(reduce(DataFrame.unionByName, fits)))
 
@@ -115,11 +115,15 @@ def by_dim(frame: DataFrame, vector: str, name: str, n_dims: int | None = None)
     return long.withColumn("dim", F.col("dim") + 1)
 
 
-def strongest_loadings(loadings: DataFrame, n_dims: int, n_features: int) -> DataFrame:
-    """The features that pull hardest on the ``positive`` and the ``negative`` ``side`` of each leading component."""
+def strongest_loadings(loadings: DataFrame, n_dims: int, n_features: int, balanced: bool = True) -> DataFrame:
+    """The features that pull hardest on each leading component, towards its ``positive`` or ``negative`` ``side``.
+
+    With `balanced`, each side has its own `n_features` and ranks. Otherwise the two sides compete.
+    """
     long = by_dim(loadings.withColumnRenamed("loading", "all"), "all", "loading", n_dims).filter(F.col("loading") != 0)
     sided = long.withColumn("side", F.when(F.col("loading") > 0, "positive").otherwise("negative"))
-    return top_per_group(sided, ["unit", "dim", "side"], [F.round(F.abs("loading"), 9).desc(), "feature"], n_features)
+    by = ["unit", "dim", "side"] if balanced else ["unit", "dim"]
+    return top_per_group(sided, by, [F.round(F.abs("loading"), 9).desc(), "feature"], n_features)
 
 
 def extreme_cells(scores: DataFrame, n_dims: int, per_side: int) -> DataFrame:

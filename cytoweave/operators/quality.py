@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
-from cytoweave.dataset import Dataset
+from cytoweave.dataset import COUNTS, Dataset
+from cytoweave.functions.columns import summed, type_of
 from cytoweave.functions.expression import name_matches
-from cytoweave.operators.counts import with_stored_counts
+from cytoweave.functions.statistics import bit_page, distinct_on_page
+from cytoweave.operators.counts import of_listed_cells, with_stored_counts
 from cytoweave.operators.subset import filter_cells, keep_cells, keep_features
 from cytoweave.runtime import Lookup, materialize
 
@@ -38,9 +40,9 @@ class QualityLimits:
         return self.verdict() == KEPT
 
 
-def percent_of_total(in_set: Column) -> Column:
-    """Aggregate: the percentage of ``umis`` in rows that meet `in_set`."""
-    return 100.0 * F.sum(F.when(in_set, F.col("umis")).otherwise(0)) / F.sum("umis")
+def umis_in(in_set: Column) -> Column:
+    """Aggregate: the sum of ``umis`` in rows that meet `in_set`."""
+    return F.sum(F.when(in_set, F.col("umis")).otherwise(0))
 
 
 def with_depth(dataset: Dataset) -> Dataset:
@@ -56,16 +58,25 @@ def with_cell_totals(dataset: Dataset, **feature_sets: Column) -> Dataset:
     Each keyword is a condition on the feature table. It adds a column of that name: the percentage of the cell's
     molecules in those features, null for a cell without counts.
     """
-    counts = dataset.counts
+    key, feature = list(dataset.cell_key), dataset.feature_key
+    by_bits = dataset.assay().unsummed is not None and type_of(dataset.counts, feature) == "bigint"
+    rows = dataset.count_rows if by_bits else dataset.counts
     if feature_sets:
         flags = [condition.alias(name) for name, condition in feature_sets.items()]
-        counts = Lookup(dataset.features.select(dataset.feature_key, *flags), [dataset.feature_key]).attach(counts)
-    totals = counts.groupBy(*dataset.cell_key).agg(
-        F.sum("umis").alias("n_count"),
-        F.count("*").alias("n_feature"),
-        *(percent_of_total(F.col(name)).alias(name) for name in feature_sets),
-    )
-    cells = dataset.cells.drop("n_count", "n_feature", *feature_sets).join(totals, list(dataset.cell_key), "left")
+        rows = Lookup(dataset.features.select(feature, *flags), [feature]).attach(rows)
+
+    sums = [F.sum("umis").alias("n_count"), *(umis_in(F.col(name)).alias(name) for name in feature_sets)]
+    if by_bits:
+        # Bit sets count a repeated feature once, so a cell is shuffled as a few rows instead of one per feature.
+        number = F.col(feature)
+        parts = rows.groupBy(*key, bit_page(number)).agg(distinct_on_page(number).alias("n_feature"), *sums)
+        totals = parts.groupBy(*key).agg(*summed("n_count", "n_feature", *feature_sets))
+    else:
+        totals = rows.groupBy(*key).agg(F.count("*").alias("n_feature"), *sums)
+
+    percentages = ((100.0 * F.col(name) / F.col("n_count")).alias(name) for name in feature_sets)
+    totals = totals.select(*key, "n_count", "n_feature", *percentages)
+    cells = dataset.cells.drop("n_count", "n_feature", *feature_sets).join(totals, key, "left")
     return dataset.with_cells(cells.fillna(0, ["n_count", "n_feature"]))
 
 
@@ -79,11 +90,15 @@ def filter_min_support(dataset: Dataset, min_features: int = 200, min_cells: int
 
     Each filter runs once, so a kept cell may end with fewer features. A limit of 0 turns its filter off.
     """
-    dataset = with_stored_counts(dataset)
-    key = list(dataset.cell_key)
+    key, counts = list(dataset.cell_key), dataset.counts
     if min_features > 0:
-        rich = dataset.counts.groupBy(*key).count().filter(F.col("count") >= min_features)
-        dataset = keep_cells(dataset, materialize(dataset.cells.join(rich, key, "left_semi")))
+        # Thin cells go before the counts are stored, so that later steps need not join them with the cells again.
+        is_rich = F.count("*").over(Window.partitionBy(*key)) >= min_features
+        counts = materialize(counts.withColumn("_is_rich", is_rich).filter("_is_rich").drop("_is_rich"))
+        rich = of_listed_cells(dataset.cells, counts.select(*key).distinct(), key)
+        dataset = keep_cells(dataset, rich).with_layer(COUNTS, counts)
+    else:
+        dataset = with_stored_counts(dataset)
     if min_cells > 0:
         common = dataset.counts.groupBy(dataset.feature_key).count().filter(F.col("count") >= min_cells)
         dataset = keep_features(dataset, common)

@@ -8,19 +8,23 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cytoweave.dataset import Assay, Dataset
+from cytoweave.dataset import COUNTS, Assay, Dataset
 from cytoweave.runtime import Lookup
 
 
 def keep_cells(dataset: Dataset, cells: DataFrame) -> Dataset:
-    """Make `cells`, a subset of the metadata, the dataset's cells. Graphs describe the old set, so they go."""
+    """Make `cells`, a subset of the metadata, the dataset's cells.
+
+    The features stay as they are. Graphs describe the old set of cells, so they go.
+    """
     keys = cells.select(*dataset.cell_key)
 
     def restrict(table: DataFrame) -> DataFrame:
         return table.join(keys, list(dataset.cell_key), "left_semi")
 
     def restrict_assay(assay: Assay) -> Assay:
-        return replace(assay.map_layers(restrict), unsummed=assay.unsummed)
+        rows = assay.layers.get(COUNTS) if assay.unsummed is None else assay.unsummed
+        return replace(assay.map_layers(restrict), feature_list=assay.features, unsummed=rows)
 
     return replace(
         dataset,
@@ -58,5 +62,5 @@ def keep_features(dataset: Dataset, keys: DataFrame) -> Dataset:
     def restrict(table: DataFrame) -> DataFrame:
         return kept.attach(table).select(*table.columns)
 
-    assay = replace(dataset.assay().map_layers(restrict), features=restrict(dataset.features))
+    assay = replace(dataset.assay().map_layers(restrict), feature_list=restrict(dataset.features))
     return dataset.with_assay(dataset.default_assay, assay)

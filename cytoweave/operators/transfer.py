@@ -85,7 +85,7 @@ def _with_scores(anchors: DataFrame) -> DataFrame:
 
 
 def anchor_weights(anchors: DataFrame, query: DataFrame, k_weight: int = 50, recall: float = 1.0) -> DataFrame:
-    """Each query cell's `k_weight` nearest anchors as ``unit``, ``cell_id``, ``ref_cell_id`` and a ``share`` of 1.
+    """Each query ``cell_id`` with its `k_weight` nearest anchors, their columns and their ``share`` of 1.
 
     An anchor stands where its query cell stands among the points of `query`. It weighs more the nearer it is and
     the higher its score; if none has any weight, all count alike.
@@ -100,13 +100,18 @@ def anchor_weights(anchors: DataFrame, query: DataFrame, k_weight: int = 50, rec
     nearness = 1 - F.try_divide("distance", F.max("distance").over(cell))
     weighted = taken.withColumn("weight", -F.expm1(-nearness * F.col("score") / 4))
     share = F.coalesce(F.try_divide("weight", F.sum("weight").over(cell)), 1 / F.count("*").over(cell))
-    return weighted.select("unit", "cell_id", "ref_cell_id", share.alias("share"))
+    return weighted.select("cell_id", *anchors.columns, share.alias("share"))
 
 
-def class_scores(weights: DataFrame, labels: DataFrame) -> DataFrame:
-    """The summed `anchor_weights` per cell and ``label`` of `labels`, a table of atlas ``cell_id`` and ``label``."""
-    labelled = weights.join(labels.select(F.col("cell_id").alias("ref_cell_id"), "label"), "ref_cell_id")
-    return labelled.groupBy("unit", "cell_id", "label").agg(F.least(F.sum("share"), F.lit(1.0)).alias("score"))
+def class_scores(anchors: DataFrame, query: DataFrame, labels: DataFrame, recall: float = 1.0) -> DataFrame:
+    """Each query cell's summed `anchor_weights` per ``label``; no rows in a unit without anchors.
+
+    `labels` has the atlas's ``cell_id`` and ``label``. It is joined to the few anchors, so that all the anchors of a
+    cell stay in the task that ranked them.
+    """
+    labelled = anchors.join(labels.select(F.col("cell_id").alias("ref_cell_id"), "label"), "ref_cell_id")
+    weights = anchor_weights(materialize(labelled), query, recall=recall)
+    return weights.groupBy("unit", "cell_id", "label").agg(F.least(F.sum("share"), F.lit(1.0)).alias("score"))
 
 
 def with_all_classes(scores: DataFrame, cells: DataFrame, labels: DataFrame) -> DataFrame:

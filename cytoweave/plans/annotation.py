@@ -15,7 +15,7 @@ from cytoweave.operators.depth_model import most_variable
 from cytoweave.operators.metadata import attach_assay, levels_of
 from cytoweave.operators.pca import embed_all_cells, fit_components
 from cytoweave.operators.subset import keep_cells
-from cytoweave.operators.transfer import anchor_weights, best_classes, class_scores, find_anchors, with_all_classes
+from cytoweave.operators.transfer import best_classes, class_scores, find_anchors, with_all_classes
 from cytoweave.plans.reduction import (
     COMPONENT_TOLERANCE,
     NEIGHBOR_RECALL,
@@ -96,14 +96,9 @@ def anchors_between(
     return find_anchors(labelled, space.query, atlas_unit, recall=NEIGHBOR_RECALL)
 
 
-def anchor_votes(anchors: DataFrame, points: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each cell's class scores from the anchors nearest to it among the query's own `points`; none without anchors."""
-    return class_scores(anchor_weights(anchors, points, recall=NEIGHBOR_RECALL), labels)
-
-
 def transferred_scores(anchors: DataFrame, points: DataFrame, labels: DataFrame) -> DataFrame:
-    """The stored `anchor_votes`, with a row for every point and class."""
-    return materialize(with_all_classes(anchor_votes(anchors, points, labels), points, labels))
+    """Every class's stored score for each of the query's own `points`, from the anchors nearest to it among them."""
+    return materialize(with_all_classes(class_scores(anchors, points, labels, NEIGHBOR_RECALL), points, labels))
 
 
 def with_predictions(dataset: Dataset, scores: DataFrame, anchors: DataFrame) -> Dataset:
@@ -141,5 +136,6 @@ def held_out_predictions(atlas: Dataset, column: str = "celltype", split_by: str
         lambda: anchors_between(residuals, residuals, labels, atlas_unit=1 - F.col("unit")),
         lambda: reduce_units(residuals),
     )
-    best = best_classes(anchor_votes(anchors, own.points, labels)).withColumnRenamed("top_label", "predicted")
+    scores = class_scores(anchors, own.points, labels, NEIGHBOR_RECALL)
+    best = best_classes(scores).withColumnRenamed("top_label", "predicted")
     return cells.join(best, "cell_id", "left").select("cell_id", "fold", column, "predicted", "top_score")

@@ -10,7 +10,7 @@ from cytoweave.operators.quality import with_cell_totals
 from cytoweave.operators.subset import keep_cells
 from cytoweave.plans.stages import Stages
 from cytoweave.sources.store import Tables, output_folder
-from cytoweave.sources.tables import read_droplets
+from cytoweave.sources.tables import DROPLET_TABLES, read_droplets, table_paths
 
 
 class GroupSummaryJob:
@@ -19,7 +19,7 @@ class GroupSummaryJob:
     def __init__(
         self, spark: SparkSession, data_dir: str, output: str, min_features: int = 200, max_features: int = 2500
     ) -> None:
-        self._stages = Stages(spark, output, data_dir, min_features, max_features)
+        self._stages = Stages(spark, output, table_paths(data_dir, *DROPLET_TABLES), (min_features, max_features))
         self._dataset = read_droplets(spark, data_dir)
         self._in_range = (F.col("n_feature") > min_features) & (F.col("n_feature") < max_features)
 

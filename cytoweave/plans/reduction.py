@@ -50,12 +50,11 @@ class Reduction:
 
 def scaled_variable_layer(blocks: CellBlocks, n_features: int = 2000) -> tuple[DenseLayer, DataFrame]:
     """The log-normalised, scaled layer of an undivided dataset's most variable features, and the whole ranking."""
-    n_cells = blocks.cells.count()
-    values = blocks.counts.join(blocks.cells.select("cell_id", "n_count"), "cell_id")
-    values = values.withColumn("value", log_level(F.col("umis"), F.col("n_count")))
+    counts, n_cells = blocks.counts(), blocks.sizes.total
+    values = counts.withColumn("value", log_level(F.col("umis"), F.col("n_count")))
     ranking, scaling = concurrently(
-        blocks.cells.sparkSession,
-        lambda: rank_variable_features(blocks.counts, "feature", n_cells),
+        counts.sparkSession,
+        lambda: rank_variable_features(counts, "feature", n_cells),
         lambda: materialize(scaling_model(values, "feature", n_cells).withColumn("unit", long_zero())),
     )
     model = scaling.join(ranking.filter(F.col("rank") <= n_features), "feature", "left_semi")
@@ -64,8 +63,7 @@ def scaled_variable_layer(blocks: CellBlocks, n_features: int = 2000) -> tuple[D
 
 def normalized(blocks: CellBlocks, n_sample: int = 5000) -> DenseLayer:
     """Each unit's residuals under its own regularised depth model, learned from up to `n_sample` cells."""
-    sample_key = ("barcode",) if "slice_id" in blocks.cells.columns else ("cell_id",)
-    return residual_layer(blocks, regularised_model(blocks, sample_key, n_sample))
+    return residual_layer(blocks, regularised_model(blocks, n_sample))
 
 
 def reduce_layer(layer: DenseLayer, n_dims: int) -> Reduction:

@@ -12,10 +12,11 @@ from cytoweave.operators.deconvolution import (
     split_counts,
     type_profiles,
 )
-from cytoweave.operators.metadata import add_metadata
+from cytoweave.operators.metadata import add_metadata, stack_labels
 from cytoweave.operators.quality import with_cell_totals, with_depth
+from cytoweave.operators.summaries import label_positions
 from cytoweave.plans.bead_analysis import DECOMPOSITION
-from cytoweave.plans.decomposition import calibrate_platform, decomposable_blocks, marker_profiles
+from cytoweave.plans.decomposition import decomposable_blocks, marker_profiles
 from cytoweave.runtime import materialize
 from cytoweave.sources.datasets import save_dataset
 from cytoweave.sources.store import save_tables
@@ -40,7 +41,7 @@ def deconvolution_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def platform_factors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How much better each slice captures each gene than the atlas; stored with type proportions and new profiles."""
-    platform = calibrate_platform(read_beads(spark, data_dir), read_atlas(spark, data_dir))
+    _, platform = decomposable_blocks(read_beads(spark, data_dir), read_atlas(spark, data_dir))
     return save_tables(
         output,
         factors=platform.factors.select("slice_id", "feature", "observed", "factor"),
@@ -64,6 +65,16 @@ def deconvolve_doublets(spark: SparkSession, data_dir: str, output: str | None =
     return stored.filter(F.col("spot_class").isNotNull()).select(*columns)
 
 
+def doublet_type_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the tissue maps of the beads' first and second types, and place each type's label at its median bead."""
+    roles, point = ["first_type", "second_type"], [*SPATIAL_KEY, "x", "y"]
+    classified = classify_doublets(*decomposable_blocks(read_beads(spark, data_dir), read_atlas(spark, data_dir)))
+    beads = save_tables(output, beads=classified.select(*point, "spot_class", *roles))["beads"]
+    labelled, axes = stack_labels(beads, roles, point, "group_by"), {"x": "label_x", "y": "label_y"}
+    labels = label_positions(labelled, ["slice_id", "group_by", "label"], ["barcode"], axes)
+    return labels.withColumnsRenamed({"label": "celltype", "n_cells": "n_beads"})
+
+
 def split_doublet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of type-specific genes per bead and cell type, so that a doublet can be analysed as two cells."""
     blocks, platform = decomposable_blocks(read_beads(spark, data_dir), read_atlas(spark, data_dir))

@@ -61,7 +61,7 @@ def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def variable_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All varying genes, ranked by their variance above the mean-variance trend, with the top 2,000 and 10 flagged."""
     dataset = read_droplets(spark, data_dir)
-    ranked = rank_variable_features(materialize(dataset.counts), "gene_idx", dataset.cells.count())
+    ranked = rank_variable_features(dataset.counts, "gene_idx", dataset.cells.count())
     return ranked.withColumns({"is_variable": F.col("rank") <= N_VARIABLE, "is_top10": F.col("rank") <= 10})
 
 
@@ -79,10 +79,12 @@ def pca_scores(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 def pca_top_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five genes that pull hardest each way on the first two components, which tell what these capture."""
-    _, components = _components(spark, data_dir, 2)
-    strongest = strongest_loadings(components.loadings, 2, 5).withColumnRenamed("feature", "gene_idx")
-    named = strongest.join(read_table(spark, data_dir, "genes"), "gene_idx")
-    return named.select("dim", "side", "rank", "gene_idx", "symbol", "loading")
+    return _leading_loadings(spark, data_dir, 5, balanced=True)
+
+
+def pca_loading_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30 genes with the largest loadings of either sign on the first two components, which shows one-sided ones."""
+    return _leading_loadings(spark, data_dir, 30, balanced=False)
 
 
 def pca_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +103,7 @@ def component_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = _extremes(layer, components).select("dim", "cell_id", "score").distinct()
     grid = materialize(cells.join(strongest_loadings(components.loadings, N_INSPECTED, 15), "dim"))
 
-    shown = layer.blocks.counts.join(grid, ["cell_id", "feature"], "left_semi").join(layer.blocks.cells, "cell_id")
+    shown = layer.blocks.counts().join(grid, ["cell_id", "feature"], "left_semi")
     values = shown.select("cell_id", "feature", log_level(F.col("umis"), F.col("n_count")).alias("value"))
     scaled = with_scaled_values(grid.join(values, ["cell_id", "feature"], "left"), layer.model, "feature")
     return scaled.select("dim", "cell_id", F.col("feature").alias("gene_idx"), "score", "loading", "scaled")
@@ -112,6 +114,13 @@ def _components(spark: SparkSession, data_dir: str, n_components: int) -> tuple[
     return layer, fit_components(layer, n_components)
 
 
+def _leading_loadings(spark: SparkSession, data_dir: str, n_genes: int, balanced: bool) -> DataFrame:
+    _, components = _components(spark, data_dir, 2)
+    strongest = strongest_loadings(components.loadings, 2, n_genes, balanced).withColumnRenamed("feature", "gene_idx")
+    named = strongest.join(read_table(spark, data_dir, "genes"), "gene_idx")
+    return named.select("dim", "side", "rank", "gene_idx", "symbol", "loading")
+
+
 def _extremes(layer: DenseLayer, components: Components) -> DataFrame:
-    per_side = min(N_EXTREME_CELLS, layer.blocks.largest_unit) // 2
+    per_side = min(N_EXTREME_CELLS, layer.blocks.sizes.total) // 2
     return extreme_cells(component_scores(layer, components.loadings), N_INSPECTED, per_side)

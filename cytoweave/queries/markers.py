@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytoweave.dataset import Dataset
+from cytoweave.operators.blocks import pack_cells
 from cytoweave.operators.counts import with_stored_counts
+from cytoweave.operators.depth_model import corrected_assay, fixed_dispersion_model
 from cytoweave.operators.markers import (
     ROC_COLUMNS,
     WILCOXON_COLUMNS,
@@ -75,6 +77,16 @@ def region_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     return markers.select("slice_id", "feature", *WILCOXON_COLUMNS)
 
 
+def corrected_region_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genes that differ between regions 5 and 6 on depth-corrected counts, since depth itself follows anatomy."""
+    blocks = pack_cells(read_spots(spark, data_dir), "slice_id")
+    spots = blocks.as_dataset().with_assay("corrected", corrected_assay(blocks, fixed_dispersion_model(blocks)))
+    markers = find_markers(
+        spots.with_default_assay("corrected"), "region_no", [5], [6], by=["slice_id"], level=F.col("umis")
+    )
+    return markers.select("slice_id", "feature", *WILCOXON_COLUMNS)
+
+
 def expression_violins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles and a 20-bin histogram on the log scale of chosen genes in each gate, zeros included."""
     dataset = read_droplets(spark, data_dir)

@@ -1,13 +1,10 @@
 """The results of `cytoweave.queries.markers`, stated in SQL on the dense matrix."""
 
 from cytoweave.queries.common_sql import DROPLET_COUNTS, IS_MITO, NEG_LOG10_TAIL, SPOT_COUNTS
+from cytoweave.queries.residuals_sql import CORRECTED_COUNTS
 
-# Expects members(scope, cell, side) and entries(scope, cell, feature, umis).
-_COMPARED = f"""
-levels AS (
-    SELECT scope, cell, feature, umis / sum(umis) OVER (PARTITION BY scope, cell) * 10000 AS level
-    FROM entries SEMI JOIN members USING (scope, cell)
-),
+# Expects members(scope, cell, side) and their levels(scope, cell, feature, level).
+_TESTED = f"""
 dense AS (
     SELECT scope, feature, side, coalesce(level, 0) AS level, count(*) AS copies
     FROM members JOIN (SELECT DISTINCT scope, feature FROM levels) USING (scope)
@@ -38,6 +35,13 @@ effects AS (
 ),
 tested AS (SELECT *, {NEG_LOG10_TAIL} AS neg_log10_p FROM effects WHERE testable)"""
 
+# Expects members(scope, cell, side) and entries(scope, cell, feature, umis).
+_COMPARED = f"""
+levels AS (
+    SELECT scope, cell, feature, umis / sum(umis) OVER (PARTITION BY scope, cell) * 10000 AS level
+    FROM entries SEMI JOIN members USING (scope, cell)
+), {_TESTED}"""
+
 _GATES = f"""{DROPLET_COUNTS},
 members AS (SELECT 0 AS scope, cell_id AS cell, {{side}} AS side FROM droplets WHERE side IS NOT NULL),
 entries AS (SELECT 0 AS scope, cell_id AS cell, gene_idx AS feature, umis FROM counts),
@@ -104,15 +108,25 @@ SELECT cell AS cell_id, feature AS gene_idx, side AS gate, cell_pos, gene_pos,
        if(sd > 0, least((value - mean) / sd, 10), 0) AS scaled
 FROM grid JOIN (SELECT feature, avg(value) AS mean, stddev_samp(value) AS sd FROM grid GROUP BY ALL) USING (feature)"""
 
-REGION_MARKERS = f"""
-WITH {SPOT_COUNTS},
-members AS (SELECT slice_id AS scope, barcode AS cell, region_no AS side FROM spots WHERE region_no IN (5, 6)),
-entries AS (SELECT slice_id AS scope, barcode AS cell, feature, umis FROM counts),
-{_COMPARED}
+_REGIONS = """
+members AS (SELECT slice_id AS scope, barcode AS cell, region_no AS side FROM {spots} WHERE region_no IN (5, 6))"""
+
+_BY_SLICE = f"""
 SELECT scope AS slice_id, feature, {_WILCOXON.format(n="n_features")}
 FROM tested JOIN (SELECT scope, count(DISTINCT feature) AS n_features FROM entries GROUP BY ALL) USING (scope)
 WHERE side = 5"""
 
+REGION_MARKERS = f"""
+WITH {SPOT_COUNTS}, {_REGIONS.format(spots="spots")},
+entries AS (SELECT slice_id AS scope, barcode AS cell, feature, umis FROM counts),
+{_COMPARED} {_BY_SLICE}"""
+
+CORRECTED_REGION_MARKERS = f"""
+WITH entries AS (SELECT slice_id AS scope, barcode AS cell, feature, corrected AS level FROM ({CORRECTED_COUNTS})),
+{SPOT_COUNTS}, {_REGIONS.format(spots="(FROM totals WHERE n_count > 0)")},
+levels AS (FROM entries SEMI JOIN members USING (scope, cell)),
+{_TESTED} {_BY_SLICE}"""
+
 EXPRESSION_DISTRIBUTIONS = f"""
 WITH {DROPLET_COUNTS},
 chosen AS (

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytoweave.functions.statistics import correlation
-from cytoweave.operators.counts import with_stored_counts
 from cytoweave.operators.quality import (
     KEPT,
     METRICS,
@@ -28,7 +27,7 @@ def cell_qc_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qc_filter_cells(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the cells that pass quality control with their counts, and show per sample why the others were lost."""
-    measured = with_stored_cells(with_quality_metrics(with_stored_counts(read_droplets(spark, data_dir))))
+    measured = with_stored_cells(with_quality_metrics(read_droplets(spark, data_dir)))
     save_dataset(filter_quality(measured), output)
 
     verdict = F.col("verdict")

@@ -41,7 +41,7 @@ def model_fit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def depth_model_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn and store each slice's regularised depth model, with the variance of the residuals it leaves per gene."""
     blocks = _spot_blocks(spark, data_dir)
-    model = residual_layer(blocks, regularised_model(blocks, ("barcode",), floor_variance=False)).model
+    model = residual_layer(blocks, regularised_model(blocks, floor_variance=False)).model
     model = model.withColumns({"slice_id": F.col("unit"), "intercept": F.log("rate")})
     columns = ["slice_id", "feature", "n_detected", "gmean", "intercept", "dispersion", "residual_variance"]
     return save_tables(output, model=model)["model"].select(*columns)
@@ -52,7 +52,7 @@ def pearson_residuals(spark: SparkSession, data_dir: str, output: str | None = N
     layer = analytic_residuals(_spot_blocks(spark, data_dir))
     depths = layer.blocks.cells.select("unit", "cell_id", *SPATIAL_KEY, "n_count")
     tables = save_tables(output, depths=depths, model=layer.model)
-    residuals = stored_residuals(tables["depths"], layer.blocks.counts, tables["model"])
+    residuals = stored_residuals(layer.blocks.counts("barcode"), tables["model"]).withColumnRenamed("unit", "slice_id")
     return residuals.select(*SPATIAL_KEY, "feature", "mu", "centre", "residual")
 
 
@@ -65,8 +65,9 @@ def residual_variable_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def corrected_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spot's positive counts as they would be at its slice's median depth, and ln(1 + count) of these."""
     blocks = _spot_blocks(spark, data_dir)
-    corrected = _with_barcodes(depth_corrected_counts(blocks, fixed_dispersion_model(blocks)), blocks)
-    return corrected.select(*SPATIAL_KEY, "feature", F.col("umis").alias("corrected"), F.log1p("umis").alias("value"))
+    corrected = depth_corrected_counts(blocks, fixed_dispersion_model(blocks), "barcode")
+    corrected = corrected.withColumnsRenamed({"unit": "slice_id", "umis": "corrected"})
+    return corrected.select(*SPATIAL_KEY, "feature", "corrected", F.log1p("corrected").alias("value"))
 
 
 def union_variable_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +113,7 @@ def project_beads_on_atlas(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def _spot_blocks(spark: SparkSession, data_dir: str) -> CellBlocks:
-    return pack_cells(read_spots(spark, data_dir), "slice_id")
+    return pack_cells(read_spots(spark, data_dir), "slice_id", carry=["barcode"])
 
 
 def _with_barcodes(frame: DataFrame, blocks: CellBlocks) -> DataFrame:

@@ -42,6 +42,12 @@ def bead_depth_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return beads.cells.select(*SPATIAL_KEY, "x", "y", "n_count", "log_n_count")
 
 
+def bead_depth_violins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distribution of log depth over each slice's non-empty beads, which shows how shallow a slice is."""
+    depths = bead_depth_map(spark, data_dir).select(*SPATIAL_KEY, F.col("log_n_count").alias("value"))
+    return distributions(depths, ["slice_id"], ["barcode"]).withColumnRenamed("n_cells", "n_beads")
+
+
 def region_depth_violins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of spot depth in each region of each slice. Depth follows anatomy, so it is not mere noise."""
     spots = with_depth(read_spots(spark, data_dir)).cells.dropna(subset=["region_no"])

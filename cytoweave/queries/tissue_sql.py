@@ -9,6 +9,11 @@ BEAD_DEPTHS = f"""
 WITH {BEAD_COUNTS}
 SELECT slice_id, barcode, x, y, n_count, ln(nullif(n_count, 0)) AS log_n_count FROM totals"""
 
+BEAD_LOG_DEPTHS = f"""
+SELECT slice_id, count(value) AS n_beads, min(value) AS minimum, quantile_cont(value, 0.25) AS q25,
+       quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q75, max(value) AS maximum, avg(value) AS mean
+FROM (SELECT slice_id, log_n_count AS value FROM ({BEAD_DEPTHS})) GROUP BY ALL"""
+
 REGION_DEPTHS = f"""
 WITH {SPOT_COUNTS}
 SELECT slice_id, region_no, count(*) AS n_spots, min(n_count)::DOUBLE AS minimum,

@@ -20,6 +20,7 @@ from pyspark.sql.types import ArrayType, IntegralType, StringType, StructType
 MAX_MODEL_ROWS = 1_000_000
 MAX_CONSTANT_BYTES = 400
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 32 << 20
 SALTS = 32
 
 _folder_lock = threading.Lock()
@@ -109,15 +110,19 @@ class Lookup:
     """A narrow table with one row per key, to be joined onto rows among which one key may be very common.
 
     The table is computed up front and its size decides how it travels: a few rows become a constant of the plan, up
-    to `MAX_BROADCAST_ROWS` are broadcast, and more are stored and joined on a salted key. None of these ways sends all
-    rows of a key to one task. A table without keys must have a single row.
+    to `MAX_BROADCAST_ROWS` and `MAX_BROADCAST_BYTES` are broadcast, and more are stored and joined on a salted key.
+    None of these ways sends all rows of a key to one task. A table without keys must have a single row.
+
+    A table that turns out large is computed a second time, to be stored. With `expect_large` it is stored at once.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, table: DataFrame, keys: Sequence[str], expect_large: bool = False) -> None:
         self.keys = list(keys)
+        table = materialize(table) if expect_large else table
         rows = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-        self._rows = rows if len(rows) <= MAX_BROADCAST_ROWS else None
-        self._source = materialize(table) if self._rows is None else table
+        is_small = len(rows) <= MAX_BROADCAST_ROWS and rows.nbytes <= MAX_BROADCAST_BYTES
+        self._rows = rows if is_small else None
+        self._source = table if is_small or expect_large else materialize(table)
 
     @cached_property
     def table(self) -> DataFrame:

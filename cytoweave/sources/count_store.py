@@ -41,6 +41,6 @@ class CountStore:
 def split_runs(rows: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Separate each listed cell's first run, its rows with the earliest or no ``sequenced_at``, from its top-ups."""
     starts = rows.groupBy("cell_id").agg(F.min("sequenced_at").alias("_start"))
-    timed = Lookup(of_listed_cells(starts, cells), ["cell_id"]).attach(rows)
+    timed = Lookup(of_listed_cells(starts, cells), ["cell_id"], expect_large=True).attach(rows)
     is_topup = F.coalesce(F.col("sequenced_at") > F.col("_start"), F.lit(False))
     return timed.filter(~is_topup).drop("_start"), timed.filter(is_topup).drop("_start")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from cytoweave.dataset import Assay, Dataset
-from cytoweave.sources.store import Save, SaveFolder, output_folder
+from cytoweave.sources.store import Save, SaveFolder, Tables, output_folder
 
 _SECTIONS = ("cell_tables", "graphs", "models")
 
@@ -17,7 +18,8 @@ def save_dataset(dataset: Dataset, output: str | None, properties: Mapping[str,
     """Save a dataset, superseding any earlier save in that folder, and return the stored copy."""
     tables = {"cells": dataset.cells}
     for name, assay in dataset.assays.items():
-        tables[f"assays/{name}/features"] = assay.features
+        if assay.feature_list is not None:
+            tables[f"assays/{name}/features"] = assay.feature_list
         tables |= {f"assays/{name}/layers/{layer}": table for layer, table in assay.layers.items()}
     for section in _SECTIONS:
         tables |= {f"{section}/{name}": table for name, table in getattr(dataset, section).items()}
@@ -30,9 +32,14 @@ def save_dataset(dataset: Dataset, output: str | None, properties: Mapping[str,
         },
         **{section: list(getattr(dataset, section)) for section in _SECTIONS},
     }
+
+    def detected_features(stored: Save) -> Tables:
+        unlisted = (name for name, assay in dataset.assays.items() if assay.feature_list is None)
+        return {f"assays/{name}/features": _layers_of(stored, name).features for name in unlisted}
+
     spark = dataset.cells.sparkSession
     folder = SaveFolder(spark, output_folder(spark, output))
-    return dataset_of(folder.write(tables, {**(properties or {}), "dataset": outline}))
+    return dataset_of(folder.write(tables, {**(properties or {}), "dataset": outline}, derived=detected_features))
 
 
 def load_dataset(spark: SparkSession, path: str) -> Dataset:
@@ -44,12 +51,14 @@ def dataset_of(save: Save) -> Dataset:
     """The dataset that a save holds."""
     outline = save.properties["dataset"]
     assays = {
-        name: Assay(
-            assay["feature_key"],
-            save.read(f"assays/{name}/features"),
-            {layer: save.read(f"assays/{name}/layers/{layer}") for layer in assay["layers"]},
-        )
-        for name, assay in outline["assays"].items()
+        name: replace(_layers_of(save, name), feature_list=save.read(f"assays/{name}/features"))
+        for name in outline["assays"]
     }
     sections = {section: {name: save.read(f"{section}/{name}") for name in outline[section]} for section in _SECTIONS}
     return Dataset(save.read("cells"), tuple(outline["cell_key"]), assays, outline["default_assay"], **sections)
+
+
+def _layers_of(save: Save, assay: str) -> Assay:
+    outline = save.properties["dataset"]["assays"][assay]
+    layers = {layer: save.read(f"assays/{assay}/layers/{layer}") for layer in outline["layers"]}
+    return Assay(outline["feature_key"], layers)

@@ -131,14 +131,31 @@ class SaveFolder:
             raise IncompleteSaveError(f"{self.path} holds no finished save.")
         return save
 
-    def write(self, tables: Tables, properties: Mapping[str, Any] | None = None, partition: str | None = None) -> Save:
-        """Save tables side by side. Those that have the column `partition` get a subfolder for each of its values."""
+    def write(
+        self,
+        tables: Tables,
+        properties: Mapping[str, Any] | None = None,
+        partition: str | None = None,
+        derived: Callable[[Save], Tables] | None = None,
+    ) -> Save:
+        """Save tables side by side.
+
+        Args:
+            properties: anything else that the manifest should record.
+            partition: tables that have this column get a subfolder for each of its values.
+            derived: makes further tables from the stored copies of `tables`, which then need not be computed twice.
+        """
         path = self._version_path(self.next_number())
-        writes = (partial(self._write_table, table, f"{path}/{name}", partition) for name, table in tables.items())
-        manifest = {"properties": properties or {}, "tables": dict(zip(tables, concurrently(self.spark, *writes)))}
+        manifest = {"properties": properties or {}, "tables": self._write_tables(tables, path, partition)}
+        if derived is not None:
+            manifest["tables"] |= self._write_tables(derived(Save(self.spark, path, manifest)), path, partition)
         self._files.publish_json(f"{path}/{MANIFEST}", manifest)
         return Save(self.spark, path, manifest)
 
+    def _write_tables(self, tables: Tables, path: str, partition: str | None) -> dict[str, Any]:
+        writes = (partial(self._write_table, table, f"{path}/{name}", partition) for name, table in tables.items())
+        return dict(zip(tables, concurrently(self.spark, *writes)))
+
     def _write_table(self, table: DataFrame, path: str, partition: str | None) -> dict[str, Any]:
         if partition in table.columns and len(table.columns) > 1:
             # Rebalancing gives small partitions one file each and splits large ones over several tasks.

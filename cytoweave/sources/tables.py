@@ -27,6 +27,10 @@ SCHEMAS = {
     ),
     "atlas_counts": "cell_id bigint, feature string, umis bigint",
 }
+DROPLET_TABLES = ("droplets", "droplet_counts", "genes")
+SPOT_TABLES = ("spots", "spot_counts")
+BEAD_TABLES = ("beads", "bead_counts")
+ATLAS_TABLES = ("atlas_cells", "atlas_counts")
 SPATIAL_KEY = ("slice_id", "barcode")
 
 
@@ -48,9 +52,14 @@ def require_columns(frame: DataFrame, schema: StructType | str, name: str) -> Da
     return frame
 
 
+def table_paths(data_dir: str, *names: str) -> list[str]:
+    """Where the named input tables lie."""
+    return [f"{data_dir}/{name}.parquet" for name in names]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table and check it against its declared schema."""
-    return require_columns(spark.read.parquet(f"{data_dir}/{name}.parquet"), SCHEMAS[name], name)
+    return require_columns(spark.read.parquet(*table_paths(data_dir, name)), SCHEMAS[name], name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -68,20 +77,20 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 def read_droplets(spark: SparkSession, data_dir: str) -> Dataset:
     """The blood cells, keyed by ``cell_id`` and ``gene_idx``."""
-    cells, rows, genes = read_tables(spark, data_dir, "droplets", "droplet_counts", "genes")
+    cells, rows, genes = read_tables(spark, data_dir, *DROPLET_TABLES)
     return build_dataset(cells, rows, feature_key="gene_idx", features=genes)
 
 
 def read_spots(spark: SparkSession, data_dir: str) -> Dataset:
     """The spots of all slices, keyed by ``slice_id``, ``barcode`` and ``feature``."""
-    return build_dataset(*read_tables(spark, data_dir, "spots", "spot_counts"), SPATIAL_KEY, assay="spatial")
+    return build_dataset(*read_tables(spark, data_dir, *SPOT_TABLES), SPATIAL_KEY, assay="spatial")
 
 
 def read_beads(spark: SparkSession, data_dir: str) -> Dataset:
     """The beads of all slices, keyed by ``slice_id``, ``barcode`` and ``feature``."""
-    return build_dataset(*read_tables(spark, data_dir, "beads", "bead_counts"), SPATIAL_KEY, assay="spatial")
+    return build_dataset(*read_tables(spark, data_dir, *BEAD_TABLES), SPATIAL_KEY, assay="spatial")
 
 
 def read_atlas(spark: SparkSession, data_dir: str) -> Dataset:
     """The labelled atlas, keyed by ``cell_id`` and ``feature``."""
-    return build_dataset(*read_tables(spark, data_dir, "atlas_cells", "atlas_counts"))
+    return build_dataset(*read_tables(spark, data_dir, *ATLAS_TABLES))

@@ -16,7 +16,7 @@ from cytoweave.functions.expression import name_matches
 from cytoweave.functions.geometry import is_placed
 from cytoweave.operators.counts import of_listed_cells, sum_repeats, usable_rows
 from cytoweave.operators.metadata import latest_notes
-from cytoweave.operators.quality import METRICS, QualityLimits, percent_of_total
+from cytoweave.operators.quality import METRICS, QualityLimits, umis_in
 from cytoweave.operators.spatial import BIN_KEY, GRID_CUTS, with_grid_bins
 from cytoweave.runtime import Lookup, materialize
 from cytoweave.sources.store import VERSION, Tables, newest_by_key
@@ -36,7 +36,7 @@ def cell_quality(
     metrics = metrics.agg(
         F.sum("umis").alias("n_count"),
         F.size(F.collect_set("gene_idx")).cast("bigint").alias("n_feature"),
-        percent_of_total(F.col("is_mito")).alias("percent_mt"),
+        (100.0 * umis_in(F.col("is_mito")) / F.sum("umis")).alias("percent_mt"),
         F.max("sequenced_at").alias("last_sequenced_at"),
     )
     judged = metrics.select("cell_id", *METRICS, limits.passes().alias("passes"), "last_sequenced_at")

@@ -58,6 +58,12 @@ def test_top_loadings(spark, data_dir, decomposed):
         np.testing.assert_allclose(rows["loading"], decomposed[0][dim][rows["gene_idx"]])
 
 
+def test_largest_loadings_of_either_sign(spark, data_dir, decomposed):
+    largest = expression.pca_loading_sizes(spark, data_dir).toPandas().sort_values("rank")
+    found = {dim: list(rows["gene_idx"]) for dim, rows in largest.groupby("dim")}
+    assert found == {dim: strongest(decomposed[0][dim].abs(), 1, 30) for dim in (1, 2)}
+
+
 def test_extreme_cells(spark, data_dir, scaled, decomposed):
     found = expression.pca_extreme_cells(spark, data_dir).toPandas().sort_values("rank").groupby(["dim", "side"])
     assert found.ngroups == 20

@@ -47,6 +47,11 @@ def bead_weights(spark, data_dir) -> pd.DataFrame:
     return deconvolution.bead_type_weights(spark, data_dir).toPandas()
 
 
+@pytest.fixture(scope="module")
+def doublet_calls(spark, data_dir) -> pd.DataFrame:
+    return deconvolution.deconvolve_doublets(spark, data_dir).toPandas()
+
+
 def test_platform_factors(spark, data_dir, slices, tmp_path):
     found = deconvolution.platform_factors(spark, data_dir, tmp_path).toPandas().sort_values("feature")
     for slice_id, (counts, _, factors) in slices.items():
@@ -70,15 +75,22 @@ def test_bead_weights_maximise_the_likelihood(data_dir, slices, bead_weights):
         np.testing.assert_allclose(rows.groupby("barcode")["share"].sum(), 1)
 
 
-def test_doublet_calls_agree_with_the_full_mixtures(spark, data_dir, bead_weights):
-    beads = deconvolution.deconvolve_doublets(spark, data_dir).toPandas()
-    beads = beads.set_index(["slice_id", "barcode"]).sort_index()
+def test_doublet_calls_agree_with_the_full_mixtures(doublet_calls, bead_weights):
+    beads = doublet_calls.set_index(["slice_id", "barcode"]).sort_index()
     heaviest = dense.wide(bead_weights, ["slice_id", "barcode"], "celltype", "weight").idxmax(axis=1)
     assert 0.5 <= (beads["spot_class"] == "singlet").mean() <= 0.99
     assert (beads["first_type"] == heaviest).mean() >= 0.85
     assert (beads["first_type"] != beads["second_type"]).all() and beads["first_share"].between(0.5, 1).all()
 
 
+def test_type_labels_lie_at_the_median_bead(spark, data_dir, doublet_calls):
+    placed, group = doublet_calls.merge(frame_of("FROM beads", data_dir)), ["slice_id", "group_by", "celltype"]
+    roles = placed.melt(["slice_id", "x", "y"], ["first_type", "second_type"], "group_by", "celltype")
+    expected = roles.groupby(group).agg(n_beads=("x", "size"), label_x=("x", "median"), label_y=("y", "median"))
+    found = deconvolution.doublet_type_labels(spark, data_dir).toPandas()
+    pd.testing.assert_frame_equal(found.set_index(group).sort_index(), expected)
+
+
 def test_split_counts_add_up_to_the_beads_counts(spark, data_dir, slices):
     split = deconvolution.split_doublet_counts(spark, data_dir).toPandas()
     assert set(split.groupby(["slice_id", "barcode"])["celltype"].nunique()) == {1, 2}
