@@ -1,49 +1,87 @@
-"""Command line for the batch jobs: ``python -m cytoweave <job> <input> <output>``."""
+"""Command line for the batch jobs and the reports; see ``python -m cytoweave --help``."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
+import json
 import logging
 import sys
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+from pathlib import Path
 
-from cytoweave.plans.bead_analysis import run_bead_analysis
+from pyspark.sql import DataFrame
+
+from cytoweave.plans.bead_analysis import BeadSettings, run_bead_analysis
 from cytoweave.plans.group_summary import run_group_summary
-from cytoweave.plans.guided_clustering import run_guided_clustering
-from cytoweave.plans.spot_analysis import run_spot_analysis
+from cytoweave.plans.guided_clustering import ClusteringSettings, run_guided_clustering
+from cytoweave.plans.settings import with_changes
+from cytoweave.plans.spot_analysis import SpotSettings, run_spot_analysis
+from cytoweave.queries.catalog import reports, run_report
 from cytoweave.session import job_session
 
+# Each job with its default settings, if it has any.
 JOBS = {
-    "guided-clustering": run_guided_clustering,
-    "spot-analysis": run_spot_analysis,
-    "bead-analysis": run_bead_analysis,
-    "group-summary": run_group_summary,
+    "guided-clustering": (run_guided_clustering, ClusteringSettings()),
+    "spot-analysis": (run_spot_analysis, SpotSettings()),
+    "bead-analysis": (run_bead_analysis, BeadSettings()),
+    "group-summary": (run_group_summary, None),
 }
 
 log = logging.getLogger("cytoweave")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and report its start, its end or its failure. Returns the exit status."""
-    parser = argparse.ArgumentParser(prog="cytoweave", description="Run an analysis, or resume a stopped one.")
-    parser.add_argument("job", choices=JOBS)
-    parser.add_argument("input", help="folder with the input tables or, for guided-clustering, matrix folders")
-    parser.add_argument("output", help="folder for the results; stages already saved there are not run again")
-    options = parser.parse_args(arguments)
+    """Run one job or report and log its start, its end or its failure. Returns the exit status."""
+    options = _parser().parse_args(arguments)
+    settings = {} if options.settings is None else {"settings": options.settings}
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    log.info("Job %s started on %s", options.job, options.input)
+    log.info("Job %s started on %s", options.command, options.input)
     started = time.monotonic()
     try:
-        n_rows = JOBS[options.job](job_session(options.job), options.input, options.output).count()
+        n_rows = options.run(job_session(options.command), options.input, options.output, **settings).count()
     except Exception:
-        log.exception("Job %s failed after %.0f s", options.job, time.monotonic() - started)
+        log.exception("Job %s failed after %.0f s", options.command, time.monotonic() - started)
         return 1
-    log.info("Job %s ended after %.0f s with %d result rows", options.job, time.monotonic() - started, n_rows)
+    log.info("Job %s ended after %.0f s with %d result rows", options.command, time.monotonic() - started, n_rows)
     return 0
 
 
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="cytoweave", description="Run an analysis or a report, or resume one.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def add_command(name: str, run: Callable[..., DataFrame], documented: object) -> argparse.ArgumentParser:
+        text = inspect.getdoc(documented)
+        summary = text.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(
+            name, help=summary, description=text, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
+        command.add_argument("input", help="folder with the input")
+        command.add_argument("output", help="folder for the results; a stopped job or stream goes on from there")
+        command.set_defaults(run=run, settings=None)
+        return command
+
+    for name, (run, defaults) in JOBS.items():
+        job = add_command(name, run, inspect.getmodule(run))
+        if defaults is not None:
+            help_text = f"JSON file with changes to {defaults}"
+            job.add_argument("--settings", type=partial(_read_settings, defaults), metavar="FILE", help=help_text)
+    for name, report in reports().items():
+        add_command(name.replace("_", "-"), partial(run_report, name), report)
+    return parser
+
+
+def _read_settings(defaults: object, path: str) -> object:
+    try:
+        return with_changes(defaults, json.loads(Path(path).read_text()))
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 if __name__ == "__main__":
     sys.exit(main())

@@ -13,11 +13,14 @@ COMMON_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def job_session(name: str) -> SparkSession:
     """The session of a submitted job; master, memory and ``spark.checkpoint.dir`` come from ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map=COMMON_SETTINGS).getOrCreate()
+    # Streams keep state for every cell, which should not have to fit in memory.
+    state = {"spark.sql.streaming.stateStore.providerClass": ON_DISK_STATE}
+    return SparkSession.builder.appName(name).config(map=COMMON_SETTINGS | state).getOrCreate()
 
 
 def local_session(cores: int = 8, memory: str = "12g", **settings: str) -> SparkSession:
