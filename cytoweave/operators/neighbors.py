@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cytoweave.arrow import Columns, Output, map_cogroups, map_groups, ragged
@@ -68,7 +68,7 @@ class PointIndex:
     def __init__(self, points: DataFrame, tiling: Tiling = Tiling()) -> None:
         self.tiling = tiling
         self.located = _at_root(points)
-        self.sizes = _bucket_sizes(self.located)
+        self.sizes = self._unit_sizes = _bucket_sizes(self.located)
         self._levels: list[DataFrame] = []
         largest = self.sizes.extent("n_points").most
         if largest > tiling.tile_points:
@@ -83,23 +83,29 @@ class PointIndex:
         Lists run by rising Euclidean distance, then ``cell_id``. With `recall` below 1, a sample of each divided unit
         decides how far beyond its own bucket a query must look to find that share of its true neighbours.
         """
+        if queries is None:
+            homes, unit_sizes, home_sizes = self.located, self._unit_sizes, self.sizes
+        else:
+            unit_sizes = _bucket_sizes(_at_root(queries))
+            homes, home_sizes = self._route(_at_root(queries), unit_sizes)
         if not self._levels:
-            probes, sizes = (self.located, self.sizes) if queries is None else (_at_root(queries), None)
-            return self._scan(probes, self.located, k, sizes)
-
-        # Of identical points only the k with the lowest ids can ever be returned.
-        members = materialize(top_per_group(self.located, [*BUCKET, "vec"], ["cell_id"], k).drop("rank"))
-        homes = self.located if queries is None else self._route(_at_root(queries))
+            return self._scan(homes, home_sizes, self.located, k)
+
+        members = self.located
+        if self.sizes.extent("n_points").most > self.tiling.tile_points:
+            # Identical points crowd a bucket, and only the k of them with the lowest ids can ever be returned.
+            members = materialize(top_per_group(members, [*BUCKET, "vec"], ["cell_id"], k).drop("rank"))
+        at_home = _closest(self._scan(homes, home_sizes, members, k), k)
+        at_home = materialize(homes.join(at_home, ["unit", "cell_id"], "left"))
         if recall < 1:
-            homes = self._calibrate(homes, members, k, recall).attach(homes)
+            at_home = self._calibrate(at_home, members, k, recall).attach(at_home)
         else:
-            homes = homes.withColumn("reach", F.lit(1.0))
-        return self._search_buckets(homes, members, k)
+            at_home = at_home.withColumn("reach", F.lit(1.0))
+        return self._search_beyond(at_home, unit_sizes, members, k)
 
-    def _search_buckets(self, homes: DataFrame, members: DataFrame, k: int) -> DataFrame:
-        """Search each query's own bucket, then all others within ``reach`` times its k-th distance so far."""
-        first = materialize(_closest(self._scan(homes.drop("reach"), members, k), k))
-        outgoing = homes.join(first, ["unit", "cell_id"], "left").select(
+    def _search_beyond(self, at_home: DataFrame, unit_sizes: Lookup, members: DataFrame, k: int) -> DataFrame:
+        """Complete the lists from the queries' own buckets with all others within ``reach`` times the k-th distance."""
+        outgoing = at_home.select(
             "unit",
             long_zero().alias("bucket"),
             F.col("bucket").alias("home"),
@@ -108,29 +114,27 @@ class PointIndex:
             "reach",
             F.coalesce(F.get("distances", k - 1), F.lit(math.inf)).alias("radius"),
         )
-        away = self._route(outgoing).filter(F.col("bucket") != F.col("home"))
-        return _closest(first.unionByName(self._scan(away, members, k)), k)
+        visits, visit_sizes = self._route(outgoing, unit_sizes)
+        away = self._scan(visits.filter(F.col("bucket") != F.col("home")), visit_sizes, members, k)
+        return _closest(away.unionByName(at_home.select(*away.columns)), k)
 
-    def _calibrate(self, homes: DataFrame, members: DataFrame, k: int, recall: float) -> Lookup:
+    def _calibrate(self, at_home: DataFrame, members: DataFrame, k: int, recall: float) -> Lookup:
         """Per unit, the least ``reach`` with which a sample of the queries finds the wanted share of its neighbours.
 
-        Every sampled query is asked once per step of the ladder, under an id of its own. The last step is exact.
+        Every sampled query is asked once per step of the ladder, under an id that tells both. The last step is exact.
         """
-        sample = top_per_group(homes, ["unit"], [F.xxhash64("cell_id"), "cell_id"], RECALL_SAMPLE, "query")
-        trials = sample.select("*", F.posexplode(F.lit(list(REACH_LADDER))).alias("step", "reach"))
-        trial_id = F.col("query").cast("bigint") * len(REACH_LADDER) + F.col("step")
-        trials = materialize(trials.withColumn("cell_id", trial_id).drop("step"))
-
-        found = self._search_buckets(trials.drop("query"), members, k)
-        found = materialize(found.join(trials.drop("vec"), ["unit", "cell_id"]))
-        truth = found.filter(F.col("reach") == 1).select("unit", "query", F.array_max("distances").alias("limit"))
+        ladder, n_steps = F.lit(list(REACH_LADDER)), len(REACH_LADDER)
+        sample = top_per_group(at_home, ["unit"], [F.xxhash64("cell_id"), "cell_id"], RECALL_SAMPLE, "query")
+        trials = sample.select("*", F.posexplode(ladder).alias("step", "reach"))
+        trials = materialize(trials.withColumn("cell_id", F.col("query").cast("bigint") * n_steps + F.col("step")))
+
+        found = self._search_beyond(trials, _bucket_sizes(_at_root(trials)), members, k)
+        found = found.withColumn("reach", ladder[F.col("cell_id") % n_steps])
+        same_query = Window.partitionBy("unit", F.floor(F.col("cell_id") / n_steps))
+        found = found.withColumn("limit", F.min(F.array_max("distances")).over(same_query))
         hits = F.size(F.filter("distances", lambda distance: distance <= F.col("limit")))
-        sufficient = (
-            found.join(truth, ["unit", "query"])
-            .groupBy("unit", "reach")
-            .agg((F.sum(hits) / F.sum(F.size("distances"))).alias("recall"))
-            .filter(F.col("recall") >= recall)
-        )
+        reached = found.groupBy("unit", "reach").agg((F.sum(hits) / F.sum(F.size("distances"))).alias("recall"))
+        sufficient = reached.filter(F.col("recall") >= recall)
         return Lookup(sufficient.groupBy("unit").agg(F.min("reach").alias("reach")), ["unit"])
 
     def _learn_centres(self, is_root: bool) -> DataFrame:
@@ -142,10 +146,12 @@ class PointIndex:
         sample = sized.filter(F.pmod(F.xxhash64("cell_id"), size) < F.col("n_centres") * SAMPLE_PER_CENTRE)
         return map_groups(sample, BUCKET, _kmeans, "child int, vec array<double>")
 
-    def _route(self, probes: DataFrame) -> DataFrame:
+    def _route(self, probes: DataFrame, sizes: Lookup) -> tuple[DataFrame, Lookup]:
+        """Take probes from the root of the tree to its buckets, and count them there."""
         for centres in self._levels:
-            probes = materialize(self._descend(probes, centres, _bucket_sizes(probes)))
-        return probes
+            probes = materialize(self._descend(probes, centres, sizes))
+            sizes = _bucket_sizes(probes)
+        return probes, sizes
 
     def _descend(self, probes: DataFrame, centres: DataFrame, sizes: Lookup) -> DataFrame:
         """Move probes one level down: to the nearest centre, or with a ``radius`` to every bucket within reach."""
@@ -157,9 +163,8 @@ class PointIndex:
         moved = map_cogroups(left, right, [*BUCKET, "tile"], _choose_children, schema)
         return moved.withColumn("bucket", F.col("bucket") * self.tiling.fanout + F.col("child")).drop("child", "tile")
 
-    def _scan(self, probes: DataFrame, members: DataFrame, k: int, sizes: Lookup | None = None) -> DataFrame:
+    def _scan(self, probes: DataFrame, sizes: Lookup, members: DataFrame, k: int) -> DataFrame:
         """Compare the probes and members of each bucket. A crowded side is cut into tiles and the other repeated."""
-        sizes = sizes or _bucket_sizes(probes)
 
         def tiled(side: DataFrame, member_tile: Callable, probe_tile: Callable) -> DataFrame:
             side = self.sizes.attach(side)
@@ -233,6 +238,8 @@ def _kmeans(sample: Columns) -> Output:
     for _ in range(KMEANS_STEPS):
         nearest = _squared_distances(points, centres)[0].argmin(axis=1)
         centres = np.array([points[nearest == centre].mean(axis=0) for centre in np.unique(nearest)])
+    # A centre that is nearest to no point would give an empty bucket.
+    centres = centres[np.unique(_squared_distances(points, centres)[0].argmin(axis=1))]
     yield {"child": np.arange(len(centres)), "vec": centres}
 
 
@@ -251,19 +258,27 @@ def _choose_children(probes: Columns, centres: Columns) -> Output:
     yield {**{name: column[rows] for name, column in vars(probes).items()}, "child": children}
 
 
+def _at_least_kth_smallest(values: np.ndarray, k: int) -> np.ndarray:
+    """A close upper bound on each row's k-th smallest value: the k-th smallest of the minima of 4k lots of it."""
+    n_lots = min(4 * k, values.shape[1])
+    minima = values[:, : values.shape[1] // n_lots * n_lots].reshape(len(values), -1, n_lots).min(axis=1)
+    last = min(k, n_lots) - 1
+    return np.partition(minima, last, axis=1)[:, last]
+
+
 def _nearest(probes: Columns, members: Columns, k: int) -> Output:
     """Screen candidates by matrix product, then measure them one coordinate at a time so that ties are exact."""
     if len(members.cell_id) == 0:
         return
     radii = getattr(probes, "radius", np.full(len(probes.cell_id), np.inf))
-    last = min(k, len(members.cell_id)) - 1
+    member_axes = np.ascontiguousarray(members.vec.T)
     for start in range(0, len(radii), QUERIES_AT_ONCE):
         part = slice(start, start + QUERIES_AT_ONCE)
         rough, slack = _squared_distances(probes.vec[part], members.vec)
-        cut = np.minimum(np.partition(rough, last, axis=1)[:, last], radii[part] ** 2)
-        rows, columns = np.nonzero(rough <= (cut + 2 * slack)[:, None])
+        cut = np.minimum(_at_least_kth_smallest(rough, k), radii[part] ** 2)
+        rows, columns = np.divmod(np.flatnonzero(rough <= (cut + 2 * slack)[:, None]), rough.shape[1])
         squared = np.zeros(len(rows))
-        for probe_axis, member_axis in zip(probes.vec[part].T, members.vec.T):
+        for probe_axis, member_axis in zip(probes.vec[part].T, member_axes):
             squared += (probe_axis[rows] - member_axis[columns]) ** 2
         ids, distances = members.cell_id[columns], np.sqrt(squared)
         order = np.lexsort((ids, distances, rows))
