@@ -17,6 +17,11 @@ def is_placed() -> Column:
     return is_finite(F.col("x")) & is_finite(F.col("y"))
 
 
+def placed_points() -> Column:
+    """Where ``x`` and ``y`` are arrays: their pairs in which both are finite."""
+    return F.filter(F.arrays_zip("x", "y"), lambda point: is_finite(point["x"]) & is_finite(point["y"]))
+
+
 def coordinate(axis: str) -> Column:
     """The coordinate if it is finite, else null, so that no test on it holds."""
     return F.when(is_finite(F.col(axis)), F.col(axis))

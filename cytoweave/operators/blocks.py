@@ -1,19 +1,16 @@
-"""Bounded blocks of cells, on which values that don't stay sparse are computed as they are needed.
+"""A count matrix packed into bounded blocks of cells: the form in which models are fitted and applied.
 
-Scaled values and residuals are non-zero even where the count is zero, so storing them would multiply the data many
-times over. A `DenseLayer` keeps the sparse counts, packed into blocks, and a small model per feature. Each pass
-expands one block at a time inside a task.
+A block holds everything about its cells, so a pass over the blocks needs neither a join nor a shuffle of the counts.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property, partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +25,6 @@ from cytoweave.runtime import Extent, Lookup, checkpoint, task_count
 BLOCK_CELLS = 1024
 TASK_CELLS = 128 * BLOCK_CELLS
 MAX_ROWS_PER_CELL = 20_000
-FEATURES_AT_ONCE = 256
-MAX_BROADCAST_MODEL_ROWS = 100_000
-
-Formula = Callable[[np.ndarray, np.ndarray, Columns], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -205,24 +198,25 @@ def _packed_blocks(members: DataFrame, placement: Placement, carry: Sequence[str
         "starts array<int>, rows array<int>, umis binary",
     ]
     carried = (F.col(name).cast(kind) for name, kind in kinds.items())
-    members = members.select("_start", "unit", "_block", "unit_cells", "_id", "n_count", "_draw", "_counts", *carried)
+    inner = (F.col(f"_{name}").alias(name) for name in ("block", "id", "draw", "counts"))
+    members = members.select("_start", "unit", "unit_cells", "n_count", *inner, *carried)
     blocks = map_groups(members, ["_start"], partial(_pack_block, carry=carry), ", ".join(fields), placement)
     return blocks.withColumn("task", placement.task).drop("_start")
 
 
 def _pack_block(members: Columns, carry: Sequence[str]) -> Output:
     """Add up what is still repeated among a block's counts and store them feature by feature."""
-    counts = members._counts
-    cell_ids, first, place = np.unique(members._id, return_index=True, return_inverse=True)
+    counts = members.counts
+    cell_ids, first, place = np.unique(members.id, return_index=True, return_inverse=True)
     pairs, pair_no = np.unique(counts.key_no.astype(np.int64) * len(cell_ids) + place[counts.row], return_inverse=True)
     columns, rows = np.divmod(pairs, len(cell_ids))
     yield {
         "unit": members.unit[0],
-        "block": members._block[0],
+        "block": members.block[0],
         "unit_cells": members.unit_cells[0],
         "cell_ids": [cell_ids],
         "depths": [members.n_count[first].astype(float)],
-        "draws": [members._draw[first]],
+        "draws": [members.draw[first]],
         **{name: [getattr(members, name)[first]] for name in carry},
         "features": [counts.keys],
         "starts": [np.searchsorted(columns, np.arange(len(counts.keys) + 1)).astype(np.int32)],
@@ -240,88 +234,3 @@ def entries(block: Columns, rows: np.ndarray, features: pa.Array, umis: np.ndarr
         "umis": umis.astype(np.int64),
         **{name: pa.array(getattr(block, name)).take(rows) for name in carried},
     }
-
-
-def dense_counts(block: Columns, slots: np.ndarray) -> np.ndarray:
-    """A packed block's counts as cells by features. `slots` index its own feature list; -1 gives zeros."""
-    lengths = np.where(slots >= 0, block.starts[slots + 1] - block.starts[slots], 0)
-    entries = np.arange(lengths.sum()) + np.repeat(block.starts[slots] - (np.cumsum(lengths) - lengths), lengths)
-    counts = np.zeros((len(block.cell_ids), len(slots)))
-    counts[block.rows[entries], np.repeat(np.arange(len(slots)), lengths)] = block.umis[entries]
-    return counts
-
-
-def pieces(block: Columns, formula: Formula, width: int = FEATURES_AT_ONCE) -> Iterator[tuple[Columns, np.ndarray]]:
-    """A block's dense values for `width` features at a time, each with its part of the model."""
-    slots = pd.Index(block.features).get_indexer(block.model.feature)
-    for start in range(0, len(slots), width):
-        part = slice(start, start + width)
-        model = Columns(**{name: column[part] for name, column in vars(block.model).items()})
-        yield model, formula(dense_counts(block, slots[part]), block.depths, model)
-
-
-def expand(block: Columns, formula: Formula) -> np.ndarray:
-    """A block's dense values for all features of its model, in their order."""
-    return np.hstack([values for _, values in pieces(block, formula)])
-
-
-@dataclass(frozen=True)
-class DenseLayer:
-    """A cells-by-features matrix per unit, defined by the packed counts, a model and a formula.
-
-    Attributes:
-        model: one row of parameters per ``unit`` and ``feature``. It also decides which features the layer has.
-        formula: computes values from a block's dense counts, its cells' depths and the model's columns.
-        model_rows: an upper bound on the model's rows, which decides how it reaches the blocks.
-    """
-
-    blocks: CellBlocks
-    model: DataFrame
-    formula: Formula
-    model_rows: int
-
-    @classmethod
-    def of(cls, blocks: CellBlocks, model: DataFrame, formula: Formula) -> DenseLayer:
-        """A layer whose model is computed once and counted."""
-        model = checkpoint(model)
-        return cls(blocks, model, formula, model.count())
-
-    def where(self, condition: Column) -> DenseLayer:
-        """The layer over those features whose model row meets `condition`."""
-        return replace(self, model=self.model.filter(condition))
-
-    def rows(self) -> DataFrame:
-        """The packed blocks, each with its unit's ``model`` in feature order.
-
-        A small model is broadcast. A large one is copied once per task of its unit and joined on the task, so that
-        a huge unit is not a hot key.
-        """
-        parameters = [name for name in self.model.columns if name not in ("unit", "feature")]
-        ordered = F.sort_array(F.collect_list(F.struct("feature", *parameters)))
-        models, packed = self.model.groupBy("unit").agg(ordered.alias("model")), self.blocks.packed
-        if self.model_rows <= MAX_BROADCAST_MODEL_ROWS:
-            return packed.join(F.broadcast(models), "unit")
-        copies = packed.select("unit", "task").distinct().join(models, "unit")
-        return packed.repartition(self.blocks.n_tasks, "unit", "task").join(copies.hint("merge"), ["unit", "task"])
-
-    def map_blocks(self, kernel: Callable[[Columns, np.ndarray], Output], schema: str) -> DataFrame:
-        """Call `kernel` with every block and its dense values. ``unit`` is added to the output."""
-        formula = self.formula
-
-        def run(blocks: Iterator[Columns]) -> Output:
-            for block in blocks:
-                yield from ({"unit": block.unit, **output} for output in kernel(block, expand(block, formula)))
-
-        return map_rows(self.rows(), run, f"unit bigint, {schema}")
-
-    def map_pieces(
-        self, kernel: Callable[[Columns, Columns, np.ndarray], dict], schema: str, width: int = FEATURES_AT_ONCE
-    ) -> DataFrame:
-        """Like `map_blocks` for work that treats features separately; `kernel` gets a few of them at a time."""
-        formula = self.formula
-
-        def run(blocks: Iterator[Columns]) -> Output:
-            for block in blocks:
-                yield from ({"unit": block.unit, **kernel(block, *piece)} for piece in pieces(block, formula, width))
-
-        return map_rows(self.rows(), run, f"unit bigint, {schema}")

@@ -20,7 +20,8 @@ from cytoweave.arrow import Columns, Output, map_groups, map_rows
 from cytoweave.dataset import COUNTS, Assay
 from cytoweave.functions.columns import summed
 from cytoweave.functions.expression import SCALE_FACTOR
-from cytoweave.operators.blocks import CellBlocks, DenseLayer, entries
+from cytoweave.operators.blocks import CellBlocks, entries
+from cytoweave.operators.dense_layer import DenseLayer
 from cytoweave.operators.ordering import repeatable_sample, sample_draw
 from cytoweave.runtime import Lookup, checkpoint, materialize
 

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from cytoweave.arrow import Columns, Output, fold_groups, map_rows
 from cytoweave.functions.columns import long_zero
 from cytoweave.functions.vectors import array_sum
-from cytoweave.operators.blocks import DenseLayer, Formula, expand
+from cytoweave.operators.dense_layer import DenseLayer, Formula, expand
 from cytoweave.operators.eigen import leading_eigenpairs
 from cytoweave.operators.ordering import top_per_group
 from cytoweave.runtime import checkpoint, materialize
 
 SMALL_UNIT_CELLS = 2048
+MAX_CELLS_IN_ONE_TASK = 16_384
 GRAM_STRIP_ROWS = 256
 MAX_DIRECT_PARTIALS = 16
 NEGLIGIBLE_EIGENVALUE = 1e-9
@@ -58,17 +59,19 @@ def fit_components(layer: DenseLayer, n_components: int, tolerance: float = 1e-1
     """Each unit's leading eigenvectors of Z'Z, where Z is its part of the layer, taken as it is.
 
     Components with a negligible eigenvalue are left out, and each is signed so that its largest entry is positive.
-    A unit of at most `SMALL_UNIT_CELLS` cells is solved from its few blocks directly. For a larger one every task
-    adds up Z'Z over its own blocks, and only that features-by-features sum is decomposed.
+    A small unit is solved in one task from its few blocks; among many units, so is one within a task's share of the
+    cells, whose sparse counts are less to move than its sums. For a larger unit every task adds up Z'Z over its own
+    blocks, and only that features-by-features sum is decomposed.
     """
-    rows, blocks = layer.rows(), layer.blocks
+    rows, sizes = layer.rows(), layer.blocks.sizes
     solve = partial(leading_eigenpairs, count=n_components, tolerance=tolerance)
-    is_small = F.col("unit_cells") <= SMALL_UNIT_CELLS
+    limit = max(SMALL_UNIT_CELLS, min(sizes.total // layer.blocks.n_tasks, MAX_CELLS_IN_ONE_TASK))
+    is_small = F.col("unit_cells") <= limit
     fits = []
-    if blocks.sizes.least <= SMALL_UNIT_CELLS:
-        kernel = partial(_fit_few_cells, formula=layer.formula, solve=solve)
+    if sizes.least <= limit:
+        kernel = partial(_fit_few_blocks, formula=layer.formula, solve=solve)
         fits.append(fold_groups(rows.filter(is_small), ["unit"], kernel, _fit_schema(layer)))
-    if blocks.sizes.most > SMALL_UNIT_CELLS:
+    if sizes.most > limit:
         fits.append(_fit_by_gram(layer, rows.filter(~is_small), None, solve))
     return Components(checkpoint(reduce(DataFrame.unionByName, fits)))
 
@@ -140,15 +143,20 @@ def _fit_schema(layer: DenseLayer) -> str:
     )
 
 
-def _fit_few_cells(blocks: Iterator[Columns], formula: Formula, solve: Callable) -> Output:
-    """With fewer cells than features, ZZ' is the smaller matrix and has the same eigenvalues."""
+def _fit_few_blocks(blocks: Iterator[Columns], formula: Formula, solve: Callable) -> Output:
     blocks = sorted(blocks, key=attrgetter("block"))
-    values = np.vstack([expand(block, formula) for block in blocks])
-    by_cells = values.shape[0] < values.shape[1]
-    gram = values @ values.T if by_cells else values.T @ values
-    eigenvalues, vectors = solve(gram)
-    directions = values.T @ vectors if by_cells else vectors
-    yield _fit_row(blocks[0].model.feature, eigenvalues, directions, np.trace(gram), len(values))
+    features, n_cells = blocks[0].model.feature, blocks[0].unit_cells
+    parts = (expand(block, formula) for block in blocks)
+    if n_cells < len(features):
+        # ZZ' is then the smaller matrix and has the same eigenvalues.
+        values = np.vstack(list(parts))
+        gram = values @ values.T
+        eigenvalues, vectors = solve(gram)
+        directions = values.T @ vectors
+    else:
+        gram = sum(values.T @ values for values in parts)
+        eigenvalues, directions = solve(gram)
+    yield _fit_row(features, eigenvalues, directions, np.trace(gram), n_cells)
 
 
 def _fit_by_gram(layer: DenseLayer, rows: DataFrame, features: pd.Index | None, solve: Callable) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from cytoweave.dataset import Dataset
 from cytoweave.functions.vectors import unit_length
-from cytoweave.operators.blocks import DenseLayer, pack_cells
+from cytoweave.operators.blocks import pack_cells
 from cytoweave.operators.counts import of_listed_cells
+from cytoweave.operators.dense_layer import DenseLayer
 from cytoweave.operators.depth_model import most_variable
 from cytoweave.operators.metadata import attach_assay, levels_of
 from cytoweave.operators.pca import embed_all_cells, fit_components

@@ -11,8 +11,9 @@ from cytoweave.dataset import Dataset
 from cytoweave.functions.columns import long_zero
 from cytoweave.functions.expression import log_level
 from cytoweave.functions.vectors import leading_dims
-from cytoweave.operators.blocks import CellBlocks, DenseLayer
+from cytoweave.operators.blocks import CellBlocks
 from cytoweave.operators.clustering import Clustering, find_clusters
+from cytoweave.operators.dense_layer import DenseLayer
 from cytoweave.operators.depth_model import most_variable, regularised_model, residual_layer
 from cytoweave.operators.graphs import graph_with_folded_copies
 from cytoweave.operators.layout import neighbor_layout

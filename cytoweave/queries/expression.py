@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cytoweave.dataset import DATA
 from cytoweave.functions.expression import log_level
-from cytoweave.operators.blocks import DenseLayer, pack_cells
+from cytoweave.operators.blocks import pack_cells
+from cytoweave.operators.dense_layer import DenseLayer
 from cytoweave.operators.normalize import (
     feature_moments,
     log_normalized,

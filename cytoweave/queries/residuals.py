@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytoweave.dataset import Dataset
-from cytoweave.operators.blocks import CellBlocks, DenseLayer, pack_cells
+from cytoweave.operators.blocks import CellBlocks, pack_cells
+from cytoweave.operators.dense_layer import DenseLayer
 from cytoweave.operators.depth_model import (
     analytic_residuals,
     depth_corrected_counts,

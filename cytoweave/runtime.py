@@ -22,6 +22,7 @@ MAX_CONSTANT_BYTES = 400
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 << 20
 SALTS = 32
+LOCAL_TASKS_PER_CORE = 4
 
 _folder_lock = threading.Lock()
 
@@ -39,8 +40,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder or context.getCheckpointDir()
 
 
+def _is_local(master: str) -> bool:
+    return master.startswith("local")
+
+
 def _temporary_folder(master: str) -> str:
-    if not master.startswith("local"):
+    if not _is_local(master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     folder = tempfile.mkdtemp(prefix="cytoweave-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -79,7 +84,10 @@ def collect_bounded(frame: DataFrame, what: str, limit: int = MAX_MODEL_ROWS) ->
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a compute-heavy stage gets. Sizing by bytes, as adaptive execution does, would give too few."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    context = spark.sparkContext
+    wanted = max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # A cluster may still grow, but one machine gains nothing from many more tasks than it has cores.
+    return min(wanted, LOCAL_TASKS_PER_CORE * context.defaultParallelism) if _is_local(context.master) else wanted
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -12,6 +12,7 @@ import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -131,6 +132,13 @@ class SaveFolder:
             raise IncompleteSaveError(f"{self.path} holds no finished save.")
         return save
 
+    def superseded(self) -> list[str]:
+        """The subfolders of earlier saves, finished or not, that the latest one doesn't need any more."""
+        latest = self.latest()
+        needed = set(map(self._version_path, latest.properties.get("live", ())))
+        earlier = takewhile(lambda path: path != latest.path, map(self._version_path, sorted(self._numbers())))
+        return [path for path in earlier if path not in needed]
+
     def write(
         self,
         tables: Tables,

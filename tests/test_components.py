@@ -4,8 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cytoweave.operators import blocks as blocks_module
-from cytoweave.operators import pca
+from cytoweave.operators import dense_layer, pca
 from cytoweave.operators.blocks import pack_cells
 from cytoweave.operators.depth_model import analytic_residuals
 from cytoweave.operators.eigen import leading_eigenpairs
@@ -112,7 +111,7 @@ def test_large_and_small_units_side_by_side(spark, monkeypatch):
     """With the limits lowered, a few hundred cells take the routes of huge units: strip sums and a joined model."""
     monkeypatch.setattr(pca, "SMALL_UNIT_CELLS", 60)
     monkeypatch.setattr(pca, "MAX_DIRECT_PARTIALS", 2)
-    monkeypatch.setattr(blocks_module, "MAX_BROADCAST_MODEL_ROWS", 0)
+    monkeypatch.setattr(dense_layer, "MAX_BROADCAST_MODEL_ROWS", 0)
     random = np.random.default_rng(1)
     counts, units = random.poisson(random.gamma(1.0, size=(340, 300))), np.repeat([4, 9], [300, 40])
     layer = analytic_residuals(pack_cells(dataset_of(spark, counts, part=units), "part", block_cells=32))

@@ -78,6 +78,8 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
         folder.apply({"rows": spark.range(delivery, 6).withColumn("by", F.lit(delivery))}, str(delivery))
     assert dict(folder.tables()["rows"].collect()) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 4}
     assert folder.folder.latest().properties["live"] == [5]
+    folder.apply({"rows": spark.range(1).withColumn("by", F.lit(5))})
+    assert folder.folder.superseded() == [f"{tmp_path}/v0000{number}" for number in (1, 2, 3, 4)]
 
 
 def test_a_topup_renormalises_only_its_cells_and_only_once(spark, tmp_path):
