@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytoweave.arrow import Columns
@@ -13,22 +13,21 @@ from cytoweave.functions.statistics import sparse_variance
 from cytoweave.runtime import Lookup
 
 
-def counts_with_totals(counts: DataFrame, cell_key: tuple[str, ...] = ("cell_id",)) -> DataFrame:
-    """Add each cell's ``total`` to its counts. A cell has at most one row per feature, so the window is bounded."""
-    return counts.withColumn("total", F.sum("umis").over(Window.partitionBy(*cell_key)))
+def counts_with_totals(dataset: Dataset) -> DataFrame:
+    """The counts with their cell's ``total``, which is summed while the rows are read and so needs no sort."""
+    key = list(dataset.cell_key)
+    return dataset.counts.join(dataset.count_rows.groupBy(*key).agg(F.sum("umis").alias("total")), key)
 
 
-def with_log_values(
-    counts: DataFrame, cell_key: tuple[str, ...] = ("cell_id",), scale_factor: float = SCALE_FACTOR
-) -> DataFrame:
-    """Add ``value``, ln(1 + scale_factor * count / cell total), to a count layer. Zeros stay zero and absent."""
+def with_log_values(dataset: Dataset, scale_factor: float = SCALE_FACTOR) -> DataFrame:
+    """The counts with ``value``, ln(1 + scale_factor * count / cell total). Zeros stay zero and absent."""
     value = log_level(F.col("umis"), F.col("total"), scale_factor)
-    return counts_with_totals(counts, cell_key).withColumn("value", value).drop("total")
+    return counts_with_totals(dataset).withColumn("value", value).drop("total")
 
 
 def log_normalized(dataset: Dataset, scale_factor: float = SCALE_FACTOR) -> Dataset:
     """Add the log-normalised layer ``data``."""
-    return dataset.with_layer(DATA, with_log_values(dataset.counts, dataset.cell_key, scale_factor).drop("umis"))
+    return dataset.with_layer(DATA, with_log_values(dataset, scale_factor).drop("umis"))
 
 
 def feature_moments(layer: DataFrame, feature_key: str, n_cells: int, prefixes: dict[str, str]) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytoweave.operators.normalize import with_log_values
+from cytoweave.dataset import DATA
+from cytoweave.operators.normalize import log_normalized
 from cytoweave.operators.quality import with_cell_totals
 from cytoweave.operators.subset import keep_cells
 from cytoweave.plans.stages import Stages
@@ -32,7 +33,7 @@ class GroupSummaryJob:
         """The log-normalised values of those cells."""
 
         def normalize() -> Tables:
-            return {"values": with_log_values(keep_cells(self._dataset, self.cells()).counts).drop("umis")}
+            return {"values": log_normalized(keep_cells(self._dataset, self.cells())).layer(DATA)}
 
         return self._stages.tables("values", normalize)["values"]
 

@@ -45,7 +45,7 @@ def gene_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gene's detections, and the mean and variance of its raw and normalised values over all cells."""
     dataset = read_droplets(spark, data_dir)
     n_cells = dataset.cells.count()
-    moments = feature_moments(with_log_values(dataset.counts), "gene_idx", n_cells, {"umis": "", "value": "norm_"})
+    moments = feature_moments(with_log_values(dataset), "gene_idx", n_cells, {"umis": "", "value": "norm_"})
     cells_needed = {"n_detected": 0, "mean": 1, "variance": 2, "norm_mean": 1, "norm_variance": 2}
     defined = [name for name, needed in cells_needed.items() if n_cells >= needed]
     return dataset.features.select("gene_idx").join(moments, "gene_idx", "left").fillna(0, defined)

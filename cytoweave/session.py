@@ -23,8 +23,8 @@ def job_session(name: str) -> SparkSession:
     return SparkSession.builder.appName(name).config(map=COMMON_SETTINGS | state).getOrCreate()
 
 
-def local_session(cores: int = 8, memory: str = "12g", **settings: str) -> SparkSession:
-    """A single-machine session that spreads even small files over all its cores."""
+def local_session(cores: int = 8, memory: str = "12g", attempts: int = 1, **settings: str) -> SparkSession:
+    """A single-machine session that spreads even small files over all its cores and tries a task `attempts` times."""
     local = {
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m",
@@ -34,7 +34,7 @@ def local_session(cores: int = 8, memory: str = "12g", **settings: str) -> Spark
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "128k",
     }
-    builder = SparkSession.builder.master(f"local[{cores}]").appName("cytoweave")
+    builder = SparkSession.builder.master(f"local[{cores},{attempts}]").appName("cytoweave")
     spark = builder.config(map=COMMON_SETTINGS | local | settings).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

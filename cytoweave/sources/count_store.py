@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cytoweave.functions.expression import log_level
 from cytoweave.operators.counts import of_listed_cells
-from cytoweave.operators.normalize import with_log_values
 from cytoweave.runtime import Lookup, materialize
 from cytoweave.sources.store import UpsertFolder, newest_parts
 
@@ -32,7 +32,9 @@ class CountStore:
             sides = sides.unionByName(stored.select(*sides.columns))
         outcome = F.when(F.every("topup"), "inserted").when(F.some("topup"), "updated").otherwise("kept")
         merged = sides.groupBy("cell_id", "gene_idx").agg(F.sum("umis").alias("umis"), outcome.alias("outcome"))
-        self._folder.apply({"cells": cells, "counts": with_log_values(merged)}, delivery)
+        # A cell now has at most one row per gene, which bounds the window.
+        value = log_level(F.col("umis"), F.sum("umis").over(Window.partitionBy("cell_id")))
+        self._folder.apply({"cells": cells, "counts": merged.withColumn("value", value)}, delivery)
 
     def read(self) -> DataFrame:
         return self._folder.tables()["counts"].select("cell_id", "gene_idx", "umis", "value", "outcome")

@@ -200,7 +200,8 @@ class UpsertFolder:
     """Tables that are kept current by deliveries, each of which saves only the rows it changes.
 
     `merge` turns the rows of all deliveries, stamped with `VERSION`, into the current tables. Once `max_deltas`
-    saves are live, the next one stores the merged tables and supersedes them, which keeps reads short.
+    saves are live, the next one stores the merged tables and supersedes them, which keeps reads short. Where only
+    recent deliveries can come again, `remembered` limits how many of their names are kept.
     """
 
     def __init__(
@@ -210,11 +211,13 @@ class UpsertFolder:
         merge: Callable[[Tables], Tables],
         partition: str | None = None,
         max_deltas: int = 16,
+        remembered: int | None = None,
     ) -> None:
         self.folder = SaveFolder(spark, path)
         self.merge = merge
         self.partition = partition
         self.max_deltas = max_deltas
+        self.remembered = remembered
 
     def has(self, delivery: str) -> bool:
         return delivery in self._state()["deliveries"]
@@ -232,6 +235,8 @@ class UpsertFolder:
         if len(live) >= self.max_deltas:
             tables, live = self.merge(self._stack([*self._saved(live), tables])), []
         deliveries = state["deliveries"] + ([] if delivery is None else [delivery])
+        if self.remembered is not None:
+            deliveries = deliveries[-self.remembered :]
         self.folder.write(tables, {"live": [*live, number], "deliveries": deliveries}, self.partition)
 
     def tables(self) -> dict[str, DataFrame]:

@@ -36,7 +36,8 @@ class TableStream:
         """Start or resume the stream. Without a trigger it handles what has arrived and then stops."""
 
         def store_batch(batch: DataFrame, batch_id: int) -> None:
-            store = UpsertFolder(batch.sparkSession, f"{output}/tables", self.merge)
+            # Spark replays no batch but the last.
+            store = UpsertFolder(batch.sparkSession, f"{output}/tables", self.merge, remembered=1)
             try:
                 if self.is_aggregated:
                     # Reading a batch commits its state, which must happen exactly once, also for a replayed batch.

@@ -17,7 +17,7 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
-    return local_session(memory="8g")
+    return local_session(memory="8g", attempts=2)
 
 
 @pytest.fixture(scope="session")
