@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
 COMMON_SETTINGS = {
@@ -17,10 +19,19 @@ ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStor
 
 
 def job_session(name: str) -> SparkSession:
-    """The session of a submitted job; master, memory and ``spark.checkpoint.dir`` come from ``spark-submit``."""
+    """The session that is already running, or else a new one for a job.
+
+    Under ``spark-submit``, master, memory and ``spark.checkpoint.dir`` come from there. Otherwise the job gets a
+    `local_session` with all of the machine's cores.
+    """
+    if running := SparkSession.getActiveSession():
+        return running
     # Streams keep state for every cell, which should not have to fit in memory.
     state = {"spark.sql.streaming.stateStore.providerClass": ON_DISK_STATE}
-    return SparkSession.builder.appName(name).config(map=COMMON_SETTINGS | state).getOrCreate()
+    is_submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    if is_submitted:
+        return SparkSession.builder.appName(name).config(map=COMMON_SETTINGS | state).getOrCreate()
+    return local_session(os.cpu_count(), **state)
 
 
 def local_session(cores: int = 8, memory: str = "12g", attempts: int = 1, **settings: str) -> SparkSession:
