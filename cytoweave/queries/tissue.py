@@ -17,7 +17,7 @@ from cytoweave.operators.autocorrelation import (
     strongest_patterns,
     weight_moments,
 )
-from cytoweave.operators.blocks import CellBlocks
+from cytoweave.operators.blocks import BLOCK_CELLS, CellBlocks
 from cytoweave.operators.counts import with_stored_counts
 from cytoweave.operators.dense_layer import DenseLayer
 from cytoweave.operators.depth_model import analytic_residuals, most_variable
@@ -131,7 +131,8 @@ def spatial_gene_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def morans_i_beads_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moran's I of each bead slice's 1,000 most variable genes over single beads, with distant ones summarised."""
-    return _by_slice(morans_i(_candidates(pack_along_curve(read_beads(spark, data_dir))), FAST_ORDER))
+    blocks = pack_along_curve(read_beads(spark, data_dir), BLOCK_CELLS)
+    return _by_slice(morans_i(_candidates(blocks), FAST_ORDER))
 
 
 def _candidates(blocks: CellBlocks) -> DenseLayer:
