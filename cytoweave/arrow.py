@@ -5,7 +5,8 @@ A kernel receives columns as attributes and yields dictionaries of output column
 * a plain column is a 1-D array; a scalar in the output is repeated for every row;
 * an ``array`` column is a 2-D array; the output may also be a list of 1-D arrays or a `ragged` column;
 * a ``binary`` column carries dense doubles, which is much cheaper than ``array<double>`` for large matrices;
-* a ``map`` column arrives as its distinct ``keys`` and, for each entry, its ``row``, ``key_no`` and ``value``.
+* a ``map`` column arrives as its distinct ``keys`` and, for each entry, its ``row``, ``key_no`` and ``value``;
+* an Arrow array in the output is passed on as it is.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def map_rows(frame: DataFrame, kernel: Callable[[Iterator[Columns]], Output], sc
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):
-        return (_to_batch(output, arrow_schema) for output in kernel(_rows(batches)))
+        return (to_batch(output, arrow_schema) for output in kernel(_rows(batches)))
 
     return frame.mapInArrow(run, schema)
 
@@ -57,7 +58,7 @@ def map_chunks(frame: DataFrame, kernel: Callable[[pa.Table], Output], schema: s
 
     def run(batches):
         for chunk in _chunks(batches, chunk_rows):
-            yield from (_to_batch(output, arrow_schema) for output in kernel(chunk))
+            yield from (to_batch(output, arrow_schema) for output in kernel(chunk))
 
     return frame.mapInArrow(run, schema)
 
@@ -127,7 +128,7 @@ def _with_keys(frame: DataFrame, keys: Sequence[str], schema: str) -> tuple[Stru
 
 def _keyed(outputs: Output, keys: Sequence[str], key: tuple, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     key_values = {name: value.as_py() for name, value in zip(reversed(keys), key)}
-    return (_to_batch({**key_values, **output}, schema) for output in outputs)
+    return (to_batch({**key_values, **output}, schema) for output in outputs)
 
 
 def _columns(table: pa.Table) -> Columns:
@@ -172,7 +173,8 @@ def _to_numpy(column: pa.Array) -> Any:
     return column.to_numpy(zero_copy_only=False)
 
 
-def _to_batch(output: Mapping[str, Any], schema: pa.Schema) -> pa.RecordBatch:
+def to_batch(output: Mapping[str, Any], schema: pa.Schema) -> pa.RecordBatch:
+    """One dictionary of a kernel's output columns as a batch."""
     sized = (np.ndarray, list, pa.Array)
     n_rows = next((len(value) for value in output.values() if isinstance(value, sized)), 1)
     arrays = []
@@ -180,7 +182,7 @@ def _to_batch(output: Mapping[str, Any], schema: pa.Schema) -> pa.RecordBatch:
         value = output[field.name]
         if not isinstance(value, sized):
             value = pa.repeat(pa.scalar(value, field.type), n_rows)
-        elif pa.types.is_binary(field.type):
+        elif pa.types.is_binary(field.type) and not isinstance(value, pa.Array):
             value = [np.asarray(matrix, np.float64).tobytes() for matrix in value]
         elif isinstance(value, np.ndarray) and value.ndim == 2:
             value = ragged(value.ravel(), np.full(len(value), value.shape[1]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import math
 import shutil
 import tempfile
 import threading
@@ -15,15 +16,18 @@ from typing import Any, Literal, NamedTuple
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegralType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DataType, IntegralType, StringType, StructType
 
 MAX_MODEL_ROWS = 1_000_000
 MAX_CONSTANT_BYTES = 400
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 << 20
-SALTS = 32
+SKEW_SAMPLE = 0.01
+MIN_HOT_SAMPLED_ROWS = 8
 LOCAL_TASKS_PER_CORE = 4
 
+JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
+
 _folder_lock = threading.Lock()
 
 
@@ -41,7 +45,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _is_local(master: str) -> bool:
-    return master.startswith("local")
+    return master.partition("[")[0] == "local"
 
 
 def _temporary_folder(master: str) -> str:
@@ -108,6 +112,55 @@ def once(step: Callable[[], Any]) -> Callable[[], Any]:
     return result
 
 
+def attach(frame: DataFrame, table: DataFrame, keys: Sequence[str], how: JoinKind = "inner") -> DataFrame:
+    """Join `table` onto `frame`. It is stored and measured, then broadcast if it is small and shuffled if not."""
+    stored = materialize(table)
+    n_bytes = stored.agg(F.sum(_byte_size(F.struct("*"), stored.schema))).first()[0] or 0
+    if n_bytes <= MAX_BROADCAST_BYTES:
+        return frame.join(F.broadcast(stored), list(keys), how)
+    return join_skewed(frame, stored, keys, how)
+
+
+def join_skewed(frame: DataFrame, table: DataFrame, keys: Sequence[str], how: JoinKind = "inner") -> DataFrame:
+    """A shuffled join in which a key with more rows of `frame` than one task's share is dealt over several tasks.
+
+    Such keys are found on a sample, and there can't be more of them than tasks. Only their rows of `table` are copied.
+    The sample decides where rows are joined, never which.
+    """
+    n_tasks, key = task_count(frame.sparkSession), F.xxhash64(*keys)
+    sizes = frame.select(key.alias("key")).sample(SKEW_SAMPLE, seed=0).rollup("key").count()
+    largest = dict(sizes.orderBy(F.desc("count"), "key").take(n_tasks + 1))
+    share = max(largest.pop(None, 0) / n_tasks, MIN_HOT_SAMPLED_ROWS)
+    hot = [hashed for hashed, size in largest.items() if size > share]
+    if not hot:
+        return frame.join(table, list(keys), how)
+    n_pieces = F.when(key.isin(hot), math.ceil(max(largest.values()) / share)).otherwise(1)
+    steady = [f"`{field.name}`" for field in frame.schema if _is_exact(field.dataType)]
+    salted = frame.withColumn("_salt", F.pmod(F.hash(*steady), n_pieces))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _is_exact(kind: DataType) -> bool:
+    """Whether a recomputed task reproduces such a value bit for bit, as a salt must; summed doubles may differ."""
+    if isinstance(kind, StructType):
+        return all(_is_exact(field.dataType) for field in kind)
+    return isinstance(kind, IntegralType | StringType | BinaryType | BooleanType)
+
+
+def _byte_size(value: Column, kind: DataType) -> Column:
+    """Roughly the memory that a value takes in a hash table of rows."""
+    if isinstance(kind, StructType):
+        content = sum(_byte_size(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.expr("0L"), lambda total, item: total + _byte_size(item, kind.elementType))
+    elif isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value).cast("long")
+    else:
+        return F.lit(8)
+    return F.coalesce(content, F.lit(0)) + 16
+
+
 class Extent(NamedTuple):
     least: int
     most: int
@@ -118,7 +171,7 @@ class Lookup:
     """A narrow table with one row per key, to be joined onto rows among which one key may be very common.
 
     The table is computed up front and its size decides how it travels: a few rows become a constant of the plan, up
-    to `MAX_BROADCAST_ROWS` and `MAX_BROADCAST_BYTES` are broadcast, and more are stored and joined on a salted key.
+    to `MAX_BROADCAST_ROWS` and `MAX_BROADCAST_BYTES` are broadcast, and more are stored and go through `join_skewed`.
     None of these ways sends all rows of a key to one task. A table without keys must have a single row.
 
     A table that turns out large is computed a second time, to be stored. With `expect_large` it is stored at once.
@@ -151,9 +204,7 @@ class Lookup:
     def attach(self, frame: DataFrame, how: Literal["inner", "left"] = "inner") -> DataFrame:
         """Add the table's columns to the rows of `frame` that have its key."""
         if self._rows is None:
-            copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-            salted = frame.withColumn("_salt", F.pmod(F.hash(*_exact_columns(frame)), F.lit(SALTS)))
-            return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
+            return join_skewed(frame, self.table, self.keys, how)
         if self.keys and self._rows.nbytes > MAX_CONSTANT_BYTES:
             return frame.join(F.broadcast(self.table), self.keys, how)
         matched = frame.withColumn("_match", self._constant_match)
@@ -179,8 +230,3 @@ def _literal(value: Any) -> Column:
     if isinstance(value, dict):
         return F.struct(*map(_literal, value.values()))
     return F.array(*map(_literal, value)) if isinstance(value, list) else F.lit(value)
-
-
-def _exact_columns(frame: DataFrame) -> list[str]:
-    """The columns that a recomputed task reproduces bit for bit, as a salt must; summed doubles may differ."""
-    return [field.name for field in frame.schema if isinstance(field.dataType, IntegralType | StringType)]
