@@ -10,9 +10,8 @@ N_HIDDEN = 32
 N_STEPS = 800
 BATCH_ROWS = 128
 LEARNING_RATE = 0.01
-WEIGHT_DECAY = 1e-3
+WEIGHT_DECAY = 1e-4
 N_FOLDS = 3
-_MAX_DEVIATIONS = 6
 _TEMPERATURES = np.geomspace(1 / 20, 20, 241)
 # Adam's decay rates for the mean and the mean square of the gradient.
 _MOMENTUM, _SMOOTHING = 0.9, 0.999
@@ -21,7 +20,7 @@ _MOMENTUM, _SMOOTHING = 0.9, 0.999
 @dataclass(frozen=True)
 class Network:
     centre: np.ndarray
-    spread: np.ndarray
+    spread: float
     hidden_weights: np.ndarray
     hidden_bias: np.ndarray
     output_weights: np.ndarray
@@ -29,7 +28,7 @@ class Network:
     temperature: float = 1.0
 
     def standardised(self, features: np.ndarray) -> np.ndarray:
-        return np.clip((features - self.centre) / self.spread, -_MAX_DEVIATIONS, _MAX_DEVIATIONS)
+        return (features - self.centre) / self.spread
 
     def forward(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The hidden activations and the logits of standardised inputs."""
@@ -80,7 +79,8 @@ def _train(features: np.ndarray, labels: np.ndarray, seed: int) -> Network:
         np.zeros(N_HIDDEN),
         np.log([(n_yes + 1) / (n_rows - n_yes + 1)]),
     )
-    network = Network(known.mean(axis=0, dtype=float), known.std(axis=0, dtype=float) + 1e-3, *weights)
+    # One scale for all features: a scale each would blow up the many that barely vary and let examples be memorised.
+    network = Network(known.mean(axis=0, dtype=float), np.linalg.norm(known.std(axis=0, dtype=float)) or 1.0, *weights)
     if n_yes in (0, n_rows):
         return network
 
