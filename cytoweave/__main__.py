@@ -15,10 +15,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from cytoweave.plans.bead_analysis import BeadSettings, run_bead_analysis
+from cytoweave.plans.cluster_report import ClusterReportSettings, run_cluster_report
+from cytoweave.plans.cortex_map import CortexMapSettings, run_cortex_map
 from cytoweave.plans.group_summary import run_group_summary
 from cytoweave.plans.guided_clustering import ClusteringSettings, run_guided_clustering
 from cytoweave.plans.settings import with_changes
 from cytoweave.plans.spot_analysis import SpotSettings, run_spot_analysis
+from cytoweave.plans.spot_report import run_spot_report
 from cytoweave.queries.catalog import reports, run_report
 from cytoweave.session import job_session
 
@@ -27,6 +30,9 @@ JOBS = {
     "guided-clustering": (run_guided_clustering, ClusteringSettings()),
     "spot-analysis": (run_spot_analysis, SpotSettings()),
     "bead-analysis": (run_bead_analysis, BeadSettings()),
+    "cluster-report": (run_cluster_report, ClusterReportSettings()),
+    "spot-report": (run_spot_report, SpotSettings()),
+    "cortex-map": (run_cortex_map, CortexMapSettings()),
     "group-summary": (run_group_summary, None),
 }
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cytoweave.arrow import Columns, Output, map_groups, map_rows
-from cytoweave.dataset import COUNTS, Assay
+from cytoweave.dataset import COUNTS, DATA, Assay, Dataset
 from cytoweave.functions.columns import summed
 from cytoweave.functions.expression import SCALE_FACTOR
 from cytoweave.operators.blocks import CellBlocks, entries
@@ -25,6 +25,7 @@ from cytoweave.operators.dense_layer import DenseLayer
 from cytoweave.operators.ordering import repeatable_sample, sample_draw
 from cytoweave.runtime import Lookup, checkpoint, materialize
 
+CORRECTED = "corrected"
 MIN_CELLS = 5
 CELLS_PER_SQUARED_CLIP = 30
 MAX_RARE_RESIDUAL = 5
@@ -233,9 +234,15 @@ def depth_corrected_counts(blocks: CellBlocks, model: DataFrame, *carried: str)
 
 
 def corrected_assay(blocks: CellBlocks, model: DataFrame) -> Assay:
-    """The stored `depth_corrected_counts`, as an assay of `CellBlocks.as_dataset`."""
-    corrected = depth_corrected_counts(blocks, model).select("cell_id", "feature", "umis")
-    return Assay("feature", {COUNTS: materialize(corrected)})
+    """The stored `depth_corrected_counts` and ln(1 + count) of them, as an assay of `CellBlocks.as_dataset`."""
+    corrected = materialize(depth_corrected_counts(blocks, model).select("cell_id", "feature", "umis"))
+    logged = corrected.select("cell_id", "feature", F.log1p("umis").alias("value"))
+    return Assay("feature", {COUNTS: corrected, DATA: logged}, model.select("feature").distinct())
+
+
+def corrected_dataset(blocks: CellBlocks, model: DataFrame) -> Dataset:
+    """The cells with their raw counts and, as the default assay ``corrected``, their `corrected_assay`."""
+    return blocks.as_dataset().with_assay(CORRECTED, corrected_assay(blocks, model)).with_default_assay(CORRECTED)
 
 
 def depth_correlations(blocks: CellBlocks, model: DataFrame) -> DataFrame:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 DIRECT_SIZE = 1000
 LANCZOS_WIDTH = 4
+DIRECTIONS_PER_PAIR = 4
+BLOCKS_KEPT = 4
+MAX_PRODUCTS = 500
 
 
 def leading_eigenpairs(matrix: np.ndarray, count: int, tolerance: float = 1e-12) -> tuple[np.ndarray, np.ndarray]:
@@ -16,6 +21,30 @@ def leading_eigenpairs(matrix: np.ndarray, count: int, tolerance: float = 1e-12)
     return values[::-1][:count], vectors[:, ::-1][:, :count]
 
 
+def iterated_eigenpairs(
+    multiply: Callable[[np.ndarray], np.ndarray], size: int, count: int, tolerance: float = 1e-12
+) -> tuple[np.ndarray, np.ndarray]:
+    """`leading_eigenpairs` of a matrix known only by its products with blocks of columns, in few such products.
+
+    The search space grows by the residuals of its best vectors and is cut back to the best `BLOCKS_KEPT` blocks.
+    """
+    width = min(size, max(DIRECTIONS_PER_PAIR * count, 64))
+    basis, images = np.zeros((2, size, 0))
+    block = np.random.default_rng(0).normal(size=(size, width))
+    for _ in range(MAX_PRODUCTS):
+        block = block[:, : size - basis.shape[1]]
+        for _ in range(2):
+            block = np.linalg.qr(block - basis @ (basis.T @ block))[0]
+        basis, images = np.hstack([basis, block]), np.hstack([images, multiply(block)])
+        values, mix = np.linalg.eigh(basis.T @ images)
+        values, mix, is_complete = values[::-1], mix[:, ::-1][:, : BLOCKS_KEPT * width].copy(), len(values) == size
+        basis, images = basis @ mix, images @ mix
+        block = images[:, :width] - basis[:, :width] * values[:width]
+        if is_complete or np.linalg.norm(block[:, :count], axis=0).max() <= tolerance * values[0]:
+            return values[:count], basis[:, :count]
+    raise ArithmeticError(f"The components did not converge within {MAX_PRODUCTS} passes.")
+
+
 def _block_lanczos(matrix: np.ndarray, count: int, tolerance: float) -> tuple[np.ndarray, np.ndarray] | None:
     """Several times faster than a full decomposition, but gives up where it can't vouch for the result."""
     limit = len(matrix) * 2 // 3

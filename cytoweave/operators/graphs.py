@@ -27,6 +27,20 @@ class CellGraph(NamedTuple):
     vertex_of: DataFrame
     edges: DataFrame
 
+    def unfolded(self) -> DataFrame:
+        """The edges between cells, ``src`` < ``dst``. Their number is quadratic in that of identical cells."""
+        sizes = self.vertex_of.groupBy("unit", "vertex").count()
+        cells, pairs = self.vertex_of.join(sizes, ["unit", "vertex"]), self.edges
+        for end in ("src", "dst"):
+            ends = cells.selectExpr("unit", f"vertex AS {end}", f"cell_id AS {end}_cell", f"count AS {end}_cells")
+            pairs = pairs.join(ends, ["unit", end])
+        return pairs.filter("src != dst OR src_cell < dst_cell").selectExpr(
+            "unit",
+            "least(src_cell, dst_cell) AS src",
+            "greatest(src_cell, dst_cell) AS dst",
+            "weight / (src_cells * if(src = dst, (dst_cells - 1) / 2, dst_cells)) AS weight",
+        )
+
 
 def shared_neighbor_edges(lists: DataFrame, min_weight: float = MIN_OVERLAP) -> DataFrame:
     """Every pair ``src`` < ``dst`` whose neighbour sets have a Jaccard ``weight`` of at least `min_weight`.

@@ -10,9 +10,6 @@ import numpy as np
 from cytoweave.arrow import Columns, Output
 
 MIN_SHARE_IN_BLOCK = 0.3
-# A small graph is cheap to cluster and depends more on the visiting order, so it gets several attempts.
-ATTEMPTED_VERTICES = 3000
-MAX_ATTEMPTS = 5
 
 
 @dataclass(frozen=True)
@@ -70,13 +67,13 @@ def refine_block(members: Columns, links: Columns) -> Output:
 
 
 def cluster_block(edges: Columns) -> Output:
-    """Finish a graph that fits one block."""
+    """One ``attempt`` at the levels that are left once a graph fits one block: all its labels, and their ``score``."""
     ids, ends = np.unique(np.append(edges.src, edges.dst), return_inverse=True)
     src, dst = ends.reshape(2, -1)
     degrees = _degrees(src, dst, edges.weight, len(ids))
     graph = _Graph.steady(src, dst, edges.weight, degrees, edges.resolution[0] / degrees.sum())
-    seeds = range(np.clip(ATTEMPTED_VERTICES // len(ids), 1, MAX_ATTEMPTS))
-    yield _named_after_least(ids, max((_multilevel(graph, seed) for seed in seeds), key=graph.score))
+    labels = _multilevel(graph, seed=edges.attempt[0])
+    yield {"score": graph.score(labels)} | {name: [column] for name, column in _named_after_least(ids, labels).items()}
 
 
 def _multilevel(graph: _Graph, seed: int) -> np.ndarray:
@@ -101,7 +98,7 @@ def _move(graph: _Graph, labels: np.ndarray, n_moving: int, seed: int) -> np.nda
     neighbors = np.split(tails[by_head], cuts)
     strengths = np.split(np.where(heads == tails, 0, np.tile(graph.weights, 2))[by_head], cuts)
 
-    labels, totals = labels.copy(), np.bincount(labels, graph.degrees, len(labels))
+    labels, totals, links = labels.copy(), np.bincount(labels, graph.degrees, len(labels)), np.zeros(len(labels))
     queue, queued = deque(np.random.default_rng(seed).permutation(n_moving).tolist()), np.ones(len(labels), bool)
     while queue:
         vertex = queue.popleft()
@@ -110,10 +107,12 @@ def _move(graph: _Graph, labels: np.ndarray, n_moving: int, seed: int) -> np.nda
         if len(around) == 0:
             continue
         totals[own] -= degree
-        links, cost = np.bincount(around, strengths[vertex], own + 1), graph.penalty * degree
-        gains = links[around] - cost * totals[around]
+        np.add.at(links, around, strengths[vertex])
+        cost = graph.penalty * degree
+        gains, staying = links[around] - cost * totals[around], links[own] - cost * totals[own]
+        links[around] = 0
         best = gains.argmax()
-        if gains[best] > links[own] - cost * totals[own] + 1e-9 * degree:
+        if gains[best] > staying + 1e-9 * degree:
             own = labels[vertex] = around[best]
             waiting = neighbors[vertex][(around != own) & ~queued[neighbors[vertex]]]
             queued[waiting] = True

@@ -3,7 +3,8 @@
 *Points* are rows of ``unit``, ``cell_id`` and ``vec``; only points of the same unit can be neighbours. A large unit is
 divided, level by level, into buckets around k-means centres. A query first searches its own bucket, which bounds its
 k-th distance, and then only those other buckets whose border lies within that distance. No bucket that could hold a
-neighbour is skipped, so the result is exact; a caller may trade a measured share of neighbours for fewer visits.
+neighbour is skipped, so the result is exact at every size. Within one cluster in many dimensions few can be skipped;
+`cytoweave.operators.neighbor_descent` is the near-linear alternative.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytoweave.arrow import Columns, Output, map_cogroups, map_groups, ragged
@@ -25,12 +26,10 @@ from cytoweave.runtime import Lookup, checkpoint, materialize
 
 BUCKET = ("unit", "bucket")
 SAMPLE_PER_CENTRE = 64
-KMEANS_STEPS = 12
 QUERIES_AT_ONCE = 256
-RECALL_SAMPLE = 300
-REACH_LADDER = (0.1, 0.15, 0.2, 0.25, 0.3, 0.4, 0.6, 1.0)
 
-_LISTS = "cell_id bigint, neighbors array<bigint>, distances array<double>"
+NeighborSearch = Callable[[DataFrame, int], DataFrame]
+LISTS = "cell_id bigint, neighbors array<bigint>, distances array<double>"
 
 
 @dataclass(frozen=True)
@@ -42,12 +41,14 @@ class Tiling:
         fanout: into how many buckets one level divides a bucket at most.
         tile_points: how many points a task searches at once; a unit up to this size is not divided.
         tile_queries: how many queries a task answers at once.
+        kmeans_steps: how often the randomly drawn centres move to the means of their points.
     """
 
     bucket_points: int = 1024
     fanout: int = 256
     tile_points: int = 8192
     tile_queries: int = 1024
+    kmeans_steps: int = 12
 
 
 def points_of(cells: DataFrame, column: str, length: int) -> DataFrame:
@@ -60,91 +61,69 @@ def points_of(cells: DataFrame, column: str, length: int) -> DataFrame:
 class PointIndex:
     """Points divided into buckets of nearby ones. `points` is read several times, so it should be cheap or stored.
 
+    A unit's buckets depend only on its own points and on `seed`, which may be an expression on ``unit``.
+
     Attributes:
         located: the points with their ``bucket``.
         sizes: ``n_points`` per unit and bucket.
     """
 
-    def __init__(self, points: DataFrame, tiling: Tiling = Tiling()) -> None:
-        self.tiling = tiling
+    def __init__(self, points: DataFrame, tiling: Tiling = Tiling(), seed: Column | int = 0) -> None:
+        self.tiling, self._seed = tiling, F.lit(seed)
         self.located = _at_root(points)
         self.sizes = self._unit_sizes = _bucket_sizes(self.located)
         self._levels: list[DataFrame] = []
         largest = self.sizes.extent("n_points").most
         if largest > tiling.tile_points:
-            for _ in range(math.ceil(math.log(largest / tiling.bucket_points, tiling.fanout))):
-                self._levels.append(checkpoint(self._learn_centres(is_root=not self._levels)))
+            while largest > tiling.bucket_points * tiling.fanout ** len(self._levels):
+                self._levels.append(checkpoint(self._learn_centres(len(self._levels))))
                 self.located = materialize(self._descend(self.located, self._levels[-1], self.sizes))
                 self.sizes = _bucket_sizes(self.located)
 
-    def search(self, k: int, queries: DataFrame | None = None, recall: float = 1.0) -> DataFrame:
+    def search(self, k: int, queries: DataFrame | None = None) -> DataFrame:
         """The `k` nearest points of each query, or of each point: ``unit``, ``cell_id``, ``neighbors``, ``distances``.
 
-        Lists run by rising Euclidean distance, then ``cell_id``. With `recall` below 1, a sample of each divided unit
-        decides how far beyond its own bucket a query must look to find that share of its true neighbours.
+        Lists run by rising Euclidean distance, then ``cell_id``.
         """
         if queries is None:
             homes, unit_sizes, home_sizes = self.located, self._unit_sizes, self.sizes
         else:
             unit_sizes = _bucket_sizes(_at_root(queries))
             homes, home_sizes = self._route(_at_root(queries), unit_sizes)
+        members = self._members(k)
+        at_home = self._scan(homes, home_sizes, members, k)
         if not self._levels:
-            return self._scan(homes, home_sizes, self.located, k)
-
-        members = self.located
-        if self.sizes.extent("n_points").most > self.tiling.tile_points:
-            # Identical points crowd a bucket, and only the k of them with the lowest ids can ever be returned.
-            members = materialize(top_per_group(members, [*BUCKET, "vec"], ["cell_id"], k).drop("rank"))
-        at_home = _closest(self._scan(homes, home_sizes, members, k), k)
-        at_home = materialize(homes.join(at_home, ["unit", "cell_id"], "left"))
-        if recall < 1:
-            at_home = self._calibrate(at_home, members, k, recall).attach(at_home)
-        else:
-            at_home = at_home.withColumn("reach", F.lit(1.0))
-        return self._search_beyond(at_home, unit_sizes, members, k)
-
-    def _search_beyond(self, at_home: DataFrame, unit_sizes: Lookup, members: DataFrame, k: int) -> DataFrame:
-        """Complete the lists from the queries' own buckets with all others within ``reach`` times the k-th distance."""
-        outgoing = at_home.select(
-            "unit",
-            long_zero().alias("bucket"),
-            F.col("bucket").alias("home"),
-            "cell_id",
-            "vec",
-            "reach",
-            F.coalesce(F.get("distances", k - 1), F.lit(math.inf)).alias("radius"),
-        )
-        visits, visit_sizes = self._route(outgoing, unit_sizes)
+            return at_home
+
+        at_home = materialize(homes.join(closest(at_home, k), ["unit", "cell_id"], "left"))
+        radius = F.coalesce(F.get("distances", k - 1), F.lit(math.inf)).alias("radius")
+        root, home = long_zero().alias("bucket"), F.col("bucket").alias("home")
+        visits, visit_sizes = self._route(at_home.select("unit", root, home, "cell_id", "vec", radius), unit_sizes)
         away = self._scan(visits.filter(F.col("bucket") != F.col("home")), visit_sizes, members, k)
-        return _closest(away.unionByName(at_home.select(*away.columns)), k)
+        return closest(away.unionByName(at_home.select(*away.columns)), k)
 
-    def _calibrate(self, at_home: DataFrame, members: DataFrame, k: int, recall: float) -> Lookup:
-        """Per unit, the least ``reach`` with which a sample of the queries finds the wanted share of its neighbours.
+    def search_own_buckets(self, k: int) -> DataFrame:
+        """Partial lists, to be merged by `closest`, that hold each point's `k` nearest within its own bucket."""
+        return self._scan(self.located, self.sizes, self._members(k), k)
 
-        Every sampled query is asked once per step of the ladder, under an id that tells both. The last step is exact.
-        """
-        ladder, n_steps = F.lit(list(REACH_LADDER)), len(REACH_LADDER)
-        sample = top_per_group(at_home, ["unit"], [F.xxhash64("cell_id"), "cell_id"], RECALL_SAMPLE, "query")
-        trials = sample.select("*", F.posexplode(ladder).alias("step", "reach"))
-        trials = materialize(trials.withColumn("cell_id", F.col("query").cast("bigint") * n_steps + F.col("step")))
-
-        found = self._search_beyond(trials, _bucket_sizes(_at_root(trials)), members, k)
-        found = found.withColumn("reach", ladder[F.col("cell_id") % n_steps])
-        same_query = Window.partitionBy("unit", F.floor(F.col("cell_id") / n_steps))
-        found = found.withColumn("limit", F.min(F.array_max("distances")).over(same_query))
-        hits = F.size(F.filter("distances", lambda distance: distance <= F.col("limit")))
-        reached = found.groupBy("unit", "reach").agg((F.sum(hits) / F.sum(F.size("distances"))).alias("recall"))
-        sufficient = reached.filter(F.col("recall") >= recall)
-        return Lookup(sufficient.groupBy("unit").agg(F.min("reach").alias("reach")), ["unit"])
-
-    def _learn_centres(self, is_root: bool) -> DataFrame:
-        """k-means centres from a bounded sample of each bucket. One that is small enough gets a single centre."""
+    def _members(self, k: int) -> DataFrame:
+        if self.sizes.extent("n_points").most <= self.tiling.tile_points:
+            return self.located
+        # Identical points crowd a bucket, and only the k of them with the lowest ids can ever be returned.
+        return materialize(top_per_group(self.located, [*BUCKET, "vec"], ["cell_id"], k).drop("rank"))
+
+    def _learn_centres(self, level: int) -> DataFrame:
+        """k-means centres from a bounded sample of each bucket; a single one if it or its unit is small enough."""
         tiling, size = self.tiling, F.col("n_points")
-        wanted = F.least(F.ceil(size / tiling.bucket_points), F.lit(tiling.fanout))
-        divide = size > (tiling.tile_points if is_root else 2 * tiling.bucket_points)
-        sized = self.sizes.attach(self.located).withColumn("n_centres", F.when(divide, wanted).otherwise(1))
-        sample = sized.filter(F.pmod(F.xxhash64("cell_id"), size) < F.col("n_centres") * SAMPLE_PER_CENTRE)
-        return map_groups(sample, BUCKET, _kmeans, "child int, vec array<double>")
+        units = self.located.groupBy("unit").agg(F.count("*").alias("unit_points"), F.min("cell_id").alias("first_id"))
+        needs_level = F.col("unit_points") > max(tiling.tile_points, tiling.bucket_points * tiling.fanout**level)
+        divide = needs_level & (size > 2 * tiling.bucket_points) if level else needs_level
+        n_centres = F.when(divide, F.least(F.ceil(size / tiling.bucket_points), F.lit(tiling.fanout))).otherwise(1)
+        sized = Lookup(units, ["unit"]).attach(self.sizes.attach(self.located))
+        sized = sized.withColumns({"n_centres": n_centres, "seed": self._seed})
+        draw = F.xxhash64(F.try_subtract("cell_id", "first_id"), "seed")
+        sample = sized.filter(F.pmod(draw, size) < F.col("n_centres") * SAMPLE_PER_CENTRE)
+        return map_groups(sample, BUCKET, partial(_kmeans, n_steps=tiling.kmeans_steps), "child int, vec array<double>")
 
     def _route(self, probes: DataFrame, sizes: Lookup) -> tuple[DataFrame, Lookup]:
         """Take probes from the root of the tree to its buckets, and count them there."""
@@ -174,13 +153,17 @@ class PointIndex:
             return side.drop("n_points")
 
         left, right = tiled(probes, each_below, _own_tile), tiled(members, _own_tile, each_below)
-        lists = map_cogroups(left, right, [*BUCKET, "member_tile", "probe_tile"], partial(_nearest, k=k), _LISTS)
+        lists = map_cogroups(left, right, [*BUCKET, "member_tile", "probe_tile"], partial(_nearest, k=k), LISTS)
         return lists.drop("bucket", "member_tile", "probe_tile")
 
 
-def neighbor_lists(points: DataFrame, k: int, recall: float = 1.0, tiling: Tiling = Tiling()) -> DataFrame:
+def neighbor_lists(points: DataFrame, k: int, tiling: Tiling = Tiling()) -> DataFrame:
     """Each point itself and then its `k` - 1 nearest others, even if some of these coincide with it."""
-    lists = PointIndex(points, tiling).search(k, recall=recall)
+    return with_self_first(PointIndex(points, tiling).search(k))
+
+
+def with_self_first(lists: DataFrame) -> DataFrame:
+    """Move each point to the head of its own list, also if identical points with lower ids had crowded it out."""
     others = F.array_remove("neighbors", F.col("cell_id"))
     return lists.withColumn("neighbors", F.slice(F.array_prepend(others, F.col("cell_id")), 1, F.size("distances")))
 
@@ -214,11 +197,13 @@ def _own_tile(n_tiles: Column) -> Column:
     return F.pmod(F.xxhash64("cell_id", "bucket"), n_tiles)
 
 
-def _closest(lists: DataFrame, k: int) -> DataFrame:
-    """Merge the partial neighbour lists of each query."""
+def closest(lists: DataFrame, k: int) -> DataFrame:
+    """Merge the partial neighbour lists of each query. A pair found twice must have the very same distance."""
     entries = F.flatten(F.collect_list(F.arrays_zip("distances", "neighbors")))
-    merged = lists.groupBy("unit", "cell_id").agg(F.slice(F.sort_array(entries), 1, k).alias("best"))
-    return merged.select("unit", "cell_id", "best.neighbors", "best.distances")
+    merged = lists.groupBy("unit", "cell_id").agg(F.sort_array(entries).alias("all"))
+    distinct = F.filter("all", lambda entry, at: ~entry.eqNullSafe(F.get("all", at - 1)))
+    best = merged.select("unit", "cell_id", F.slice(distinct, 1, k).alias("best"))
+    return best.select("unit", "cell_id", "best.neighbors", "best.distances")
 
 
 def _squared_distances(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -231,11 +216,11 @@ def _squared_distances(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarra
     return left @ right.T, 1e-12 * (row_norms + column_norms.max())
 
 
-def _kmeans(sample: Columns) -> Output:
+def _kmeans(sample: Columns, n_steps: int) -> Output:
     points = np.unique(sample.vec, axis=0)
     count = min(sample.n_centres[0], len(points))
-    centres = points[np.random.default_rng(0).choice(len(points), count, replace=False)]
-    for _ in range(KMEANS_STEPS):
+    centres = points[np.random.default_rng(sample.seed[0]).choice(len(points), count, replace=False)]
+    for _ in range(n_steps):
         nearest = _squared_distances(points, centres)[0].argmin(axis=1)
         centres = np.array([points[nearest == centre].mean(axis=0) for centre in np.unique(nearest)])
     # A centre that is nearest to no point would give an empty bucket.
@@ -254,7 +239,7 @@ def _choose_children(probes: Columns, centres: Columns) -> Output:
         apart = np.linalg.norm(vectors[:, None] - vectors, axis=2)[children]
         lead = squared - squared[rows, children][:, None] - 4 * slack[:, None]
         border = np.divide(lead, 2 * apart, out=np.zeros_like(lead), where=apart > 0)
-        rows, children = np.nonzero(border <= (probes.radius * probes.reach)[:, None])
+        rows, children = np.nonzero(border <= probes.radius[:, None])
     yield {**{name: column[rows] for name, column in vars(probes).items()}, "child": children}
 
 

@@ -11,16 +11,18 @@ from operator import attrgetter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from cytoweave.arrow import Columns, Output, fold_groups, map_rows
-from cytoweave.functions.columns import long_zero
+from cytoweave.arrow import Columns, Output, fold_groups, map_rows, to_batch
 from cytoweave.functions.vectors import array_sum
 from cytoweave.operators.dense_layer import DenseLayer, Formula, expand
-from cytoweave.operators.eigen import leading_eigenpairs
+from cytoweave.operators.eigen import iterated_eigenpairs, leading_eigenpairs
 from cytoweave.operators.ordering import top_per_group
-from cytoweave.runtime import checkpoint, materialize
+from cytoweave.runtime import Lookup, checkpoint, materialize
 
 SMALL_UNIT_CELLS = 2048
 MAX_CELLS_IN_ONE_TASK = 16_384
@@ -72,20 +74,61 @@ def fit_components(layer: DenseLayer, n_components: int, tolerance: float = 1e-1
         kernel = partial(_fit_few_blocks, formula=layer.formula, solve=solve)
         fits.append(fold_groups(rows.filter(is_small), ["unit"], kernel, _fit_schema(layer)))
     if sizes.most > limit:
-        fits.append(_fit_by_gram(layer, rows.filter(~is_small), None, solve))
+        fits.append(_fit_by_gram(layer, rows.filter(~is_small), solve))
     return Components(checkpoint(reduce(DataFrame.unionByName, fits)))
 
 
 def fit_joint_components(
     layer: DenseLayer, features: Sequence, n_components: int, tolerance: float = 1e-12
 ) -> Components:
-    """One set of components, as unit 0, for the cells of all units. A feature is 0 in units that don't model it."""
-    spark = layer.model.sparkSession
+    """One set of components, as unit 0, for the cells of all units. A feature is 0 in units that don't model it.
+
+    The union of many units' features may be the whole gene list, so Z'Z is never formed. Instead every pass over the
+    blocks multiplies it with a few dozen directions, as Z'(ZV).
+    """
+    spark, names = layer.model.sparkSession, pd.Index(features)
     chosen = spark.createDataFrame([(feature,) for feature in features], f"feature {layer.blocks.feature_type}")
-    layer = replace(layer, model=layer.model.join(F.broadcast(chosen), "feature", "left_semi"))
-    rows = layer.rows().withColumn("unit", long_zero())
-    solve = partial(leading_eigenpairs, count=n_components, tolerance=tolerance)
-    return Components(checkpoint(_fit_by_gram(layer, rows, pd.Index(features), solve)))
+    rows = checkpoint(replace(layer, model=Lookup(chosen, ["feature"]).attach(layer.model)).rows())
+    product, schema = _GramProduct(rows, layer.formula, names), StructType.fromDDL(f"unit bigint, {_fit_schema(layer)}")
+    if names.empty:
+        return Components(spark.createDataFrame([], schema))
+    eigenvalues, directions = iterated_eigenpairs(product, len(names), n_components, tolerance)
+    fit = {"unit": 0, **_fit_row(names.to_numpy(), eigenvalues, directions, product.squares, product.n_cells)}
+    fitted = spark.createDataFrame(pa.Table.from_batches([to_batch(fit, to_arrow_schema(schema))]), schema)
+    return Components(checkpoint(fitted))
+
+
+@dataclass
+class _GramProduct:
+    """Multiplies Z'Z with directions over the features `names`, and notes the sum of squares and the cells of Z."""
+
+    rows: DataFrame
+    formula: Formula
+    names: pd.Index
+    squares: float = 0.0
+    n_cells: int = 0
+
+    def __call__(self, directions: np.ndarray) -> np.ndarray:
+        shared, formula = self.rows.sparkSession.sparkContext.broadcast((self.names, directions)), self.formula
+
+        def multiply(blocks: Iterator[Columns]) -> Output:
+            names, vectors = shared.value
+            images, squares, n_cells = np.zeros(vectors.shape), 0.0, 0
+            for block in blocks:
+                values, own = expand(block, formula), names.get_indexer(block.model.feature)
+                images[own] += values.T @ (values @ vectors[own])
+                squares, n_cells = squares + np.vdot(values, values), n_cells + len(values)
+            for strip, top in enumerate(range(0, len(names) if n_cells else 0, GRAM_STRIP_ROWS)):
+                yield {"strip": strip, "sums": [np.append([squares, n_cells], images[top : top + GRAM_STRIP_ROWS])]}
+
+        def add(parts: Iterator[Columns]) -> Output:
+            yield {"sums": [sum(part.sums for part in parts)]}
+
+        strips = fold_groups(map_rows(self.rows, multiply, "strip int, sums binary"), ["strip"], add, "sums binary")
+        totals = [np.frombuffer(sums) for _, sums in sorted(strips.collect())]
+        shared.destroy()
+        self.squares, self.n_cells = totals[0][0], int(totals[0][1])
+        return np.concatenate([total[2:] for total in totals]).reshape(directions.shape)
 
 
 def component_scores(layer: DenseLayer, loadings: DataFrame) -> DataFrame:
@@ -159,15 +202,14 @@ def _fit_few_blocks(blocks: Iterator[Columns], formula: Formula, solve: Callable
     yield _fit_row(features, eigenvalues, directions, np.trace(gram), n_cells)
 
 
-def _fit_by_gram(layer: DenseLayer, rows: DataFrame, features: pd.Index | None, solve: Callable) -> DataFrame:
+def _fit_by_gram(layer: DenseLayer, rows: DataFrame, solve: Callable) -> DataFrame:
     """Sum Z'Z in strips of its upper triangle: first within each task, then over a tree of tasks, then per unit."""
     blocks = layer.blocks
     strip = f"sums binary, n_cells bigint, features array<{blocks.feature_type}>"
-    kernel = partial(_partial_grams, formula=layer.formula, features=features)
+    kernel = partial(_partial_grams, formula=layer.formula)
     strips = map_rows(rows, kernel, f"unit bigint, strip int, {strip}").withColumn("task", F.spark_partition_id())
 
-    has_few_blocks = features is None and blocks.most_blocks <= MAX_DIRECT_PARTIALS
-    n_partials = blocks.most_blocks if has_few_blocks else blocks.n_tasks
+    n_partials = blocks.most_blocks if blocks.most_blocks <= MAX_DIRECT_PARTIALS else blocks.n_tasks
     while n_partials > MAX_DIRECT_PARTIALS:
         branches = strips.withColumn("task", F.floor(F.col("task") / MAX_DIRECT_PARTIALS))
         strips = fold_groups(branches, ["unit", "task", "strip"], _add_strips, strip)
@@ -175,11 +217,11 @@ def _fit_by_gram(layer: DenseLayer, rows: DataFrame, features: pd.Index | None,
     return fold_groups(strips, ["unit"], partial(_fit_gram, solve=solve), _fit_schema(layer))
 
 
-def _partial_grams(blocks: Iterator[Columns], formula: Formula, features: pd.Index | None) -> Output:
+def _partial_grams(blocks: Iterator[Columns], formula: Formula) -> Output:
     for unit, run in groupby(blocks, attrgetter("unit")):
         strips, n_cells = {}, 0
         for block in run:
-            names, values = _in_columns(block, formula, features)
+            names, values = block.model.feature, expand(block, formula)
             n_cells += len(values)
             for top in range(0, len(names), GRAM_STRIP_ROWS):
                 strips[top] = strips.get(top, 0) + values[:, top : top + GRAM_STRIP_ROWS].T @ values[:, top:]
@@ -193,16 +235,6 @@ def _partial_grams(blocks: Iterator[Columns], formula: Formula, features: pd.Ind
             }
 
 
-def _in_columns(block: Columns, formula: Formula, features: pd.Index | None) -> tuple[np.ndarray, np.ndarray]:
-    """A block's feature names and dense values: for its own model, or spread out over a common list of `features`."""
-    own = expand(block, formula)
-    if features is None:
-        return block.model.feature, own
-    values = np.zeros((len(own), len(features)))
-    values[:, features.get_indexer(block.model.feature)] = own
-    return features.to_numpy(), values
-
-
 def _add_strips(parts: Iterator[Columns]) -> Output:
     sums, n_cells, features = 0, 0, None
     for part in parts:

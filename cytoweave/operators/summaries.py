@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cytoweave.dataset import DATA, Dataset
+from cytoweave.dataset import COUNTS, DATA, Dataset
 from cytoweave.functions.columns import type_of
 from cytoweave.functions.expression import log_level
 from cytoweave.operators.normalize import scaling_model, with_scaled_values
@@ -16,6 +16,8 @@ from cytoweave.operators.subset import keep_cells, keep_features
 from cytoweave.runtime import Lookup, collect_bounded, materialize
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
+LAYOUT_LABELS = {"layout_1": "label_1", "layout_2": "label_2"}
+TISSUE_LABELS = {"x": "label_x", "y": "label_y"}
 
 
 def feature_values(dataset: Dataset, features: Sequence[str] | Mapping) -> DataFrame:
@@ -37,7 +39,7 @@ def feature_values(dataset: Dataset, features: Sequence[str] | Mapping) -> DataF
 
 
 def layer_values(dataset: Dataset, chosen: DataFrame, by: Sequence[str] = (), layer: str = DATA) -> DataFrame:
-    """One row per cell and chosen feature of any stored layer, such as class scores, with ``value`` 0 where absent.
+    """One row per cell and chosen feature of any stored layer, such as class scores, with 0 where it is absent.
 
     `chosen` lists a few features, with any further columns. With `by`, each group of cells, such as a slice, has
     its own list.
@@ -46,9 +48,10 @@ def layer_values(dataset: Dataset, chosen: DataFrame, by: Sequence[str] = (), la
     listed = F.collect_list(F.struct(*(name for name in chosen.columns if name not in by))).alias("_chosen")
     lists = Lookup(chosen.groupBy(*by).agg(listed), by)
     features = lists.table.select(F.inline("_chosen"))
-    stored = keep_features(dataset, features).layer(layer).select(*key, "value")
+    column = "umis" if layer == COUNTS else "value"
+    stored = keep_features(dataset, features).layer(layer).select(*key, column)
     grid = lists.attach(dataset.cells).select("*", F.inline("_chosen")).drop("_chosen")
-    return grid.join(stored, key, "left").fillna(0.0, ["value"])
+    return grid.join(stored, key, "left").fillna(0, [column])
 
 
 def matrix_corner(dataset: Dataset, by: str, label: str, n_features: int = 3, n_cells: int = 10) -> DataFrame:
@@ -87,6 +90,24 @@ def distributions(values: DataFrame, by: Sequence[str], row_key: Sequence[str],
     return described.select(*by, "n_cells", "minimum", *QUARTILES, "maximum", "mean", *extras)
 
 
+def violins(values: DataFrame, group: str, raw_names: Sequence[str]) -> DataFrame:
+    """Per group and ``symbol`` of `feature_values`: quartiles and a 20-bin histogram on the log scale.
+
+    The ``layer`` shown is ``counts`` for the `raw_names` and ``data``, the normalised values, for the others.
+    """
+    is_raw = F.col("name").isin(*raw_names)
+    shown = values.select(
+        "cell_id",
+        group,
+        F.col("name").alias("symbol"),
+        F.when(is_raw, "counts").otherwise("data").alias("layer"),
+        F.when(is_raw, F.col("umis")).otherwise(F.col("value")).alias("value"),
+        F.when(is_raw, F.log1p("umis")).otherwise(F.col("value")).alias("logged"),
+    )
+    bins = histogram(F.floor(2 * F.col("logged")), 20)
+    return distributions(shown, [group, "symbol", "layer"], ["cell_id"], histogram=bins).drop("minimum", "mean")
+
+
 def approximate_percentiles(values: DataFrame, by: Sequence[str], rank_error: float = 0.0005) -> DataFrame:
     """Percentiles 1 to 99 of each group's ``value`` from a mergeable sketch, within `rank_error` of the true rank."""
     shares = [percentile / 100 for percentile in range(1, 100)]
@@ -115,11 +136,17 @@ def cap_at_quantile(values: DataFrame, by: Sequence[str], row_key: Sequence[str]
 
 
 def group_heatmap(dataset: Dataset, markers: DataFrame, column: str) -> DataFrame:
-    """The ``scaled`` expression of ranked markers in all cells, with ``cell_pos`` and ``gene_pos`` in group order."""
+    """The ``scaled`` expression of ranked markers in all cells, with ``cell_pos`` and ``gene_pos`` in group order.
+
+    A gene is shown once, as the ``marker_of`` the first group that has it.
+    """
     feature = dataset.feature_key
-    listed = sorted(collect_bounded(markers.select(column, "rank", feature), "heat map genes", limit=10_000))
-    genes = list(dict.fromkeys(row[feature] for row in listed))
-    gene_list = F.lit(genes).cast(f"array<{type_of(markers, feature)}>")
+    firsts = markers.groupBy(feature).agg(F.min(F.struct(column, "rank")).alias("first")).select("first.*", feature)
+    listed = sorted(collect_bounded(firsts, "genes"))
+    genes = [row[feature] for row in listed]
+    gene_list, owners = (
+        F.lit([row[name] for row in listed]).cast(f"array<{type_of(markers, name)}>") for name in (feature, column)
+    )
 
     cells = dataset.cells.select(*dataset.cell_key, column, "n_count")
     cells = with_position(cells, [column, *dataset.cell_key], "cell_pos", start=1)
@@ -129,4 +156,5 @@ def group_heatmap(dataset: Dataset, markers: DataFrame, column: str) -> DataFram
     grid = cells.select("*", F.posexplode(gene_list).alias("gene_pos", feature))
     grid = grid.withColumn("gene_pos", F.col("gene_pos") + 1).join(stored, [*dataset.cell_key, feature], "left")
     scaled = with_scaled_values(grid, scaling_model(stored, feature, cells.count()), feature)
-    return scaled.select(*dataset.cell_key, feature, column, "cell_pos", "gene_pos", "scaled")
+    marker_of = F.element_at(owners, F.col("gene_pos")).alias("marker_of")
+    return scaled.select(*dataset.cell_key, feature, column, marker_of, "cell_pos", "gene_pos", "scaled")

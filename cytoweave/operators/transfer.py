@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cytoweave.functions.columns import long_zero
 from cytoweave.operators.neighbors import PointIndex, neighbor_rows
 from cytoweave.operators.ordering import top_per_group
-from cytoweave.runtime import Lookup, concurrently, materialize
+from cytoweave.runtime import Lookup, attach, concurrently, materialize
 
 UNASSIGNED = "Unassigned"
 MIN_SCORE = 0.75
@@ -23,7 +23,6 @@ def find_anchors(
     atlas_unit: Column | None = None,
     k_anchor: int = 5,
     k_score: int = 30,
-    recall: float = 1.0,
 ) -> DataFrame:
     """Pairs of an atlas and a query cell that are among each other's `k_anchor` nearest on the other side.
 
@@ -42,7 +41,7 @@ def find_anchors(
     atlas_index, query_index = concurrently(spark, lambda: PointIndex(atlas), lambda: PointIndex(query))
 
     def around(index: PointIndex, points: DataFrame | None, key: str, name: str) -> DataFrame:
-        lists = index.search(k_score, points, recall)
+        lists = index.search(k_score, points)
         return materialize(lists.select("unit", F.col("cell_id").alias(key), F.col("neighbors").alias(name)))
 
     def closest(name: str) -> Column:
@@ -84,16 +83,16 @@ def _with_scores(anchors: DataFrame) -> DataFrame:
     return Lookup(limits, ["unit"]).attach(anchors).withColumn("score", score.otherwise(1.0)).drop("limits")
 
 
-def anchor_weights(anchors: DataFrame, query: DataFrame, k_weight: int = 50, recall: float = 1.0) -> DataFrame:
+def anchor_weights(anchors: DataFrame, query: DataFrame, k_weight: int = 50) -> DataFrame:
     """Each query ``cell_id`` with its `k_weight` nearest anchors, their columns and their ``share`` of 1.
 
     An anchor stands where its query cell stands among the points of `query`. It weighs more the nearer it is and
     the higher its score; if none has any weight, all count alike.
     """
     sites = anchors.select("unit", F.col("query_cell_id").alias("cell_id"))
-    nearest = PointIndex(query.join(sites, ["unit", "cell_id"], "left_semi")).search(k_weight, query, recall)
-    candidates = neighbor_rows(nearest).withColumnRenamed("neighbor_id", "query_cell_id")
-    candidates = candidates.drop("rank").join(anchors, ["unit", "query_cell_id"])
+    nearest = PointIndex(query.join(sites, ["unit", "cell_id"], "left_semi")).search(k_weight, query)
+    candidates = neighbor_rows(nearest).withColumnRenamed("neighbor_id", "query_cell_id").drop("rank")
+    candidates = attach(candidates, anchors, ["unit", "query_cell_id"])
     taken = top_per_group(candidates, ["unit", "cell_id"], ["distance", "query_cell_id", "ref_cell_id"], k_weight)
 
     cell = Window.partitionBy("unit", "cell_id")
@@ -103,14 +102,14 @@ def anchor_weights(anchors: DataFrame, query: DataFrame, k_weight: int = 50, rec
     return weighted.select("cell_id", *anchors.columns, share.alias("share"))
 
 
-def class_scores(anchors: DataFrame, query: DataFrame, labels: DataFrame, recall: float = 1.0) -> DataFrame:
+def class_scores(anchors: DataFrame, query: DataFrame, labels: DataFrame) -> DataFrame:
     """Each query cell's summed `anchor_weights` per ``label``; no rows in a unit without anchors.
 
     `labels` has the atlas's ``cell_id`` and ``label``. It is joined to the few anchors, so that all the anchors of a
     cell stay in the task that ranked them.
     """
     labelled = anchors.join(labels.select(F.col("cell_id").alias("ref_cell_id"), "label"), "ref_cell_id")
-    weights = anchor_weights(materialize(labelled), query, recall=recall)
+    weights = anchor_weights(labelled, query)
     return weights.groupBy("unit", "cell_id", "label").agg(F.least(F.sum("share"), F.lit(1.0)).alias("score"))
 
 

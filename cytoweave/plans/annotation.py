@@ -2,29 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytoweave.dataset import Dataset
+from cytoweave.functions.geometry import is_placed
 from cytoweave.functions.vectors import unit_length
 from cytoweave.operators.blocks import pack_cells
 from cytoweave.operators.counts import of_listed_cells
 from cytoweave.operators.dense_layer import DenseLayer
 from cytoweave.operators.depth_model import most_variable
-from cytoweave.operators.metadata import attach_assay, levels_of
+from cytoweave.operators.metadata import add_metadata, attach_assay, levels_of, set_identity
 from cytoweave.operators.pca import embed_all_cells, fit_components
 from cytoweave.operators.subset import keep_cells
 from cytoweave.operators.transfer import best_classes, class_scores, find_anchors, with_all_classes
-from cytoweave.plans.reduction import (
-    COMPONENT_TOLERANCE,
-    NEIGHBOR_RECALL,
-    N_RESIDUAL_FEATURES,
-    normalized,
-    reduce_units,
-    with_layout,
-)
+from cytoweave.plans.reduction import COMPONENT_TOLERANCE, N_RESIDUAL_FEATURES, normalized, reduce_units, with_layout
 from cytoweave.runtime import Lookup, concurrently, materialize
 
 ATLAS_SAMPLE = 3000
@@ -45,10 +40,10 @@ def normalized_atlas(atlas: Dataset) -> DenseLayer:
     return normalized(pack_cells(atlas), ATLAS_SAMPLE)
 
 
-def prepared_atlas(residuals: DenseLayer, n_dims: int = 30) -> Dataset:
+def prepared_atlas(residuals: DenseLayer, n_dims: int = 30, approximate: bool = False) -> Dataset:
     """The atlas with its depth model and feature ranks, its components and a layout."""
     reduction = reduce_units(residuals, n_dims)
-    return with_layout(reduction.attach_to(residuals.blocks.as_dataset()), reduction.points)
+    return with_layout(reduction.attach_to(residuals.blocks.as_dataset()), reduction.points, approximate)
 
 
 def shared_space(
@@ -94,12 +89,12 @@ def anchors_between(
     """The anchors between each query unit and the labelled atlas cells, from the residuals of both."""
     space = shared_space(atlas, query, atlas_unit)
     labelled = materialize(of_listed_cells(space.atlas, labels))
-    return find_anchors(labelled, space.query, atlas_unit, recall=NEIGHBOR_RECALL)
+    return find_anchors(labelled, space.query, atlas_unit)
 
 
 def transferred_scores(anchors: DataFrame, points: DataFrame, labels: DataFrame) -> DataFrame:
     """Every class's stored score for each of the query's own `points`, from the anchors nearest to it among them."""
-    return materialize(with_all_classes(class_scores(anchors, points, labels, NEIGHBOR_RECALL), points, labels))
+    return materialize(with_all_classes(class_scores(anchors, points, labels), points, labels))
 
 
 def with_predictions(dataset: Dataset, scores: DataFrame, anchors: DataFrame) -> Dataset:
@@ -113,6 +108,17 @@ def predicted_scores(dataset: Dataset) -> DataFrame:
     return dataset.layer("data", PREDICTIONS).withColumnsRenamed({"feature": "label", "value": "score"})
 
 
+def with_best_classes(annotated: Dataset) -> Dataset:
+    """Add the `best_classes` of the assay ``predictions`` to the metadata and make ``predicted_id`` the identity."""
+    return set_identity(add_metadata(annotated, materialize(best_classes(predicted_scores(annotated)))), "predicted_id")
+
+
+def class_map(annotated: Dataset, labels: Sequence[str]) -> DataFrame:
+    """The metadata of every placed cell with its ``score`` for each ``label`` among `labels` that the atlas has."""
+    scores = predicted_scores(annotated).filter(F.col("label").isin(*labels))
+    return annotated.cells.filter(is_placed()).join(scores, "cell_id")
+
+
 def transfer_labels(atlas: DenseLayer, query: DenseLayer, column: str, n_dims: int) -> Dataset:
     """The query's cells with their own `n_dims` components and the `with_predictions` of an atlas label column."""
     labels = labels_of(atlas.blocks.cells, column)
@@ -123,20 +129,24 @@ def transfer_labels(atlas: DenseLayer, query: DenseLayer, column: str, n_dims: i
     return with_predictions(dataset, transferred_scores(anchors, own.points, labels), anchors)
 
 
-def held_out_predictions(atlas: Dataset, column: str = "celltype", split_by: str = "donor") -> DataFrame:
-    """Deal the values of `split_by` into two folds and label each fold's cells from the other's, by counts alone."""
+def labelled_folds(atlas: Dataset, column: str = "celltype", split_by: str = "donor") -> DataFrame:
+    """The labelled cells that have counts, with their ``fold``: the values of `split_by` take 0 and 1 in turn."""
     known = atlas.cells.select("cell_id", split_by, column).dropna()
     known = materialize(of_listed_cells(known, atlas.count_rows.select("cell_id").distinct()))
     folds = levels_of(known, split_by).select(split_by, (F.col("level_idx") % 2).alias("fold"))
-    cells = Lookup(folds, [split_by]).attach(known)
+    return Lookup(folds, [split_by]).attach(known)
+
 
+def held_out_predictions(atlas: Dataset, column: str = "celltype", split_by: str = "donor") -> DataFrame:
+    """Label the cells of each of the two `labelled_folds` from those of the other, by counts alone."""
+    cells = labelled_folds(atlas, column, split_by)
     residuals = normalized(pack_cells(keep_cells(atlas, cells), "fold"), ATLAS_SAMPLE)
-    labels = labels_of(known, column)
+    labels = labels_of(cells, column)
     anchors, own = concurrently(
         labels.sparkSession,
         lambda: anchors_between(residuals, residuals, labels, atlas_unit=1 - F.col("unit")),
         lambda: reduce_units(residuals),
     )
-    scores = class_scores(anchors, own.points, labels, NEIGHBOR_RECALL)
+    scores = class_scores(anchors, own.points, labels)
     best = best_classes(scores).withColumnRenamed("top_label", "predicted")
     return cells.join(best, "cell_id", "left").select("cell_id", "fold", column, "predicted", "top_score")

@@ -12,22 +12,22 @@ from cytoweave.functions.columns import long_zero
 from cytoweave.functions.expression import log_level
 from cytoweave.functions.vectors import leading_dims
 from cytoweave.operators.blocks import CellBlocks
-from cytoweave.operators.clustering import Clustering, find_clusters
+from cytoweave.operators.clustering import find_clusters
 from cytoweave.operators.dense_layer import DenseLayer
 from cytoweave.operators.depth_model import most_variable, regularised_model, residual_layer
-from cytoweave.operators.graphs import graph_with_folded_copies
+from cytoweave.operators.graphs import CellGraph, graph_with_folded_copies
 from cytoweave.operators.layout import neighbor_layout
 from cytoweave.operators.metadata import add_metadata
-from cytoweave.operators.neighbors import neighbor_lists
+from cytoweave.operators.neighbor_descent import NeighborDescent
+from cytoweave.operators.neighbors import NeighborSearch, neighbor_lists
 from cytoweave.operators.normalize import scaled_block, scaling_model
 from cytoweave.operators.pca import Components, embed_all_cells, fit_components, fit_joint_components
-from cytoweave.operators.variable import consensus_features, rank_variable_features
-from cytoweave.runtime import concurrently, materialize
+from cytoweave.operators.variable import rank_variable_features, union_ranked_lists
+from cytoweave.runtime import collect_bounded, concurrently, materialize
 
 N_RESIDUAL_FEATURES = 3000
 N_NEIGHBORS = 20
-# Graphs tolerate a few missed neighbours in very large units, and components that are converged to this residual.
-NEIGHBOR_RECALL = 0.95
+# Graphs tolerate components that are converged to this residual.
 COMPONENT_TOLERANCE = 1e-6
 
 
@@ -80,36 +80,52 @@ def reduce_units(residuals: DenseLayer, n_dims: int = 30) -> Reduction:
 
 
 def reduce_jointly(residuals: DenseLayer, n_dims: int = 30) -> Reduction:
-    """Common components of separately normalised units, whose cells all become points of unit 0."""
-    features = consensus_features(residuals.model, N_RESIDUAL_FEATURES)
+    """Common components over the union of the units' variable features. All cells become points of unit 0."""
+    union = union_ranked_lists(residuals.model, N_RESIDUAL_FEATURES).select("feature")
+    features = sorted(row.feature for row in collect_bounded(union, "genes"))
     components = fit_joint_components(residuals, features, n_dims, COMPONENT_TOLERANCE)
     points = embed_all_cells(residuals, components.loadings.drop("unit"), n_dims)
     return Reduction(residuals, components, materialize(points.withColumn("unit", long_zero())))
 
 
-def cluster_points(points: DataFrame, resolution: float) -> Clustering:
-    """Modularity clusters of each unit's shared-neighbour graph."""
-    graph = graph_with_folded_copies(neighbor_lists(points, N_NEIGHBORS, NEIGHBOR_RECALL))
-    return find_clusters(points, graph, resolution)
+def neighbor_search(approximate: bool) -> NeighborSearch:
+    """The exact search, or the near-linear one that misses a few neighbours. The size of the data never chooses."""
+    return NeighborDescent() if approximate else neighbor_lists
 
 
-def with_layout(dataset: Dataset, points: DataFrame) -> Dataset:
+def with_layout(dataset: Dataset, points: DataFrame, approximate: bool = False) -> Dataset:
     """Add the cell table ``layout``."""
-    return dataset.with_cell_tables(layout=neighbor_layout(points, recall=NEIGHBOR_RECALL).drop("unit"))
+    return dataset.with_cell_tables(layout=neighbor_layout(points, search=neighbor_search(approximate)).drop("unit"))
 
 
-def with_clusters_and_layout(dataset: Dataset, points: DataFrame, resolution: float) -> Dataset:
-    """Add the column ``cluster``, the graph ``snn`` and the cell table ``layout``."""
-    clustering, laid_out = concurrently(
-        points.sparkSession, lambda: cluster_points(points, resolution), lambda: with_layout(dataset, points)
+def with_clusters(dataset: Dataset, points: DataFrame, resolution: float, approximate: bool = False) -> Dataset:
+    """Add the column ``cluster``, the graph ``snn`` and the cell table ``snn_vertices``; see `saved_graph`."""
+    graph = graph_with_folded_copies(neighbor_search(approximate)(points, N_NEIGHBORS))
+    clustered = add_metadata(dataset, find_clusters(points, graph, resolution).clusters.drop("unit"))
+    return clustered.with_graphs(snn=graph.edges).with_cell_tables(snn_vertices=graph.vertex_of)
+
+
+def saved_graph(clustered: Dataset) -> CellGraph:
+    """The shared-neighbour graph of `with_clusters`, in which many identical cells may share a vertex."""
+    return CellGraph(clustered.cell_tables["snn_vertices"], clustered.graphs["snn"])
+
+
+def with_clusters_and_layout(
+    dataset: Dataset, points: DataFrame, resolution: float, approximate: bool = False
+) -> Dataset:
+    """`with_clusters` and `with_layout`, side by side."""
+    clustered, laid_out = concurrently(
+        points.sparkSession,
+        lambda: with_clusters(dataset, points, resolution, approximate),
+        lambda: with_layout(dataset, points, approximate),
     )
-    return add_metadata(laid_out, clustering.clusters.drop("unit")).with_graphs(snn=clustering.edges)
+    return clustered.with_cell_tables(layout=laid_out.cell_tables["layout"])
 
 
-def clustered_dataset(reduction: Reduction, resolution: float, n_dims: int = 30) -> Dataset:
+def clustered_dataset(reduction: Reduction, resolution: float, n_dims: int = 30, approximate: bool = False) -> Dataset:
     """The cells of a reduction with its models, clustered and laid out on its first `n_dims` components."""
     dataset = reduction.attach_to(reduction.layer.blocks.as_dataset())
-    return with_clusters_and_layout(dataset, reduction.leading(n_dims), resolution)
+    return with_clusters_and_layout(dataset, reduction.leading(n_dims), resolution, approximate)
 
 
 def cells_with_layout(dataset: Dataset) -> DataFrame:

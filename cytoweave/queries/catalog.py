@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from cytoweave.queries import (
+    corrected,
     deconvolution,
     expression,
     loading,
@@ -32,6 +33,7 @@ TOPICS = (
     slice_clusters,
     markers,
     tissue,
+    corrected,
     transfer,
     deconvolution,
     streams,

@@ -16,7 +16,7 @@ from cytoweave.operators.metadata import add_metadata, stack_labels
 from cytoweave.operators.quality import with_cell_totals, with_depth
 from cytoweave.operators.summaries import label_positions
 from cytoweave.plans.bead_analysis import DECOMPOSITION
-from cytoweave.plans.decomposition import decomposable_blocks, marker_profiles
+from cytoweave.plans.decomposition import decomposable_blocks, held_out_doublets, marker_profiles
 from cytoweave.runtime import materialize
 from cytoweave.sources.datasets import save_dataset
 from cytoweave.sources.store import save_tables
@@ -75,8 +75,18 @@ def doublet_type_labels(spark: SparkSession, data_dir: str, output: str | None =
     return labels.withColumnsRenamed({"label": "celltype", "n_cells": "n_beads"})
 
 
+def deconvolution_holdout_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Test deconvolution on known answers: decompose summed pairs of atlas cells with the other donors' profiles.
+
+    Stores the stand-in ``beads`` and the ``confusion`` table of true against found pairs of types, by class.
+    """
+    checked = materialize(held_out_doublets(read_atlas(spark, data_dir)))
+    confusion = checked.groupBy("celltype", "partner_type", "spot_class", "first_type", "second_type")
+    return save_tables(output, beads=checked, confusion=confusion.agg(F.count("*").alias("n_beads")))["beads"]
+
+
 def split_doublet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of type-specific genes per bead and cell type, so that a doublet can be analysed as two cells."""
     blocks, platform = decomposable_blocks(read_beads(spark, data_dir), read_atlas(spark, data_dir))
     split = split_counts(blocks, materialize(classify_doublets(blocks, platform)), platform)
-    return split.select(*SPATIAL_KEY, "celltype", "feature", "expected_umis")
+    return split.select(*SPATIAL_KEY, "spot_class", "celltype", "feature", "expected_umis")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cytoweave.dataset import DATA
 from cytoweave.functions.expression import log_level
 from cytoweave.operators.blocks import pack_cells
+from cytoweave.operators.covariates import fit_features, with_scaled_residuals, with_scores
 from cytoweave.operators.dense_layer import DenseLayer
 from cytoweave.operators.normalize import (
     feature_moments,
@@ -24,6 +25,7 @@ from cytoweave.operators.pca import (
     fit_components,
     strongest_loadings,
 )
+from cytoweave.operators.quality import with_quality_metrics
 from cytoweave.operators.variable import rank_variable_features
 from cytoweave.plans.reduction import scaled_variable_layer
 from cytoweave.runtime import materialize
@@ -34,6 +36,7 @@ N_VARIABLE = 2000
 N_COMPONENTS = 50
 N_INSPECTED = 10
 N_EXTREME_CELLS = 500
+COVARIATES = ("n_count", "percent_mt")
 
 
 def log_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +62,21 @@ def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaled.select("cell_id", "gene_idx", "scaled", "scaled_zero")
 
 
+def regress_out_covariates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each positive count's fit on depth and mitochondrial share, and its scaled residual, over the non-empty cells.
+
+    Stores the ``covariates`` and the gene ``models``, from which `with_scaled_residuals` also gives those of zeros.
+    """
+    dataset, n_scores = read_droplets(spark, data_dir), len(COVARIATES)
+    cells = materialize(with_quality_metrics(dataset).cells.filter("n_count > 0").select("cell_id", *COVARIATES))
+    cells = with_scores(cells, COVARIATES)
+    value = log_level(F.col("umis"), F.col("n_count")).alias("value")
+    values = materialize(dataset.counts.join(cells, "cell_id").select("cell_id", "gene_idx", "scores", value))
+    stored = save_tables(output, covariates=cells, models=fit_features(values, "gene_idx", cells.count(), n_scores))
+    scaled = with_scaled_residuals(values, stored["models"], "gene_idx", n_scores)
+    return scaled.select("cell_id", "gene_idx", "fitted", "scaled")
+
+
 def variable_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All varying genes, ranked by their variance above the mean-variance trend, with the top 2,000 and 10 flagged."""
     dataset = read_droplets(spark, data_dir)

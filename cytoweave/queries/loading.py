@@ -9,14 +9,7 @@ from pyspark.sql import functions as F
 
 from cytoweave.dataset import DATA, Dataset
 from cytoweave.functions.expression import name_matches
-from cytoweave.operators.counts import (
-    RowAudit,
-    build_dataset,
-    matrix_summary,
-    matrix_totals,
-    usable_rows,
-    with_stored_counts,
-)
+from cytoweave.operators.counts import RowAudit, build_dataset, matrix_summary, matrix_totals, with_stored_counts
 from cytoweave.operators.merge import merged_slices
 from cytoweave.operators.metadata import (
     add_metadata,
@@ -31,17 +24,16 @@ from cytoweave.operators.normalize import log_normalized
 from cytoweave.operators.quality import filter_min_support, with_cell_totals
 from cytoweave.operators.subset import filter_identities
 from cytoweave.operators.summaries import feature_values, matrix_corner
+from cytoweave.plans.cluster_report import BLOOD_MARKERS
 from cytoweave.plans.guided_clustering import BLOOD_CELL_TYPES
 from cytoweave.runtime import concurrently
-from cytoweave.sources.count_store import CountStore, split_runs
+from cytoweave.sources.count_store import CountStore
 from cytoweave.sources.datasets import load_dataset, save_dataset
 from cytoweave.sources.matrix_folders import folder_report
 from cytoweave.sources.slices import load_slices, slice_report, slice_store
 from cytoweave.sources.store import output_folder, save_tables
 from cytoweave.sources.tables import read_atlas, read_beads, read_droplets, read_spots, read_table, read_tables
 
-# Marker genes of the blood cell types, by symbol.
-BLOOD_MARKERS = ("QOVA1", "ZELK2B", "VURN3", "XAPH4", "JOLM1A", "KYRB3", "QIZ", "WEXP7", "ZUND8A")
 CHOSEN_GATES = (1, 2, 3, 4, 6, 7)
 NOTE_FIELDS = ("review", "hashtag", "comment")
 
@@ -162,10 +154,10 @@ def merge_slices(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def upsert_topup_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store every cell's first sequencing run, merge the later runs into it, and return the renormalised matrix."""
-    cells, rows, genes = read_tables(spark, data_dir, "droplets", "droplet_counts", "genes")
-    first_runs, topups = split_runs(usable_rows(rows, "gene_idx", genes), cells)
+    """Store every cell's first sequencing run, merge the later runs into it, and return the renormalised matrix.
+
+    Called again on the same `output`, it merges in the count files that have arrived since.
+    """
     store = CountStore(spark, output_folder(spark, output))
-    store.add(first_runs, f"first runs of {data_dir}")
-    store.add(topups, f"top-ups of {data_dir}")
+    store.catch_up(data_dir)
     return store.read()

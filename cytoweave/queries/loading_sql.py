@@ -2,7 +2,7 @@
 
 from cytoweave.queries.common_sql import ATLAS_COUNTS, BEAD_COUNTS, DROPLET_COUNTS, IS_PLACED, SPOT_COUNTS
 
-_FOLDERS = r"""
+FOLDER_CHECKS = r"""
 lines AS (
     SELECT folder, file_name, text, row_number() OVER (PARTITION BY folder, file_name ORDER BY line_no) AS position,
            if(regexp_full_match(text, '[0-9]{1,12}[ \t]+[0-9]{1,12}[ \t]+[0-9]{1,12}'),
@@ -32,13 +32,13 @@ entries AS (
 )"""
 
 FOLDER_REPORT = f"""
-WITH {_FOLDERS}
+WITH {FOLDER_CHECKS}
 SELECT folder, status, gene_lines, barcode_lines, entry_lines, declared[3] AS declared_entries,
        (SELECT count(*) FROM entries WHERE entries.folder = folders.folder AND NOT good) AS bad_entries
 FROM folders"""
 
 FOLDER_COUNTS = f"""
-WITH {_FOLDERS}
+WITH {FOLDER_CHECKS}
 SELECT e.folder, cell_pos, gene_pos, b.text AS barcode, string_split(g.text, chr(9))[1] AS accession,
        string_split(g.text, chr(9))[2] AS symbol, sum(umis)::BIGINT AS umis
 FROM entries e

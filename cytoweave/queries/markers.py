@@ -1,4 +1,4 @@
-"""Marker genes of the sorter's gates and of hand-drawn tissue regions. Cells without a group take no part."""
+"""Marker genes of sorter gates, computed clusters and hand-drawn regions. Cells without a group take no part."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cytoweave.dataset import Dataset
 from cytoweave.operators.blocks import pack_cells
 from cytoweave.operators.counts import with_stored_counts
-from cytoweave.operators.depth_model import corrected_assay, fixed_dispersion_model
+from cytoweave.operators.depth_model import corrected_dataset, fixed_dispersion_model
 from cytoweave.operators.markers import (
     ROC_COLUMNS,
     WILCOXON_COLUMNS,
@@ -22,13 +22,11 @@ from cytoweave.operators.markers import (
 from cytoweave.operators.names import resolve_symbols
 from cytoweave.operators.quality import QualityLimits, filter_min_support, with_quality_metrics, with_stored_cells
 from cytoweave.operators.subset import filter_cells
-from cytoweave.operators.summaries import distributions, feature_values, group_heatmap, histogram
+from cytoweave.operators.summaries import feature_values, group_heatmap, violins
+from cytoweave.plans.cluster_report import VIOLIN_COUNT_GENES, VIOLIN_DATA_GENES
+from cytoweave.plans.guided_clustering import cluster_cells
 from cytoweave.sources.tables import read_droplets, read_spots
 
-# The genes shown as violins of normalised values, and of raw counts.
-VIOLIN_DATA_GENES = ("XAPH4", "QOVA1")
-VIOLIN_COUNT_GENES = ("QIZ", "ZUND8A")
-
 
 def fold_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gene's detection rates and fold change for each gate against the rest, and whether it is worth a test."""
@@ -67,7 +65,13 @@ def top_markers_after_qc(spark: SparkSession, data_dir: str) -> DataFrame:
 def marker_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaled expression of every gate's top markers in all good cells, with both axes ordered by gate."""
     cells = _good_gated_cells(spark, data_dir)
-    return group_heatmap(cells, _top_markers(cells), "gate")
+    return group_heatmap(cells, _top_markers(cells), "gate").drop("marker_of")
+
+
+def cluster_marker_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scaled expression of every computed cluster's top markers in all good cells, both axes ordered by cluster."""
+    cells = with_stored_cells(with_stored_counts(cluster_cells(read_droplets(spark, data_dir))))
+    return group_heatmap(cells, _top_markers(cells, "cluster"), "cluster")
 
 
 def region_markers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +84,8 @@ def region_markers(spark: SparkSession, data_dir: str) -> DataFrame:
 def corrected_region_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genes that differ between regions 5 and 6 on depth-corrected counts, since depth itself follows anatomy."""
     blocks = pack_cells(read_spots(spark, data_dir), "slice_id")
-    spots = blocks.as_dataset().with_assay("corrected", corrected_assay(blocks, fixed_dispersion_model(blocks)))
-    markers = find_markers(
-        spots.with_default_assay("corrected"), "region_no", [5], [6], by=["slice_id"], level=F.col("umis")
-    )
+    spots = corrected_dataset(blocks, fixed_dispersion_model(blocks))
+    markers = find_markers(spots, "region_no", [5], [6], by=["slice_id"], level=F.col("umis"))
     return markers.select("slice_id", "feature", *WILCOXON_COLUMNS)
 
 
@@ -91,18 +93,7 @@ def expression_violins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles and a 20-bin histogram on the log scale of chosen genes in each gate, zeros included."""
     dataset = read_droplets(spark, data_dir)
     genes = resolve_symbols(dataset.features, VIOLIN_DATA_GENES + VIOLIN_COUNT_GENES)
-    is_raw = F.col("name").isin(*VIOLIN_COUNT_GENES)
-    values = feature_values(dataset, genes).dropna(subset=["gate"])
-    values = values.select(
-        "cell_id",
-        "gate",
-        F.col("name").alias("symbol"),
-        F.when(is_raw, "counts").otherwise("data").alias("layer"),
-        F.when(is_raw, F.col("umis")).otherwise(F.col("value")).alias("value"),
-        F.when(is_raw, F.log1p("umis")).otherwise(F.col("value")).alias("logged"),
-    )
-    bins = histogram(F.floor(2 * F.col("logged")), 20)
-    return distributions(values, ["gate", "symbol", "layer"], ["cell_id"], histogram=bins).drop("minimum", "mean")
+    return violins(feature_values(dataset, genes).dropna(subset=["gate"]), "gate", VIOLIN_COUNT_GENES)
 
 
 def _good_gated_cells(spark: SparkSession, data_dir: str) -> Dataset:
@@ -110,6 +101,6 @@ def _good_gated_cells(spark: SparkSession, data_dir: str) -> Dataset:
     return filter_cells(measured, QualityLimits().passes() & F.col("gate").isNotNull())
 
 
-def _top_markers(cells: Dataset) -> DataFrame:
+def _top_markers(cells: Dataset, column: str = "gate") -> DataFrame:
     limits = MarkerLimits(min_log2fc=1, only_positive=True)
-    return top_markers(find_all_markers(cells, "gate", limits, level=level_by_stored_total()), "gate", "gene_idx")
+    return top_markers(find_all_markers(cells, column, limits, level=level_by_stored_total()), column, "gene_idx")

@@ -10,6 +10,7 @@ from cytoweave.operators import layout
 from cytoweave.operators.clustering import find_clusters, sweep_clusters
 from cytoweave.operators.graphs import fuzzy_edges, graph_with_folded_copies, shared_neighbor_edges
 from cytoweave.operators.metadata import stack_labels
+from cytoweave.operators.neighbor_descent import NeighborDescent
 from cytoweave.operators.neighbors import neighbor_lists, neighbor_rows, points_of
 from cytoweave.operators.summaries import feature_values, label_positions
 from cytoweave.runtime import Lookup, materialize
@@ -42,9 +43,9 @@ def knn_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def knn_graph_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About 95% or more of each cell's 20 nearest cells in all 30 dimensions, at a fraction of the exact work."""
+    """About 95% or more of each cell's 20 nearest cells in all 30 dimensions, in near-linear time."""
     points = latent_points(_cells(spark, data_dir))
-    return neighbor_rows(neighbor_lists(points, GRAPH_NEIGHBORS, recall=0.95)).drop("unit")
+    return neighbor_rows(NeighborDescent()(points, GRAPH_NEIGHBORS)).drop("unit")
 
 
 def snn_graph(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,35 +6,64 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cytoweave.functions.expression import log_level
-from cytoweave.operators.counts import of_listed_cells
-from cytoweave.runtime import Lookup, materialize
-from cytoweave.sources.store import UpsertFolder, newest_parts
+from cytoweave.operators.counts import of_listed_cells, usable_rows
+from cytoweave.runtime import attach, materialize
+from cytoweave.sources.store import CELL_PART, UpsertFolder, cell_part, file_stamps, newest_parts, touched_parts
+from cytoweave.sources.tables import DROPLET_TABLES, read_tables, table_paths
 
 
 class CountStore:
-    """``umis`` and the log-normalised ``value`` per ``cell_id`` and ``gene_idx``.
+    """``umis`` and the log-normalised ``value`` per ``cell_id`` and ``gene_idx``, as if all rows had come at once.
 
-    A delivery rewrites only the cells it touches, since their totals change. ``outcome`` tells what the cell's
-    latest top-up did to the pair: ``inserted``, ``updated`` or ``kept``.
+    A delivery rewrites only the cells it touches, since their totals change. A cell's first run is its rows with the
+    earliest or no ``sequenced_at``, and ``outcome`` tells what later runs did to a pair: ``inserted``, ``updated`` or
+    ``kept``.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._folder = UpsertFolder(spark, path, newest_parts("cells", "cell_id"))
+        self._spark = spark
+        self._folder = UpsertFolder(spark, path, newest_parts("cells", CELL_PART, "cell_id"), CELL_PART)
 
-    def add(self, rows: DataFrame, delivery: str) -> None:
-        """Add usable count rows. Adding the same delivery again, as after a stop, changes nothing."""
-        if self._folder.has(delivery):
+    def add(self, rows: DataFrame, *names: str, start_over: bool = False) -> None:
+        """Add usable count rows. Adding them again under one of their `names`, as after a stop, changes nothing."""
+        if not start_over and not self._folder.deliveries().isdisjoint(names):
             return
-        is_topup, cells = not self._folder.is_empty(), materialize(rows.select("cell_id").distinct())
-        sides = rows.select("cell_id", "gene_idx", "umis", F.lit(is_topup).alias("topup"))
-        if is_topup:
-            stored = of_listed_cells(self.read(), cells).withColumn("topup", F.lit(False))
-            sides = sides.unionByName(stored.select(*sides.columns))
-        outcome = F.when(F.every("topup"), "inserted").when(F.some("topup"), "updated").otherwise("kept")
-        merged = sides.groupBy("cell_id", "gene_idx").agg(F.sum("umis").alias("umis"), outcome.alias("outcome"))
+        cells, time = materialize(rows.select(cell_part(), "cell_id").distinct()), F.col("sequenced_at")
+        times = time.alias("first_at"), time.alias("last_at"), time.isNull().alias("untimed")
+        sides = rows.select("cell_id", "gene_idx", "umis", *times)
+        if not start_over and not self._folder.is_empty():
+            stored = touched_parts(self._folder.tables()["counts"], cells, CELL_PART)
+            sides = sides.union(of_listed_cells(stored, cells).select(*sides.columns))
+        merged = sides.groupBy("cell_id", "gene_idx").agg(
+            F.sum("umis").alias("umis"),
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.some("untimed").alias("untimed"),
+        )
         # A cell now has at most one row per gene, which bounds the window.
-        value = log_level(F.col("umis"), F.sum("umis").over(Window.partitionBy("cell_id")))
-        self._folder.apply({"cells": cells, "counts": merged.withColumn("value", value)}, delivery)
+        total, start = (summary.over(Window.partitionBy("cell_id")) for summary in (F.sum("umis"), F.min("first_at")))
+        topped_up = F.when(F.col("untimed") | (F.col("first_at") == start), "updated").otherwise("inserted")
+        outcome = F.when(F.col("last_at") > start, topped_up).otherwise("kept")
+        derived = {"value": log_level(F.col("umis"), total), "outcome": outcome, CELL_PART: cell_part()}
+        self._folder.apply({"cells": cells, "counts": merged.withColumns(derived)}, *names, start_over=start_over)
+
+    def catch_up(self, data_dir: str) -> None:
+        """Add the files of ``droplet_counts`` that the store lacks: their cells' earliest runs, then the later ones.
+
+        Counts can't be taken out again. So if a file that was added has changed or gone, or the cell or gene list has
+        changed, the store starts over.
+        """
+        cells, rows, genes = read_tables(self._spark, data_dir, *DROPLET_TABLES)
+        files = dict(file_stamps(self._spark, *table_paths(data_dir, "droplet_counts")).collect())
+        (lists,) = file_stamps(self._spark, *table_paths(data_dir, "droplets", "genes")).agg(F.bit_xor("stamp")).first()
+        names = [{path: f"{run} runs {stamp} {lists}" for path, stamp in files.items()} for run in ("first", "later")]
+        is_stale = not self._folder.deliveries() <= {name for of_run in names for name in of_run.values()}
+        for run, of_run in enumerate(names):
+            start_over = is_stale and run == 0
+            applied = set() if start_over else self._folder.deliveries()
+            if wanted := {path: name for path, name in of_run.items() if name not in applied}:
+                usable = usable_rows(rows.filter(F.col("_metadata.file_path").isin(*wanted)), "gene_idx", genes)
+                self.add(split_runs(usable, cells)[run], *wanted.values(), start_over=start_over)
 
     def read(self) -> DataFrame:
         return self._folder.tables()["counts"].select("cell_id", "gene_idx", "umis", "value", "outcome")
@@ -43,6 +72,6 @@ class CountStore:
 def split_runs(rows: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Separate each listed cell's first run, its rows with the earliest or no ``sequenced_at``, from its top-ups."""
     starts = rows.groupBy("cell_id").agg(F.min("sequenced_at").alias("_start"))
-    timed = Lookup(of_listed_cells(starts, cells), ["cell_id"], expect_large=True).attach(rows)
+    timed = attach(rows, of_listed_cells(starts, cells), ["cell_id"])
     is_topup = F.coalesce(F.col("sequenced_at") > F.col("_start"), F.lit(False))
     return timed.filter(~is_topup).drop("_start"), timed.filter(is_topup).drop("_start")

@@ -1,56 +1,115 @@
-"""Read tissue slices that are delivered as files.
+"""Read, check and load tissue slices that are delivered as folders.
 
-A slice's folder is a matrix folder with two more files: ``positions.csv`` with the columns ``barcode``, ``x``, ``y``
-and optionally ``region_no``, and the optional ``scale_factors.json``.
+A slice's folder is a matrix folder with two more files, both optional: ``positions.csv`` with lines ``barcode,x,y`` and
+perhaps a region number, and ``scale_factors.json`` with the numbers that scale positions to image pixels.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytoweave.operators.ordering import with_position
 from cytoweave.runtime import Lookup, materialize
-from cytoweave.sources.matrix_folders import LOADABLE, load_folders, named_counts, read_folder_lines
+from cytoweave.sources.matrix_folders import LOADABLE, load_folders, named_counts, read_folder_lines, trimmed_line
+from cytoweave.sources.slices import with_scale_factors
+from cytoweave.sources.store import Tables, UpsertFolder, newest_parts
 from cytoweave.sources.tables import SPATIAL_KEY
 
 POSITIONS, SCALE_FACTORS = "positions.csv", "scale_factors.json"
-POSITION_SCHEMA = "barcode string, x double, y double, region_no int"
+MAX_SCALE_FILE_BYTES = 16 << 20
+FOLDER_PART = "folder_part"
 
+_COORDINATE = r"\A-?[0-9]{1,12}(\.[0-9]+)?\z"
 
-def read_slice_folders(spark: SparkSession, root: str, platform: str = "spot") -> dict[str, DataFrame]:
-    """The folders below `root` as the input tables ``slices``, ``spots`` and ``spot_counts``, or those of beads.
 
-    Slices are numbered from 0 in folder order. A barcode without a readable position stays, unplaced. The ``report``
-    and ``quarantine`` of the matrix files are returned as well.
+def load_slice_folders(lines: DataFrame) -> dict[str, DataFrame]:
+    """`load_folders`, with ``x``, ``y`` and ``region_no`` among the ``barcodes`` and the table ``scale_factors``.
+
+    A spot takes the first position line with exactly its barcode. One without a line or with an unreadable coordinate
+    stays, with nulls, and is noted in the ``quarantine``. A scale is null unless its file is a well-formed JSON object
+    of at most `MAX_SCALE_FILE_BYTES` with a number under that key.
     """
-    lines = materialize(read_folder_lines(spark, root))
     loaded = load_folders(lines)
+    further = lines.filter(F.col("file_name").isin(POSITIONS, SCALE_FACTORS))
+    further = materialize(further.select("folder", "file_name", "line_no", trimmed_line().alias("text")))
+    position_lines, scale_lines = (further.filter(F.col("file_name") == name) for name in (POSITIONS, SCALE_FACTORS))
+
+    firsts = position_lines.groupBy("folder", _field(0).alias("barcode")).agg(F.min_by("text", "line_no").alias("text"))
+    place = {"x": _coordinate(_field(1)), "y": _coordinate(_field(2)), "region_no": _field(3).try_cast("int")}
+    spots = materialize(loaded["barcodes"].join(firsts, ["folder", "barcode"], "left").withColumns(place))
+    reason = F.when(F.col("text").isNull(), "missing_position").otherwise("unusable_position")
+    unplaced = spots.filter("x IS NULL OR y IS NULL").select("folder", reason, F.coalesce("text", "barcode"))
+
+    loadable = loaded["report"].filter(F.col("status") == LOADABLE).select("folder")
+    tables = loaded | {
+        "barcodes": spots.drop("text"),
+        "scale_factors": with_scale_factors(loadable.join(_whole_files(scale_lines), "folder", "left")),
+        "quarantine": loaded["quarantine"].union(unplaced),
+    }
+    return {name: table.withColumn(FOLDER_PART, F.xxhash64("folder")) for name, table in tables.items()}
+
+
+def slice_folder_store(spark: SparkSession, path: str) -> UpsertFolder:
+    """Where the tables of `load_slice_folders` are kept. Loading a folder again replaces that slice and no other."""
+    return UpsertFolder(spark, path, newest_parts("report", FOLDER_PART, "folder"), FOLDER_PART)
+
+
+def ingest_slices(spark: SparkSession, root: str, store_path: str) -> Tables:
+    """Load all slice folders below `root` into a `slice_folder_store` and return its tables."""
+    store = slice_folder_store(spark, store_path)
+    store.apply(load_slice_folders(read_folder_lines(spark, root)))
+    return store.tables()
+
+
+def stored_slice(spark: SparkSession, store_path: str, folder: str) -> Tables:
+    """The tables of one folder in a `slice_folder_store`, read from its own files only."""
+    own = (F.col(FOLDER_PART) == F.xxhash64(F.lit(folder))) & (F.col("folder") == folder)
+    return {name: table.filter(own) for name, table in slice_folder_store(spark, store_path).tables().items()}
+
+
+def spot_overview(tables: Tables) -> DataFrame:
+    """Every loaded spot with its position, its slice's scales, ``n_count`` and ``n_feature``."""
+    spot = ["folder", "cell_pos"]
+    totals = tables["counts"].groupBy(*spot).agg(F.sum("umis").alias("n_count"), F.count("*").alias("n_feature"))
+    spots = tables["barcodes"].join(totals, spot, "left").fillna(0, ["n_count", "n_feature"])
+    scales = Lookup(tables["scale_factors"].select("folder", "spot_scale", "hires_scale", "lowres_scale"), ["folder"])
+    return scales.attach(spots.select(*spot, "barcode", "n_count", "n_feature", "x", "y"))
 
-    def lines_of(file_name: str) -> DataFrame:
-        return lines.filter(F.col("file_name") == file_name)
-
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-    scales = lines_of(SCALE_FACTORS).groupBy("folder").agg(F.concat_ws("\n", in_order["line_text"]).alias("text"))
-    folders = loaded["report"].filter(F.col("status") == LOADABLE).select("folder")
-    ids = Lookup(with_position(folders, ["folder"], "slice_id"), ["folder"])
-    slices = ids.table.join(scales, "folder", "left").select(
-        "slice_id",
-        F.col("folder").alias("slice_name"),
-        F.lit(platform).alias("platform"),
-        F.col("text").alias("scale_factors"),
-        F.lit(None).cast("string").alias("image_path"),
-    )
-
-    rows = lines_of(POSITIONS).withColumn("row", F.from_csv(F.btrim("line_text", F.lit("\r")), POSITION_SCHEMA))
-    positions = rows.groupBy("folder", "row.barcode").agg(F.min_by("row", "line_no").alias("at"))
-    cells = ids.attach(loaded["barcodes"].select("folder", "barcode").distinct())
-    cells = cells.join(positions, ["folder", "barcode"], "left").select(*SPATIAL_KEY, "at.x", "at.y", "at.region_no")
-    feature = F.coalesce("symbol", "accession").alias("feature")
+
+def as_input_tables(tables: Tables, platform: str = "spot") -> dict[str, DataFrame]:
+    """Loaded folders as the input tables ``slices``, ``spots`` and ``spot_counts``, or those of beads.
+
+    Slices are numbered from 0 in folder order. The ``report`` and the ``quarantine`` are passed on.
+    """
+    numbered = with_position(tables["scale_factors"].select("folder", "scale_factors"), ["folder"], "slice_id")
+    described = {"slice_name": F.col("folder"), "platform": F.lit(platform), "image_path": F.lit(None).cast("string")}
+    ids, feature = Lookup(numbered.drop("scale_factors"), ["folder"]), F.coalesce("symbol", "accession")
     return {
-        "slices": slices,
-        f"{platform}s": cells,
-        f"{platform}_counts": ids.attach(named_counts(loaded)).select(*SPATIAL_KEY, feature, "umis"),
-        "report": loaded["report"],
-        "quarantine": loaded["quarantine"],
+        "slices": numbered.withColumns(described).drop("folder"),
+        f"{platform}s": ids.attach(tables["barcodes"]).select(*SPATIAL_KEY, "x", "y", "region_no").distinct(),
+        f"{platform}_counts": ids.attach(named_counts(tables)).select(*SPATIAL_KEY, feature.alias("feature"), "umis"),
+        "report": tables["report"],
+        "quarantine": tables["quarantine"],
     }
+
+
+def read_slice_folders(spark: SparkSession, root: str, platform: str = "spot") -> dict[str, DataFrame]:
+    """The folders below `root` `as_input_tables`, without storing them."""
+    return as_input_tables(load_slice_folders(read_folder_lines(spark, root)), platform)
+
+
+def _field(number: int) -> Column:
+    return F.get(F.split("text", ","), number)
+
+
+def _coordinate(field: Column) -> Column:
+    return F.when(field.rlike(_COORDINATE), field.cast("double"))
+
+
+def _whole_files(lines: DataFrame) -> DataFrame:
+    """Each folder's lines as one text, ``scale_factors``. Files are measured before they are gathered."""
+    sizes = lines.groupBy("folder").agg(F.sum(F.octet_length("text") + 1).alias("n_bytes"))
+    small = Lookup(sizes.filter(F.col("n_bytes") <= MAX_SCALE_FILE_BYTES), ["folder"]).attach(lines)
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
+    return small.groupBy("folder").agg(F.concat_ws("\n", in_order).alias("scale_factors"))

@@ -15,18 +15,24 @@ from functools import partial, reduce
 from itertools import takewhile
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cytoweave.runtime import concurrently, fresh_folder
+from cytoweave.runtime import collect_bounded, concurrently, fresh_folder
 from cytoweave.sources.tables import require_columns
 
 MANIFEST = "manifest.json"
 VERSION = "saved_version"
+COMPACTION_RATIO = 4
+CELL_PART = "cell_part"
+N_CELL_PARTS = 32
+IDS_PER_RUN = 1024
 
 Tables = Mapping[str, DataFrame]
 
+_NOTHING_DELIVERED = {"live": [], "deliveries": []}
+
 
 class IncompleteSaveError(RuntimeError):
     """A folder holds no finished save, or files of a finished one have gone."""
@@ -43,6 +49,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and host, which also means the same to other libraries than Spark."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def absolute(self, path: str) -> str:
         """The path from the root of its file system, without scheme or host."""
         return self._system.makeQualified(self._path(path)).toUri().getPath()
@@ -73,6 +83,12 @@ class Files:
             raise OSError(f"Could not publish {path}.")
 
 
+def file_stamps(spark: SparkSession, *paths: str) -> DataFrame:
+    """The ``file_path`` of each data file at or below `paths`, and a ``stamp`` that changes when it is rewritten."""
+    listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return listing.selectExpr("_metadata.file_path", "xxhash64(path, length, modificationTime) AS stamp")
+
+
 @dataclass(frozen=True)
 class Save:
     """One finished save."""
@@ -85,6 +101,10 @@ class Save:
     def properties(self) -> Mapping[str, Any]:
         return self.manifest["properties"]
 
+    @property
+    def n_bytes(self) -> int:
+        return sum(entry["bytes"] or 0 for entry in self.manifest["tables"].values())
+
     def read(self, name: str) -> DataFrame:
         schema = StructType.fromJson(self.manifest["tables"][name]["schema"])
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
@@ -200,8 +220,9 @@ class UpsertFolder:
     """Tables that are kept current by deliveries, each of which saves only the rows it changes.
 
     `merge` turns the rows of all deliveries, stamped with `VERSION`, into the current tables. Once `max_deltas`
-    saves are live, the next one stores the merged tables and supersedes them, which keeps reads short. Where only
-    recent deliveries can come again, `remembered` limits how many of their names are kept.
+    saves are live, the next one absorbs the recent ones, which keeps reads short; an older save is rewritten only
+    when those after it have grown to a good part of its size. Where only recent deliveries can come again,
+    `remembered` limits how many of their names are kept.
     """
 
     def __init__(
@@ -219,24 +240,29 @@ class UpsertFolder:
         self.max_deltas = max_deltas
         self.remembered = remembered
 
-    def has(self, delivery: str) -> bool:
-        return delivery in self._state()["deliveries"]
+    def deliveries(self) -> set[str]:
+        """The names under which the current tables were delivered."""
+        return set(self._state()["deliveries"])
 
     def is_empty(self) -> bool:
         return not self._state()["live"]
 
-    def apply(self, changes: Tables, delivery: str | None = None) -> None:
-        """Store one delivery's changes to all tables at once. A named delivery is applied only the first time."""
-        state = self._state()
-        if delivery in state["deliveries"]:
+    def apply(self, changes: Tables, *names: str, start_over: bool = False) -> None:
+        """Store one delivery's changes to all tables at once, unless one of its `names` has been applied before.
+
+        With `start_over`, it replaces all earlier deliveries.
+        """
+        state = _NOTHING_DELIVERED if start_over else self._state()
+        if not set(names).isdisjoint(state["deliveries"]):
             return
         number, live = self.folder.next_number(), state["live"]
         tables = {name: table.withColumn(VERSION, F.lit(number)) for name, table in changes.items()}
         if len(live) >= self.max_deltas:
-            tables, live = self.merge(self._stack([*self._saved(live), tables])), []
-        deliveries = state["deliveries"] + ([] if delivery is None else [delivery])
-        if self.remembered is not None:
-            deliveries = deliveries[-self.remembered :]
+            sizes, first = [self.folder.version(number).n_bytes for number in live], len(live) - 1
+            while first and sizes[first - 1] <= COMPACTION_RATIO * sum(sizes[first:]):
+                first -= 1
+            tables, live = self.merge(self._stack([*self._saved(live[first:]), tables])), live[:first]
+        deliveries = [*state["deliveries"], *names][-(self.remembered or 0) :]
         self.folder.write(tables, {"live": [*live, number], "deliveries": deliveries}, self.partition)
 
     def tables(self) -> dict[str, DataFrame]:
@@ -247,7 +273,7 @@ class UpsertFolder:
 
     def _state(self) -> Mapping[str, list]:
         latest = self.folder.find_latest()
-        return {"live": [], "deliveries": []} if latest is None else latest.properties
+        return _NOTHING_DELIVERED if latest is None else latest.properties
 
     def _saved(self, numbers: Sequence[int]) -> list[Tables]:
         return [self.folder.version(number).tables() for number in numbers]
@@ -257,6 +283,17 @@ class UpsertFolder:
         return {name: reduce(DataFrame.unionByName, (save[name] for save in saves)) for name in saves[-1]}
 
 
+def cell_part() -> Column:
+    """A `CELL_PART` to partition per-cell tables by. Cells with close ids, as of one sample, share few parts."""
+    return F.pmod(F.floor(F.col("cell_id") / IDS_PER_RUN), F.lit(N_CELL_PARTS)).cast("int").alias(CELL_PART)
+
+
+def touched_parts(stored: DataFrame, changes: DataFrame, partition: str) -> DataFrame:
+    """The `stored` rows with a value of `partition` that `changes` has. Files of other values are never opened."""
+    touched = collect_bounded(changes.select(partition).distinct(), "partitions")
+    return stored.filter(F.col(partition).isin([value for (value,) in touched]))
+
+
 def newest_by_key(**keys: Sequence[str]) -> Callable[[Tables], Tables]:
     """A merge rule: in each named table, a key keeps the few rows of the newest delivery that has it."""
 
@@ -267,13 +304,13 @@ def newest_by_key(**keys: Sequence[str]) -> Callable[[Tables], Tables]:
     return lambda tables: {name: newest(table, keys[name]) for name, table in tables.items()}
 
 
-def newest_parts(index: str, key: str) -> Callable[[Tables], Tables]:
+def newest_parts(index: str, *key: str) -> Callable[[Tables], Tables]:
     """A merge rule: a delivery replaces, in all tables, every part whose `key` it lists in its table `index`."""
 
     def merge(tables: Tables) -> Tables:
-        current = tables[index].groupBy(key).agg(F.max(VERSION).alias(VERSION))
+        current = tables[index].groupBy(*key).agg(F.max(VERSION).alias(VERSION))
         return {
-            name: table.join(current, [key, VERSION], "left_semi").select(*table.columns)
+            name: table.join(current, [*key, VERSION], "left_semi").select(*table.columns)
             for name, table in tables.items()
         }
 

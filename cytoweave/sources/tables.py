@@ -17,6 +17,7 @@ SCHEMAS = {
     "droplet_counts": "sample_id bigint, cell_id bigint, gene_idx bigint, umis bigint, sequenced_at timestamp",
     "cell_notes": "note_id bigint, cell_id bigint, field_name string, field_value string, noted_at timestamp",
     "matrix_lines": "folder string, file_name string, line_no bigint, line_text string",
+    "slice_lines": "folder_id bigint, file_name string, line_no bigint, line_text string",
     "slices": "slice_id bigint, slice_name string, platform string, scale_factors string, image_path string",
     "spots": "slice_id bigint, barcode string, x double, y double, region_no int",
     "spot_counts": "slice_id bigint, barcode string, feature string, umis bigint",

@@ -19,7 +19,7 @@ from cytoweave.operators.metadata import latest_notes
 from cytoweave.operators.quality import METRICS, QualityLimits, umis_in
 from cytoweave.operators.spatial import BIN_KEY, GRID_CUTS, with_grid_bins
 from cytoweave.runtime import Lookup, materialize
-from cytoweave.sources.store import VERSION, Tables, newest_by_key
+from cytoweave.sources.store import CELL_PART, VERSION, Tables, cell_part, newest_by_key, touched_parts
 from cytoweave.sources.tables import SPATIAL_KEY
 from cytoweave.streaming.sink import TableStream
 
@@ -51,7 +51,8 @@ def gene_moments(rows: DataFrame, cells: DataFrame, genes: DataFrame) -> TableSt
     """Each gene's detections, total, mean and variance over all listed cells.
 
     A later row changes the square of its pair's count, so the pairs are kept as a stored table. A batch looks up the
-    old counts of its own pairs and moves each gene's exact running sums by the difference.
+    old counts of its own pairs, in the parts that hold its cells, and moves each gene's exact running sums by the
+    difference.
     """
     n_cells, pair = F.lit(cells.count()), ["cell_id", "gene_idx"]
 
@@ -60,7 +61,8 @@ def gene_moments(rows: DataFrame, cells: DataFrame, genes: DataFrame) -> TableSt
         if stored is None:
             pairs = pairs.withColumn("old", F.lit(0))
         else:
-            known = of_listed_cells(stored["pairs"], batch.select("cell_id").distinct())
+            touched = batch.select(cell_part(), "cell_id").distinct()
+            known = of_listed_cells(touched_parts(stored["pairs"], touched, CELL_PART), touched)
             pairs = pairs.join(known.withColumnRenamed("umis", "old"), pair, "left").fillna(0, ["old"])
         pairs = materialize(pairs)
 
@@ -78,13 +80,15 @@ def gene_moments(rows: DataFrame, cells: DataFrame, genes: DataFrame) -> TableSt
         total = F.col("total_umis").cast(EXACT)
         variance = F.try_divide((F.col("squares") * n_cells - total * total).cast("double") / n_cells, n_cells - 1)
         return {
-            "pairs": pairs.select(*pair, (added + old).alias("umis")),
+            "pairs": pairs.select(*pair, (added + old).alias("umis"), cell_part()),
             "genes": sums.withColumns({"mean": F.col("total_umis") / n_cells, "variance": variance}),
         }
 
     usable = usable_rows(rows, "gene_idx", genes).select(*pair, "umis")
-    merge = newest_by_key(pairs=pair, genes=["gene_idx"])
-    return TableStream(usable, changes, merge, lambda tables: tables["genes"].drop("squares"), is_aggregated=False)
+    merge = newest_by_key(pairs=[CELL_PART, *pair], genes=["gene_idx"])
+    return TableStream(
+        usable, changes, merge, lambda tables: tables["genes"].drop("squares"), is_aggregated=False, partition=CELL_PART
+    )
 
 
 def daily_yield(rows: DataFrame) -> TableStream:
@@ -106,13 +110,18 @@ def daily_yield(rows: DataFrame) -> TableStream:
     def changes(batch: DataFrame, stored: Tables | None) -> Tables:
         current = batch
         if stored is not None:
-            same_days = stored["cell_days"].join(batch.select(*day).distinct(), day, "left_semi")
+            same_days = touched_parts(stored["cell_days"], batch, "run_day")
+            same_days = same_days.join(batch.select(*day).distinct(), day, "left_semi")
             current = batch.unionByName(same_days.join(batch, [*day, "cell_id"], "left_anti"))
         totals = summed("n_rows", "n_unusable", "total_umis")
         days = current.groupBy(*day).agg(*totals, F.count_if(F.col("total_umis") > 0).alias("n_cells"))
         return {"cell_days": batch, "days": days}
 
-    return TableStream(per_cell, changes, newest_by_key(cell_days=[*day, "cell_id"], days=day), itemgetter("days"))
+    def report(tables: Tables) -> DataFrame:
+        return tables["days"].select(*day, "n_rows", "n_unusable", "total_umis", "n_cells")
+
+    merge = newest_by_key(cell_days=[*day, "cell_id"], days=day)
+    return TableStream(per_cell, changes, merge, report, partition="run_day")
 
 
 def cell_annotations(notes: DataFrame, cells: DataFrame) -> TableStream:

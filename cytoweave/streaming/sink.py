@@ -24,6 +24,7 @@ class TableStream:
         merge: the rule by which changed rows replace stored ones.
         result: picks the table to report from the stored ones.
         is_aggregated: whether `updates` is an aggregation, which keeps state.
+        partition: a column by which tables are stored, so that a batch can read just the parts it touches.
     """
 
     updates: DataFrame
@@ -31,13 +32,14 @@ class TableStream:
     merge: Callable[[Tables], Tables]
     result: Callable[[Tables], DataFrame]
     is_aggregated: bool = True
+    partition: str | None = None
 
     def start(self, output: str, **trigger) -> StreamingQuery:
         """Start or resume the stream. Without a trigger it handles what has arrived and then stops."""
 
         def store_batch(batch: DataFrame, batch_id: int) -> None:
             # Spark replays no batch but the last.
-            store = UpsertFolder(batch.sparkSession, f"{output}/tables", self.merge, remembered=1)
+            store = UpsertFolder(batch.sparkSession, f"{output}/tables", self.merge, self.partition, remembered=1)
             try:
                 if self.is_aggregated:
                     # Reading a batch commits its state, which must happen exactly once, also for a replayed batch.

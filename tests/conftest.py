@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from cytoweave.queries.slice_clusters import joint_slice_clustering
 from cytoweave.session import local_session
 from tests.inputs import write_awkward_tables
 
@@ -26,6 +27,12 @@ def data_dir(request) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--scale", "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Tables with slices of hundreds of spots and thousands of beads."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
@@ -37,3 +44,10 @@ def awkward_dir(tiny_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(tiny_dir, folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def joint_clusters(spark, data_dir, tmp_path_factory):
+    """The jointly clustered spots, and the folder in which they are saved."""
+    output = tmp_path_factory.mktemp("joint")
+    return joint_slice_clustering(spark, data_dir, output).toPandas(), output

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 
 import numpy as np
@@ -43,6 +44,22 @@ def centred_residuals(counts: pd.DataFrame) -> tuple[pd.DataFrame, pd.Index]:
     return narrow - narrow.mean(), (-variance).sort_values(kind="stable").index
 
 
+def corrected_counts(counts: pd.DataFrame) -> pd.DataFrame:
+    """The counts of the features in at least 5 cells, restated at the median depth."""
+    depth, taken = counts.sum(axis=1), counts.loc[:, (counts > 0).sum() >= 5]
+    mu, typical = np.outer(depth, taken.sum()) / depth.sum(), depth.median() * taken.sum() / depth.sum()
+    restated = typical + (taken - mu) / np.sqrt(mu + mu**2 / 100) * np.sqrt(typical + typical**2 / 100)
+    return np.floor(restated + 0.5).clip(lower=0)
+
+
+def rank_sum_p(one: pd.DataFrame, other: pd.DataFrame) -> pd.Series:
+    """Each column's two-sided p-value by normal approximation, corrected for ties and continuity."""
+    ranks = pd.concat([one, other]).rank()
+    excess = (ranks[: len(one)].sum() - len(one) * ranks.mean()).abs()
+    z = (excess - 0.5).clip(lower=0) / np.sqrt(len(one) * len(other) / len(ranks) * ranks.var())
+    return (z.fillna(0.0) / np.sqrt(2)).map(math.erfc)
+
+
 def loadings_of(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The signed leading eigenvectors of Z'Z and their eigenvalues."""
     values, vectors = np.linalg.eigh(matrix.T @ matrix)

@@ -32,6 +32,10 @@ AWKWARD_FOLDERS = {
     "only comments": {"genes.tsv": "A1\tAlpha\n", "barcodes.tsv": "AAA-1\n", "matrix.mtx": "%\n \n"},
     "only strays": {"Matrix.mtx": "1 1 1\n"},
 }
+AWKWARD_SLICE_FILES = {
+    "positions.csv": "\tAAA-1,-0.5,7,extra\r\nAAA-1,1,1\nCCC-1,1234567890123,٣\nEMPTY-1\n",
+    "scale_factors.json": '{"spot": 1,\r\n\n "hires": NaN}',
+}
 
 
 def dataset_of(spark: SparkSession, matrix: np.ndarray, **columns) -> Dataset:
@@ -105,6 +109,12 @@ def _awkward_rows(tables: Mapping[str, pa.Table]) -> dict[str, list[tuple]]:
             for file_name, text in files.items()
             for number, line in enumerate(text.split("\n"))
         ],
+        "slice_lines": [
+            (-1 - folder_no, file_name, 10 * number, line)
+            for folder_no, files in enumerate(AWKWARD_FOLDERS.values())
+            for file_name, text in (files | AWKWARD_SLICE_FILES).items()
+            for number, line in enumerate(text.split("\n"))
+        ],
         "slices": [
             (-3, "quoted", "other", '{"spot": "91", "hires": 1e-1, "lowres": 2}', None),
             (8, "list", "spot", '[{"lowres": 0.5}]', None),

@@ -6,6 +6,7 @@ import pytest
 from cytoweave.operators.clustering import find_clusters
 from cytoweave.operators.graphs import graph_with_folded_copies
 from cytoweave.operators.neighbors import neighbor_lists
+from cytoweave.plans.reduction import saved_graph
 from cytoweave.queries import neighborhoods, slice_clusters
 from cytoweave.sources.datasets import load_dataset
 from tests import dense
@@ -78,35 +79,36 @@ def test_a_lone_cell_is_its_own_cluster(spark):
     assert cells[["cluster", "n_clusters", "modularity"]].to_numpy().tolist() == [[0, 1, 0], [0, 1, 0.5], [0, 1, 0.5]]
 
 
-def test_slice_clusters_follow_the_regions(spark, data_dir, tmp_path):
-    spots = slice_clusters.slice_clustering(spark, data_dir, tmp_path).toPandas()
-    spots = spots.merge(frame_of("FROM spots", data_dir))
-    assert np.isfinite(spots[LAYOUT]).all(axis=None)
+def test_slice_clusters_follow_the_regions(spark, large_dir, tmp_path):
+    spots = slice_clusters.slice_clustering(spark, large_dir, tmp_path).toPandas()
+    spots = spots.merge(frame_of("FROM spots", large_dir))
+    assert np.isfinite(spots[LAYOUT]).all(axis=None) and spots["slice_id"].value_counts().max() >= 500
     for _, rows in spots.groupby("slice_id"):
         assert dense.is_numbered_by_size(rows["cluster"])
         assert len(rows) / rows["cluster"].nunique() >= 20
-        assert len(rows) < 500 or dense.purity(rows, "cluster", "region_no") >= 0.7
+        assert dense.purity(rows, "cluster", "region_no") >= 0.7
     saved = load_dataset(spark, tmp_path)
     assert {"pca", "layout", "snn", "features", "loadings"} <= {*saved.cell_tables, *saved.graphs, *saved.models}
+    assert saved_graph(saved).vertex_of.count() == len(spots)
 
 
-def test_joint_clusters_follow_the_regions_across_slices(spark, data_dir, tmp_path):
-    spots = slice_clusters.joint_slice_clustering(spark, data_dir, tmp_path).toPandas()
+def test_joint_clusters_follow_the_regions_across_slices(spark, data_dir, joint_clusters):
+    spots, output = joint_clusters
     spots = spots.merge(frame_of("FROM spots", data_dir))
     assert dense.is_numbered_by_size(spots["cluster"])
     assert len(spots) / spots["cluster"].nunique() >= 20
     assert dense.purity(spots, "cluster", "region_no") >= 0.7
     assert dense.neighbor_agreement(spots[LAYOUT].to_numpy(), spots["region_no"]) >= 0.7
-    assert load_dataset(spark, tmp_path).models["composition"].toPandas()["n_spots"].sum() == len(spots)
+    assert load_dataset(spark, output).models["composition"].toPandas()["n_spots"].sum() == len(spots)
 
 
-def test_bead_clusters_are_coherent_in_the_tissue(spark, data_dir):
-    beads = slice_clusters.bead_clustering(spark, data_dir).toPandas().merge(frame_of("FROM beads", data_dir))
-    assert np.isfinite(beads[LAYOUT]).all(axis=None)
+def test_bead_clusters_are_coherent_in_the_tissue(spark, large_dir):
+    beads = slice_clusters.bead_clustering(spark, large_dir).toPandas().merge(frame_of("FROM beads", large_dir))
+    assert np.isfinite(beads[LAYOUT]).all(axis=None) and beads["slice_id"].value_counts().max() >= 3000
     for _, rows in beads.groupby("slice_id"):
         assert dense.is_numbered_by_size(rows["cluster"])
         assert len(rows) / rows["cluster"].nunique() >= 20
         placed = rows.dropna()
         by_chance = (placed["cluster"].value_counts(normalize=True) ** 2).sum()
         agreement = dense.neighbor_agreement(placed[["x", "y"]].to_numpy(), placed["cluster"])
-        assert agreement >= (2 if len(rows) >= 3000 else 1) * by_chance
+        assert agreement >= 2 * by_chance

@@ -7,7 +7,8 @@ import pytest
 from cytoweave.operators import dense_layer, pca
 from cytoweave.operators.blocks import pack_cells
 from cytoweave.operators.depth_model import analytic_residuals
-from cytoweave.operators.eigen import leading_eigenpairs
+from cytoweave.operators.eigen import iterated_eigenpairs, leading_eigenpairs
+from cytoweave.plans.reduction import reduce_jointly
 from cytoweave.queries import expression, expression_sql, residuals
 from tests import dense
 from tests.compare import frame_of
@@ -129,13 +130,32 @@ def test_large_and_small_units_side_by_side(spark, monkeypatch):
     )
 
 
+def test_joint_components_load_every_gene_of_a_union_longer_than_one_list(spark):
+    counts = np.random.default_rng(3).poisson(1.5, size=(80, 3600))
+    layer = analytic_residuals(pack_cells(dataset_of(spark, counts, part=np.arange(80) // 40), "part"))
+    parts, rankings = zip(*(dense.centred_residuals(pd.DataFrame(half)) for half in np.split(counts, 2)))
+    union = sorted({*rankings[0][:3000], *rankings[1][:3000]})
+    stacked = pd.concat(parts)[union].to_numpy()
+
+    joint = reduce_jointly(layer, n_dims=4)
+    assert len(union) > 3300
+    assert sorted(int(row.feature[1:]) for row in joint.components.loadings.collect() if any(row.loading)) == union
+    scores = np.vstack(joint.points.toPandas()["vec"])
+    np.testing.assert_allclose((scores**2).sum(axis=0), np.linalg.eigvalsh(stacked @ stacked.T)[:-5:-1], rtol=1e-8)
+
+
+def by_products(matrix, count):
+    return iterated_eigenpairs(matrix.dot, len(matrix), count)
+
+
+@pytest.mark.parametrize("solve", [leading_eigenpairs, by_products])
 @pytest.mark.parametrize("leading", [np.linspace(9, 2, 12), np.full(12, 5.0), [3.0, 2.0], []], ids=str)
-def test_eigenpairs_of_a_large_matrix_with_repeated_or_few_values(leading):
+def test_eigenpairs_of_a_large_matrix_with_repeated_or_few_values(leading, solve):
     random = np.random.default_rng(2)
     rest = random.random(1100 - len(leading)) * (len(leading) > 2)
     basis, spectrum = np.linalg.qr(random.normal(size=(1100, 1100)))[0], np.append(leading, rest)
     matrix = basis * spectrum @ basis.T
-    values, vectors = leading_eigenpairs(matrix, 15)
+    values, vectors = solve(matrix, 15)
     np.testing.assert_allclose(values, np.sort(spectrum)[::-1][:15], atol=1e-10)
     np.testing.assert_allclose(matrix @ vectors, vectors * values, atol=1e-9)
     np.testing.assert_allclose(vectors.T @ vectors, np.eye(15), atol=1e-9)

@@ -6,7 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cytoweave.operators.deconvolution import classify_doublets, split_counts
+from cytoweave.operators import mixtures
+from cytoweave.operators.deconvolution import classify_doublets, likeliest_spread, split_counts
 from cytoweave.operators.mixtures import LOG_MEANS, PairFitter, lognormal_poisson_table, poisson_weights
 from cytoweave.plans.decomposition import decomposable_blocks
 from cytoweave.queries import deconvolution, deconvolution_sql
@@ -93,11 +94,63 @@ def test_type_labels_lie_at_the_median_bead(spark, data_dir, doublet_calls):
 
 def test_split_counts_add_up_to_the_beads_counts(spark, data_dir, slices):
     split = deconvolution.split_doublet_counts(spark, data_dir).toPandas()
-    assert set(split.groupby(["slice_id", "barcode"])["celltype"].nunique()) == {1, 2}
-    for slice_id, rows in split.groupby("slice_id"):
-        summed = rows.pivot_table("expected_umis", "barcode", "feature", "sum", fill_value=0.0)
-        counts = slices[slice_id][0].loc[summed.index]
-        np.testing.assert_allclose(summed.reindex(columns=counts.columns, fill_value=0.0), counts)
+    assert set(split.dropna().groupby(["slice_id", "barcode"])["celltype"].nunique()) == {1, 2}
+    assert (split["celltype"].notna() == split["spot_class"].isin(["singlet", "doublet_certain"])).all()
+    for slice_id, (counts, _, _) in slices.items():
+        summed = split[split["slice_id"] == slice_id].pivot_table("expected_umis", "barcode", "feature", "sum")
+        np.testing.assert_allclose(summed.reindex_like(counts).fillna(0.0), counts)
+
+
+def test_forty_types_of_which_two_cannot_be_told_apart(spark):
+    random, types = np.random.default_rng(1), np.array([f"T{number:02d}" for number in range(40)])
+    profiles = random.dirichlet(np.full(300, 0.1), size=40)[[0, *range(39)]]
+    atlas = dataset_of(spark, np.rint(1e5 * profiles), celltype=types, library_size=np.full(40, 100_000))
+    counts = random.poisson(600 * np.vstack([profiles, 0.6 * profiles + 0.4 * np.roll(profiles, 7, axis=0)]))
+    beads = dataset_of(spark, counts, slice_id=np.ones(80, int), x=np.zeros(80), y=np.zeros(80))
+
+    blocks, platform = decomposable_blocks(beads, atlas)
+    classified = materialize(classify_doublets(blocks, platform))
+    found = classified.toPandas().set_index("cell_id").sort_index()
+    assert list(found["first_type"][2:40]) == list(types[2:]) and set(found["spot_class"][:40]) == {"singlet"}
+    assert list(found.index[found["spot_class"] == "doublet_uncertain"]) == [40, 41, 47, 48]
+
+    split = split_counts(blocks, classified, platform).toPandas()
+    specific = [int(row.feature[1:]) for row in platform.factors.collect()]
+    np.testing.assert_allclose(split.groupby("cell_id")["expected_umis"].sum(), counts[:, specific].sum(axis=1))
+    assert set(split.loc[split["celltype"].isna(), "cell_id"]) == {40, 41, 47, 48}
+
+
+def test_summed_pairs_of_held_out_cells_give_back_their_types(spark, data_dir, tmp_path):
+    beads = deconvolution.deconvolution_holdout_check(spark, data_dir, tmp_path).toPandas()
+    cells = frame_of("SELECT cell_id, donor FROM atlas_cells WHERE donor || celltype IS NOT NULL ORDER BY 1", data_dir)
+    cells = cells.join(dense.atlas_matrix(data_dir).sum(axis=1).rename("total"), "cell_id", "inner")
+    folds = cells["donor"].factorize(sort=True)[0] % 2
+    pairs = cells.groupby([folds, cells.groupby(folds).cumcount() // 2]).agg({"cell_id": "min", "total": "sum"})
+    expected = {(cell_id, fold, total) for (fold, _), cell_id, total in pairs.itertuples() if total >= 100}
+    assert set(zip(beads["cell_id"], beads["fold"], beads["n_count"])) == expected
+
+    truths = [{row.celltype, row.partner_type} - {None} for row in beads.itertuples()]
+    found = list(zip(beads["first_type"], beads["second_type"]))
+    assert np.mean([pair[0] in truth for truth, pair in zip(truths, found)]) >= 0.9
+    assert np.mean([set(pair) == truth for truth, pair in zip(truths, found) if len(truth) == 2]) >= 0.75
+    assert load_tables(spark, tmp_path)["confusion"].toPandas()["n_beads"].sum() == len(beads)
+
+
+@pytest.mark.parametrize("planted, least, most", [(0.0, 0.0, 0.05), (0.7, 0.65, 0.75), (2.2, 1.9, 2.5)])
+def test_the_spread_is_sought_beyond_its_first_range(planted, least, most):
+    random = np.random.default_rng(0)
+    umis = random.poisson(200 * random.lognormal(-(planted**2) / 2, planted, 3000))
+    assert least < likeliest_spread(umis, np.full(3000, np.log(200)), np.ones(3000)) <= most
+
+
+def test_fits_that_do_not_converge_say_so(monkeypatch):
+    monkeypatch.setattr(mixtures, "MAX_NEWTON_STEPS", 2)
+    monkeypatch.setattr(mixtures, "MAX_SEARCH_PASSES", 1)
+    counts, profiles = np.array([[900.0, 40, 3]]), np.array([[0.7, 0.1], [0.2, 0.3], [0.1, 0.6]])
+    with pytest.raises(ArithmeticError):
+        poisson_weights(counts, profiles, 1e-9)
+    with pytest.raises(ArithmeticError):
+        PairFitter(counts, profiles, 0.1).fit(slice(None))
 
 
 def test_planted_mixtures_are_recovered_across_platforms(spark):

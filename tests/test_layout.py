@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from cytoweave.operators.layout import neighbor_layout
+from cytoweave.operators.layout import Crowd, _block_edges, neighbor_layout
 from cytoweave.queries import neighborhoods
 from tests import dense
 from tests.inputs import planted_points, points_frame
@@ -30,3 +30,19 @@ def test_degenerate_units_get_finite_positions(spark):
     units = {0: np.ones((1, 3)), 1: np.ones((40, 3)), 2: np.zeros((3, 3)), 3: np.eye(3)[:2], 4: np.ones((200, 3))}
     layout = positions(neighbor_layout(points_frame(spark, units), block_points=100))
     assert layout.shape == (246, 2) and np.isfinite(layout).all()
+
+
+def test_an_edge_across_blocks_pulls_both_ends(spark):
+    cells = [(0, 0, 1, 0.0, 0.0), (0, 0, 2, 1.0, 0.0), (0, 1, 3, 5.0, 6.0)]
+    placed = spark.createDataFrame(cells, "unit bigint, block bigint, cell_id bigint, x double, y double")
+    pulls = spark.createDataFrame([(0, 1, 2, 0.5), (0, 2, 3, 0.25)], ["unit", "cell_id", "other", "weight"])
+    assert sorted(_block_edges(placed, pulls).drop("unit").collect()) == [
+        (0, 1, 2, 0.5, 1.0, 0.0),
+        (0, 2, 3, 0.125, 5.0, 6.0),
+        (1, 3, 2, 0.125, 1.0, 0.0),
+    ]
+
+
+def test_all_cells_of_a_block_repel_by_their_share_of_a_huge_unit():
+    drawn = Crowd(n_own=100, n_background=10, n_in_unit=100_000).draw(np.random.default_rng(0), (2_000_000,))
+    assert set(np.unique(drawn)) == set(range(110)) and 1800 < np.sum(drawn < 100) < 2200

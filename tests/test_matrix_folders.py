@@ -7,7 +7,7 @@ import pytest
 
 from cytoweave.queries import loading_sql
 from cytoweave.sources.matrix_folders import folder_store, load_folders, named_counts, read_folder_lines
-from cytoweave.sources.slice_folders import read_slice_folders
+from cytoweave.sources.slice_folders import ingest_slices, read_slice_folders, spot_overview, stored_slice
 from cytoweave.sources.slices import with_image_positions
 from cytoweave.sources.tables import SCHEMAS, require_columns
 from tests.compare import assert_same_rows, frame_of, run_sql
@@ -74,3 +74,34 @@ def test_slice_folders_become_the_input_tables_of_the_spot_job(spark, tmp_path):
     assert sorted(tables["spot_counts"].filter("slice_id = 0").collect()) == [
         (0, "AAA-1", "Qelm", 5), (0, "CCC-1", "A2", 7)
     ]
+
+
+def test_slices_are_checked_stored_apart_and_replaced_alone(spark, tmp_path):
+    def deliver(root: str, folder: str, **changes: str):
+        # The positions and scale factors are broken on purpose.
+        files = {
+            "genes.tsv": "A1\tQelm\nA2\tZuvr\n",
+            "barcodes.tsv": "A\nB\nC\nD\n",
+            "matrix.mtx": "2 4 3\n1 1 5\n2 1 7\n9 2 1\n",
+            "positions.csv": " A,-1.50,2,x,y\r\nA,9,9\nB,1e3, 4\nC,3.\nd,1,1\n",
+            "scale_factors.json": '{"spot": 90,\n "hires": "0.2", "more": {"lowres": 1}}',
+        }
+        (tmp_path / root / folder).mkdir(parents=True)
+        for name, text in files.items():
+            (tmp_path / root / folder / name).write_text(changes.get(name.partition(".")[0], text))
+
+    store = str(tmp_path / "store")
+    deliver("first", "front")
+    deliver("first", "rear")
+    deliver("first", "cut off", matrix="2 4 3\n")
+    deliver("second", "rear", matrix="2 4 1\n1 2 3\n", scale_factors='{"spot": 90')
+    for root in ("first", "second"):
+        tables = ingest_slices(spark, str(tmp_path / root), store)
+
+    spots = {row[:2]: row[2:] for row in spot_overview(tables).collect()}
+    assert len(spots) == 8
+    assert spots["front", 1] == ("A", 12, 2, -1.5, 2.0, 90.0, None, None)
+    assert spots["rear", 2] == ("B", 3, 1, None, None, None, None, None)
+    reasons = dict(tables["quarantine"].filter("folder != 'rear'").groupBy("reason").count().collect())
+    assert reasons == {"size_mismatch": 1, "position_out_of_range": 1, "unusable_position": 2, "missing_position": 1}
+    assert [row.umis for row in stored_slice(spark, store, "rear")["counts"].collect()] == [3]

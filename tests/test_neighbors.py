@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from cytoweave.operators import graphs
+from cytoweave.operators import graphs, neighbors
+from cytoweave.operators import neighbor_descent as descent
 from cytoweave.operators.neighbors import PointIndex, Tiling, neighbor_lists
 from cytoweave.queries import neighborhoods
 from cytoweave.runtime import materialize
@@ -44,15 +45,52 @@ def test_outside_queries_find_more_neighbors_than_a_bucket_holds(spark):
     np.testing.assert_array_equal(np.vstack(found["neighbors"]), np.argsort(dense.distances(queries, points))[:, :70])
 
 
-def test_approximate_search_reaches_its_recall_on_unstructured_points(spark):
-    points = np.random.default_rng(2).normal(size=(2000, 30))
-    tiling = Tiling(bucket_points=50, tile_points=200)
-    found = neighbor_lists(points_frame(spark, {0: points}), 20, 0.95, tiling).toPandas().sort_values("cell_id")
-    apart = dense.distances(points, points)
-    np.testing.assert_allclose(
-        np.vstack(found["distances"]), np.take_along_axis(apart, np.vstack(found["neighbors"]), 1)
-    )
-    assert 0.93 <= (np.vstack(found["distances"])[:, 1:] <= np.sort(apart)[:, 19:20] + 1e-12).mean() < 1
+def test_lists_are_exact_on_both_sides_of_the_tile_limit_and_buckets_ignore_larger_units(spark):
+    random = np.random.default_rng(5)
+    units = {unit: random.normal(size=(size, 30)) for unit, size in enumerate([64, 65, 140, 900])}
+    index = PointIndex(points_frame(spark, units), FINE_TILING)
+    found = index.search(12).toPandas().sort_values("cell_id")
+    for unit, points in units.items():
+        lists = np.vstack(found.loc[found["unit"] == unit, "neighbors"]) - unit * 100_000
+        np.testing.assert_array_equal(lists[:, 1:], dense.nearest_others(points, 11))
+
+    def buckets(located) -> list[int]:
+        return list(located.toPandas().sort_values("cell_id")["bucket"].factorize()[0])
+
+    alone = PointIndex(points_frame(spark, {7: units[2]}), FINE_TILING)
+    assert buckets(alone.located) == buckets(index.located.filter("unit = 2"))
+
+
+def test_descent_reaches_its_recall_on_unstructured_points_in_near_linear_work(spark, monkeypatch):
+    compared, nearest, closer_pairs = spark.sparkContext.accumulator(0), neighbors._nearest, descent._closer_pairs
+
+    def counting_nearest(probes, members, k):
+        compared.add(len(probes.cell_id) * len(members.cell_id))
+        return nearest(probes, members, k)
+
+    def counting_pairs(members):
+        compared.add(int(np.sum(np.unique(members.pivot, return_counts=True)[1] ** 2)))
+        return closer_pairs(members)
+
+    monkeypatch.setattr(neighbors, "_nearest", counting_nearest)
+    monkeypatch.setattr(descent, "_closer_pairs", counting_pairs)
+    work = []
+    for size in (1100, 4400):
+        points, compared.value = np.random.default_rng(2).normal(size=(size, 30)), 0
+        found = descent.NeighborDescent()(points_frame(spark, {0: points}), 20).toPandas().sort_values("cell_id")
+        apart, reported = dense.distances(points, points), np.vstack(found["distances"])
+        np.testing.assert_allclose(reported, np.take_along_axis(apart, np.vstack(found["neighbors"]), 1))
+        assert (np.diff(reported) > 0).all()
+        assert (reported[:, 1:] <= np.sort(apart)[:, 19:20] + 1e-12).mean() >= 0.95
+        work.append(compared.value)
+    assert 0 < work[1] <= 6 * work[0]
+
+
+def test_descent_gives_full_lists_among_copies_and_in_tiny_units(spark):
+    units = {-1: with_copies(planted_points(600, 4, 3)[0]), 2: np.eye(3), 3: np.zeros((1, 3))}
+    search = descent.NeighborDescent(tiling=Tiling(bucket_points=8, fanout=12, tile_points=64, kmeans_steps=1))
+    for row in search(points_frame(spark, units), 12).collect():
+        assert row.neighbors[0] == row.cell_id and len(set(row.neighbors)) == min(12, len(units[row.unit]))
 
 
 def test_approximate_graph_of_the_atlas(spark, data_dir):
@@ -72,6 +110,15 @@ def test_shared_neighbors_when_popular_cells_are_split(spark, monkeypatch):
     np.testing.assert_allclose(found, np.triu(dense.overlap_graph(points)))
 
 
+def test_a_graph_with_folded_copies_unfolds_into_the_full_one(spark):
+    points = with_copies(planted_points(450, 3, 5)[0])
+    graph = graphs.graph_with_folded_copies(neighbor_lists(points_frame(spark, {0: points}), 20))
+    edges, found = graph.unfolded().toPandas(), np.zeros((450, 450))
+    np.add.at(found, (edges["src"], edges["dst"]), edges["weight"])
+    np.testing.assert_allclose(found, np.triu(dense.overlap_graph(points)))
+    assert graph.edges.count() < len(edges) - 5000
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
 def test_fuzzy_graph(spark, request, folder):
     folder = request.getfixturevalue(folder)

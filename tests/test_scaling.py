@@ -4,12 +4,14 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cytoweave import runtime
 from cytoweave.functions.geometry import hilbert_index
 from cytoweave.operators.ordering import exact_quantiles, with_position, with_position_in_group
 from cytoweave.queries import loading, markers, neighborhoods, quality, tissue
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -54,6 +56,23 @@ def test_every_way_of_a_lookup_is_a_plain_join(spark, monkeypatch, constant_byte
         assert lookup.attach(rows, how).orderBy("id").collect() == joined.orderBy("id").collect()
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_only_a_hot_key_is_spread_over_tasks(spark, many_partitions, how):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id % 500) AS k")
+    table = spark.range(400).selectExpr("id AS k", "-id AS v").hint("merge")
+    joined = runtime.join_skewed(rows, table, ["k"], how)
+    assert_same_rows(joined, rows.join(table, "k", how))
+    tasks = joined.select("k", F.spark_partition_id()).distinct().groupBy("k").count()
+    assert {k for k, n_tasks in tasks.collect() if n_tasks > 1} == (set() if how == "left_anti" else {0})
+
+
+def test_compared_groups_are_chosen_before_counts_are_shuffled(spark, tiny_dir, capsys):
+    markers.markers_between_groups(spark, tiny_dir).explain()
+    plan = capsys.readouterr().out
+    above_count_scans = [part.rpartition("Exchange hash")[2] for part in plan.split("GreaterThan(umis,0)")[:-1]]
+    assert above_count_scans and all("LeftSemi" in part for part in above_count_scans)
+
+
 @pytest.mark.parametrize("length", [3, 3000])
 def test_a_lookup_without_keys_gives_its_row_to_all(spark, length):
     lookup = runtime.Lookup(spark.range(length).agg(F.collect_list("id").alias("all")), [])
@@ -87,7 +106,12 @@ def test_the_curve_visits_every_bin_by_single_steps(spark):
     [loading.fetch_features, quality.qc_violins, markers.all_markers, neighborhoods.snn_graph, tissue.bead_grid_bins],
     ids=lambda report: report.__name__,
 )
-def test_plans_have_no_cross_join_single_partition_or_row_by_row_python(spark, tiny_dir, capsys, report):
+def test_no_stage_has_a_cross_join_single_partition_or_row_by_row_python(spark, tiny_dir, capsys, monkeypatch, report):
+    def explain_and_write(writer, *arguments, write=DataFrameWriter.parquet):
+        writer._df.explain()
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
     report(spark, tiny_dir).explain()
     plan = capsys.readouterr().out
     assert not any(step in plan for step in ("Cartesian", "NestedLoop", "SinglePartition", "BatchEvalPython"))

@@ -1,5 +1,7 @@
 """Saving, restoring and upserting."""
 
+import shutil
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,12 +11,24 @@ from pyspark.sql import functions as F
 from cytoweave import Dataset
 from cytoweave.operators.metadata import attach_assay
 from cytoweave.operators.normalize import log_normalized
+from cytoweave.queries.loading import upsert_topup_counts
+from cytoweave.queries.loading_sql import TOPPED_UP_COUNTS
 from cytoweave.sources.count_store import CountStore
 from cytoweave.sources.datasets import load_dataset, save_dataset
 from cytoweave.sources.slices import load_slices, read_slice, slice_report, slice_store
-from cytoweave.sources.store import IncompleteSaveError, UpsertFolder, load_tables, newest_by_key, save_tables
+from cytoweave.sources.store import (
+    CELL_PART,
+    IncompleteSaveError,
+    SaveFolder,
+    UpsertFolder,
+    cell_part,
+    load_tables,
+    newest_by_key,
+    save_tables,
+    touched_parts,
+)
 from cytoweave.sources.tables import SchemaError, read_atlas, read_spots, read_table, read_tables
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 
 
 def parts(dataset: Dataset) -> dict:
@@ -83,19 +97,52 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
 
 
 def test_a_topup_renormalises_only_its_cells_and_only_once(spark, tmp_path):
-    def rows(*triplets):
-        return spark.createDataFrame(list(triplets), "cell_id bigint, gene_idx bigint, umis bigint")
+    def rows(day, *triplets):
+        run = spark.createDataFrame(list(triplets), "cell_id bigint, gene_idx bigint, umis bigint")
+        return run.withColumn("sequenced_at", F.timestamp_seconds(F.lit(86_400 * day)))
 
     store = CountStore(spark, tmp_path)
-    store.add(rows((1, 1, 2), (1, 2, 2), (2, 1, 7)), "first")
+    store.add(rows(1, (1, 1, 2), (1, 2, 2), (2, 1, 7)), "first")
     for _ in range(2):
-        store.add(rows((1, 2, 1), (1, 3, 2), (1, 3, 3)), "top-up")
+        store.add(rows(2, (1, 2, 1), (1, 3, 2), (1, 3, 3)), "top-up")
     stored = store.read().toPandas().sort_values(["cell_id", "gene_idx"])
     assert list(stored["umis"]) == [2, 3, 5, 7]
     assert list(stored["outcome"]) == ["kept", "updated", "inserted", "kept"]
     np.testing.assert_allclose(np.expm1(stored["value"]), [2000, 3000, 5000, 10000])
 
 
+def test_new_and_rewritten_count_files_give_what_loading_at_once_gives(spark, awkward_dir, tmp_path):
+    rows, inbox = pq.read_table(f"{awkward_dir}/droplet_counts.parquet"), tmp_path / "droplet_counts.parquet"
+    first, second, third = np.array_split(np.random.default_rng(0).permutation(len(rows)), 3)
+    for name in ("droplets.parquet", "genes.parquet"):
+        shutil.copyfile(f"{awkward_dir}/{name}", tmp_path / name)
+    inbox.mkdir()
+
+    for name, chosen in (("a", first), ("a", np.append(first, second)), ("b [new]", third)):
+        pq.write_table(rows.take(chosen), inbox / f"{name}.parquet")
+        stored = upsert_topup_counts(spark, str(tmp_path), tmp_path / "out")
+    assert_same_rows(stored, run_sql(TOPPED_UP_COUNTS, awkward_dir))
+    assert SaveFolder(spark, tmp_path / "out").latest().properties["live"] == [3, 4, 5, 6]
+    upsert_topup_counts(spark, str(tmp_path), tmp_path / "out")
+    assert SaveFolder(spark, tmp_path / "out").next_number() == 7
+
+
+def test_small_deliveries_neither_rewrite_a_large_save_nor_open_its_other_parts(spark, tmp_path):
+    def cells(n_cells, delivery):
+        return spark.range(n_cells).selectExpr("id AS cell_id", f"hash(id, {delivery}) AS v").select("*", cell_part())
+
+    folder = UpsertFolder(spark, tmp_path, newest_by_key(rows=[CELL_PART, "cell_id"]), CELL_PART, max_deltas=2)
+    for delivery, n_cells in enumerate([8000, 3, 3]):
+        folder.apply({"rows": cells(n_cells, delivery)})
+    assert folder.folder.latest().properties["live"] == [1, 3]
+
+    touched = touched_parts(folder.tables()["rows"], cells(3, 0), CELL_PART)
+    for untouched in tmp_path.glob(f"v00001/rows/{CELL_PART}=[1-9]/*.parquet"):
+        untouched.unlink()
+    assert touched.count() == 1024
+    assert_same_rows(touched.filter("cell_id < 3"), cells(3, 2))
+
+
 def test_loading_a_slice_again_replaces_only_that_slice(spark, awkward_dir, tmp_path):
     slices, spots, counts, *beads = read_tables(
         spark, awkward_dir, "slices", "spots", "spot_counts", "beads", "bead_counts"
