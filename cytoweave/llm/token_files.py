@@ -26,13 +26,14 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cytoweave.arrow import Columns, map_rows, ragged
 from cytoweave.llm.documents import keyed_texts, whole_text
 from cytoweave.llm.encoding import Encoder
 from cytoweave.llm.words import pieces
+from cytoweave.sources.store import Files
 
 BATCH_TOKENS = 1 << 19
 ENCODED_PIECE_BYTES = 4 << 20
@@ -74,6 +75,7 @@ def write_token_files(
     share an id are all written, in a repeatable order. Without rows the manifest is empty.
     """
     spark, definition = docs.sparkSession, Path(tokenizer).read_text(encoding="utf-8")
+    folder = Files(spark, folder).qualified(folder)
     fits_16_bits = max(Encoder(definition).n_ids - 1, layout.end_id, layout.pad_id) < 1 << 16
     id_type, shared_definition = np.dtype("<u2" if fits_16_bits else "<u4"), spark.sparkContext.broadcast(definition)
 
@@ -94,7 +96,7 @@ def write_token_files(
     files = ordered.mapInArrow(write, "file_no bigint, file string, n_tokens bigint")
     files = files.withColumn("n_sequences", F.ceil(F.col("n_tokens") / layout.sequence_length))
 
-    def before(count: str):
+    def before(count: str) -> Column:
         return F.sum(count).over(Window.orderBy("file_no")) - F.col(count)
 
     manifest = files.withColumns({"first_token": before("n_tokens"), "first_sequence": before("n_sequences")})
@@ -112,6 +114,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     ``ids`` holds the tokens, the end id included, as little-endian unsigned 32-bit integers.
     """
+    folder = Files(spark, folder).qualified(folder)
 
     def read(files: Iterator[Columns]) -> Iterator[dict]:
         for entry in files:
