@@ -11,9 +11,8 @@ WITH rules(verdict, domain, folder) AS (
            ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')
 ),
 parsed AS (
-    SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS parts,
-           translate(parts.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host, parts.path AS path
-    FROM pages
+    SELECT page_id, translate(host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host, path
+    FROM (SELECT *, unnest(regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path'])) FROM pages)
 )
 SELECT page_id, host, path, domain || folder AS rule, coalesce(verdict, 'allow') AS verdict
 FROM parsed LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, folder)
