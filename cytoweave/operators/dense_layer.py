@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cytoweave.arrow import Columns, Output, map_rows
 from cytoweave.operators.blocks import CellBlocks
-from cytoweave.runtime import checkpoint
+from cytoweave.runtime import checkpoint, fits_broadcast
 
 FEATURES_AT_ONCE = 256
 MAX_BROADCAST_MODEL_ROWS = 100_000
@@ -82,7 +82,8 @@ class DenseLayer:
         parameters = [name for name in self.model.columns if name not in ("unit", "feature")]
         ordered = F.sort_array(F.collect_list(F.struct("feature", *parameters)))
         models, packed = self.model.groupBy("unit").agg(ordered.alias("model")), self.blocks.packed
-        if self.model_rows <= MAX_BROADCAST_MODEL_ROWS:
+        has_arrays = any(kind.startswith("array") for _, kind in self.model.dtypes)
+        if self.model_rows <= MAX_BROADCAST_MODEL_ROWS and (not has_arrays or fits_broadcast(self.model)):
             return packed.join(F.broadcast(models), "unit")
         copies = packed.select("unit", "task").distinct().join(models, "unit")
         return packed.repartition(self.blocks.n_tasks, "unit", "task").join(copies.hint("merge"), ["unit", "task"])

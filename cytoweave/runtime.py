@@ -115,12 +115,16 @@ def once(step: Callable[[], Any]) -> Callable[[], Any]:
 def attach(frame: DataFrame, table: DataFrame, keys: Sequence[str], how: JoinKind = "inner") -> DataFrame:
     """Join `table` onto `frame`. It is stored and measured, then broadcast if it is small and shuffled if not."""
     stored = materialize(table)
-    n_bytes = stored.agg(F.sum(_byte_size(F.struct("*"), stored.schema))).first()[0] or 0
-    if n_bytes <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(stored):
         return frame.join(F.broadcast(stored), list(keys), how)
     return join_skewed(frame, stored, keys, how)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table that is cheap to read takes at most `MAX_BROADCAST_BYTES` in memory."""
+    return (table.agg(F.sum(_byte_size(F.struct("*"), table.schema))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def join_skewed(frame: DataFrame, table: DataFrame, keys: Sequence[str], how: JoinKind = "inner") -> DataFrame:
     """A shuffled join in which a key with more rows of `frame` than one task's share is dealt over several tasks.
 
