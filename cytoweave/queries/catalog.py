@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,11 +41,11 @@ TOPICS = (
 )
 
 
-def reports() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``(spark, data_dir)`` that the `TOPICS` define."""
+def reports(topics: Sequence[ModuleType] = TOPICS) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of ``(spark, data_dir)`` that the `topics` define."""
     return {
         name: function
-        for module in TOPICS
+        for module in topics
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
