@@ -12,6 +12,7 @@ import pytest
 
 import corpus_pipeline
 from cytoweave.llm import queries
+from cytoweave.llm.__main__ import main
 from cytoweave.llm.documents import read_corpus_table
 from cytoweave.llm.queries_sql import EXACT_COPIES, URL_VERDICTS
 from cytoweave.llm.token_files import read_token_files
@@ -95,8 +96,9 @@ def test_license_findings(spark, data_dir, rows):
         assert (found.first_word is None) == (found.n_base == 0) and (found.score > 0) == bool(found.labels)
 
 
-def test_shuffled_shards(spark, data_dir, rows):
-    placed = queries.shuffled_shards(spark, data_dir)
+def test_shuffled_shards_from_the_command_line(spark, data_dir, rows, tmp_path):
+    main(["shuffled-shards", data_dir, str(tmp_path / "report")])
+    placed = spark.read.parquet(str(tmp_path / "report"))
     described = [(doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows", None) for doc_id, text in rows]
     assert tally(placed, "doc_id", "size", "text_crc32", "law", "grown_shard") == Counter(described)
     assert set(tally(placed, "shard", "slot")) == {(number % 8, number // 8) for number in range(len(rows))}
