@@ -91,6 +91,18 @@ class CellBlocks:
         sums = map_rows(self.packed, add_up, ", ".join(fields))
         return sums.groupBy("unit", "feature").agg(*summed("n_detected", *terms))
 
+    def tallies(self) -> DataFrame:
+        """Per block, ``feature`` and distinct positive count ``umis``: the number ``n`` of cells that have it."""
+
+        def tally(blocks: Iterator[Columns]) -> Output:
+            for block in blocks:
+                levels, level_no = np.unique(block.umis, return_inverse=True)
+                columns = np.repeat(np.arange(len(block.features)), np.diff(block.starts))
+                cases, n = np.unique(columns * len(levels) + level_no, return_counts=True)
+                yield {"feature": block.features[cases // len(levels)], "umis": levels[cases % len(levels)], "n": n}
+
+        return map_rows(self.packed, tally, f"feature {self.feature_type}, umis double, n bigint")
+
     def as_dataset(self) -> Dataset:
         """The cells and their counts, keyed by ``cell_id``."""
         features = self.packed.select(F.explode("features").alias("feature")).distinct()

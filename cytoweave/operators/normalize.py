@@ -10,6 +10,7 @@ from cytoweave.arrow import Columns
 from cytoweave.dataset import DATA, Dataset
 from cytoweave.functions.expression import SCALE_CAP, SCALE_FACTOR, log_level, standardised
 from cytoweave.functions.statistics import sparse_variance
+from cytoweave.operators.blocks import CellBlocks
 from cytoweave.runtime import Lookup
 
 
@@ -48,6 +49,20 @@ def scaling_model(layer: DataFrame, feature_key: str, n_cells: int) -> DataFrame
     return moments.select(feature_key, "mean", F.coalesce(F.sqrt("variance"), F.lit(0.0)).alias("sd"))
 
 
+def block_scaling_model(blocks: CellBlocks) -> DataFrame:
+    """The `scaling_model` of each ``unit``'s log-normalised counts, from sums that are taken inside the blocks."""
+
+    def logged(block: Columns) -> np.ndarray:
+        return np.log1p(block.umis / block.depths[block.rows] * SCALE_FACTOR)
+
+    sums = blocks.units.attach(blocks.feature_sums(total=logged, squares=lambda block: logged(block) ** 2))
+    mean = F.col("total") / F.col("unit_cells")
+    spread = F.col("squares") - mean * F.col("total")
+    # What is left of a constant feature's squares is rounding.
+    sd = F.when(spread > 1e-12 * F.col("squares"), F.sqrt(spread / (F.col("unit_cells") - 1))).otherwise(0.0)
+    return sums.select("unit", "feature", mean.alias("mean"), sd.alias("sd"))
+
+
 def with_scaled_values(values: DataFrame, model: DataFrame, feature_key: str) -> DataFrame:
     """Add ``scaled``, the capped z-score of ``value`` (null meaning 0), and ``scaled_zero``, that of an absent row."""
     mean, sd = F.col("mean"), F.col("sd")

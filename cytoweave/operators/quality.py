@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cytoweave.dataset import COUNTS, Dataset
+from cytoweave.dataset import Dataset
 from cytoweave.functions.columns import summed, type_of
 from cytoweave.functions.expression import name_matches
 from cytoweave.functions.statistics import bit_page, distinct_on_page
-from cytoweave.operators.counts import of_listed_cells, with_stored_counts
+from cytoweave.operators.counts import with_stored_counts
 from cytoweave.operators.subset import filter_cells, keep_cells, keep_features
 from cytoweave.runtime import Lookup, materialize
 
@@ -90,15 +90,12 @@ def filter_min_support(dataset: Dataset, min_features: int = 200, min_cells: int
 
     Each filter runs once, so a kept cell may end with fewer features. A limit of 0 turns its filter off.
     """
-    key, counts = list(dataset.cell_key), dataset.counts
     if min_features > 0:
-        # Thin cells go before the counts are stored, so that later steps need not join them with the cells again.
-        is_rich = F.count("*").over(Window.partitionBy(*key)) >= min_features
-        counts = materialize(counts.withColumn("_is_rich", is_rich).filter("_is_rich").drop("_is_rich"))
-        rich = of_listed_cells(dataset.cells, counts.select(*key).distinct(), key)
-        dataset = keep_cells(dataset, rich).with_layer(COUNTS, counts)
-    else:
-        dataset = with_stored_counts(dataset)
+        packed = dataset.with_cells(dataset.cells.select(*dataset.cell_key, F.struct("*").alias("row")))
+        rich = with_cell_totals(packed).cells.filter(F.col("n_feature") >= min_features)
+        dataset = keep_cells(dataset, materialize(rich.select("row.*")))
+    # Thin cells go before the counts are stored, so that later steps need not join them with the cells again.
+    dataset = with_stored_counts(dataset)
     if min_cells > 0:
         common = dataset.counts.groupBy(dataset.feature_key).count().filter(F.col("count") >= min_cells)
         dataset = keep_features(dataset, common)

@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytoweave.dataset import Dataset
-from cytoweave.functions.columns import long_zero
-from cytoweave.functions.expression import log_level
 from cytoweave.functions.vectors import leading_dims
 from cytoweave.operators.blocks import CellBlocks
 from cytoweave.operators.clustering import find_clusters
@@ -20,7 +18,7 @@ from cytoweave.operators.layout import neighbor_layout
 from cytoweave.operators.metadata import add_metadata
 from cytoweave.operators.neighbor_descent import NeighborDescent
 from cytoweave.operators.neighbors import NeighborSearch, neighbor_lists
-from cytoweave.operators.normalize import scaled_block, scaling_model
+from cytoweave.operators.normalize import block_scaling_model, scaled_block
 from cytoweave.operators.pca import Components, embed_all_cells, fit_components, fit_joint_components
 from cytoweave.operators.variable import rank_variable_features, union_ranked_lists
 from cytoweave.runtime import collect_bounded, concurrently, materialize
@@ -51,12 +49,10 @@ class Reduction:
 
 def scaled_variable_layer(blocks: CellBlocks, n_features: int = 2000) -> tuple[DenseLayer, DataFrame]:
     """The log-normalised, scaled layer of an undivided dataset's most variable features, and the whole ranking."""
-    counts, n_cells = blocks.counts(), blocks.sizes.total
-    values = counts.withColumn("value", log_level(F.col("umis"), F.col("n_count")))
     ranking, scaling = concurrently(
-        counts.sparkSession,
-        lambda: rank_variable_features(counts, "feature", n_cells),
-        lambda: materialize(scaling_model(values, "feature", n_cells).withColumn("unit", long_zero())),
+        blocks.cells.sparkSession,
+        lambda: rank_variable_features(blocks.tallies(), "feature", blocks.sizes.total),
+        lambda: materialize(block_scaling_model(blocks)),
     )
     model = scaling.join(ranking.filter(F.col("rank") <= n_features), "feature", "left_semi")
     return DenseLayer(blocks, model, scaled_block, n_features), ranking
