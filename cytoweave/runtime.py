@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DataType, IntegralType, StringType, StructType
 
+from cytoweave.functions.columns import type_of
+
 MAX_MODEL_ROWS = 1_000_000
 MAX_CONSTANT_BYTES = 400
 MAX_BROADCAST_ROWS = 100_000
@@ -129,11 +131,14 @@ def join_skewed(frame: DataFrame, table: DataFrame, keys: Sequence[str], how: Jo
     """A shuffled join in which a key with more rows of `frame` than one task's share is dealt over several tasks.
 
     Such keys are found on a sample, and there can't be more of them than tasks. Only their rows of `table` are copied.
-    The sample decides where rows are joined, never which.
+    The sample decides where rows are joined, never which. A stream can't be sampled and is joined as it is.
     """
-    n_tasks, key = task_count(frame.sparkSession), F.xxhash64(*keys)
-    sizes = frame.select(key.alias("key")).sample(SKEW_SAMPLE, seed=0).rollup("key").count()
-    largest = dict(sizes.orderBy(F.desc("count"), "key").take(n_tasks + 1))
+    # Both sides must agree on which keys are hot, and equal numbers of different types hash differently.
+    key = F.xxhash64(*(F.col(name).try_cast(type_of(frame, name)) for name in keys))
+    n_tasks, largest = task_count(frame.sparkSession), {}
+    if not frame.isStreaming:
+        sizes = frame.select(key.alias("key")).sample(SKEW_SAMPLE, seed=0).rollup("key").count()
+        largest = dict(sizes.orderBy(F.desc("count"), "key").take(n_tasks + 1))
     share = max(largest.pop(None, 0) / n_tasks, MIN_HOT_SAMPLED_ROWS)
     hot = [hashed for hashed, size in largest.items() if size > share]
     if not hot:

@@ -59,7 +59,7 @@ def test_every_way_of_a_lookup_is_a_plain_join(spark, monkeypatch, constant_byte
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_only_a_hot_key_is_spread_over_tasks(spark, many_partitions, how):
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id % 500) AS k")
-    table = spark.range(400).selectExpr("id AS k", "-id AS v").hint("merge")
+    table = spark.range(400).selectExpr("int(id) AS k", "-id AS v").hint("merge")
     joined = runtime.join_skewed(rows, table, ["k"], how)
     assert_same_rows(joined, rows.join(table, "k", how))
     tasks = joined.select("k", F.spark_partition_id()).distinct().groupBy("k").count()
