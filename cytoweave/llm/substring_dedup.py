@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 
 from cytoweave.llm.documents import covered_spans, doc_id, keyed_texts, row_key, whole_text, with_texts, words_in_spans
 from cytoweave.llm.suffix_trees import Subtrees, path_depths, split_levels, suffix_paths, window_anchors
-from cytoweave.llm.words import SPACED, distinct, map_texts, mix, pieces, run_starts, split_words
+from cytoweave.llm.words import SPACED, distinct, map_texts, mix, pieces, run_starts, split_words, stream_texts
 from cytoweave.runtime import attach, join_skewed, materialize, task_count
 
-GROUP_SUFFIXES = 500_000
+GROUP_SUFFIXES = 300_000
 PREFIXES_PER_GROUP = 4
 SAMPLED_PER_CROWDED_PREFIX = 32
 MAX_SHIPPED_PREFIXES = 4_000_000
-_PACKED_PIECE_BYTES = 4 << 20
+_PACKED_PIECE_BYTES = 2 << 20
 _LAST_RANK = np.iinfo(np.int64).max
 
 
@@ -127,7 +127,7 @@ def _crowded_prefixes(suspects: DataFrame, window: int, limit: int) -> np.ndarra
             prefixes, counts = np.unique(suffixes["path"][_lots(suffixes) % one_in == 0], return_counts=True)
             yield pa.record_batch({"prefix": prefixes.view(np.int64), "n": counts * one_in})
 
-    sizes = suspects.mapInArrow(tally, "prefix bigint, n bigint").groupBy("prefix").agg(F.sum("n").alias("n"))
+    sizes = stream_texts(suspects, tally, "prefix bigint, n bigint").groupBy("prefix").agg(F.sum("n").alias("n"))
     return np.sort(sizes.filter(F.col("n") > limit).toArrow()["prefix"].to_numpy().view(np.uint64))
 
 
@@ -158,7 +158,7 @@ def _marked_windows(suspects: DataFrame, window: int) -> DataFrame:
         found = {name: suffixes[name][reported] for name in ("text_no", "rank", "start")}
         return pa.table(found | {"start": found["start"].astype(np.int32), "spread_node": spread})
 
-    groups = suspects.mapInArrow(deal, "group int, pack binary").repartitionById(n_tasks, "group").groupBy("group")
+    groups = stream_texts(suspects, deal, "group int, pack binary").repartitionById(n_tasks, "group").groupBy("group")
     found = materialize(groups.applyInArrow(mark, "text_no bigint, rank bigint, start int, spread_node bigint"))
     local_firsts = found.filter("spread_node IS NOT NULL")
     firsts = local_firsts.groupBy("spread_node").agg(F.min("rank").alias("first"))

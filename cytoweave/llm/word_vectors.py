@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from cytoweave.arrow import Columns, fold_groups
 from cytoweave.llm.documents import whole_text
-from cytoweave.llm.words import SPACED, Words, mix, pieces, split_words
+from cytoweave.llm.words import SPACED, Words, mix, pieces, split_words, stream_texts
 
 N_ROWS = 1 << 15
 N_DIMS = 32
@@ -49,7 +49,7 @@ def learn_context_vectors(docs: DataFrame) -> np.ndarray:
     def add(parts: Iterator[Columns]) -> Iterator[dict]:
         yield {"sums": [sum(part.sums for part in parts)]}
 
-    counted = docs.select(whole_text().alias("text")).mapInArrow(count, "stripe bigint, sums binary")
+    counted = stream_texts(docs.select(whole_text().alias("text")), count, "stripe bigint, sums binary")
     stripes = np.zeros((N_STRIPES, N_ROWS * N_DIMS // N_STRIPES))
     for row in fold_groups(counted, ["stripe"], add, "sums binary").collect():
         stripes[row.stripe] = np.frombuffer(row.sums)

@@ -16,7 +16,9 @@ from pyspark.sql.types import StructType
 from cytoweave.arrow import to_batch
 from cytoweave.llm.documents import NON_ALPHANUMERIC, WHITE_SPACE
 
+BATCH_BYTES = 8 << 20
 PIECE_BYTES = 1 << 19
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BLANK = ord(" ")
 # The increment and the two multipliers of the SplitMix64 generator.
 _GAMMA, _FIRST_FACTOR, _SECOND_FACTOR = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
@@ -121,6 +123,16 @@ def pieces(batches: Iterable[pa.RecordBatch], n_bytes: int = PIECE_BYTES) -> Ite
         yield from (batch[first:end] for first, end in pairwise([*cuts.tolist(), len(batch)]))
 
 
+def stream_texts(frame: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
+    """`mapInArrow` for rows with texts, of which Spark's usual batches would hold several times 64 MB in each task.
+
+    A session that has no limit of its own on the bytes of a batch is given one of `BATCH_BYTES`.
+    """
+    settings = frame.sparkSession.conf
+    settings.set(_BATCH_LIMIT, settings.get(_BATCH_LIMIT, str(BATCH_BYTES)))
+    return frame.mapInArrow(run, schema)
+
+
 def map_texts(frame: DataFrame, kernel: Callable[[pa.RecordBatch], Mapping[str, Any]], added: str) -> DataFrame:
     """Replace ``text`` by the columns that `kernel` computes from each of its `pieces`. Nothing is shuffled."""
     carried = [field for field in frame.schema if field.name != "text"]
@@ -131,4 +143,4 @@ def map_texts(frame: DataFrame, kernel: Callable[[pa.RecordBatch], Mapping[str,
         for piece in pieces(batches):
             yield to_batch(dict(zip(piece.column_names, piece.columns)) | kernel(piece), arrow_schema)
 
-    return frame.mapInArrow(run, schema)
+    return stream_texts(frame, run, schema)
