@@ -53,7 +53,7 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     """The ``spans`` that `remove_repeats` removes, for each ``row_key`` that has any."""
     if window < 1:
         raise ValueError("A window must hold at least one word.")
-    texts = keyed_texts(docs).withColumn("digest", F.unhex(F.md5("text")))
+    texts = keyed_texts(docs).withColumn("digest", F.unhex(F.sha2("text", 256)))
     rows = map_texts(texts, lambda piece: _distinct_anchors(piece, window), "n_words bigint, anchors array<bigint>")
     rows = rows.filter(F.col("n_words") >= window).withColumn("rank", F.coalesce("row_key.doc_id", F.lit(_LAST_RANK)))
     rows = materialize(rows.withColumn("text_no", F.monotonically_increasing_id()))

@@ -27,6 +27,7 @@ def test_held_out_documents_are_classified_and_their_labels_never_used(spark, da
 
 
 def test_odd_rows_are_scored_by_their_whole_text_alone(spark):
+    # The junk is made up for the test.
     rows = [(number, prose(60, number) if number % 2 else f"SPAM{number}!!! " * 60) for number in range(60)]
     rows += [(100, prose(60, 100) + " SPAM!!!" * 50_000), *odd_rows()]
     marks = [(number, number % 2) for number in range(60)] + [(1, 1), (3, None), (5, 7), (None, 0), (5000, 0)]

@@ -106,7 +106,7 @@ def test_shuffled_shards_from_the_command_line(spark, data_dir, rows, tmp_path):
 
 @pytest.fixture(scope="module")
 def planted_dir(spark, tmp_path_factory):
-    """Clean documents 0 to 59, junk from 100, a near copy (200) of 0, a benchmark leak (201), and the odd rows."""
+    """Made-up documents: clean ones up to 59, junk from 100, a near copy (200), a leak (201) and the odd rows."""
     folder, item = tmp_path_factory.mktemp("corpus"), prose(20, 7000)
     rows = [(number, prose(200, number), "abc"[number % 3]) for number in range(60)]
     rows += [(number, f"JUNK{number}!!! " * 80, "a") for number in range(100, 130)]
