@@ -34,7 +34,7 @@ AWKWARD_FOLDERS = {
 }
 AWKWARD_SLICE_FILES = {
     "positions.csv": "\tAAA-1,-0.5,7,extra\r\nAAA-1,1,1\nCCC-1,1234567890123,٣\nEMPTY-1\n",
-    "scale_factors.json": '{"spot": 1,\r\n\n "hires": NaN}',
+    "scale_factors.json": '{"spot": 1,\r\n\n "hires": "NaN"}',
 }
 
 

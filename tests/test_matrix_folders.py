@@ -94,7 +94,7 @@ def test_slices_are_checked_stored_apart_and_replaced_alone(spark, tmp_path):
     deliver("first", "front")
     deliver("first", "rear")
     deliver("first", "cut off", matrix="2 4 3\n")
-    deliver("second", "rear", matrix="2 4 1\n1 2 3\n", scale_factors='{"spot": 90')
+    deliver("second", "rear", matrix="2 4 1\n1 2 3\n", scale_factors='{"spot": 90, "hires": NaN}')
     for root in ("first", "second"):
         tables = ingest_slices(spark, str(tmp_path / root), store)
 
