@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 600_000
 # Made to tell apart tokenizers that mind case, white space or what stands next to a word.
 _PROBE = " The cat's  HAT,\tisn't\r\nit?! e.g. 3.14 x2 (naïve ΣΟΦΟΣ) 東京 a b J̌ under_score -- end. "
 

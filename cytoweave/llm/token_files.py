@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from cytoweave.arrow import Columns, map_rows, ragged
 from cytoweave.llm.documents import keyed_texts, whole_text
 from cytoweave.llm.encoding import Encoder
-from cytoweave.llm.words import pieces
+from cytoweave.llm.words import pieces, stream_texts
 from cytoweave.sources.store import Files
 
 BATCH_TOKENS = 1 << 19
@@ -75,15 +75,13 @@ def write_token_files(
     share an id are all written, in a repeatable order. Without rows the manifest is empty.
     """
     spark, definition = docs.sparkSession, Path(tokenizer).read_text(encoding="utf-8")
-    folder = Files(spark, folder).qualified(folder)
-    fits_16_bits = max(Encoder(definition).n_ids - 1, layout.end_id, layout.pad_id) < 1 << 16
-    id_type, shared_definition = np.dtype("<u2" if fits_16_bits else "<u4"), spark.sparkContext.broadcast(definition)
+    folder, shared_definition = Files(spark, folder).qualified(folder), spark.sparkContext.broadcast(definition)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
         encoder, file_no = Encoder(shared_definition.value, plain_special_tokens), TaskContext.get().partitionId()
-        name, packer = f"tokens-{file_no:06d}-{uuid.uuid4().hex}.arrow", _Packer(layout, id_type)
+        name, packer = f"tokens-{file_no:06d}-{uuid.uuid4().hex}.arrow", _Packer(layout, encoder.n_ids)
         texts = pieces(chain([first], batches), ENCODED_PIECE_BYTES)
         _write_file(folder, name, packer.pack((piece["doc_id"], *encoder.encode(piece["text"])) for piece in texts))
         yield pa.RecordBatch.from_pylist([{"file_no": file_no, "file": name, "n_tokens": packer.n_tokens}])
@@ -93,7 +91,7 @@ def write_token_files(
     order = F.asc_nulls_last("doc_id"), "text_hash"
     ranged = keyed_texts(docs).select("row_key.*", "text").repartitionByRange(n_files, *order)
     ordered = ranged.sortWithinPartitions(*order).select("doc_id", "text")
-    files = ordered.mapInArrow(write, "file_no bigint, file string, n_tokens bigint")
+    files = stream_texts(ordered, write, "file_no bigint, file string, n_tokens bigint")
     files = files.withColumn("n_sequences", F.ceil(F.col("n_tokens") / layout.sequence_length))
 
     def before(count: str) -> Column:
@@ -170,7 +168,8 @@ class TokenFile:
 class _Packer:
     """Cuts a stream of encoded documents into batches that, but for the last, have equally many sequences."""
 
-    def __init__(self, layout: TokenLayout, id_type: np.dtype) -> None:
+    def __init__(self, layout: TokenLayout, n_ids: int) -> None:
+        id_type = "<u2" if max(n_ids - 1, layout.end_id, layout.pad_id) < 1 << 16 else "<u4"
         self.n_tokens = 0
         self._layout = layout
         self._tokens, self._starts, self._doc_ids = np.zeros(0, id_type), np.zeros(0, int), pa.array([], pa.int64())
