@@ -83,7 +83,7 @@ def _links(sets: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFram
 
 
 def _prefixes(sets: DataFrame, min_collisions: int) -> DataFrame:
-    """The shared tokens of each set's ``prefix``, and as its ``centrality`` the summed length of all its lists.
+    """The shared tokens of each set's ``prefix``, and its ``centrality``, which every rare token lowers.
 
     Tokens that only one set has are the rarest and can't collide, so they just use up places in the prefix.
     """
@@ -91,8 +91,9 @@ def _prefixes(sets: DataFrame, min_collisions: int) -> DataFrame:
     postings = postings.selectExpr("set_no", "shiftleft(bigint(coordinate), 32) + value AS token")
     shared = postings.groupBy("token").count().filter("count > 1")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens")
-    counted = join_skewed(postings, shared, ["token"])
-    ranked = counted.groupBy("set_no").agg(by_rarity, F.sum("count").alias("centrality"))
+    # The sum of 1 - 1 / count, in whole numbers so that it doesn't depend on the order of the terms.
+    centrality = F.expr(f"sum({1 << 40} - {1 << 40} div count) AS centrality")
+    ranked = join_skewed(postings, shared, ["token"]).groupBy("set_no").agg(by_rarity, centrality)
     prefix = F.slice("tokens", 1, F.size("tokens") - min_collisions + 1).alias("prefix")
     return materialize(ranked.filter(F.size("tokens") >= min_collisions).select("set_no", "centrality", prefix))
 
@@ -106,7 +107,7 @@ def _with_leaders(prefixes: DataFrame) -> DataFrame:
 
 
 def _in_blocks(sets: DataFrame, party: Column) -> DataFrame:
-    """Deal each ``party`` into ``n_blocks`` of at most about `BLOCK_SETS` sets and `BLOCK_SHINGLES` shingles."""
+    """Deal each `party` into ``n_blocks`` of at most about `BLOCK_SETS` sets and `BLOCK_SHINGLES` shingles."""
     sets = sets.withColumn("party", party)
     n_blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("n_blocks")
     sets = attach(sets, sets.groupBy("party").agg(n_blocks).filter("n_blocks > 1"), ["party"], "left")
@@ -114,12 +115,21 @@ def _in_blocks(sets: DataFrame, party: Column) -> DataFrame:
 
 
 def _open_seats(parties: DataFrame) -> DataFrame:
-    """Seat each set in a tile with every block that shares one of its lists and may hold a link not yet implied."""
-    postings = parties.select("set_no", "party", "stray", "block", F.explode("prefix").alias("token"))
-    present = postings.select("token", "party", "stray", "block").distinct()
-    others = present.selectExpr("token", "party AS other_party", "block AS other")
-    meetings = present.drop("block").distinct().join(others, "token").filter("party != other_party OR stray")
-    seated = join_skewed(postings, meetings.select("token", "party", "other"), ["token", "party"])
+    """Seat each set in a tile with every ``other`` block that may hold a link not yet implied.
+
+    Under one leader, strays meet all blocks and the rest meet those of strays. Across leaders, a list must be shared.
+    """
+    met_by = "explode(if(stray, array(true, false), array(true))) AS stray"
+    own_blocks = parties.selectExpr("leader", "block AS other", met_by).distinct()
+    within = attach(parties, own_blocks, ["leader", "stray"]).select("set_no", "block", "other")
+
+    postings = parties.select("set_no", "leader", "block", F.explode("prefix").alias("token"))
+    present = postings.select("token", "leader", "block").distinct()
+    meetings = present.drop("block").distinct().join(present.toDF("token", "other_leader", "other"), "token")
+    meetings = meetings.filter("leader != other_leader").join(present, ["token", "leader"])
+    block_pairs = meetings.groupBy("block", "other").agg(F.collect_set("token").alias("lists"))
+    across = attach(parties, block_pairs, ["block"]).filter(F.arrays_overlap("prefix", "lists"))
+    seated = within.union(across.select(*within.columns))
     tile = "xxhash64(least(block, other), greatest(block, other)) AS tile"
     return seated.selectExpr("set_no", tile, "if(block = other, set_no, block) AS side").distinct()
 
