@@ -23,6 +23,7 @@ from cytoweave.llm.documents import (
     without_rows,
     words_in_spans,
 )
+from cytoweave.llm.screens import rare_matches
 from cytoweave.runtime import attach, materialize
 
 GRAMS_PER_WINDOW = 4
@@ -43,7 +44,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataF
     reaches = sorted(row.reach for row in windows.select("reach").distinct().collect()) or [window]
     words = keyed_texts(docs).select("row_key", plain_words(F.col("text")).alias("words"))
     fingerprints = reduce(DataFrame.union, (_winnow(words, reach) for reach in reaches))
-    hits = attach(fingerprints, windows.select("fingerprint", "length").distinct(), ["fingerprint"])
+    hits = rare_matches(fingerprints, windows.select("fingerprint", "length").distinct(), "fingerprint")
     hits = hits.groupBy("row_key").agg(F.collect_set(F.struct("start", "length")).alias("hits"))
 
     items = windows.groupBy("passage").agg(F.collect_set("item_id").alias("item_ids"))

@@ -1,8 +1,8 @@
 """Allowing and blocking URLs by host and path rules, in built-in DataFrame operations only.
 
 A URL is expanded into the few expressions, host suffix plus folder, under which a fitting rule could be filed. Their
-four-byte hash prefixes are joined to those of the rules, a list small enough to broadcast for millions of rules. Only
-the survivors meet the rules themselves, on the full digest.
+four-byte hash prefixes are joined to those of the rules, which are broadcast, as a Bloom filter if there are very many.
+Only the survivors meet the rules themselves, on the full digest.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytoweave.llm.documents import ascii_lower
+from cytoweave.llm.screens import rare_matches
 from cytoweave.runtime import attach, materialize
 
 VERDICTS = ("allow", "block")
@@ -84,7 +85,7 @@ def _winning_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
     prefix = F.substring("digest", 1, 4).alias("prefix")
     expressions = _expressions(pages, most_labels or 1, most_folders or 0).select("*", prefix)
-    suspects = attach(expressions, filed.select(prefix).distinct(), ["prefix"], "left_semi")
+    suspects = rare_matches(expressions, filed.select(prefix).distinct(), "prefix", "left_semi")
     fitting = attach(suspects, filed, ["digest"]).filter(F.col("page.path").startswith(F.col("path")))
 
     rule = F.concat("host", "path")
