@@ -12,6 +12,7 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 
+from cytoweave.arrow import ragged
 from cytoweave.llm.words import SPACED_LOWER, distinct, gram_hashes, mix, split_words
 
 _SHINGLES_PER_STEP = 512
@@ -87,14 +88,13 @@ class Similarity:
         return n_common * self.ratio.denominator >= n_either * self.ratio.numerator
 
 
-def link_tile(tile: pa.Table, similarity: Similarity) -> np.ndarray:
-    """For each row (``side``, ``prefix``, ``signature``, ``text``), the first row that confirmed links lead it to.
+def link_tile(tile: pa.Table, sets: NumberedSets, similarity: Similarity) -> np.ndarray:
+    """For each row (``side``, ``prefix``, ``signature``) and its set, the first row that confirmed links lead it to.
 
     A row merges the posting lists of its prefix, the short ones, to find its candidates among the earlier rows of
     other sides. The long lists are skipped: their collisions are read from the candidates' signatures. Candidates
     that reach the match threshold are confirmed on their full sets, best first, until the rest are already connected.
     """
-    sets = _NumberedSets(similarity.shingle_sets(tile["text"]))
     signatures = tile["signature"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     sides, roots = tile["side"].to_numpy(), np.arange(len(tile))
     postings: dict[int, int] = defaultdict(int)
@@ -126,19 +126,25 @@ def _set_bits(bits: int) -> np.ndarray:
     return np.flatnonzero(np.unpackbits(packed, bitorder="little"))
 
 
-class _NumberedSets:
+class NumberedSets:
     """Non-empty sets over one densely numbered vocabulary, so that overlaps are counted by plain lookups."""
 
     def __init__(self, sets: list[np.ndarray]) -> None:
-        vocabulary, numbers = np.unique(np.concatenate(sets), return_inverse=True)
-        self._sizes = np.array([len(members) for members in sets])
-        self._sets = np.split(numbers, np.cumsum(self._sizes[:-1]))
-        self._marks = np.zeros(len(vocabulary), np.int32)
+        self._vocabulary, self._numbers = np.unique(np.concatenate(sets), return_inverse=True)
+        self.sizes = np.array([len(members) for members in sets])
+        self._sets = np.split(self._numbers, np.cumsum(self.sizes[:-1]))
+        self._marks = np.zeros(len(self._vocabulary), np.int32)
+
+    def beyond(self, one: int) -> pa.Array:
+        """For each set, the members that set `one` lacks."""
+        is_novel = np.isin(self._numbers, self._sets[one], invert=True)
+        lengths = np.add.reduceat(is_novel, np.cumsum(self.sizes) - self.sizes, dtype=int)
+        return ragged(self._vocabulary[self._numbers[is_novel]].view(np.int64), lengths)
 
     def overlaps(self, one: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The sizes of the intersection and of the union of set `one` with each of the `others`."""
-        sizes, members = self._sizes[others], np.concatenate([self._sets[other] for other in others.tolist()])
+        sizes, members = self.sizes[others], np.concatenate([self._sets[other] for other in others.tolist()])
         self._marks[self._sets[one]] = 1
         n_common = np.add.reduceat(self._marks[members], np.cumsum(sizes) - sizes)
         self._marks[self._sets[one]] = 0
-        return n_common, sizes + self._sizes[one] - n_common
+        return n_common, sizes + self.sizes[one] - n_common

@@ -6,20 +6,20 @@
 3. A set follows the most central set on its prefix lists. Followers are joined with their leader in bounded tiles.
 4. What that leaves open is joined in further tiles: sets with different leaders that share a list, and followers of a
    leader with several tiles that were not connected to it. Followers already connected are never paired, so a huge
-   family of near copies costs time in proportion to its size.
+   family of near copies costs time in proportion to its size. Nor are variants that have too many shingles of their
+   own to reach the threshold with anyone in the family.
 5. Each tile confirms links on full sets and returns only a spanning forest; its components are the groups.
 """
 
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cytoweave.llm.components import connected_components
 from cytoweave.llm.documents import keep_rows_once, keyed_texts, with_texts
-from cytoweave.llm.minhash import Similarity, link_tile
+from cytoweave.llm.minhash import NumberedSets, Similarity, link_tile
 from cytoweave.llm.words import map_texts
 from cytoweave.runtime import attach, join_skewed, materialize, task_count
 
@@ -70,14 +70,11 @@ def _links(sets: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFram
     texts = with_texts(led.select("row_key", "set_no"), docs).select("set_no", "text")
     members = materialize(led.select("set_no", "centrality", "prefix", "signature").join(texts, "set_no"))
 
-    followers = _in_blocks(led.select("set_no", "n_shingles", "prefix", "leader"), F.xxhash64("leader"))
-    seats = followers.selectExpr("explode(array(set_no, leader)) AS set_no", "block AS tile").distinct()
-    near_leader = _join_tiles(seats.withColumn("side", F.col("set_no")), members, similarity)
+    followers = led.select("set_no", "n_shingles", "prefix", "leader")
+    near_leader = _join_tiles(_leader_seats(followers), members, similarity)
 
-    followers = followers.join(near_leader.withColumnRenamed("tile", "block"), ["set_no", "block"])
-    stray = F.expr("n_blocks > 1 AND root != leader").alias("stray")
-    followers = followers.select("set_no", "n_shingles", "prefix", "leader", stray)
-    parties = materialize(_in_blocks(followers, F.xxhash64("leader", "stray")))
+    unsettled = _unsettled(near_leader.filter("novel IS NOT NULL AND set_no != leader"), similarity)
+    parties = materialize(_in_blocks(attach(followers, unsettled, ["set_no"], "left"), F.xxhash64("leader", "stray")))
     elsewhere = _join_tiles(_open_seats(parties), members, similarity)
     return near_leader.union(elsewhere).select("set_no", "root")
 
@@ -114,14 +111,56 @@ def _in_blocks(sets: DataFrame, party: Column) -> DataFrame:
     return sets.fillna(1, "n_blocks").withColumn("block", F.expr("xxhash64(party, pmod(xxhash64(set_no), n_blocks))"))
 
 
+def _leader_seats(followers: DataFrame) -> DataFrame:
+    """Seat each block of a leader's followers in a tile with it; a leader with several is ``divided``."""
+    blocks = _in_blocks(followers, F.xxhash64("leader"))
+    seats = blocks.selectExpr("explode(array(set_no, leader)) AS set_no", "block AS tile", "n_blocks > 1 AS divided")
+    return seats.distinct().withColumn("side", F.col("set_no"))
+
+
+def _with_reach(followers: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add the ``reach``: the size of the largest follower of the same leader with which a set could be linked.
+
+    A ``novel`` shingle that no other follower has lies in no intersection, and the threshold turns that bound on the
+    intersection into one on the partner's size.
+    """
+    novel = followers.select("leader", "set_no", F.explode("novel").alias("shingle"))
+    holders = novel.groupBy("leader", "shingle").agg(F.count("*").alias("n"), F.min("set_no").alias("set_no"))
+    own = holders.filter("n = 1").groupBy("set_no").agg(F.count("*").alias("n_own"))
+    common, either = similarity.ratio.as_integer_ratio()
+    reach = F.expr(f"(n_shingles - coalesce(n_own, 0)) * {common + either} div {common} - n_shingles")
+    return followers.drop("novel").join(own, "set_no", "left").withColumn("reach", reach)
+
+
+def _unsettled(followers: DataFrame, similarity: Similarity) -> DataFrame:
+    """The followers that may have a link not yet implied in another tile of their leader, with their ``reach``.
+
+    Such a link joins two sets within each other's reach, one of them a ``stray`` that is not connected to the leader.
+    A running maximum over the leader's distinct sizes tells whether a set has such a partner, without pairing any.
+    """
+    sets = _with_reach(followers, similarity).withColumn("stray", F.col("root") != F.col("leader"))
+    sets = materialize(sets.select("set_no", "leader", "n_shingles", "reach", "stray"))
+    offers = sets.selectExpr("leader", "n_shingles AS size", "reach AS of_all", "if(stray, reach, NULL) AS of_strays")
+    steps = offers.unionByName(sets.selectExpr("leader", "reach AS size"), allowMissingColumns=True)
+    so_far = Window.partitionBy("leader").orderBy("size")
+    widest = (F.max(F.max(name)).over(so_far).alias(name) for name in ("of_all", "of_strays"))
+    partners = steps.groupBy("leader", "size").agg(*widest).withColumnRenamed("size", "reach")
+    matched = attach(sets, partners, ["leader", "reach"]).filter("if(stray, of_all, of_strays) >= n_shingles")
+    return matched.select("set_no", "reach", "stray")
+
+
 def _open_seats(parties: DataFrame) -> DataFrame:
     """Seat each set in a tile with every ``other`` block that may hold a link not yet implied.
 
-    Under one leader, strays meet all blocks and the rest meet those of strays. Across leaders, a list must be shared.
+    Among the unsettled followers of one leader, strays meet all blocks within reach and the rest meet those of strays.
+    Across leaders, a list must be shared.
     """
-    met_by = "explode(if(stray, array(true, false), array(true))) AS stray"
-    own_blocks = parties.selectExpr("leader", "block AS other", met_by).distinct()
-    within = attach(parties, own_blocks, ["leader", "stray"]).select("set_no", "block", "other")
+    unsettled = parties.filter("stray IS NOT NULL")
+    own_blocks = unsettled.groupBy("leader", "stray", F.col("block").alias("other"))
+    own_blocks = own_blocks.agg(F.min("n_shingles").alias("smallest"), F.max("reach").alias("widest"))
+    met_by = F.expr("explode(if(stray, array(true, false), array(true)))")
+    within = attach(unsettled, own_blocks.withColumn("stray", met_by), ["leader", "stray"])
+    within = within.filter("smallest <= reach AND n_shingles <= widest").select("set_no", "block", "other")
 
     postings = parties.select("set_no", "leader", "block", F.explode("prefix").alias("token"))
     present = postings.select("token", "leader", "block").distinct()
@@ -131,16 +170,22 @@ def _open_seats(parties: DataFrame) -> DataFrame:
     across = attach(parties, block_pairs, ["block"]).filter(F.arrays_overlap("prefix", "lists"))
     seated = within.union(across.select(*within.columns))
     tile = "xxhash64(least(block, other), greatest(block, other)) AS tile"
-    return seated.selectExpr("set_no", tile, "if(block = other, set_no, block) AS side").distinct()
+    return seated.selectExpr("set_no", tile, "if(block = other, set_no, block) AS side", "false AS divided").distinct()
 
 
 def _join_tiles(seats: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each seat (``set_no``, ``tile``, ``side``), the ``root``: the most central set it reaches in its tile."""
+    """For each seat (``set_no``, ``tile``, ``side``), the ``root``: the most central set it reaches in its tile.
+
+    The tile's most central set is its ``leader``. Seats marked ``divided`` also get the ``novel`` shingles it lacks.
+    """
 
     def join(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("centrality", "descending"), ("set_no", "descending")])
-        return tile.select(["set_no", "tile"]).append_column("root", tile["set_no"].take(link_tile(tile, similarity)))
+        sets, numbers = NumberedSets(similarity.shingle_sets(tile["text"])), tile["set_no"]
+        novel = sets.beyond(0) if tile["divided"][0].as_py() else pa.nulls(len(tile), pa.list_(pa.int64()))
+        found = {"set_no": numbers, "tile": tile["tile"], "root": numbers.take(link_tile(tile, sets, similarity))}
+        return pa.table(found | {"leader": pa.repeat(numbers[0], len(tile)), "n_shingles": sets.sizes, "novel": novel})
 
-    schema = StructType.fromDDL("set_no bigint, tile bigint, root bigint")
+    schema = "set_no bigint, tile bigint, root bigint, leader bigint, n_shingles bigint, novel array<bigint>"
     tiles = seats.join(members, "set_no").repartition(task_count(seats.sparkSession), "tile")
     return materialize(tiles.groupBy("tile").applyInArrow(join, schema))

@@ -59,15 +59,36 @@ def test_tiny_blocks_and_shuffled_joins_lose_no_link(spark, monkeypatch, without
     assert tally(near_duplicates(documents(spark, families()))) == compared_pair_by_pair(families(), Similarity())
 
 
-def test_a_large_family_is_not_paired_with_itself(spark, monkeypatch):
-    join_tiles, n_seats = near_dedup._join_tiles, []
+@pytest.fixture
+def n_seats(monkeypatch):
+    """How many seats each join of tiles gets, with blocks of 50 sets."""
+    join_tiles, counts = near_dedup._join_tiles, []
     monkeypatch.setattr(near_dedup, "BLOCK_SETS", 50)
-    monkeypatch.setattr(near_dedup, "_join_tiles", lambda *args: n_seats.append(args[0].count()) or join_tiles(*args))
+    monkeypatch.setattr(near_dedup, "_join_tiles", lambda *args: counts.append(args[0].count()) or join_tiles(*args))
+    return counts
+
+
+def test_a_large_family_is_not_paired_with_itself(spark, n_seats):
     rows = [(number, edited(prose(300, 0), 1, number)) for number in range(2000)]
     assert tally(near_duplicates(documents(spark, rows)), "component_id") == {(0,): 2000}
     assert sum(n_seats) < 2 * len(rows)
 
 
+def test_variants_just_outside_a_large_family_are_not_paired_but_keep_their_links(spark, n_seats):
+    def variant(number, n_edits):
+        words = prose(300, 0).split()
+        for place in random.Random(number).sample(range(10, 290, 5), n_edits):
+            words[place] = f"edit{number}"
+        return " ".join(words)
+
+    texts = [variant(0, 0), *(variant(number, 1 if number < 400 else 7) for number in range(1, 1000))]
+    texts += [edited(text, 1, 0) for text in texts[-10:]]
+    rows = list(enumerate(texts))
+    groups = dict(near_duplicates(documents(spark, rows)).select("doc_id", "component_id").collect())
+    assert [groups[number] for number, _ in rows] == [0] * 400 + [*range(400, 1000), *range(990, 1000)]
+    assert sum(n_seats) < 2 * len(rows)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(200, 1)
     rows = [(7, edited(text, 1, 1)), (3, text), (3, text), (None, text), (9, prose(200, 2)), (10, None), (11, "")]
