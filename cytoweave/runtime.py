@@ -13,10 +13,20 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import cache, cached_property
 from typing import Any, Literal, NamedTuple
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DataType, IntegralType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    BooleanType,
+    DataType,
+    IntegralType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from cytoweave.functions.columns import type_of
 
@@ -170,6 +180,22 @@ def _byte_size(value: Column, kind: DataType) -> Column:
     return F.coalesce(content, F.lit(0)) + 16
 
 
+def _fetch_if_small(table: DataFrame) -> pa.Table | None:
+    """All rows if they are within the broadcast limits, else None. Rows beyond those limits stay on the executors."""
+    head = table.limit(MAX_BROADCAST_ROWS + 1)
+    if all(isinstance(field.dataType, NumericType | BooleanType) for field in table.schema):
+        rows = head.toArrow()
+    else:
+        size = _byte_size(F.struct("*"), table.schema)
+        so_far = F.sum("_bytes").over(Window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        head = head.withColumn("_bytes", size).withColumn("_fits", so_far <= MAX_BROADCAST_BYTES)
+        rows = head.select([F.when(F.col("_fits"), F.col(f"`{name}`")).alias(name) for name in head.columns]).toArrow()
+        if rows["_fits"].null_count:
+            return None
+        rows = rows.select(table.columns)
+    return rows if len(rows) <= MAX_BROADCAST_ROWS and rows.nbytes <= MAX_BROADCAST_BYTES else None
+
+
 class Extent(NamedTuple):
     least: int
     most: int
@@ -189,10 +215,8 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str], expect_large: bool = False) -> None:
         self.keys = list(keys)
         table = materialize(table) if expect_large else table
-        rows = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-        is_small = len(rows) <= MAX_BROADCAST_ROWS and rows.nbytes <= MAX_BROADCAST_BYTES
-        self._rows = rows if is_small else None
-        self._source = table if is_small or expect_large else materialize(table)
+        self._rows = _fetch_if_small(table)
+        self._source = table if self._rows is not None or expect_large else materialize(table)
 
     @cached_property
     def table(self) -> DataFrame:

@@ -79,6 +79,25 @@ def test_a_lookup_without_keys_gives_its_row_to_all(spark, length):
     assert lookup.attach(spark.range(2)).select(F.explode("all")).count() == 2 * length
 
 
+def test_a_lookup_fetches_no_more_of_wide_rows_than_it_may_broadcast(spark, monkeypatch):
+    table, fetched = spark.range(500).selectExpr("id", "array_repeat(id, 1000) AS wide"), []
+
+    def recording(frame, to_arrow=type(table).toArrow):
+        fetched.append(to_arrow(frame))
+        return fetched[-1]
+
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 100_000)
+    monkeypatch.setattr(type(table), "toArrow", recording)
+    assert runtime.Lookup(table, ["id"]).attach(spark.range(600)).filter("wide[999] = id").count() == 500
+    assert 0 < sum(rows.nbytes for rows in fetched) < 110_000
+
+
+def test_an_empty_lookup_of_texts_matches_nothing(spark):
+    lookup = runtime.Lookup(spark.range(0).selectExpr("id", "string(id) AS name"), ["id"])
+    assert lookup.is_empty and lookup.table.isEmpty()
+    assert lookup.attach(spark.range(1), "left").collect() == [(0, None)]
+
+
 def test_oversized_collects_are_refused(spark):
     with pytest.raises(ValueError, match="at most 3 labels"):
         runtime.collect_bounded(spark.range(4), "labels", limit=3)
