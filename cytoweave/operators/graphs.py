@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cytoweave.arrow import ragged
 from cytoweave.functions.columns import each_below
-from cytoweave.runtime import Lookup, materialize, task_count
+from cytoweave.runtime import Lookup, attach, materialize, task_count
 
 MIN_OVERLAP = 1 / 15
 CHOOSERS_PER_ROW = 512
@@ -29,17 +29,7 @@ class CellGraph(NamedTuple):
 
     def unfolded(self) -> DataFrame:
         """The edges between cells, ``src`` < ``dst``. Their number is quadratic in that of identical cells."""
-        sizes = self.vertex_of.groupBy("unit", "vertex").count()
-        cells, pairs = self.vertex_of.join(sizes, ["unit", "vertex"]), self.edges
-        for end in ("src", "dst"):
-            ends = cells.selectExpr("unit", f"vertex AS {end}", f"cell_id AS {end}_cell", f"count AS {end}_cells")
-            pairs = pairs.join(ends, ["unit", end])
-        return pairs.filter("src != dst OR src_cell < dst_cell").selectExpr(
-            "unit",
-            "least(src_cell, dst_cell) AS src",
-            "greatest(src_cell, dst_cell) AS dst",
-            "weight / (src_cells * if(src = dst, (dst_cells - 1) / 2, dst_cells)) AS weight",
-        )
+        return _between_cells(self.edges, self.vertex_of).selectExpr("unit", "src", "dst", "weight / n_pairs AS weight")
 
 
 def shared_neighbor_edges(lists: DataFrame, min_weight: float = MIN_OVERLAP) -> DataFrame:
@@ -67,6 +57,19 @@ def shared_neighbor_edges(lists: DataFrame, min_weight: float = MIN_OVERLAP) ->
     return weighted.filter(F.col("weight") >= min_weight).drop("k")
 
 
+def shared_neighbor_graph(lists: DataFrame) -> DataFrame:
+    """All `shared_neighbor_edges` of `neighbor_lists`, with the overlaps of many identical cells counted only once.
+
+    They are folded as in `graph_with_folded_copies`. Their pairs are spelled out last, each once and without a shuffle.
+    """
+    folded, shards = _fold_copies(lists)
+    if shards is None:
+        return shared_neighbor_edges(folded)
+    edges = shared_neighbor_edges(folded.filter("vertex = cell_id"))
+    loops = shards.table.selectExpr("unit", "vertex", "vertex", "k - 1", "(k - 1) / (k + 1)").toDF(*edges.columns)
+    return _between_cells(materialize(edges.union(loops)), folded).select(*edges.columns)
+
+
 def graph_with_folded_copies(lists: DataFrame) -> CellGraph:
     """The stored shared-neighbour graph of `neighbor_lists`, in the form that is clustered.
 
@@ -74,18 +77,11 @@ def graph_with_folded_copies(lists: DataFrame) -> CellGraph:
     neighbour. They would form a clique of quadratic size. They are folded into at most `COPY_SHARDS` vertices that
     carry their summed weights instead, which leaves the modularity of every partition of the vertices unchanged.
     """
-    lists = materialize(lists)
-    sharded = _with_copy_shards(lists)
-    if sharded is None:
-        vertex_of = lists.select("unit", "cell_id", F.col("cell_id").alias("vertex"))
-        return CellGraph(vertex_of, materialize(shared_neighbor_edges(lists).drop("shared")))
-
-    shard_key, copies, k = ["unit", "copy_of", "shard"], F.col("copies"), F.col("k")
-    shards = sharded.dropna(subset=["shard"]).groupBy(*shard_key, F.size("neighbors").alias("k"))
-    shards = Lookup(shards.agg(F.min("cell_id").alias("vertex"), F.count("*").alias("copies")), shard_key)
-    folded = shards.attach(sharded, "left").withColumn("vertex", F.coalesce("vertex", "cell_id"))
-    folded = materialize(folded.select("unit", "cell_id", "neighbors", "vertex"))
+    folded, shards = _fold_copies(lists)
+    if shards is None:
+        return CellGraph(folded.drop("neighbors"), materialize(shared_neighbor_edges(folded).drop("shared")))
 
+    copies, k = F.col("copies"), F.col("k")
     edges = shared_neighbor_edges(folded.filter(F.col("vertex") == F.col("cell_id"))).drop("shared")
     for end in ("src", "dst"):
         sizes = Lookup(shards.table.select("unit", F.col("vertex").alias(end), copies), ["unit", end])
@@ -96,6 +92,33 @@ def graph_with_folded_copies(lists: DataFrame) -> CellGraph:
     return CellGraph(folded.drop("neighbors"), materialize(edges.unionByName(loops)))
 
 
+def _fold_copies(lists: DataFrame) -> tuple[DataFrame, Lookup | None]:
+    """The stored lists with each cell's ``vertex``, and the ``copies`` and ``k`` of the folded vertices, if any."""
+    lists, columns = materialize(lists), ("unit", "cell_id", "neighbors", "vertex")
+    sharded = _with_copy_shards(lists)
+    if sharded is None:
+        return lists.withColumn("vertex", F.col("cell_id")).select(*columns), None
+    shard_key = ["unit", "copy_of", "shard"]
+    shards = sharded.dropna(subset=["shard"]).groupBy(*shard_key, F.size("neighbors").alias("k"))
+    shards = Lookup(shards.agg(F.min("cell_id").alias("vertex"), F.count("*").alias("copies")), shard_key)
+    folded = shards.attach(sharded, "left").withColumn("vertex", F.coalesce("vertex", "cell_id"))
+    return materialize(folded.select(*columns)), shards
+
+
+def _between_cells(edges: DataFrame, vertex_of: DataFrame) -> DataFrame:
+    """Repeat each edge for the ``n_pairs`` pairs of cells that it stands for, spread over all tasks."""
+    sizes = vertex_of.groupBy("unit", "vertex").count().filter("count > 1")
+    folded, n_tasks = Lookup(sizes, ["unit", "vertex"]).attach(vertex_of), task_count(edges.sparkSession)
+    pairs = edges.withColumn("is_loop", F.col("src") == F.col("dst"))
+    for end in ("src", "dst"):
+        cells = folded.selectExpr("unit", f"vertex AS {end}", "cell_id", f"count AS n_{end}")
+        pairs = attach(pairs.repartition(n_tasks, "unit", "src", "dst"), cells, ["unit", end], "left")
+        pairs = pairs.withColumn(end, F.coalesce("cell_id", end)).fillna(1, f"n_{end}").drop("cell_id")
+    ends = {"src": F.least("src", "dst"), "dst": F.greatest("src", "dst")}
+    n_pairs = F.expr("n_src * if(is_loop, (n_dst - 1) / 2, n_dst)")
+    return pairs.filter("NOT is_loop OR src < dst").withColumns(ends | {"n_pairs": n_pairs})
+
+
 def _with_copy_shards(lists: DataFrame) -> DataFrame | None:
     """Give the surplus copies in large groups their group, ``copy_of``, and a ``shard``; None if there are none."""
     is_late_copy = (F.array_max("distances") == 0) & (F.array_max("neighbors") == F.col("cell_id"))

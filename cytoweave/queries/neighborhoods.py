@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cytoweave.functions.vectors import has_direction, is_complete, leading_dims, unit_length
 from cytoweave.operators import layout
 from cytoweave.operators.clustering import find_clusters, sweep_clusters
-from cytoweave.operators.graphs import fuzzy_edges, graph_with_folded_copies, shared_neighbor_edges
+from cytoweave.operators.graphs import fuzzy_edges, graph_with_folded_copies, shared_neighbor_graph
 from cytoweave.operators.metadata import stack_labels
 from cytoweave.operators.neighbor_descent import NeighborDescent
 from cytoweave.operators.neighbors import neighbor_lists, neighbor_rows, points_of
@@ -51,7 +51,7 @@ def knn_graph_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def snn_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graph that is clustered: pairs of cells, weighted by the overlap of their sets of 20 neighbours."""
     points = latent_points(_cells(spark, data_dir), GRAPH_DIMS)
-    return shared_neighbor_edges(materialize(neighbor_lists(points, GRAPH_NEIGHBORS))).drop("unit")
+    return shared_neighbor_graph(neighbor_lists(points, GRAPH_NEIGHBORS)).drop("unit")
 
 
 def modularity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from cytoweave.operators.neighbors import PointIndex, Tiling, neighbor_lists
 from cytoweave.queries import neighborhoods
 from cytoweave.runtime import materialize
 from tests import dense
+from tests.compare import assert_same_rows
 from tests.inputs import planted_points, points_frame
 
 # Small enough that a few hundred points need two levels of buckets and several tiles.
@@ -110,6 +111,15 @@ def test_shared_neighbors_when_popular_cells_are_split(spark, monkeypatch):
     np.testing.assert_allclose(found, np.triu(dense.overlap_graph(points)))
 
 
+def test_the_full_graph_counts_overlaps_for_a_bounded_number_of_copies(spark, monkeypatch):
+    points, count_overlaps, n_cells = planted_points(500, 3, 5)[0], graphs.shared_neighbor_edges, []
+    points[100:] = points[0]
+    lists = materialize(neighbor_lists(points_frame(spark, {0: points, 1: points[:7]}), 20))
+    monkeypatch.setattr(graphs, "shared_neighbor_edges", lambda own: n_cells.append(own.count()) or count_overlaps(own))
+    assert_same_rows(graphs.shared_neighbor_graph(lists), count_overlaps(lists))
+    assert sum(n_cells) <= 107 + 20 + graphs.COPY_SHARDS
+
+
 def test_a_graph_with_folded_copies_unfolds_into_the_full_one(spark):
     points = with_copies(planted_points(450, 3, 5)[0])
     graph = graphs.graph_with_folded_copies(neighbor_lists(points_frame(spark, {0: points}), 20))
