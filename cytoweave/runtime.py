@@ -73,14 +73,15 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, rows_per_file: int = 0) -> DataFrame:
     """Compute a table once into the shared folder as Parquet.
 
     It survives lost executors, later scans read only the columns they need, and the planner knows its true size.
+    Rows of several megabytes need `rows_per_file`, since Parquet buffers and reads a hundred or more at a time.
     """
     spark = frame.sparkSession
     path = fresh_folder(spark, "table")
-    frame.write.parquet(path)
+    frame.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
