@@ -14,7 +14,7 @@ NON_ALPHANUMERIC = "".join(chr(code) for code in range(128) if not chr(code).isa
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables ``documents``, ``labels``, ``benchmark`` and ``pages`` of a corpus folder."""
+    """One of the tables ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings`` of a corpus folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cytoweave.llm.collocations import collocations
 from cytoweave.llm.decontamination import contamination
 from cytoweave.llm.documents import read_corpus_table, spaced_words, whole_text
 from cytoweave.llm.exact_dedup import exact_duplicates
@@ -15,8 +16,10 @@ from cytoweave.llm.near_dedup import near_duplicates
 from cytoweave.llm.quality import QualityModel, train_quality_model
 from cytoweave.llm.sharding import shuffle_into_shards
 from cytoweave.llm.substring_dedup import remove_repeats
+from cytoweave.llm.token_alignment import align_tokenizers
 from cytoweave.llm.token_files import TokenLayout, read_token_files, tokenizer_path, write_token_files
 from cytoweave.llm.url_filters import judge_urls, rule_table
+from cytoweave.llm.vector_search import nearest_vectors
 from cytoweave.runtime import fresh_folder
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -41,6 +44,10 @@ LICENSE_PHRASES = (
 LEAK_WORDS = 10
 REPEAT_WORDS = 50
 N_SHARDS = 8
+QUERY_EVERY = 20
+N_NEAREST = 20
+N_PHRASES = 2000
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def standard_mixture(docs: DataFrame) -> Mixture:
@@ -148,6 +155,28 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.selectExpr("row.*", "'rows' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding whose id is divisible by 20, the 20 others found to have the largest inner product with it."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_vectors(embeddings, embeddings.filter(F.col("vec_id") % QUERY_EVERY == 0), N_NEAREST)
+
+
+def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to five words that occur at least 100 times.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the two parts of its weakest cut, and ``n`` the words of the language.
+    """
+    best = collocations(_documents(spark, data_dir)).filter(F.col("rank") <= N_PHRASES)
+    counts = "count AS a", "left_count AS l", "right_count AS r", "n_words AS n"
+    return best.selectExpr("lang", "rank", "phrase", *counts, "score")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the `ALIGNED_TOKENIZERS` line up on each document, how usual its links are, and a digest of its groups."""
+    aligned = align_tokenizers(_documents(spark, data_dir), *map(tokenizer_path, ALIGNED_TOKENIZERS)).documents()
+    return aligned.withColumn("groups_sha256", F.expr("if(n_groups > 0, sha2(groups, 256), '')")).drop("groups")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
