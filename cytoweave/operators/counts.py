@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytoweave.dataset import COUNTS, Assay, Dataset
-from cytoweave.runtime import Lookup, materialize
+from cytoweave.runtime import Lookup, materialize, materialize_in_buckets
 
 ACCEPTED = "ok"
 
@@ -53,6 +53,11 @@ def with_stored_counts(dataset: Dataset) -> Dataset:
     return dataset.with_layer(COUNTS, materialize(dataset.counts))
 
 
+def with_bucketed_counts(dataset: Dataset) -> Dataset:
+    """`with_stored_counts`, bucketed by cell: sums per cell and joins with cell tables then don't shuffle them."""
+    return dataset.with_layer(COUNTS, materialize_in_buckets(dataset.counts, dataset.cell_key))
+
+
 class RowAudit:
     """Tells for each raw count row whether it is usable (``ok``) or, if not, the first reason why.
 

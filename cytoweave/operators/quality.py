@@ -11,7 +11,7 @@ from cytoweave.dataset import Dataset
 from cytoweave.functions.columns import summed, type_of
 from cytoweave.functions.expression import name_matches
 from cytoweave.functions.statistics import bit_page, distinct_on_page
-from cytoweave.operators.counts import with_stored_counts
+from cytoweave.operators.counts import with_bucketed_counts
 from cytoweave.operators.subset import filter_cells, keep_cells, keep_features
 from cytoweave.runtime import Lookup, materialize
 
@@ -88,14 +88,14 @@ def with_quality_metrics(dataset: Dataset, symbol: str = "symbol") -> Dataset:
 def filter_min_support(dataset: Dataset, min_features: int = 200, min_cells: int = 3) -> Dataset:
     """Keep the cells with `min_features` detected features, then the features detected in `min_cells` of those.
 
-    Each filter runs once, so a kept cell may end with fewer features. A limit of 0 turns its filter off.
+    Each filter runs once, so a kept cell may end with fewer features. A limit of 0 turns its filter off. The raw rows
+    are read once, into counts that are bucketed by cell.
     """
+    dataset = with_bucketed_counts(dataset)
     if min_features > 0:
         packed = dataset.with_cells(dataset.cells.select(*dataset.cell_key, F.struct("*").alias("row")))
         rich = with_cell_totals(packed).cells.filter(F.col("n_feature") >= min_features)
         dataset = keep_cells(dataset, materialize(rich.select("row.*")))
-    # Thin cells go before the counts are stored, so that later steps need not join them with the cells again.
-    dataset = with_stored_counts(dataset)
     if min_cells > 0:
         common = dataset.counts.groupBy(dataset.feature_key).count().filter(F.col("count") >= min_cells)
         dataset = keep_features(dataset, common)

@@ -10,6 +10,7 @@ import threading
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import cache, cached_property
 from typing import Any, Literal, NamedTuple
 
@@ -29,6 +30,7 @@ from pyspark.sql.types import (
 )
 
 from cytoweave.functions.columns import type_of
+from cytoweave.scratch import note_scratch
 
 MAX_MODEL_ROWS = 1_000_000
 MAX_CONSTANT_BYTES = 400
@@ -82,13 +84,31 @@ def materialize(frame: DataFrame, rows_per_file: int = 0) -> DataFrame:
     spark = frame.sparkSession
     path = fresh_folder(spark, "table")
     frame.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    note_scratch(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_in_buckets(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `materialize`, but hashed into buckets by `keys`: joins and aggregations on them then don't shuffle it.
+
+    Spark only buckets tables of its catalog, so the files are entered there under a new name until they are resolved.
+    """
+    spark, name = frame.sparkSession, f"scratch_{uuid.uuid4().hex}"
+    path, n_buckets = fresh_folder(spark, "table"), task_count(spark)
+    frame.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys).saveAsTable(name, "parquet", path=path)
+    note_scratch(path)
+    try:
+        return spark.table(name).toDF(*frame.columns)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Like `materialize`, but keeps the partitions as they are. Suits tiny tables and very wide rows."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    note_scratch(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return stored
 
 
 def collect_bounded(frame: DataFrame, what: str, limit: int = MAX_MODEL_ROWS) -> list[Row]:
@@ -110,17 +130,20 @@ def task_count(spark: SparkSession) -> int:
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark work side by side and return the results in order."""
     with ThreadPoolExecutor(max(1, len(steps))) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 
 
 def once(step: Callable[[], Any]) -> Callable[[], Any]:
-    """Defer a step that several concurrent ones may need: the first caller runs it and all share its result."""
-    remembered, lock = cache(step), threading.Lock()
+    """Defer a step that several concurrent ones may need: the first caller runs it and all share its result.
+
+    Its intermediates belong to the `scratch_space` in which it was deferred, not to that of the first caller.
+    """
+    remembered, lock, deferred_in = cache(step), threading.Lock(), copy_context()
 
     def result() -> Any:
         with lock:
-            return remembered()
+            return deferred_in.run(remembered)
 
     return result
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +45,8 @@ def local_session(cores: int = 8, memory: str = "12g", attempts: int = 1, **sett
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "128k",
+        # No table is kept there, but the catalog would make an empty folder for it in the working directory.
+        "spark.sql.warehouse.dir": tempfile.gettempdir(),
     }
     builder = SparkSession.builder.master(f"local[{cores},{attempts}]").appName("cytoweave")
     spark = builder.config(map=COMMON_SETTINGS | local | settings).getOrCreate()
