@@ -2,17 +2,17 @@
 
 *Points* are rows of ``unit``, ``cell_id`` and ``vec``; only points of the same unit can be neighbours. A large unit is
 divided, level by level, into buckets around k-means centres. A query first searches its own bucket, which bounds its
-k-th distance, and then only those other buckets whose border lies within that distance. No bucket that could hold a
-neighbour is skipped, so the result is exact at every size. Within one cluster in many dimensions few can be skipped;
-`cytoweave.operators.neighbor_descent` is the near-linear alternative.
+k-th distance, and then only those other buckets whose border lies within that distance. Inside a bucket it skips the
+`leaves` that are too far. Nothing that could hold a neighbour is skipped, so the result is exact at every size. Among
+points without any structure little can be; `inverted_lists` and `neighbor_descent` are the approximate alternatives.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
+from functools import cached_property, partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -21,14 +21,15 @@ from pyspark.sql import functions as F
 from cytoweave.arrow import Columns, Output, map_cogroups, map_groups, ragged
 from cytoweave.functions.columns import each_below, long_zero
 from cytoweave.functions.vectors import is_complete
+from cytoweave.operators.leaves import contending_pairs, squared_distances
 from cytoweave.operators.ordering import top_per_group
 from cytoweave.runtime import Lookup, checkpoint, materialize
 
 BUCKET = ("unit", "bucket")
 SAMPLE_PER_CENTRE = 64
-QUERIES_AT_ONCE = 256
 
 NeighborSearch = Callable[[DataFrame, int], DataFrame]
+SiteSearch = Callable[[DataFrame, DataFrame, int], DataFrame]
 LISTS = "cell_id bigint, neighbors array<bigint>, distances array<double>"
 
 
@@ -61,46 +62,72 @@ def points_of(cells: DataFrame, column: str, length: int) -> DataFrame:
 class PointIndex:
     """Points divided into buckets of nearby ones. `points` is read several times, so it should be cheap or stored.
 
-    A unit's buckets depend only on its own points and on `seed`, which may be an expression on ``unit``.
+    A unit's buckets depend only on its own points and on `seed`, which may be an expression on ``unit``. With the
+    `levels` of an earlier index, `points` must be its ``located`` points, and nothing is divided again.
 
     Attributes:
         located: the points with their ``bucket``.
-        sizes: ``n_points`` per unit and bucket.
+        levels: for each level of the tree, the centre ``vec`` of every ``child`` of every ``bucket`` above it.
     """
 
-    def __init__(self, points: DataFrame, tiling: Tiling = Tiling(), seed: Column | int = 0) -> None:
-        self.tiling, self._seed = tiling, F.lit(seed)
-        self.located = _at_root(points)
-        self.sizes = self._unit_sizes = _bucket_sizes(self.located)
-        self._levels: list[DataFrame] = []
-        largest = self.sizes.extent("n_points").most
-        if largest > tiling.tile_points:
-            while largest > tiling.bucket_points * tiling.fanout ** len(self._levels):
-                self._levels.append(checkpoint(self._learn_centres(len(self._levels))))
-                self.located = materialize(self._descend(self.located, self._levels[-1], self.sizes))
-                self.sizes = _bucket_sizes(self.located)
+    def __init__(
+        self,
+        points: DataFrame,
+        tiling: Tiling = Tiling(),
+        seed: Column | int = 0,
+        levels: Sequence[DataFrame] | None = None,
+    ) -> None:
+        self.tiling, self.located, self.levels = tiling, points, list(levels or ())
+        if levels is None:
+            self._divide(F.lit(seed))
+
+    @property
+    def points(self) -> DataFrame:
+        return self.located.drop("bucket")
+
+    @cached_property
+    def sizes(self) -> Lookup:
+        """``n_points`` per unit and bucket."""
+        return _bucket_sizes(self.located)
+
+    @cached_property
+    def unit_sizes(self) -> Lookup:
+        """``n_points`` per unit, all in bucket 0."""
+        return _bucket_sizes(_at_root(self.located)) if self.levels else self.sizes
+
+    def tables(self) -> dict[str, DataFrame]:
+        """All that has to be saved of the index; see `cytoweave.operators.inverted_lists.restored_index`."""
+        numbers = asdict(self.tiling) | {"n_levels": len(self.levels)}
+        shape = self.located.sparkSession.range(1).select([F.lit(value).alias(name) for name, value in numbers.items()])
+        centres = {f"centres_{level}": table for level, table in enumerate(self.levels)}
+        return {"shape": shape, "points": self.located, **centres}
 
     def search(self, k: int, queries: DataFrame | None = None) -> DataFrame:
         """The `k` nearest points of each query, or of each point: ``unit``, ``cell_id``, ``neighbors``, ``distances``.
 
         Lists run by rising Euclidean distance, then ``cell_id``.
         """
+        return self.search_with_visits(k, queries)[0]
+
+    def search_with_visits(self, k: int, queries: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """The lists of `search`, and every ``bucket`` a query looked into, with how far ``apart`` its centre is."""
         if queries is None:
-            homes, unit_sizes, home_sizes = self.located, self._unit_sizes, self.sizes
+            homes, unit_sizes, home_sizes = self.located, self.unit_sizes, self.sizes
         else:
             unit_sizes = _bucket_sizes(_at_root(queries))
             homes, home_sizes = self._route(_at_root(queries), unit_sizes)
-        members = self._members(k)
+        members, apart = self._members(k), F.lit(0.0).alias("apart")
         at_home = self._scan(homes, home_sizes, members, k)
-        if not self._levels:
-            return at_home
+        if not self.levels:
+            return at_home, homes.select("*", apart)
 
         at_home = materialize(homes.join(closest(at_home, k), ["unit", "cell_id"], "left"))
         radius = F.coalesce(F.get("distances", k - 1), F.lit(math.inf)).alias("radius")
         root, home = long_zero().alias("bucket"), F.col("bucket").alias("home")
-        visits, visit_sizes = self._route(at_home.select("unit", root, home, "cell_id", "vec", radius), unit_sizes)
+        leaving = at_home.select("unit", root, home, "cell_id", "vec", radius, apart)
+        visits, visit_sizes = self._visits(leaving, unit_sizes, k)
         away = self._scan(visits.filter(F.col("bucket") != F.col("home")), visit_sizes, members, k)
-        return closest(away.unionByName(at_home.select(*away.columns)), k)
+        return closest(away.unionByName(at_home.select(*away.columns)), k), visits
 
     def search_own_buckets(self, k: int) -> DataFrame:
         """Partial lists, to be merged by `closest`, that hold each point's `k` nearest within its own bucket."""
@@ -112,7 +139,16 @@ class PointIndex:
         # Identical points crowd a bucket, and only the k of them with the lowest ids can ever be returned.
         return materialize(top_per_group(self.located, [*BUCKET, "vec"], ["cell_id"], k).drop("rank"))
 
-    def _learn_centres(self, level: int) -> DataFrame:
+    def _divide(self, seed: Column) -> None:
+        self.located = _at_root(self.located)
+        tiling, largest = self.tiling, self.unit_sizes.extent("n_points").most
+        while largest > max(tiling.tile_points, tiling.bucket_points * tiling.fanout ** len(self.levels)):
+            level = len(self.levels)
+            self.levels.append(checkpoint(self._learn_centres(level, seed)))
+            self.located = materialize(self._descend(self.located, level, self.sizes))
+            self.sizes = _bucket_sizes(self.located)
+
+    def _learn_centres(self, level: int, seed: Column) -> DataFrame:
         """k-means centres from a bounded sample of each bucket; a single one if it or its unit is small enough."""
         tiling, size = self.tiling, F.col("n_points")
         units = self.located.groupBy("unit").agg(F.count("*").alias("unit_points"), F.min("cell_id").alias("first_id"))
@@ -120,26 +156,41 @@ class PointIndex:
         divide = needs_level & (size > 2 * tiling.bucket_points) if level else needs_level
         n_centres = F.when(divide, F.least(F.ceil(size / tiling.bucket_points), F.lit(tiling.fanout))).otherwise(1)
         sized = Lookup(units, ["unit"]).attach(self.sizes.attach(self.located))
-        sized = sized.withColumns({"n_centres": n_centres, "seed": self._seed})
+        sized = sized.withColumns({"n_centres": n_centres, "seed": seed})
         draw = F.xxhash64(F.try_subtract("cell_id", "first_id"), "seed")
         sample = sized.filter(F.pmod(draw, size) < F.col("n_centres") * SAMPLE_PER_CENTRE)
         return map_groups(sample, BUCKET, partial(_kmeans, n_steps=tiling.kmeans_steps), "child int, vec array<double>")
 
+    def _visits(self, queries: DataFrame, sizes: Lookup, k: int) -> tuple[DataFrame, Lookup]:
+        """Where queries with a ``radius`` have to look for their `k` nearest."""
+        return self._route(queries, sizes)
+
     def _route(self, probes: DataFrame, sizes: Lookup) -> tuple[DataFrame, Lookup]:
         """Take probes from the root of the tree to its buckets, and count them there."""
-        for centres in self._levels:
-            probes = materialize(self._descend(probes, centres, sizes))
+        for level in range(len(self.levels)):
+            probes = materialize(self._descend(probes, level, sizes))
             sizes = _bucket_sizes(probes)
         return probes, sizes
 
-    def _descend(self, probes: DataFrame, centres: DataFrame, sizes: Lookup) -> DataFrame:
+    @staticmethod
+    def _gaps(vectors: np.ndarray, centres: Columns) -> tuple[np.ndarray, np.ndarray]:
+        """How far apart each vector is from each centre, and a distance that no point of that bucket is nearer than.
+
+        A bucket lies wholly behind the plane halfway between its centre and the vector's nearest centre.
+        """
+        squared, slack = squared_distances(vectors, centres.vec)
+        between = np.linalg.norm(centres.vec[:, None] - centres.vec, axis=2)[squared.argmin(axis=1)]
+        lead = squared - squared.min(axis=1, keepdims=True) - slack[:, None]
+        return squared, np.divide(lead, 2 * between, out=np.zeros_like(lead), where=between > 0)
+
+    def _descend(self, probes: DataFrame, level: int, sizes: Lookup) -> DataFrame:
         """Move probes one level down: to the nearest centre, or with a ``radius`` to every bucket within reach."""
         tiles = F.ceil(F.col("n_points") / (4 * self.tiling.tile_queries))
         carried = [field for field in probes.schema if field.name not in BUCKET]
         schema = ", ".join(["child int", *(f"{field.name} {field.dataType.simpleString()}" for field in carried)])
         left = sizes.attach(probes).withColumn("tile", _own_tile(tiles))
-        right = sizes.attach(centres).withColumn("tile", each_below(tiles))
-        moved = map_cogroups(left, right, [*BUCKET, "tile"], _choose_children, schema)
+        right = sizes.attach(self.levels[level]).withColumn("tile", each_below(tiles))
+        moved = map_cogroups(left, right, [*BUCKET, "tile"], partial(_choose_children, gaps=self._gaps), schema)
         return moved.withColumn("bucket", F.col("bucket") * self.tiling.fanout + F.col("child")).drop("child", "tile")
 
     def _scan(self, probes: DataFrame, sizes: Lookup, members: DataFrame, k: int) -> DataFrame:
@@ -153,7 +204,7 @@ class PointIndex:
             return side.drop("n_points")
 
         left, right = tiled(probes, each_below, _own_tile), tiled(members, _own_tile, each_below)
-        lists = map_cogroups(left, right, [*BUCKET, "member_tile", "probe_tile"], partial(_nearest, k=k), LISTS)
+        lists = map_cogroups(left, right, [*BUCKET, "member_tile", "probe_tile"], partial(nearest_in_tile, k=k), LISTS)
         return lists.drop("bucket", "member_tile", "probe_tile")
 
 
@@ -162,6 +213,12 @@ def neighbor_lists(points: DataFrame, k: int, tiling: Tiling = Tiling()) -> Data
     return with_self_first(PointIndex(points, tiling).search(k))
 
 
+def nearest_sites(points: DataFrame, sites: DataFrame, k: int, queries: DataFrame | None = None) -> DataFrame:
+    """For each point, or each of `queries`, the `k` nearest points that `sites` lists by unit and id."""
+    index = PointIndex(points.join(sites, ["unit", "cell_id"], "left_semi"))
+    return index.search(k, points if queries is None else queries)
+
+
 def with_self_first(lists: DataFrame) -> DataFrame:
     """Move each point to the head of its own list, also if identical points with lower ids had crowded it out."""
     others = F.array_remove("neighbors", F.col("cell_id"))
@@ -206,71 +263,48 @@ def closest(lists: DataFrame, k: int) -> DataFrame:
     return best.select("unit", "cell_id", "best.neighbors", "best.distances")
 
 
-def _squared_distances(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Squared distances by one matrix product, and for each row a bound on their rounding error."""
-    middle = columns.mean(axis=0)
-    rows, columns = rows - middle, columns - middle
-    row_norms, column_norms = np.einsum("ij,ij->i", rows, rows), np.einsum("ij,ij->i", columns, columns)
-    left = np.column_stack([-2 * rows, row_norms, np.ones(len(rows))])
-    right = np.column_stack([columns, np.ones(len(columns)), column_norms])
-    return left @ right.T, 1e-12 * (row_norms + column_norms.max())
-
-
 def _kmeans(sample: Columns, n_steps: int) -> Output:
     points = np.unique(sample.vec, axis=0)
     count = min(sample.n_centres[0], len(points))
     centres = points[np.random.default_rng(sample.seed[0]).choice(len(points), count, replace=False)]
     for _ in range(n_steps):
-        nearest = _squared_distances(points, centres)[0].argmin(axis=1)
+        nearest = squared_distances(points, centres)[0].argmin(axis=1)
         centres = np.array([points[nearest == centre].mean(axis=0) for centre in np.unique(nearest)])
     # A centre that is nearest to no point would give an empty bucket.
-    centres = centres[np.unique(_squared_distances(points, centres)[0].argmin(axis=1))]
+    centres = centres[np.unique(squared_distances(points, centres)[0].argmin(axis=1))]
     yield {"child": np.arange(len(centres)), "vec": centres}
 
 
-def _choose_children(probes: Columns, centres: Columns) -> Output:
+def _choose_children(probes: Columns, centres: Columns, gaps: Callable) -> Output:
     if len(centres.child) == 0:
         return
-    vectors = centres.vec[np.argsort(centres.child)]
-    squared, slack = _squared_distances(probes.vec, vectors)
-    rows, children = np.arange(len(squared)), squared.argmin(axis=1)
+    by_child = np.argsort(centres.child)
+    apart, least = gaps(probes.vec, Columns(**{name: column[by_child] for name, column in vars(centres).items()}))
+    rows, children = np.arange(len(apart)), apart.argmin(axis=1)
     if hasattr(probes, "radius"):
-        # A bucket lies wholly behind the plane halfway between its centre and the probe's nearest centre.
-        apart = np.linalg.norm(vectors[:, None] - vectors, axis=2)[children]
-        lead = squared - squared[rows, children][:, None] - 4 * slack[:, None]
-        border = np.divide(lead, 2 * apart, out=np.zeros_like(lead), where=apart > 0)
-        rows, children = np.nonzero(border <= probes.radius[:, None])
-    yield {**{name: column[rows] for name, column in vars(probes).items()}, "child": children}
-
-
-def _at_least_kth_smallest(values: np.ndarray, k: int) -> np.ndarray:
-    """A close upper bound on each row's k-th smallest value: the k-th smallest of the minima of 4k lots of it."""
-    n_lots = min(4 * k, values.shape[1])
-    minima = values[:, : values.shape[1] // n_lots * n_lots].reshape(len(values), -1, n_lots).min(axis=1)
-    last = min(k, n_lots) - 1
-    return np.partition(minima, last, axis=1)[:, last]
+        wanted = least <= probes.radius[:, None]
+        if hasattr(probes, "n_probes"):
+            wanted &= np.where(wanted, apart, np.inf).argsort(kind="stable").argsort() < probes.n_probes[:, None]
+        rows, children = np.nonzero(wanted)
+    moved = {name: column[rows] for name, column in vars(probes).items()}
+    yield {**moved, "child": children, "apart": apart[rows, children]}
 
 
-def _nearest(probes: Columns, members: Columns, k: int) -> Output:
-    """Screen candidates by matrix product, then measure them one coordinate at a time so that ties are exact."""
+def nearest_in_tile(probes: Columns, members: Columns, k: int) -> Output:
+    """Screen candidates by matrix products, then measure them one coordinate at a time so that ties are exact."""
     if len(members.cell_id) == 0:
         return
     radii = getattr(probes, "radius", np.full(len(probes.cell_id), np.inf))
-    member_axes = np.ascontiguousarray(members.vec.T)
-    for start in range(0, len(radii), QUERIES_AT_ONCE):
-        part = slice(start, start + QUERIES_AT_ONCE)
-        rough, slack = _squared_distances(probes.vec[part], members.vec)
-        cut = np.minimum(_at_least_kth_smallest(rough, k), radii[part] ** 2)
-        rows, columns = np.divmod(np.flatnonzero(rough <= (cut + 2 * slack)[:, None]), rough.shape[1])
-        squared = np.zeros(len(rows))
-        for probe_axis, member_axis in zip(probes.vec[part].T, member_axes):
-            squared += (probe_axis[rows] - member_axis[columns]) ** 2
-        ids, distances = members.cell_id[columns], np.sqrt(squared)
-        order = np.lexsort((ids, distances, rows))
-        kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        answered, lengths = np.unique(rows[kept], return_counts=True)
-        yield {
-            "cell_id": probes.cell_id[part][answered],
-            "neighbors": ragged(ids[kept], lengths),
-            "distances": ragged(distances[kept], lengths),
-        }
+    rows, columns = contending_pairs(probes.vec, radii, members.vec, k)
+    squared = np.zeros(len(rows))
+    for probe_axis, member_axis in zip(np.ascontiguousarray(probes.vec.T), np.ascontiguousarray(members.vec.T)):
+        squared += (probe_axis[rows] - member_axis[columns]) ** 2
+    ids, distances = members.cell_id[columns], np.sqrt(squared)
+    order = np.lexsort((ids, distances, rows))
+    kept = order[np.arange(len(rows)) - np.searchsorted(rows[order], rows[order]) < k]
+    answered, lengths = np.unique(rows[kept], return_counts=True)
+    yield {
+        "cell_id": probes.cell_id[answered],
+        "neighbors": ragged(ids[kept], lengths),
+        "distances": ragged(distances[kept], lengths),
+    }

@@ -5,29 +5,66 @@ Every query unit is matched with the atlas on its own. Atlas and query ids may o
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cytoweave.functions.columns import long_zero
-from cytoweave.operators.neighbors import PointIndex, neighbor_rows
+from cytoweave.operators.beam_search import BeamSearch
+from cytoweave.operators.inverted_lists import Probing
+from cytoweave.operators.neighbors import PointIndex, SiteSearch, first_neighbors, nearest_sites, neighbor_rows
 from cytoweave.operators.ordering import top_per_group
 from cytoweave.runtime import Lookup, attach, concurrently, materialize
 
 UNASSIGNED = "Unassigned"
 MIN_SCORE = 0.75
+K_SCORE = 30
+
+
+class TransferSearch(NamedTuple):
+    """How cells are indexed to find anchors, and how a cell finds its nearest anchors. Both are exact by default."""
+
+    index: Callable[[DataFrame], PointIndex] = PointIndex
+    nearest_sites: SiteSearch = nearest_sites
+
+    @classmethod
+    def of(cls, approximate: bool) -> TransferSearch:
+        """The exact searches, or the near-linear ones that miss a few neighbours. Sizes never choose."""
+        return cls(Probing(), BeamSearch()) if approximate else cls()
+
+
+class Reference(NamedTuple):
+    """An atlas that is ready for any number of transfers: its index, and each of its cells' `K_SCORE` nearest."""
+
+    index: PointIndex
+    neighborhoods: DataFrame | None = None
+
+    @classmethod
+    def of(cls, atlas: DataFrame, search: TransferSearch = TransferSearch()) -> Reference:
+        index = search.index(atlas)
+        return cls(index, materialize(index.search(K_SCORE)))
+
+    def around(self, cells: DataFrame, k: int) -> DataFrame:
+        """The lists of those atlas cells whose ``unit`` and ``cell_id`` are in `cells`, searched only if need be."""
+        if self.neighborhoods is not None and k <= K_SCORE:
+            return first_neighbors(self.neighborhoods.join(cells, ["unit", "cell_id"], "left_semi"), k)
+        return self.index.search(k, self.index.located.join(cells, ["unit", "cell_id"], "left_semi"))
 
 
 def find_anchors(
-    atlas: DataFrame,
+    atlas: DataFrame | Reference,
     query: DataFrame,
     atlas_unit: Column | None = None,
     k_anchor: int = 5,
-    k_score: int = 30,
+    k_score: int = K_SCORE,
+    search: TransferSearch = TransferSearch(),
 ) -> DataFrame:
     """Pairs of an atlas and a query cell that are among each other's `k_anchor` nearest on the other side.
 
     Args:
-        atlas, query: stored points in one space.
+        atlas, query: stored points in one space. An atlas that is a `Reference` is not indexed again.
         atlas_unit: the atlas unit that serves a query ``unit``, as an expression on it; by default unit 0.
 
     Returns the query's ``unit``, ``ref_cell_id``, ``query_cell_id``, ``shared`` and ``score``. ``shared`` is the
@@ -38,29 +75,34 @@ def find_anchors(
     if k_anchor > k_score:
         raise ValueError("k_anchor must not exceed k_score.")
     spark, home = query.sparkSession, long_zero() if atlas_unit is None else atlas_unit.cast("bigint")
-    atlas_index, query_index = concurrently(spark, lambda: PointIndex(atlas), lambda: PointIndex(query))
+    reference, query_index = concurrently(
+        spark,
+        lambda: atlas if isinstance(atlas, Reference) else Reference(search.index(atlas)),
+        lambda: search.index(query),
+    )
 
-    def around(index: PointIndex, points: DataFrame | None, key: str, name: str) -> DataFrame:
-        lists = index.search(k_score, points)
+    def stored(lists: DataFrame, key: str, name: str) -> DataFrame:
         return materialize(lists.select("unit", F.col("cell_id").alias(key), F.col("neighbors").alias(name)))
 
     def closest(name: str) -> Column:
         return F.slice(name, 1, k_anchor)
 
+    at_home = query.withColumn("unit", home)
     query_in_atlas, query_in_query = concurrently(
         spark,
-        lambda: around(atlas_index, query.withColumn("unit", home), "query_cell_id", "query_in_atlas"),
-        lambda: around(query_index, None, "query_cell_id", "query_in_query"),
+        lambda: stored(reference.index.search(k_score, at_home), "query_cell_id", "query_in_atlas"),
+        lambda: stored(query_index.search(k_score), "query_cell_id", "query_in_query"),
     )
     query_side = query_in_query.join(query_in_atlas.drop("unit"), "query_cell_id")
 
     picks = query_side.select("unit", home.alias("home"), F.explode(closest("query_in_atlas")).alias("cell_id"))
-    picked = materialize(picks.distinct().join(atlas.withColumnRenamed("unit", "home"), ["home", "cell_id"]))
-    picked_once = atlas.join(picked.select(F.col("home").alias("unit"), "cell_id"), ["unit", "cell_id"], "left_semi")
+    atlas_points = reference.index.located.select(F.col("unit").alias("home"), "cell_id", "vec")
+    picked = materialize(picks.distinct().join(atlas_points, ["home", "cell_id"]))
+    picked_at_home = picked.select(F.col("home").alias("unit"), "cell_id")
     ref_in_query, ref_in_atlas = concurrently(
         spark,
-        lambda: around(query_index, picked, "ref_cell_id", "ref_in_query"),
-        lambda: around(atlas_index, picked_once, "ref_cell_id", "ref_in_atlas"),
+        lambda: stored(query_index.search(k_score, picked), "ref_cell_id", "ref_in_query"),
+        lambda: stored(reference.around(picked_at_home, k_score), "ref_cell_id", "ref_in_atlas"),
     )
     ref_side = ref_in_query.join(ref_in_atlas.drop("unit"), "ref_cell_id")
 
@@ -83,14 +125,16 @@ def _with_scores(anchors: DataFrame) -> DataFrame:
     return Lookup(limits, ["unit"]).attach(anchors).withColumn("score", score.otherwise(1.0)).drop("limits")
 
 
-def anchor_weights(anchors: DataFrame, query: DataFrame, k_weight: int = 50) -> DataFrame:
+def anchor_weights(
+    anchors: DataFrame, query: DataFrame, k_weight: int = 50, search: TransferSearch = TransferSearch()
+) -> DataFrame:
     """Each query ``cell_id`` with its `k_weight` nearest anchors, their columns and their ``share`` of 1.
 
     An anchor stands where its query cell stands among the points of `query`. It weighs more the nearer it is and
     the higher its score; if none has any weight, all count alike.
     """
     sites = anchors.select("unit", F.col("query_cell_id").alias("cell_id"))
-    nearest = PointIndex(query.join(sites, ["unit", "cell_id"], "left_semi")).search(k_weight, query)
+    nearest = search.nearest_sites(query, sites, k_weight)
     candidates = neighbor_rows(nearest).withColumnRenamed("neighbor_id", "query_cell_id").drop("rank")
     candidates = attach(candidates, anchors, ["unit", "query_cell_id"])
     taken = top_per_group(candidates, ["unit", "cell_id"], ["distance", "query_cell_id", "ref_cell_id"], k_weight)
@@ -102,14 +146,16 @@ def anchor_weights(anchors: DataFrame, query: DataFrame, k_weight: int = 50) ->
     return weighted.select("cell_id", *anchors.columns, share.alias("share"))
 
 
-def class_scores(anchors: DataFrame, query: DataFrame, labels: DataFrame) -> DataFrame:
+def class_scores(
+    anchors: DataFrame, query: DataFrame, labels: DataFrame, search: TransferSearch = TransferSearch()
+) -> DataFrame:
     """Each query cell's summed `anchor_weights` per ``label``; no rows in a unit without anchors.
 
     `labels` has the atlas's ``cell_id`` and ``label``. It is joined to the few anchors, so that all the anchors of a
     cell stay in the task that ranked them.
     """
     labelled = anchors.join(labels.select(F.col("cell_id").alias("ref_cell_id"), "label"), "ref_cell_id")
-    weights = anchor_weights(labelled, query)
+    weights = anchor_weights(labelled, query, search=search)
     return weights.groupBy("unit", "cell_id", "label").agg(F.least(F.sum("share"), F.lit(1.0)).alias("score"))
 
 

@@ -34,15 +34,16 @@ def meet_in_tiles(
         F.ceil(F.count_if(~F.col("is_left")) / right.tile_rows).alias("n_right"),
     )
     crowded = Lookup(n_tiles.filter("n_left > 1 OR n_right > 1"), keys)
-    if crowded.is_empty:
-        return map_cogroups(left.rows, right.rows, keys, kernel, schema).drop(*keys)
 
     def count(name: str) -> Column:
         return F.greatest(f"n_{name}", F.lit(1))
 
     def tiled(side: Side, own: str, other: str) -> DataFrame:
-        rows = crowded.attach(side.rows, "left").withColumn(f"{own}_tile", F.pmod(F.xxhash64(side.row_id), count(own)))
-        return rows.withColumn(f"{other}_tile", each_below(count(other))).drop("n_left", "n_right")
+        rows = side.rows.withColumns({f"_{key}": F.col(key) for key in keys})
+        if crowded.is_empty:
+            return rows
+        rows = crowded.attach(rows, "left").withColumn(f"_{own}", F.pmod(F.xxhash64(side.row_id), count(own)))
+        return rows.withColumn(f"_{other}", each_below(count(other))).drop("n_left", "n_right")
 
-    tile = [*keys, "right_tile", "left_tile"]
+    tile = [f"_{key}" for key in (keys if crowded.is_empty else [*keys, "right", "left"])]
     return map_cogroups(tiled(left, "left", "right"), tiled(right, "right", "left"), tile, kernel, schema).drop(*tile)

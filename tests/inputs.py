@@ -62,6 +62,12 @@ def planted_points(n: int, n_groups: int, n_dims: int, seed: int = 0) -> tuple[n
     return 5 * random.normal(size=(n_groups, n_dims))[groups] + random.normal(size=(n, n_dims)), groups
 
 
+def one_cell_type(n: int, seed: int = 0) -> np.ndarray:
+    """A single cloud in 30 dimensions, away from the origin, whose spread falls off along some tilted axes."""
+    axes = np.linalg.qr(np.random.default_rng(0).normal(size=(30, 30)))[0]
+    return (np.random.default_rng(seed).normal(size=(n, 30)) * 3 / np.arange(2, 32)) @ axes + 1.5
+
+
 def write_awkward_tables(source: str, target: Path) -> None:
     """Copy the input tables, adding the odd rows of `_awkward_rows`."""
     tables = {name: pq.read_table(f"{source}/{name}.parquet") for name in SCHEMAS}

@@ -63,7 +63,8 @@ def test_lists_are_exact_on_both_sides_of_the_tile_limit_and_buckets_ignore_larg
 
 
 def test_descent_reaches_its_recall_on_unstructured_points_in_near_linear_work(spark, monkeypatch):
-    compared, nearest, closer_pairs = spark.sparkContext.accumulator(0), neighbors._nearest, descent._closer_pairs
+    compared = spark.sparkContext.accumulator(0)
+    nearest, closer_pairs = neighbors.nearest_in_tile, descent._closer_pairs
 
     def counting_nearest(probes, members, k):
         compared.add(len(probes.cell_id) * len(members.cell_id))
@@ -73,7 +74,7 @@ def test_descent_reaches_its_recall_on_unstructured_points_in_near_linear_work(s
         compared.add(int(np.sum(np.unique(members.pivot, return_counts=True)[1] ** 2)))
         return closer_pairs(members)
 
-    monkeypatch.setattr(neighbors, "_nearest", counting_nearest)
+    monkeypatch.setattr(neighbors, "nearest_in_tile", counting_nearest)
     monkeypatch.setattr(descent, "_closer_pairs", counting_pairs)
     work = []
     for size in (1100, 4400):
