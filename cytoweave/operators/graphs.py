@@ -128,7 +128,8 @@ def _with_copy_shards(lists: DataFrame) -> DataFrame | None:
     crowds = Lookup(groups.filter(F.col("n_late") > COPY_SHARDS), ["unit", "copy_of"])
     if crowds.is_empty:
         return None
-    shard = F.when(F.col("cell_id") > F.col("kth_copy"), F.pmod(F.xxhash64("cell_id"), F.lit(COPY_SHARDS)))
+    lot = F.xxhash64(F.try_subtract("cell_id", "kth_copy"))
+    shard = F.when(F.col("cell_id") > F.col("kth_copy"), F.pmod(lot, F.lit(COPY_SHARDS)))
     return crowds.attach(marked, "left").withColumn("shard", shard)
 
 

@@ -9,11 +9,12 @@ from cytoweave.functions.vectors import has_direction, is_complete, leading_dims
 from cytoweave.operators import layout
 from cytoweave.operators.clustering import find_clusters, sweep_clusters
 from cytoweave.operators.graphs import fuzzy_edges, graph_with_folded_copies, shared_neighbor_graph
+from cytoweave.operators.inverted_lists import Probing, search_recall
 from cytoweave.operators.metadata import stack_labels
 from cytoweave.operators.neighbor_descent import NeighborDescent
-from cytoweave.operators.neighbors import neighbor_lists, neighbor_rows, points_of
+from cytoweave.operators.neighbors import PointIndex, neighbor_lists, neighbor_rows, points_of, with_self_first
 from cytoweave.operators.summaries import feature_values, label_positions
-from cytoweave.runtime import Lookup, materialize
+from cytoweave.runtime import Lookup, concurrently, materialize
 from cytoweave.sources.store import save_tables
 from cytoweave.sources.tables import read_atlas, read_table
 
@@ -48,6 +49,18 @@ def knn_graph_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbor_rows(NeighborDescent()(points, GRAPH_NEIGHBORS)).drop("unit")
 
 
+def search_recall_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the probed search before trusting it: per cell type, the share of the true 20 neighbours that it finds.
+
+    Probes are set for the atlas as a whole, so a rare or diffuse type could lose more than the others.
+    """
+    cells = _cells(spark, data_dir)
+    probed = Probing()(materialize(latent_points(cells)))
+    exact = PointIndex(probed.located, probed.tiling, levels=probed.levels)
+    found, true = concurrently(spark, lambda: probed.search(GRAPH_NEIGHBORS), lambda: exact.search(GRAPH_NEIGHBORS))
+    return search_recall(found, true.join(cells.select("cell_id", "celltype"), "cell_id"), by=["celltype"])
+
+
 def snn_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graph that is clustered: pairs of cells, weighted by the overlap of their sets of 20 neighbours."""
     points = latent_points(_cells(spark, data_dir), GRAPH_DIMS)
@@ -56,9 +69,9 @@ def snn_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def modularity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's community in the shared-neighbour graph at resolution 0.5, with the modularity reached."""
-    points = materialize(latent_points(_cells(spark, data_dir), GRAPH_DIMS))
-    graph = graph_with_folded_copies(neighbor_lists(points, GRAPH_NEIGHBORS))
-    clustering = find_clusters(points, graph, resolution=0.5)
+    index = PointIndex(materialize(latent_points(_cells(spark, data_dir), GRAPH_DIMS)))
+    graph = graph_with_folded_copies(with_self_first(index.search(GRAPH_NEIGHBORS)))
+    clustering = find_clusters(index, graph, resolution=0.5)
     return Lookup(clustering.quality(), ["unit"]).attach(clustering.clusters).select("cell_id", "cluster", "modularity")
 
 

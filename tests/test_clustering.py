@@ -3,6 +3,9 @@
 import numpy as np
 import pytest
 
+from cytoweave.arrow import Columns
+from cytoweave.operators import clustering as multilevel
+from cytoweave.operators import community_moves
 from cytoweave.operators.clustering import find_clusters
 from cytoweave.operators.graphs import graph_with_folded_copies
 from cytoweave.operators.neighbors import neighbor_lists
@@ -74,6 +77,52 @@ def test_clusters_do_not_depend_on_partitioning(spark):
     assert list(first["cluster"]) == list(second["cluster"])
 
 
+def test_labels_depend_neither_on_blocks_nor_on_other_units_and_no_task_has_all_edges(spark, monkeypatch, tmp_path):
+    points = np.random.default_rng(4).normal(size=(300, 4))
+
+    def recording(kernel):
+        def run(edges, **options):
+            (tmp_path / str(len(edges.head))).touch()
+            return kernel(edges, **options)
+
+        return run
+
+    with monkeypatch.context() as patch:
+        for name in ("pack_block", "finish_block"):
+            patch.setattr(multilevel, name, recording(getattr(multilevel, name)))
+        _, alone = cluster(spark, {0: points}, 0.8)
+    assert max(int(mark.name) for mark in tmp_path.iterdir()) < np.count_nonzero(dense.overlap_graph(points)) / 2
+
+    _, divided = cluster(spark, {0: points[:50], 3: points}, 0.8, block_vertices=40)
+    assert list(divided.query("unit == 3")["cluster"]) == list(alone["cluster"])
+
+
+@pytest.mark.parametrize("n_dims, resolution", [(2, 0.5), (6, 1.2), (30, 0.8)])
+def test_every_batch_that_moves_a_vertex_raises_modularity(n_dims, resolution):
+    graph = np.rint(4096 * dense.overlap_graph(np.random.default_rng(n_dims).normal(size=(400, n_dims))))
+    heads, tails = np.nonzero(graph)
+    edges = Columns(head=heads, tail=tails, weight=graph[heads, tails], penalty=[resolution / graph.sum()], origin=[0])
+    block = community_moves.Block.of(edges)
+    standing, gains = community_moves.start_alone(block), []
+    for batch in range(30):
+        before = standing.labels
+        standing = community_moves.commit(block, community_moves.propose(block, standing, batch))
+        moved = standing.labels != before
+        assert set(before[moved]).isdisjoint(standing.labels[moved])
+        if moved.any():
+            gains.append(np.diff([dense.modularity(graph, labels, resolution) for labels in (before, standing.labels)]))
+    assert len(gains) >= 10 and min(gains) > 0
+
+
+def test_a_crowd_that_wants_the_same_community_thins_out_until_some_can_join():
+    leaves = np.arange(1, 2001)
+    heads, tails = np.concatenate([0 * leaves, leaves, leaves]), np.concatenate([leaves, 0 * leaves, leaves])
+    weights = np.where(heads == tails, 8.0, 1.0)
+    star = Columns(head=heads, tail=tails, weight=weights, penalty=[1 / weights.sum()], origin=[0])
+    labels = next(community_moves.finish_block(star, level=1, refine=True))["community"]
+    assert np.sum(labels == labels[0]) == 26
+
+
 def test_a_lone_cell_is_its_own_cluster(spark):
     _, cells = cluster(spark, {0: np.ones((1, 2)), 1: np.ones((2, 2))}, 0.5)
     assert cells[["cluster", "n_clusters", "modularity"]].to_numpy().tolist() == [[0, 1, 0], [0, 1, 0.5], [0, 1, 0.5]]
