@@ -16,9 +16,10 @@ from cytoweave.operators.counts import of_listed_cells
 from cytoweave.operators.dense_layer import DenseLayer
 from cytoweave.operators.depth_model import most_variable
 from cytoweave.operators.metadata import add_metadata, attach_assay, levels_of, set_identity
+from cytoweave.operators.neighbors import PointIndex
 from cytoweave.operators.pca import embed_all_cells, fit_components
 from cytoweave.operators.subset import keep_cells
-from cytoweave.operators.transfer import best_classes, class_scores, find_anchors, with_all_classes
+from cytoweave.operators.transfer import TransferSearch, best_classes, class_scores, find_anchors, with_all_classes
 from cytoweave.plans.reduction import COMPONENT_TOLERANCE, N_RESIDUAL_FEATURES, normalized, reduce_units, with_layout
 from cytoweave.runtime import Lookup, concurrently, materialize
 
@@ -43,7 +44,7 @@ def normalized_atlas(atlas: Dataset) -> DenseLayer:
 def prepared_atlas(residuals: DenseLayer, n_dims: int = 30, approximate: bool = False) -> Dataset:
     """The atlas with its depth model and feature ranks, its components and a layout."""
     reduction = reduce_units(residuals, n_dims)
-    return with_layout(reduction.attach_to(residuals.blocks.as_dataset()), reduction.points, approximate)
+    return with_layout(reduction.attach_to(residuals.blocks.as_dataset()), PointIndex(reduction.points), approximate)
 
 
 def shared_space(
@@ -84,17 +85,23 @@ def labels_of(cells: DataFrame, column: str) -> DataFrame:
 
 
 def anchors_between(
-    atlas: DenseLayer, query: DenseLayer, labels: DataFrame, atlas_unit: Column | None = None
+    atlas: DenseLayer,
+    query: DenseLayer,
+    labels: DataFrame,
+    atlas_unit: Column | None = None,
+    search: TransferSearch = TransferSearch(),
 ) -> DataFrame:
     """The anchors between each query unit and the labelled atlas cells, from the residuals of both."""
     space = shared_space(atlas, query, atlas_unit)
     labelled = materialize(of_listed_cells(space.atlas, labels))
-    return find_anchors(labelled, space.query, atlas_unit)
+    return find_anchors(labelled, space.query, atlas_unit, search=search)
 
 
-def transferred_scores(anchors: DataFrame, points: DataFrame, labels: DataFrame) -> DataFrame:
+def transferred_scores(
+    anchors: DataFrame, points: DataFrame, labels: DataFrame, search: TransferSearch = TransferSearch()
+) -> DataFrame:
     """Every class's stored score for each of the query's own `points`, from the anchors nearest to it among them."""
-    return materialize(with_all_classes(class_scores(anchors, points, labels), points, labels))
+    return materialize(with_all_classes(class_scores(anchors, points, labels, search), points, labels))
 
 
 def with_predictions(dataset: Dataset, scores: DataFrame, anchors: DataFrame) -> Dataset:
@@ -119,14 +126,18 @@ def class_map(annotated: Dataset, labels: Sequence[str]) -> DataFrame:
     return annotated.cells.filter(is_placed()).join(scores, "cell_id")
 
 
-def transfer_labels(atlas: DenseLayer, query: DenseLayer, column: str, n_dims: int) -> Dataset:
+def transfer_labels(
+    atlas: DenseLayer, query: DenseLayer, column: str, n_dims: int, approximate: bool = False
+) -> Dataset:
     """The query's cells with their own `n_dims` components and the `with_predictions` of an atlas label column."""
-    labels = labels_of(atlas.blocks.cells, column)
+    labels, search = labels_of(atlas.blocks.cells, column), TransferSearch.of(approximate)
     anchors, own = concurrently(
-        labels.sparkSession, lambda: anchors_between(atlas, query, labels), lambda: reduce_units(query, n_dims)
+        labels.sparkSession,
+        lambda: anchors_between(atlas, query, labels, search=search),
+        lambda: reduce_units(query, n_dims),
     )
     dataset = own.attach_to(query.blocks.as_dataset())
-    return with_predictions(dataset, transferred_scores(anchors, own.points, labels), anchors)
+    return with_predictions(dataset, transferred_scores(anchors, own.points, labels, search), anchors)
 
 
 def labelled_folds(atlas: Dataset, column: str = "celltype", split_by: str = "donor") -> DataFrame:

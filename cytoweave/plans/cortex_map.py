@@ -17,6 +17,7 @@ from cytoweave.dataset import Dataset
 from cytoweave.functions.geometry import is_placed
 from cytoweave.operators.blocks import pack_cells
 from cytoweave.operators.metadata import add_metadata
+from cytoweave.operators.neighbors import PointIndex
 from cytoweave.operators.spatial import BOUNDS, TissueCrop, crop, slice_bounds
 from cytoweave.operators.summaries import TISSUE_LABELS, label_positions
 from cytoweave.plans.annotation import class_map, normalized_atlas, transfer_labels, with_best_classes
@@ -58,8 +59,8 @@ def run_cortex_map(
 
     def cluster() -> Tables:
         reduction = reduce_units(normalized(pack_cells(spots, "slice_id")), settings.n_dims)
-        slices = reduction.layer.blocks.as_dataset()
-        slices = with_clusters(slices, reduction.points, settings.resolution, settings.approximate_neighbors)
+        slices, index = reduction.layer.blocks.as_dataset(), PointIndex(reduction.points)
+        slices = with_clusters(slices, index, settings.resolution, settings.approximate_neighbors)
         return {"spots": slices.cells.select(*SPATIAL_KEY, "cluster")}
 
     def cropped() -> Dataset:
@@ -73,7 +74,8 @@ def run_cortex_map(
             lambda: normalized_atlas(read_atlas(spark, data_dir)),
             lambda: normalized(pack_cells(cropped(), "slice_id")),
         )
-        return with_best_classes(transfer_labels(atlas, cortex, "subclass", settings.n_dims))
+        scored = transfer_labels(atlas, cortex, "subclass", settings.n_dims, settings.approximate_neighbors)
+        return with_best_classes(scored)
 
     inputs = table_paths(data_dir, *SPOT_TABLES, *ATLAS_TABLES)
     annotated = Stages(spark, output, inputs, replace(settings, subclasses=())).dataset("cortex", annotate)

@@ -12,13 +12,14 @@ from cytoweave.functions.columns import long_zero
 from cytoweave.functions.vectors import leading_dims
 from cytoweave.operators.blocks import CellBlocks
 from cytoweave.operators.clustering import find_clusters
+from cytoweave.operators.cones import ConeIndex
 from cytoweave.operators.dense_layer import DenseLayer
 from cytoweave.operators.depth_model import most_variable, regularised_model, residual_layer
 from cytoweave.operators.graphs import CellGraph, graph_with_folded_copies
 from cytoweave.operators.layout import neighbor_layout
 from cytoweave.operators.metadata import add_metadata
 from cytoweave.operators.neighbor_descent import NeighborDescent
-from cytoweave.operators.neighbors import NeighborSearch, neighbor_lists
+from cytoweave.operators.neighbors import PointIndex, with_self_first
 from cytoweave.operators.normalize import block_scaling_model, scaled_block
 from cytoweave.operators.pca import Components, embed_all_cells, fit_components, fit_joint_components
 from cytoweave.operators.variable import rank_variable_features, union_ranked_lists
@@ -85,20 +86,17 @@ def reduce_jointly(residuals: DenseLayer, n_dims: int = 30) -> Reduction:
     return Reduction(residuals, components, materialize(points.withColumn("unit", long_zero())))
 
 
-def neighbor_search(approximate: bool) -> NeighborSearch:
-    """The exact search, or the near-linear one that misses a few neighbours. The size of the data never chooses."""
-    return NeighborDescent() if approximate else neighbor_lists
+def with_layout(dataset: Dataset, index: PointIndex, approximate: bool = False) -> Dataset:
+    """Add the cell table ``layout``. With `approximate`, a near-linear search misses a few neighbours at every size."""
+    search = NeighborDescent() if approximate else lambda _, k: with_self_first(ConeIndex(index).search(k))
+    return dataset.with_cell_tables(layout=neighbor_layout(index.points, search=search).drop("unit"))
 
 
-def with_layout(dataset: Dataset, points: DataFrame, approximate: bool = False) -> Dataset:
-    """Add the cell table ``layout``."""
-    return dataset.with_cell_tables(layout=neighbor_layout(points, search=neighbor_search(approximate)).drop("unit"))
-
-
-def with_clusters(dataset: Dataset, points: DataFrame, resolution: float, approximate: bool = False) -> Dataset:
+def with_clusters(dataset: Dataset, index: PointIndex, resolution: float, approximate: bool = False) -> Dataset:
     """Add the column ``cluster``, the graph ``snn`` and the cell table ``snn_vertices``; see `saved_graph`."""
-    graph = graph_with_folded_copies(neighbor_search(approximate)(points, N_NEIGHBORS))
-    clustered = add_metadata(dataset, find_clusters(points, graph, resolution).clusters.drop("unit"))
+    lists = NeighborDescent()(index.points, N_NEIGHBORS) if approximate else with_self_first(index.search(N_NEIGHBORS))
+    graph = graph_with_folded_copies(lists)
+    clustered = add_metadata(dataset, find_clusters(index, graph, resolution).clusters.drop("unit"))
     return clustered.with_graphs(snn=graph.edges).with_cell_tables(snn_vertices=graph.vertex_of)
 
 
@@ -110,11 +108,12 @@ def saved_graph(clustered: Dataset) -> CellGraph:
 def with_clusters_and_layout(
     dataset: Dataset, points: DataFrame, resolution: float, approximate: bool = False
 ) -> Dataset:
-    """`with_clusters` and `with_layout`, side by side."""
+    """`with_clusters` and `with_layout`, side by side on one index."""
+    index = PointIndex(points)
     clustered, laid_out = concurrently(
         points.sparkSession,
-        lambda: with_clusters(dataset, points, resolution, approximate),
-        lambda: with_layout(dataset, points, approximate),
+        lambda: with_clusters(dataset, index, resolution, approximate),
+        lambda: with_layout(dataset, index, approximate),
     )
     return clustered.with_cell_tables(layout=laid_out.cell_tables["layout"])
 

@@ -2,7 +2,9 @@
 
 import numpy as np
 
-from cytoweave.operators.layout import Crowd, _block_edges, neighbor_layout
+from cytoweave.operators.layout import HUB_EDGES, filed_pulls, neighbor_layout
+from cytoweave.operators.layout_forces import Crowd
+from cytoweave.operators.quadtree import FINEST_SIDE, Density, squares_around
 from cytoweave.queries import neighborhoods
 from tests import dense
 from tests.inputs import planted_points, points_frame
@@ -23,7 +25,8 @@ def test_layout_over_many_blocks_is_trustworthy_and_repeats(spark):
     points = points_frame(spark, {0: vectors})
     layout = positions(neighbor_layout(points, block_points=300))
     assert dense.trustworthiness(vectors, layout) >= 0.98
-    np.testing.assert_array_equal(layout, positions(neighbor_layout(points.repartition(5), block_points=300)))
+    beside_another = points_frame(spark, {1: vectors[:70], 5: vectors}).repartition(5)
+    np.testing.assert_array_equal(layout, positions(neighbor_layout(beside_another, block_points=300))[70:])
 
 
 def test_degenerate_units_get_finite_positions(spark):
@@ -32,15 +35,36 @@ def test_degenerate_units_get_finite_positions(spark):
     assert layout.shape == (246, 2) and np.isfinite(layout).all()
 
 
-def test_an_edge_across_blocks_pulls_both_ends(spark):
-    cells = [(0, 0, 1, 0.0, 0.0), (0, 0, 2, 1.0, 0.0), (0, 1, 3, 5.0, 6.0)]
-    placed = spark.createDataFrame(cells, "unit bigint, block bigint, cell_id bigint, x double, y double")
-    pulls = spark.createDataFrame([(0, 1, 2, 0.5), (0, 2, 3, 0.25)], ["unit", "cell_id", "other", "weight"])
-    assert sorted(_block_edges(placed, pulls).drop("unit").collect()) == [
-        (0, 1, 2, 0.5, 1.0, 0.0),
-        (0, 2, 3, 0.125, 5.0, 6.0),
-        (1, 3, 2, 0.125, 1.0, 0.0),
-    ]
+def test_every_edge_pulls_both_ends_and_a_hubs_pulls_stay_with_its_choosers(spark):
+    edges = [(0, 0, chooser, 1 / chooser, [chooser]) for chooser in range(2, HUB_EDGES + 10)]
+    edges += [(0, 0, 1, 0.25, [0, 1]), (0, 1, 2, 0.5, [2])]
+    table = spark.createDataFrame(edges, ["unit", "src", "dst", "weight", "choosers"])
+    pulls = filed_pulls(table).drop("unit").collect()
+    on_src = [(src, dst, weight, dst if src == 0 and dst > 1 else src) for _, src, dst, weight, _ in edges]
+    assert sorted(pulls) == sorted(on_src + [(dst, src, weight, dst) for _, src, dst, weight, _ in edges])
+
+
+def test_hubs_stay_among_the_copies_that_chose_them(spark):
+    vectors, groups = planted_points(1200, 4, 6)
+    vectors[::3], groups[::3] = -vectors[1], 4
+    layout = positions(neighbor_layout(points_frame(spark, {0: vectors}), block_points=150))
+    agrees = groups[dense.nearest_others(layout, 1)[:, 0]] == groups
+    assert len(vectors[::3]) > HUB_EDGES and agrees.mean() >= 0.98 and agrees[:90:3].all()
+
+
+def test_a_blocks_quadtree_holds_every_cell_once_and_near_ones_finely():
+    random = np.random.default_rng(0)
+    own = random.normal(size=400).view(complex)
+    others = np.append(8 * random.normal(size=6000).view(complex), [1e6, -700 + 20j])
+    keys, own_counts = squares_around(own, np.ones(len(own), bool))
+    noted = dict(zip(*squares_around(others, np.ones(len(others), bool))))
+    density = Density.of(keys, np.array([noted.get(key, 0) for key in keys]))
+    assert Density.of(keys, own_counts).n_cells == len(own) and density.n_cells == len(others)
+
+    middles = density.corners + density.sides * (0.5 + 0.5j)
+    assert (density.sides <= np.maximum(np.abs(middles[:, None] - own).min(axis=1), FINEST_SIDE)).all()
+    drawn = density.draw(random, 50_000)
+    assert abs(np.mean(np.abs(drawn) < 2) - np.mean(np.abs(others) < 2)) < 0.003
 
 
 def test_all_cells_of_a_block_repel_by_their_share_of_a_huge_unit():
