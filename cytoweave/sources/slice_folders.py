@@ -11,29 +11,35 @@ from pyspark.sql import functions as F
 
 from cytoweave.operators.ordering import with_position
 from cytoweave.runtime import Lookup, materialize
-from cytoweave.sources.matrix_folders import LOADABLE, load_folders, named_counts, read_folder_lines, trimmed_line
+from cytoweave.sources.matrix_folders import (
+    LOADABLE,
+    load_folders,
+    named_counts,
+    read_folder_lines,
+    read_whole_files,
+    trimmed_line,
+)
 from cytoweave.sources.slices import with_scale_factors
 from cytoweave.sources.store import Tables, UpsertFolder, newest_parts
 from cytoweave.sources.tables import SPATIAL_KEY
 
 POSITIONS, SCALE_FACTORS = "positions.csv", "scale_factors.json"
-MAX_SCALE_FILE_BYTES = 16 << 20
 FOLDER_PART = "folder_part"
 
 _COORDINATE = r"\A-?[0-9]{1,12}(\.[0-9]+)?\z"
 
 
-def load_slice_folders(lines: DataFrame) -> dict[str, DataFrame]:
+def load_slice_folders(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """`load_folders`, with ``x``, ``y`` and ``region_no`` among the ``barcodes`` and the table ``scale_factors``.
 
     A spot takes the first position line with exactly its barcode. One without a line or with an unreadable coordinate
-    stays, with nulls, and is noted in the ``quarantine``. A scale is null unless its file is a well-formed JSON object
-    of at most `MAX_SCALE_FILE_BYTES` with a number under that key.
+    stays, with nulls, and is noted in the ``quarantine``. A scale is null unless its file is a well-formed JSON object,
+    of any size, with a number under that key.
     """
+    lines = read_folder_lines(spark, root)
     loaded = load_folders(lines)
-    further = lines.filter(F.col("file_name").isin(POSITIONS, SCALE_FACTORS))
-    further = materialize(further.select("folder", "file_name", "line_no", trimmed_line().alias("text")))
-    position_lines, scale_lines = (further.filter(F.col("file_name") == name) for name in (POSITIONS, SCALE_FACTORS))
+    position_lines = lines.filter(F.col("file_name") == POSITIONS).withColumn("text", trimmed_line())
+    scale_files = read_whole_files(spark, root, SCALE_FACTORS).withColumnRenamed("text", "scale_factors")
 
     firsts = position_lines.groupBy("folder", _field(0).alias("barcode")).agg(F.min_by("text", "line_no").alias("text"))
     place = {"x": _coordinate(_field(1)), "y": _coordinate(_field(2)), "region_no": _field(3).try_cast("int")}
@@ -44,7 +50,7 @@ def load_slice_folders(lines: DataFrame) -> dict[str, DataFrame]:
     loadable = loaded["report"].filter(F.col("status") == LOADABLE).select("folder")
     tables = loaded | {
         "barcodes": spots.drop("text"),
-        "scale_factors": with_scale_factors(loadable.join(_whole_files(scale_lines), "folder", "left")),
+        "scale_factors": with_scale_factors(loadable.join(scale_files, "folder", "left")),
         "quarantine": loaded["quarantine"].union(unplaced),
     }
     return {name: table.withColumn(FOLDER_PART, F.xxhash64("folder")) for name, table in tables.items()}
@@ -58,7 +64,7 @@ def slice_folder_store(spark: SparkSession, path: str) -> UpsertFolder:
 def ingest_slices(spark: SparkSession, root: str, store_path: str) -> Tables:
     """Load all slice folders below `root` into a `slice_folder_store` and return its tables."""
     store = slice_folder_store(spark, store_path)
-    store.apply(load_slice_folders(read_folder_lines(spark, root)))
+    store.apply(load_slice_folders(spark, root))
     return store.tables()
 
 
@@ -96,7 +102,7 @@ def as_input_tables(tables: Tables, platform: str = "spot") -> dict[str, DataFra
 
 def read_slice_folders(spark: SparkSession, root: str, platform: str = "spot") -> dict[str, DataFrame]:
     """The folders below `root` `as_input_tables`, without storing them."""
-    return as_input_tables(load_slice_folders(read_folder_lines(spark, root)), platform)
+    return as_input_tables(load_slice_folders(spark, root), platform)
 
 
 def _field(number: int) -> Column:
@@ -105,11 +111,3 @@ def _field(number: int) -> Column:
 
 def _coordinate(field: Column) -> Column:
     return F.when(field.rlike(_COORDINATE), field.cast("double"))
-
-
-def _whole_files(lines: DataFrame) -> DataFrame:
-    """Each folder's lines as one text, ``scale_factors``. Files are measured before they are gathered."""
-    sizes = lines.groupBy("folder").agg(F.sum(F.octet_length("text") + 1).alias("n_bytes"))
-    small = Lookup(sizes.filter(F.col("n_bytes") <= MAX_SCALE_FILE_BYTES), ["folder"]).attach(lines)
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
-    return small.groupBy("folder").agg(F.concat_ws("\n", in_order).alias("scale_factors"))

@@ -8,7 +8,7 @@ import pytest
 from cytoweave.queries import loading_sql
 from cytoweave.sources.matrix_folders import folder_store, load_folders, named_counts, read_folder_lines
 from cytoweave.sources.slice_folders import ingest_slices, read_slice_folders, spot_overview, stored_slice
-from cytoweave.sources.slices import with_image_positions
+from cytoweave.sources.slices import with_image_positions, with_scale_factors
 from cytoweave.sources.tables import SCHEMAS, require_columns
 from tests.compare import assert_same_rows, frame_of, run_sql
 
@@ -76,6 +76,21 @@ def test_slice_folders_become_the_input_tables_of_the_spot_job(spark, tmp_path):
     ]
 
 
+def test_a_scale_file_of_any_size_keeps_its_numbers(spark, tmp_path):
+    padding = ",\n".join(['"' + "x" * 1000 + '"'] * 18_000)
+    files = {
+        "genes.tsv": "A1\tQelm\n",
+        "barcodes.tsv": "A\n",
+        "matrix.mtx": "1 1 1\n1 1 5\n",
+        "scale_factors.json": f'{{"spot": 90,\r\n "notes": [{padding}],\n "lowres": 0.5}}\n',
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    slices = with_scale_factors(read_slice_folders(spark, str(tmp_path))["slices"])
+    assert len(padding) > 17 << 20
+    assert slices.select("spot_scale", "hires_scale", "lowres_scale").collect() == [(90.0, None, 0.5)]
+
+
 def test_slices_are_checked_stored_apart_and_replaced_alone(spark, tmp_path):
     def deliver(root: str, folder: str, **changes: str):
         # The positions and scale factors are broken on purpose.
