@@ -14,14 +14,18 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from cytoweave.plans.atlas_store import BEAD_LABELLING, AtlasSettings, Labelling, run_atlas_storing, run_slice_labelling
 from cytoweave.plans.bead_analysis import BeadSettings, run_bead_analysis
 from cytoweave.plans.cluster_report import ClusterReportSettings, run_cluster_report
 from cytoweave.plans.cortex_map import CortexMapSettings, run_cortex_map
+from cytoweave.plans.folder_clustering import FolderSettings, run_folder_clustering
 from cytoweave.plans.group_summary import run_group_summary
 from cytoweave.plans.guided_clustering import ClusteringSettings, run_guided_clustering
+from cytoweave.plans.marker_annotation import AnnotationSettings, run_marker_annotation
 from cytoweave.plans.settings import with_changes
 from cytoweave.plans.spot_analysis import SpotSettings, run_spot_analysis
 from cytoweave.plans.spot_report import run_spot_report
+from cytoweave.plans.type_patterns import PatternSettings, run_type_patterns
 from cytoweave.queries.catalog import reports, run_report
 from cytoweave.session import job_session
 
@@ -34,6 +38,12 @@ JOBS = {
     "spot-report": (run_spot_report, SpotSettings()),
     "cortex-map": (run_cortex_map, CortexMapSettings()),
     "group-summary": (run_group_summary, None),
+    "folder-clustering": (run_folder_clustering, FolderSettings()),
+    "marker-annotation": (run_marker_annotation, AnnotationSettings()),
+    "type-patterns": (run_type_patterns, PatternSettings()),
+    "store-atlas": (run_atlas_storing, AtlasSettings()),
+    "label-spots": (run_slice_labelling, Labelling()),
+    "label-beads": (run_slice_labelling, BEAD_LABELLING),
 }
 
 log = logging.getLogger("cytoweave")

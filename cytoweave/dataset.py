@@ -15,8 +15,8 @@ DATA = "data"
 class Assay:
     """One kind of measurement over a dataset's cells, such as genes or predicted classes.
 
-    A layer has one row per cell and feature; an absent row means zero. The ``counts`` layer holds whole numbers in
-    ``umis`` and every other layer holds doubles in ``value``.
+    A layer has one row per cell and feature; an absent row means zero. The ``counts`` layer holds ``umis``, whole
+    numbers unless counts were shared out, and every other layer holds doubles in ``value``.
 
     Attributes:
         feature_key: the column that identifies a feature.

@@ -197,7 +197,8 @@ def _gathered_by_cell(rows: DataFrame, key: Sequence[str]) -> DataFrame:
         features, umis = cells["feature_list"], cells["umis_sum_list"]
         yield {**cells, "_counts": pa.MapArray.from_arrays(features.offsets, features.values, umis.values)}
 
-    return map_chunks(rows, gather, f"{schema_of(rows, key)}, _counts map<{type_of(rows, 'feature')}, bigint>")
+    counts = f"map<{type_of(rows, 'feature')}, {'double' if type_of(rows, 'umis') == 'double' else 'bigint'}>"
+    return map_chunks(rows, gather, f"{schema_of(rows, key)}, _counts {counts}")
 
 
 def _packed_blocks(members: DataFrame, placement: Placement, carry: Sequence[str]) -> DataFrame:
