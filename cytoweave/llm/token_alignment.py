@@ -26,14 +26,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cytoweave.arrow import Columns, Output, map_cogroups, ragged, to_batch
+from cytoweave.arrow import Columns, Output, map_cogroups, one_list, packed, ragged, to_batch, unpacked
 from cytoweave.llm.documents import doc_id, whole_text
-from cytoweave.llm.text_blocks import BLOCK_BYTES, one_list, packed, stored_blocks, text_bytes, unpacked
+from cytoweave.llm.text_blocks import stored_blocks, text_bytes
 from cytoweave.llm.tokenizer_pairs import TokenizerPair
 from cytoweave.llm.words import distinct, ranges, run_starts, stream_texts
 from cytoweave.runtime import attach, materialize
 
+# Written out, the groups of a block are about four times its text.
+BLOCK_BYTES = 7 << 20
 BYTES_AT_ONCE = 1 << 15
+GROUPS_AT_ONCE = 1 << 16
 SEGMENTS_AT_ONCE = 1 << 16
 
 _LOW = (1 << 32) - 1
@@ -126,6 +129,17 @@ class _Groups(NamedTuple):
         of_a, of_b = np.split(coalesce_intervals(ends - np.append(a.widths, b.widths), ends), [len(a.ids)])
         return cls(a.ids, b.ids, np.bincount(of_a), np.bincount(of_b), _sums(run_starts(of_a), a.counts))
 
+    def parts(self) -> Iterator[_Groups]:
+        """A few segments at a time, and one empty part if there are none."""
+        bounds = [np.append(0, np.cumsum(sizes)) for sizes in (*self.sizes(), np.ones_like(self.per_segment))]
+        for first, end in list(_runs(self.per_segment, GROUPS_AT_ONCE)) or [(0, 0)]:
+            yield _Groups(*(field[bound[first] : bound[end]] for field, bound in zip(self, bounds)))
+
+    def sizes(self) -> tuple[np.ndarray, ...]:
+        """How many entries each segment has in each of the first four fields."""
+        n_groups = self.per_segment
+        return _sums(self.a_sizes, n_groups), _sums(self.b_sizes, n_groups), n_groups, n_groups
+
     def links(self) -> _Links:
         """Repeats of an id within a group are counted, not expanded: a long run of one sign can be a single group."""
         a_ids, a_times, n_a = _distinct_in_groups(self.a_ids, self.a_sizes)
@@ -152,10 +166,13 @@ class _Block(NamedTuple):
     @classmethod
     def of(cls, content: bytes) -> _Block:
         doc_ids, lengths, sequence, *groups = unpacked(content).values()
-        return cls(doc_ids, lengths.to_numpy(), sequence.to_numpy(), _Groups(*(part.to_numpy() for part in groups)))
+        groups = _Groups(*(field.to_numpy().astype(np.int32) for field in groups))
+        return cls(doc_ids, lengths.to_numpy(), sequence.to_numpy(), groups)
 
     def content(self) -> pa.Array:
-        return packed(doc_ids=self.doc_ids, lengths=self.lengths, sequence=self.sequence, **self.groups._asdict())
+        fields = self.groups._asdict().items()
+        narrow = {name: field.astype(np.min_scalar_type(field.max(initial=0))) for name, field in fields}
+        return packed(doc_ids=self.doc_ids, lengths=self.lengths, sequence=self.sequence, **narrow)
 
     def portions(self) -> Iterator[_Block]:
         """A few documents at a time."""
@@ -187,8 +204,9 @@ def _aligned(texts: pa.Table, tokenizers: TokenizerPair) -> _Block:
 
 def _documents_per_pair(block: _Block) -> tuple[np.ndarray, np.ndarray]:
     """The id pairs that a block's documents link, and in how many of them."""
-    links = block.groups.links()
-    (pair_no, pairs), sizes = pd.factorize(links.pairs), links.per_segment
+    in_parts = [(links.pairs, links.per_segment) for links in map(_Groups.links, block.groups.parts())]
+    pairs, sizes = map(np.concatenate, zip(*in_parts))
+    pair_no, pairs = pd.factorize(pairs, size_hint=GROUPS_AT_ONCE)
     firsts, n_docs = np.cumsum(sizes) - sizes, np.zeros(len(pairs), int)
     for portion in block.portions():
         used = distinct(np.repeat(np.arange(len(portion.lengths)) << 32, portion.lengths) | portion.sequence)
@@ -200,7 +218,9 @@ def _documents_per_pair(block: _Block) -> tuple[np.ndarray, np.ndarray]:
 
 def _describe(stored: Columns, legend: Columns) -> Output:
     block = _Block.of(stored.content[0])
-    figures, written = _segment_figures(block.groups, legend), block.groups.written_out()
+    known = pd.Index(legend.pair)
+    figures = np.vstack([_segment_figures(part, known, legend) for part in block.groups.parts()])
+    written = pa.concat_arrays([part.written_out() for part in block.groups.parts()])
     for portion in block.portions():
         yield {
             "doc_id": portion.doc_ids,
@@ -209,19 +229,17 @@ def _describe(stored: Columns, legend: Columns) -> Output:
         }
 
 
-def _segment_figures(groups: _Groups, legend: Columns) -> np.ndarray:
+def _segment_figures(groups: _Groups, known: pd.Index, legend: Columns) -> np.ndarray:
     """Each segment's `_FIGURES`. The legend lacks pairs that only texts without tokens have; these count as 0."""
     links = groups.links()
-    entry = pd.Index(legend.pair).get_indexer(links.pairs)
-    sizes = (_sums(side, groups.per_segment) for side in (groups.a_sizes, groups.b_sizes))
+    entry = known.get_indexer(links.pairs)
     factors = np.ones(len(legend.pair), int), legend.is_best, legend.n_docs
     over_links = (_sums(links.weights * np.append(factor, 0)[entry], links.per_segment) for factor in factors)
-    return np.column_stack([*sizes, groups.per_segment, *over_links])
+    return np.column_stack([*groups.sizes()[:3], *over_links])
 
 
 def _token_lists(block: _Block) -> Output:
-    groups = block.groups
-    sizes = (*(_sums(side, groups.per_segment) for side in (groups.a_sizes, groups.b_sizes)), *[groups.per_segment] * 2)
+    groups, sizes = block.groups, block.groups.sizes()
     by_segment = {name: (ragged(values, size), size) for name, values, size in zip(groups._fields, groups, sizes)}
     for doc_ids, lengths, sequence, _ in block.portions():
         yield {"doc_id": doc_ids} | {
