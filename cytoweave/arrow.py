@@ -122,7 +122,7 @@ def map_cogroups(
         return pa.Table.from_batches(_keyed(outputs, keys, key, arrow_schema), arrow_schema)
 
     # Fresh aliases keep the two sides apart when both descend from one DataFrame.
-    right = right.select([F.col(name).alias(name) for name in right.columns])
+    right = right.toDF(*right.columns)
     return _spread(left, keys).cogroup(_spread(right, keys)).applyInArrow(run, keyed)
 
 
@@ -135,9 +135,9 @@ def _spread(frame: DataFrame, keys: Sequence[str], placement: Placement | None =
 
 def _dealt_out(keys: Sequence[str], n_tasks: int) -> Placement:
     """Send consecutive values of the last, whole-number key to different tasks, which a plain hash often would not."""
-    last = F.col(keys[-1])
-    first_task = F.hash(*keys[:-1], F.floor(last / n_tasks)) % n_tasks
-    return Placement(n_tasks, F.pmod(first_task + last % n_tasks, F.lit(n_tasks)))
+    *outer, last = (f"`{key}`" for key in keys)
+    first_task = f"hash({', '.join([*outer, f'floor({last} / {n_tasks})'])}) % {n_tasks}"
+    return Placement(n_tasks, F.expr(f"pmod({first_task} + {last} % {n_tasks}, {n_tasks})"))
 
 
 def _with_keys(frame: DataFrame, keys: Sequence[str], schema: str) -> tuple[StructType, pa.Schema]:

@@ -9,8 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from cytoweave.arrow import Columns, Output, map_cogroups
 from cytoweave.runtime import materialize
@@ -26,8 +25,8 @@ Step = Callable[[Columns, Columns], Output]
 
 def pooled(notes: DataFrame, summed: Sequence[str]) -> DataFrame:
     """The notes with their `summed` columns added up over all blocks."""
-    subject = Window.partitionBy("key", "topic", "unit")
-    return notes.withColumns({name: F.sum(name).over(subject) for name in summed})
+    sums = (f"sum({name}) OVER (PARTITION BY key, topic, unit) AS {name}" for name in summed)
+    return notes.selectExpr(f"* EXCEPT ({', '.join(summed)})", *sums)
 
 
 def in_steps(
