@@ -5,7 +5,8 @@ and rare words. Neighbouring ids are counted in `pair_tiles`. The frequent pairs
 words' place in the sequences, where two neighbours now overlap in a phrase of three words, and so on. A phrase is at
 most as frequent as its parts, so none is missed, and the sequences shrink quickly.
 
-Blocks send one count per distinct pair, dealt out by the pair's hash. A common language or phrase is thus no hot key.
+A block sends one count per distinct word or pair, dealt out by hash to *lanes* that add them up and remember which
+blocks asked. A common language or phrase is thus no hot key, and ranks are joined once per phrase, not once per block.
 """
 
 from __future__ import annotations
@@ -23,29 +24,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cytoweave.arrow import Columns, Output, map_cogroups, map_groups, to_batch
+from cytoweave.arrow import Columns, Output, map_cogroups, map_groups, packed, ragged, to_batch, unpacked
 from cytoweave.llm.documents import whole_text
-from cytoweave.llm.pair_tiles import ID_BITS, count_pairs, pair_addresses, pairs_at
-from cytoweave.llm.text_blocks import (
-    BLOCK_BYTES,
-    BLOCKS_PER_FILE,
-    one_list,
-    packed,
-    stored_blocks,
-    text_bytes,
-    unpacked,
-)
-from cytoweave.llm.words import mix, stream_texts
+from cytoweave.llm.pair_tiles import ID_BITS, count_pairs, pair_addresses, pair_at
+from cytoweave.llm.text_blocks import BLOCK_BYTES, BLOCKS_PER_FILE, stored_blocks, text_bytes
+from cytoweave.llm.words import run_starts, stream_texts
 from cytoweave.operators.ordering import with_position, with_position_in_group
-from cytoweave.runtime import Lookup, attach, materialize, task_count
+from cytoweave.runtime import Lookup, materialize, task_count
 
 UNKNOWN_LANGUAGE = "und"
 BREAKS = b".,;:!?\n\v\f\r"
-LANE_PAIRS = 2_000_000
+LANE_OCCURRENCES = 2_000_000
+BLOCKS_PER_ROW = 4096
 
 _GAP = -1
 _FOLDED = bytes.maketrans(BREAKS + b"\t", b"\n" * len(BREAKS) + b" ").lower()
-_WORDS = "lang string, n_words bigint, sequence binary, words array<string>, counts array<int>"
+_BLOCKS = "lang string, n_words bigint, content binary"
 
 
 def collocations(
@@ -66,10 +60,10 @@ def collocations(
     if max_words < 2 or min_count < 1:
         raise ValueError("A phrase has at least two words and occurs at least once.")
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
-    blocks = stored_blocks(docs.select(lang, whole_text().alias("text")), _number_words, _WORDS, block_bytes)
-    levels = list(_spelled_out(_frequent_levels(blocks, min_count, max_words)))
-    kept = (_unless_nested(level, longer, nested_percent) for level, longer in zip_longest(levels, levels[1:]))
+    blocks = stored_blocks(docs.select(lang, whole_text().alias("text")), _number_words, _BLOCKS, block_bytes)
     sizes = Lookup(blocks.groupBy("lang").agg(F.sum("n_words").alias("n_words")), ["lang"])
+    levels = list(_spelled_out(_frequent_levels(blocks, sizes.extent("n_words").total, min_count, max_words)))
+    kept = (_unless_nested(level, longer, nested_percent) for level, longer in zip_longest(levels, levels[1:]))
     phrases = sizes.attach(reduce(DataFrame.unionByName, kept))
     cut = weakest_cut(F.col("count"), F.col("n_words"), F.col("heads"), F.col("tails")).alias("cut")
     scored = phrases.select("lang", "phrase", "count", "n_words", cut).select("*", "cut.*").drop("cut", "n_left")
@@ -95,35 +89,36 @@ def weakest_cut(count: Column, n_words: Column, heads: Column, tails: Column) ->
     return F.array_min(F.transform(heads, cut))
 
 
-def _frequent_levels(blocks: DataFrame, min_count: int, max_words: int) -> Iterator[DataFrame]:
-    """The frequent words with ``id`` and ``count``, then each level's frequent pairs of ``left`` and ``right``."""
-    listed = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("key", "entry"))
-    sightings = listed.selectExpr("block", "key", "lang", "entry.words AS word", "entry.counts AS count")
-    totals = sightings.groupBy("lang", "word").agg(F.sum("count").alias("count")).filter(F.col("count") >= min_count)
-    ranked, name = with_position(materialize(totals), ["lang", F.desc("count"), "word"], "id"), ["lang", "word"]
-    yield ranked
-    for length in range(2, max_words + 1):
-        n_ids, n_occurrences = ranked.agg(F.count("*"), F.sum("count")).first()
-        if n_ids >> ID_BITS:
-            raise ValueError(f"{n_ids:,} phrases of {length - 1} words are too many to pair; raise min_count.")
-        legends = attach(sightings, ranked.select(*name, "id"), name).select("block", "key", "id")
-        renumber = partial(_renumber, in_pairs=length > 2)
-        blocks = map_cogroups(blocks.select("block", "sequence"), legends, ["block"], renumber, "sequence binary")
-        blocks = materialize(blocks, BLOCKS_PER_FILE)
-        n_lanes = max(task_count(blocks.sparkSession), (n_occurrences or 0) // LANE_PAIRS)
-        sightings, name = materialize(_frequent_pairs(blocks, n_lanes, min_count)), ["key"]
-        ranked = with_position(sightings.dropna(subset="count").drop("block"), [F.desc("count"), "key"], "id")
+def _frequent_levels(blocks: DataFrame, n_occurrences: int, min_count: int, max_words: int) -> Iterator[DataFrame]:
+    """Level by level, from words on, what is frequent: its ``key``, its ``count`` and, by falling count, its ``id``."""
+    blocks = blocks.select("block", "content")
+    for length in range(1, max_words + 1):
+        n_lanes = max(task_count(blocks.sparkSession), n_occurrences // LANE_OCCURRENCES)
+        frequent = materialize(_frequent_keys(blocks, "bigint" if length > 1 else "binary", n_lanes, min_count))
+        counted, order = frequent.dropna(subset="count").drop("blocks"), [F.desc("count"), "key"]
+        # Each language gets its own run of word ids, so that its common words share a tile.
+        ranked = with_position(counted, order if length > 1 else [_word_and_lang()[1], *order], "id")
         yield ranked
+        if length < max_words:
+            n_ids, n_occurrences = ranked.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
+            if n_ids >> ID_BITS:
+                raise ValueError(f"{n_ids:,} phrases of {length} words are too many to pair; raise min_count.")
+            legends = frequent.join(ranked, "key").select(F.explode("blocks").alias("block"), "key", "id")
+            blocks = materialize(map_cogroups(blocks, legends, ["block"], _renumber, "content binary"), BLOCKS_PER_FILE)
+
+
+def _word_and_lang() -> Column:
+    return F.split(F.col("key").cast("string"), " ", 2)
 
 
 def _spelled_out(levels: Iterator[DataFrame]) -> Iterator[DataFrame]:
     """Each level of pairs with ``lang``, ``phrase`` and the counts of its proper prefixes and suffixes, cut by cut."""
-    none = F.array().cast("array<bigint>")
-    shorter = next(levels).withColumns({"phrase": F.col("word"), "heads": none, "tails": none})
+    word, lang, none = _word_and_lang()[0], _word_and_lang()[1], F.array().cast("array<bigint>")
+    shorter = next(levels).withColumns({"lang": lang, "phrase": word, "word": word, "heads": none, "tails": none})
     for level in levels:
         lefts = shorter.selectExpr("id AS left", "lang", "phrase", "array_append(heads, count) AS heads")
         rights = shorter.selectExpr("id AS right", "word", "array_prepend(tails, count) AS tails")
-        joined = attach(attach(level, lefts, ["left"]), rights, ["right"])
+        joined = level.select("*", *pair_at(F.col("key"))).join(lefts, "left").join(rights, "right")
         shorter = materialize(joined.withColumn("phrase", F.concat_ws(" ", "phrase", "word")))
         yield shorter
 
@@ -138,7 +133,7 @@ def _unless_nested(phrases: DataFrame, longer: DataFrame | None, percent: int) -
 
 
 def _number_words(blocks: Iterator[pa.Table]) -> Output:
-    """Per language in a block: its distinct words, their counts, and its texts as a sequence of their numbers."""
+    """Per language in a block: its distinct words, each with the language after a blank, and their sequence."""
     for block in blocks:
         by_lang = block.group_by("lang", use_threads=False).aggregate([("text", "list")])
         for lang, texts in zip(by_lang["lang"].to_pylist(), by_lang["text_list"]):
@@ -146,14 +141,9 @@ def _number_words(blocks: Iterator[pa.Table]) -> Output:
             spaced = b"\n".join([b"", *text_bytes(texts.values)]).translate(_FOLDED).replace(b"\n", b" \n ")
             words = pc.split_pattern(pa.array([spaced], pa.large_binary()), " ").values
             numbered = words.filter(pc.greater(pc.binary_length(words), 0)).dictionary_encode()
-            counts = np.bincount(numbered.indices)[1:]
-            yield {
-                "lang": lang,
-                "n_words": counts.sum(),
-                "sequence": packed(ids=numbered.indices.to_numpy() - 1),
-                "words": one_list(numbered.dictionary[1:].view(pa.large_string())),
-                "counts": one_list(counts),
-            }
+            ids, label = numbered.indices.to_numpy() - 1, pa.array([lang, " "], pa.large_binary())
+            keys = pc.binary_join_element_wise(numbered.dictionary[1:], *label)
+            yield {"lang": lang, "n_words": np.count_nonzero(ids != _GAP), "content": packed(ids=ids, words=keys)}
 
 
 def _neighbor_pairs(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -162,41 +152,34 @@ def _neighbor_pairs(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places, pair_addresses(sequence[places], sequence[places + 1])
 
 
-def _renumber(block: Columns, legend: Columns, in_pairs: bool) -> Output:
-    """Put the ids of frequent words, or pairs, in their place. Lone ids start no pair and go, as do repeated gaps."""
-    old = unpacked(block.sequence[0])["ids"].to_numpy()
-    places, keys = _neighbor_pairs(old) if in_pairs else (slice(len(old)), old)
-    new = np.full(len(old) + 1, _GAP, np.int32)
-    new[places] = np.append(legend.id, _GAP)[pd.Index(legend.key).get_indexer(keys)]
-    filled = new != _GAP
-    paired = filled & (np.roll(filled, 1) | np.roll(filled, -1))
-    if paired.any():
-        yield {"sequence": packed(ids=new[paired | np.roll(paired, 1)])}
-
-
-def _frequent_pairs(blocks: DataFrame, n_lanes: int, min_count: int) -> DataFrame:
-    """Every frequent pair's ``key`` with each ``block`` that has it; one of these rows has its ids and ``count``."""
-    schema = StructType.fromDDL("block bigint, lane bigint, tally map<bigint, int>")
+def _frequent_keys(blocks: DataFrame, key_type: str, n_lanes: int, min_count: int) -> DataFrame:
+    """Each frequent ``key`` with the ``blocks`` that have it, in one or more rows; the first has its ``count``."""
+    schema = StructType.fromDDL(f"block bigint, lane bigint, tally map<{key_type}, int>")
     arrow_schema = to_arrow_schema(schema)
 
     def tally(batches):
         for batch in batches:
-            for block, sequence in zip(batch["block"].to_pylist(), batch["sequence"]):
-                yield to_batch({"block": block, **_tallies(sequence.as_py(), n_lanes)}, arrow_schema)
+            for block, content in zip(batch["block"].to_pylist(), batch["content"]):
+                yield to_batch({"block": block, **_tallies(unpacked(content.as_py()), n_lanes)}, arrow_schema)
 
-    added_up = "block bigint, key bigint, left bigint, right bigint, count bigint"
+    added_up = f"key {key_type}, count bigint, blocks array<bigint>"
     tallies = stream_texts(blocks, tally, schema)
     return map_groups(tallies, ["lane"], partial(_add_up, min_count=min_count), added_up).drop("lane")
 
 
-def _tallies(sequence: bytes, n_lanes: int) -> dict:
-    """A block's pair counts, divided among the lanes in which they meet those of the other blocks."""
-    keys, counts = count_pairs(_neighbor_pairs(unpacked(sequence)["ids"].to_numpy())[1])
-    lane_of = (mix(keys.view(np.uint64)) % n_lanes).astype(np.min_scalar_type(n_lanes))
+def _tallies(block: dict[str, pa.Array], n_lanes: int) -> dict:
+    """The counts of a block's words or, once it has ids instead, of their pairs, divided among the lanes."""
+    ids = block["ids"].to_numpy()
+    if "words" in block:
+        keys, counts = block["words"].to_numpy(zero_copy_only=False), np.bincount(ids[ids != _GAP])
+    else:
+        keys, counts = count_pairs(_neighbor_pairs(ids)[1])
+    lane_of = (pd.util.hash_array(keys, categorize=False) % n_lanes).astype(np.min_scalar_type(n_lanes))
     order = np.argsort(lane_of, kind="stable")
-    lanes, firsts = np.unique(lane_of[order], return_index=True)
+    firsts = np.flatnonzero(run_starts(lane_of[order]))
     offsets = np.append(firsts, len(order)).astype(np.int32)
-    return {"lane": lanes.astype(int), "tally": pa.MapArray.from_arrays(offsets, keys[order], counts[order])}
+    sorted_keys = pa.array(keys[order], pa.binary() if "words" in block else pa.int64())
+    return {"lane": lane_of[order[firsts]], "tally": pa.MapArray.from_arrays(offsets, sorted_keys, counts[order])}
 
 
 def _add_up(lane: Columns, min_count: int) -> Output:
@@ -204,8 +187,32 @@ def _add_up(lane: Columns, min_count: int) -> Output:
     totals = np.zeros(len(tally.keys), np.int64)
     np.add.at(totals, tally.key_no, tally.value.astype(np.int64))
     frequent = np.flatnonzero(totals[tally.key_no] >= min_count)
+    frequent = frequent[np.argsort(tally.key_no[frequent])]
     key_no = tally.key_no[frequent]
-    keys, is_repeat = tally.keys[key_no], pd.Index(key_no).duplicated()
-    once = zip(("left", "right", "count"), (*pairs_at(keys), totals[key_no]))
-    described = {name: pa.array(values, mask=is_repeat) for name, values in once}
-    yield {"block": lane.block[tally.row[frequent]], "key": keys, **described}
+    place = np.arange(len(key_no)) - np.searchsorted(key_no, key_no)
+    firsts = np.flatnonzero(place % BLOCKS_PER_ROW == 0)
+    yield {
+        "key": pa.array(tally.keys[key_no[firsts]]),
+        "count": pa.array(totals[key_no[firsts]], mask=place[firsts] > 0),
+        "blocks": ragged(lane.block[tally.row[frequent]], np.diff(firsts, append=len(frequent))),
+    }
+
+
+def _renumber(stored: Columns, legend: Columns) -> Output:
+    """Put the ids of frequent words, or pairs, in their place. Lone ids start no pair and go, as do repeated gaps."""
+    block = unpacked(stored.content[0])
+    old = block["ids"].to_numpy()
+    new = np.full(len(old) + 1, _GAP, np.int32)
+
+    def ids_of(keys: pa.Array) -> np.ndarray:
+        return pa.array(legend.id).take(pc.index_in(keys, pa.array(legend.key, keys.type))).fill_null(_GAP).to_numpy()
+
+    if "words" in block:
+        new[:-1] = np.append(ids_of(block["words"]), _GAP)[old]
+    else:
+        places, keys = _neighbor_pairs(old)
+        new[places] = ids_of(pa.array(keys))
+    filled = new != _GAP
+    paired = filled & (np.roll(filled, 1) | np.roll(filled, -1))
+    if paired.any():
+        yield {"content": packed(ids=new[paired | np.roll(paired, 1)])}

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 ID_BITS = 31
 SIDE_BITS = 8
@@ -26,10 +28,15 @@ def pair_addresses(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return tile << CELL_BITS | (left & _SIDE) << SIDE_BITS | right & _SIDE
 
 
-def pairs_at(addresses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The inverse of `pair_addresses`."""
-    tile_row, tile_column = np.divmod(addresses >> CELL_BITS, 1 << _TILE_BITS)
-    return tile_row << SIDE_BITS | addresses >> SIDE_BITS & _SIDE, tile_column << SIDE_BITS | addresses & _SIDE
+def pair_at(address: Column) -> list[Column]:
+    """The ids ``left`` and ``right`` of one of the `pair_addresses`."""
+
+    def bits(lowest: int, count: int) -> Column:
+        return F.shiftright(address, lowest) % (1 << count)
+
+    left = F.shiftleft(bits(CELL_BITS + _TILE_BITS, _TILE_BITS), SIDE_BITS) + bits(SIDE_BITS, SIDE_BITS)
+    right = F.shiftleft(bits(CELL_BITS, _TILE_BITS), SIDE_BITS) + bits(0, SIDE_BITS)
+    return [left.alias("left"), right.alias("right")]
 
 
 def count_pairs(addresses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

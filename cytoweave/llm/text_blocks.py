@@ -8,14 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cytoweave.arrow import Output, ragged, to_batch
+from cytoweave.arrow import Output, to_batch
 from cytoweave.llm.words import PIECE_BYTES, pieces, stream_texts
 from cytoweave.runtime import materialize
 
@@ -32,30 +31,12 @@ def stored_blocks(
     def run(batches):
         return (to_batch(output, arrow_schema) for output in kernel(_gathered(batches, block_bytes)))
 
+    # With the partition in the low bits, the blocks of neighbouring partitions are dealt to different tasks.
     numbered = stream_texts(texts, run, schema).withColumn("block", F.monotonically_increasing_id())
+    numbered = numbered.withColumn("block", F.expr("(block << 31) + (block >> 33)"))
     return materialize(numbered, BLOCKS_PER_FILE)
 
 
-def packed(**arrays: np.ndarray | pa.Array) -> pa.Array:
-    """Named arrays of any lengths as one compressed value of a ``binary`` column."""
-    batch = pa.record_batch({name: one_list(values) for name, values in arrays.items()})
-    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-        writer.write(batch)
-    return pa.array([sink.getvalue().to_pybytes()])
-
-
-def unpacked(value: bytes) -> dict[str, pa.Array]:
-    """The arrays of a `packed` value."""
-    batch = pa.ipc.open_stream(value, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
-    return {name: batch[name].values for name in batch.column_names}
-
-
-def one_list(values: np.ndarray | pa.Array) -> pa.Array:
-    """An ``array`` column of a single row."""
-    return ragged(values, np.array([len(values)]))
-
-
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_pylist()
 

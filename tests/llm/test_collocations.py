@@ -4,12 +4,13 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from cytoweave.llm import queries
 from cytoweave.llm.collocations import collocations, weakest_cut
-from cytoweave.llm.pair_tiles import CELL_BITS, DENSE_OCCURRENCES, count_pairs, pair_addresses, pairs_at
+from cytoweave.llm.pair_tiles import CELL_BITS, DENSE_OCCURRENCES, count_pairs, pair_addresses, pair_at
 
 COLUMNS = ["lang", "rank", "phrase", "count", "left_count", "right_count", "n_words", "score"]
 
@@ -42,13 +43,14 @@ def mined(spark, rows, **options):
     return sorted(collocations(clashing, **options).select(*COLUMNS).collect())
 
 
-def test_dense_and_sparse_tiles_count_alike():
+def test_dense_and_sparse_tiles_count_alike(spark):
     left, right = np.random.default_rng(0).zipf(1.2, size=(2, 100_000)) % 2**31
     addresses = pair_addresses(left, right)
     occupancy = np.unique(addresses >> CELL_BITS, return_counts=True)[1]
     assert occupancy.min() < DENSE_OCCURRENCES < occupancy.max()
     keys, counts = count_pairs(addresses)
-    assert dict(zip(zip(*pairs_at(keys)), counts)) == Counter(zip(left, right)) and len(set(keys)) == len(keys)
+    pairs = spark.createDataFrame(pa.table({"key": keys, "n": counts})).select(*pair_at(F.col("key")), "n")
+    assert sorted(pairs.collect()) == sorted((*pair, n) for pair, n in Counter(zip(left, right)).items())
 
 
 def test_a_hand_worked_corpus(spark):
@@ -60,7 +62,8 @@ def test_a_hand_worked_corpus(spark):
     ]
 
 
-def test_odd_texts_over_many_blocks_without_broadcasts(spark, without_broadcasts):
+def test_odd_texts_over_many_blocks_without_broadcasts(spark, without_broadcasts, monkeypatch):
+    monkeypatch.setattr("cytoweave.llm.collocations.BLOCKS_PER_ROW", 3)
     random = np.random.default_rng(1)
     words = ["a", "B", "É", "é", "東京", "\U0001f600", "\uffee", "x\u00a0y"]
     words += ["\x00", "a.", ",", "\t", "b\r", "c\x0bd", "\x1f"]
