@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
 from itertools import accumulate, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from cytoweave.arrow import ragged
-from cytoweave.llm.words import SPACED_LOWER, distinct, gram_hashes, mix, split_words
+from cytoweave.llm.words import SPACED_LOWER, Words, distinct, gram_hashes, gram_numbers, split_words
 
 _SHINGLES_PER_STEP = 512
 
@@ -54,18 +57,21 @@ class Similarity:
         """An odd number per coordinate; multiplying by it permutes the 64-bit shingle hashes."""
         return np.random.default_rng(self.seed).integers(1 << 63, size=self.n_coordinates, dtype=np.uint64) * 2 + 1
 
-    def shingle_sets(self, texts: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
-        """Each text's distinct shingle hashes. A text too short for a shingle is one, unless it has no words."""
-        words = split_words(texts, SPACED_LOWER)
-        hashes, width = words.hashes(), self.shingle_words
-        shingles = gram_hashes(hashes, width)
+    def shingle_hashes(self, words: Words) -> list[np.ndarray]:
+        """Each text's shingles in order, as hashes. They only ever propose or rule out pairs."""
+        return self._shingles(words, words.hashes(), gram_hashes)
 
-        def of_text(first: int, end: int) -> np.ndarray:
-            if end - first < width:
-                return gram_hashes(hashes[first:end], end - first)
-            return distinct(shingles[first : end - width + 1])
+    def shingle_numbers(self, words: Words) -> list[np.ndarray]:
+        """Each text's shingles in order, as numbers that among these texts are equal only for the same words."""
+        return self._shingles(words, words.numbers(), gram_numbers)
 
-        return [of_text(first, end) for first, end in pairwise(words.bounds.tolist())]
+    def _shingles(self, words: Words, per_word: np.ndarray, combine: Callable) -> list[np.ndarray]:
+        """A text too short for a shingle is filled up to one, unless it has no words."""
+        width, counts = self.shingle_words, words.counts
+        n_missing = np.where(counts > 0, np.maximum(width - counts, 0), 0)
+        shingles = combine(np.insert(per_word, np.repeat(words.bounds[1:], n_missing), 0), width)
+        bounds = pairwise([0, *np.cumsum(counts + n_missing).tolist()])
+        return [shingles[first : max(first, end - width + 1)] for first, end in bounds]
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
         """The low 32 bits of the least permuted shingle, for each coordinate."""
@@ -76,12 +82,13 @@ class Similarity:
         return least.astype(np.int32)
 
     def sketch(self, piece: pa.RecordBatch) -> dict:
-        """The size, a 128-bit digest and the signature of each text's set."""
-        sets = self.shingle_sets(piece["text"])
+        """The size and the signature of each text's set, and the SHA-256 of the text with case and blanks folded."""
+        words = split_words(piece["text"], SPACED_LOWER)
+        texts = (words.data[start:end] for start, end in pairwise(words.origins.tolist()))
         return {
-            "n_shingles": [len(shingles) for shingles in sets],
-            "set_digest": pa.array([shingles.sum().tobytes() + mix(shingles).sum().tobytes() for shingles in sets]),
-            "signature": np.stack([self.signature(shingles) for shingles in sets]),
+            "n_shingles": [len(distinct(shingles)) for shingles in self.shingle_numbers(words)],
+            "set_digest": pa.array([hashlib.sha256(text).digest() for text in texts]),
+            "signature": np.stack([self.signature(shingles) for shingles in self.shingle_hashes(words)]),
         }
 
     def holds(self, n_common: np.ndarray, n_either: np.ndarray) -> np.ndarray:
@@ -127,16 +134,22 @@ def _set_bits(bits: int) -> np.ndarray:
 
 
 class NumberedSets:
-    """Non-empty sets over one densely numbered vocabulary, so that overlaps are counted by plain lookups."""
+    """The sets of texts with words, over one densely numbered vocabulary, so that overlaps are counted by lookups."""
 
-    def __init__(self, sets: list[np.ndarray]) -> None:
-        self._vocabulary, self._numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    def __init__(self, texts: pa.ChunkedArray, similarity: Similarity) -> None:
+        words = split_words(texts, SPACED_LOWER)
+        shingles = similarity.shingle_numbers(words)
+        dense, vocabulary = pd.factorize(np.concatenate(shingles))
+        self._vocabulary = np.zeros(len(vocabulary), np.uint64)
+        self._vocabulary[dense] = np.concatenate(similarity.shingle_hashes(words))
+        sets = [distinct(own) for own in np.split(dense, np.cumsum([len(own) for own in shingles[:-1]], dtype=int))]
+        self._numbers = np.concatenate(sets)
         self.sizes = np.array([len(members) for members in sets])
         self._sets = np.split(self._numbers, np.cumsum(self.sizes[:-1]))
         self._marks = np.zeros(len(self._vocabulary), np.int32)
 
     def beyond(self, one: int) -> pa.Array:
-        """For each set, the members that set `one` lacks."""
+        """For each set, the hashes of the members that set `one` lacks."""
         is_novel = np.isin(self._numbers, self._sets[one], invert=True)
         lengths = np.add.reduceat(is_novel, np.cumsum(self.sizes) - self.sizes, dtype=int)
         return ragged(self._vocabulary[self._numbers[is_novel]].view(np.int64), lengths)

@@ -1,6 +1,6 @@
 """Grouping near-duplicate documents by an inverted join on the coordinates of MinHash signatures.
 
-1. Rows with the same shingle set are folded into one.
+1. Rows whose texts differ only in case or in the kind of white space are folded into one.
 2. Each set is posted under its (coordinate, value) tokens, and all tokens are counted. Two sets that collide on T of K
    coordinates share one of their K - T + 1 rarest tokens, their *prefix*. Most sets share none and drop out here.
 3. A set follows the most central set on its prefix lists. Followers are joined with their leader in bounded tiles.
@@ -8,7 +8,7 @@
    leader with several tiles that were not connected to it. Followers already connected are never paired, so a huge
    family of near copies costs time in proportion to its size. Nor are variants that have too many shingles of their
    own to reach the threshold with anyone in the family.
-5. Each tile confirms links on full sets and returns only a spanning forest; its components are the groups.
+5. Each tile confirms links on the words of full sets and returns a spanning forest; its components are the groups.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     Words are the runs between ASCII white space, with A to Z lower-cased; texts of any length count whole. A null or
     wordless text has an empty set and is linked with nothing. Each row is judged by its own text, also where ids
     repeat, and ``kept`` says that its id is its ``component_id``. A null id names a group only if it has no other.
-    No rows give no rows.
+    Further columns are ignored, whatever their names, and no rows give no rows.
     """
     kept = F.col("row_key.doc_id").eqNullSafe(F.col("keeper.doc_id")).alias("kept")
     component_id = F.col("keeper.doc_id").alias("component_id")
@@ -181,7 +181,7 @@ def _join_tiles(seats: DataFrame, members: DataFrame, similarity: Similarity) ->
 
     def join(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("centrality", "descending"), ("set_no", "descending")])
-        sets, numbers = NumberedSets(similarity.shingle_sets(tile["text"])), tile["set_no"]
+        sets, numbers = NumberedSets(tile["text"], similarity), tile["set_no"]
         novel = sets.beyond(0) if tile["divided"][0].as_py() else pa.nulls(len(tile), pa.list_(pa.int64()))
         found = {"set_no": numbers, "tile": tile["tile"], "root": numbers.take(link_tile(tile, sets, similarity))}
         return pa.table(found | {"leader": pa.repeat(numbers[0], len(tile)), "n_shingles": sets.sizes, "novel": novel})

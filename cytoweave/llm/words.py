@@ -7,6 +7,7 @@ from itertools import pairwise
 from typing import Any, NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -52,6 +53,13 @@ class Words(NamedTuple):
         """Divide one value per word among the texts."""
         return [values[first:end] for first, end in pairwise(self.bounds.tolist())]
 
+    def numbers(self) -> np.ndarray:
+        """A number from 1 for each word, the same only for the very same bytes."""
+        offsets = np.append(0, np.cumsum(self.ends - self.starts))
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.data.tobytes().replace(b" ", b""))]
+        words = pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers)
+        return words.dictionary_encode().indices.to_numpy().astype(np.int64) + 1
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all bytes of each word, which are read eight at a time."""
         eight_bytes = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
@@ -97,6 +105,16 @@ def gram_hashes(word_hashes: np.ndarray, n_words: int) -> np.ndarray:
     return slide(word_hashes, n_words, lambda left, right: mix(left * _GAMMA + right))
 
 
+def gram_numbers(word_numbers: np.ndarray, n_words: int) -> np.ndarray:
+    """A number for every run of `n_words` consecutive words, the same only for the same words."""
+
+    def pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        left, right = (pd.factorize(side)[0] if side.max(initial=0) >> 31 else side for side in (left, right))
+        return left * (right.max(initial=0) + 1) + right
+
+    return slide(word_numbers, n_words, pair)
+
+
 def ranges(firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The ranges that count `lengths` up from `firsts`, end to end."""
     return np.repeat(firsts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())

@@ -14,6 +14,8 @@ DOCUMENT_SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source"
 # Names that the operators use for their own working columns.
 CLASHING_NAMES = ("row", "row_key", "size", "score", "kept", "hash", "words", "spans", "slot", "epoch", "_salt", "a.b")
 ODD_TEXTS = (None, "", " \t\n", "x", "...", "\0 \0\0", "Ää İ ΣΟΦΟΣ 東京 🙂", "a\u00a0b a\x0bb a\x1cb", "w" * 70_000)
+# Two words that were made to have the same 64-bit hash.
+COLLIDING_WORDS = ("internationalism", "sjthdwwx})d+~w56")
 
 
 def prose(n_words: int, seed: int, n_distinct: int = 5000) -> str:

@@ -13,7 +13,19 @@ from cytoweave.llm.components import connected_components
 from cytoweave.llm.minhash import Similarity
 from cytoweave.llm.near_dedup import drop_near_duplicates, near_duplicates
 from cytoweave.llm.queries import CLOSE_COPIES
-from tests.llm.corpora import ascii_lower, documents, edited, id_order, odd_rows, prose, spaced_words, tally, windows
+from cytoweave.llm.words import SPACED_LOWER, split_words
+from tests.llm.corpora import (
+    COLLIDING_WORDS,
+    ascii_lower,
+    documents,
+    edited,
+    id_order,
+    odd_rows,
+    prose,
+    spaced_words,
+    tally,
+    windows,
+)
 
 
 def components_of(n_nodes, links):
@@ -38,13 +50,14 @@ def compared_pair_by_pair(rows, similarity):
 
 
 def families():
-    """Variants on both sides of the threshold, a drifting chain, pairs at the very threshold and very short texts."""
+    """Variants on both sides of the threshold, a drifting chain, pairs at the very threshold and odd short texts."""
     texts = [edited(prose(120, seed % 3), seed % 7, seed) for seed in range(150)] + [prose(150, 50)]
     for step in range(40):
         texts.append(edited(texts[-1], 2, 1000 + step))
     texts += [" ".join(prose(102, 60).split()[:n_words]) for n_words in (102, 87)]
     texts += [" ".join(prose(102, 61).split()[:n_words]) for n_words in (102, 86)]
     texts += ["One Two", "one\ttwo", "two one", "one", "ÄB", "äb", "go go go go", "go go go go go go go"]
+    texts += [*COLLIDING_WORDS, "{0} a b {1} a b".format(*COLLIDING_WORDS), "one  two "]
     random.Random(0).shuffle(texts)
     return list(enumerate(texts))
 
@@ -105,7 +118,8 @@ def test_collisions_are_binomial_and_the_match_threshold_keeps_the_miss_rate():
     collisions = []
     for seed in range(400):
         words = prose(102, seed, 10**9).split()
-        one, other = CLOSE_COPIES.shingle_sets(pa.array([" ".join(words), " ".join(words[:87])]))
+        texts = pa.array([" ".join(words), " ".join(words[:87])])
+        one, other = CLOSE_COPIES.shingle_hashes(split_words(texts, SPACED_LOWER))
         collisions.append(np.sum(CLOSE_COPIES.signature(one) == CLOSE_COPIES.signature(other)))
     assert np.mean(collisions) == pytest.approx(128 * 0.85, abs=0.8)
     assert np.std(collisions) == pytest.approx(math.sqrt(128 * 0.85 * 0.15), rel=0.15)
