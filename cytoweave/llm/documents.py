@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cytoweave.runtime import attach, materialize
@@ -89,6 +90,21 @@ def keep_rows_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return survivors.union(attach(_packed(docs), repeated, ["row_key"]).groupBy("row_key").agg(chosen).select("row.*"))
 
 
+def with_offset(
+    frame: DataFrame, by: Sequence[str], stretch: Column, order_by: Sequence[str], size: Column
+) -> DataFrame:
+    """Add the ``offset``: the summed `size` of the earlier rows of the same group, by `stretch` and then `order_by`.
+
+    Rows are summed within stretches and stretches within groups, so no task sorts a whole group.
+    """
+    frame, keys = frame.withColumn("stretch", stretch), [*by, "stretch"]
+    totals = frame.groupBy(*keys).agg(F.sum(size).alias("total"))
+    before = F.sum("total").over(Window.partitionBy(*by).orderBy("stretch")) - F.col("total")
+    within = F.sum(size).over(Window.partitionBy(*keys).orderBy(*order_by)) - size
+    based = frame.join(totals.select(*keys, before.alias("before")), keys)
+    return based.withColumn("offset", F.col("before") + within).drop("stretch", "before")
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     """Inside a struct, the caller's columns can't clash with working ones."""
     return docs.select(row_key(), F.struct("*").alias("row"))

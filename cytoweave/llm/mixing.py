@@ -9,15 +9,18 @@ A source's n-th slot is filled with its n-th block.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cytoweave.llm.documents import doc_id, spaced_words, whole_text
+from cytoweave.functions.columns import each_below
+from cytoweave.llm.documents import doc_id, spaced_words, whole_text, with_offset
 from cytoweave.runtime import attach, materialize, task_count
 
+BLOCK_WORDS = 2048
 POINTS_PER_CELL = 1024
 
 
@@ -46,13 +49,25 @@ class Mixture:
     def documents(self, docs: DataFrame) -> DataFrame:
         """The rows of `docs`, from which the mix was planned, once for each epoch in which it takes from them.
 
-        The document at which a source reaches its target stays whole. Documents without words, and rows that share an
-        id and a source, go with their place in the shuffled order. No text is shuffled.
+        The document at which a source reaches its target stays whole, and documents without words go with their place
+        in the shuffled order. If the target is reached among rows with the same id, text and source, one of them stands
+        for as many as are taken. No other text is shuffled; `interleaved` puts the rows into the order of the stream.
         """
-        last = self.pieces.groupBy("origin").agg(F.max(F.struct("epoch", "draw")).alias("last"))
-        rows = attach(docs.select(_origin(), doc_id().alias("doc_id"), F.struct("*").alias("row")), last, ["origin"])
+        places = self.pieces.groupBy("origin", "epoch", "draw").agg(F.count_if(F.col("first_word") == 0).alias("n"))
+        last = places.groupBy("origin").agg(F.max(F.struct("epoch", "draw", "n")).alias("last"))
+        at_last = _draw(F.col("last.epoch"), self.seed) == F.col("last.draw")
+        ends = attach(self.rows, last, ["origin"]).filter(at_last).groupBy("origin", "last")
+        ends = materialize(ends.agg((F.count("*") > F.col("last.n")).alias("is_cut")))
+
+        rows = attach(docs.select(*_identity(), F.struct("*").alias("row")), ends, ["origin"])
+        place, end = F.struct("epoch", "draw"), F.struct("last.epoch", "last.draw")
         passes = _passes(rows, F.col("last.epoch"), self.seed)
-        return passes.filter(F.struct("epoch", "draw") <= F.col("last")).select("row.*")
+        taken = passes.filter((place < end) | ((place == end) & ~F.col("is_cut"))).select("row.*")
+        if ends.filter("is_cut").isEmpty():
+            return taken
+        cut = rows.filter(F.col("is_cut") & at_last).groupBy("origin", "last.n")
+        chosen = cut.agg(F.min_by("row", F.to_json("row")).alias("row"))
+        return taken.union(chosen.select("row", each_below(F.col("n"))).select("row.*"))
 
 
 def named_weights(weights: Mapping[str, float], default: float = 0.0) -> Column:
@@ -62,7 +77,12 @@ def named_weights(weights: Mapping[str, float], default: float = 0.0) -> Column:
 
 
 def plan_mixture(
-    docs: DataFrame, weight: Column, share: float = 1.0, max_epochs: float = 1.0, block_words: int = 2048, seed: int = 0
+    docs: DataFrame,
+    weight: Column,
+    share: float = 1.0,
+    max_epochs: float = 1.0,
+    block_words: int = BLOCK_WORDS,
+    seed: int = 0,
 ) -> Mixture:
     """Plan a stream of `share` times all words in which the values of ``source`` stand in proportion to `weight`.
 
@@ -72,38 +92,88 @@ def plan_mixture(
 
     A null source is a source of its own and ranks last. Null, zero and negative weights leave a source out. Null and
     empty texts have size 0 and give nothing; a long text spans as many blocks as it needs. Repeated rows and rows
-    with a null id count like any other. Without rows, all tables are empty.
+    with a null id count like any other, and further columns are ignored, whatever their names. Without rows, all
+    tables are empty.
     """
     if share < 0 or max_epochs <= 0 or block_words < 1:
         raise ValueError("share must not be negative, and max_epochs and block_words must be positive.")
-    size = F.size(spaced_words(whole_text())).cast("long")
-    rows = docs.select(doc_id().alias("doc_id"), _origin(), size.alias("size"))
+    rows = docs.select(*_identity(), _size().alias("size"))
     rows = materialize(rows.select("*", "origin.source", F.monotonically_increasing_id().alias("row_no")))
     sources = materialize(_with_blocks(_targets(rows, weight, share, max_epochs), block_words))
-
-    n_bits = task_count(docs.sparkSession).bit_length() + 1
     passes = _passes(rows.filter("size > 0"), F.lit(math.ceil(max_epochs) - 1), seed)
+    return Mixture(sources, rows, _pieces(passes, sources, block_words), seed)
+
+
+def interleaved(mixed: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) -> DataFrame:
+    """``doc_id``, ``text`` and ``place`` of every row, where rising places give the order of the training stream.
+
+    The rows of `Mixture.documents` are their own plan: a source's size there is its target, and the n-th copy of a
+    document is its n-th epoch. A document stands whole where its first word is scheduled, so every prefix holds the
+    sources nearly in proportion, and a document comes again only after all others of its source have come.
+
+    A null source is one of its own, ids may be null, a text without words takes the place of one word, further columns
+    are ignored, and no rows give no rows. `mixed` should be read straight from Parquet, or it is stored first.
+    """
+    mixed, rows = _addressed(mixed)
+    sources = materialize(_with_blocks(_targets(rows, F.col("source_size"), share=1, max_epochs=1), block_words))
+    copies = with_offset(rows, ["identity"], F.col("row_no.file"), ["row_no"], F.lit(1))
+    passes = copies.withColumn("epoch", F.col("offset").cast("int")).withColumn("draw", _draw(F.col("epoch"), seed))
+    firsts = _pieces(materialize(passes.drop("offset")), sources, block_words).filter("first_word = 0")
+    places = firsts.select("row_no.*", (F.col("slot") * block_words + F.col("slot_offset")).alias("place"))
+    texts = mixed.select(doc_id().alias("doc_id"), "text", *_address())
+    return attach(texts, places, ["file", "row"]).drop("file", "row")
+
+
+def _addressed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`docs` with a distinct `_address` for each row, and their stored outlines, in which that is the ``row_no``."""
+    outline = *_identity(), F.greatest(_size(), F.lit(1)).alias("size"), F.struct(*_address()).alias("row_no")
+    try:
+        rows = docs.select(*outline)
+    except AnalysisException:
+        return _addressed(materialize(docs))
+    identity = F.xxhash64("origin", "doc_id", "text_hash").alias("identity")
+    rows = materialize(rows.select("*", "origin.source", identity))
+    n_rows, n_addresses = rows.agg(F.count("*"), F.count_distinct("row_no.file", "row_no.row")).first()
+    return (docs, rows) if n_rows == n_addresses else _addressed(materialize(docs))
+
+
+def _address() -> list[Column]:
+    """Where a row lies in a Parquet table. Unlike a row counter, it tells identical rows apart alike in every scan."""
+    return [F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
+
+
+def _pieces(passes: DataFrame, sources: DataFrame, block_words: int) -> DataFrame:
+    """Lay each source's passes end to end, cut them at the borders of its blocks and give these their slots."""
+    n_bits = task_count(passes.sparkSession).bit_length() + 1
     stretch = F.struct("epoch", F.shiftright("draw", 64 - n_bits).alias("draws"))
-    placed = _with_offset(passes, stretch, ["draw", "doc_id", "size", "row_no"], F.col("size"))
+    placed = with_offset(passes, ["origin"], stretch, ["draw", "doc_id", "size", "row_no"], F.col("size"))
     blocks = F.expr(f"sequence(offset div {block_words}, (offset + size - 1) div {block_words})")
     filled = placed.withColumn("block", F.explode(blocks)).join(_slots(sources, n_bits), ["origin", "block"])
 
     offset, block_start = F.col("offset"), F.col("block") * block_words
     start, end = F.greatest(offset, block_start), F.least(offset + F.col("size"), block_start + block_words, "quota")
     cuts = {"slot_offset": start - block_start, "first_word": start - offset, "n_words": end - start}
-    pieces = filled.withColumns(cuts).filter("n_words > 0")
-    return Mixture(sources, rows, pieces.drop("block", "offset", "size", "quota"), seed)
+    return filled.withColumns(cuts).filter("n_words > 0").drop("block", "offset", "size", "quota")
+
 
+def _identity() -> list[Column]:
+    """What tells rows apart. ``origin`` is the source as a join key; inside a struct, null equals null."""
+    origin = F.struct(F.col("source").cast("string").alias("source"))
+    return [doc_id().alias("doc_id"), origin.alias("origin"), F.xxhash64(whole_text()).alias("text_hash")]
 
-def _origin() -> Column:
-    """The source as a join key; inside a struct, null equals null."""
-    return F.struct(F.col("source").cast("string").alias("source")).alias("origin")
+
+def _size() -> Column:
+    return F.size(spaced_words(whole_text())).cast("long")
+
+
+def _draw(epoch: Column, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), epoch, "doc_id", "text_hash")
 
 
 def _passes(rows: DataFrame, last_epoch: Column, seed: int) -> DataFrame:
     """Each row once per ``epoch``, with the ``draw`` that places it in that epoch's shuffled order."""
     passes = rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
-    return passes.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "doc_id"))
+    return passes.withColumn("draw", _draw(F.col("epoch"), seed))
 
 
 def _targets(rows: DataFrame, weight: Column, share: float, max_epochs: float) -> DataFrame:
@@ -146,18 +216,5 @@ def _slots(sources: DataFrame, n_stretch_bits: int) -> DataFrame:
     shares = sources.filter("n_blocks > 0").withColumn("cell", F.explode(F.expr(cells)))
     owned = points.withColumn("cell", F.expr(f"point div {POINTS_PER_CELL}")).join(shares, "cell")
     owned = owned.filter("point >= first_point AND point < first_point + n_blocks").select("origin", "slot", "quota")
-    ranked = _with_offset(owned, F.shiftright("slot", max(0, n_bits - n_stretch_bits)), ["slot"], F.lit(1))
+    ranked = with_offset(owned, ["origin"], F.shiftright("slot", max(0, n_bits - n_stretch_bits)), ["slot"], F.lit(1))
     return ranked.withColumnRenamed("offset", "block")
-
-
-def _with_offset(frame: DataFrame, stretch: Column, order_by: Sequence[str], size: Column) -> DataFrame:
-    """Add the ``offset``: the summed `size` of the source's earlier rows, by `stretch` and then `order_by`.
-
-    Rows are summed within stretches and stretches within sources, so no task sorts a whole source.
-    """
-    frame, keys = frame.withColumn("stretch", stretch), ["origin", "stretch"]
-    totals = frame.groupBy(*keys).agg(F.sum(size).alias("total"))
-    before = F.sum("total").over(Window.partitionBy("origin").orderBy("stretch")) - F.col("total")
-    within = F.sum(size).over(Window.partitionBy(*keys).orderBy(*order_by)) - size
-    based = frame.join(totals.select(*keys, before.alias("before")), keys)
-    return based.withColumn("offset", F.col("before") + within).drop("stretch", "before")

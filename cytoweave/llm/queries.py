@@ -66,10 +66,10 @@ def standard_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     return train_quality_model(docs, labels.filter(~is_held_out()))
 
 
-def write_and_verify_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
+def write_and_verify_tokens(docs: DataFrame, folder: str | None = None, order: str = "doc_id") -> DataFrame:
     """Write token files, by default into the shared folder, and give each document's extent and checksum in them."""
     folder = folder or fresh_folder(docs.sparkSession, "tokens")
-    write_token_files(docs, folder, tokenizer_path(TOKENIZER), TOKEN_LAYOUT)
+    write_token_files(docs, folder, tokenizer_path(TOKENIZER), TOKEN_LAYOUT, order=order)
     stored = read_token_files(docs.sparkSession, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -1,7 +1,7 @@
 """Token ids as Arrow files of equal-length sequences, which a trainer maps into memory and reads at random.
 
-A folder holds Arrow IPC files and a Parquet ``manifest`` that lists them in order. Each file has the documents of one
-range of ids, end to end, cut into sequences. A row of a file is one sequence:
+A folder holds Arrow IPC files and a Parquet ``manifest`` that lists them in order. Each file has a run of
+documents, end to end, cut into sequences. A row of a file is one sequence:
 
 * ``input_ids``: a fixed-size list of unsigned 16-bit ids, or 32-bit ones for a larger vocabulary;
 * ``attention_mask``: a fixed-size list of bits, false for the padding that fills the file's last sequence;
@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 import os
 import uuid
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -30,13 +31,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cytoweave.arrow import Columns, map_rows, ragged
-from cytoweave.llm.documents import keyed_texts, whole_text
+from cytoweave.llm.documents import doc_id, whole_text, with_offset
 from cytoweave.llm.encoding import Encoder
 from cytoweave.llm.words import pieces, stream_texts
+from cytoweave.operators.ordering import with_position
+from cytoweave.runtime import collect_bounded, materialize
 from cytoweave.sources.store import Files
 
 BATCH_TOKENS = 1 << 19
 ENCODED_PIECE_BYTES = 4 << 20
+STRETCH_BITS = 14
 
 
 @dataclass(frozen=True)
@@ -64,15 +68,18 @@ def write_token_files(
     layout: TokenLayout,
     file_text_bytes: int = 256 << 20,
     plain_special_tokens: bool = False,
+    order: str = "doc_id",
 ) -> DataFrame:
-    """Encode all texts in ascending id order into `folder`, which all executors must reach; return the manifest.
+    """Encode all texts, by the rising whole numbers of column `order`, into `folder`; return the manifest.
 
-    A file takes about `file_text_bytes` of text. The `tokenizer` file is read here and sent to the executors. With
-    `plain_special_tokens`, the names of special tokens in a text are encoded as ordinary words. A folder that already
-    has a manifest is refused.
+    All executors must reach the folder, and one that already has a manifest is refused. No file takes more than
+    `file_text_bytes` of text beside its last document, where rows with the same `order` and text count as one. The
+    `tokenizer` file is read here and sent to the executors. With `plain_special_tokens`, the names of special tokens in
+    a text are encoded as ordinary words.
 
-    A null or empty text gives just the end id, and a long one runs over many sequences. Null ids come last. Rows that
-    share an id are all written, in a repeatable order. Without rows the manifest is empty.
+    A null or empty text gives just the end id, and a long one runs over many sequences. A null `order` comes last. Rows
+    that tie are all written, in a repeatable order. Further columns are ignored, whatever their names. Without rows the
+    manifest is empty.
     """
     spark, definition = docs.sparkSession, Path(tokenizer).read_text(encoding="utf-8")
     folder, shared_definition = Files(spark, folder).qualified(folder), spark.sparkContext.broadcast(definition)
@@ -86,11 +93,8 @@ def write_token_files(
         _write_file(folder, name, packer.pack((piece["doc_id"], *encoder.encode(piece["text"])) for piece in texts))
         yield pa.RecordBatch.from_pylist([{"file_no": file_no, "file": name, "n_tokens": packer.n_tokens}])
 
-    n_bytes = docs.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0
-    n_files = max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / file_text_bytes))
-    order = F.asc_nulls_last("doc_id"), "text_hash"
-    ranged = keyed_texts(docs).select("row_key.*", "text").repartitionByRange(n_files, *order)
-    ordered = ranged.sortWithinPartitions(*order).select("doc_id", "text")
+    texts = docs.select(doc_id().alias("doc_id"), whole_text().alias("text"), _sort_key(order).alias("key"))
+    ordered = _in_files(texts, file_text_bytes).sortWithinPartitions("key", "doc_id").select("doc_id", "text")
     files = stream_texts(ordered, write, "file_no bigint, file string, n_tokens bigint")
     files = files.withColumn("n_sequences", F.ceil(F.col("n_tokens") / layout.sequence_length))
 
@@ -202,6 +206,34 @@ class _Packer:
         return pa.record_batch(columns)
 
 
+def _sort_key(order: str) -> Column:
+    """Bytes that sort like the whole numbers of a column, null last, and then by the hash of the text."""
+    number = F.col(order).cast("long")
+    parts = number.bitwiseXOR(-(1 << 63)), F.xxhash64(whole_text())
+    unsigned, text_hash = (F.lpad(F.hex(part), 16, "0") for part in parts)
+    return F.unhex(F.concat(F.coalesce(F.concat(unsigned, F.lit("00")), F.lit("F" * 18)), text_hash))
+
+
+def _in_files(texts: DataFrame, file_text_bytes: int) -> DataFrame:
+    """One partition per file, cut where the running bytes in ``key`` order pass a multiple of the file size.
+
+    Only the sizes are sorted to find these cuts, and only one key per file is collected.
+    """
+    sizes = materialize(texts.groupBy("key").agg(F.sum(F.octet_length("text") + 1).alias("n_bytes")))
+    n_bytes = sizes.agg(F.sum("n_bytes")).first()[0] or 1
+    file_bytes = min(file_text_bytes, math.ceil(n_bytes / texts.sparkSession.sparkContext.defaultParallelism))
+    numbered = with_position(sizes, ["key"], "position")
+    placed = with_offset(numbered, [], F.shiftright("position", STRETCH_BITS), ["position"], F.col("n_bytes"))
+    firsts = placed.groupBy(F.expr(f"offset div {file_bytes}")).agg(F.min("key").alias("key"))
+    cuts = sorted(bytes(row.key) for row in collect_bounded(firsts, "token files"))[1:]
+
+    @F.arrow_udf("int")
+    def file_no(keys: pa.Array) -> pa.Array:
+        return pa.array([bisect_right(cuts, key) for key in keys.to_pylist()], pa.int32())
+
+    return texts.withColumn("file_no", file_no("key")).repartitionById(len(cuts) + 1, "file_no")
+
+
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     """PyArrow's file system and path for a location as Spark spells it."""
     scheme = urlparse(location).scheme

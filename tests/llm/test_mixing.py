@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cytoweave.llm.mixing import named_weights, plan_mixture
+from cytoweave.llm.mixing import interleaved, named_weights, plan_mixture
 from cytoweave.llm.queries import standard_mixture
+from cytoweave.runtime import materialize
 from tests.llm.corpora import documents, odd_rows, prose, spaced_words, tally
 
 SOURCES = ["big"] * 6 + ["Zulu", "ärger", "\uff5e", "🙂", None]
@@ -64,6 +65,36 @@ def test_documents_come_once_per_epoch_that_takes_them(spark, mixture, usage):
             assert copies[row.doc_id,] == -(-row.taken // row.size)
 
 
+def test_slots_and_taken_words_equal_a_sequential_schedule(mixture):
+    draws = (F.xxhash64(F.lit(0), F.lit(epoch), "doc_id", "text_hash") for epoch in (0, 1))
+    rows, streams, owners = mixture.rows.withColumn("draws", F.array(*draws)).collect(), {}, []
+    for source, target in sorted(reshared_targets(ROWS)[0].items(), key=lambda item: (item[0] is None, item[0])):
+        own = [row for row in rows if row.source == source]
+        passes = sorted((epoch, row.draws[epoch], row.row_no, row.size) for row in own for epoch in (0, 1))
+        streams[source] = [row_no for *_, row_no, size in passes for _ in range(size)][: int(target + 0.5)]
+        owners += [source] * -(-len(streams[source]) // 2048)
+    expected, n_bits = Counter(), len(owners).bit_length()
+    for slot in range(2**n_bits):
+        if (point := int(f"{slot:0{n_bits}b}"[::-1], 2)) < len(owners):
+            expected.update((slot, row_no) for row_no in streams[owners[point]][:2048])
+            del streams[owners[point]][:2048]
+    assert {row[:2]: row[2] for row in mixture.pieces.groupBy("slot", "row_no").sum("n_words").collect()} == expected
+
+
+def test_null_and_repeated_ids_meet_their_targets_and_the_stream_is_interleaved(spark):
+    rows = [(number, prose(20, number), "a") for number in range(300)]
+    rows += [(None, prose(20, 300 + number), "b") for number in range(300)] + [(1000, prose(20, 1000), "c")] * 300
+    docs = documents(spark, rows)
+    mixed = materialize(standard_mixture(docs).documents(docs))
+    assert tally(mixed, "source") == {("a",): 600, ("b",): 250, ("c",): 500}
+
+    stream = interleaved(mixed, block_words=40).toPandas().sort_values("place")
+    assert stream["place"].is_unique and Counter(zip(stream["text"])) == tally(mixed, "text")
+    for is_own, size in ((stream["doc_id"] < 300, 600), (stream["doc_id"].isna(), 250), (stream["doc_id"] > 300, 500)):
+        assert np.abs(is_own.cumsum() - size / 1350 * np.arange(1, 1351)).max() < 8
+    assert stream.query("doc_id < 300")["doc_id"][:300].is_unique
+
+
 def test_every_prefix_of_the_stream_is_in_proportion_and_blocks_are_full(spark):
     rows = [(number, prose(50, number), "abcd"[number % 4]) for number in range(800)]
     shares = {"a": 0.5, "b": 0.3, "c": 0.2}

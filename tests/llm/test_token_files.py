@@ -55,6 +55,16 @@ def test_files_give_back_every_document_in_id_order(spark, tmp_path, monkeypatch
     assert [row.start for row in stored] == list(accumulate((row.n_tokens for row in stored[:-1]), initial=0))
 
 
+def test_files_are_cut_by_bytes_where_long_texts_follow_each_other(spark, tmp_path):
+    rows = [(number, "word " * (2000 if number < 20 else 2)) for number in range(1000)]
+    docs = documents(spark, rows).selectExpr("*", "500 - doc_id AS falling")
+    arguments = str(tmp_path), tokenizer_path(TOKENIZER), TokenLayout(2)
+    manifest = write_token_files(docs, *arguments, file_text_bytes=20_000, order="falling").toPandas()
+    assert len(manifest) == 11 and manifest["n_tokens"].max() <= (20_000 + 10_000) * 3 / 11
+    stored = read_token_files(spark, str(tmp_path)).toPandas().sort_values("start")
+    assert list(stored["doc_id"]) == list(reversed(range(1000)))
+
+
 def test_sequences_are_read_at_random_without_copies(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "BATCH_TOKENS", 64)
     text, layout = prose(100, 0), TokenLayout(end_id=2, sequence_length=17, pad_id=9)
