@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cytoweave.llm import queries
 from cytoweave.llm.decontamination import drop_contaminated
 from cytoweave.llm.documents import read_corpus_table
+from cytoweave.llm.mixing import interleaved
 from cytoweave.llm.near_dedup import drop_near_duplicates
 from cytoweave.runtime import materialize
 from cytoweave.session import job_session
@@ -42,13 +43,19 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row as often as the standard mixture takes it: never, once or twice. Null is a source of its own."""
+    """Give each row as often as the standard mixture takes it: never, once or twice.
+
+    Null is a source of its own, and rows with null or repeated ids count like any other.
+    """
     return queries.standard_mixture(docs).documents(docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Write every row, repeated ones again and null ids last, into token files; report where each one lies."""
-    return queries.write_and_verify_tokens(docs, folder)
+    """Write every row into token files, in the order of the mixing schedule; report where each one lies.
+
+    A repeated row comes again after all others of its source have come. Ids and sources may be null.
+    """
+    return queries.write_and_verify_tokens(interleaved(docs), folder, order="place")
 
 
 STAGES = [
