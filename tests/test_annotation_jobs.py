@@ -66,6 +66,15 @@ def test_a_later_delivery_needs_no_atlas_tables_and_changes_no_result(spark, dat
     assert [path.name for path in (output / "atlas").iterdir()] == ["v00001"]
 
 
+def test_near_linear_searches_in_a_stored_atlas_give_the_likeliest_labels(spark, large_dir, tmp_path):
+    settings = atlas_store.AtlasSettings(("celltype",), approximate_neighbors=True)
+    assert "index_centres_0" in atlas_store.store_atlas(spark, large_dir, str(tmp_path), settings).dataset.models
+    atlas_store.run_slice_labelling(spark, large_dir, str(tmp_path), atlas_store.BEAD_LABELLING)
+    scores = atlas_store.labelled_slices(spark, tmp_path, "bead").layer("data", PREDICTIONS).toPandas()
+    scores = scores.rename(columns={"feature": "celltype", "value": "score"})
+    assert agreement_with_likeliest_class(scores, large_dir, "bead", "celltype") >= 0.7
+
+
 def test_delivered_folders_are_clustered_each_on_its_own(spark, large_dir, tmp_path):
     lines = frame_of("FROM slice_lines ORDER BY line_no", large_dir)
 
