@@ -5,8 +5,8 @@ and rare words. Neighbouring ids are counted in `pair_tiles`. The frequent pairs
 words' place in the sequences, where two neighbours now overlap in a phrase of three words, and so on. A phrase is at
 most as frequent as its parts, so none is missed, and the sequences shrink quickly.
 
-A block sends one count per distinct word or pair, dealt out by hash to *lanes* that add them up and remember which
-blocks asked. A common language or phrase is thus no hot key, and ranks are joined once per phrase, not once per block.
+A block sends one count per distinct word or pair, dealt out by hash to *lanes* that add them up and later answer
+with the ranks of the frequent ones. A common language or phrase is thus no hot key, and no vocabulary is broadcast.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cytoweave.arrow import Columns, Output, map_cogroups, map_groups, packed, ragged, to_batch, unpacked
+from cytoweave.arrow import Columns, Output, map_cogroups, map_groups, packed, to_batch, unpacked
 from cytoweave.llm.documents import whole_text
 from cytoweave.llm.pair_tiles import ID_BITS, count_pairs, pair_addresses, pair_at
 from cytoweave.llm.text_blocks import BLOCK_BYTES, BLOCKS_PER_FILE, stored_blocks, text_bytes
@@ -35,7 +35,6 @@ from cytoweave.runtime import Lookup, materialize, task_count
 UNKNOWN_LANGUAGE = "und"
 BREAKS = b".,;:!?\n\v\f\r"
 LANE_OCCURRENCES = 2_000_000
-BLOCKS_PER_ROW = 4096
 
 _GAP = -1
 _FOLDED = bytes.maketrans(BREAKS + b"\t", b"\n" * len(BREAKS) + b" ").lower()
@@ -94,8 +93,10 @@ def _frequent_levels(blocks: DataFrame, n_occurrences: int, min_count: int, max_
     blocks = blocks.select("block", "content")
     for length in range(1, max_words + 1):
         n_lanes = max(task_count(blocks.sparkSession), n_occurrences // LANE_OCCURRENCES)
-        frequent = materialize(_frequent_keys(blocks, "bigint" if length > 1 else "binary", n_lanes, min_count))
-        counted, order = frequent.dropna(subset="count").drop("blocks"), [F.desc("count"), "key"]
+        key_type = "bigint" if length > 1 else "binary"
+        frequent = materialize(_frequent_tallies(blocks, key_type, n_lanes, min_count))
+        counted = frequent.filter("block IS NULL").select("lane", F.explode("tally").alias("key", "count"))
+        order = [F.desc("count"), "key"]
         # Each language gets its own run of word ids, so that its common words share a tile.
         ranked = with_position(counted, order if length > 1 else [_word_and_lang()[1], *order], "id")
         yield ranked
@@ -103,7 +104,8 @@ def _frequent_levels(blocks: DataFrame, n_occurrences: int, min_count: int, max_
             n_ids, n_occurrences = ranked.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
             if n_ids >> ID_BITS:
                 raise ValueError(f"{n_ids:,} phrases of {length} words are too many to pair; raise min_count.")
-            legends = frequent.join(ranked, "key").select(F.explode("blocks").alias("block"), "key", "id")
+            asking, answers = frequent.filter("block IS NOT NULL"), f"block bigint, ids map<{key_type}, int>"
+            legends = map_cogroups(asking, ranked, ["lane"], _answer, answers)
             blocks = materialize(map_cogroups(blocks, legends, ["block"], _renumber, "content binary"), BLOCKS_PER_FILE)
 
 
@@ -152,8 +154,8 @@ def _neighbor_pairs(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places, pair_addresses(sequence[places], sequence[places + 1])
 
 
-def _frequent_keys(blocks: DataFrame, key_type: str, n_lanes: int, min_count: int) -> DataFrame:
-    """Each frequent ``key`` with the ``blocks`` that have it, in one or more rows; the first has its ``count``."""
+def _frequent_tallies(blocks: DataFrame, key_type: str, n_lanes: int, min_count: int) -> DataFrame:
+    """Per ``lane``, each ``block``'s ``tally`` of the frequent keys, and their totals under a null block."""
     schema = StructType.fromDDL(f"block bigint, lane bigint, tally map<{key_type}, int>")
     arrow_schema = to_arrow_schema(schema)
 
@@ -162,9 +164,9 @@ def _frequent_keys(blocks: DataFrame, key_type: str, n_lanes: int, min_count: in
             for block, content in zip(batch["block"].to_pylist(), batch["content"]):
                 yield to_batch({"block": block, **_tallies(unpacked(content.as_py()), n_lanes)}, arrow_schema)
 
-    added_up = f"key {key_type}, count bigint, blocks array<bigint>"
+    added_up = f"block bigint, tally map<{key_type}, bigint>"
     tallies = stream_texts(blocks, tally, schema)
-    return map_groups(tallies, ["lane"], partial(_add_up, min_count=min_count), added_up).drop("lane")
+    return map_groups(tallies, ["lane"], partial(_add_up, min_count=min_count), added_up)
 
 
 def _tallies(block: dict[str, pa.Array], n_lanes: int) -> dict:
@@ -175,37 +177,48 @@ def _tallies(block: dict[str, pa.Array], n_lanes: int) -> dict:
     else:
         keys, counts = count_pairs(_neighbor_pairs(ids)[1])
     lane_of = (pd.util.hash_array(keys, categorize=False) % n_lanes).astype(np.min_scalar_type(n_lanes))
-    order = np.argsort(lane_of, kind="stable")
-    firsts = np.flatnonzero(run_starts(lane_of[order]))
+    lanes, tallies = _as_maps(lane_of, keys, counts)
+    return {"lane": lanes, "tally": tallies}
+
+
+def _as_maps(owners: np.ndarray, keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The distinct `owners` of one or more entries, and a ``map`` column with the entries of each."""
+    order = np.argsort(owners, kind="stable")
+    firsts = np.flatnonzero(run_starts(owners[order]))
     offsets = np.append(firsts, len(order)).astype(np.int32)
-    sorted_keys = pa.array(keys[order], pa.binary() if "words" in block else pa.int64())
-    return {"lane": lane_of[order[firsts]], "tally": pa.MapArray.from_arrays(offsets, sorted_keys, counts[order])}
+    return owners[order[firsts]], pa.MapArray.from_arrays(offsets, pa.array(keys[order]), values[order])
 
 
 def _add_up(lane: Columns, min_count: int) -> Output:
     tally = lane.tally
-    totals = np.zeros(len(tally.keys), np.int64)
-    np.add.at(totals, tally.key_no, tally.value.astype(np.int64))
-    frequent = np.flatnonzero(totals[tally.key_no] >= min_count)
-    frequent = frequent[np.argsort(tally.key_no[frequent])]
-    key_no = tally.key_no[frequent]
-    place = np.arange(len(key_no)) - np.searchsorted(key_no, key_no)
-    firsts = np.flatnonzero(place % BLOCKS_PER_ROW == 0)
-    yield {
-        "key": pa.array(tally.keys[key_no[firsts]]),
-        "count": pa.array(totals[key_no[firsts]], mask=place[firsts] > 0),
-        "blocks": ragged(lane.block[tally.row[frequent]], np.diff(firsts, append=len(frequent))),
-    }
+    totals, counts = np.zeros(len(tally.keys), np.int64), tally.value.astype(np.int64)
+    np.add.at(totals, tally.key_no, counts)
+    frequent, seen = np.flatnonzero(totals >= min_count), totals[tally.key_no] >= min_count
+    if len(frequent):
+        yield {"block": None, "tally": _as_maps(0 * frequent, tally.keys[frequent], totals[frequent])[1]}
+        blocks, tallies = _as_maps(lane.block[tally.row[seen]], tally.keys[tally.key_no[seen]], counts[seen])
+        yield {"block": blocks, "tally": tallies}
+
+
+def _answer(asking: Columns, ranked: Columns) -> Output:
+    """Give each block the ids of those of its frequent keys that are in this lane."""
+    tally = asking.tally
+    ids = ranked.id[pd.Index(ranked.key).get_indexer(tally.keys)].astype(np.int32)
+    blocks, legends = _as_maps(asking.block[tally.row], tally.keys[tally.key_no], ids[tally.key_no])
+    yield {"block": blocks, "ids": legends}
 
 
 def _renumber(stored: Columns, legend: Columns) -> Output:
     """Put the ids of frequent words, or pairs, in their place. Lone ids start no pair and go, as do repeated gaps."""
+    if len(legend.lane) == 0:
+        return
     block = unpacked(stored.content[0])
     old = block["ids"].to_numpy()
     new = np.full(len(old) + 1, _GAP, np.int32)
 
     def ids_of(keys: pa.Array) -> np.ndarray:
-        return pa.array(legend.id).take(pc.index_in(keys, pa.array(legend.key, keys.type))).fill_null(_GAP).to_numpy()
+        places = pc.index_in(keys, pa.array(legend.ids.keys[legend.ids.key_no], keys.type))
+        return pa.array(legend.ids.value).take(places).fill_null(_GAP).to_numpy()
 
     if "words" in block:
         new[:-1] = np.append(ids_of(block["words"]), _GAP)[old]

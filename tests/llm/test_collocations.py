@@ -63,7 +63,7 @@ def test_a_hand_worked_corpus(spark):
 
 
 def test_odd_texts_over_many_blocks_without_broadcasts(spark, without_broadcasts, monkeypatch):
-    monkeypatch.setattr("cytoweave.llm.collocations.BLOCKS_PER_ROW", 3)
+    monkeypatch.setattr("cytoweave.llm.collocations.LANE_OCCURRENCES", 4000)
     random = np.random.default_rng(1)
     words = ["a", "B", "É", "é", "東京", "\U0001f600", "\uffee", "x\u00a0y"]
     words += ["\x00", "a.", ",", "\t", "b\r", "c\x0bd", "\x1f"]
