@@ -37,7 +37,7 @@ def remove_repeats(docs: DataFrame, *carried: Column | str, window: int = 50) ->
 
     Words are the runs between ASCII white space. One is removed if it lies in `window` consecutive words that also
     stand in a document with a smaller id, judged on the input. A span runs from word ``first`` to before ``end`` and
-    takes the white space after it along; the rest of the text is untouched. Words are compared by 64-bit fingerprints.
+    takes the white space after it along; the rest of the text is untouched. Windows are compared by their SHA-256.
 
     A null text counts as empty, one shorter than a window loses nothing, and long ones are searched whole. Repeats
     within a document, or between rows that share an id, stay. A null id counts as the largest. No rows give no rows.
@@ -96,16 +96,17 @@ def _suspects(originals: DataFrame, docs: DataFrame, window: int) -> DataFrame:
     return materialize(map_texts(texts, locate, "text string, starts array<int>").drop("row_key", "shared"))
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[np.ndarray]:
-    """The suspect suffixes of each piece of texts, as records of `_suffix_type`."""
+def _suffixes(batches: Iterator[pa.RecordBatch], window: int, one_in: int = 1) -> Iterator[np.ndarray]:
+    """The suspect suffixes of each piece of texts, or `one_in` so many of them, as records of `_suffix_type`."""
     for piece in pieces(batches, _PACKED_PIECE_BYTES):
         words, starts = split_words(piece["text"], SPACED), piece["starts"].flatten().to_numpy()
         owners = np.repeat(np.arange(len(piece)), piece["starts"].value_lengths().to_numpy())
         suffixes = np.empty(len(starts), _suffix_type(window))
-        suffixes["path"] = suffix_paths(words.hashes(), words.bounds[owners] + starts, window)
         suffixes["text_no"], suffixes["rank"] = (piece[name].to_numpy()[owners] for name in ("text_no", "rank"))
         suffixes["start"] = starts
-        yield suffixes
+        drawn = _lots(suffixes) % one_in == 0
+        suffixes["path"][drawn] = suffix_paths(words, (words.bounds[owners] + starts)[drawn], window)
+        yield suffixes[drawn]
 
 
 def _suffix_type(window: int) -> np.dtype:
@@ -123,8 +124,8 @@ def _crowded_prefixes(suspects: DataFrame, window: int, limit: int) -> np.ndarra
     one_in = max(1, limit // SAMPLED_PER_CROWDED_PREFIX)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for suffixes in _suffixes(batches, window):
-            prefixes, counts = np.unique(suffixes["path"][_lots(suffixes) % one_in == 0], return_counts=True)
+        for suffixes in _suffixes(batches, window, one_in):
+            prefixes, counts = np.unique(suffixes["path"], return_counts=True)
             yield pa.record_batch({"prefix": prefixes.view(np.int64), "n": counts * one_in})
 
     sizes = stream_texts(suspects, tally, "prefix bigint, n bigint").groupBy("prefix").agg(F.sum("n").alias("n"))
@@ -152,7 +153,7 @@ def _marked_windows(suspects: DataFrame, window: int) -> DataFrame:
     def mark(group: pa.Table) -> pa.Table:
         suffixes = np.frombuffer(b"".join(group["pack"].to_numpy()), _suffix_type(window))
         paths, ranks = suffixes["path"], suffixes["rank"]
-        is_later = ranks > Subtrees.build(paths, depths).least_below(ranks, window)
+        is_later = ranks > Subtrees.build(paths, depths).least_below(ranks, depths[-1])
         reported = is_later | (split_levels(paths, crowded.value) == len(depths))
         spread = pa.array(paths[reported, -1].view(np.int64), mask=is_later[reported])
         found = {name: suffixes[name][reported] for name in ("text_no", "rank", "start")}

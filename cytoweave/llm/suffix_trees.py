@@ -1,27 +1,28 @@
 """The in-task parts of substring deduplication: anchors, suffix paths and suffix subtrees.
 
 The suffix tree is cut off at the depth of one window, since only nodes that deep matter. A suffix is described by its
-*path*: 64-bit fingerprints of its first 1, 3, 9, ... words and of its whole window. That makes a suffix a few numbers
-instead of a copy of its words.
+*path*: quick 64-bit fingerprints of its first 1, 3, 9, ... words, which only steer it, and then 128 bits of the SHA-256
+of its whole window, which decide. That makes a suffix a few numbers instead of a copy of its words.
 """
 
 from __future__ import annotations
 
+import hashlib
 from typing import NamedTuple
 
 import numpy as np
 
-from cytoweave.llm.words import gram_hashes, mix, slide
+from cytoweave.llm.words import Words, gram_hashes, mix, slide
 
 DEPTH_GROWTH = 3
 
 
 def path_depths(window: int) -> list[int]:
-    """The prefix lengths, in words, at which suffixes are compared."""
+    """The prefix lengths, in words, at which suffixes are compared. The digest's second half counts as one more."""
     depths = [1]
     while depths[-1] < window:
         depths.append(min(depths[-1] * DEPTH_GROWTH, window))
-    return depths
+    return [*depths, window + 1]
 
 
 def window_anchors(word_hashes: np.ndarray, window: int) -> np.ndarray:
@@ -30,9 +31,15 @@ def window_anchors(word_hashes: np.ndarray, window: int) -> np.ndarray:
     return mix(slide(gram_hashes(word_hashes, run), window - run + 1, np.minimum)).view(np.int64)
 
 
-def suffix_paths(word_hashes: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
-    """The path of the suffix at each of `starts`, one row per suffix."""
-    return np.column_stack([gram_hashes(word_hashes, depth)[starts] for depth in path_depths(window)])
+def suffix_paths(words: Words, starts: np.ndarray, window: int) -> np.ndarray:
+    """The path of the suffix at each of the word numbers `starts`, one row per suffix."""
+    hashes, is_kept = words.hashes(), words.data != ord(" ")
+    is_kept[words.ends] = True
+    spaced, offsets = words.data[is_kept].tobytes(), np.append(0, np.cumsum(words.ends - words.starts + 1))
+    spans = zip(offsets[starts].tolist(), offsets[starts + window].tolist())
+    digests = np.frombuffer(b"".join([hashlib.sha256(spaced[first:end]).digest() for first, end in spans]), np.uint64)
+    prefixes = (gram_hashes(hashes, depth)[starts] for depth in path_depths(window)[:-2])
+    return np.column_stack([*prefixes, digests.reshape(-1, 4)[:, :2]])
 
 
 def split_levels(paths: np.ndarray, crowded: np.ndarray) -> np.ndarray:

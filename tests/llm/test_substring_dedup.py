@@ -7,7 +7,18 @@ import pytest
 from cytoweave.llm import substring_dedup
 from cytoweave.llm.substring_dedup import remove_repeats
 from cytoweave.llm.suffix_trees import Subtrees, split_levels
-from tests.llm.corpora import documents, edited, id_order, odd_rows, prose, spaced_words, spans_of, tally, windows
+from tests.llm.corpora import (
+    COLLIDING_WORDS,
+    documents,
+    edited,
+    id_order,
+    odd_rows,
+    prose,
+    spaced_words,
+    spans_of,
+    tally,
+    windows,
+)
 from tests.llm.test_exact_dedup import COLLIDING
 
 
@@ -34,6 +45,7 @@ def test_planted_passages_and_odd_rows(spark):
     texts = [f"{prose(30, 2)} {passage}", " ".join(words[:50]), " ".join(words[:49]), passage.upper(), long_tail]
     texts += [f"{prose(60, 3)} {prose(60, 3)}", prose(400, 4), edited(prose(400, 4), 3, 0), "\n".join(words), passage]
     texts += [f"{colliding} {prose(60, 5)}" for colliding in COLLIDING]
+    texts += [f"{prose(49, 6)} {colliding}" for colliding in COLLIDING_WORDS]
     assert_equals_brute_force(spark, list(enumerate(texts + texts[:2])) + odd_rows(), 50)
 
 
