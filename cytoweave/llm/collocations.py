@@ -145,7 +145,17 @@ def _number_words(blocks: Iterator[pa.Table]) -> Output:
             numbered = words.filter(pc.greater(pc.binary_length(words), 0)).dictionary_encode()
             ids, label = numbered.indices.to_numpy() - 1, pa.array([lang, " "], pa.large_binary())
             keys = pc.binary_join_element_wise(numbered.dictionary[1:], *label)
-            yield {"lang": lang, "n_words": np.count_nonzero(ids != _GAP), "content": packed(ids=ids, words=keys)}
+            content = packed(ids=_byte_planes(ids), words=keys)
+            yield {"lang": lang, "n_words": np.count_nonzero(ids != _GAP), "content": content}
+
+
+def _byte_planes(ids: np.ndarray) -> np.ndarray:
+    """All lowest bytes of a sequence, then all second ones and so on, with gaps as 0. The high ones compress well."""
+    return (ids - _GAP).astype("<i4").view(np.uint8).reshape(-1, 4).T.ravel()
+
+
+def _sequence(block: dict[str, pa.Array]) -> np.ndarray:
+    return block["ids"].to_numpy().reshape(4, -1).T.ravel().view("<i4") + _GAP
 
 
 def _neighbor_pairs(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -171,7 +181,7 @@ def _frequent_tallies(blocks: DataFrame, key_type: str, n_lanes: int, min_count:
 
 def _tallies(block: dict[str, pa.Array], n_lanes: int) -> dict:
     """The counts of a block's words or, once it has ids instead, of their pairs, divided among the lanes."""
-    ids = block["ids"].to_numpy()
+    ids = _sequence(block)
     if "words" in block:
         keys, counts = block["words"].to_numpy(zero_copy_only=False), np.bincount(ids[ids != _GAP])
     else:
@@ -213,7 +223,7 @@ def _renumber(stored: Columns, legend: Columns) -> Output:
     if len(legend.lane) == 0:
         return
     block = unpacked(stored.content[0])
-    old = block["ids"].to_numpy()
+    old = _sequence(block)
     new = np.full(len(old) + 1, _GAP, np.int32)
 
     def ids_of(keys: pa.Array) -> np.ndarray:
@@ -228,4 +238,4 @@ def _renumber(stored: Columns, legend: Columns) -> Output:
     filled = new != _GAP
     paired = filled & (np.roll(filled, 1) | np.roll(filled, -1))
     if paired.any():
-        yield {"content": packed(ids=new[paired | np.roll(paired, 1)])}
+        yield {"content": packed(ids=_byte_planes(new[paired | np.roll(paired, 1)]))}
