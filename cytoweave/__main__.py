@@ -15,6 +15,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from cytoweave.plans.atlas_store import BEAD_LABELLING, AtlasSettings, Labelling, run_atlas_storing, run_slice_labelling
+from cytoweave.plans.atlas_update import run_atlas_update
 from cytoweave.plans.bead_analysis import BeadSettings, run_bead_analysis
 from cytoweave.plans.cluster_report import ClusterReportSettings, run_cluster_report
 from cytoweave.plans.cortex_map import CortexMapSettings, run_cortex_map
@@ -42,6 +43,7 @@ JOBS = {
     "marker-annotation": (run_marker_annotation, AnnotationSettings()),
     "type-patterns": (run_type_patterns, PatternSettings()),
     "store-atlas": (run_atlas_storing, AtlasSettings()),
+    "update-atlas": (run_atlas_update, None),
     "label-spots": (run_slice_labelling, Labelling()),
     "label-beads": (run_slice_labelling, BEAD_LABELLING),
 }

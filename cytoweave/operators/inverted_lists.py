@@ -72,6 +72,9 @@ class InvertedLists(PointIndex):
     def tables(self) -> dict[str, DataFrame]:
         return super().tables() | {"probes": self.probes.table}
 
+    def holding(self, located: DataFrame) -> InvertedLists:
+        return InvertedLists(located, self.tiling, self.levels, self.probes.table)
+
     def _visits(self, queries: DataFrame, sizes: Lookup, k: int) -> tuple[DataFrame, Lookup]:
         # No list is empty, so k of them can fill up what a query's own list could not.
         allowed = F.greatest("n_probes", F.when(F.col("radius") == float("inf"), k))

@@ -102,6 +102,15 @@ class PointIndex:
         centres = {f"centres_{level}": table for level, table in enumerate(self.levels)}
         return {"shape": shape, "points": self.located, **centres}
 
+    def locate(self, points: DataFrame) -> DataFrame:
+        """Further points of the indexed units, each with the ``bucket`` in which it belongs."""
+        at_root = _at_root(points)
+        return self._route(at_root, _bucket_sizes(at_root))[0]
+
+    def holding(self, located: DataFrame) -> PointIndex:
+        """An index with the same centres over other points, which `locate` has put in their buckets."""
+        return PointIndex(located, self.tiling, levels=self.levels)
+
     def search(self, k: int, queries: DataFrame | None = None) -> DataFrame:
         """The `k` nearest points of each query, or of each point: ``unit``, ``cell_id``, ``neighbors``, ``distances``.
 
@@ -129,6 +138,12 @@ class PointIndex:
         away = self._scan(visits.filter(F.col("bucket") != F.col("home")), visit_sizes, members, k)
         return closest(away.unionByName(at_home.select(*away.columns)), k), visits
 
+    def search_within(self, k: int, queries: DataFrame) -> DataFrame:
+        """Partial lists, to be merged by `closest`, that hold each query's `k` nearest within its ``radius``."""
+        root, apart = long_zero().alias("bucket"), F.lit(0.0).alias("apart")
+        probes = queries.select("unit", root, "cell_id", "vec", "radius", apart)
+        return self._scan(*self._visits(probes, _bucket_sizes(probes), k), self._members(k), k)
+
     def search_own_buckets(self, k: int) -> DataFrame:
         """Partial lists, to be merged by `closest`, that hold each point's `k` nearest within its own bucket."""
         return self._scan(self.located, self.sizes, self._members(k), k)
