@@ -115,6 +115,24 @@ def map_cogroups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], kernel: Callable[[Columns, Columns], Output], schema: str
 ) -> DataFrame:
     """Call `kernel` on each bounded group of `left` with the rows of `right` that share its keys, possibly none."""
+    return _cogrouped(left, right, keys, kernel, schema, lambda side: _spread(side, keys))
+
+
+def map_bucketed_cogroups(
+    left: DataFrame, right: DataFrame, key: str, kernel: Callable[[Columns, Columns], Output], schema: str
+) -> DataFrame:
+    """`map_cogroups` for a `left` from `materialize_in_buckets`, which stays where it is; only `right` is shuffled."""
+    return _cogrouped(left, right, [key], kernel, schema, lambda side: side.groupBy(key))
+
+
+def _cogrouped(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    kernel: Callable[[Columns, Columns], Output],
+    schema: str,
+    grouped: Callable[[DataFrame], GroupedData],
+) -> DataFrame:
     keyed, arrow_schema = _with_keys(left, keys, schema)
 
     def run(key, left_table, right_table):
@@ -123,7 +141,7 @@ def map_cogroups(
 
     # Fresh aliases keep the two sides apart when both descend from one DataFrame.
     right = right.toDF(*right.columns)
-    return _spread(left, keys).cogroup(_spread(right, keys)).applyInArrow(run, keyed)
+    return grouped(left).cogroup(grouped(right)).applyInArrow(run, keyed)
 
 
 def _spread(frame: DataFrame, keys: Sequence[str], placement: Placement | None = None) -> GroupedData:

@@ -11,20 +11,41 @@ from pyspark.sql import SparkSession
 _made: ContextVar[list[str] | None] = ContextVar("made", default=None)
 
 
+class Scratch:
+    """Intermediates that are released together. Unlike spaces, two may overlap, as the passes of an iteration do."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._made: list[str] = []
+
+    @contextmanager
+    def collecting(self) -> Iterator[Scratch]:
+        """Take on the intermediates that are made inside. An enclosing space still removes any that are left."""
+        n_earlier, outer = len(self._made), _made.set(self._made)
+        try:
+            yield self
+        finally:
+            _made.reset(outer)
+            for path in self._made[n_earlier:]:
+                note_scratch(path)
+
+    def release(self) -> None:
+        while self._made:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(self._made.pop())
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediates that are made inside once the block ends. What is to last must be saved before.
 
     Spaces nest, and steps that run `concurrently` share their caller's. Outside any space, intermediates stay.
     """
-    made: list[str] = []
-    outer = _made.set(made)
-    try:
-        yield
-    finally:
-        _made.reset(outer)
-        for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    with Scratch(spark).collecting() as scratch:
+        try:
+            yield
+        finally:
+            scratch.release()
 
 
 def note_scratch(path: str) -> None:
