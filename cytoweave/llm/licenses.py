@@ -1,18 +1,18 @@
 """Finding license notices by exact phrases and by an exact set-similarity join with templates.
 
-Tokens are pairs of neighbouring words. Texts are cut into overlapping blocks, so that any stretch as long as the
-longest template lies within one. A block meets a template if it contains a given share of the template's tokens.
+Tokens are pairs of neighbouring words. For each size of template, texts are cut into overlapping blocks, so that any
+stretch of that size lies within one. A block meets a template if it contains a given share of the template's tokens.
 Tokens are ordered from rare to common over the whole corpus, and blocks are joined to templates only on the rarest
 few, the prefix. The length and the positional filter discard pairs that can't reach the share, and the rest are counted
-out. None of the filters loses a match.
+out. None of the filters loses a match. Words are compared by their bytes, not by hashes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from fractions import Fraction
-from typing import NamedTuple
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -22,67 +22,55 @@ from pyspark.sql import functions as F
 
 from cytoweave.arrow import ragged
 from cytoweave.llm.documents import doc_id, whole_text
-from cytoweave.llm.words import PLAIN, Words, distinct, gram_hashes, map_texts, run_starts, split_words
+from cytoweave.llm.license_notices import TEMPLATES, Notice
+from cytoweave.llm.words import PLAIN, Words, distinct, map_texts, run_starts, split_words
 from cytoweave.runtime import attach, materialize
 
-
-class Notice(NamedTuple):
-    label: str
-    text: str
-
-
-# The wordings with which texts commonly name or open their licenses.
-TEMPLATES = (
-    Notice("apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    Notice("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    Notice("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
-    Notice("cc-by-nc", "CC BY-NC"),
-    Notice("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    Notice("cc-by-sa", "CC BY-SA"),
-    Notice("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
-    Notice("cc0", "CC0 1.0 Universal Public Domain Dedication"),
-    Notice("gpl", "licensed under the GNU General Public License"),
-    Notice("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    Notice("mit", "Released under the MIT License"),
-    Notice("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    Notice("mpl-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
-    Notice("unlicense", "This is free and unencumbered software released into the public domain"),
-)
 _EXTRACTED = (
-    "n_words bigint, places array<struct<phrase:int,word:bigint>>, blocks array<struct<word:bigint,tokens:array<int>>>"
+    "n_words bigint, places array<struct<phrase:int,word:bigint>>, "
+    "blocks array<struct<stride:bigint,word:bigint,tokens:array<int>>>"
 )
 
 
 def scan_licenses(
-    docs: DataFrame, phrases: Sequence[Notice] = (), templates: Sequence[Notice] = TEMPLATES, containment: float = 0.75
+    docs: DataFrame,
+    phrases: Sequence[Notice] = (),
+    templates: Sequence[Notice] = TEMPLATES,
+    containment: float = 0.75,
+    min_tokens: int = 8,
 ) -> DataFrame:
     """For every row: ``doc_id``, ``n_words``, the ``places`` of `phrases` and the ``matches`` of `templates`.
 
     Words are those of `plain_words`, counted from 0. A place is the ``label`` and first ``word`` of a phrase whose
     words stand in a row; places may overlap. A match is the ``label`` of a template, the first ``word`` of a block, and
-    the share of the template's tokens that the block holds, its ``containment``. Both lists are sorted by word.
+    the share of the template's tokens that the block holds, its ``containment``. It takes at least `min_tokens`, or all
+    of a shorter template. It is ``overruled`` if an overlapping one rests on the same tokens and more, so that of
+    related licenses the most specific stands. Both lists are sorted by word.
 
     Null and empty texts have no words and empty lists; long ones are scanned whole. Repeated rows and null ids each
-    get their row, and no rows give no rows. A phrase needs one word and a template two.
+    get their row, no rows give no rows, and further columns are ignored. A phrase needs one word and a template two.
     """
     if not 0 < containment <= 1:
         raise ValueError("containment must be above 0 and at most 1.")
-    phrase_words, template_words = _word_hashes(phrases, min_words=1), _word_hashes(templates, min_words=2)
-    token_sets = [distinct(gram_hashes(words, 2)) for words in template_words]
-    vocabulary = distinct(np.concatenate([np.zeros(0, np.uint64), *token_sets]))
-    stride = max(map(len, template_words), default=1)
+    known = _words_of([*phrases, *templates]).spelled().unique()
+    phrase_words, template_words = _numbered(phrases, known, min_words=1), _numbered(templates, known, min_words=2)
+    vocabulary = distinct(np.concatenate([np.zeros(0, np.int64), *map(_pairs, template_words)]))
+    token_sets = [(_stride(words), np.searchsorted(vocabulary, distinct(_pairs(words)))) for words in template_words]
+    is_wanted = {stride: np.zeros(len(vocabulary), bool) for stride, _ in token_sets}
+    for stride, tokens in token_sets:
+        is_wanted[stride][tokens] = True
 
     def extract(piece: pa.RecordBatch) -> dict:
         words = split_words(piece["text"], PLAIN)
-        hashes = words.hashes()
-        places, blocks = _places(words, hashes, phrase_words), _blocks(words, hashes, vocabulary, stride)
+        numbers = _word_numbers(words, known)
+        places, blocks = _places(words, numbers, phrase_words), _blocks(words, numbers, vocabulary, is_wanted)
         return {"n_words": words.counts, "places": places, "blocks": blocks}
 
     rows = map_texts(docs.select(doc_id().alias("doc_id"), whole_text().alias("text")), extract, _EXTRACTED)
     rows = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
-    numbered = [np.searchsorted(vocabulary, tokens) for tokens in token_sets]
-    joined = _containment_join(rows.select("row_no", F.inline("blocks")), numbered, len(vocabulary), containment)
-    match = F.struct("word", _label(templates, F.col("template")), "containment")
+    blocks = rows.select("row_no", F.inline("blocks"))
+    joined = _with_overruled(_containment_join(blocks, token_sets, len(vocabulary), containment, min_tokens), is_wanted)
+    match = F.struct("word", _label(templates, F.col("template")), "containment", "overruled")
     matches = joined.groupBy("row_no").agg(F.sort_array(F.collect_set(match)).alias("matches"))
 
     places = F.transform("places", lambda at: F.struct(at["word"].alias("word"), _label(phrases, at["phrase"])))
@@ -95,11 +83,29 @@ def _label(notices: Sequence[Notice], number: Column) -> Column:
     return F.lit([notice.label for notice in notices]).cast("array<string>")[number].alias("label")
 
 
-def _word_hashes(notices: Sequence[Notice], min_words: int) -> list[np.ndarray]:
-    words = split_words(pa.array([notice.text for notice in notices], pa.string()), PLAIN)
+def _words_of(notices: Sequence[Notice]) -> Words:
+    return split_words(pa.array([notice.text for notice in notices], pa.string()), PLAIN)
+
+
+def _word_numbers(words: Words, known: pa.Array) -> np.ndarray:
+    """Each word's place among the `known` ones, from 1, or else 0."""
+    return pc.index_in(words.spelled(), known).fill_null(-1).to_numpy().astype(np.int64) + 1
+
+
+def _numbered(notices: Sequence[Notice], known: pa.Array, min_words: int) -> list[np.ndarray]:
+    words = _words_of(notices)
     if (words.counts < min_words).any():
         raise ValueError(f"{notices[np.argmin(words.counts)]} needs at least {min_words} word(s).")
-    return words.per_text(words.hashes())
+    return words.per_text(_word_numbers(words, known))
+
+
+def _pairs(numbers: np.ndarray) -> np.ndarray:
+    return numbers[:-1] << 32 | numbers[1:]
+
+
+def _stride(template_words: np.ndarray) -> int:
+    """The least power of two that is no shorter than the template."""
+    return 1 << (len(template_words) - 1).bit_length()
 
 
 def _within_texts(words: Words, firsts: np.ndarray, lengths: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,12 +115,12 @@ def _within_texts(words: Words, firsts: np.ndarray, lengths: np.ndarray | int) -
     return inside, text_nos[inside]
 
 
-def _places(words: Words, hashes: np.ndarray, phrases: list[np.ndarray]) -> pa.Array:
+def _places(words: Words, word_nos: np.ndarray, phrases: list[np.ndarray]) -> pa.Array:
     """For each text, the number and first word of every occurrence of a phrase."""
     found = [np.zeros((0, 3), int)]
     for number, phrase in enumerate(phrases):
-        firsts = np.flatnonzero(hashes[: max(0, len(hashes) - len(phrase) + 1)] == phrase[0])
-        firsts = firsts[(hashes[firsts[:, None] + np.arange(len(phrase))] == phrase).all(axis=1)]
+        firsts = np.flatnonzero(word_nos[: max(0, len(word_nos) - len(phrase) + 1)] == phrase[0])
+        firsts = firsts[(word_nos[firsts[:, None] + np.arange(len(phrase))] == phrase).all(axis=1)]
         found.append(np.column_stack(np.broadcast_arrays(firsts, number, len(phrase))))
     found = np.concatenate(found)
     firsts, numbers, lengths = found[np.argsort(found[:, 0], kind="stable")].T
@@ -124,39 +130,61 @@ def _places(words: Words, hashes: np.ndarray, phrases: list[np.ndarray]) -> pa.A
     return ragged(places, np.bincount(text_nos, minlength=len(words.counts)))
 
 
-def _blocks(words: Words, hashes: np.ndarray, vocabulary: np.ndarray, stride: int) -> pa.Array:
-    """For each text, its blocks of two strides with their distinct tokens, as far as any template has them."""
-    numbers = pc.index_in(gram_hashes(hashes, 2), pa.array(vocabulary))
-    firsts = np.flatnonzero(numbers.is_valid().to_numpy(zero_copy_only=False))
+def _blocks(words: Words, numbers: np.ndarray, vocabulary: np.ndarray, is_wanted: dict[int, np.ndarray]) -> pa.Array:
+    """For each text and stride, its blocks of two strides with those distinct tokens that such templates have."""
+    found = pc.index_in(_pairs(numbers), pa.array(vocabulary))
+    firsts = np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False))
     inside, text_nos = _within_texts(words, firsts, 2)
-    tokens, strides = numbers.drop_null().to_numpy()[inside], (firsts[inside] - words.bounds[text_nos]) // stride
-    posted = [np.column_stack([text_nos, np.maximum(strides - back, 0) * stride, tokens]) for back in (0, 1)]
-    text_nos, block_words, tokens = np.unique(np.concatenate(posted), axis=0).T
-    begins = np.flatnonzero(run_starts(text_nos) | run_starts(block_words))
-    fields = [block_words[begins], ragged(tokens.astype(np.int32), np.diff(begins, append=len(tokens)))]
-    blocks = pa.StructArray.from_arrays(fields, ["word", "tokens"])
+    tokens, places = found.drop_null().to_numpy()[inside], firsts[inside] - words.bounds[text_nos]
+    posted = [np.zeros((0, 4), np.int64)]
+    for (stride, wanted), back in product(is_wanted.items(), (0, 1)):
+        columns = np.broadcast_arrays(text_nos, stride, np.maximum(places // stride - back, 0) * stride, tokens)
+        posted.append(np.column_stack(columns)[wanted[tokens]])
+    text_nos, strides, block_words, tokens = np.unique(np.concatenate(posted), axis=0).T
+    begins = np.flatnonzero(run_starts(text_nos) | run_starts(strides) | run_starts(block_words))
+    held = ragged(tokens.astype(np.int32), np.diff(begins, append=len(tokens)))
+    blocks = pa.StructArray.from_arrays([strides[begins], block_words[begins], held], ["stride", "word", "tokens"])
     return ragged(blocks, np.bincount(text_nos[begins], minlength=len(words.counts)))
 
 
-def _containment_join(blocks: DataFrame, templates: list[np.ndarray], n_tokens: int, share: float) -> DataFrame:
-    """Pair `blocks` with each ``template`` of whose tokens they hold `share` or more; a pair may come several times."""
+def _containment_join(
+    blocks: DataFrame, templates: list[tuple[int, np.ndarray]], n_tokens: int, share: float, min_tokens: int
+) -> DataFrame:
+    """Pair `blocks` with each ``template`` of their stride with which they have enough tokens in ``common``."""
     counts = np.zeros(n_tokens, np.int64)
     for token, count in blocks.select(F.explode("tokens").alias("token")).groupBy("token").count().collect():
         counts[token] = count
     ranks = np.argsort(np.argsort(counts, kind="stable"))
 
     entries = []
-    for number, tokens in enumerate(templates):
-        wanted, needed = sorted(ranks[tokens].tolist()), math.ceil(Fraction(str(share)) * len(tokens))
-        entries += [(wanted[at], len(wanted) - at, number, wanted, needed) for at in range(len(wanted) - needed + 1)]
-    schema = "token int, wanted_left int, template int, wanted array<int>, needed int"
+    for number, (stride, tokens) in enumerate(templates):
+        size, wanted = len(tokens), sorted(ranks[tokens].tolist())
+        needed = max(math.ceil(Fraction(str(share)) * size), min(min_tokens, size))
+        entries += [(stride, wanted[at], size - at, number, wanted, needed) for at in range(size - needed + 1)]
+    schema = "stride bigint, token int, wanted_left int, template int, wanted array<int>, needed int"
     index, least_needed = blocks.sparkSession.createDataFrame(entries, schema), min((e[-1] for e in entries), default=1)
 
     rank_of = F.split(F.lit(",".join(map(str, ranks)) or "0"), ",").cast("array<int>")
     ranked = blocks.withColumn("tokens", F.sort_array(F.transform("tokens", lambda token: rank_of[token])))
     prefix = F.slice("tokens", 1, F.greatest(F.size("tokens") - least_needed + 1, F.lit(0)))
-    candidates = attach(ranked.select("*", F.posexplode(prefix).alias("position", "token")), index, ["token"])
+    candidates = attach(ranked.select("*", F.posexplode(prefix).alias("position", "token")), index, ["stride", "token"])
     long_enough = candidates.filter("size(tokens) >= needed")
     in_reach = long_enough.filter("least(size(tokens) - position, wanted_left) >= needed")
-    counted = in_reach.withColumn("overlap", F.size(F.array_intersect("tokens", "wanted"))).filter("overlap >= needed")
-    return counted.select(*blocks.columns, "template", F.expr("overlap / size(wanted) AS containment"))
+    counted = in_reach.withColumn("common", F.array_intersect("tokens", "wanted")).filter("size(common) >= needed")
+    held = F.expr("size(common) / size(wanted) AS containment")
+    return materialize(counted.select("row_no", "stride", "word", "template", "common", held).distinct())
+
+
+def _with_overruled(matches: DataFrame, strides: Iterable[int]) -> DataFrame:
+    """Matches meet only within neighbouring zones as long as the longest block, however many a text has."""
+    zone = F.floor(F.col("word") / (2 * max(strides, default=1)))
+    spans = matches.withColumns({"end": F.col("word") + 2 * F.col("stride"), "zone": zone})
+    nearby = spans.withColumn("zone", F.explode(F.sequence(zone - 1, zone + 1))).groupBy("row_no", "zone")
+    rivals = nearby.agg(F.collect_set(F.struct("word", "end", "common")).alias("rivals"))
+
+    def overrules(rival: Column) -> Column:
+        overlaps = (rival["word"] < F.col("end")) & (F.col("word") < rival["end"])
+        has_all = F.size(F.array_except("common", rival["common"])) == 0
+        return overlaps & (F.size(rival["common"]) > F.size("common")) & has_all
+
+    return spans.join(rivals, ["row_no", "zone"]).withColumn("overruled", F.exists("rivals", overrules))

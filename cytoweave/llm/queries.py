@@ -9,7 +9,8 @@ from cytoweave.llm.collocations import collocations
 from cytoweave.llm.decontamination import contamination
 from cytoweave.llm.documents import read_corpus_table, spaced_words, whole_text
 from cytoweave.llm.exact_dedup import exact_duplicates
-from cytoweave.llm.licenses import Notice, scan_licenses
+from cytoweave.llm.license_notices import Notice
+from cytoweave.llm.licenses import scan_licenses
 from cytoweave.llm.minhash import Similarity
 from cytoweave.llm.mixing import Mixture, plan_mixture
 from cytoweave.llm.near_dedup import near_duplicates
@@ -112,9 +113,10 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's places of `LICENSE_PHRASES`, their labels, and those labels with the matching templates' added.
 
-    ``score`` is 1 with a phrase, else the greatest containment of a matching template, else 0.
+    Overruled matches don't count. ``score`` is 1 with a phrase, else the greatest containment of a match, else 0.
     """
     found = scan_licenses(_documents(spark, data_dir), LICENSE_PHRASES)
+    found = found.withColumn("matches", F.filter("matches", lambda match: ~match["overruled"]))
     certainty = F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max("matches.containment"), F.lit(0.0)))
     return found.select(
         "doc_id",

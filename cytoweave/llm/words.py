@@ -53,12 +53,15 @@ class Words(NamedTuple):
         """Divide one value per word among the texts."""
         return [values[first:end] for first, end in pairwise(self.bounds.tolist())]
 
-    def numbers(self) -> np.ndarray:
-        """A number from 1 for each word, the same only for the very same bytes."""
+    def spelled(self) -> pa.Array:
+        """The bytes of each word."""
         offsets = np.append(0, np.cumsum(self.ends - self.starts))
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.data.tobytes().replace(b" ", b""))]
-        words = pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers)
-        return words.dictionary_encode().indices.to_numpy().astype(np.int64) + 1
+        return pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers)
+
+    def numbers(self) -> np.ndarray:
+        """A number from 1 for each word, the same only for the very same bytes."""
+        return self.spelled().dictionary_encode().indices.to_numpy().astype(np.int64) + 1
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all bytes of each word, which are read eight at a time."""

@@ -1,27 +1,41 @@
 import random
 from collections import Counter
+from itertools import count
 
 import pytest
 
-from cytoweave.llm.licenses import TEMPLATES, Notice, scan_licenses
+from cytoweave.llm.license_notices import TEMPLATES, Notice
+from cytoweave.llm.licenses import scan_licenses
 from cytoweave.llm.queries import LICENSE_PHRASES
 from tests.llm.corpora import documents, odd_rows, plain_words, prose, tally, windows
 
 
-def scanned_block_by_block(text, phrases, templates, share):
+def scanned_block_by_block(text, phrases, templates, share, min_tokens=8):
     words = plain_words(text)
+    pairs = windows(words, 2)
     places = [
         (start, label)
         for label, phrase in phrases
         for start, run in enumerate(windows(words, len(plain_words(phrase))))
         if run[0] in phrase and list(run) == plain_words(phrase)
     ]
-    wanted = [(label, set(windows(plain_words(template), 2))) for label, template in templates]
-    stride, matches = max(len(plain_words(template)) for _, template in templates), set()
-    for start in range(0, len(words), stride):
-        held = set(windows(words[start : start + 2 * stride + 1], 2))
-        matches |= {(start, label, len(tokens & held) / len(tokens)) for label, tokens in wanted}
-    return len(words), tuple(sorted(places)), tuple(sorted(match for match in matches if match[2] >= share))
+    met = []
+    for label, template in templates:
+        tokens = set(windows(plain_words(template), 2))
+        stride = next(2**power for power in count() if 2**power >= len(plain_words(template)))
+        for start in range(0, len(words), stride):
+            common = tokens.intersection(pairs[start : start + 2 * stride])
+            if len(common) / len(tokens) >= share and len(common) >= min(min_tokens, len(tokens)):
+                met.append((start, start + 2 * stride, common, label, len(common) / len(tokens)))
+    matches = {
+        (start, label, held, any(first < end and start < last and common < more for first, last, more, *_ in met))
+        for start, end, common, label, held in met
+    }
+    return len(words), tuple(sorted(places)), tuple(sorted(matches))
+
+
+def standing_labels(found):
+    return {doc_id: {label for _, label, _, overruled in matches if not overruled} for doc_id, _, _, matches in found}
 
 
 def test_real_notices_and_odd_rows(spark):
@@ -31,7 +45,7 @@ def test_real_notices_and_odd_rows(spark):
     found = tally(scan_licenses(documents(spark, rows), LICENSE_PHRASES))
     scanned = (scanned_block_by_block(row[1], LICENSE_PHRASES, TEMPLATES, 0.75) for row in rows)
     assert found == Counter((row[0], *expected) for row, expected in zip(rows, scanned))
-    labels = {doc_id: {label for _, label, _ in matches} for doc_id, _, _, matches in found}
+    labels = standing_labels(found)
     assert [labels[number] for number in range(len(TEMPLATES))] == [{notice.label} for notice in TEMPLATES]
 
 
@@ -40,9 +54,9 @@ def test_the_filters_lose_no_block_among_many_near_misses(spark, share):
     rng = random.Random(1)
     templates = [Notice(f"t{number}", prose(rng.randrange(2, 14), number, 5)) for number in range(12)]
     rows = [(number, prose(rng.randrange(120), 100 + number, 6)) for number in range(60)]
-    expected = Counter((doc_id, *scanned_block_by_block(text, [], templates, share)) for doc_id, text in rows)
+    expected = Counter((doc_id, *scanned_block_by_block(text, [], templates, share, 1)) for doc_id, text in rows)
     assert any(matches for *_, matches in expected)
-    assert tally(scan_licenses(documents(spark, rows), templates=templates, containment=share)) == expected
+    assert tally(scan_licenses(documents(spark, rows), [], templates, share, min_tokens=1)) == expected
 
 
 def test_no_rows_no_templates_and_wordless_notices(spark):
@@ -51,3 +65,19 @@ def test_no_rows_no_templates_and_wordless_notices(spark):
     assert set(tally(only_phrases)) == {(1, 3, ((1, "cc-by"),), ())}
     with pytest.raises(ValueError):
         scan_licenses(documents(spark, []), [Notice("none", "...")])
+
+
+def test_look_alikes_get_no_label_and_the_most_specific_license_stands(spark):
+    # The notices are made up for the test.
+    no_derivatives = "It is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"
+    expected = {
+        no_derivatives: {"cc-by-nd"},
+        "released under the MIT Press imprint": set(),
+        "// SPDX-License-Identifier: MIT": {"mit"},
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": {"lgpl"},
+        "Photo: CC BY-NC-ND 2.0": {"cc-by-nc-nd"},
+        f"Text: CC BY-NC. {prose(300, 1)} Photo: CC BY-NC-SA.": {"cc-by-nc", "cc-by-nc-sa"},
+        f"the creative commons {prose(40, 2)} house of commons attribution": set(),
+    }
+    labels = standing_labels(scan_licenses(documents(spark, list(enumerate(expected)))).collect())
+    assert [labels[number] for number in range(len(expected))] == list(expected.values())
