@@ -1,13 +1,18 @@
+from itertools import pairwise
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cytoweave.llm import word_vectors
 from cytoweave.llm.documents import read_corpus_table
 from cytoweave.llm.network import fit_network, fit_temperature
 from cytoweave.llm.quality import train_quality_model
 from cytoweave.llm.queries import is_held_out, quality_scores, standard_quality_model
 from cytoweave.llm.word_vectors import learn_context_vectors
-from tests.llm.corpora import documents, odd_rows, prose, tally
+from cytoweave.llm.words import SPACED, split_words
+from tests.llm.corpora import ODD_TEXTS, documents, odd_rows, prose, spaced_words, tally
 
 
 def labels_of(spark, rows):
@@ -65,3 +70,38 @@ def test_the_network_learns_what_no_line_separates_and_is_calibrated():
         inside = np.floor(chances * 4) == band
         assert labels[4000:][inside].mean() == pytest.approx(chances[inside].mean(), abs=0.06)
     assert fit_temperature(12 * points.prod(axis=1), labels) == pytest.approx(3, rel=0.1)
+
+
+def test_scores_equal_a_word_by_word_calculation(spark):
+    texts = [prose(40, number, 30 if number % 2 else 3) for number in range(20)] + [prose(5000, 20, 30), *ODD_TEXTS]
+    docs = documents(spark, list(enumerate(texts)))
+    model = train_quality_model(docs, labels_of(spark, [(number, number % 2) for number in range(20)]))
+
+    names = sorted({word for text in texts for word in spaced_words(text)})
+    words, axes = split_words(pa.array(names), SPACED), np.eye(word_vectors.N_DIMS)
+    plus, minus = word_vectors._index_dims(words.hashes())
+    row_of = dict(zip(names, word_vectors._table_rows(words.hashes())))
+    index_of = dict(zip(names, axes[plus] - axes[minus]))
+    shape_of = dict(zip(names, word_vectors._shape_vectors()[word_vectors._shapes(words)].astype(float)))
+    contexts = np.zeros_like(model.context_vectors, float)
+    for text in texts:
+        for left, right in pairwise(spaced_words(text)):
+            contexts[row_of[left]] += index_of[right]
+            contexts[row_of[right]] += index_of[left]
+    contexts /= np.maximum(np.linalg.norm(contexts, axis=1, keepdims=True), 1)
+    np.testing.assert_allclose(model.context_vectors, contexts, atol=1e-6)
+
+    def pooled(vectors):
+        steps = [np.sum((after - before) ** 2) for before, after in pairwise(vectors)] or [0]
+        return [*np.mean(vectors, axis=0), *np.std(vectors, axis=0), np.var(vectors, axis=0).sum(), np.mean(steps)]
+
+    def score(own, net):
+        features = np.zeros(word_vectors.N_FEATURES)
+        if own:
+            features = pooled([contexts[row_of[word]] for word in own]) + pooled([shape_of[word] for word in own])
+            features.append(len(own) ** -0.5)
+        hidden = np.maximum((features - net.centre) / net.spread @ net.hidden_weights + net.hidden_bias, 0)
+        return (1 + np.tanh((hidden @ net.output_weights + net.output_bias[0]) / net.temperature / 2)) / 2
+
+    expected = {number: score(spaced_words(text), model.network) for number, text in enumerate(texts)}
+    assert dict(model.score(docs).collect()) == pytest.approx(expected, abs=1e-3)

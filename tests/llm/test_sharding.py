@@ -1,8 +1,9 @@
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cytoweave.llm import sharding
 from cytoweave.llm.sharding import draw_without_replacement, shuffle_into_shards, write_shards
@@ -43,3 +44,24 @@ def test_written_shards_hold_every_row_and_no_rows_give_none(spark, tmp_path):
     write_shards(shuffled, str(tmp_path / "shards"))
     assert tally(spark.read.parquet(str(tmp_path / "shards")), *PLACE) == tally(shuffled, *PLACE)
     assert shuffle_into_shards(documents(spark, []), 8).isEmpty()
+
+
+def test_places_equal_a_sequential_exchange_by_the_matrix(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "MIN_BLOCKS", 6)
+    docs, blocks = documents(spark, [(number, str(number % 7)) for number in range(200)]), [[] for _ in range(6)]
+    for lot, doc_id in sorted(docs.select(F.xxhash64(F.lit(0), "doc_id", "text"), "doc_id").collect()):
+        blocks[lot % 6].append((lot, len(blocks[lot % 6]), doc_id))
+    ranked = spark.createDataFrame([row for block in blocks for row in block], "lot bigint, rank bigint, doc_id bigint")
+    second_lot = dict(ranked.select("doc_id", F.xxhash64("lot", "rank")).collect())
+
+    matrix, segments = sharding._matrix(spark, np.array([len(block) for block in blocks]), 3, 0), defaultdict(list)
+    for block, first_rank, shard, first_slot in sorted(matrix.collect(), reverse=True):
+        segments[shard, first_slot] += [doc_id for *_, doc_id in blocks[block][first_rank:]]
+        del blocks[block][first_rank:]
+    assert not any(blocks) and [len(segments[key]) for key in sorted(segments)] == [34, 33, 34, 33, 33, 33]
+    expected = {
+        (doc_id, shard, slot): 1
+        for (shard, first_slot), members in segments.items()
+        for slot, doc_id in enumerate(sorted(members, key=second_lot.get), first_slot)
+    }
+    assert tally(shuffle_into_shards(docs, 3), "row.doc_id", "shard", "slot") == expected
