@@ -7,6 +7,7 @@ most as frequent as its parts, so none is missed, and the sequences shrink quick
 
 A block sends one count per distinct word or pair, dealt out by hash to *lanes* that add them up and later answer
 with the ranks of the frequent ones. A common language or phrase is thus no hot key, and no vocabulary is broadcast.
+The sequences themselves are never shuffled: they lie in buckets, and each level's go once the next is stored.
 """
 
 from __future__ import annotations
@@ -24,13 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cytoweave.arrow import Columns, Output, map_cogroups, map_groups, packed, to_batch, unpacked
+from cytoweave.arrow import Columns, Output, map_bucketed_cogroups, map_cogroups, map_groups, packed, to_batch, unpacked
 from cytoweave.llm.documents import whole_text
 from cytoweave.llm.pair_tiles import ID_BITS, count_pairs, pair_addresses, pair_at
-from cytoweave.llm.text_blocks import BLOCK_BYTES, BLOCKS_PER_FILE, stored_blocks, text_bytes
+from cytoweave.llm.text_blocks import BLOCK_BYTES, BLOCKS_PER_FILE, numbered_blocks, text_bytes
 from cytoweave.llm.words import run_starts, stream_texts
 from cytoweave.operators.ordering import with_position, with_position_in_group
-from cytoweave.runtime import Lookup, materialize, task_count
+from cytoweave.runtime import Lookup, materialize, materialize_in_buckets, task_count
+from cytoweave.scratch import Scratch
 
 UNKNOWN_LANGUAGE = "und"
 BREAKS = b".,;:!?\n\v\f\r"
@@ -59,9 +61,10 @@ def collocations(
     if max_words < 2 or min_count < 1:
         raise ValueError("A phrase has at least two words and occurs at least once.")
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
-    blocks = stored_blocks(docs.select(lang, whole_text().alias("text")), _number_words, _BLOCKS, block_bytes)
+    texts = docs.select(lang, whole_text().alias("text"))
+    blocks, scratch = _in_buckets(numbered_blocks(texts, _number_words, _BLOCKS, block_bytes))
     sizes = Lookup(blocks.groupBy("lang").agg(F.sum("n_words").alias("n_words")), ["lang"])
-    levels = list(_spelled_out(_frequent_levels(blocks, sizes.extent("n_words").total, min_count, max_words)))
+    levels = list(_spelled_out(_frequent_levels(blocks, scratch, sizes.extent("n_words").total, min_count, max_words)))
     kept = (_unless_nested(level, longer, nested_percent) for level, longer in zip_longest(levels, levels[1:]))
     phrases = sizes.attach(reduce(DataFrame.unionByName, kept))
     cut = weakest_cut(F.col("count"), F.col("n_words"), F.col("heads"), F.col("tails")).alias("cut")
@@ -88,13 +91,22 @@ def weakest_cut(count: Column, n_words: Column, heads: Column, tails: Column) ->
     return F.array_min(F.transform(heads, cut))
 
 
-def _frequent_levels(blocks: DataFrame, n_occurrences: int, min_count: int, max_words: int) -> Iterator[DataFrame]:
+def _in_buckets(blocks: DataFrame) -> tuple[DataFrame, Scratch]:
+    """One level's stored sequences, and the scratch that releases them."""
+    with Scratch(blocks.sparkSession).collecting() as scratch:
+        return materialize_in_buckets(blocks, ["block"], BLOCKS_PER_FILE), scratch
+
+
+def _frequent_levels(
+    blocks: DataFrame, scratch: Scratch, n_occurrences: int, min_count: int, max_words: int
+) -> Iterator[DataFrame]:
     """Level by level, from words on, what is frequent: its ``key``, its ``count`` and, by falling count, its ``id``."""
     blocks = blocks.select("block", "content")
     for length in range(1, max_words + 1):
         n_lanes = max(task_count(blocks.sparkSession), n_occurrences // LANE_OCCURRENCES)
         key_type = "bigint" if length > 1 else "binary"
-        frequent = materialize(_frequent_tallies(blocks, key_type, n_lanes, min_count))
+        with scratch.collecting() as of_this_level:
+            frequent = materialize(_frequent_tallies(blocks, key_type, n_lanes, min_count))
         counted = frequent.filter("block IS NULL").select("lane", F.explode("tally").alias("key", "count"))
         order = [F.desc("count"), "key"]
         # Each language gets its own run of word ids, so that its common words share a tile.
@@ -106,7 +118,8 @@ def _frequent_levels(blocks: DataFrame, n_occurrences: int, min_count: int, max_
                 raise ValueError(f"{n_ids:,} phrases of {length} words are too many to pair; raise min_count.")
             asking, answers = frequent.filter("block IS NOT NULL"), f"block bigint, ids map<{key_type}, int>"
             legends = map_cogroups(asking, ranked, ["lane"], _answer, answers)
-            blocks = materialize(map_cogroups(blocks, legends, ["block"], _renumber, "content binary"), BLOCKS_PER_FILE)
+            blocks, scratch = _in_buckets(map_bucketed_cogroups(blocks, legends, "block", _renumber, "content binary"))
+        of_this_level.release()
 
 
 def _word_and_lang() -> Column:

@@ -25,7 +25,14 @@ BLOCKS_PER_FILE = 8
 def stored_blocks(
     texts: DataFrame, kernel: Callable[[Iterator[pa.Table]], Output], schema: str, block_bytes: int
 ) -> DataFrame:
-    """Store the rows that `kernel` makes from each partition's blocks of ``text``, and number them as ``block``."""
+    """The `numbered_blocks` as a table in the shared folder."""
+    return materialize(numbered_blocks(texts, kernel, schema, block_bytes), BLOCKS_PER_FILE)
+
+
+def numbered_blocks(
+    texts: DataFrame, kernel: Callable[[Iterator[pa.Table]], Output], schema: str, block_bytes: int
+) -> DataFrame:
+    """The rows that `kernel` makes from each partition's blocks of ``text``. Storing them fixes their ``block``."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):
@@ -33,8 +40,7 @@ def stored_blocks(
 
     # With the partition in the low bits, the blocks of neighbouring partitions are dealt to different tasks.
     numbered = stream_texts(texts, run, schema).withColumn("block", F.monotonically_increasing_id())
-    numbered = numbered.withColumn("block", F.expr("(block << 31) + (block >> 33)"))
-    return materialize(numbered, BLOCKS_PER_FILE)
+    return numbered.withColumn("block", F.expr("(block << 31) + (block >> 33)"))
 
 
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
