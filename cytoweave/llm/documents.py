@@ -64,6 +64,13 @@ def row_key() -> Column:
     return F.struct(*parts).alias("row_key")
 
 
+def carried_row(docs: DataFrame, carried: Sequence[Column | str], results: Sequence[str]) -> Column:
+    """``doc_id`` and the `carried` columns as ``row``. One named like one of the `results`, in any case, gives way."""
+    names = (name for name in docs.select(*carried).columns if name.lower() not in ("doc_id", *results))
+    kept = (F.struct(*carried)[name].alias(name) for name in names)
+    return F.struct(doc_id().alias("doc_id"), *kept).alias("row")
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """``row_key`` and ``text`` of every row."""
     return docs.select(row_key(), whole_text().alias("text"))

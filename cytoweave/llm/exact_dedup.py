@@ -11,7 +11,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cytoweave.llm.documents import doc_id, keep_rows_once, row_key, whole_text
+from cytoweave.llm.documents import carried_row, keep_rows_once, row_key, whole_text
 from cytoweave.runtime import attach, join_skewed, materialize
 
 Keep = Literal["smallest", "largest"]
@@ -23,10 +23,11 @@ def exact_duplicates(docs: DataFrame, *carried: Column, keep: Keep = "smallest")
     Of rows with the same text, that with the smallest id stays, or with ``keep="largest"`` that with the largest.
     Null and empty texts are equal. Texts of any length are compared whole. A row with a null id stays only if its
     group has no other. Repeated rows all count, and exactly one row of each group is kept. No rows give no rows.
+    Further columns are ignored, and a carried one that is named like a column of the result gives way to it.
     """
     if keep not in ("smallest", "largest"):
         raise ValueError('keep must be "smallest" or "largest".')
-    row = F.struct(doc_id().alias("doc_id"), *carried).alias("row")
+    row = carried_row(docs, carried, ["keep_id", "group_size", "kept"])
     hashed = docs.select(F.unhex(F.md5(whole_text())).alias("hash"), whole_text().alias("text"), row)
     groups = materialize(hashed.groupBy("hash").agg(F.count("*").alias("group_size"), F.first("row").alias("row")))
     alone = groups.filter("group_size = 1").selectExpr("row", "row.doc_id AS keep_id", "group_size", "true AS kept")

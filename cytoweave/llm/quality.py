@@ -24,7 +24,8 @@ class QualityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """For every row: ``doc_id`` and as ``score`` the probability of label 1, from all words of its text alone.
 
-        Null, empty and wordless texts all get the same score. Repeated rows and null ids each get their row.
+        Null, empty and wordless texts all get the same score. Repeated rows and null ids each get their row. No rows
+        give no rows, and further columns are ignored, whatever their names.
         """
         return self._keyed_scores(docs).select("row_key.doc_id", "score")
 

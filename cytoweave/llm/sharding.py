@@ -30,7 +30,7 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, *carried: Column | str,
     Shard sizes are at most one apart, the first shards being the larger; with fewer rows than shards the last stay
     empty. The result depends on the ids, the texts and `seed`, not on the order or partitions of the rows, so a
     retried task repeats it. Nulls and texts of any length are placed like other values. Rows equal in id and text
-    get slots of their own. No rows give no rows.
+    get slots of their own. No rows give no rows. Inside ``row``, no column can clash with those of the result.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")

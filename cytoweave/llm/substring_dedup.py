@@ -19,7 +19,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cytoweave.llm.documents import covered_spans, doc_id, keyed_texts, row_key, whole_text, with_texts, words_in_spans
+from cytoweave.llm.documents import (
+    carried_row,
+    covered_spans,
+    keyed_texts,
+    row_key,
+    whole_text,
+    with_texts,
+    words_in_spans,
+)
 from cytoweave.llm.suffix_trees import Subtrees, path_depths, split_levels, suffix_paths, window_anchors
 from cytoweave.llm.words import SPACED, distinct, map_texts, mix, pieces, run_starts, split_words, stream_texts
 from cytoweave.runtime import attach, join_skewed, materialize, task_count
@@ -41,8 +49,10 @@ def remove_repeats(docs: DataFrame, *carried: Column | str, window: int = 50) ->
 
     A null text counts as empty, one shorter than a window loses nothing, and long ones are searched whole. Repeats
     within a document, or between rows that share an id, stay. A null id counts as the largest. No rows give no rows.
+    Further columns are ignored, and a carried one that is named like a column of the result gives way to it.
     """
-    rows = docs.select(row_key(), F.struct(doc_id().alias("doc_id"), *carried).alias("row"), whole_text().alias("text"))
+    row = carried_row(docs, carried, ["n_words", "spans", "n_removed", "text"])
+    rows = docs.select(row_key(), row, whole_text().alias("text"))
     rows = attach(rows, repeated_spans(docs, window), ["row_key"], "left")
     rows = rows.select("row", F.coalesce("spans", F.array()).alias("spans"), "text")
     cut = map_texts(rows, _cut_spans, "n_words bigint, text string")
