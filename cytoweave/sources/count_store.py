@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cytoweave.functions.expression import log_level
 from cytoweave.operators.counts import of_listed_cells, usable_rows
 from cytoweave.runtime import attach, materialize
-from cytoweave.sources.store import CELL_PART, UpsertFolder, cell_part, file_stamps, newest_parts, touched_parts
+from cytoweave.sources.store import CELL_PART, UpsertFolder, cell_part, file_stamps, newest_parts, touched_pages
 from cytoweave.sources.tables import DROPLET_TABLES, read_tables, table_paths
 
 
@@ -32,7 +32,7 @@ class CountStore:
         times = time.alias("first_at"), time.alias("last_at"), time.isNull().alias("untimed")
         sides = rows.select("cell_id", "gene_idx", "umis", *times)
         if not start_over and not self._folder.is_empty():
-            stored = touched_parts(self._folder.tables()["counts"], cells, CELL_PART)
+            stored = touched_pages(self._folder.tables()["counts"], cells)
             sides = sides.union(of_listed_cells(stored, cells).select(*sides.columns))
         merged = sides.groupBy("cell_id", "gene_idx").agg(
             F.sum("umis").alias("umis"),

@@ -12,7 +12,8 @@ import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import takewhile
+from itertools import pairwise, takewhile
+from operator import or_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,6 +29,8 @@ COMPACTION_RATIO = 4
 CELL_PART = "cell_part"
 N_CELL_PARTS = 32
 IDS_PER_RUN = 1024
+N_ID_BINS = 4096
+MAX_ID_RANGES = 32
 
 Tables = Mapping[str, DataFrame]
 
@@ -187,7 +190,9 @@ class SaveFolder:
     def _write_table(self, table: DataFrame, path: str, partition: str | None) -> dict[str, Any]:
         if partition in table.columns and len(table.columns) > 1:
             # Rebalancing gives small partitions one file each and splits large ones over several tasks.
-            table.hint("rebalance", partition).write.partitionBy(partition).parquet(path)
+            parts = table.hint("rebalance", partition)
+            parts = parts.sortWithinPartitions(CELL_PART, "cell_id") if partition == CELL_PART else parts
+            parts.write.partitionBy(partition).parquet(path)
         else:
             partition = None
             table.write.parquet(path)
@@ -294,6 +299,29 @@ def touched_parts(stored: DataFrame, changes: DataFrame, partition: str) -> Data
     return stored.filter(F.col(partition).isin([value for (value,) in touched]))
 
 
+def touched_pages(stored: DataFrame, cells: DataFrame) -> DataFrame:
+    """The `stored` rows of all `cells`, and some with ids near theirs. Both have `CELL_PART` and ``cell_id``.
+
+    Files are sorted by id, so Parquet skips the pages outside the cells' `id_ranges`. Pages, unlike parts, multiply as
+    a table grows: a delivery that touches every part still reads only the stretches of ids that it lies in.
+    """
+    within = (F.col("cell_id").between(*bounds) for bounds in id_ranges(cells))
+    return touched_parts(stored, cells, CELL_PART).filter(reduce(or_, within, F.lit(False)))
+
+
+def id_ranges(cells: DataFrame, max_ranges: int = MAX_ID_RANGES) -> list[tuple[int, int]]:
+    """At most `max_ranges` closed ranges that hold every ``cell_id`` of a cheap table and leave out its widest gaps."""
+    extent = F.min("cell_id").alias("least"), F.max("cell_id").alias("most")
+    least, most = cells.agg(*extent).first()
+    if least is None:
+        return []
+    bin_no = F.width_bucket("cell_id", F.lit(least), F.lit(most), N_ID_BINS)
+    bins = sorted(cells.groupBy(bin_no).agg(*extent).select("least", "most").dropna().collect())
+    by_gap = sorted(range(1, len(bins)), key=lambda at: bins[at - 1].most - bins[at].least)
+    cuts = [0, *sorted(by_gap[: max_ranges - 1]), len(bins)]
+    return [(bins[first].least, bins[end - 1].most) for first, end in pairwise(cuts)]
+
+
 def newest_by_key(**keys: Sequence[str]) -> Callable[[Tables], Tables]:
     """A merge rule: in each named table, a key keeps the few rows of the newest delivery that has it."""
 

@@ -19,7 +19,7 @@ from cytoweave.operators.metadata import latest_notes
 from cytoweave.operators.quality import METRICS, QualityLimits, umis_in
 from cytoweave.operators.spatial import BIN_KEY, GRID_CUTS, with_grid_bins
 from cytoweave.runtime import Lookup, materialize
-from cytoweave.sources.store import CELL_PART, VERSION, Tables, cell_part, newest_by_key, touched_parts
+from cytoweave.sources.store import CELL_PART, VERSION, Tables, cell_part, newest_by_key, touched_pages, touched_parts
 from cytoweave.sources.tables import SPATIAL_KEY
 from cytoweave.streaming.sink import TableStream
 
@@ -51,7 +51,7 @@ def gene_moments(rows: DataFrame, cells: DataFrame, genes: DataFrame) -> TableSt
     """Each gene's detections, total, mean and variance over all listed cells.
 
     A later row changes the square of its pair's count, so the pairs are kept as a stored table. A batch looks up the
-    old counts of its own pairs, in the parts that hold its cells, and moves each gene's exact running sums by the
+    old counts of its own pairs, in the pages that hold its cells, and moves each gene's exact running sums by the
     difference.
     """
     n_cells, pair = F.lit(cells.count()), ["cell_id", "gene_idx"]
@@ -61,8 +61,8 @@ def gene_moments(rows: DataFrame, cells: DataFrame, genes: DataFrame) -> TableSt
         if stored is None:
             pairs = pairs.withColumn("old", F.lit(0))
         else:
-            touched = batch.select(cell_part(), "cell_id").distinct()
-            known = of_listed_cells(touched_parts(stored["pairs"], touched, CELL_PART), touched)
+            touched = materialize(batch.select(cell_part(), "cell_id").distinct())
+            known = of_listed_cells(touched_pages(stored["pairs"], touched), touched)
             pairs = pairs.join(known.withColumnRenamed("umis", "old"), pair, "left").fillna(0, ["old"])
         pairs = materialize(pairs)
 

@@ -22,9 +22,11 @@ from cytoweave.sources.store import (
     SaveFolder,
     UpsertFolder,
     cell_part,
+    id_ranges,
     load_tables,
     newest_by_key,
     save_tables,
+    touched_pages,
     touched_parts,
 )
 from cytoweave.sources.tables import SchemaError, read_atlas, read_spots, read_table, read_tables
@@ -143,6 +145,36 @@ def test_small_deliveries_neither_rewrite_a_large_save_nor_open_its_other_parts(
     assert_same_rows(touched.filter("cell_id < 3"), cells(3, 2))
 
 
+def test_a_delivery_that_touches_every_part_reads_only_the_pages_of_its_ids(spark, tmp_path):
+    history = spark.range(1_000_000).selectExpr("id AS cell_id").orderBy(F.hash("cell_id")).select("*", cell_part())
+    spark.conf.set("parquet.page.row.count.limit", "500")
+    try:
+        stored = SaveFolder(spark, tmp_path).write({"rows": history}, partition=CELL_PART).read("rows")
+    finally:
+        spark.conf.unset("parquet.page.row.count.limit")
+
+    delivery = stored.filter("cell_id < 40000 OR cell_id >= 990000")
+    touched = touched_pages(stored, delivery)
+    assert sorted(touched.toArrow()["cell_id"].to_pylist()) == [*range(40_000), *range(990_000, 1_000_000)]
+    scan = touched._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 50_000 <= scan.metrics().apply("numOutputRows").value() < 100_000
+
+
+@pytest.mark.parametrize(
+    "ids, ranges",
+    [
+        ([], []),
+        ([5, 5], [(5, 5)]),
+        ([-900, 1, 2, 40, 3000, 3001], [(-900, -900), (1, 40), (3000, 3001)]),
+        ([2**63 - 2, 2**63 - 1], [(2**63 - 2, 2**63 - 1)]),
+        ([-(2**63), 0, 2**63 - 1], [(-(2**63), -(2**63)), (0, 0), (2**63 - 1, 2**63 - 1)]),
+    ],
+)
+def test_id_ranges_leave_out_the_widest_gaps(spark, ids, ranges):
+    cells = spark.range(1).select(F.explode(F.lit(ids).cast("array<bigint>")).alias("cell_id"))
+    assert id_ranges(cells, max_ranges=3) == ranges
+
+
 def test_loading_a_slice_again_replaces_only_that_slice(spark, awkward_dir, tmp_path):
     slices, spots, counts, *beads = read_tables(
         spark, awkward_dir, "slices", "spots", "spot_counts", "beads", "bead_counts"
