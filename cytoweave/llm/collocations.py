@@ -7,6 +7,7 @@ most as frequent as its parts, so none is missed, and the sequences shrink quick
 
 A block sends one count per distinct word or pair, dealt out by hash to *lanes* that add them up and later answer
 with the ranks of the frequent ones. A common language or phrase is thus no hot key, and no vocabulary is broadcast.
+A word or pair travels once: an answer names it by its place in the block's tally, and numbers go as `varints`.
 The sequences themselves are never shuffled: they lie in buckets, and each level's go once the next is stored.
 """
 
@@ -15,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import zip_longest
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -29,7 +31,8 @@ from cytoweave.arrow import Columns, Output, map_bucketed_cogroups, map_cogroups
 from cytoweave.llm.documents import whole_text
 from cytoweave.llm.pair_tiles import ID_BITS, count_pairs, pair_addresses, pair_at
 from cytoweave.llm.text_blocks import BLOCK_BYTES, BLOCKS_PER_FILE, numbered_blocks, text_bytes
-from cytoweave.llm.words import run_starts, stream_texts
+from cytoweave.llm.varints import from_gaps, from_varints, to_gaps, to_varints
+from cytoweave.llm.words import ranges, stream_texts
 from cytoweave.operators.ordering import with_position, with_position_in_group
 from cytoweave.runtime import Lookup, materialize, materialize_in_buckets, task_count
 from cytoweave.scratch import Scratch
@@ -104,21 +107,21 @@ def _frequent_levels(
     blocks = blocks.select("block", "content")
     for length in range(1, max_words + 1):
         n_lanes = max(task_count(blocks.sparkSession), n_occurrences // LANE_OCCURRENCES)
-        key_type = "bigint" if length > 1 else "binary"
         with scratch.collecting() as of_this_level:
-            frequent = materialize(_frequent_tallies(blocks, key_type, n_lanes, min_count))
-        counted = frequent.filter("block IS NULL").select("lane", F.explode("tally").alias("key", "count"))
+            frequent = materialize(_frequent_tallies(blocks, length == 1, n_lanes, min_count))
+        counted = frequent.filter("block IS NULL").select("lane", F.posexplode("totals").alias("slot", "key", "count"))
         order = [F.desc("count"), "key"]
         # Each language gets its own run of word ids, so that its common words share a tile.
         ranked = with_position(counted, order if length > 1 else [_word_and_lang()[1], *order], "id")
-        yield ranked
+        yield ranked.drop("lane", "slot")
         if length < max_words:
             n_ids, n_occurrences = ranked.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
             if n_ids >> ID_BITS:
                 raise ValueError(f"{n_ids:,} phrases of {length} words are too many to pair; raise min_count.")
-            asking, answers = frequent.filter("block IS NOT NULL"), f"block bigint, ids map<{key_type}, int>"
-            legends = map_cogroups(asking, ranked, ["lane"], _answer, answers)
-            blocks, scratch = _in_buckets(map_bucketed_cogroups(blocks, legends, "block", _renumber, "content binary"))
+            asking, ids = frequent.filter("block IS NOT NULL").drop("totals"), ranked.select("lane", "slot", "id")
+            legends = map_cogroups(asking, ids, ["lane"], _answer, "block bigint, places binary, ids binary")
+            renumber = partial(_renumber, n_lanes=n_lanes)
+            blocks, scratch = _in_buckets(map_bucketed_cogroups(blocks, legends, "block", renumber, "content binary"))
         of_this_level.release()
 
 
@@ -177,9 +180,13 @@ def _neighbor_pairs(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places, pair_addresses(sequence[places], sequence[places + 1])
 
 
-def _frequent_tallies(blocks: DataFrame, key_type: str, n_lanes: int, min_count: int) -> DataFrame:
-    """Per ``lane``, each ``block``'s ``tally`` of the frequent keys, and their totals under a null block."""
-    schema = StructType.fromDDL(f"block bigint, lane bigint, tally map<{key_type}, int>")
+def _frequent_tallies(blocks: DataFrame, of_words: bool, n_lanes: int, min_count: int) -> DataFrame:
+    """Per ``lane``, the ``totals`` of the frequent words or pairs, under a null ``block``.
+
+    The other rows tell at which ``places`` of a block's tally such keys stand, and at which ``slots`` of the totals.
+    """
+    counted = "words map<binary, int>" if of_words else "pairs binary, counts binary"
+    schema = StructType.fromDDL(f"block bigint, lane bigint, {counted}")
     arrow_schema = to_arrow_schema(schema)
 
     def tally(batches):
@@ -187,67 +194,83 @@ def _frequent_tallies(blocks: DataFrame, key_type: str, n_lanes: int, min_count:
             for block, content in zip(batch["block"].to_pylist(), batch["content"]):
                 yield to_batch({"block": block, **_tallies(unpacked(content.as_py()), n_lanes)}, arrow_schema)
 
-    added_up = f"block bigint, tally map<{key_type}, bigint>"
+    added_up = f"block bigint, totals map<{'binary' if of_words else 'bigint'}, bigint>, places binary, slots binary"
     tallies = stream_texts(blocks, tally, schema)
     return map_groups(tallies, ["lane"], partial(_add_up, min_count=min_count), added_up)
 
 
+class _Tally(NamedTuple):
+    """A block's word numbers or, once it has ids instead, its pair addresses, sorted by lane and then by themselves."""
+
+    lanes: np.ndarray
+    keys: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, block: dict[str, pa.Array], n_lanes: int) -> _Tally:
+        ids = _sequence(block)
+        if "words" in block:
+            keys, counts = np.arange(len(block["words"])), np.bincount(ids[ids != _GAP])
+            hashes = pd.util.hash_array(block["words"].to_numpy(zero_copy_only=False), categorize=False)
+        else:
+            keys, counts = count_pairs(_neighbor_pairs(ids)[1])
+            hashes = pd.util.hash_array(keys)
+        lanes = (hashes % n_lanes).astype(np.min_scalar_type(n_lanes))
+        order = np.lexsort((keys, lanes))
+        return cls(lanes[order], keys[order], counts[order])
+
+
 def _tallies(block: dict[str, pa.Array], n_lanes: int) -> dict:
-    """The counts of a block's words or, once it has ids instead, of their pairs, divided among the lanes."""
-    ids = _sequence(block)
+    """One row for each lane to which a block has counts to send."""
+    tally = _Tally.of(block, n_lanes)
+    lanes, lengths = np.unique(tally.lanes, return_counts=True)
     if "words" in block:
-        keys, counts = block["words"].to_numpy(zero_copy_only=False), np.bincount(ids[ids != _GAP])
-    else:
-        keys, counts = count_pairs(_neighbor_pairs(ids)[1])
-    lane_of = (pd.util.hash_array(keys, categorize=False) % n_lanes).astype(np.min_scalar_type(n_lanes))
-    lanes, tallies = _as_maps(lane_of, keys, counts)
-    return {"lane": lanes, "tally": tallies}
+        words = block["words"].to_numpy(zero_copy_only=False)[tally.keys]
+        return {"lane": lanes, "words": _as_maps(words, tally.counts, lengths)}
+    return {"lane": lanes, "pairs": to_gaps(tally.keys, lengths), "counts": to_varints(tally.counts, lengths)}
 
 
-def _as_maps(owners: np.ndarray, keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """The distinct `owners` of one or more entries, and a ``map`` column with the entries of each."""
-    order = np.argsort(owners, kind="stable")
-    firsts = np.flatnonzero(run_starts(owners[order]))
-    offsets = np.append(firsts, len(order)).astype(np.int32)
-    return owners[order[firsts]], pa.MapArray.from_arrays(offsets, pa.array(keys[order]), values[order])
+def _as_maps(keys: np.ndarray, values: np.ndarray, lengths: np.ndarray | list[int]) -> pa.Array:
+    return pa.MapArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), pa.array(keys), values)
 
 
 def _add_up(lane: Columns, min_count: int) -> Output:
-    tally = lane.tally
-    totals, counts = np.zeros(len(tally.keys), np.int64), tally.value.astype(np.int64)
-    np.add.at(totals, tally.key_no, counts)
-    frequent, seen = np.flatnonzero(totals >= min_count), totals[tally.key_no] >= min_count
-    if len(frequent):
-        yield {"block": None, "tally": _as_maps(0 * frequent, tally.keys[frequent], totals[frequent])[1]}
-        blocks, tallies = _as_maps(lane.block[tally.row[seen]], tally.keys[tally.key_no[seen]], counts[seen])
-        yield {"block": blocks, "tally": tallies}
+    if hasattr(lane, "words"):
+        key_no, keys = lane.words.key_no, lane.words.keys
+        counts, lengths = lane.words.value, np.bincount(lane.words.row)
+    else:
+        key_no, keys = pd.factorize(from_gaps(lane.pairs)[0])
+        counts, lengths = from_varints(lane.counts)
+    totals = np.zeros(len(keys), np.int64)
+    np.add.at(totals, key_no, counts.astype(np.int64))
+    frequent, seen = np.flatnonzero(totals >= min_count), totals[key_no] >= min_count
+    if len(frequent) == 0:
+        return
+    summary = _as_maps(keys[frequent], totals[frequent], [len(frequent)])
+    yield {"block": None, "totals": summary, "places": None, "slots": None}
+    rows, n_seen = np.unique(np.repeat(np.arange(len(lengths)), lengths)[seen], return_counts=True)
+    places = to_gaps(ranges(0, lengths)[seen], n_seen)
+    slots = to_varints(np.searchsorted(frequent, key_no[seen]), n_seen)
+    yield {"block": lane.block[rows], "totals": None, "places": places, "slots": slots}
 
 
 def _answer(asking: Columns, ranked: Columns) -> Output:
     """Give each block the ids of those of its frequent keys that are in this lane."""
-    tally = asking.tally
-    ids = ranked.id[pd.Index(ranked.key).get_indexer(tally.keys)].astype(np.int32)
-    blocks, legends = _as_maps(asking.block[tally.row], tally.keys[tally.key_no], ids[tally.key_no])
-    yield {"block": blocks, "ids": legends}
+    slots, lengths = from_varints(asking.slots)
+    ids = ranked.id[np.argsort(ranked.slot)][slots]
+    yield {"block": asking.block, "places": pa.array(asking.places), "ids": to_varints(ids, lengths)}
 
 
-def _renumber(stored: Columns, legend: Columns) -> Output:
+def _renumber(stored: Columns, legend: Columns, n_lanes: int) -> Output:
     """Put the ids of frequent words, or pairs, in their place. Lone ids start no pair and go, as do repeated gaps."""
     if len(legend.lane) == 0:
         return
     block = unpacked(stored.content[0])
-    old = _sequence(block)
+    old, tally, (places, lengths) = _sequence(block), _Tally.of(block, n_lanes), from_gaps(legend.places)
+    frequent = tally.keys[np.repeat(np.searchsorted(tally.lanes, legend.lane), lengths) + places]
+    starts, keys = (np.arange(len(old)), old.astype(np.int64)) if "words" in block else _neighbor_pairs(old)
     new = np.full(len(old) + 1, _GAP, np.int32)
-
-    def ids_of(keys: pa.Array) -> np.ndarray:
-        places = pc.index_in(keys, pa.array(legend.ids.keys[legend.ids.key_no], keys.type))
-        return pa.array(legend.ids.value).take(places).fill_null(_GAP).to_numpy()
-
-    if "words" in block:
-        new[:-1] = np.append(ids_of(block["words"]), _GAP)[old]
-    else:
-        places, keys = _neighbor_pairs(old)
-        new[places] = ids_of(pa.array(keys))
+    new[starts] = np.append(from_varints(legend.ids)[0], _GAP)[pd.Index(frequent).get_indexer(keys)]
     filled = new != _GAP
     paired = filled & (np.roll(filled, 1) | np.roll(filled, -1))
     if paired.any():
