@@ -17,6 +17,7 @@ from cytoweave.llm.documents import read_corpus_table
 from cytoweave.llm.mixing import interleaved
 from cytoweave.llm.near_dedup import drop_near_duplicates
 from cytoweave.runtime import materialize
+from cytoweave.scratch import Scratch
 from cytoweave.session import job_session
 
 
@@ -71,11 +72,17 @@ def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> Da
     """Apply `STAGES` to the documents of a folder, storing each one's rows as Parquet for the next.
 
     Returns the last stage's report. The token files go to `token_folder`, by default a new one in the shared folder.
+    Once a stage's rows are stored, its intermediates and the stored rows of the stage before it are released.
     """
     *filters, (_, export) = STAGES
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs, earlier = read_corpus_table(spark, sf_dir, "documents"), Scratch(spark)
     for _, stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with earlier.collecting():
+            kept = stage(spark, docs, sf_dir)
+        with Scratch(spark).collecting() as latest:
+            docs = materialize(kept)
+        earlier.release()
+        earlier = latest
     return export(spark, docs, sf_dir, token_folder) if token_folder else export(spark, docs, sf_dir)
 
 
