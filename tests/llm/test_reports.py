@@ -138,6 +138,14 @@ def test_each_stage_takes_effect_and_the_command_line_writes_the_result(spark, p
         assert Counter(row.doc_id for row in written.select("doc_id").collect()) == kept["mixing"]
 
 
+def test_of_all_that_the_filters_store_only_the_last_rows_stay(spark, planted_dir, monkeypatch, tmp_path):
+    monkeypatch.setattr("cytoweave.runtime.shared_folder", lambda _: str(tmp_path))
+    handed_on = ("tokens", lambda spark, docs, folder: docs)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*corpus_pipeline.STAGES[:-1], handed_on])
+    mixed = corpus_pipeline.run(spark, planted_dir)
+    assert len(list(tmp_path.iterdir())) == 1 and tally(mixed, "doc_id")[0,] == 2
+
+
 def test_every_stage_takes_a_table_without_rows(spark, planted_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents(spark, []), planted_dir).isEmpty()
