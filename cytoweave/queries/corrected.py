@@ -20,6 +20,7 @@ from cytoweave.operators.autocorrelation import (
 from cytoweave.operators.blocks import pack_cells
 from cytoweave.operators.depth_model import analytic_residuals, corrected_dataset, fixed_dispersion_model, most_variable
 from cytoweave.operators.markers import WILCOXON_COLUMNS, compare_groups, most_significant_markers
+from cytoweave.operators.neighbors import PointIndex
 from cytoweave.operators.summaries import cap_at_quantile, layer_values
 from cytoweave.plans.reduction import normalized, reduce_units, with_clusters
 from cytoweave.plans.spot_analysis import SpotSettings
@@ -76,7 +77,7 @@ def corrected_cluster_markers(spark: SparkSession, data_dir: str, output: str |
     blocks = pack_cells(read_spots(spark, data_dir), "slice_id")
     model = materialize(fixed_dispersion_model(blocks))
     spots, own = concurrently(spark, lambda: corrected_dataset(blocks, model), lambda: reduce_units(normalized(blocks)))
-    spots = with_clusters(spots, own.points, SpotSettings().resolution)
+    spots = with_clusters(spots, PointIndex(own.points), SpotSettings().resolution)
 
     second = F.least(F.max("cluster"), F.lit(SECOND_CLUSTER))
     pairs = spots.cells.groupBy("unit").agg((second - 1).alias("cluster_1"), second.alias("cluster_2"))
