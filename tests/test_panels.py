@@ -43,3 +43,15 @@ def test_single_precision_loses_no_neighbor_at_any_scale(scale, apart):
     found = next(panels._search_lane([Columns(unit=0, panel=0, **slab, **panel)], 7))
     expected = np.argsort(np.linalg.norm(points[:, None] - points, axis=2), kind="stable")[:, :7]
     np.testing.assert_array_equal(found["neighbors"].to_pylist(), expected)
+
+
+def test_a_search_within_a_radius_shuffles_each_query_once(spark):
+    points = np.random.default_rng(2).normal(size=(1000, 30))
+    table = points_frame(spark, {0: points})
+    index = PointIndex(table, TILING)
+    with shuffled(spark) as traffic:
+        lists = index.search_within(5, table.selectExpr("*", "5D AS radius"))
+        found = dict(lists.select("cell_id", "neighbors").collect())
+    for cell, apart in enumerate(dense.distances(points, points)):
+        assert found[cell] == [other for other in np.argsort(apart)[:5] if apart[other] <= 5]
+    assert 0 < traffic.n_rows < 3 * len(points)
