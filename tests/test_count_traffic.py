@@ -3,9 +3,11 @@
 import numpy as np
 import pytest
 
+from cytoweave.operators import dense_layer, pca
 from cytoweave.operators.blocks import pack_cells
 from cytoweave.operators.cell_rows import FeatureNumbers
 from cytoweave.operators.counts import build_dataset
+from cytoweave.operators.depth_model import analytic_residuals
 from tests.compare import assert_same_rows
 from tests.inputs import dataset_of
 from tests.traffic import shuffled
@@ -30,3 +32,19 @@ def test_large_and_fractional_counts_of_very_many_features_travel_unchanged(spar
     arrived = numbers.named(numbers.spread(numbers.gathered(rows, ["cell_id"]))).select(*rows.columns)
     assert_same_rows(arrived, rows)
     assert arrived.exceptAll(rows).isEmpty()
+
+
+@pytest.fixture
+def many_units(spark, monkeypatch):
+    """The residuals of twelve units, whose models count as too large to broadcast."""
+    monkeypatch.setattr(dense_layer, "MAX_BROADCAST_MODEL_ROWS", 0)
+    return analytic_residuals(pack_cells(dataset_of(spark, MATRIX[:, :300], part=np.arange(1200) // 100), "part"))
+
+
+def test_loadings_that_all_units_share_are_not_shuffled_for_each(spark, many_units):
+    loadings = pca.fit_components(many_units, 50).loadings.filter("unit = 0").drop("unit")
+    with shuffled(spark) as traffic:
+        scores = sorted(pca.component_scores(many_units, loadings).collect())
+    assert 0 < traffic.n_bytes < 12 * 300 * 50 * 8
+    copied = loadings.crossJoin(spark.range(12).toDF("unit"))
+    assert scores == sorted(pca.component_scores(many_units, copied).collect())
