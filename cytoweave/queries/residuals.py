@@ -87,7 +87,7 @@ def depth_bias_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def spot_residual_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spot's scores on its own slice's 30 components, from the residuals of the slice's variable genes."""
     layer = most_variable(analytic_residuals(_spot_blocks(spark, data_dir)), N_RESIDUAL_FEATURES)
-    scores = component_scores(layer, fit_components(layer, N_COMPONENTS).loadings)
+    scores = component_scores(layer, fit_components(layer, N_COMPONENTS))
     return by_dim(_with_barcodes(scores, layer.blocks), "vec", "score").select(*SPATIAL_KEY, "dim", "score")
 
 

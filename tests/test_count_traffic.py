@@ -48,3 +48,11 @@ def test_loadings_that_all_units_share_are_not_shuffled_for_each(spark, many_uni
     assert 0 < traffic.n_bytes < 12 * 300 * 50 * 8
     copied = loadings.crossJoin(spark.range(12).toDF("unit"))
     assert scores == sorted(pca.component_scores(many_units, copied).collect())
+
+
+def test_a_units_own_loadings_are_shuffled_once(spark, many_units):
+    components = pca.fit_components(many_units, 50)
+    with shuffled(spark) as traffic:
+        scores = sorted(pca.component_scores(many_units, components).collect())
+    assert 0 < traffic.n_bytes < 2 * 12 * 300 * 50 * 8
+    assert scores == sorted(pca.component_scores(many_units, components.loadings).collect())
