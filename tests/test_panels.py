@@ -55,3 +55,14 @@ def test_a_search_within_a_radius_shuffles_each_query_once(spark):
     for cell, apart in enumerate(dense.distances(points, points)):
         assert found[cell] == [other for other in np.argsort(apart)[:5] if apart[other] <= 5]
     assert 0 < traffic.n_rows < 3 * len(points)
+
+
+def test_only_few_queries_are_searched_in_several_lanes(spark, monkeypatch):
+    for name, size in {"SLAB_POINTS": 50, "LANE_SLABS": 2, "MIN_PANEL_QUERIES": 100}.items():
+        monkeypatch.setattr(panels, name, size)
+    points = points_frame(spark, {0: np.random.default_rng(3).integers(4, size=(1000, 4)).astype(float)})
+    index, expected = PointIndex(points, TILING), sorted(PointIndex(points).search(9).collect())
+    for n_queries, n_lanes in ((1000, 1), (100, 8)):
+        queries = points.filter(f"cell_id < {n_queries}").selectExpr("*", "double('inf') AS radius")
+        assert panels.search_in_panels(queries, n_queries, index.located, index.sizes.table, 9)[1] == n_lanes
+        assert sorted(index.search(9, queries).collect()) == expected[:n_queries]
