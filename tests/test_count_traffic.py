@@ -2,8 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from cytoweave.operators import dense_layer, pca
+from cytoweave.operators import dense_layer, markers, pca
 from cytoweave.operators.blocks import pack_cells
 from cytoweave.operators.cell_rows import FeatureNumbers
 from cytoweave.operators.counts import build_dataset
@@ -56,3 +57,19 @@ def test_a_units_own_loadings_are_shuffled_once(spark, many_units):
         scores = sorted(pca.component_scores(many_units, components).collect())
     assert 0 < traffic.n_bytes < 2 * 12 * 300 * 50 * 8
     assert scores == sorted(pca.component_scores(many_units, components.loadings).collect())
+
+
+def test_tied_levels_are_counted_before_they_are_shuffled(spark, monkeypatch):
+    cells = np.arange(1200)
+    dataset = dataset_of(spark, 1 + MATRIX[:, :200], side=cells % 3, depth=100 + cells % 7)
+    dataset, everything = dataset.with_layer("counts", dataset.count_rows), markers.MarkerLimits(0, 0)
+    scattered = dataset.with_layer("counts", dataset.counts.repartition(32, "cell_id").localCheckpoint())
+    found, n_bytes = [], []
+    for n_cells in (1200, 100):
+        monkeypatch.setattr(markers, "TALLIED_CELLS", n_cells)
+        with shuffled(spark) as traffic:
+            compared = markers.compare_groups(scattered, F.col("side"), everything, level=F.expr("umis / depth"))
+            found.append(compared.localCheckpoint())
+        n_bytes.append(traffic.n_bytes)
+    assert_same_rows(*found)
+    assert n_bytes[1] < n_bytes[0] / 2
