@@ -153,8 +153,11 @@ def group_heatmap(dataset: Dataset, markers: DataFrame, column: str) -> DataFram
     stored = dataset.counts.filter(F.col(feature).isin(genes)).join(cells, list(dataset.cell_key))
     stored = stored.select(*dataset.cell_key, feature, log_level(F.col("umis"), F.col("n_count")).alias("value"))
 
-    grid = cells.select("*", F.posexplode(gene_list).alias("gene_pos", feature))
-    grid = grid.withColumn("gene_pos", F.col("gene_pos") + 1).join(stored, [*dataset.cell_key, feature], "left")
+    # The values join their cell as one row, so the dense grid is never shuffled.
+    by_gene = F.map_from_entries(F.collect_list(F.struct(feature, "value"))).alias("by_gene")
+    known = cells.join(stored.groupBy(*dataset.cell_key).agg(by_gene), list(dataset.cell_key), "left")
+    grid = known.select("*", F.posexplode(gene_list).alias("gene_pos", feature))
+    grid = grid.withColumns({"gene_pos": F.col("gene_pos") + 1, "value": F.col("by_gene")[F.col(feature)]})
     scaled = with_scaled_values(grid, scaling_model(stored, feature, cells.count()), feature)
     marker_of = F.element_at(owners, F.col("gene_pos")).alias("marker_of")
     return scaled.select(*dataset.cell_key, feature, column, marker_of, "cell_pos", "gene_pos", "scaled")

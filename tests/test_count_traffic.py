@@ -9,6 +9,7 @@ from cytoweave.operators.blocks import pack_cells
 from cytoweave.operators.cell_rows import FeatureNumbers
 from cytoweave.operators.counts import build_dataset
 from cytoweave.operators.depth_model import analytic_residuals
+from cytoweave.operators.summaries import group_heatmap
 from tests.compare import assert_same_rows
 from tests.inputs import dataset_of
 from tests.traffic import shuffled
@@ -73,3 +74,19 @@ def test_tied_levels_are_counted_before_they_are_shuffled(spark, monkeypatch):
         n_bytes.append(traffic.n_bytes)
     assert_same_rows(*found)
     assert n_bytes[1] < n_bytes[0] / 2
+
+
+def test_a_heat_map_does_not_shuffle_its_zeros(spark):
+    counts, depths = MATRIX[:, :50] // 2, MATRIX.sum(axis=1)
+    dataset = dataset_of(spark, counts, side=np.zeros(1200, int), n_count=depths)
+    chosen = spark.range(50).selectExpr("0L AS side", "id AS rank", "format_string('f%03d', id) AS feature")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with shuffled(spark) as traffic:
+            found = group_heatmap(dataset, chosen, "side").toPandas()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    values = np.log1p(1e4 * counts / depths[:, None])
+    expected = np.minimum((values - values.mean(axis=0)) / values.std(axis=0, ddof=1), 10)
+    np.testing.assert_allclose(found.pivot(index="cell_pos", columns="gene_pos", values="scaled"), expected)
+    assert 0 < traffic.n_rows < counts.size / 2
