@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cytoweave.operators import dense_layer, markers, pca
 from cytoweave.operators.blocks import pack_cells
 from cytoweave.operators.cell_rows import FeatureNumbers
-from cytoweave.operators.counts import build_dataset
+from cytoweave.operators.counts import build_dataset, with_bucketed_counts
 from cytoweave.operators.depth_model import analytic_residuals
 from cytoweave.operators.summaries import group_heatmap
 from tests.compare import assert_same_rows
@@ -90,3 +90,13 @@ def test_a_heat_map_does_not_shuffle_its_zeros(spark):
     expected = np.minimum((values - values.mean(axis=0)) / values.std(axis=0, ddof=1), 10)
     np.testing.assert_allclose(found.pivot(index="cell_pos", columns="gene_pos", values="scaled"), expected)
     assert 0 < traffic.n_rows < counts.size / 2
+
+
+def test_repeated_rows_reach_their_buckets_gathered_by_cell(spark):
+    once = dataset_of(spark, MATRIX[:200])
+    dataset = build_dataset(once.cells.filter("cell_id != 3"), once.count_rows.union(once.count_rows))
+    with shuffled(spark) as traffic:
+        bucketed = with_bucketed_counts(dataset).counts
+    assert bucketed.dtypes == dataset.counts.dtypes
+    assert_same_rows(bucketed, dataset.counts)
+    assert 0 < traffic.n_bytes < 8 * np.count_nonzero(MATRIX[:200])
