@@ -9,6 +9,7 @@ from cytoweave.operators.blocks import pack_cells
 from cytoweave.operators.cell_rows import FeatureNumbers
 from cytoweave.operators.counts import build_dataset, with_bucketed_counts
 from cytoweave.operators.depth_model import analytic_residuals
+from cytoweave.operators.quality import filter_min_support
 from cytoweave.operators.summaries import group_heatmap
 from tests.compare import assert_same_rows
 from tests.inputs import dataset_of
@@ -100,3 +101,13 @@ def test_repeated_rows_reach_their_buckets_gathered_by_cell(spark):
     assert bucketed.dtypes == dataset.counts.dtypes
     assert_same_rows(bucketed, dataset.counts)
     assert 0 < traffic.n_bytes < 8 * np.count_nonzero(MATRIX[:200])
+
+
+def test_counts_are_not_sorted_to_meet_the_cells_that_are_kept(spark, capsys):
+    kept = filter_min_support(dataset_of(spark, np.tri(6)), min_features=3, min_cells=2)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept.counts.explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Sort" not in capsys.readouterr().out and kept.counts.count() == 17
