@@ -111,3 +111,16 @@ def test_counts_are_not_sorted_to_meet_the_cells_that_are_kept(spark, capsys):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "Sort" not in capsys.readouterr().out and kept.counts.count() == 17
+
+
+def test_more_partitions_than_cores_ship_no_more_sums_of_products(spark, monkeypatch):
+    monkeypatch.setattr(pca, "SMALL_UNIT_CELLS", 1)
+    spreads, n_bytes = [], []
+    for n_tasks in (8, 32):
+        monkeypatch.setattr("cytoweave.operators.blocks.task_count", lambda _, n_tasks=n_tasks: n_tasks)
+        layer = analytic_residuals(pack_cells(dataset_of(spark, MATRIX[:, :300]), block_cells=30))
+        with shuffled(spark) as traffic:
+            spreads.append(pca.fit_components(layer, 3).spread)
+        n_bytes.append(traffic.n_bytes)
+    assert_same_rows(*spreads)
+    assert n_bytes[1] < 1.2 * n_bytes[0]
