@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cytoweave.arrow import Columns, Output, Placement, map_groups
+from cytoweave.functions.columns import long_zero
 from cytoweave.llm.documents import doc_id, keyed_texts, whole_text, without_rows
 from cytoweave.llm.network import Network, fit_network
 from cytoweave.llm.word_vectors import N_FEATURES, learn_context_vectors, pool_documents
@@ -48,7 +51,7 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn word vectors from all `docs`, and the network from those that `labels` marks 0 or 1 in column `label`.
 
-    The network is fitted in one process on a repeatable random sample of at most `max_examples` labelled documents.
+    The network is fitted in one task on a repeatable random sample of at most `max_examples` labelled documents.
     Other values, null ids and labels without a document are ignored. An id with both labels counts as 0, and one with
     several texts is represented by one of them. If one label or both never occur, all scores are equal.
     """
@@ -64,6 +67,20 @@ def train_quality_model(
         return {"features": pool_documents(piece["text"], vectors.value)}
 
     pooled = map_texts(texts.join(F.broadcast(chosen), "doc_id"), pool, "features array<float>")
-    examples = pooled.groupBy("doc_id", "label").agg(F.min("features").alias("features")).toArrow().sort_by("doc_id")
-    features = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)
-    return QualityModel(context_vectors, fit_network(features, examples["label"].to_numpy(), seed))
+    examples = pooled.groupBy("doc_id", "label").agg(F.min("features").alias("features"))
+    return QualityModel(context_vectors, _fitted_network(examples, seed))
+
+
+def _fitted_network(examples: DataFrame, seed: int) -> Network:
+    """Fit on an executor and collect only the weights, since the driver would keep the memory that the sample takes."""
+    sample, schema = examples.withColumn("sample", long_zero()), "name string, shape array<int>, weights binary"
+    parts = map_groups(sample, ["sample"], partial(_fit, seed=seed), schema, Placement(1, F.col("sample"))).collect()
+    if not parts:
+        return fit_network(np.zeros((0, N_FEATURES), np.float32), np.zeros(0), seed)
+    return Network(**{part.name: np.frombuffer(part.weights).reshape(part.shape)[()] for part in parts})
+
+
+def _fit(examples: Columns, seed: int) -> Output:
+    order = np.argsort(examples.doc_id)
+    for name, weights in vars(fit_network(examples.features[order], examples.label[order], seed)).items():
+        yield {"name": name, "shape": [list(np.shape(weights))], "weights": [weights]}

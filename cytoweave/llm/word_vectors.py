@@ -47,13 +47,13 @@ def learn_context_vectors(docs: DataFrame) -> np.ndarray:
         yield pa.record_batch({"stripe": used, "sums": pa.array([row.tobytes() for row in stripes[used]], pa.binary())})
 
     def add(parts: Iterator[Columns]) -> Iterator[dict]:
-        yield {"sums": [sum(part.sums for part in parts)]}
+        yield {"vectors": pa.array([_unit_rows(sum(part.sums for part in parts).reshape(-1, N_DIMS)).tobytes()])}
 
     counted = stream_texts(docs.select(whole_text().alias("text")), count, "stripe bigint, sums binary")
-    stripes = np.zeros((N_STRIPES, N_ROWS * N_DIMS // N_STRIPES))
-    for row in fold_groups(counted, ["stripe"], add, "sums binary").collect():
-        stripes[row.stripe] = np.frombuffer(row.sums)
-    return _unit_rows(stripes.reshape(N_ROWS, N_DIMS))
+    stripes = np.zeros((N_STRIPES, N_ROWS * N_DIMS // N_STRIPES), np.float32)
+    for row in fold_groups(counted, ["stripe"], add, "vectors binary").collect():
+        stripes[row.stripe] = np.frombuffer(row.vectors, np.float32)
+    return stripes.reshape(N_ROWS, N_DIMS)
 
 
 def pool_documents(texts: pa.Array, context_vectors: np.ndarray) -> np.ndarray:

@@ -1,3 +1,4 @@
+import tracemalloc
 from itertools import pairwise
 
 import numpy as np
@@ -105,3 +106,15 @@ def test_scores_equal_a_word_by_word_calculation(spark):
 
     expected = {number: score(spaced_words(text), model.network) for number, text in enumerate(texts)}
     assert dict(model.score(docs).collect()) == pytest.approx(expected, abs=1e-3)
+
+
+def test_training_brings_little_more_than_the_model_to_the_spark_driver(spark):
+    docs = spark.range(8000).selectExpr("id AS doc_id", "concat('word', id % 2, ' word', id) AS text")
+    labels = spark.range(8000).selectExpr("id AS doc_id", "id % 2 AS quality")
+    assert train_quality_model(docs, labels.limit(0)).score(docs).first().score == 0.5
+    tracemalloc.start()
+    model = train_quality_model(docs, labels)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3 * model.context_vectors.nbytes
+    assert model.filter(docs).agg(F.count("*"), F.min(F.col("doc_id") % 2)).first() == (4000, 1)
