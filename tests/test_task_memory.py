@@ -5,7 +5,12 @@ import tracemalloc
 import numpy as np
 
 from cytoweave.arrow import Columns
+from cytoweave.operators import autocorrelation
 from cytoweave.operators.autocorrelation import _bin_sums
+from cytoweave.operators.blocks import pack_cells
+from cytoweave.operators.depth_model import analytic_residuals
+from tests.compare import assert_same_rows
+from tests.inputs import dataset_of
 
 
 def test_bin_sums_are_passed_on_before_they_pile_up():
@@ -24,3 +29,16 @@ def test_bin_sums_are_passed_on_before_they_pile_up():
         tracemalloc.stop()
         assert total == count * 512 * 100
     assert peaks[1] < 1.5 * peaks[0]
+
+
+def test_dense_bin_means_are_not_batched_up_for_a_second_worker(spark, monkeypatch, capsys):
+    random = np.random.default_rng(0)
+    x, y = random.uniform(0, 5, (2, 100))
+    dataset = dataset_of(spark, random.poisson(1, (100, 8)), x=x, y=y, bin=x // 1 * 5 + y // 1)
+    layer, found = analytic_residuals(pack_cells(dataset, order_by=["bin"], carry=("x", "y", "bin"))), []
+    for n_cells in (100, 10):
+        monkeypatch.setattr(autocorrelation, "MAX_SPARSE_CELLS", n_cells)
+        found.append(autocorrelation.binned_morans_i(layer, 5))
+        found[-1].explain()
+        assert "values#" not in capsys.readouterr().out
+    assert_same_rows(*found)
