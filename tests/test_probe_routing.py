@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from cytoweave.operators import inverted_lists
+from cytoweave.operators import beam_search, inverted_lists
 from cytoweave.operators.neighbors import Tiling
 from tests.inputs import points_frame
 from tests.traffic import shuffled
@@ -17,3 +17,28 @@ def test_children_that_are_passed_over_are_not_shuffled_and_tiles_change_no_list
     assert len(index.levels) == 2 and 0 < traffic.n_rows < 1500 * 8 * 6
     monkeypatch.setattr(inverted_lists, "TILE_PROBES", 1000)
     assert sorted(index.search(2).collect()) == found
+
+
+def test_many_queries_are_not_copied_to_each_list_that_they_probe(spark, monkeypatch):
+    vectors = np.random.default_rng(1).normal(size=(1700, 20))
+    vectors[:100] = 1
+    points = points_frame(spark, {0: vectors[:1500], 1: vectors[1500:]})
+    tiling = Tiling(bucket_points=12, fanout=14, tile_points=64)
+    index, found, n_rows = inverted_lists.Probing(recall=0, min_probes=12, tiling=tiling)(points), [], []
+    for n_queries in (1500, 200):
+        monkeypatch.setattr(inverted_lists, "MAX_TRAVELLING_QUERIES", n_queries)
+        with shuffled(spark) as traffic:
+            found.append(sorted(index.search(14).collect()))
+        n_rows.append(traffic.n_rows)
+    assert len(index.levels) == 2 and found[0] == found[1] and n_rows[1] < n_rows[0] / 2
+
+
+def test_patches_of_a_tile_share_their_sites_and_keep_their_own_beams(spark, monkeypatch):
+    points = points_frame(spark, {0: np.random.default_rng(2).normal(size=(500, 20))})
+    sites, found, n_rows = points.filter("cell_id % 2 = 0").select("unit", "cell_id"), [], []
+    for n_patches in (1, 32):
+        monkeypatch.setattr(beam_search, "TILE_PATCHES", n_patches)
+        with shuffled(spark) as traffic:
+            found.append(sorted(beam_search.BeamSearch(patch_cells=10, tolerance=0.5)(points, sites, 10).collect()))
+        n_rows.append(traffic.n_rows)
+    assert found[0] == found[1] and n_rows[1] < n_rows[0] / 2
