@@ -3,6 +3,7 @@
 import tracemalloc
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from cytoweave.arrow import Columns
 from cytoweave.operators import autocorrelation
@@ -42,3 +43,11 @@ def test_dense_bin_means_are_not_batched_up_for_a_second_worker(spark, monkeypat
         found[-1].explain()
         assert "values#" not in capsys.readouterr().out
     assert_same_rows(*found)
+
+
+def test_more_cells_give_more_tasks_and_not_more_blocks_to_each(spark):
+    most = []
+    for n_cells in (70_000, 280_000):
+        blocks = pack_cells(dataset_of(spark, np.ones((n_cells, 1))))
+        most.append(blocks.packed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+    assert most[1] <= most[0] + 1
