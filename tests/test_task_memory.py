@@ -3,10 +3,11 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cytoweave.arrow import Columns
-from cytoweave.operators import autocorrelation
+from cytoweave.operators import autocorrelation, cell_rows
 from cytoweave.operators.autocorrelation import _bin_sums
 from cytoweave.operators.blocks import pack_cells
 from cytoweave.operators.depth_model import analytic_residuals
@@ -51,3 +52,10 @@ def test_more_cells_give_more_tasks_and_not_more_blocks_to_each(spark):
         blocks = pack_cells(dataset_of(spark, np.ones((n_cells, 1))))
         most.append(blocks.packed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
     assert most[1] <= most[0] + 1
+
+
+def test_a_long_partition_of_counts_is_gathered_in_short_chunks(spark):
+    rows = spark.range(0, 500_000, 1, 1).selectExpr("0L AS cell_id", "id % 2 AS feature", "1L AS umis")
+    numbers = cell_rows.FeatureNumbers("feature", pa.array([0, 1]))
+    sums = numbers.spread(numbers.gathered(rows, ["cell_id"]))
+    assert sums.agg(F.max("umis"), F.sum("umis")).first() == (50_000, 500_000)
