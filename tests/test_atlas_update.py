@@ -10,15 +10,18 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from cytoweave.__main__ import main
+from cytoweave.operators.blocks import pack_cells
+from cytoweave.operators.cell_rows import FeatureNumbers
 from cytoweave.operators.index_updates import update_index
 from cytoweave.operators.inverted_lists import InvertedLists, Probing
 from cytoweave.operators.neighbors import PointIndex, Tiling
+from cytoweave.operators.subset import filter_cells
 from cytoweave.operators.transfer import K_SCORE
 from cytoweave.plans import atlas_store
 from cytoweave.plans.atlas_update import label_support
 from cytoweave.sources.tables import ATLAS_TABLES
 from tests import dense
-from tests.inputs import one_cell_type, planted_points, points_frame
+from tests.inputs import dataset_of, one_cell_type, planted_points, points_frame
 from tests.test_search_structures import lists_of, recall_of
 
 K = 8
@@ -74,6 +77,20 @@ def test_probed_lists_keep_their_centres_and_their_recall(spark):
     assert recall_of(found.query("cell_id >= 2700"), apart[2700:], K) >= 0.95
 
 
+def test_packing_some_cells_gathers_no_counts_of_the_others(spark, monkeypatch):
+    some, n_rows = filter_cells(dataset_of(spark, np.ones((30, 4))), F.col("cell_id") % 3 == 0), []
+    gathered = FeatureNumbers.gathered
+
+    def counting(numbers, rows, key):
+        n_rows.append(rows.count())
+        return gathered(numbers, rows, key)
+
+    monkeypatch.setattr(FeatureNumbers, "gathered", counting)
+    packed = pack_cells(some).as_dataset().counts
+    assert n_rows == [40]
+    assert sorted(packed.collect()) == sorted(some.counts.select(packed.columns).collect())
+
+
 def test_a_delivery_adds_relabels_and_withdraws_cells_and_moves_no_other(spark, data_dir, tmp_path, monkeypatch):
     store = str(tmp_path / "store")
     before = atlas_store.store_atlas(spark, data_dir, store).dataset

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cytoweave.arrow import Columns
 from cytoweave.operators import panels
@@ -66,3 +67,33 @@ def test_only_few_queries_are_searched_in_several_lanes(spark, monkeypatch):
         queries = points.filter(f"cell_id < {n_queries}").selectExpr("*", "double('inf') AS radius")
         assert panels.search_in_panels(queries, n_queries, index.located, index.sizes.table, 9)[1] == n_lanes
         assert sorted(index.search(9, queries).collect()) == expected[:n_queries]
+
+
+def test_a_long_unit_opens_with_points_from_all_over_it_and_loses_no_neighbor(spark, monkeypatch):
+    for name, size in {"SLAB_POINTS": 100, "OPENING_POINTS": 80}.items():
+        monkeypatch.setattr(panels, name, size)
+    types = np.arange(600) % 4
+    points = points_frame(spark, {0: np.random.default_rng(4).integers(3, size=(600, 4)) + 50.0 * types[:, None]})
+    index = PointIndex(points, TILING)
+    slabs = [slab.ids for slab in panels._slabs(index.located, index.sizes.table, with_opening=True).collect()]
+    assert np.bincount(types[slabs[0]], minlength=4).min() >= 9
+    assert sorted(np.concatenate(slabs)) == list(range(600))
+    assert sorted(index.search(9).collect()) == sorted(PointIndex(points).search(9).collect())
+
+
+def test_the_slabs_of_a_unit_are_read_only_by_its_share_of_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(panels, "MIN_PANEL_QUERIES", 100)
+    points = points_frame(spark, dict(enumerate(np.random.default_rng(5).normal(size=(4, 200, 3)))))
+    found = PointIndex(points, TILING).search(5).withColumn("task", F.spark_partition_id()).collect()
+    assert len({(row.unit, row.task) for row in found}) == 8
+    assert sorted(row[:-1] for row in found) == sorted(PointIndex(points).search(5).collect())
+
+
+def test_one_crowded_bucket_does_not_shuffle_the_others(spark):
+    points = points_frame(spark, {0: np.vstack([np.zeros((100, 3)), np.random.default_rng(6).normal(size=(900, 3))])})
+    index = PointIndex(points.selectExpr("*", "if(cell_id < 100, 0, cell_id div 50) AS bucket"), TILING, levels=())
+    assert index.sizes.extent("n_points").most == 100
+    with shuffled(spark) as traffic:
+        members = index._members(5).collect()
+    assert sorted(row.cell_id for row in members) == [*range(5), *range(100, 1000)]
+    assert traffic.n_rows <= 100
