@@ -4,6 +4,7 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from cytoweave.arrow import Columns
@@ -11,6 +12,8 @@ from cytoweave.operators import autocorrelation, cell_rows
 from cytoweave.operators.autocorrelation import _bin_sums
 from cytoweave.operators.blocks import pack_cells
 from cytoweave.operators.depth_model import analytic_residuals
+from cytoweave.operators.eigen import leading_eigenpairs
+from cytoweave.operators.pca import _fit_few_blocks
 from tests.compare import assert_same_rows
 from tests.inputs import dataset_of
 
@@ -59,3 +62,30 @@ def test_a_long_partition_of_counts_is_gathered_in_short_chunks(spark):
     numbers = cell_rows.FeatureNumbers("feature", pa.array([0, 1]))
     sums = numbers.spread(numbers.gathered(rows, ["cell_id"]))
     assert sums.agg(F.max("umis"), F.sum("umis")).first() == (50_000, 500_000)
+
+
+@pytest.mark.parametrize("n_cells, n_features", [(1900, 2000), (2100, 2000)])
+def test_a_unit_is_decomposed_in_little_more_than_one_square_matrix(n_cells, n_features):
+    random, features = np.random.default_rng(0), np.arange(n_features)
+    counts = random.poisson(random.gamma(0.3, 1, (n_cells, 3)) @ random.gamma(0.3, 1, (3, n_features))).astype(float)
+
+    def block(first: int) -> Columns:
+        own = counts[first : first + 400]
+        columns, rows = np.nonzero(own.T)
+        starts, ones = np.searchsorted(columns, np.arange(n_features + 1)), np.ones(len(own))
+        sparse = {"features": features, "starts": starts, "rows": rows, "umis": own[rows, columns], "depths": ones}
+        return Columns(block=first, unit_cells=n_cells, cell_ids=ones, model=Columns(feature=features), **sparse)
+
+    def solve(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        peaks.append(tracemalloc.get_traced_memory()[1] / gram.nbytes)
+        return leading_eigenpairs(gram, 3)
+
+    blocks, peaks = [block(first) for first in range(0, n_cells, 400)], []
+    tracemalloc.start()
+    (fit,) = _fit_few_blocks(iter(blocks), lambda counts, *_: counts, solve)
+    tracemalloc.stop()
+
+    values, vectors = np.linalg.eigh(counts.T @ counts)
+    np.testing.assert_allclose(fit["eigenvalues"][0], values[:-4:-1], rtol=1e-10)
+    np.testing.assert_allclose(np.abs(fit["loadings"][0]), np.abs(vectors[:, :-4:-1]), atol=1e-9)
+    assert peaks[0] < 1.8
